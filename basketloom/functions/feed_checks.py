@@ -1,0 +1,86 @@
+"""Strict validation of JSON transaction lines against the feed schema.
+
+`from_json` alone is too lenient: it reads a number as a string, accepts missing fields and ignores
+text after the object. Two checks are derived from the schema instead. One pattern proves a line
+sound if it has the usual field order, which nearly all do. Only the other lines are parsed into a
+variant, whose types can be inspected field by field.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
+
+from basketloom.schemas import FEED_RECORD
+
+# The basket may have any length. Every other list, names and coordinates, has two elements.
+_BASKET = "products"
+
+# JSON literals that surely convert to each Spark type.
+_LITERALS = {
+    "string": r'"[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x1f]*+)*+"',
+    "long": r"-?(?:0|[1-9][0-9]{0,17}+)",
+    "double": r"-?(?:0|[1-9][0-9]{0,17}+)(?:\.[0-9]{1,30}+)?+(?:[eE][+-]?[0-9]{1,2})?+",
+}
+
+# How the type names of a variant begin, for the JSON values that each Spark type accepts.
+_VARIANT_TYPES = {"string": "'STRING'", "long": "'BIGINT'", "double": "'BIGINT', 'DECIMAL', 'DOUBLE'"}
+
+
+def _layout(kind: DataType, name: str = "") -> str:
+    if isinstance(kind, StructType):
+        members = (f'"{field.name}": ?{_layout(field.dataType, field.name)}' for field in kind)
+        return r"\{" + ", ?".join(members) + r"\}"
+    if isinstance(kind, ArrayType):
+        element = _layout(kind.elementType)
+        return rf"\[(?:{element}(?:, ?{element})*+)?\]" if name == _BASKET else rf"\[{element}, ?{element}\]"
+    return _LITERALS[kind.typeName()]
+
+
+def has_usual_layout(line: str) -> Column:
+    """True if the line is valid JSON with exactly the schema's fields, in its order and types."""
+    return F.col(line).rlike(rf"\A *{_layout(FEED_RECORD)} *\z")
+
+
+def enclosed_document(line: str) -> Column:
+    """The line as the first element of a variant list that ends with the line's hash.
+
+    The parser stops after one value. The hash only arrives as the second and last element if the
+    line was exactly one value.
+    """
+    return F.expr(f"try_parse_json(concat('[', {line}, ',', CAST(xxhash64({line}) AS string), ']'))")
+
+
+def _value(document: str, path: str) -> str:
+    return f"try_variant_get({document}, '{path}', 'variant')"
+
+
+def is_one_object(document: str, line: str) -> Column:
+    """True if `line`, whose `enclosed_document` is given, is one complete JSON object."""
+    return F.expr(
+        f"try_variant_get({document}, '$[1]', 'bigint') <=> xxhash64({line}) "
+        f"AND {_value(document, '$[2]')} IS NULL AND {line} RLIKE r'\\A\\s*\\{{'"
+    )
+
+
+def _conditions(document: str, path: str, kind: DataType) -> list[str]:
+    if isinstance(kind, StructType):
+        return [test for field in kind for test in _conditions(document, f"{path}.{field.name}", field.dataType)]
+    if path.endswith(_BASKET):
+        return [
+            f"schema_of_variant({_value(document, path)}) IN ('ARRAY<STRING>', 'ARRAY<VOID>')",
+            f"forall(try_variant_get({document}, '{path}', 'array<string>'), entry -> entry IS NOT NULL)",
+        ]
+    if isinstance(kind, ArrayType):
+        return [
+            *_conditions(document, f"{path}[0]", kind.elementType),
+            *_conditions(document, f"{path}[1]", kind.elementType),
+            f"{_value(document, path + '[2]')} IS NULL",
+        ]
+    found = f"substring_index(schema_of_variant({_value(document, path)}), '(', 1)"
+    return [f"{found} IN ({_VARIANT_TYPES[kind.typeName()]})"]
+
+
+def is_faulty(document: str, field: str) -> Column:
+    """True if a top-level field, or anything required inside it, is missing, null or mistyped."""
+    conditions = _conditions(document, f"$[0].{field}", FEED_RECORD[field].dataType)
+    return F.expr(f"({' AND '.join(conditions)}) IS NOT TRUE")

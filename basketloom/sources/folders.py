@@ -1,0 +1,80 @@
+"""Small file-system chores on whatever storage Spark can reach, and scratch space on shared storage."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file, failing if it is already there."""
+    filesystem, location = _locate(spark, path)
+    filesystem.create(location, False).close()
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    filesystem, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in filesystem.globStatus(location) or []]
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="basketloom-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Make a new folder under `spark.checkpoint.dir` that lasts until the application ends."""
+    path = f"{_shared_root(spark)}/basketloom-{label}-{uuid.uuid4().hex}"
+    filesystem, location = _locate(spark, path)
+    filesystem.mkdirs(location)
+    filesystem.deleteOnExit(location)
+    return path
+
+
+def save_table(frame: DataFrame, path: str) -> DataFrame:
+    """Write a Parquet table in place of any earlier one and return it as read back."""
+    frame.write.mode("overwrite").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute a frame once into scratch space.
+
+    Unlike a cache, the copy survives lost executors and tells the planner its true size.
+    """
+    return save_table(frame, scratch_folder(frame.sparkSession, "table"))
+
+
+class RollingTable:
+    """Cuts the lineage of a loop's state, keeping only the latest copy in scratch space."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = scratch_folder(spark, "loop")
+        self._step = 0
+
+    def advance(self, frame: DataFrame) -> DataFrame:
+        """Store the next state. Frames built on the previous one cannot be used afterwards."""
+        stored = save_table(frame, f"{self._folder}/{self._step + 1}")
+        filesystem, previous = _locate(self._spark, f"{self._folder}/{self._step}")
+        filesystem.delete(previous, True)
+        self._step += 1
+        return stored
