@@ -17,7 +17,7 @@ _BASKET = "products"
 
 # JSON literals that surely convert to each Spark type.
 _LITERALS = {
-    "string": r'"[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x1f]*+)*+"',
+    "string": r'"[^"\\\x00-\x1f]*(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x1f]*)*+"',
     "long": r"-?(?:0|[1-9][0-9]{0,17}+)",
     "double": r"-?(?:0|[1-9][0-9]{0,17}+)(?:\.[0-9]{1,30}+)?+(?:[eE][+-]?[0-9]{1,2})?+",
 }

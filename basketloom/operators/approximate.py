@@ -14,91 +14,99 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketloom import schemas
 from basketloom.functions import vectors
 from basketloom.operators import scoring
-from basketloom.operators.arrays import as_matrix, as_vectors
+from basketloom.operators.arrays import as_matrix, as_vectors, flat_values, gathered
 from basketloom.operators.ranking import top_per_group
 from basketloom.sources.folders import materialize
 
 DEFAULT_RECALL = 0.96
 
 _TRIAL_QUERIES = 500
-_TASTE_PIVOTS = 256
+_TASTE_PIVOTS = 200
 _MAX_SHORTLIST = 1_000
 _MAX_CELLS_PER_TARGET = 256
-_SCORES_PER_BLOCK = 1 << 20
+_SCORES_PER_BLOCK = 1 << 18
 
 
 def _sample(rows: DataFrame, count: int, purpose: str) -> pa.Table:
     return rows.orderBy(F.xxhash64(F.lit(purpose), "id"), "id").limit(count).select("id", "features").toArrow()
 
 
-class _Pivots:
-    """A bounded sample of non-zero vectors. Cells are numbered by their place in it."""
+def _nearest_cells(rows: pa.Table | pa.RecordBatch, pivots: np.ndarray, count: int) -> np.ndarray:
+    """For every row's `features`, the numbers of the `count` nearest unit-length pivots, nearest first."""
+    points, count = as_matrix(rows["features"]), min(count, len(pivots))
+    blocks = []
+    for block in np.array_split(points, 1 + len(points) * len(pivots) // _SCORES_PER_BLOCK):
+        cost = -block @ pivots.T
+        near = cost.argmin(axis=1, keepdims=True) if count == 1 else cost.argpartition(count - 1)[:, :count]
+        blocks.append(np.take_along_axis(near, np.take_along_axis(cost, near, axis=1).argsort(), axis=1))
+    return np.concatenate(blocks)
 
-    def __init__(self, rows: DataFrame, count: int):
-        self._spark = rows.sparkSession
-        self._directions = scoring.unit_length(as_matrix(_sample(rows, count, "pivot")["features"]))
-        self._shared = self._spark.sparkContext.broadcast(self._directions)
 
-    def __len__(self) -> int:
-        return len(self._directions)
+def _depth_for(recall: float, offered: np.ndarray, wanted: np.ndarray) -> int | None:
+    """How far along the rows of `offered` a share `recall` of them has shown its wanted value, if ever."""
+    places = np.sort(np.nonzero(offered == wanted[:, None])[1])
+    needed = max(1, math.ceil(recall * len(wanted)))
+    return int(places[needed - 1]) + 1 if needed <= len(places) else None
 
-    def as_queries(self) -> DataFrame:
-        """The pivots as (id, features), under their cell numbers."""
-        table = pa.table({"id": np.arange(len(self)), "features": as_vectors(self._directions)})
-        return self._spark.createDataFrame(table)
 
-    def nearest(self, rows: DataFrame, count: int) -> DataFrame:
-        """Add `cells`, the `count` cells nearest to each row's `features`, nearest first."""
-        shared, count, step = self._shared, min(count, len(self)), max(1, _SCORES_PER_BLOCK // len(self))
+def top_items(users: DataFrame, items: DataFrame, k: int = 10, recall: float = DEFAULT_RECALL) -> DataFrame:
+    """Near-best lists by dot product. A cell's candidates are the items that its pivot scores highest.
 
-        def locate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
-                cost = -as_matrix(block["features"]) @ shared.value.T
-                near = np.argpartition(cost, count - 1, axis=1)[:, :count]
-                order = np.argsort(np.take_along_axis(cost, near, axis=1), axis=1)
-                yield block.append_column("cells", as_vectors(np.take_along_axis(near, order, axis=1)))
+    However large the catalogue, the shortlists hold at most 200 x 1,000 items. They are broadcast,
+    and the users are scored without a shuffle.
+    """
+    spark, users, exact = users.sparkSession, materialize(users), scoring.Scorer(items)
+    sample = _sample(users.where(vectors.has_direction("features")), _TASTE_PIVOTS + _TRIAL_QUERIES, "pivot")
+    cells = min(_TASTE_PIVOTS, sample.num_rows // 2)
+    if not cells or k > _MAX_SHORTLIST:
+        return exact.top(users, k)
 
-        return rows.mapInArrow(locate, rows.withColumn("cells", F.lit(None).cast("array<bigint>")).schema)
+    pivots = scoring.unit_length(as_matrix(sample["features"][:cells]))
+    numbered = spark.createDataFrame(sample.set_column(0, "id", [range(sample.num_rows)]))
+    rankings = flat_values(exact.top(numbered, _MAX_SHORTLIST).toArrow().sort_by("id")["match_ids"])
+    of_pivots, of_trials = np.split(rankings.reshape(sample.num_rows, -1), [cells])
+    truth = of_trials[:, :k]
+    trial_cells = _nearest_cells(sample.slice(cells), pivots, 1).repeat(truth.shape[1])
+    depth = _depth_for(recall, of_pivots[trial_cells], truth.ravel())
+    if depth is None:
+        return exact.top(users, k)
 
-    def assign(self, rows: DataFrame, count: int = 1) -> DataFrame:
-        """One copy of each row for each of its `count` nearest cells, in the column `cell`."""
-        return self.nearest(rows, count).selectExpr("* EXCEPT (cells)", "explode(cells) AS cell")
+    listed_ids, shortlists = np.unique(of_pivots[:, : max(k, depth)], return_inverse=True)
+    listed = items.join(spark.createDataFrame(pa.table({"id": listed_ids})), "id").toArrow().sort_by("id")
+    shared = spark.sparkContext.broadcast((listed, shortlists.reshape(cells, -1)))
 
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        candidates, rows_of_cell = shared.value
+        for queries in gathered(batches):
+            homes = _nearest_cells(queries, pivots, 1).ravel()
+            lists = [
+                scoring.score_tile(queries.filter(homes == cell), candidates.take(rows_of_cell[cell]), k, scoring.DOT_PRODUCT)
+                for cell in np.unique(homes)
+            ]
+            yield from pa.concat_tables(lists).combine_chunks().to_batches()
 
-def _depth_for(recall: float, wanted: DataFrame, place: str) -> float:
-    """The least depth that covers a share `recall` of the places. Place 0 means out of reach."""
-    depth = f"coalesce(CAST(nullif({place}, 0) AS double), double('inf'))"
-    return wanted.selectExpr(f"percentile_disc({recall}) WITHIN GROUP (ORDER BY {depth})").first()[0] or math.inf
+    return users.mapInArrow(score, scoring.LISTS)
 
 
-def top_items(users: DataFrame, items: DataFrame, k: int = 10, recall: float = DEFAULT_RECALL) -> DataFrame:
-    """Near-best lists by dot product. A cell's candidates are the items that its pivot scores highest."""
-    users, items = materialize(users), materialize(items)
-    with_taste = users.where(vectors.has_direction("features"))
-    pivots = _Pivots(with_taste, _TASTE_PIVOTS)
-    if not pivots:
-        return scoring.Scorer(items).top(users, k)
-
-    ranked_for_pivots = scoring.top_for_few(pivots.as_queries(), items, max(k, _MAX_SHORTLIST))
-    shortlists = materialize(ranked_for_pivots.selectExpr("id AS cell", "match_ids AS shortlist"))
-    trial = users.sparkSession.createDataFrame(_sample(with_taste, _TRIAL_QUERIES, "trial"))
-    wanted = (
-        scoring.top_for_few(trial, items, k)
-        .join(pivots.assign(trial), "id")
-        .join(shortlists, "cell")
-        .selectExpr("shortlist", "explode(match_ids) AS match_id")
-    )
-    depth = _depth_for(recall, wanted, "array_position(shortlist, match_id)")
-    if math.isinf(depth):
-        return scoring.Scorer(items).top(users, k)
+def _in_cells(rows: DataFrame, pivots: Broadcast, count: int) -> DataFrame:
+    """Add `cells`, the `count` nearest to each row."""
 
-    listed = shortlists.selectExpr("cell", f"explode(slice(shortlist, 1, {max(k, int(depth))})) AS id")
-    return scoring.top_within_cells(materialize(pivots.assign(users)), listed.join(items, "id"), k)
+    def locate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("cells", as_vectors(_nearest_cells(batch, pivots.value, count)))
+
+    return rows.mapInArrow(locate, f"{schemas.FACTORS}, cells array<bigint>")
+
+
+def _per_cell(rows: DataFrame) -> DataFrame:
+    return materialize(rows).selectExpr("id", "features", "explode(cells) AS cell")
 
 
 def top_neighbours(rows: DataFrame, k: int = 10, recall: float = DEFAULT_RECALL) -> DataFrame:
@@ -107,7 +115,7 @@ def top_neighbours(rows: DataFrame, k: int = 10, recall: float = DEFAULT_RECALL)
     Every vector is a candidate in its few nearest cells. With about sqrt(n) cells, the work grows
     as n^1.5 and the shuffle as n.
     """
-    rows = materialize(rows)
+    spark, rows = rows.sparkSession, materialize(rows)
     # Vectors that point the same way tie for everyone, so only their k lowest ids can be listed.
     keyed = rows.withColumn("direction", vectors.direction_key("features"))
     eligible = materialize(top_per_group(keyed, ["direction"], ["id"], k).drop("direction"))
@@ -116,24 +124,23 @@ def top_neighbours(rows: DataFrame, k: int = 10, recall: float = DEFAULT_RECALL)
     if cells <= k:
         return scoring.Scorer(targets, scoring.COSINE).top(rows, k)
 
-    pivots = _Pivots(eligible.where("rank = 1"), cells)
-    trial_table = _sample(rows, max(k, _TRIAL_QUERIES), "trial")
-    trial = rows.sparkSession.createDataFrame(trial_table)
-    wanted = (
-        scoring.top_for_few(trial, targets, k, scoring.COSINE)
-        .join(pivots.assign(trial), "id")
-        .selectExpr("cell", "explode(array_remove(match_ids, id)) AS id")
+    pivots = scoring.unit_length(as_matrix(_sample(eligible.where("rank = 1"), cells, "pivot")["features"]))
+    sample = _sample(rows, max(k, _TRIAL_QUERIES), "trial")
+    trials = sample.sort_by("id")
+    truth = (
+        scoring.top_for_few(spark.createDataFrame(trials), targets, k, scoring.COSINE)
+        .selectExpr("id AS trial", "explode(array_remove(match_ids, id)) AS id")
         .join(targets, "id")
+        .toArrow()
     )
-    depth = _depth_for(recall, pivots.nearest(wanted, _MAX_CELLS_PER_TARGET), "array_position(cells, cell)")
-    if math.isinf(depth):
+    homes = _nearest_cells(trials, pivots, 1).ravel()[np.searchsorted(trials["id"], truth["trial"])]
+    depth = _depth_for(recall, _nearest_cells(truth, pivots, _MAX_CELLS_PER_TARGET), homes)
+    if depth is None:
         return scoring.Scorer(targets, scoring.COSINE).top(rows, k)
 
     # The same k vectors stand in every cell, so that even a remote one fills its lists.
-    spares = trial_table.slice(0, k)
-    everywhere = rows.sparkSession.createDataFrame(spares).selectExpr(
-        "*", f"explode(sequence(0L, {len(pivots) - 1})) AS cell"
-    )
-    nearby = pivots.assign(targets.where(~F.col("id").isin(spares["id"].to_pylist())), int(depth))
-    candidates = materialize(nearby.unionByName(everywhere))
-    return scoring.top_within_cells(materialize(pivots.assign(rows)), candidates, k, scoring.COSINE)
+    spares, shared = sample.slice(0, k), spark.sparkContext.broadcast(pivots)
+    everywhere = spark.createDataFrame(spares).selectExpr("*", f"sequence(0L, {len(pivots) - 1}) AS cells")
+    nearby = _in_cells(targets.where(~F.col("id").isin(spares["id"].to_pylist())), shared, depth)
+    candidates = _per_cell(nearby.unionByName(everywhere))
+    return scoring.top_within_cells(_per_cell(_in_cells(rows, shared, 1)), candidates, k, scoring.COSINE)

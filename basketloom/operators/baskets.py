@@ -10,37 +10,36 @@ from basketloom.functions import descriptors
 from basketloom.operators import cooccurrence, matrix
 from basketloom.operators.ranking import dense_ids
 from basketloom.operators.skew import lookup
+from basketloom.operators.transactions import purchases
 from basketloom.sources.folders import materialize
 
 
 def product_attributes(receipts: DataFrame) -> DataFrame:
     """(product, attribute, attribute_value) for every descriptor bought. Of equal keys the first wins."""
     pieces = "filter(split(substr(product, 2, length(product) - 2), ', '), piece -> contains(piece, '='))"
+    keys = "transform(pieces, piece -> substring_index(piece, '=', 1))"
+    described = matrix.distinct_products(receipts).where(descriptors.is_descriptor(F.col("product")))
     listed = (
-        matrix.distinct_products(receipts)
-        .where(descriptors.is_descriptor(F.col("product")))
-        .selectExpr("product", f"{pieces} AS pieces")
-        .selectExpr("*", "transform(pieces, piece -> substring_index(piece, '=', 1)) AS keys")
-        .selectExpr("*", "posexplode(keys) AS (place, attribute)")
-    )
-    return listed.where("array_position(keys, attribute) = place + 1").selectExpr(
-        "product", "attribute", "substr(pieces[place], length(attribute) + 2) AS attribute_value"
+        described.selectExpr("product", f"{pieces} AS pieces")
+        .selectExpr("*", f"{keys} AS keys")
+        .selectExpr("*", "explode(array_distinct(keys)) AS attribute")
     )
+    first_piece = "pieces[int(array_position(keys, attribute)) - 1]"
+    return listed.selectExpr("product", "attribute", f"substr({first_piece}, length(attribute) + 2) AS attribute_value")
 
 
-def basket_members(receipts: DataFrame) -> DataFrame:
-    """(basket, place, product) for the distinct non-null entries of every receipt.
+def numbered_purchases(receipts: DataFrame) -> DataFrame:
+    """(basket, product) for every non-null basket entry.
 
     Receipts have no reliable key, so `basket` numbers the rows. It is only valid within one scan.
     """
-    numbered = receipts.select("products").withColumn("basket", F.monotonically_increasing_id())
-    return numbered.selectExpr("basket", "posexplode(array_except(products, array(NULL))) AS (place, product)")
+    return purchases(receipts.select("products", F.monotonically_increasing_id().alias("basket")), "basket").drop("pos")
 
 
 def _encoded_baskets(receipts: DataFrame, ids: DataFrame) -> DataFrame:
     # A list is no longer than the basket that it came from.
-    known = lookup(basket_members(receipts), ids.select("product", "item_id"), "product")
-    return known.groupBy("basket").agg(F.expr("collect_list(item_id) AS members")).select("members")
+    known = lookup(numbered_purchases(receipts), ids.select("product", "item_id"), "product")
+    return known.groupBy("basket").agg(F.expr("collect_set(item_id) AS members")).select("members")
 
 
 def bought_together(receipts: DataFrame, min_baskets: int = 3) -> DataFrame:
@@ -48,13 +47,13 @@ def bought_together(receipts: DataFrame, min_baskets: int = 3) -> DataFrame:
 
     A product in fewer baskets is in no such pair, which removes the long tail before any counting.
     """
-    counts = materialize(
-        basket_members(receipts).groupBy("product").agg(F.expr("count(*) AS n"), F.expr("count_if(place = 0) AS first"))
-    )
+    members = receipts.selectExpr("posexplode(array_except(products, array(NULL))) AS (place, product)")
+    counts = materialize(members.groupBy("product").agg(F.expr("count(*) AS n"), F.expr("count_if(place = 0) AS first")))
     all_baskets = counts.selectExpr("coalesce(sum(first), 0)").first()[0]
     frequent = materialize(dense_ids(counts.where(f"n >= {min_baskets}"), "product", "item_id"))
 
-    pairs = cooccurrence.within_lists(_encoded_baskets(receipts, frequent)).where(f"together >= {min_baskets}")
+    baskets = _encoded_baskets(receipts.where("size(products) > 1"), frequent)
+    pairs = cooccurrence.within_lists(baskets).where(f"together >= {min_baskets}")
     for end in ("low", "high"):
         pairs = lookup(pairs, frequent.selectExpr(f"item_id AS {end}", f"struct(product, n) AS {end}_product"), end)
     ordered = pairs.selectExpr(

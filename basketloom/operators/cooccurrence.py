@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.operators.arrays import flat_values, gathered, list_lengths, positions_within
+from basketloom.operators.sizing import fully_partitioned
 from basketloom.operators.skew import lookup
 from basketloom.sources.folders import materialize
 
@@ -82,7 +83,6 @@ def within_groups(memberships: DataFrame, group: str, member: str) -> DataFrame:
     earlier = parts.where("part < parts - 1").selectExpr(
         group, "members AS others", "part AS earlier", "explode(sequence(part + 1, parts - 1)) AS later"
     )
-    # Copying the parts makes much work of few bytes, so the tasks are not left to be sized by bytes.
-    meeting, tasks = [group, "earlier", "later"], memberships.sparkSession.sparkContext.defaultParallelism
-    across = later.repartition(tasks, *meeting).join(earlier.repartition(tasks, *meeting).hint("merge"), meeting)
+    meeting = [group, "earlier", "later"]
+    across = fully_partitioned(later, *meeting).join(earlier.hint("merge"), meeting)
     return _summed(_whole(parts).union(across.selectExpr("concat(members, others)", "size(members)")))

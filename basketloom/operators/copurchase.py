@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from basketloom.operators import cooccurrence
 from basketloom.operators.ranking import top_k, top_per_group
-from basketloom.operators.skew import lookup
+from basketloom.operators.skew import lookup, summarise_per_key
 from basketloom.sources.folders import materialize
 
 # The few customers with the most items are hubs, if they have more items than this.
@@ -86,10 +86,14 @@ def recommend(pairs: DataFrame, k: int = 10, neighbours: int = 20) -> DataFrame:
     )
     # A blank vote for the item itself marks it as owned, which saves a join against the pairs.
     own = "struct(item_id AS other_id, CAST(NULL AS bigint) AS common_buyers)"
-    votes = lookup(pairs, ballots, "item_id").selectExpr(
-        "customer_id", f"inline(array_append(votes, {own})) AS (item_id, weight)"
-    )
-    totals = votes.groupBy("customer_id", "item_id").agg(
-        F.expr("sum(weight) AS score"), F.expr("any(weight IS NULL) AS owned")
-    )
-    return top_k(totals.where("NOT owned"), ["customer_id"], k)
+
+    def elect(bought: DataFrame) -> DataFrame:
+        votes = lookup(bought, ballots, "item_id").selectExpr(
+            "customer_id", f"inline(array_append(votes, {own})) AS (item_id, weight)"
+        )
+        totals = votes.groupBy("customer_id", "item_id").agg(
+            F.expr("sum(weight) AS score"), F.expr("any(weight IS NULL) AS owned")
+        )
+        return top_k(totals.where("NOT owned"), ["customer_id"], k)
+
+    return summarise_per_key(pairs, "customer_id", elect)

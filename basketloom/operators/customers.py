@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from basketloom.functions import dates, descriptors
 from basketloom.operators import scoring
 from basketloom.operators.ranking import descending_rank
+from basketloom.operators.skew import lookup
 from basketloom.operators.transactions import purchases
 from basketloom.sources.folders import materialize
 
@@ -50,21 +51,32 @@ def profiles(shoppers: DataFrame, receipts: DataFrame) -> DataFrame:
 def address_history(receipts: DataFrame) -> DataFrame:
     """Each customer's numbered stays: unbroken runs of one zipcode, in order of time and then zipcode.
 
-    Runs are found within each day. One row per day then shows which of them go on from the day before.
+    Most customers never move, and only the receipts of those who do have to be put in order.
     """
+    sightings = _dated(receipts).select("customer_id", "date_time", "customer_location.zipcode").dropna()
+    homes = materialize(
+        sightings.groupBy("customer_id", "zipcode")
+        .agg(F.expr("min(date_time) AS valid_from"), F.expr("count(*) AS transactions"))
+        .groupBy("customer_id")
+        .agg(F.expr("count(*) AS homes"), F.expr("min(struct(zipcode, valid_from, transactions)) AS home"))
+    )
+    settled = homes.where("homes = 1").selectExpr("customer_id", "1 AS stay", "home.*")
+    moving = lookup(sightings, homes.where("homes > 1").select("customer_id"), "customer_id", "left_semi")
+    return _stays(moving).unionByName(settled, allowMissingColumns=True)
+
+
+def _stays(sightings: DataFrame) -> DataFrame:
+    """Runs are found within each day. One row per day then shows which go on from the day before."""
     in_day = "PARTITION BY customer_id, day ORDER BY date_time, zipcode"
     by_day = "PARTITION BY customer_id ORDER BY day"
-    sightings = (
-        _dated(receipts)
-        .selectExpr("customer_id", "floor(date_time) AS day", "date_time", "customer_location.zipcode AS zipcode")
-        .where("zipcode IS NOT NULL")
-        .groupBy("customer_id", "day", "date_time", "zipcode")
+    ordered = (
+        sightings.groupBy("customer_id", F.expr("floor(date_time) AS day"), "date_time", "zipcode")
         .count()
         .selectExpr("*", f"zipcode != lag(zipcode) OVER ({in_day}) AS moved")
         .selectExpr("*", f"count_if(moved) OVER ({in_day}) AS run")
     )
     runs = materialize(
-        sightings.groupBy("customer_id", "day", "run", "zipcode").agg(
+        ordered.groupBy("customer_id", "day", "run", "zipcode").agg(
             F.expr("min(date_time) AS valid_from"), F.expr("sum(count) AS transactions")
         )
     )
@@ -96,7 +108,8 @@ def repurchase_intervals(receipts: DataFrame) -> DataFrame:
         purchases(_dated(receipts), "customer_id", dates.utc_day("date_time").alias("day"))
         .groupBy("customer_id", category.alias("category"))
         .agg(F.expr("sort_array(collect_set(day)) AS days"))
-        .where("IF(size(days) > 1, category IS NOT NULL, false)")
+        # As one test, this stays after the aggregation instead of parsing every entry a second time.
+        .where("IF(category IS NULL, 0, size(days)) > 1")
     )
     gaps = "transform(slice(days, 2, size(days)), (day, i) -> datediff(day, days[i]))"
     measured = days.selectExpr("*", f"sort_array({gaps}) AS gaps").selectExpr(

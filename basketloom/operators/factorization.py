@@ -32,22 +32,28 @@ MAX_MOMENT_VALUES = 1 << 23
 _SHARE = "place bigint, moments array<double>"
 
 
-def _moments(features: np.ndarray, members: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The moments of groups whose members, laid end to end, are rows of `features`."""
+def _moments(features: np.ndarray, members: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield (groups, their moments) for groups whose members, laid end to end, are rows of `features`.
+
+    Groups of one size are multiplied as one stack.
+    """
     extended = np.column_stack([features, np.ones(len(features))])
-    moments = np.empty((len(sizes), extended.shape[1], extended.shape[1]))
     starts = np.cumsum(sizes) - sizes
-    for size in np.unique(sizes):
+    for size in np.unique(sizes[sizes > 0]):
         groups = np.flatnonzero(sizes == size)
-        stack = extended[members[starts[groups, None] + np.arange(size)]]
-        moments[groups] = stack.transpose(0, 2, 1) @ stack
-    return moments
+        stack = extended.take(members[starts[groups, None] + np.arange(size)], axis=0)
+        yield groups, stack.transpose(0, 2, 1) @ stack
 
 
-def _solve_customers(histories: pa.RecordBatch, items: pa.Table, settings: ModelSettings):
+def _solve_customers(
+    histories: pa.RecordBatch, items: pa.Table, settings: ModelSettings
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The customers' vectors, the places of their purchases among the items, and how many each has."""
     features, sizes = as_matrix(items["features"]), list_lengths(histories["item_ids"])
     places = np.searchsorted(items["id"].to_numpy(), flat_values(histories["item_ids"]))
-    users = minimisers(_moments(features, places, sizes), settings, features.T @ features)
+    users, gram = np.empty((len(sizes), settings.rank)), features.T @ features
+    for customers, moments in _moments(features, places, sizes):
+        users[customers] = minimisers(moments, settings, gram)
     return users, places, sizes
 
 
@@ -74,8 +80,9 @@ def _next_items(histories: DataFrame, shared: Broadcast, settings: ModelSettings
         for batch in batches:
             users, places, sizes = _solve_customers(batch, shared.value, settings)
             buyers = np.repeat(np.arange(len(users)), sizes)[np.argsort(places)]
-            totals[:-1] += _moments(users, buyers, np.bincount(places, minlength=count))
-            totals[-1:] += _moments(users, np.arange(len(users)), np.array([len(users)]))
+            buyer_counts = np.append(np.bincount(places, minlength=count), len(users))
+            for bought, moments in _moments(users, np.append(buyers, np.arange(len(users))), buyer_counts):
+                totals[bought] += moments
         yield _as_shares(totals.reshape(shape))
 
     shares = histories.mapInArrow(share_of_task, _SHARE)
@@ -139,7 +146,7 @@ class PurchaseMatrix:
         for _ in range(settings.iterations):
             users = stored_users.advance(solve_side(self.pairs, "customer_id", items, settings))
             items = stored_items.advance(solve_side(self.pairs, "item_id", users, settings))
-        return FactorModel(users, items)
+        return FactorModel(users.drop("partners"), items.drop("partners"))
 
 
 def _random_vectors(ids: DataFrame, settings: ModelSettings) -> DataFrame:

@@ -34,7 +34,7 @@ def dense_core(pairs: DataFrame, min_degree: int = 3) -> DataFrame:
     return pairs.select("customer_id", "item_id", "customer_degree", "item_degree")
 
 
-def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _local_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a bounded slice of edges by stars that connect the same nodes to their lowest."""
     for edges in gathered(batches):
         nodes, (high, low) = np.unique([edges["high"].to_numpy(), edges["low"].to_numpy()], return_inverse=True)
@@ -72,11 +72,11 @@ def connected_stars(edges: DataFrame) -> DataFrame:
     """Reduce edges (high, low) to one edge from each node to the lowest node of its component.
 
     Alternating large and small stars (Kiveris et al., 2014) needs few passes even on long chains.
-    Tasks first contract the edges that they hold, which settles most graphs far sooner.
+    Tasks first reduce the edges that they hold to stars, which settles most graphs far sooner.
     """
     stored = RollingTable(edges.sparkSession)
     while True:
-        edges = stored.advance(edges.mapInArrow(_contract, "high bigint, low bigint").distinct())
+        edges = stored.advance(edges.mapInArrow(_local_stars, "high bigint, low bigint").distinct())
         if _are_stars(edges):
             return edges
         edges = _small_star(stored.advance(_large_star(edges)))

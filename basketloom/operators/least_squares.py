@@ -2,8 +2,7 @@
 
 All that the solution for a customer (or item) needs from its partners' vectors `v` is their
 *moments*: the sum of `[v, 1]` times its own transpose, which holds sum(v v'), sum(v) and their
-count. Moments add up, so a key with a third of all pairs is summed by many tasks, and a stream can
-keep them as state of constant size.
+count. Moments add up, so a key with a third of all pairs is summed by many tasks.
 """
 
 from collections.abc import Iterable, Iterator
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from basketloom import schemas
 from basketloom.operators.arrays import as_matrix, as_vectors
-from basketloom.operators.skew import cluster_by, lookup
+from basketloom.operators.skew import lookup, summarise_per_key
 from basketloom.sources.folders import materialize
 
 
@@ -93,18 +92,18 @@ def solve_moments(moments: DataFrame, settings: ModelSettings, gram: np.ndarray
 
 
 def solve_side(pairs: DataFrame, side: str, fixed: DataFrame, settings: ModelSettings) -> DataFrame:
-    """The best (id, features) for each `side` ('customer_id' or 'item_id') of distinct pairs.
+    """The best (id, features, partners) for each `side` ('customer_id' or 'item_id') of distinct pairs.
 
     `fixed` holds the other side's vectors. Pairs whose partner has none are ignored.
     """
     other = "item_id" if side == "customer_id" else "customer_id"
     partners = lookup(pairs, fixed.selectExpr(f"id AS {other}", "features"), other).select(side, "features")
-    # Moments are larger than vectors, so they are only summed once a key's vectors lie together.
-    moments = cluster_by(partners, side, census=pairs).groupBy(side).agg(sum_moments("features", settings.rank))
-    return solve_moments(moments.withColumnRenamed(side, "id"), settings, background(fixed, settings)).drop("partners")
+    aggregate = sum_moments("features", settings.rank)
+    moments = summarise_per_key(partners, side, lambda rows: rows.groupBy(side).agg(aggregate), census=pairs)
+    return solve_moments(moments.withColumnRenamed(side, "id"), settings, background(fixed, settings))
 
 
 def fold_in(pairs: DataFrame, users: DataFrame, items: DataFrame, settings: ModelSettings) -> DataFrame:
     """Vectors for the customers of `pairs` that `users` lacks, leaving the model as it is."""
     newcomers = lookup(pairs, users.selectExpr("id AS customer_id"), "customer_id", "left_anti")
-    return solve_side(materialize(newcomers), "customer_id", items, settings)
+    return solve_side(materialize(newcomers), "customer_id", items, settings).drop("partners")

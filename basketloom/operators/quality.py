@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from basketloom.functions import dates
 from basketloom.operators import matrix
-from basketloom.operators.baskets import basket_members
+from basketloom.operators.baskets import numbered_purchases
 from basketloom.operators.skew import lookup
 from basketloom.schemas import TRANSACTION_KEY
 
@@ -74,7 +74,7 @@ def report(receipts: DataFrame, shoppers: DataFrame, stores: DataFrame, catalogu
             "sum(n) FILTER (WHERE store_name != listed_name) AS store_name_differs",
         )
     )
-    strangers = lookup(basket_members(receipts), matrix.catalogue_dictionary(catalogue), "product", "left_anti")
+    strangers = lookup(numbered_purchases(receipts), matrix.catalogue_dictionary(catalogue), "product", "left_anti")
     against_catalogue = strangers.selectExpr("count(DISTINCT basket) AS unknown_product")
 
     checks = [own_fields, against_shoppers, against_stores, against_catalogue]

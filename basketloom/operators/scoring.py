@@ -27,6 +27,7 @@ from basketloom.sources.folders import materialize
 MAX_BROADCAST_VECTORS = 200_000
 TILE_VECTORS = 50_000
 EARTH_RADIUS_KM = 6371.0
+LISTS = "id bigint, match_ids array<bigint>, scores array<double>"
 
 _SCORES_PER_BLOCK = 1 << 18
 _MIN_BLOCK_ROWS = 8
@@ -116,7 +117,8 @@ def _best_targets(queries: pa.Table, targets: pa.Table, k: int, metric: Metric)
     )
 
 
-def _score_tile(queries: pa.Table, targets: pa.Table, k: int, metric: Metric) -> pa.Table:
+def score_tile(queries: pa.Table, targets: pa.Table, k: int, metric: Metric) -> pa.Table:
+    """Within a task, the best targets of one block of queries."""
     if not queries.num_rows or not targets.num_rows:
         return pa.table({})
     if "section" not in targets.column_names:
@@ -133,8 +135,7 @@ def _sections(targets: DataFrame) -> list[str]:
 
 
 def _result_schema(targets: DataFrame) -> str:
-    lists = "id bigint, match_ids array<bigint>, scores array<double>"
-    return f"{lists}, section string" if _sections(targets) else lists
+    return f"{LISTS}, section string" if _sections(targets) else LISTS
 
 
 def _exclusion_lists(excluded: DataFrame, targets: DataFrame, *keys: str) -> DataFrame:
@@ -188,11 +189,15 @@ def top_within_cells(
     lists = (
         left.groupBy(*tile)
         .cogroup(right.groupBy(*tile))
-        .applyInArrow(lambda asking, offered: _score_tile(asking, offered, k, metric), _result_schema(targets))
+        .applyInArrow(lambda asking, offered: score_tile(asking, offered, k, metric), _result_schema(targets))
     )
     return lists if grid.where("shards > 1").isEmpty() else _merged(lists, k)
 
 
+def _in_one_cell(vectors: DataFrame) -> DataFrame:
+    return materialize(vectors.withColumn("cell", F.lit(0)))
+
+
 class Scorer:
     """A table of targets, loaded once, that answers any number of query tables.
 
@@ -203,7 +208,7 @@ class Scorer:
         targets = targets.select("id", "features", *_sections(targets))
         table = collect_if_small(targets, MAX_BROADCAST_VECTORS)
         self._metric = metric
-        self._targets = materialize(targets) if table is None else targets
+        self._targets = _in_one_cell(targets) if table is None else targets
         self._shared = None if table is None else targets.sparkSession.sparkContext.broadcast(table)
 
     def top(self, queries: DataFrame, k: int, excluded: DataFrame | None = None) -> DataFrame:
@@ -213,14 +218,13 @@ class Scorer:
         queries = queries.select("id", "features")
         shared, metric = self._shared, self._metric
         if shared is None:
-            one_cell = [side.withColumn("cell", F.lit(0)) for side in (materialize(queries), self._targets)]
-            return top_within_cells(*one_cell, k, metric, excluded)
+            return top_within_cells(_in_one_cell(queries), self._targets, k, metric, excluded)
         if excluded is not None:
             queries = queries.join(_exclusion_lists(excluded, self._targets), "id", "left")
 
         def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield from _score_tile(pa.table(batch), shared.value, k, metric).to_batches()
+                yield from score_tile(pa.table(batch), shared.value, k, metric).to_batches()
 
         return queries.mapInArrow(score, _result_schema(self._targets))
 
@@ -234,6 +238,6 @@ def top_for_few(queries: DataFrame, targets: DataFrame, k: int, metric: Metric =
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in gathered(batches):
-            yield from _score_tile(shared.value, shard, k, metric).to_batches()
+            yield from score_tile(shared.value, shard, k, metric).to_batches()
 
     return _merged(targets.mapInArrow(score, _result_schema(targets)), k)

@@ -3,9 +3,10 @@
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-# Compressed bytes that keep a parsing task busy for about a tenth of a second, and for several seconds.
+# Stored bytes of JSON lines that keep a parsing task busy for about a tenth of a second.
 _SHORT_TASK_BYTES = 256 << 10
-_LONG_TASK_BYTES = 16 << 20
+# Spark cuts files into splits of at least 4 MB, so with less than this per core most cores idle.
+_BUSY_CORE_BYTES = 2 << 20
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -24,12 +25,21 @@ def collect_if_small(frame: DataFrame, max_rows: int) -> pa.Table | None:
     return head if head.num_rows <= max_rows else None
 
 
-def spread(frame: DataFrame) -> DataFrame:
+def spread(frame: DataFrame, effort: int = 1) -> DataFrame:
     """Deal a table that has too few splits out over the cores, ahead of costly per-row work.
 
-    A table large enough to fill the cluster by itself is not shuffled.
+    `effort` is that work per stored byte, relative to parsing JSON. A table large enough to fill
+    the cluster by itself is not shuffled.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(frame)
-    tasks = min(cores, size // _SHORT_TASK_BYTES)
-    return frame.repartition(tasks) if tasks > 1 and size < cores * _LONG_TASK_BYTES else frame
+    tasks = min(cores, size * effort // _SHORT_TASK_BYTES)
+    return frame.repartition(tasks) if tasks > 1 and size < cores * _BUSY_CORE_BYTES else frame
+
+
+def fully_partitioned(frame: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by key into all shuffle partitions, for rows that make far more work than their bytes suggest.
+
+    Left to itself, adaptive execution would merge such partitions into a few long tasks.
+    """
+    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -1,11 +1,11 @@
 """Joins and partitioning that hold up when one key, such as the walk-in account, owns most rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.operators.sizing import fits_broadcast
+from basketloom.operators.sizing import fits_broadcast, fully_partitioned
 
 # A key with more rows than this is dealt out over several tasks.
 ROWS_PER_TASK = 250_000
@@ -16,7 +16,7 @@ MAX_HOT_KEYS = 10_000
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     heavy = rows.groupBy(*keys).count().where(f"count > {ROWS_PER_TASK}")
     hottest = heavy.orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS)
-    return F.broadcast(hottest.selectExpr(*keys, f"CAST(ceil(count / {ROWS_PER_TASK}) AS int) AS _tasks"))
+    return hottest.selectExpr(*keys, f"CAST(ceil(count / {ROWS_PER_TASK}) AS int) AS _tasks")
 
 
 def _salted(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
@@ -37,16 +37,24 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
-    hot = _hot_keys(facts, keys)
+    hot = F.broadcast(_hot_keys(facts, keys))
     copies = dimension.join(hot, keys, "left").selectExpr(
         "* EXCEPT (_tasks)", "explode(sequence(0, coalesce(_tasks, 1) - 1)) AS _salt"
     )
     return _salted(facts, keys, hot).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def cluster_by(rows: DataFrame, key: str, census: DataFrame) -> DataFrame:
-    """Bring each key's rows into one task, or into several if the key is hot.
+def summarise_per_key(
+    rows: DataFrame, key: str, summarise: Callable[[DataFrame], DataFrame], census: DataFrame | None = None
+) -> DataFrame:
+    """Apply an aggregation by a non-null `key` whose partial results are larger than the rows.
 
-    `census` is any cheaper table with as many rows per key.
+    Ordinary keys have their rows shuffled first, so that no partial result is. The rows of hot keys
+    stay where they are and are combined by many tasks. Hot keys are found in `census`, a cheaper
+    table with as many rows per key, if there is one.
     """
-    return _salted(rows, [key], _hot_keys(census, [key])).repartition(key, "_salt").drop("_salt")
+    hot = [row[key] for row in _hot_keys(rows if census is None else census, [key]).collect()]
+    if not hot:
+        return summarise(fully_partitioned(rows, key))
+    is_hot = F.col(key).isin(hot)
+    return summarise(fully_partitioned(rows.where(~is_hot), key)).unionByName(summarise(rows.where(is_hot)))

@@ -9,6 +9,7 @@ from basketloom.functions import descriptors
 from basketloom.functions.draws import draw_below, draw_fraction
 from basketloom.operators import transactions
 from basketloom.operators.ranking import dense_ids
+from basketloom.operators.sizing import spread
 from basketloom.schemas import TRANSACTION_KEY
 from basketloom.sources.folders import materialize
 
@@ -17,10 +18,7 @@ MAX_BASKET_SIZE = 5
 
 def _numbered(choices: DataFrame, key: str) -> tuple[DataFrame, int]:
     numbered = materialize(dense_ids(choices, key, "choice"))
-    count = numbered.count()
-    if not count:
-        raise ValueError(f"there is no {key} to draw from")
-    return numbered, count
+    return numbered, numbered.count()
 
 
 def _visits(shoppers: DataFrame, seed: int, per_customer: int, after: float, before: float) -> DataFrame:
@@ -54,11 +52,13 @@ def synthesize(
     numbered_stores, store_count = _numbered(stores, "store_id")
     described = catalogue.select("item_id", descriptors.describe("attributes").alias("product"))
     products, product_count = _numbered(described.dropna(), "item_id")
+    if not (store_count and product_count or shoppers.isEmpty()):
+        raise ValueError("there must be a store and a described product to draw from")
 
     # The margin keeps the bounds strict once the start day is added.
     margin = 2 * math.ulp(abs(start_day) + abs(warm_up) + abs(horizon))
     receipts = (
-        _visits(shoppers, seed, per_customer, warm_up + margin, horizon - margin)
+        _visits(spread(shoppers, effort=2 * per_customer), seed, per_customer, warm_up + margin, horizon - margin)
         .withColumn("choice", draw_below(store_count, seed, "store", *TRANSACTION_KEY))
         .join(numbered_stores, "choice")
     )

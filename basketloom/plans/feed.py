@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from basketloom.jobs import etl, produce
+from basketloom.operators.sizing import spread
 from basketloom.plans.shared_sql import DESCRIPTOR, FEED, instant_of
 from basketloom.sources import feed, lines
 from basketloom.sources.folders import save_table, scratch_folder
@@ -129,7 +130,7 @@ def assemble_transactions_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables, folder = Tables(spark, sf_dir), scratch_folder(spark, "assembled")
     produce.run_assemble(
         tables["txn_headers"],
-        tables["basket_entries"],
+        spread(tables["basket_entries"]),
         tables["shoppers"],
         tables["stores"],
         output_path=f"{folder}/feed",

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from basketloom.operators import baskets, matrix, transactions
+from basketloom.operators.sizing import spread
 from basketloom.plans.shared_sql import DESCRIPTOR, ENTRIES, ITEM_IDS
 from basketloom.sources.folders import save_table, scratch_folder
 from basketloom.sources.tables import Tables
@@ -10,7 +11,7 @@ from basketloom.sources.tables import Tables
 
 def product_descriptors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each basket entry's attribute map as the descriptor that identifies its product."""
-    return transactions.describe_entries(Tables(spark, sf_dir)["basket_entries"])
+    return transactions.describe_entries(spread(Tables(spark, sf_dir)["basket_entries"]))
 
 
 PRODUCT_DESCRIPTORS_SQL = f"""

@@ -5,7 +5,6 @@ a well-formed line.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # An integer in any of the text formats; it must also fit a bigint.
 INTEGER = r"[+-]?[0-9]++"
@@ -46,10 +45,12 @@ def parsed_once(frame: DataFrame, *columns: str) -> DataFrame:
 
 def accepted(parsed: DataFrame, strict: bool = False) -> DataFrame:
     """The well-formed rows. In strict mode, the query fails when it reaches any other."""
-    if strict:
-        failure = "raise_error(concat('malformed line (', reason, '): ', coalesce(line, '')))"
-        return parsed.where(f"IF(reason IS NULL, true, {failure})").drop("reason", "line")
-    return parsed.where("reason IS NULL").drop("reason", "line")
+    if not strict:
+        return parsed.where("reason IS NULL").drop("reason", "line")
+    failure = "raise_error(concat('malformed line (', reason, '): ', coalesce(line, '')))"
+    checked = parsed.where(f"IF(reason IS NULL, true, {failure})").drop("reason", "line")
+    # A later filter or join must not get to drop a malformed row before it is checked.
+    return parsed_once(checked, *checked.columns)
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
@@ -57,13 +58,15 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").select("line_id", "reason", "line")
 
 
-def quarantine(parsed: DataFrame, path: str, strict: bool = False) -> DataFrame:
-    """Store the malformed rows under `path` and return the others.
-
-    In strict mode a malformed row raises `MalformedLineError` at once, before a job has replaced
-    any of its output.
-    """
-    if strict and (example := rejected(parsed).first()):
+def refuse_malformed(parsed: DataFrame) -> None:
+    """Raise `MalformedLineError` now, before a job has written anything, if any row is malformed."""
+    if example := parsed.where("reason IS NOT NULL").select("reason", "line").first():
         raise MalformedLineError(f"malformed line ({example.reason}): {example.line!r}")
+
+
+def quarantine(parsed: DataFrame, path: str, strict: bool = False) -> DataFrame:
+    """Store the malformed rows under `path` and return the others. Strict mode refuses them instead."""
+    if strict:
+        refuse_malformed(parsed)
     rejected(parsed).write.mode("overwrite").parquet(path)
     return accepted(parsed)

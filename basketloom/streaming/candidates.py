@@ -3,8 +3,11 @@
 Input rows are (request_id, shard, emitted_at, item_ids, scores). A shard may repeat its list.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import groupby, islice, repeat
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -20,8 +23,8 @@ from basketloom.streaming.base import StreamJob, thin_repeats
 DEFAULT_SHARDS = 4
 
 # Neighbouring request ids are in flight together. Sharing a state row saves a Python call for each.
-_REQUESTS_PER_STATE = 256
-_STATE = "requests array<struct<id bigint, seen bigint, best array<struct<cost double, item_id bigint>>>>"
+_REQUESTS_PER_STATE = 1_024
+_STATE = "requests array<bigint>, shards_seen array<bigint>, owners array<bigint>, costs array<double>, items array<bigint>"
 _RANKED = "request_id bigint, rank int, item_id bigint, score double"
 
 
@@ -33,20 +36,23 @@ def _sound_lists(lists: DataFrame, shards: int, k: int) -> DataFrame:
 def _gather(
     shards: int, k: int, _key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    requests = {request: (seen, best) for request, seen, best in (state.get[0] if state.exists else [])}
-    answers = []
+    requests, masks, *held = state.get if state.exists else ([], [])
+    seen = defaultdict(int, zip(requests, masks))
+    entries = list(zip(*held))
     for frame in arrivals:
-        for request, shard, costs, items in zip(*(frame[name] for name in ("request_id", "shard", "cost", "item_id"))):
-            seen, best = requests.get(request, (0, []))
-            if seen >> shard & 1:
-                continue
-            seen |= 1 << shard
-            best = sorted([*best, *zip(costs.tolist(), items.tolist())])[:k]
-            if seen.bit_count() == shards:
-                answers += [(request, rank, item, -cost) for rank, (cost, item) in enumerate(best, 1)]
-                best = []
-            requests[request] = (seen, best)
-    state.update(([(request, seen, best) for request, (seen, best) in requests.items()],))
+        for request, shard, costs, items in zip(frame.request_id, frame.shard, frame.cost, frame.item_id):
+            if not seen[request] & (1 << shard):
+                seen[request] |= 1 << shard
+                entries += zip(repeat(request), costs.tolist(), items.tolist())
+
+    answers, waiting = [], []
+    for request, pooled in groupby(sorted(entries), itemgetter(0)):
+        best = islice(pooled, k)
+        if seen[request].bit_count() == shards:
+            answers += [(request, rank, item, -cost) for rank, (_, cost, item) in enumerate(best, 1)]
+        else:
+            waiting += best
+    state.update((list(seen), list(seen.values()), *([entry[field] for entry in waiting] for field in range(3))))
     if answers:
         yield pd.DataFrame(answers, columns=["request_id", "rank", "item_id", "score"])
 

@@ -50,6 +50,14 @@ def next_purchases(events: DataFrame) -> DataFrame:
     return within_hour.join(later_hours, ["user_id", "hour"]).selectExpr("user_id", "at", "coalesce(next, later) AS next")
 
 
+def _outcomes(events: DataFrame, patience: str) -> DataFrame:
+    requests = events.where("request_id IS NOT NULL").select("request_id", "user_id", "at")
+    timely = next_purchases(events).where(f"next.at - at <= {patience}")
+    return lookup(requests, timely, ["user_id", "at"], "left").selectExpr(
+        "request_id", "user_id", "next IS NOT NULL AS converted", "next.at AS bought_at", "next.item_id", "next.rank"
+    )
+
+
 class Conversions(StreamJob):
     """Keeps, for every answered request with a time, the first purchase of a listed item soon after it."""
 
@@ -67,6 +75,7 @@ class Conversions(StreamJob):
         self, request_lines: DataFrame, feed_lines: DataFrame, catalogue: DataFrame, recommender: Recommender, hours: int = 48
     ) -> StreamingQuery:
         """Match requests with purchases up to `hours` later, whichever of the two arrives first."""
+        patience = f"INTERVAL {hours} HOURS"
         requests = accepted(parse_requests(request_lines.where("sent_at IS NOT NULL")))
         entries = purchases(
             parse_transactions(feed_lines, brief=True), F.expr("customer_id AS user_id"), dates.utc_clock("date_time").alias("at")
@@ -80,26 +89,21 @@ class Conversions(StreamJob):
             with cached(batch_events) as arrived:
                 ranked = recommender.answer(arrived).selectExpr(*arrived.columns, "int(array_position(item_ids, item_id)) AS rank")
                 self._events.append(ranked.where("request_id IS NOT NULL OR rank > 0"), batch)
-            self._outcomes.upsert(self._outcomes_touched_by(batch, f"INTERVAL {hours} HOURS"), batch)
+            with cached(self._events_around(batch, patience)) as nearby:
+                self._outcomes.upsert(_outcomes(nearby, patience), batch)
 
         return self._launch(events, "append", store)
 
-    def _outcomes_touched_by(self, batch: int, patience: str) -> DataFrame:
-        """Decide again the requests that a batch adds, and those that its purchases may convert."""
+    def _events_around(self, batch: int, patience: str) -> DataFrame:
+        """The requests that a batch adds or may convert, and all purchases that could convert those."""
         arrived = self._events.read([batch])
         # As text, the bounds pass through Python untouched by its time zone, and let the scan skip old files.
         first, last = arrived.selectExpr(f"string(min(at) - {patience})", f"string(max(at) + {patience})").first()
         recent = self._events.read().where(F.col("at").between(*(F.lit(end).cast("timestamp_ntz") for end in (first, last))))
 
         spans = arrived.groupBy("user_id").agg(F.expr(f"min(at) - {patience} AS since"), F.expr("max(at) AS until"))
-        nearby = lookup(recent, spans, "user_id").where(f"at BETWEEN since AND until + {patience}")
-        open_requests = nearby.where("request_id IS NOT NULL AND at <= until").select("request_id", "user_id", "at")
-        decided = lookup(open_requests, next_purchases(nearby), ["user_id", "at"]).selectExpr(
-            "request_id", "user_id", f"IF(next.at - at <= {patience}, next, NULL) AS purchase"
-        )
-        return decided.selectExpr(
-            "request_id", "user_id", "purchase IS NOT NULL AS converted", "purchase.at AS bought_at", "purchase.item_id", "purchase.rank"
-        )
+        in_reach = f"at BETWEEN since AND IF(request_id IS NULL, until + {patience}, until)"
+        return lookup(recent, spans, "user_id").where(in_reach).drop("since", "until")
 
     def result(self) -> DataFrame:
         return self._outcomes.read()

@@ -1,6 +1,7 @@
 """The ETL and fold-in jobs, run continuously on the transaction feed."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketloom import schemas
@@ -52,13 +53,14 @@ class NewPairs(StreamJob):
     def start(self, lines: DataFrame, receipts: DataFrame) -> StreamingQuery:
         """Watch feed lines for pairs that are in none of the static `receipts`."""
         pair = ["customer_id", "product"]
-        archived = purchases(receipts, "customer_id").select(pair)
+        fingerprint = F.xxhash64(*pair).alias("fingerprint")
+        archived = purchases(receipts, "customer_id").select(*pair, fingerprint)
 
         def store(batch_pairs: DataFrame, batch: int) -> None:
-            # Narrowing the archive to the batch's pairs first means that it is scanned but not shuffled.
+            # The batch's hashes are small enough to go to the archive, which is then scanned but not shuffled.
             with cached(batch_pairs) as unseen:
-                known = lookup(archived, unseen, pair, "left_semi").distinct()
-                self._pairs.append(unseen.join(known, pair, "left_anti"), batch)
+                suspects = lookup(archived, unseen.select(fingerprint), "fingerprint", "left_semi")
+                self._pairs.append(unseen.join(suspects.select(pair).distinct(), pair, "left_anti"), batch)
 
         bought = purchases(parse_transactions(lines, brief=True), "customer_id").select(pair)
         return self._launch(first_sightings(bought), "append", store)
@@ -70,7 +72,8 @@ class NewPairs(StreamJob):
 class UserVectorUpdates(StreamJob):
     """Keeps (id, features, partners) for every customer: their best vector against fixed item vectors.
 
-    A customer's moments are kept as state, so a new purchase costs the same however long their history is.
+    The state is each customer's set of item ids, which cannot outgrow the catalogue. A batch solves
+    and stores only the customers who appear in it.
     """
 
     @property
@@ -82,16 +85,14 @@ class UserVectorUpdates(StreamJob):
     ) -> StreamingQuery:
         """Follow feed lines. Each catalogue item with a vector counts once per customer."""
         items = materialize(items)
-        item_ids = materialize(matrix.catalogue_dictionary(catalogue))
-        gram = least_squares.background(items, settings)
-        bought = purchases(parse_transactions(lines, brief=True), "customer_id").join(item_ids, "product")
-        moments = (
-            first_sightings(bought.selectExpr("customer_id AS id", "item_id"))
-            .join(items.withColumnRenamed("id", "item_id"), "item_id")
-            .groupBy("id")
-            .agg(least_squares.sum_moments("features", settings.rank))
-        )
-        return self._launch(least_squares.solve_moments(moments, settings, gram), "update", self._vectors.upsert)
+
+        def store(changed: DataFrame, batch: int) -> None:
+            with cached(changed.selectExpr("customer_id", "explode(item_ids) AS item_id")) as pairs:
+                self._vectors.upsert(least_squares.solve_side(pairs, "customer_id", items, settings), batch)
+
+        entries = purchases(parse_transactions(lines, brief=True), "customer_id")
+        bought = entries.join(materialize(matrix.catalogue_dictionary(catalogue)), "product")
+        return self._launch(bought.groupBy("customer_id").agg(F.expr("collect_set(item_id) AS item_ids")), "update", store)
 
     def result(self) -> DataFrame:
         return self._vectors.read()

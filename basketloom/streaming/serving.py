@@ -10,7 +10,7 @@ from basketloom.operators.skew import lookup
 from basketloom.sources import factors
 from basketloom.sources.factors import FactorModel
 from basketloom.sources.folders import RollingTable
-from basketloom.sources.lines import accepted
+from basketloom.sources.lines import accepted, refuse_malformed
 from basketloom.sources.requests import parse_requests
 from basketloom.sources.versions import BatchLog, Versions
 from basketloom.streaming.base import StreamJob
@@ -42,7 +42,10 @@ class RecommendationServer(StreamJob):
         """
 
         def serve(batch_lines: DataFrame, batch: int) -> None:
-            self._answers.append(recommender.answer(accepted(_received(batch_lines, batch), strict)), batch)
+            requests = _received(batch_lines, batch)
+            if strict:
+                refuse_malformed(requests)
+            self._answers.append(recommender.answer(accepted(requests)), batch)
             if echo:
                 self._answers.read([batch]).show(_CONSOLE_ROWS, truncate=False)
 
