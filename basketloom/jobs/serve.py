@@ -1,12 +1,12 @@
-"""The serving job: saved factors and a stream of user ids in, ranked items out."""
+"""Serving jobs: ranked items for a stream of user ids, or for everyone ahead of time."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from basketloom.jobs import require
-from basketloom.operators.recommend import DEFAULT_K, Recommender
+from basketloom.operators.recommend import DEFAULT_K, Recommender, ranked_items
 from basketloom.sources.factors import DEFAULT_RANK, FactorModel, load_factors
-from basketloom.sources.folders import materialize
+from basketloom.sources.folders import materialize, save_table
 from basketloom.sources.lines import read_lines
 from basketloom.sources.requests import RequestSource
 from basketloom.streaming.serving import RecommendationServer
@@ -42,6 +42,12 @@ def start_serving(
     return RecommendationServer(spark, output_path, interval).start(requests.open(spark), recommender, strict, echo)
 
 
+def run_precompute(model: FactorModel, pairs: DataFrame, *, output_path: str, k: int = DEFAULT_K) -> DataFrame:
+    """Store every user's `k` best unbought items as (user_id, rank, item_id, score), replacing the earlier table."""
+    require(output_path=output_path)
+    return save_table(ranked_items(Recommender(model, k).lists(bought=pairs)), output_path)
+
+
 def read_answers(spark: SparkSession, output_path: str) -> DataFrame:
-    """All (request_id, user_id, item_ids, scores) that the job has stored so far."""
+    """All (request_id, user_id, item_ids, scores) that the serving job has stored so far."""
     return RecommendationServer(spark, output_path).result()

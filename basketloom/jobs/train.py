@@ -1,4 +1,7 @@
-"""Training jobs: the pairs CSV in, factor text out."""
+"""Jobs that make factor text: by training, refining, folding in, tuning or cleaning up.
+
+Each returns its vectors as read back from the files, and a rerun replaces those files.
+"""
 
 from collections.abc import Sequence
 from dataclasses import asdict, replace
@@ -7,10 +10,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from basketloom.jobs import require
-from basketloom.operators import factorization, matrix
+from basketloom.operators import factorization, least_squares, matrix
 from basketloom.operators.evaluation import HoldOut
 from basketloom.operators.least_squares import RANKING_SETTINGS, ModelSettings
-from basketloom.sources.factors import FactorModel, read_factors, write_factors, write_model
+from basketloom.sources.factors import (
+    DEFAULT_RANK,
+    FactorModel,
+    load_factors,
+    read_factors,
+    save_model,
+    write_factors,
+    write_model,
+)
 from basketloom.sources.pairs import load_pairs
 
 
@@ -38,6 +49,33 @@ def run_training(
     return FactorModel(read_factors(spark, users_path, settings.rank), read_factors(spark, items_path, settings.rank))
 
 
+def run_refinement(
+    pairs: DataFrame, items: DataFrame, *, output_path: str, settings: ModelSettings = ModelSettings()
+) -> FactorModel:
+    """Retrain on distinct pairs from saved item vectors, so that the new model resembles the old, and save it."""
+    require(output_path=output_path)
+    return save_model(factorization.refine(pairs, items, settings), output_path, settings.rank)
+
+
+def run_fold_in(
+    pairs: DataFrame, model: FactorModel, *, output_path: str, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
+    """Save vectors for the customers of distinct pairs that a model lacks, without retraining it."""
+    require(output_path=output_path)
+    write_factors(least_squares.fold_in(pairs, model.users, model.items, settings), output_path)
+    return read_factors(pairs.sparkSession, output_path, settings.rank)
+
+
+def run_factor_cleanup(
+    user_lines: DataFrame, item_lines: DataFrame, *, output_path: str, rank: int = DEFAULT_RANK, strict: bool = False
+) -> FactorModel:
+    """Rewrite factor text with one well-formed line per id; malformed lines are quarantined or refused."""
+    require(output_path=output_path)
+    users = load_factors(user_lines, f"{output_path}/quarantine/users", rank, strict)
+    items = load_factors(item_lines, f"{output_path}/quarantine/items", rank, strict)
+    return save_model(FactorModel(users, items), output_path, rank)
+
+
 def run_tuning(
     pairs: DataFrame,
     *,
@@ -54,7 +92,9 @@ def run_tuning(
     hold_out = HoldOut(pairs)
     trials = hold_out.run_trials([replace(base, rank=rank, penalty=penalty) for rank in ranks for penalty in penalties])
     shared = {"test_pairs": hold_out.test_pairs, "baseline_recall": hold_out.baseline_recall()}
-    rows = [{**asdict(trial.settings), **shared, "recall": trial.recall, "chosen": trial is trials[0]} for trial in trials]
+    rows = [
+        {**asdict(trial.settings), **shared, "recall": trial.recall, "chosen": trial is trials[0]} for trial in trials
+    ]
     report = pairs.sparkSession.createDataFrame(pa.Table.from_pylist(rows))
     write_model(trials[0].model, f"{output_path}/model")
     report.where("chosen").write.mode("overwrite").json(f"{output_path}/settings")

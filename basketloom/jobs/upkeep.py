@@ -34,7 +34,9 @@ def upsert_shoppers(shoppers: DataFrame, feed_lines: DataFrame, output_path: str
     return Versions(shoppers.sparkSession, output_path).publish(merged)
 
 
-def extend_dictionary(dictionary: DataFrame, catalogue: DataFrame, feed_lines: DataFrame, output_path: str) -> DataFrame:
+def extend_dictionary(
+    dictionary: DataFrame, catalogue: DataFrame, feed_lines: DataFrame, output_path: str
+) -> DataFrame:
     """Publish the dictionary with ids for the feed's new products.
 
     New ids start above all ids of the dictionary and of the catalogue, which a model may know even
@@ -83,8 +85,8 @@ class StoreMonthCounts:
         """Publish the counts after a feed. `receipts` is the archive of the last rebuild."""
         feed = _feed(feed_lines, self._versions.path, brief=True).select("line_id", *self._PLACEMENT)
         changes = materialize(merges.latest_versions(feed).drop("line_id"))
-        changed = self._stored("changed")
-        untouched = lookup(receipts.select(self._PLACEMENT), changed.select(TRANSACTION_KEY), TRANSACTION_KEY, "left_anti")
+        archived, changed = receipts.select(self._PLACEMENT), self._stored("changed")
+        untouched = lookup(archived, changed.select(TRANSACTION_KEY), TRANSACTION_KEY, "left_anti")
         counts = merges.adjust_store_month_counts(self.read(), untouched.unionByName(changed), changes)
         return self._publish(counts, changed.join(changes, TRANSACTION_KEY, "left_anti").unionByName(changes))
 

@@ -87,7 +87,7 @@ def top_items(users: DataFrame, items: DataFrame, k: int = 10, recall: float = D
         for queries in gathered(batches):
             homes = _nearest_cells(queries, pivots, 1).ravel()
             lists = [
-                scoring.score_tile(queries.filter(homes == cell), candidates.take(rows_of_cell[cell]), k, scoring.DOT_PRODUCT)
+                scoring.score_tile(queries.filter(homes == cell), candidates.take(rows_of_cell[cell]), k)
                 for cell in np.unique(homes)
             ]
             yield from pa.concat_tables(lists).combine_chunks().to_batches()

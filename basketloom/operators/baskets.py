@@ -48,7 +48,9 @@ def bought_together(receipts: DataFrame, min_baskets: int = 3) -> DataFrame:
     A product in fewer baskets is in no such pair, which removes the long tail before any counting.
     """
     members = receipts.selectExpr("posexplode(array_except(products, array(NULL))) AS (place, product)")
-    counts = materialize(members.groupBy("product").agg(F.expr("count(*) AS n"), F.expr("count_if(place = 0) AS first")))
+    counts = materialize(
+        members.groupBy("product").agg(F.expr("count(*) AS n"), F.expr("count_if(place = 0) AS first"))
+    )
     all_baskets = counts.selectExpr("coalesce(sum(first), 0)").first()[0]
     frequent = materialize(dense_ids(counts.where(f"n >= {min_baskets}"), "product", "item_id"))
 

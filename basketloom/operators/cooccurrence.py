@@ -20,7 +20,7 @@ from basketloom.sources.folders import materialize
 # A group with more members than this is cut into parts that different tasks multiply.
 MEMBERS_PER_PART = 2_048
 
-_TERMS_PER_STRIPE = 1 << 22
+_TERMS_PER_STRIPE = 1 << 18
 
 
 def _tally(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -79,7 +79,9 @@ def within_groups(memberships: DataFrame, group: str, member: str) -> DataFrame:
 
     part = F.expr(f"pmod(xxhash64({member}), parts) AS part")
     parts = materialize(lookup(memberships, large, group, "left").groupBy(group, "parts", part).agg(members))
-    later = parts.where("part > 0").selectExpr(group, "members", "part AS later", "explode(sequence(0, part - 1)) AS earlier")
+    later = parts.where("part > 0").selectExpr(
+        group, "members", "part AS later", "explode(sequence(0, part - 1)) AS earlier"
+    )
     earlier = parts.where("part < parts - 1").selectExpr(
         group, "members AS others", "part AS earlier", "explode(sequence(part + 1, parts - 1)) AS later"
     )

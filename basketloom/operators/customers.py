@@ -35,15 +35,14 @@ def profiles(shoppers: DataFrame, receipts: DataFrame) -> DataFrame:
         F.expr("sum(cents) AS spend_cents"),
         F.expr("min_by(store_id, struct(-visits, store_id)) FILTER (WHERE store_id IS NOT NULL) AS usual_store_id"),
     )
-    variety = (
-        purchases(dated, "customer_id").groupBy("customer_id").agg(F.expr("count(DISTINCT product) AS distinct_products"))
-    )
+    entries = purchases(dated, "customer_id")
+    variety = entries.groupBy("customer_id").agg(F.expr("count(DISTINCT product) AS distinct_products"))
+    figures = ["transactions", "first_day", "last_day", "distinct_products", "spend_cents", "usual_store_id"]
     everyone = (
-        shoppers.select("customer_id")
-        .join(habits, "customer_id", "left")
+        shoppers.join(habits, "customer_id", "left")
         .join(variety, "customer_id", "left")
+        .select("customer_id", *figures)
         .fillna(0, ["transactions", "distinct_products", "spend_cents"])
-        .select("customer_id", "transactions", "first_day", "last_day", "distinct_products", "spend_cents", "usual_store_id")
     )
     return descending_rank(materialize(everyone), "spend_cents", "spend_rank")
 
@@ -82,7 +81,11 @@ def _stays(sightings: DataFrame) -> DataFrame:
     )
     days = (
         runs.groupBy("customer_id", "day")
-        .agg(F.expr("min_by(zipcode, run) AS opening"), F.expr("max_by(zipcode, run) AS closing"), F.expr("max(run) AS moves"))
+        .agg(
+            F.expr("min_by(zipcode, run) AS opening"),
+            F.expr("max_by(zipcode, run) AS closing"),
+            F.expr("max(run) AS moves"),
+        )
         .selectExpr("*", f"IF(opening = lag(closing) OVER ({by_day}), 0, 1) AS arrivals")
         .selectExpr("customer_id", "day", f"sum(arrivals + moves) OVER ({by_day}) - moves AS opening_stay")
     )

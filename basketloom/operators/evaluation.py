@@ -33,7 +33,7 @@ def ranking_quality(pairs: DataFrame, model: FactorModel, k: int = DEFAULT_K) ->
     """Precision, recall and NDCG of each user's top `k` against their distinct pairs."""
     bought = materialize(pairs.selectExpr("customer_id AS user_id", "item_id"))
     lists = Recommender(model, k).lists(bought).drop("scores")
-    placed = lookup(bought, lists, "user_id").selectExpr("user_id", "nullif(array_position(item_ids, item_id), 0) AS rank")
+    placed = lookup(bought, lists, "user_id").selectExpr("*", "nullif(array_position(item_ids, item_id), 0) AS rank")
     totals = placed.groupBy("user_id").agg(
         F.expr("count(*) AS bought"),
         F.expr("count(rank) AS hits"),
@@ -53,7 +53,11 @@ def exposure(pairs: DataFrame, model: FactorModel, k: int = DEFAULT_K) -> DataFr
     listings = (
         ranked_items(Recommender(model, k).lists())
         .groupBy("item_id")
-        .agg(F.expr("count(*) AS listed"), F.expr("count_if(rank = 1) AS listed_first"), F.expr("avg(rank) AS mean_rank"))
+        .agg(
+            F.expr("count(*) AS listed"),
+            F.expr("count_if(rank = 1) AS listed_first"),
+            F.expr("avg(rank) AS mean_rank"),
+        )
     )
     return (
         model.items.selectExpr("id AS item_id")
@@ -126,7 +130,8 @@ class HoldOut:
         """The recall of ranking items by their buyers in training, which is a model of rank 1."""
         everyone = self._tests.select("user_id").distinct().selectExpr("user_id AS id", "array(1D) AS features")
         buyers = matrix.buyers_per_item(self._training.pairs)
-        return self.recall(FactorModel(everyone, buyers.selectExpr("item_id AS id", "array(double(buyers)) AS features")))
+        popularity = buyers.selectExpr("item_id AS id", "array(double(buyers)) AS features")
+        return self.recall(FactorModel(everyone, popularity))
 
     def run_trials(self, grid: Sequence[ModelSettings], at_once: int = 6) -> list[Trial]:
         """Fit and test all settings. The best comes first; ties go to fewer factors, then less penalty."""

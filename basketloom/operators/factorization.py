@@ -142,7 +142,7 @@ class PurchaseMatrix:
         return FactorModel(users, self._spark.createDataFrame(items, schemas.FACTORS))
 
     def _fit_by_joins(self, items: DataFrame, settings: ModelSettings) -> FactorModel:
-        stored_users, stored_items = RollingTable(self._spark), RollingTable(self._spark)
+        stored_users, stored_items = RollingTable(), RollingTable()
         for _ in range(settings.iterations):
             users = stored_users.advance(solve_side(self.pairs, "customer_id", items, settings))
             items = stored_items.advance(solve_side(self.pairs, "item_id", users, settings))

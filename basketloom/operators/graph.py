@@ -19,7 +19,7 @@ def _side(nodes: DataFrame, side: str, *columns: str) -> DataFrame:
 
 def dense_core(pairs: DataFrame, min_degree: int = 3) -> DataFrame:
     """The largest set of distinct pairs in which every customer and item has `min_degree` pairs or more."""
-    stored_pairs, stored_degrees = RollingTable(pairs.sparkSession), RollingTable(pairs.sparkSession)
+    stored_pairs, stored_degrees = RollingTable(), RollingTable()
     while True:
         pairs = stored_pairs.advance(pairs)
         degrees = stored_degrees.advance(matrix.degrees(pairs))
@@ -74,7 +74,7 @@ def connected_stars(edges: DataFrame) -> DataFrame:
     Alternating large and small stars (Kiveris et al., 2014) needs few passes even on long chains.
     Tasks first reduce the edges that they hold to stars, which settles most graphs far sooner.
     """
-    stored = RollingTable(edges.sparkSession)
+    stored = RollingTable()
     while True:
         edges = stored.advance(edges.mapInArrow(_local_stars, "high bigint, low bigint").distinct())
         if _are_stars(edges):
@@ -90,8 +90,8 @@ def components(pairs: DataFrame) -> DataFrame:
     """
     pairs = materialize(pairs)
     anchors = materialize(pairs.groupBy("customer_id").agg(F.expr("min(item_id) AS anchor")))
-    ties = lookup(pairs, anchors, "customer_id").where("item_id != anchor").selectExpr("item_id AS high", "anchor AS low")
-    islands = connected_stars(ties).selectExpr("high AS anchor", "low AS island")
+    ties = lookup(pairs, anchors, "customer_id").selectExpr("item_id AS high", "anchor AS low")
+    islands = connected_stars(ties.where("high != low")).selectExpr("high AS anchor", "low AS island")
 
     customers = anchors.selectExpr("'user' AS side", "customer_id AS id", "anchor")
     items = pairs.select("item_id").distinct().selectExpr("'item' AS side", "item_id AS id", "item_id AS anchor")

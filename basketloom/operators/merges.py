@@ -33,7 +33,8 @@ def merge_shoppers(shoppers: DataFrame, feed: DataFrame) -> DataFrame:
     `origin` is 'kept', 'updated' or 'inserted', and `moved` tells whether a known zipcode changed.
     """
     details = ["customer_name", "customer_location"]
-    recent = latest_per_key(feed.select("customer_id", "date_time", "line_id", *details), ["customer_id"], ["date_time", "line_id"])
+    sightings = feed.select("customer_id", "date_time", "line_id", *details)
+    recent = latest_per_key(sightings, ["customer_id"], ["date_time", "line_id"])
     old = shoppers.select("customer_id", F.struct(*details).alias("old"))
     new = recent.select("customer_id", F.struct(*details).alias("new"))
     return old.join(new, "customer_id", "full").selectExpr(

@@ -43,7 +43,8 @@ def key_conflicts(receipts: DataFrame) -> DataFrame:
     Baskets are compared by SHA-256 digest, which keeps their text out of the shuffle.
     """
     basket = F.expr("unhex(sha2(to_json(products), 256)) AS basket")
-    versions = receipts.where("customer_id IS NOT NULL").groupBy(*TRANSACTION_KEY, "store_id", "date_time", basket).count()
+    keyed = receipts.where("customer_id IS NOT NULL")
+    versions = keyed.groupBy(*TRANSACTION_KEY, "store_id", "date_time", basket).count()
     keys = versions.groupBy(*TRANSACTION_KEY).agg(F.expr("sum(count) AS copies"), F.expr("count(*) AS versions"))
     return keys.where("copies > 1").selectExpr("*", "versions > 1 AS conflicting")
 
@@ -80,4 +81,5 @@ def report(receipts: DataFrame, shoppers: DataFrame, stores: DataFrame, catalogu
     checks = [own_fields, against_shoppers, against_stores, against_catalogue]
     stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), checks)
     totals = stacked.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in stacked.columns))
-    return totals.unpivot("total", None, "rule", "failing").selectExpr("rule", "failing", "try_divide(failing, total) AS share")
+    rules = totals.unpivot("total", None, "rule", "failing")
+    return rules.selectExpr("rule", "failing", "try_divide(failing, total) AS share")

@@ -117,7 +117,7 @@ def _best_targets(queries: pa.Table, targets: pa.Table, k: int, metric: Metric)
     )
 
 
-def score_tile(queries: pa.Table, targets: pa.Table, k: int, metric: Metric) -> pa.Table:
+def score_tile(queries: pa.Table, targets: pa.Table, k: int, metric: Metric = DOT_PRODUCT) -> pa.Table:
     """Within a task, the best targets of one block of queries."""
     if not queries.num_rows or not targets.num_rows:
         return pa.table({})

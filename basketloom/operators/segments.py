@@ -19,8 +19,8 @@ def _with_distances(clustered: DataFrame, rank: int) -> tuple[DataFrame, int]:
     summaries = clustered.groupBy("cluster").agg(F.expr("min(id) AS first_id"), F.expr(f"array({mean}) AS mean"))
     table = summaries.toArrow().sort_by("first_id")
     segments = clustered.sparkSession.createDataFrame(table.append_column("segment", [range(table.num_rows)]))
-    measured = clustered.join(F.broadcast(segments), "cluster").withColumn("distance", vectors.distance("features", "mean"))
-    return measured, table.num_rows
+    joined = clustered.join(F.broadcast(segments), "cluster")
+    return joined.withColumn("distance", vectors.distance("features", "mean")), table.num_rows
 
 
 def _outlier(measured: DataFrame) -> list[float] | None:

@@ -37,7 +37,8 @@ def trim_and_shift_times(spark: SparkSession, sf_dir: str) -> DataFrame:
     start = dates.epoch_days(REPLAY_FROM)
     cut = transactions.between_times(Tables(spark, sf_dir)["receipts"], start, start + REPLAY_DAYS)
     moved = transactions.shift_times(cut, dates.epoch_days(REPLAY_AT) - start)
-    return moved.select(*TRANSACTION_KEY, "store_id", "date_time", dates.instant("date_time").alias("occurred_at"), "products")
+    occurred_at = dates.instant("date_time").alias("occurred_at")
+    return moved.select(*TRANSACTION_KEY, "store_id", "date_time", occurred_at, "products")
 
 
 TRIM_AND_SHIFT_TIMES_SQL = f"""

@@ -21,9 +21,9 @@ WITH totals AS (
 usual AS (
     SELECT customer_id, store_id FROM receipts WHERE {USABLE} AND store_id IS NOT NULL GROUP BY customer_id, store_id
     QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY count(*) DESC, store_id) = 1)
-SELECT customer_id, coalesce(n, 0) AS transactions, first_day, last_day, coalesce(kinds, 0)::BIGINT AS distinct_products,
-       coalesce(cents, 0)::BIGINT AS spend_cents, store_id AS usual_store_id,
-       rank() OVER (ORDER BY coalesce(cents, 0) DESC) AS spend_rank
+SELECT customer_id, coalesce(n, 0) AS transactions, first_day, last_day,
+       coalesce(kinds, 0)::BIGINT AS distinct_products, coalesce(cents, 0)::BIGINT AS spend_cents,
+       store_id AS usual_store_id, rank() OVER (ORDER BY coalesce(cents, 0) DESC) AS spend_rank
 FROM shoppers LEFT JOIN totals USING (customer_id) LEFT JOIN usual USING (customer_id)
 """
 

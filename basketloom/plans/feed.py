@@ -165,8 +165,8 @@ JOIN shoppers USING (customer_id) JOIN stores USING (store_id) LEFT JOIN baskets
 
 def export_receipts_json(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the archive's complete receipts as feed files, and return each line with its values read back."""
-    folder = scratch_folder(spark, "export")
-    produce.run_export(Tables(spark, sf_dir)["receipts"], output_path=f"{folder}/feed", set_aside_path=f"{folder}/set_aside")
+    receipts, folder = Tables(spark, sf_dir)["receipts"], scratch_folder(spark, "export")
+    produce.run_export(receipts, output_path=f"{folder}/feed", set_aside_path=f"{folder}/set_aside")
     written = lines.read_lines(spark, f"{folder}/feed").selectExpr("line", "line AS text")
     return feed.parse_transactions(written, brief=True, strict=True).selectExpr(
         "customer_id", "transaction_id", "store_id", "date_time", "products", "text AS line"

@@ -40,7 +40,8 @@ FROM (SELECT {MONTH_START} AS month_start, store_id, min(store_name) AS store_na
 def stream_new_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every customer-product pair of the feed that the archive lacks, emitted once."""
     tables = Tables(spark, sf_dir)
-    return NewPairs(spark, scratch_folder(spark, "new-pairs")).catch_up(tables.as_stream("txn_lines"), tables["receipts"])
+    job = NewPairs(spark, scratch_folder(spark, "new-pairs"))
+    return job.catch_up(tables.as_stream("txn_lines"), tables["receipts"])
 
 
 STREAM_NEW_PAIRS_SQL = f"""
@@ -56,8 +57,11 @@ def stream_trending_products(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 STREAM_TRENDING_PRODUCTS_SQL = f"""
 WITH {FEED},
-sold AS (SELECT {DAY} - age::INT AS window_start, product, count(*) AS units FROM feed_entries, range(7) t(age) GROUP BY ALL)
-SELECT window_start, row_number() OVER (PARTITION BY window_start ORDER BY units DESC, product)::INT AS rank, product, units
+sold AS (
+    SELECT {DAY} - age::INT AS window_start, product, count(*) AS units
+    FROM feed_entries, range(7) t(age) GROUP BY ALL)
+SELECT window_start, row_number() OVER (PARTITION BY window_start ORDER BY units DESC, product)::INT AS rank,
+       product, units
 FROM sold QUALIFY rank <= 10
 """
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketloom.jobs.produce import RunWindow
 from basketloom.operators import copurchase, graph, matrix
 from basketloom.plans.shared_sql import ENTRIES, ITEM_IDS, PAIRS
-from basketloom.sources.folders import scratch_folder
+from basketloom.sources.folders import materialize, scratch_folder
 from basketloom.sources.pairs import load_pairs
 from basketloom.sources.tables import Tables
 
@@ -23,6 +23,13 @@ FROM entries JOIN item_ids USING (product) WHERE customer_id IS NOT NULL GROUP B
 """
 
 
+def archive_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The archive's distinct customer-product pairs under dense product ids, ready for training."""
+    receipts = Tables(spark, sf_dir)["receipts"]
+    item_ids = materialize(matrix.product_dictionary(receipts)).withColumnRenamed("product_id", "item_id")
+    return matrix.interactions(receipts, item_ids).withColumnRenamed("item_id", "product_id")
+
+
 def dataset_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The size and sparsity of the archive's customer-product matrix."""
     tables = Tables(spark, sf_dir)
@@ -92,11 +99,13 @@ def recommend_by_co_purchase(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 RECOMMEND_BY_CO_PURCHASE_SQL = f"""
 WITH {PAIRS}, {_LINKS},
-neighbours AS (SELECT * FROM links QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY common DESC, other_id) <= 20),
+neighbours AS (
+    SELECT * FROM links QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY common DESC, other_id) <= 20),
 votes AS (
     SELECT customer_id, other_id AS item_id, sum(common)::BIGINT AS score
     FROM pairs JOIN neighbours USING (item_id) GROUP BY customer_id, other_id)
-SELECT customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, item_id)::INT AS rank, item_id, score
+SELECT customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, item_id)::INT AS rank,
+       item_id, score
 FROM votes ANTI JOIN pairs USING (customer_id, item_id) QUALIFY rank <= 10
 """
 

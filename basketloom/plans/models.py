@@ -3,28 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from basketloom.jobs import train
-from basketloom.operators import evaluation, factorization, least_squares, matrix, segments
-from basketloom.operators.least_squares import RANKING_SETTINGS, ModelSettings
+from basketloom.operators import evaluation, factorization, matrix, segments
+from basketloom.operators.least_squares import RANKING_SETTINGS
 from basketloom.plans.shared_sql import FEED, ITEM_IDS, ITEMS, PAIRS, SCORES, USERS, dot_of
 from basketloom.sources import factors, feed
-from basketloom.sources.factors import DEFAULT_RANK, FactorModel
+from basketloom.sources.factors import DEFAULT_RANK
 from basketloom.sources.folders import scratch_folder
 from basketloom.sources.tables import Tables
 
 
-def _saved(model: FactorModel) -> FactorModel:
-    spark = model.users.sparkSession
-    folder = scratch_folder(spark, "model")
-    factors.write_model(model, folder)
-    return factors.read_model(spark, folder)
-
-
 def convert_factor_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rewrite the saved factors as clean files with one line per id, and return every weight read back."""
-    tables, quarantine = Tables(spark, sf_dir), scratch_folder(spark, "quarantine")
-    users = factors.load_factors(tables["user_factor_lines"], f"{quarantine}/users")
-    items = factors.load_factors(tables["item_factor_lines"], f"{quarantine}/items")
-    return factors.weight_rows(_saved(FactorModel(users, items)).stacked())
+    tables, folder = Tables(spark, sf_dir), scratch_folder(spark, "model")
+    model = train.run_factor_cleanup(tables["user_factor_lines"], tables["item_factor_lines"], output_path=folder)
+    return factors.weight_rows(model.stacked())
 
 
 CONVERT_FACTOR_FILES_SQL = f"""
@@ -37,12 +29,13 @@ FROM (SELECT 'user' AS side, * FROM users UNION ALL SELECT 'item', * FROM items)
 def factor_model_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Broken lines, doubled ids, dead vectors and coverage of the training pairs, for both factor files."""
     tables = Tables(spark, sf_dir)
-    pairs = tables.pairs()
-    users, items = (
-        evaluation.audit_factors(factors.parse_factors(tables[f"{side}_factor_lines"]), pairs.selectExpr(f"{key} AS id"))
-        for side, key in (("user", "customer_id"), ("item", "item_id"))
-    )
-    return users.selectExpr("'user' AS side", "*").union(items.selectExpr("'item' AS side", "*"))
+
+    def audit(side: str, key: str) -> DataFrame:
+        parsed = factors.parse_factors(tables[f"{side}_factor_lines"])
+        findings = evaluation.audit_factors(parsed, tables.pairs().selectExpr(f"{key} AS id"))
+        return findings.selectExpr(f"'{side}' AS side", "*")
+
+    return audit("user", "customer_id").union(audit("item", "item_id"))
 
 
 def _audit_sql(side: str, key: str) -> str:
@@ -75,29 +68,34 @@ def train_factor_model_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def train_implicit_factors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit and save a model that ranks well, by treating unbought cells as weak negatives."""
-    return _saved(factorization.train(Tables(spark, sf_dir).pairs(), RANKING_SETTINGS)).stacked()
+    model = factorization.train(Tables(spark, sf_dir).pairs(), RANKING_SETTINGS)
+    return factors.save_model(model, scratch_folder(spark, "model")).stacked()
 
 
 def refine_factor_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Retrain from the saved item vectors instead of a random start, and return every saved weight."""
     tables = Tables(spark, sf_dir)
-    model = factorization.refine(tables.pairs(), tables.item_vectors(), ModelSettings())
-    return factors.weight_rows(_saved(model).stacked())
+    model = train.run_refinement(tables.pairs(), tables.item_vectors(), output_path=scratch_folder(spark, "model"))
+    return factors.weight_rows(model.stacked())
 
 
 def fold_in_new_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give vectors to the buyers that the saved model lacks, and return every saved weight."""
-    tables, folder = Tables(spark, sf_dir), scratch_folder(spark, "new-users")
-    newcomers = least_squares.fold_in(tables.pairs(), tables.user_vectors(), tables.item_vectors(), ModelSettings())
-    factors.write_factors(newcomers, folder)
-    return factors.weight_rows(factors.read_factors(spark, folder)).withColumnRenamed("id", "user_id")
+    tables = Tables(spark, sf_dir)
+    newcomers = train.run_fold_in(tables.pairs(), tables.model(), output_path=scratch_folder(spark, "new-users"))
+    return factors.weight_rows(newcomers).withColumnRenamed("id", "user_id")
 
 
 def tune_factor_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Compare numbers of factors and penalties by the held-out purchases that they recover."""
     trials = train.run_tuning(Tables(spark, sf_dir).pairs(), output_path=scratch_folder(spark, "tuning"))
     return trials.selectExpr(
-        "int(rank) AS num_factors", "CAST(penalty AS decimal(2, 1)) AS penalty", "test_pairs", "baseline_recall", "recall", "chosen"
+        "int(rank) AS num_factors",
+        "CAST(penalty AS decimal(2, 1)) AS penalty",
+        "test_pairs",
+        "baseline_recall",
+        "recall",
+        "chosen",
     )
 
 
@@ -150,4 +148,5 @@ FROM items LEFT JOIN top_ten ON id = top_ten.item_id GROUP BY id
 
 def segment_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Eight taste segments of the saved user vectors, and each user's distance from their segment's mean."""
-    return segments.segment_vectors(Tables(spark, sf_dir).user_vectors(), DEFAULT_RANK).withColumnRenamed("id", "user_id")
+    users = Tables(spark, sf_dir).user_vectors()
+    return segments.segment_vectors(users, DEFAULT_RANK).withColumnRenamed("id", "user_id")

@@ -29,12 +29,21 @@ WITH {ENTRIES},
 split AS (
     SELECT DISTINCT product, string_split(product[2:-2], ', ') AS pieces
     FROM entries WHERE starts_with(product, '{{') AND ends_with(product, '}}'))
-SELECT product, split_part(piece, '=', 1) AS attribute, arg_min(substr(piece, strpos(piece, '=') + 1), n) AS attribute_value
+SELECT product, split_part(piece, '=', 1) AS attribute,
+       arg_min(substr(piece, strpos(piece, '=') + 1), n) AS attribute_value
 FROM (SELECT product, unnest(pieces) AS piece, generate_subscripts(pieces, 1) AS n FROM split)
 WHERE contains(piece, '=') GROUP BY ALL
 """
 
 
+def distinct_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every product that was bought at least once."""
+    return matrix.distinct_products(Tables(spark, sf_dir)["receipts"])
+
+
+DISTINCT_PRODUCTS_SQL = f"WITH {ENTRIES} SELECT DISTINCT product FROM entries"
+
+
 def product_dictionary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every product ever bought with a dense, repeatable id, as saved in a table."""
     dictionary = matrix.product_dictionary(Tables(spark, sf_dir)["receipts"])

@@ -2,19 +2,29 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketloom.jobs.serve import run_precompute
 from basketloom.operators import recommend
 from basketloom.operators.recommend import Recommender, ranked_items
 from basketloom.plans.shared_sql import CANDIDATES, DESCRIPTOR, ITEMS, PAIRS, REQUESTS, SCORES, USERS, dot_of
-from basketloom.sources.folders import save_table, scratch_folder
+from basketloom.sources.folders import scratch_folder
 from basketloom.sources.requests import parse_requests
 from basketloom.sources.tables import Tables
 
 
+def valid_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The requests whose whole line is a user id, known to the model or not."""
+    return Tables(spark, sf_dir).requests()
+
+
+VALID_REQUESTS_SQL = f"WITH {REQUESTS} SELECT * FROM requests WHERE user_id IS NOT NULL"
+
+
 def attach_user_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every request with its user's vector, or with the reason why it cannot be served."""
     tables = Tables(spark, sf_dir)
     requests = parse_requests(tables["request_lines"]).select("request_id", "user_id")
-    return recommend.attach_user_vectors(requests, tables.user_vectors()).select("request_id", "user_id", "status", "features")
+    attached = recommend.attach_user_vectors(requests, tables.user_vectors())
+    return attached.select("request_id", "user_id", "status", "features")
 
 
 ATTACH_USER_VECTORS_SQL = f"""
@@ -25,6 +35,14 @@ FROM requests LEFT JOIN users ON user_id = id
 """
 
 
+def top_items_per_user(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every user's ten highest-scoring items, bought before or not."""
+    return ranked_items(Recommender(Tables(spark, sf_dir).model()).lists())
+
+
+TOP_ITEMS_PER_USER_SQL = f"WITH {SCORES} SELECT * FROM top_ten"
+
+
 def recommend_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One list of the ten best items, with their scores, for every request that the model can answer."""
     tables = Tables(spark, sf_dir)
@@ -59,8 +77,7 @@ FROM popular, requests ANTI JOIN users ON user_id = id WHERE user_id IS NOT NULL
 def recommend_unbought_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every user's ten best items among those that they have not bought, as saved in a table."""
     tables = Tables(spark, sf_dir)
-    lists = Recommender(tables.model()).lists(bought=tables.pairs())
-    return save_table(ranked_items(lists), scratch_folder(spark, "unbought"))
+    return run_precompute(tables.model(), tables.pairs(), output_path=scratch_folder(spark, "unbought"))
 
 
 RECOMMEND_UNBOUGHT_ITEMS_SQL = f"""
@@ -97,14 +114,16 @@ FROM scores QUALIFY rank <= 100
 
 def similar_items_by_factors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each item's ten nearest items by the cosine of their vectors, as substitutes."""
-    return recommend.neighbours(Tables(spark, sf_dir).item_vectors()).toDF("item_id", "rank", "similar_item_id", "similarity")
+    neighbours = recommend.neighbours(Tables(spark, sf_dir).item_vectors())
+    return neighbours.toDF("item_id", "rank", "similar_item_id", "similarity")
 
 
 SIMILAR_ITEMS_BY_FACTORS_SQL = f"""
 WITH {ITEMS},
 measured AS (SELECT *, sqrt({dot_of("features", "features")}) AS norm FROM items WHERE norm > 0),
 cosines AS (
-    SELECT a.id AS item_id, b.id AS similar_item_id, {dot_of("a.features", "b.features")} / (a.norm * b.norm) AS similarity
+    SELECT a.id AS item_id, b.id AS similar_item_id,
+           {dot_of("a.features", "b.features")} / (a.norm * b.norm) AS similarity
     FROM measured a JOIN measured b ON a.id != b.id)
 SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC, similar_item_id)::INT AS rank,
        similar_item_id, similarity

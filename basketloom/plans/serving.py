@@ -107,7 +107,8 @@ on_time AS (
 answers AS (
     SELECT request_id, list(item_id ORDER BY score DESC, item_id)[:10] AS item_ids
     FROM candidates JOIN on_time USING (request_id, shard) GROUP BY ALL)
-SELECT request_id, opened_at, count(*)::INT AS shards_on_time, count(*) < 4 AS timed_out, coalesce(item_ids, []) AS item_ids
+SELECT request_id, opened_at, count(*)::INT AS shards_on_time, count(*) < 4 AS timed_out,
+       coalesce(item_ids, []) AS item_ids
 FROM on_time LEFT JOIN answers USING (request_id) GROUP BY ALL
 """
 
@@ -115,7 +116,8 @@ FROM on_time LEFT JOIN answers USING (request_id) GROUP BY ALL
 def stream_request_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load, bad input and users unknown to the model, per five minutes of the request stream."""
     tables = Tables(spark, sf_dir)
-    return RequestRates(spark, scratch_folder(spark, "rates")).catch_up(tables.as_stream("request_lines"), tables.user_vectors())
+    job = RequestRates(spark, scratch_folder(spark, "rates"))
+    return job.catch_up(tables.as_stream("request_lines"), tables.user_vectors())
 
 
 STREAM_REQUEST_RATES_SQL = f"""
@@ -149,7 +151,8 @@ def stream_recommendation_conversions(spark: SparkSession, sf_dir: str) -> DataF
     tables = Tables(spark, sf_dir)
     recommender = Recommender(FactorModel(materialize(tables.user_vectors()), tables.item_vectors()))
     job = Conversions(spark, scratch_folder(spark, "conversions"))
-    return job.catch_up(tables.as_stream("request_lines"), tables.as_stream("txn_lines"), tables["catalogue"], recommender)
+    requests, feed = tables.as_stream("request_lines"), tables.as_stream("txn_lines")
+    return job.catch_up(requests, feed, tables["catalogue"], recommender)
 
 
 STREAM_RECOMMENDATION_CONVERSIONS_SQL = f"""

@@ -3,12 +3,14 @@
 Upper-case constants are common table expressions, named in their first word.
 """
 
-USABLE = "(date_time >= 0 AND date_time < 100000)"
+# Parquet statistics ignore NaN, so DuckDB may skip a range test that they seem to prove.
+USABLE = "(isfinite(date_time) AND date_time >= 0 AND date_time < 100000)"
 
 
 def instant_of(days: str = "date_time") -> str:
     """The UTC timestamp of a usable time, otherwise null."""
-    return f"CASE WHEN {days} >= 0 AND {days} < 100000 THEN epoch_ms(trunc((({days} * 24) * 3600) * 1000)::BIGINT) END"
+    usable = USABLE.replace("date_time", days)
+    return f"CASE WHEN {usable} THEN epoch_ms(trunc((({days} * 24) * 3600) * 1000)::BIGINT) END"
 
 
 DAY = f"({instant_of()})::DATE"
@@ -22,7 +24,8 @@ def attribute_of(product: str, key: str) -> str:
     """The value of a descriptor's attribute."""
     pieces = f"string_split({product}[2:-2], ', ')"
     first = f"list_filter({pieces}, lambda piece: starts_with(piece, '{key}='))[1]"
-    return f"CASE WHEN starts_with({product}, '{{') AND ends_with({product}, '}}') THEN substr({first}, {len(key) + 2}) END"
+    enclosed = f"starts_with({product}, '{{') AND ends_with({product}, '}}')"
+    return f"CASE WHEN {enclosed} THEN substr({first}, {len(key) + 2}) END"
 
 
 def cents_of(product: str) -> str:
@@ -58,7 +61,8 @@ def _is_party(path: str) -> str:
         [
             _is_integer(f"{path}.id"),
             *(_is_text(f"{place}.{field}") for field in ("zipcode", "city", "state")),
-            *(_is_number(f"{place}.{field}") for field in ("coordinates[0]", "coordinates[1]", "medianHouseholdIncome")),
+            *(_is_number(f"{place}.coordinates[{axis}]") for axis in range(2)),
+            _is_number(f"{place}.medianHouseholdIncome"),
             f"json_array_length(j, '{place}.coordinates') = 2",
             _is_integer(f"{place}.population"),
         ]
@@ -86,7 +90,8 @@ feed AS MATERIALIZED (
     FROM checked_lines WHERE reason IS NULL),
 feed_entries AS (SELECT customer_id, date_time, unnest(products) AS product FROM feed),
 last_versions AS (
-    SELECT * FROM feed QUALIFY row_number() OVER (PARTITION BY customer_id, transaction_id ORDER BY line_id DESC) = 1)"""
+    SELECT * FROM feed
+    QUALIFY row_number() OVER (PARTITION BY customer_id, transaction_id ORDER BY line_id DESC) = 1)"""
 
 ENTRIES = """entries AS (
     SELECT * FROM (SELECT customer_id, store_id, date_time, unnest(products) AS product FROM receipts)
@@ -124,7 +129,8 @@ USERS = _vectors("user")
 ITEMS = _vectors("item")
 
 SCORES = f"""{USERS}, {ITEMS},
-scores AS (SELECT u.id AS user_id, i.id AS item_id, {dot_of("u.features", "i.features")} AS score FROM users u, items i),
+scores AS (
+    SELECT u.id AS user_id, i.id AS item_id, {dot_of("u.features", "i.features")} AS score FROM users u, items i),
 top_ten AS (
     SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id)::INT AS rank, item_id, score
     FROM scores QUALIFY rank <= 10)"""

@@ -18,6 +18,14 @@ FROM receipts WHERE store_id IS NOT NULL GROUP BY store_id
 """
 
 
+def max_store_count(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The highest number of transactions in any one store."""
+    return stores.highest_count(stores.transaction_counts(Tables(spark, sf_dir)["receipts"]))
+
+
+MAX_STORE_COUNT_SQL = f"SELECT max(transaction_count) AS transaction_count FROM ({STORE_TRANSACTION_COUNTS_SQL})"
+
+
 def best_stores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The store with the most transactions, or all that tie for it."""
     return stores.best_stores(Tables(spark, sf_dir)["receipts"])
@@ -80,8 +88,8 @@ def revenue_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
 REVENUE_ROLLUP_SQL = f"""
 WITH {ENTRIES},
 priced AS (
-    SELECT store_id, {MONTH_START} AS month_start, coalesce({attribute_of("product", "category")}, '(none)') AS category,
-           {cents_of("product")} AS cents
+    SELECT store_id, {MONTH_START} AS month_start,
+           coalesce({attribute_of("product", "category")}, '(none)') AS category, {cents_of("product")} AS cents
     FROM entries WHERE store_id IS NOT NULL AND {USABLE})
 SELECT CASE WHEN store_id IS NULL THEN 'total' WHEN month_start IS NULL THEN 'store'
             WHEN category IS NULL THEN 'month' ELSE 'category' END AS level,

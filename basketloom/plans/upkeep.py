@@ -33,7 +33,8 @@ UPSERT_RECEIPTS_SQL = f"WITH {FEED}, {_MERGED} SELECT * FROM merged"
 def upsert_shoppers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The customer table after taking each customer's name and location from their latest transaction."""
     tables = Tables(spark, sf_dir)
-    return upkeep.upsert_shoppers(tables["shoppers"], tables.feed_lines(), scratch_folder(spark, "shoppers")).selectExpr(
+    merged = upkeep.upsert_shoppers(tables["shoppers"], tables.feed_lines(), scratch_folder(spark, "shoppers"))
+    return merged.selectExpr(
         "customer_id",
         "get(customer_name, 0) AS first_name",
         "get(customer_name, 1) AS last_name",
@@ -64,15 +65,15 @@ FROM shoppers ANTI JOIN seen USING (customer_id)
 
 def extend_product_dictionary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The catalogue's dictionary with ids for the feed's new products; no saved id changes."""
-    tables = Tables(spark, sf_dir)
+    tables, folder = Tables(spark, sf_dir), scratch_folder(spark, "dictionary")
     saved = matrix.catalogue_dictionary(tables["catalogue"]).withColumnRenamed("item_id", "product_id")
-    return upkeep.extend_dictionary(saved, tables["catalogue"], tables.feed_lines(), scratch_folder(spark, "dictionary"))
+    return upkeep.extend_dictionary(saved, tables["catalogue"], tables.feed_lines(), folder)
 
 
 def merge_new_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training pairs with the feed's purchases added, so that retraining needs no ETL over all history."""
-    tables = Tables(spark, sf_dir)
-    return upkeep.merge_new_pairs(tables["pair_lines"], tables["catalogue"], tables.feed_lines(), scratch_folder(spark, "pairs"))
+    tables, folder = Tables(spark, sf_dir), scratch_folder(spark, "pairs")
+    return upkeep.merge_new_pairs(tables["pair_lines"], tables["catalogue"], tables.feed_lines(), folder)
 
 
 MERGE_NEW_PAIRS_SQL = f"""
@@ -95,7 +96,8 @@ def refresh_store_month_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 REFRESH_STORE_MONTH_COUNTS_SQL = f"""
 WITH {FEED}, {_MERGED}
-SELECT store_id, {MONTH_START} AS month_start, count(*) FILTER (is_old) AS old_count, count(*) FILTER (NOT is_old) AS new_count
+SELECT store_id, {MONTH_START} AS month_start,
+       count(*) FILTER (is_old) AS old_count, count(*) FILTER (NOT is_old) AS new_count
 FROM (SELECT store_id, date_time, true AS is_old FROM receipts UNION ALL SELECT store_id, date_time, false FROM merged)
 WHERE store_id IS NOT NULL AND {USABLE} GROUP BY ALL
 """

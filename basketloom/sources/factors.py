@@ -80,6 +80,12 @@ def write_model(model: FactorModel, folder: str) -> None:
     write_factors(model.items, f"{folder}/items")
 
 
+def save_model(model: FactorModel, folder: str, rank: int = DEFAULT_RANK) -> FactorModel:
+    """Write a model folder and return the model as read back."""
+    write_model(model, folder)
+    return read_model(model.users.sparkSession, folder, rank)
+
+
 def weight_rows(factors: DataFrame) -> DataFrame:
     """Unnest `features` into one row per `dim`, from 1, and its `weight`."""
     places = factors.selectExpr("* EXCEPT (features)", "posexplode(features) AS (dim, weight)")

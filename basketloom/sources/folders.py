@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,6 +51,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
+def _discard_scratch(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that `scratch_folder` made in this run."""
+    filesystem, location = _locate(spark, folder)
+    filesystem.delete(location, True)
+    filesystem.cancelDeleteOnExit(location)
+
+
 def save_table(frame: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of any earlier one and return it as read back."""
     frame.write.mode("overwrite").parquet(path)
@@ -63,18 +72,27 @@ def materialize(frame: DataFrame) -> DataFrame:
     return save_table(frame, scratch_folder(frame.sparkSession, "table"))
 
 
+@contextmanager
+def materialized(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but the copy is removed when the block ends."""
+    folder = scratch_folder(frame.sparkSession, "step")
+    try:
+        yield save_table(frame, folder)
+    finally:
+        _discard_scratch(frame.sparkSession, folder)
+
+
 class RollingTable:
     """Cuts the lineage of a loop's state, keeping only the latest copy in scratch space."""
 
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._folder = scratch_folder(spark, "loop")
-        self._step = 0
+    def __init__(self):
+        self._folder: str | None = None
 
     def advance(self, frame: DataFrame) -> DataFrame:
         """Store the next state. Frames built on the previous one cannot be used afterwards."""
-        stored = save_table(frame, f"{self._folder}/{self._step + 1}")
-        filesystem, previous = _locate(self._spark, f"{self._folder}/{self._step}")
-        filesystem.delete(previous, True)
-        self._step += 1
+        folder = scratch_folder(frame.sparkSession, "loop")
+        stored = save_table(frame, folder)
+        if self._folder:
+            _discard_scratch(frame.sparkSession, self._folder)
+        self._folder = folder
         return stored

@@ -2,7 +2,6 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -47,17 +46,6 @@ class StreamJob(ABC):
         return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
 
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Compute a micro-batch once for several uses, and let the planner see its true size."""
-    batch.persist()
-    try:
-        batch.count()
-        yield batch
-    finally:
-        batch.unpersist()
-
-
 def thin_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop repeated keys within each task.
 

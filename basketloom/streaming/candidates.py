@@ -24,8 +24,9 @@ DEFAULT_SHARDS = 4
 
 # Neighbouring request ids are in flight together. Sharing a state row saves a Python call for each.
 _REQUESTS_PER_STATE = 1_024
-_STATE = "requests array<bigint>, shards_seen array<bigint>, owners array<bigint>, costs array<double>, items array<bigint>"
+_STATE = "requests array<bigint>, seen array<bigint>, owners array<bigint>, costs array<double>, items array<bigint>"
 _RANKED = "request_id bigint, rank int, item_id bigint, score double"
+_TIMED = "request_id bigint, opened_at timestamp_ntz, shards_on_time int, timed_out boolean, item_ids array<bigint>"
 
 
 def _sound_lists(lists: DataFrame, shards: int, k: int) -> DataFrame:
@@ -94,15 +95,20 @@ class DeadlineMerger(StreamJob):
 
     @property
     def _answers(self) -> UpsertTable:
-        schema = "request_id bigint, opened_at timestamp_ntz, shards_on_time int, timed_out boolean, item_ids array<bigint>"
-        return UpsertTable(self.spark, f"{self.folder}/answers", schema, ["request_id"])
+        return UpsertTable(self.spark, f"{self.folder}/answers", _TIMED, ["request_id"])
 
-    def start(self, lists: DataFrame, seconds: float = 5, shards: int = DEFAULT_SHARDS, k: int = DEFAULT_K) -> StreamingQuery:
+    def start(
+        self, lists: DataFrame, seconds: float = 5, shards: int = DEFAULT_SHARDS, k: int = DEFAULT_K
+    ) -> StreamingQuery:
         """Answer from the lists emitted at most `seconds` after a request's earliest."""
         gathered = (
             _sound_lists(lists.where("emitted_at IS NOT NULL"), shards, k)
             .groupBy("request_id")
-            .agg(F.expr("min(emitted_at) AS opened_at"), F.expr("collect_set(struct(shard, emitted_at, entries)) AS sent"))
+            .agg(
+                F.expr("min(emitted_at) AS opened_at"),
+                # Repeats are equal, so the set holds one list per shard.
+                F.expr("collect_set(struct(shard, emitted_at, entries)) AS sent"),
+            )
         )
         on_time = F.expr(f"filter(sent, list -> list.emitted_at <= opened_at + INTERVAL '{seconds}' SECOND)")
         answers = gathered.withColumn("on_time", on_time).select(

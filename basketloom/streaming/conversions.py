@@ -1,8 +1,7 @@
 """Which recommendations were followed by a purchase.
 
-A stream-stream join would pair every request of a busy account with each of its purchases nearby,
-in one task. Here both streams go into one stored log of events instead, and each request looks up
-only the next purchase after it.
+A stream-stream join would hold all events of a busy account in one task. Here both streams go into
+one stored log instead, and each batch decides again only the requests that it can affect.
 """
 
 from pyspark.sql import DataFrame
@@ -10,99 +9,76 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketloom.functions import dates
-from basketloom.operators import matrix
+from basketloom.operators import attribution, matrix
 from basketloom.operators.recommend import Recommender
 from basketloom.operators.skew import lookup
 from basketloom.operators.transactions import purchases
 from basketloom.sources.feed import parse_transactions
-from basketloom.sources.folders import materialize
+from basketloom.sources.folders import materialize, materialized
 from basketloom.sources.lines import accepted
 from basketloom.sources.requests import parse_requests
 from basketloom.sources.versions import BatchLog, UpsertTable
-from basketloom.streaming.base import StreamJob, cached
-
-
-def next_purchases(events: DataFrame) -> DataFrame:
-    """For every (user_id, at) of the events, the user's earliest purchase from then on, as `next`.
-
-    A purchase is an event with a `rank`, and the best rank wins a tie. Events are ordered within
-    one hour only; each hour is told the first purchase of all later ones.
-    """
-    hour = F.expr("(at - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL 1 HOUR AS hour")
-    moments = events.groupBy("user_id", hour, "at").agg(F.expr("min(rank) AS rank"), F.expr("min_by(item_id, rank) AS item_id"))
-    within_hour = moments.selectExpr(
-        "user_id",
-        "hour",
-        "at",
-        """min(IF(rank IS NULL, NULL, struct(at, rank, item_id)))
-           OVER (PARTITION BY user_id, hour ORDER BY at DESC) AS next""",
-    )
-    later_hours = (
-        within_hour.groupBy("user_id", "hour")
-        .agg(F.expr("min(next) AS next"))
-        .selectExpr(
-            "user_id",
-            "hour",
-            """min(next) OVER (PARTITION BY user_id ORDER BY hour DESC
-                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS later""",
-        )
-    )
-    return within_hour.join(later_hours, ["user_id", "hour"]).selectExpr("user_id", "at", "coalesce(next, later) AS next")
+from basketloom.streaming.base import StreamJob
+
+_EVENT = "user_id bigint, at timestamp_ntz, request_id bigint, item_id bigint, rank int"
+_OUTCOME = "request_id bigint, user_id bigint, converted boolean, bought_at timestamp_ntz, item_id bigint, rank int"
 
 
-def _outcomes(events: DataFrame, patience: str) -> DataFrame:
-    requests = events.where("request_id IS NOT NULL").select("request_id", "user_id", "at")
-    timely = next_purchases(events).where(f"next.at - at <= {patience}")
-    return lookup(requests, timely, ["user_id", "at"], "left").selectExpr(
-        "request_id", "user_id", "next IS NOT NULL AS converted", "next.at AS bought_at", "next.item_id", "next.rank"
+def _both_streams(request_lines: DataFrame, feed_lines: DataFrame, catalogue: DataFrame) -> DataFrame:
+    requests = accepted(parse_requests(request_lines.where("sent_at IS NOT NULL")))
+    receipts = parse_transactions(feed_lines, brief=True)
+    entries = purchases(receipts, F.expr("customer_id AS user_id"), dates.utc_clock("date_time").alias("at"))
+    bought = entries.join(materialize(matrix.catalogue_dictionary(catalogue)), "product")
+    return requests.selectExpr("user_id", "sent_at AS at", "request_id").unionByName(
+        bought.select("user_id", "at", "item_id"), allowMissingColumns=True
     )
 
 
+def _recommended(arrivals: DataFrame, recommender: Recommender) -> DataFrame:
+    """The requests that the model answers, and the purchases of an item on the buyer's list."""
+    rank = "nullif(int(array_position(item_ids, item_id)), 0) AS rank"
+    ranked = recommender.answer(arrivals).selectExpr(*arrivals.columns, rank)
+    return ranked.where("request_id IS NOT NULL OR rank IS NOT NULL")
+
+
 class Conversions(StreamJob):
     """Keeps, for every answered request with a time, the first purchase of a listed item soon after it."""
 
     @property
     def _events(self) -> BatchLog:
-        schema = "user_id bigint, at timestamp_ntz, request_id bigint, item_id bigint, rank int"
-        return BatchLog(self.spark, f"{self.folder}/events", schema)
+        return BatchLog(self.spark, f"{self.folder}/events", _EVENT)
 
     @property
     def _outcomes(self) -> UpsertTable:
-        schema = "request_id bigint, user_id bigint, converted boolean, bought_at timestamp_ntz, item_id bigint, rank int"
-        return UpsertTable(self.spark, f"{self.folder}/outcomes", schema, ["request_id"])
+        return UpsertTable(self.spark, f"{self.folder}/outcomes", _OUTCOME, ["request_id"])
 
     def start(
-        self, request_lines: DataFrame, feed_lines: DataFrame, catalogue: DataFrame, recommender: Recommender, hours: int = 48
+        self,
+        request_lines: DataFrame,
+        feed_lines: DataFrame,
+        catalogue: DataFrame,
+        recommender: Recommender,
+        hours: int = 48,
     ) -> StreamingQuery:
         """Match requests with purchases up to `hours` later, whichever of the two arrives first."""
-        patience = f"INTERVAL {hours} HOURS"
-        requests = accepted(parse_requests(request_lines.where("sent_at IS NOT NULL")))
-        entries = purchases(
-            parse_transactions(feed_lines, brief=True), F.expr("customer_id AS user_id"), dates.utc_clock("date_time").alias("at")
-        )
-        bought = entries.join(materialize(matrix.catalogue_dictionary(catalogue)), "product")
-        events = requests.selectExpr("user_id", "sent_at AS at", "request_id").unionByName(
-            bought.select("user_id", "at", "item_id"), allowMissingColumns=True
-        )
 
         def store(batch_events: DataFrame, batch: int) -> None:
-            with cached(batch_events) as arrived:
-                ranked = recommender.answer(arrived).selectExpr(*arrived.columns, "int(array_position(item_ids, item_id)) AS rank")
-                self._events.append(ranked.where("request_id IS NOT NULL OR rank > 0"), batch)
-            with cached(self._events_around(batch, patience)) as nearby:
-                self._outcomes.upsert(_outcomes(nearby, patience), batch)
+            with materialized(batch_events) as arrivals:
+                self._events.append(_recommended(arrivals, recommender), batch)
+            with materialized(self._events_around(batch, hours)) as nearby:
+                self._outcomes.upsert(attribution.conversions(nearby, hours), batch)
 
-        return self._launch(events, "append", store)
+        return self._launch(_both_streams(request_lines, feed_lines, catalogue), "append", store)
 
-    def _events_around(self, batch: int, patience: str) -> DataFrame:
+    def _events_around(self, batch: int, hours: int) -> DataFrame:
         """The requests that a batch adds or may convert, and all purchases that could convert those."""
-        arrived = self._events.read([batch])
-        # As text, the bounds pass through Python untouched by its time zone, and let the scan skip old files.
-        first, last = arrived.selectExpr(f"string(min(at) - {patience})", f"string(max(at) + {patience})").first()
-        recent = self._events.read().where(F.col("at").between(*(F.lit(end).cast("timestamp_ntz") for end in (first, last))))
+        added, reach = self._events.read([batch]), f"INTERVAL {hours} HOURS"
+        # The overall bounds let the scan skip old files. As text, Python's time zone cannot move them.
+        bounds = added.selectExpr(f"string(min(at) - {reach})", f"string(max(at) + {reach})").first()
+        recent = self._events.read().where(F.col("at").between(*(F.lit(end).cast("timestamp_ntz") for end in bounds)))
 
-        spans = arrived.groupBy("user_id").agg(F.expr(f"min(at) - {patience} AS since"), F.expr("max(at) AS until"))
-        in_reach = f"at BETWEEN since AND IF(request_id IS NULL, until + {patience}, until)"
+        spans = added.groupBy("user_id").agg(F.expr(f"min(at) - {reach} AS since"), F.expr("max(at) AS until"))
+        in_reach = f"at BETWEEN since AND IF(request_id IS NULL, until + {reach}, until)"
         return lookup(recent, spans, "user_id").where(in_reach).drop("since", "until")
 
     def result(self) -> DataFrame:

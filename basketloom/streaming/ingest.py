@@ -10,10 +10,10 @@ from basketloom.operators.least_squares import ModelSettings
 from basketloom.operators.skew import lookup
 from basketloom.operators.transactions import purchases
 from basketloom.sources.feed import parse_feed, parse_transactions, without_sound_text
-from basketloom.sources.folders import materialize
+from basketloom.sources.folders import materialize, materialized
 from basketloom.sources.lines import accepted, rejected
 from basketloom.sources.versions import BatchLog, UpsertTable
-from basketloom.streaming.base import StreamJob, cached, first_sightings
+from basketloom.streaming.base import StreamJob, first_sightings
 
 
 class TransactionIngest(StreamJob):
@@ -33,7 +33,7 @@ class TransactionIngest(StreamJob):
         """Ingest a stream of (line_id, line). The job holds no state outside its table."""
 
         def store(batch_lines: DataFrame, batch: int) -> None:
-            with cached(batch_lines) as parsed:
+            with materialized(batch_lines) as parsed:
                 self._receipts.upsert(accepted(parsed), batch)
                 self.quarantine.append(rejected(parsed), batch)
 
@@ -58,7 +58,7 @@ class NewPairs(StreamJob):
 
         def store(batch_pairs: DataFrame, batch: int) -> None:
             # The batch's hashes are small enough to go to the archive, which is then scanned but not shuffled.
-            with cached(batch_pairs) as unseen:
+            with materialized(batch_pairs) as unseen:
                 suspects = lookup(archived, unseen.select(fingerprint), "fingerprint", "left_semi")
                 self._pairs.append(unseen.join(suspects.select(pair).distinct(), pair, "left_anti"), batch)
 
@@ -87,12 +87,13 @@ class UserVectorUpdates(StreamJob):
         items = materialize(items)
 
         def store(changed: DataFrame, batch: int) -> None:
-            with cached(changed.selectExpr("customer_id", "explode(item_ids) AS item_id")) as pairs:
+            with materialized(changed.selectExpr("customer_id", "explode(item_ids) AS item_id")) as pairs:
                 self._vectors.upsert(least_squares.solve_side(pairs, "customer_id", items, settings), batch)
 
         entries = purchases(parse_transactions(lines, brief=True), "customer_id")
         bought = entries.join(materialize(matrix.catalogue_dictionary(catalogue)), "product")
-        return self._launch(bought.groupBy("customer_id").agg(F.expr("collect_set(item_id) AS item_ids")), "update", store)
+        owned = bought.groupBy("customer_id").agg(F.expr("collect_set(item_id) AS item_ids"))
+        return self._launch(owned, "update", store)
 
     def result(self) -> DataFrame:
         return self._vectors.read()

@@ -48,7 +48,8 @@ class TrendingProducts(StreamJob):
 
     @property
     def _daily_units(self) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.folder}/units", "day date, product string, units bigint", ["day", "product"])
+        schema = "day date, product string, units bigint"
+        return UpsertTable(self.spark, f"{self.folder}/units", schema, ["day", "product"])
 
     def start(self, lines: DataFrame) -> StreamingQuery:
         """Count the basket entries of feed lines."""
@@ -85,8 +86,9 @@ class FrequentProducts(StreamJob):
         summary = purchases(parse_transactions(lines, brief=True)).selectExpr(
             f"approx_top_k(product, {tracked}, {tracked}) AS leaders", "count(*) AS total_entries"
         )
-        report = summary.selectExpr("inline(leaders) AS (product, units)", "total_entries")
-        return self._launch(report.where(f"units >= {share - error}D * total_entries"), "complete", self._reports.append)
+        leaders = summary.selectExpr("inline(leaders) AS (product, units)", "total_entries")
+        report = leaders.where(f"units >= {share - error}D * total_entries")
+        return self._launch(report, "complete", self._reports.append)
 
     def result(self) -> DataFrame:
         return self._reports.read(self._reports.committed()[-1:])

@@ -35,7 +35,9 @@ class RecommendationServer(StreamJob):
     def _answers(self) -> BatchLog:
         return BatchLog(self.spark, f"{self.folder}/answers", _LISTS)
 
-    def start(self, lines: DataFrame, recommender: Recommender, strict: bool = False, echo: bool = False) -> StreamingQuery:
+    def start(
+        self, lines: DataFrame, recommender: Recommender, strict: bool = False, echo: bool = False
+    ) -> StreamingQuery:
         """Serve the lines, dropping unknown users and, unless `strict` makes them fatal, malformed lines.
 
         With `echo`, the first answers of every stored batch are also shown on the console.
@@ -111,7 +113,7 @@ class SwappingServer(StreamJob):
 
     def start(self, lines: DataFrame, registry: ModelRegistry, k: int = DEFAULT_K) -> StreamingQuery:
         """Serve the lines. A model is parsed once, when a batch first finds it published."""
-        users, items = RollingTable(self.spark), RollingTable(self.spark)
+        users, items = RollingTable(), RollingTable()
         version = recommender = None
 
         def serve(batch_lines: DataFrame, batch: int) -> None:

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from basketloom.sources.folders import materialize
+from basketloom.sources.folders import materialize, materialized
 from basketloom.sources.lines import accepted
 from basketloom.sources.requests import parse_requests
 from basketloom.sources.versions import UpsertTable
-from basketloom.streaming.base import StreamJob, cached
+from basketloom.streaming.base import StreamJob
 
 SESSION_GAP = "30 minutes"
 
@@ -26,12 +26,13 @@ class RequestRates(StreamJob):
         known = materialize(users.selectExpr("id AS user_id", "true AS known"))
 
         def store(changed: DataFrame, batch: int) -> None:
-            with cached(changed) as callers:
+            with materialized(changed) as callers:
                 found = known.join(callers, "user_id", "left_semi")
                 self._callers.upsert(callers.join(found, "user_id", "left"), batch)
 
         counts = parse_requests(lines).groupBy(F.window("sent_at", width), "user_id").count()
-        return self._launch(counts.selectExpr("window.start AS window_start", "user_id", "count AS requests"), "update", store)
+        per_caller = counts.selectExpr("window.start AS window_start", "user_id", "count AS requests")
+        return self._launch(per_caller, "update", store)
 
     def result(self) -> DataFrame:
         return (
@@ -76,6 +77,10 @@ class RequestSessions(StreamJob):
             .selectExpr("*", f"first_at - lag(last_at) OVER ({in_order}) > INTERVAL {SESSION_GAP} AS paused")
             .selectExpr("*", f"count_if(paused) OVER ({in_order}) AS session")
             .groupBy("user_id", "session")
-            .agg(F.expr("min(first_at) AS started_at"), F.expr("max(last_at) AS ended_at"), F.expr("sum(requests) AS requests"))
+            .agg(
+                F.expr("min(first_at) AS started_at"),
+                F.expr("max(last_at) AS ended_at"),
+                F.expr("sum(requests) AS requests"),
+            )
             .drop("session")
         )

@@ -80,7 +80,8 @@ def factor_line(key, weights) -> str:
 
 
 def _descriptor(attributes: dict) -> str:
-    return "{" + ", ".join(f"{key}={'null' if value is None else value}" for key, value in sorted(attributes.items())) + "}"
+    pieces = (f"{key}={'null' if value is None else value}" for key, value in sorted(attributes.items()))
+    return "{" + ", ".join(pieces) + "}"
 
 
 def _catalogue() -> list[tuple]:
@@ -92,24 +93,28 @@ def _catalogue() -> list[tuple]:
         {"category": None, "price": "1.234"},
         {"category": "", "price": "999999999.99"},
         {"category": "a, price=3", "price": "4"},
-        {"subcategory": "x", "unit_price": "5", "\U0001f415": '"\\', "Ａ": "}"},
+        {"subcategory": "x", "unit_price": "5", "\U0001f415": '"\\', "\uff21": "}"},
         {"category": "line\nbreak", "price": "7\n"},
     ]
     return [(3 * n + 1, attributes) for n, attributes in enumerate(plain + odd)]
 
 
 def _location(rng: random.Random) -> tuple | None:
-    coordinates = [[10.0, 20.0], [10.0, 179.9], [9.0, -179.9], [-33.3, 0.0], [91.0, 0.0], [1.0], [None, 2.0], [math.nan, 0.0]]
+    coordinates = [[10.0, 20.0], [10.0, 179.9], [9.0, -179.9], [-33.3, 0.0]]
+    coordinates += [[91.0, 0.0], [1.0], [None, 2.0], [math.nan, 0.0]]
     zipcode = rng.choice(["001", "001", "002", "01", "", None])
     figures = rng.choice([1.5, 9.5, math.inf, math.nan, None]), rng.choice([0, -1, 1000, None])
-    return None if rng.random() < 0.1 else (zipcode, rng.choice(coordinates), "Town", rng.choice(["A", "a", None]), *figures)
+    if rng.random() < 0.1:
+        return None
+    return (zipcode, rng.choice(coordinates), "Town", rng.choice(["A", "a", None]), *figures)
 
 
 def _factor_lines(rng: random.Random, ids: list[int]) -> list[tuple]:
     lines = [factor_line(key, rng.choices([-1, 0, 0, 0.1, 0.5, 2], k=10)) for key in ids + ids[:4]]
-    lines += [factor_line(ids[4], [0] * 10), factor_line(ids[5], [1] * 10), factor_line(f" +0{ids[6]} ", [" 1e0 "] * 10)]
+    lines += [factor_line(ids[4], [0] * 10), factor_line(ids[5], [1] * 10)]
+    lines += ["", factor_line(2**63, [1] * 10), factor_line(f" +0{ids[6]} ", [" 1e0 "] * 10)]
     lines += [factor_line(ids[0], [bad] + [1] * 9) for bad in ("NaN", "1e100", ".5", "1.", "", "1,1", "1d")]
-    lines += ["", factor_line(2**63, [1] * 10), " " + factor_line(ids[1], [1] * 10), factor_line(ids[1], [1] * 10) + "\n"]
+    lines += [" " + factor_line(ids[1], [1] * 10), factor_line(ids[1], [1] * 10) + "\n"]
     return list(enumerate(lines))
 
 
@@ -120,7 +125,8 @@ def _candidate_lists(rng: random.Random) -> list[tuple]:
             emitted = SPRING + timedelta(hours=2, seconds=rng.choice([-1, 0, 4, 4.000001, 60]))
             items = rng.choices([1, 2, 3, BIG_ID, None], k=rng.randrange(8))
             scores = rng.choices([1.0, 1.0, 0.0, -2.5, 7.0, None, math.nan, -math.inf], k=rng.randrange(8))
-            rows.append((request, shard, *(None if rng.random() < 0.1 else value for value in (emitted, items, scores))))
+            sent = [None if rng.random() < 0.1 else value for value in (emitted, items, scores)]
+            rows.append((request, shard, *sent))
     return rows + rows[:30] + rows[-1:] * 50
 
 
@@ -131,14 +137,15 @@ def awkward_tables() -> dict[str, list]:
     item_ids = [item for item, _ in catalogue]
     people = [0, BIG_ID, -3, *range(1, 28)]
     products = [_descriptor(attributes) for _, attributes in catalogue if attributes is not None]
-    products += ["", "{", "free text", "{category=a", "{price=1, price=2, junk, =x, category=k=v}", "é", "é"]
+    products += ["", "{", "free text", "{category=a", "{price=1, price=2, junk, =x, category=k=v}", "é", "e\u0301"]
     products += products[:1] * 18
 
     def customer() -> int:
         return 0 if rng.random() < 0.33 else rng.choice(people)
 
     def day() -> float:
-        return rng.choice([19448, 19478, 19500, 19548, SPRING_DAY, SPRING_DAY + 2]) + rng.choice([0, 0, -1e-9, 0.125, 0.5, 3])
+        midnight = rng.choice([19448, 19478, 19500, 19548, SPRING_DAY, SPRING_DAY + 2])
+        return midnight + rng.choice([0, 0, -1e-9, 0.125, 0.5, 3])
 
     def basket(choices: list) -> list:
         return rng.choices(choices, k=rng.choice([0, 1, 2, 4, 9]))
@@ -163,8 +170,9 @@ def awkward_tables() -> dict[str, list]:
         )
         for _ in range(400)
     ]
+    zipcodes = ["001", "9"]
     feed = [
-        feed_line(customer(), rng.randrange(16), rng.choice([1, 2, 5]), day(), basket(products), rng.choice(["001", "9"]))
+        feed_line(customer(), rng.randrange(16), rng.choice([1, 2, 5]), day(), basket(products), rng.choice(zipcodes))
         for _ in range(240)
     ]
     feed += [*feed[:20], "", "  ", "[]", feed[0][:50], feed[1] + "x", feed[2].replace(" ", "\n", 1), feed_line(day=1e5)]
@@ -174,14 +182,18 @@ def awkward_tables() -> dict[str, list]:
     pairs += [f"1,{item}" for item in range(60, 150, 2)] + ["900,901", "902,901", "902,903", f"904,{BIG_ID}"]
     pairs += [" +02 , 004 ", "customer,product", "", "1,2,3", "1;2", '"1",2', "1,2.0", f"{2**63},1", "1,\t2", "5,7\n"]
 
-    asked = [str(customer()) for _ in range(200)] + ["+1", "002", " 1", "1\n", "1.0", "", "x", str(2**63), "777", "١"]
+    asked = [str(customer()) for _ in range(200)] + ["+1", "002", " 1", "1\n", "1.0", "", "x", str(2**63), "777", "\u0661"]
     minutes = [0, 30, 60.001, 119, 150, 180, 181, 720, -2880, -2700, 1440]
     headers = [
         (person, n, or_null(rng.choice([1, 2, 99])), rng.choice([0.5, 1.0, 1.5, 42.25, 99.9, 100.0, None, math.nan]))
         for person in people
         for n in range(40 if person == 0 else 3)
     ]
-    entries = [(*header[:2], pos, rng.choice(catalogue)[1]) for header in headers for pos in rng.sample(range(12), rng.randrange(4))]
+    entries = [
+        (*header[:2], pos, rng.choice(catalogue)[1])
+        for header in headers
+        for pos in rng.sample(range(12), rng.randrange(4))
+    ]
     return {
         "catalogue": catalogue,
         "shoppers": [(person, name(), _location(rng)) for person in [*people[:-4], 500, 501]],
@@ -193,6 +205,8 @@ def awkward_tables() -> dict[str, list]:
         "pair_lines": list(enumerate(pairs)),
         "user_factor_lines": _factor_lines(rng, [*people[:-6], 600]),
         "item_factor_lines": _factor_lines(rng, [*item_ids[:-3], 700]),
-        "request_lines": [(n, or_null(SPRING + timedelta(minutes=rng.choice(minutes))), line) for n, line in enumerate(asked)],
+        "request_lines": [
+            (n, or_null(SPRING + timedelta(minutes=rng.choice(minutes))), line) for n, line in enumerate(asked)
+        ],
         "candidate_lists": _candidate_lists(rng),
     }

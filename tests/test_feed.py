@@ -108,17 +108,13 @@ def with_damaged_syntax() -> list[str]:
     lines = [line[:length] for length in range(0, len(line), 7)] + ["  ", "\t", "null", "7", f"[{line}]", f"\t{line}\r"]
     lines += [line + tail for tail in ("x", ",", "]", "}", ",1", ",1]", " {}", line, "\x00")]
     swaps = [("0.5", time) for time in ("NaN", "+1", "01", "1.", "1e2", "1E+400", "-0", "0." + "3" * 50)]
-    swaps += [('"id"', r'"id"'), ('"id"', '"ID"'), ('"', "'"), ("Ada", r"\x"), ("Ada", "\t"), ("]}", ",]}")]
+    swaps += [('"id"', r'"\u0069d"'), ('"id"', '"ID"'), ('"', "'"), ("Ada", r"\x"), ("Ada", "\t"), ("]}", ",]}")]
     lines += [line.replace(old, new) for old, new in swaps]
     for repeated in ('"id": 9', '"id": "x"', '"products": 5', '"products": ["B"]', '"x": {"y": 1, "y": 2}'):
         lines += ["{" + repeated + ", " + line[1:], line[:-1] + ", " + repeated + "}"]
     for place in rng.choices(range(len(line)), k=600):
         lines.append(line[:place] + rng.choice(['"', "{", "}", "[", "]", ",", ":", " ", "1", ""]) + line[place + 1 :])
-    return [line for line in lines if expected_reason(line) or is_encodable(line)]
-
-
-def is_encodable(line: str) -> bool:
-    return not any("\ud800" <= character <= "\udfff" for character in json.dumps(json.loads(line), ensure_ascii=False))
+    return lines
 
 
 @pytest.mark.parametrize("make_lines", [with_each_field_changed, with_damaged_syntax])
@@ -141,7 +137,7 @@ def test_strict_parsing_fails_on_a_malformed_line(spark):
 
 
 def test_export_keeps_every_value_and_sets_incomplete_receipts_aside(spark, tmp_path):
-    place = ("00501", (0.1 + 0.2, -1e-320), 'a"b\\c\n\r ', "\U0001f415", 1.7e308, -(2**63))
+    place = ("00501", (0.1 + 0.2, -1e-320), 'a"b\\c\n\r\u2028', "\U0001f415", 1.7e308, -(2**63))
     whole = (BIG_ID, 0, 1, 99999.99999999999, ("", "\x00"), place, " é", place, ("x", "x", ""))
     broken = {
         "dateTime": (*whole[:3], math.nan, *whole[4:]),

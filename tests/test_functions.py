@@ -12,7 +12,8 @@ from tests.made_up import frame
 
 def test_times_are_read_in_utc_and_truncated(spark):
     days = frame(spark, enumerate([0.0, 30.999999999, 31.0, -0.1, 1e5, 1e300, math.nan, None]), "n int, t double")
-    read = rows_of(days.select("n", dates.month_index("t"), dates.utc_day("t"), dates.instant("t"), dates.utc_clock("t")))
+    readings = dates.month_index("t"), dates.utc_day("t"), dates.instant("t"), dates.utc_clock("t")
+    read = rows_of(days.select("n", *readings))
     assert [row[1:4] for row in read[:3]] == [
         (0, date(1970, 1, 1), datetime(1970, 1, 1)),
         (0, date(1970, 1, 31), datetime(1970, 1, 31, 23, 59, 59, 999000)),
@@ -28,9 +29,9 @@ def test_an_instant_converts_back_to_days(spark):
 
 
 def test_descriptors_order_keys_by_code_point(spark):
-    maps = [{"b": "1", "\U0001f415": "", "Ａ": "x", "B": None}, {}, None]
+    maps = [{"b": "1", "\U0001f415": "", "\uff21": "x", "B": None}, {}, None]
     described = frame(spark, enumerate(maps), "n int, m map<string, string>").select("n", descriptors.describe("m"))
-    assert [text for _, text in rows_of(described)] == ["{B=null, b=1, Ａ=x, \U0001f415=}", "{}", None]
+    assert [text for _, text in rows_of(described)] == ["{B=null, b=1, \uff21=x, \U0001f415=}", "{}", None]
 
 
 def test_attributes_and_prices_come_from_the_first_matching_piece(spark):

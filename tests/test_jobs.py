@@ -73,12 +73,17 @@ def test_etl_replaces_its_output_unless_it_refuses_to_run(spark, tmp_path):
 
 def test_exported_pairs_and_dictionaries_have_dense_ids(spark, awkward_dir, at_any_size):
     exported = rows_of(QUERIES["etl_pairs_export"](spark, awkward_dir))
-    assert [row[:2] for row in exported] == select(awkward_dir, "SELECT DISTINCT customer_id, product FROM feed_entries")
+    bought = select(awkward_dir, "SELECT DISTINCT customer_id, product FROM feed_entries")
+    assert [row[:2] for row in exported] == bought
     dictionary = rows_of(QUERIES["product_dictionary"](spark, awkward_dir))
     assert [row[:1] for row in dictionary] == select(awkward_dir, "SELECT DISTINCT product FROM entries")
     for entries in ({row[1:] for row in exported}, dictionary):
         assert sorted(product_id for _, product_id in entries) == list(range(len(dict(entries))))
 
+    archived = select(awkward_dir, "SELECT DISTINCT customer_id, product FROM entries WHERE customer_id IS NOT NULL")
+    encoded = sorted((customer, dict(dictionary)[product]) for customer, product in archived)
+    assert rows_of(QUERIES["archive_interactions"](spark, awkward_dir)) == encoded
+
 
 def test_generated_transactions_are_uniform_and_in_time_order(spark, sample_dir):
     rows = rows_of(QUERIES["generate_transactions_job"](spark, sample_dir))
@@ -226,7 +231,8 @@ def test_the_chain_recommends_better_than_popularity(spark, sample_dir):
 
     per_user = {(user, tuple(listed)) for (_, user), listed in lists.items()}
     assert len(per_user) == len(dict(per_user))
-    assert all(len(set(listed)) == 10 and (np.diff([score for score, _ in listed]) <= 0).all() for _, listed in per_user)
+    for _, listed in per_user:
+        assert len(set(listed)) == 10 and (np.diff([score for score, _ in listed]) <= 0).all()
     popular = [product for product, _ in Counter(product for _, product in bought).most_common(10)]
     own_hits = sum((user, product) in bought for user, listed in per_user for _, product in listed)
     assert own_hits > sum((user, product) in bought for user, _ in per_user for product in popular)

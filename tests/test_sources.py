@@ -19,7 +19,7 @@ from tests.made_up import BIG_ID, frame, lines_frame, text_in, write_text
 
 
 def test_pair_files_are_checked_line_by_line(spark, tmp_path):
-    bad = ["", "customer,product", "1", "1,2,3", '"1",2', "1,2.0", "1,\t2", f"{2**63},1", "١,2"]
+    bad = ["", "customer,product", "1", "1,2,3", '"1",2', "1,2.0", "1,\t2", f"{2**63},1", "\u0661,2"]
     source = write_text(tmp_path / "csv", [" +007 , -2 ", f"{-(2**63)},{BIG_ID}", *bad])
     assert rows_of(pairs.load_pairs(spark, source, f"{tmp_path}/bad")) == [(-(2**63), BIG_ID), (7, -2)]
     assert sorted(row.line for row in spark.read.parquet(f"{tmp_path}/bad").collect()) == sorted(bad)

@@ -42,8 +42,8 @@ class Mailbox:
 
 def run_with_a_crash(spark, folder: Path, job_type, table_names: list[str], *static):
     """Deliver shuffled rows in two halves. The second batch dies after storing output, and is run again."""
-    tables = made_up.awkward_tables()
-    shuffled = {Mailbox(spark, folder, name): random.Random(1).sample(tables[name], len(tables[name])) for name in table_names}
+    tables, rng = made_up.awkward_tables(), random.Random(1)
+    shuffled = {Mailbox(spark, folder, name): rng.sample(tables[name], len(tables[name])) for name in table_names}
 
     def catch_up():
         return job_type(spark, f"{folder}/job").catch_up(*(mailbox.stream for mailbox in shuffled), *static)
@@ -101,7 +101,7 @@ def test_ingest_quarantines_once_despite_a_crash(spark, awkward_dir, tmp_path):
     receipts = run_with_a_crash(spark, tmp_path, TransactionIngest, ["txn_lines"])
     expected = run_sql(awkward_dir, live_feed.STREAM_INGEST_TRANSACTIONS_SQL)
     assert_same_rows(receipts.select(expected.column_names), expected)
-    assert receipts.where("customer_location.city = 'Town' AND store_location.city = 'Port'").count() == expected.num_rows
+    assert set(receipts.select("customer_location.city", "store_location.city").collect()) == {("Town", "Port")}
     assert TransactionIngest(spark, f"{tmp_path}/job").quarantine.read().count() == 10
 
 

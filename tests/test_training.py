@@ -162,10 +162,11 @@ def test_only_users_without_a_vector_are_folded_in(spark, awkward_dir, at_any_si
 
 
 def test_streamed_vectors_match_one_batch_solution(spark, awkward_dir):
-    bought = "SELECT DISTINCT customer_id, id FROM feed_entries JOIN item_ids USING (product) JOIN items ON id = item_id"
-    pairs = sample_rows(awkward_dir, bought)
+    bought = "feed_entries JOIN item_ids USING (product) JOIN items ON id = item_id"
+    pairs = sample_rows(awkward_dir, f"SELECT DISTINCT customer_id, id FROM {bought}")
+    items = by_id(sample_rows(awkward_dir, "FROM items"))
     found = rows_of(live_feed.stream_user_vector_updates(spark, awkward_dir))
-    assert_close(from_weights(found), best_vectors(pairs, by_id(sample_rows(awkward_dir, "FROM items")), ModelSettings()))
+    assert_close(from_weights(found), best_vectors(pairs, items, ModelSettings()))
     assert all(count == sum(owner == user for owner, _ in pairs) for user, _, _, count in found)
 
 
