@@ -1,8 +1 @@
 """Entry points that take folders and settings, and hand their results on through files."""
-
-
-def require(**parameters: object) -> None:
-    """Refuse to start a job, before it writes anything, if a parameter is null or empty."""
-    missing = [name for name, value in parameters.items() if value is None or value == ""]
-    if missing:
-        raise ValueError(f"missing parameter: {', '.join(missing)}")

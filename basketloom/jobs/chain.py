@@ -5,8 +5,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketloom.jobs import require
 from basketloom.jobs.etl import EtlOutput, run_pair_export
+from basketloom.jobs.parameters import require
 from basketloom.jobs.train import run_training
 from basketloom.operators.least_squares import RANKING_SETTINGS, ModelSettings
 from basketloom.operators.recommend import DEFAULT_K, Recommender

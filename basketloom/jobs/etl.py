@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from basketloom import schemas
-from basketloom.jobs import require
+from basketloom.jobs.parameters import require
 from basketloom.operators import matrix, stores
 from basketloom.operators.skew import lookup
 from basketloom.sources.feed import load_feed

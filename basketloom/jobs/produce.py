@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from basketloom.jobs import require
+from basketloom.jobs.parameters import keep_apart, require
 from basketloom.operators import quality, synthesis, transactions
 from basketloom.sources.feed import write_transactions
 from basketloom.sources.folders import materialize, save_table
@@ -36,6 +36,7 @@ def run_generate(
 ) -> None:
     """Write repeatable load-test transactions for every shopper, replacing earlier output."""
     require(output_path=output_path, seed=seed, per_customer=per_customer)
+    keep_apart(shoppers.sparkSession, [shoppers, stores, catalogue], [output_path])
     drawn = synthesis.synthesize(
         shoppers,
         stores,
@@ -64,6 +65,7 @@ def run_assemble(
     Headers of an unknown customer or store are stored under `set_aside_path` with the reason.
     """
     require(output_path=output_path, set_aside_path=set_aside_path)
+    keep_apart(headers.sparkSession, [headers, entries, shoppers, stores], [output_path, set_aside_path])
     counted = transactions.between_times(headers, window.warm_up, window.horizon)
     known = _set_aside(materialize(transactions.attach_parties(counted, shoppers, stores)), set_aside_path)
     receipts = transactions.attach_baskets(known, entries)
@@ -73,4 +75,5 @@ def run_assemble(
 def run_export(receipts: DataFrame, *, output_path: str, set_aside_path: str) -> None:
     """Write receipts as feed files. Those that would make a malformed line go to `set_aside_path`."""
     require(output_path=output_path, set_aside_path=set_aside_path)
+    keep_apart(receipts.sparkSession, [receipts], [output_path, set_aside_path])
     write_transactions(_set_aside(quality.with_export_faults(receipts), set_aside_path), output_path)

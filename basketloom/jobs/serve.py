@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from basketloom.jobs import require
+from basketloom.jobs.parameters import keep_apart, require
 from basketloom.operators.recommend import DEFAULT_K, Recommender, ranked_items
 from basketloom.sources.factors import DEFAULT_RANK, FactorModel, load_factors
 from basketloom.sources.folders import materialize, save_table
@@ -45,6 +45,7 @@ def start_serving(
 def run_precompute(model: FactorModel, pairs: DataFrame, *, output_path: str, k: int = DEFAULT_K) -> DataFrame:
     """Store every user's `k` best unbought items as (user_id, rank, item_id, score), replacing the earlier table."""
     require(output_path=output_path)
+    keep_apart(pairs.sparkSession, [pairs, *model], [output_path])
     return save_table(ranked_items(Recommender(model, k).lists(bought=pairs)), output_path)
 
 

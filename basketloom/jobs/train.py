@@ -9,7 +9,7 @@ from dataclasses import asdict, replace
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from basketloom.jobs import require
+from basketloom.jobs.parameters import keep_apart, require
 from basketloom.operators import factorization, least_squares, matrix
 from basketloom.operators.evaluation import HoldOut
 from basketloom.operators.least_squares import RANKING_SETTINGS, ModelSettings
@@ -42,6 +42,7 @@ def run_training(
     only suits models that are small enough to copy around by hand.
     """
     require(input_path=input_path, users_path=users_path, items_path=items_path, quarantine_path=quarantine_path)
+    keep_apart(spark, [input_path], [users_path, items_path, quarantine_path])
     ratings = matrix.unit_ratings(load_pairs(spark, input_path, quarantine_path, strict))
     model = factorization.train(ratings, settings)
     write_factors(model.users, users_path, single_file)
@@ -62,6 +63,7 @@ def run_fold_in(
 ) -> DataFrame:
     """Save vectors for the customers of distinct pairs that a model lacks, without retraining it."""
     require(output_path=output_path)
+    keep_apart(pairs.sparkSession, [pairs, *model], [output_path])
     write_factors(least_squares.fold_in(pairs, model.users, model.items, settings), output_path)
     return read_factors(pairs.sparkSession, output_path, settings.rank)
 

@@ -1,6 +1,7 @@
 """The purchase matrix as a graph of customers and items. Both searches run until nothing changes."""
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,28 +11,55 @@ from pyspark.sql import functions as F
 from basketloom.operators import matrix
 from basketloom.operators.arrays import gathered
 from basketloom.operators.skew import lookup
-from basketloom.sources.folders import RollingTable, materialize
+from basketloom.sources.folders import RollingTable, materialize, materialized
 
+# A node with at most this many pairs to spare is fragile. The margin affects only the number of passes.
+_FRAGILE_MARGIN = 16
 
-def _side(nodes: DataFrame, side: str, *columns: str) -> DataFrame:
-    return nodes.where(f"side = '{side}'").selectExpr(*columns)
+_SIDES = {"user": ("customer_id", "customer_degree"), "item": ("item_id", "item_degree")}
+
+
+def _with_degrees(pairs: DataFrame, degrees: DataFrame) -> DataFrame:
+    for side, (key, degree) in reversed(_SIDES.items()):
+        pairs = lookup(pairs, degrees.where(f"side = '{side}'").select("id", "degree").toDF(key, degree), key)
+    return pairs.select("customer_id", "item_id", "customer_degree", "item_degree")
+
+
+def _doomed(min_degree: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Peel a bounded slice of pairs. Pairs outside it count as staying, so no node is doomed wrongly."""
+    for pairs in gathered(batches):
+        ids, ends, degrees = {}, {}, {}
+        for side, (key, degree) in _SIDES.items():
+            ids[side], first, ends[side] = np.unique(pairs[key], return_index=True, return_inverse=True)
+            degrees[side] = pairs[degree].to_numpy()[first]
+        while (lost := np.minimum(*(degrees[side][ends[side]] for side in _SIDES)) < min_degree).any():
+            for side in _SIDES:
+                np.subtract.at(degrees[side], ends[side][lost], 1)
+                ends[side] = ends[side][~lost]
+        for side in _SIDES:
+            weak = ids[side][degrees[side] < min_degree]
+            yield pa.record_batch({"side": pa.repeat(side, len(weak)), "id": weak})
 
 
 def dense_core(pairs: DataFrame, min_degree: int = 3) -> DataFrame:
-    """The largest set of distinct pairs in which every customer and item has `min_degree` pairs or more."""
+    """The largest set of distinct pairs in which every customer and item has `min_degree` pairs or more.
+
+    Removing weak nodes weakens their neighbours. Rather than spend a pass over all pairs on each
+    step of such a cascade, tasks follow it through the few pairs whose two ends are both fragile.
+    """
     stored_pairs, stored_degrees = RollingTable(), RollingTable()
+    pairs = stored_pairs.advance(pairs)
     while True:
-        pairs = stored_pairs.advance(pairs)
         degrees = stored_degrees.advance(matrix.degrees(pairs))
-        weak = degrees.where(f"degree < {min_degree}")
+        weak = degrees.where(f"degree < {min_degree}").drop("degree")
         if weak.isEmpty():
-            break
-        pairs = lookup(pairs, _side(weak, "item", "id AS item_id"), "item_id", "left_anti")
-        pairs = lookup(pairs, _side(weak, "user", "id AS customer_id"), "customer_id", "left_anti")
-
-    pairs = lookup(pairs, _side(degrees, "item", "id AS item_id", "degree AS item_degree"), "item_id")
-    pairs = lookup(pairs, _side(degrees, "user", "id AS customer_id", "degree AS customer_degree"), "customer_id")
-    return pairs.select("customer_id", "item_id", "customer_degree", "item_degree")
+            return _with_degrees(pairs, degrees)
+        fragile = _with_degrees(pairs, degrees.where(f"degree <= {min_degree + _FRAGILE_MARGIN}"))
+        cascade = fragile.repartition("item_id").mapInArrow(partial(_doomed, min_degree), weak.schema)
+        with materialized(weak.union(cascade)) as removed:
+            for side, (key, _) in _SIDES.items():
+                pairs = lookup(pairs, removed.where(f"side = '{side}'").select("id").toDF(key), key, "left_anti")
+            pairs = stored_pairs.advance(pairs)
 
 
 def _local_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

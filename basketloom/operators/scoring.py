@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from basketloom.operators.arrays import as_lists, as_matrix, flat_values, gathered, list_lengths, positions_within
 from basketloom.operators.ranking import top_per_group
-from basketloom.operators.sizing import collect_if_small
+from basketloom.operators.sizing import collect_if_small, fully_partitioned
 from basketloom.sources.folders import materialize
 
 # The most vectors that are broadcast, and the most that one side of a tile holds on average.
@@ -29,6 +29,7 @@ TILE_VECTORS = 50_000
 EARTH_RADIUS_KM = 6371.0
 LISTS = "id bigint, match_ids array<bigint>, scores array<double>"
 
+_FEW_COPIES = 4
 _SCORES_PER_BLOCK = 1 << 18
 _MIN_BLOCK_ROWS = 8
 # Far above the relative error of a matrix product, whichever way the library adds it up.
@@ -175,6 +176,10 @@ def top_within_cells(
         )
         .where("blocks > 0 AND shards > 0")
     )
+    blocks, shards = grid.selectExpr("coalesce(max(blocks), 1)", "coalesce(max(shards), 1)").first()
+    # A small side that is copied many times must not be copied by the few tasks that read it.
+    queries = fully_partitioned(queries, "id") if shards > _FEW_COPIES else queries
+    targets = fully_partitioned(targets, "id") if blocks > _FEW_COPIES else targets
     left = queries.join(grid, "cell").selectExpr(
         "cell", "id", "features", "pmod(xxhash64(id), blocks) AS block", "explode(sequence(0, shards - 1)) AS shard"
     )
@@ -191,7 +196,7 @@ def top_within_cells(
         .cogroup(right.groupBy(*tile))
         .applyInArrow(lambda asking, offered: score_tile(asking, offered, k, metric), _result_schema(targets))
     )
-    return lists if grid.where("shards > 1").isEmpty() else _merged(lists, k)
+    return lists if shards == 1 else _merged(lists, k)
 
 
 def _in_one_cell(vectors: DataFrame) -> DataFrame:

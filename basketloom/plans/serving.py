@@ -12,6 +12,7 @@ from basketloom.sources.folders import materialize, scratch_folder
 from basketloom.sources.replay import fill_inbox, replay
 from basketloom.sources.requests import RequestSource
 from basketloom.sources.tables import Tables
+from basketloom.streaming.base import drain
 from basketloom.streaming.candidates import CandidateMerger, DeadlineMerger
 from basketloom.streaming.conversions import Conversions
 from basketloom.streaming.serving import ModelRegistry, SwappingServer
@@ -69,10 +70,10 @@ def stream_model_swap(spark: SparkSession, sf_dir: str) -> DataFrame:
     query = server.start(RequestSource(inbox, "parquet").open(spark), registry)
     try:
         retrained = factorization.train(tables.pairs(), RANKING_SETTINGS)
-        query.processAllAvailable()
+        drain(query)
         registry.publish(retrained)
         requests.where(requests.request_id > halfway).write.mode("append").parquet(inbox)
-        query.processAllAvailable()
+        drain(query)
     finally:
         query.stop()
     return server.result()

@@ -11,6 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from basketloom.operators.arrays import gathered
 
 
+def drain(query: StreamingQuery) -> None:
+    """Wait until a query has stored all input that was there before this call."""
+    # The first wait can be ended by a poll that listed the input just before it arrived.
+    for _ in range(2):
+        query.processAllAvailable()
+
+
 class StreamJob(ABC):
     """A stream whose checkpoint and output share one folder. Started on it again, it resumes.
 
@@ -35,7 +42,7 @@ class StreamJob(ABC):
         """Take all available input, stop, and return the result."""
         query = self.start(*inputs)
         try:
-            query.processAllAvailable()
+            drain(query)
         finally:
             query.stop()
         return self.result()

@@ -130,9 +130,9 @@ def _candidate_lists(rng: random.Random) -> list[tuple]:
     return rows + rows[:30] + rows[-1:] * 50
 
 
-def awkward_tables() -> dict[str, list]:
+def awkward_tables(seed: int = 5) -> dict[str, list]:
     """Rows for every table, in which customer 0, store 1 and one product each hold about a third."""
-    rng = random.Random(5)
+    rng = random.Random(seed)
     catalogue = _catalogue()
     item_ids = [item for item, _ in catalogue]
     people = [0, BIG_ID, -3, *range(1, 28)]
@@ -182,7 +182,8 @@ def awkward_tables() -> dict[str, list]:
     pairs += [f"1,{item}" for item in range(60, 150, 2)] + ["900,901", "902,901", "902,903", f"904,{BIG_ID}"]
     pairs += [" +02 , 004 ", "customer,product", "", "1,2,3", "1;2", '"1",2', "1,2.0", f"{2**63},1", "1,\t2", "5,7\n"]
 
-    asked = [str(customer()) for _ in range(200)] + ["+1", "002", " 1", "1\n", "1.0", "", "x", str(2**63), "777", "\u0661"]
+    asked = [str(customer()) for _ in range(200)]
+    asked += ["+1", "002", " 1", "1\n", "1.0", "", "x", str(2**63), "777", "\u0661"]
     minutes = [0, 30, 60.001, 119, 150, 180, 181, 720, -2880, -2700, 1440]
     headers = [
         (person, n, or_null(rng.choice([1, 2, 99])), rng.choice([0.5, 1.0, 1.5, 42.25, 99.9, 100.0, None, math.nan]))

@@ -79,7 +79,9 @@ def as_receipt(line: str) -> tuple:
 
     ids = customer["id"], document["id"], store["id"]
     parties = tuple(customer["name"]), place(customer["location"]), store["name"], place(store["location"])
-    return (*ids, document["dateTime"], *parties, tuple(document["products"]))
+    # Half a surrogate pair has no UTF-8 form, and is stored as a question mark.
+    products = tuple(product.encode(errors="replace").decode() for product in document["products"])
+    return (*ids, document["dateTime"], *parties, products)
 
 
 def paths_in(value, path=()):

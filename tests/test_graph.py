@@ -62,12 +62,19 @@ def test_core_and_islands_of_awkward_pairs(spark, awkward_dir, at_any_size):
     assert rows_of(matrix.purchase_graph_components(spark, awkward_dir)) == flooded(pairs)
 
 
-def test_a_band_unravels_from_its_ends(spark):
-    band = [(user, user + step) for user in range(8) for step in range(3)]
-    block = [(user, item) for user in range(100, 103) for item in range(100, 103)]
+def test_a_long_band_unravels_from_its_ends(spark):
+    band = [(user, user + step) for user in range(2000) for step in range(3)]
+    block = [(user, item) for user in range(-3, 0) for item in range(-3, 0)]
     assert rows_of(graph.dense_core(frame(spark, band + block, PAIR))) == [(*pair, 3, 3) for pair in block]
 
 
+@pytest.mark.parametrize("margin", [0, 16])
+def test_the_core_is_the_same_however_far_tasks_look_ahead(spark, monkeypatch, margin):
+    monkeypatch.setattr(graph, "_FRAGILE_MARGIN", margin)
+    pairs = random_pairs(6, 100, 100, 400)
+    assert rows_of(graph.dense_core(frame(spark, pairs, PAIR))) == peeled(pairs) != []
+
+
 def test_a_long_chain_is_one_island(spark):
     pairs = [*chain_of(3000), (7, 7000), (7000, 7001)]
     assert rows_of(graph.components(frame(spark, pairs, PAIR))) == flooded(pairs)

@@ -21,7 +21,7 @@ from basketloom.sources.requests import RequestSource
 from basketloom.sources.tables import Tables
 from basketloom.sources.versions import Versions
 from tests.comparing import assert_same_rows, rows_of, run_sql
-from tests.made_up import feed_line, lines_frame, text_in, write_text
+from tests.made_up import feed_line, lines_frame, text_in, write_tables, write_text
 
 QUERIES = named_queries()
 FIVE_LINES = [
@@ -198,6 +198,15 @@ def test_a_command_refuses_a_missing_parameter(capsys):
     assert "--output" in capsys.readouterr().err
 
 
+def test_a_job_refuses_to_replace_its_own_input(spark, tmp_path):
+    tables = write_tables(tmp_path, {})
+    with pytest.raises(ValueError, match="holds an input"):
+        cli.main(f"generate --tables {tables} --output {tables}/".split())
+    with pytest.raises(ValueError, match="or another output"):
+        cli.main(f"assemble --tables {tables} --output {tables}/feed --set-aside {tables}/feed/aside".split())
+    assert Tables(spark, tables)["shoppers"].count() == 0
+
+
 def test_the_chain_resumes_without_redoing_finished_stages(spark, tmp_path, monkeypatch):
     def stop(*_args, **_kwargs):
         raise InterruptedError

@@ -16,6 +16,7 @@ from basketloom.schemas import FACTORS
 from basketloom.sources.factors import FactorModel
 from basketloom.sources.tables import TABLE_SCHEMAS, Tables
 from basketloom.sources.versions import BatchLog
+from basketloom.streaming.base import drain
 from basketloom.streaming.candidates import CandidateMerger, DeadlineMerger
 from basketloom.streaming.conversions import Conversions
 from basketloom.streaming.ingest import NewPairs, TransactionIngest, UserVectorUpdates
@@ -155,10 +156,10 @@ def test_a_half_published_model_is_never_served(spark, tmp_path):
     try:
         shutil.copytree(tmp_path / "models/version=0/users", tmp_path / "models/version=1/users")
         mailbox.deliver([(1, None, "7"), (2, None, "x")])
-        query.processAllAvailable()
+        drain(query)
         registry.publish(model(3.0))
         mailbox.deliver([(3, None, "7"), (4, None, "8")])
-        query.processAllAvailable()
+        drain(query)
     finally:
         query.stop()
     assert rows_of(server.result()) == [
