@@ -1,5 +1,7 @@
 """Serving jobs: ranked items for a stream of user ids, or for everyone ahead of time."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,6 +13,9 @@ from basketloom.sources.lines import read_lines
 from basketloom.sources.requests import RequestSource
 from basketloom.streaming.serving import RecommendationServer
 
+_SOCKET_INTERVAL = "1 second"
+_log = logging.getLogger(__name__)
+
 
 def start_serving(
     spark: SparkSession,
@@ -30,14 +35,18 @@ def start_serving(
     A factor input is a folder of text or a table of (line_id, line); its malformed lines are
     quarantined under the output path. Malformed requests and unknown users get no answer, and in
     strict mode a malformed request stops the job. Started again with the same output path, the job
-    goes on where it stopped. Without an `interval` it ends once it has caught up.
+    goes on where it stopped. Without an `interval`, it ends once it has caught up with a folder.
     """
     require(requests=requests, user_factors=user_factors, item_factors=item_factors, output_path=output_path)
 
     def load(side: str, source: str | DataFrame) -> DataFrame:
         lines = read_lines(spark, source) if isinstance(source, str) else source
-        return materialize(load_factors(lines, f"{output_path}/quarantine/{side}", rank))
+        vectors = materialize(load_factors(lines, f"{output_path}/quarantine/{side}", rank))
+        if vectors.isEmpty():
+            _log.warning("the factors of the %s hold no vector of rank %d, so nothing can be recommended", side, rank)
+        return vectors
 
+    interval = interval or (_SOCKET_INTERVAL if requests.is_socket else None)
     recommender = Recommender(FactorModel(load("users", user_factors), load("items", item_factors)), k)
     return RecommendationServer(spark, output_path, interval).start(requests.open(spark), recommender, strict, echo)
 

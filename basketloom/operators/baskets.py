@@ -71,6 +71,23 @@ def bought_together(receipts: DataFrame, min_baskets: int = 3) -> DataFrame:
     )
 
 
+def _mine(baskets: DataFrame, needed: int) -> DataFrame:
+    """(items, freq) for the sets of two or more `members` that `needed` baskets hold.
+
+    Only items of a frequent pair can be in such a set. They are few, at most the number of entries
+    divided by `needed`, and dropping all others keeps the trees that FPGrowth builds in memory small.
+    """
+    pairs = cooccurrence.within_lists(baskets).where(f"together >= {needed}")
+    paired = [row.item for row in pairs.selectExpr("explode(array(low, high)) AS item").distinct().collect()]
+    trimmed = baskets.select(F.filter("members", lambda item: item.isin(paired)).alias("items"))
+    trimmed = materialize(trimmed.where("size(items) > 1"))
+    if not paired:
+        return trimmed.selectExpr("items", "0L AS freq")
+    # FPGrowth turns the share back into a count; half a basket of slack keeps that count exact.
+    model = FPGrowth(minSupport=(needed - 0.5) / trimmed.count()).fit(trimmed)
+    return model.freqItemsets.where("size(items) > 1")
+
+
 def frequent_itemsets(receipts: DataFrame, catalogue: DataFrame, one_in: int = 1000, min_baskets: int = 5) -> DataFrame:
     """Sets of two or more catalogue items found in one of `one_in` baskets, and in `min_baskets` or more.
 
@@ -78,13 +95,7 @@ def frequent_itemsets(receipts: DataFrame, catalogue: DataFrame, one_in: int = 1
     """
     baskets = materialize(_encoded_baskets(receipts, matrix.catalogue_dictionary(catalogue)))
     total = baskets.count()
-    needed = max(min_baskets, math.ceil(total / one_in))
-    if needed > total:
-        found = baskets.limit(0).selectExpr("members AS items", "0L AS freq")
-    else:
-        # FPGrowth turns the share back into a count; half a basket of slack keeps that count exact.
-        found = FPGrowth(itemsCol="members", minSupport=(needed - 0.5) / total).fit(baskets).freqItemsets
-    return found.where("size(items) > 1").selectExpr(
+    return _mine(baskets, max(min_baskets, math.ceil(total / one_in))).selectExpr(
         "array_join(sort_array(items), ',') AS itemset",
         "size(items) AS size",
         "freq AS baskets",

@@ -15,6 +15,7 @@ from basketloom.sources.folders import RollingTable, materialize, materialized
 
 # A node with at most this many pairs to spare is fragile. The margin affects only the number of passes.
 _FRAGILE_MARGIN = 16
+_PAIRS_PER_SLICE = 400_000
 
 _SIDES = {"user": ("customer_id", "customer_degree"), "item": ("item_id", "item_degree")}
 
@@ -41,6 +42,14 @@ def _doomed(min_degree: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
             yield pa.record_batch({"side": pa.repeat(side, len(weak)), "id": weak})
 
 
+def _cascades(pairs: DataFrame, degrees: DataFrame, min_degree: int) -> DataFrame:
+    """(side, id) of nodes that are sure to go. Slices are kept few and full, as a cascade stops at their edges."""
+    fragile = degrees.where(f"degree <= {min_degree + _FRAGILE_MARGIN}")
+    at_most = fragile.groupBy("side").sum("degree").toDF("side", "n").selectExpr("min(n)").first()[0]
+    slices = _with_degrees(pairs, fragile).repartitionByRange(1 + at_most // _PAIRS_PER_SLICE, "item_id")
+    return slices.mapInArrow(partial(_doomed, min_degree), "side string, id bigint")
+
+
 def dense_core(pairs: DataFrame, min_degree: int = 3) -> DataFrame:
     """The largest set of distinct pairs in which every customer and item has `min_degree` pairs or more.
 
@@ -54,9 +63,7 @@ def dense_core(pairs: DataFrame, min_degree: int = 3) -> DataFrame:
         weak = degrees.where(f"degree < {min_degree}").drop("degree")
         if weak.isEmpty():
             return _with_degrees(pairs, degrees)
-        fragile = _with_degrees(pairs, degrees.where(f"degree <= {min_degree + _FRAGILE_MARGIN}"))
-        cascade = fragile.repartition("item_id").mapInArrow(partial(_doomed, min_degree), weak.schema)
-        with materialized(weak.union(cascade)) as removed:
+        with materialized(weak.union(_cascades(pairs, degrees, min_degree))) as removed:
             for side, (key, _) in _SIDES.items():
                 pairs = lookup(pairs, removed.where(f"side = '{side}'").select("id").toDF(key), key, "left_anti")
             pairs = stored_pairs.advance(pairs)

@@ -39,7 +39,7 @@ def dense_ids(frame: DataFrame, key: str, id_column: str, first_id: int = 0) ->
     The ids depend only on the set of keys. Keys are numbered within hash buckets, and only the
     4,096 bucket sizes meet in one task to become offsets.
     """
-    bucketed = frame.withColumn("_bucket", F.expr(f"pmod(xxhash64({key}), {_ID_BUCKETS})"))
+    bucketed = frame.withColumn("_bucket", F.expr(f"xxhash64({key}) & {_ID_BUCKETS - 1}"))
     offsets = (
         bucketed.groupBy("_bucket")
         .count()

@@ -8,7 +8,6 @@ from basketloom.operators import approximate, matrix, scoring
 from basketloom.operators.ranking import top_k
 from basketloom.operators.skew import lookup
 from basketloom.sources.factors import FactorModel
-from basketloom.sources.folders import materialize
 
 DEFAULT_K = 10
 
@@ -61,18 +60,14 @@ class Recommender:
 def with_fallback(requests: DataFrame, model: FactorModel, pairs: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """Answer every request; `source` tells whether from the 'model' or with the most 'popular' items."""
     best_sellers = matrix.buyers_per_item(pairs).orderBy(F.desc("buyers"), "item_id").take(k)
-    popular_ids = ", ".join(f"{row.item_id}L" for row in best_sellers)
-    popular_scores = ", ".join(f"{row.buyers}D" for row in best_sellers)
-
-    asking = requests.selectExpr("user_id AS id").distinct()
-    known = materialize(model.users.join(asking, "id", "left_semi"))
-    lists = Recommender(FactorModel(known, model.items), k).lists()
-    modelled = known.selectExpr("id AS user_id", "'model' AS source").join(lists, "user_id", "left")
-    return lookup(requests, modelled, "user_id", "left").selectExpr(
+    popular_ids = F.lit([row.item_id for row in best_sellers]).cast("array<bigint>")
+    popular_scores = F.lit([row.buyers for row in best_sellers]).cast("array<double>")
+    answers = Recommender(model, k).answer(requests, keep_unknown=True)
+    return answers.select(
         *requests.columns,
-        "coalesce(source, 'popular') AS source",
-        f"IF(source IS NULL, array({popular_ids}), item_ids) AS item_ids",
-        f"IF(source IS NULL, array({popular_scores}), scores) AS scores",
+        F.expr("IF(item_ids IS NULL, 'popular', 'model') AS source"),
+        F.coalesce("item_ids", popular_ids).alias("item_ids"),
+        F.coalesce("scores", popular_scores).alias("scores"),
     )
 
 
@@ -118,7 +113,6 @@ def merge_candidates(candidate_lists: DataFrame, k: int = DEFAULT_K) -> DataFram
 
     An item that two shards list may take two ranks.
     """
-    best = ranked_lists.best_entries(ranked_lists.entries_of("item_ids", "scores"), k)
-    lists = candidate_lists.select("request_id", "shard", best.alias("entries")).distinct()
-    entries = lists.selectExpr("request_id", "inline(entries)").selectExpr("request_id", "item_id", "-cost AS score")
-    return top_k(entries, ["request_id"], k)
+    lists = candidate_lists.select("request_id", "shard", "item_ids", "scores").distinct()
+    entries = lists.select("request_id", F.inline(ranked_lists.entries_of("item_ids", "scores")))
+    return top_k(entries.withColumn("score", -entries.cost), ["request_id"], k)

@@ -85,42 +85,50 @@ COSINE = Metric(unit_length, _cosine)
 NEARNESS = Metric(_on_sphere, _negated_km)
 
 
+def _shortlist(rough: np.ndarray, slack: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The (rows, columns) of the finite scores that may be among their row's best `k`, in row order."""
+    kth = max(0, rough.shape[1] - k)
+    cutoff = np.maximum(np.partition(rough, kth, axis=1)[:, kth] - slack, np.finfo(float).min)
+    return np.divmod(np.flatnonzero(rough >= cutoff[:, None]), rough.shape[1])
+
+
+def _as_table(queries: pa.Table, lengths: np.ndarray, match_ids: np.ndarray, scores: np.ndarray) -> pa.Table:
+    lists = {"match_ids": as_lists(match_ids, lengths), "scores": as_lists(scores, lengths)}
+    return pa.table({"id": queries["id"], **lists})
+
+
 def _best_targets(queries: pa.Table, targets: pa.Table, k: int, metric: Metric) -> pa.Table:
+    if not targets.num_rows:
+        return _as_table(queries, np.zeros(queries.num_rows), np.empty(0, np.int64), np.empty(0))
     targets = targets.sort_by("id")
     target_ids = targets["id"].to_numpy()
     left, right = as_matrix(queries["features"]), as_matrix(targets["features"])
     rough_left, rough_right = metric.embed(left), np.ascontiguousarray(metric.embed(right).T)
     slack = _PRODUCT_TOLERANCE * np.abs(rough_left).sum(axis=1) * np.abs(rough_right).max()
-    k = min(k, len(right))
 
-    lengths, columns, scores = [], [], []
+    found = []
     step = max(_MIN_BLOCK_ROWS, _SCORES_PER_BLOCK // len(right))
-    for start in range(0, len(left), step):
-        block = slice(start, start + step)
+    for block in (slice(start, start + step) for start in range(0, len(left), step)):
         rough = rough_left[block] @ rough_right
+        # For a zero vector all targets tie, so their order by id is already the answer.
+        rough[~rough_left[block].any(axis=1)] = -np.arange(len(right))
         if "excluded" in queries.column_names:
             barred = queries["excluded"][block]
             barred_rows = np.repeat(np.arange(len(rough)), list_lengths(barred))
             rough[barred_rows, np.searchsorted(target_ids, flat_values(barred))] = -np.inf
-        cutoff = np.maximum(np.partition(rough, -k, axis=1)[:, -k] - slack[block], np.finfo(float).min)
-        row, column = np.divmod(np.flatnonzero(rough >= cutoff[:, None]), len(right))
+        row, column = _shortlist(rough, slack[block], k)
 
+        # The sort is stable, so equal scores stay in the order of their ids.
         score = metric.exact(left[block][row], right[column])
         shortlisted = np.bincount(row, minlength=len(rough))
         winners = np.lexsort((-score, row))[positions_within(shortlisted) < k]
-        lengths.append(np.minimum(shortlisted, k))
-        columns.append(column[winners])
-        scores.append(score[winners])
-
-    lengths, columns, scores = map(np.concatenate, (lengths, columns, scores))
-    return pa.table(
-        {"id": queries["id"], "match_ids": as_lists(target_ids[columns], lengths), "scores": as_lists(scores, lengths)}
-    )
+        found.append((np.minimum(shortlisted, k), target_ids[column[winners]], score[winners]))
+    return _as_table(queries, *map(np.concatenate, zip(*found)))
 
 
 def score_tile(queries: pa.Table, targets: pa.Table, k: int, metric: Metric = DOT_PRODUCT) -> pa.Table:
     """Within a task, the best targets of one block of queries."""
-    if not queries.num_rows or not targets.num_rows:
+    if not queries.num_rows:
         return pa.table({})
     if "section" not in targets.column_names:
         return _best_targets(queries, targets, k, metric)
@@ -128,7 +136,7 @@ def score_tile(queries: pa.Table, targets: pa.Table, k: int, metric: Metric = DO
     for section in pc.unique(targets["section"]):
         best = _best_targets(queries, targets.filter(pc.field("section") == section), k, metric)
         lists.append(best.append_column("section", pa.repeat(section, best.num_rows)))
-    return pa.concat_tables(lists)
+    return pa.concat_tables(lists) if lists else pa.table({})
 
 
 def _sections(targets: DataFrame) -> list[str]:

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 
 # Stored bytes of JSON lines that keep a parsing task busy for about a tenth of a second.
 _SHORT_TASK_BYTES = 256 << 10
-# Spark cuts files into splits of at least 4 MB, so with less than this per core most cores idle.
-_BUSY_CORE_BYTES = 2 << 20
+# Spark cuts files into splits of at least 4 MB, so with less than this per core some cores idle.
+_BUSY_CORE_BYTES = 4 << 20
 
 
 def estimated_bytes(frame: DataFrame) -> int:

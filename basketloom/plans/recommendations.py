@@ -50,9 +50,10 @@ def recommend_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 RECOMMEND_BATCH_SQL = f"""
-WITH {REQUESTS}, {SCORES}
-SELECT request_id, sent_at, user_id, list(item_id ORDER BY rank) AS item_ids, list(score ORDER BY rank) AS scores
-FROM requests JOIN top_ten USING (user_id) GROUP BY ALL
+WITH {REQUESTS}, {SCORES},
+lists AS (SELECT user_id, list(item_id ORDER BY rank) AS ids, list(score ORDER BY rank) AS dots FROM top_ten GROUP BY 1)
+SELECT request_id, sent_at, user_id, coalesce(ids, []) AS item_ids, coalesce(dots, []) AS scores
+FROM requests JOIN users ON user_id = id LEFT JOIN lists USING (user_id)
 """
 
 

@@ -29,10 +29,15 @@ class RequestSource:
     file_format: str = "text"
     files_per_batch: int | None = None
 
+    @property
+    def is_socket(self) -> bool:
+        """Whether the location is a socket rather than a folder."""
+        return self.location.startswith("socket://")
+
     def open(self, spark: SparkSession) -> DataFrame:
         """The requests as a stream. Sockets and text give only the column `line`."""
-        address = urlsplit(self.location)
-        if address.scheme == "socket":
+        if self.is_socket:
+            address = urlsplit(self.location)
             return spark.readStream.load(format="socket", host=address.hostname, port=address.port).toDF("line")
         reader = spark.readStream
         if self.files_per_batch:

@@ -1,13 +1,13 @@
 """The Spark session and the folders of tables that the tests share."""
 
 import os
-from contextlib import contextmanager, nullcontext
+from contextlib import nullcontext
 
 import pytest
 
-from basketloom.operators import cooccurrence, copurchase, factorization, scoring, skew
 from basketloom.session import build_session
 from tests import made_up
+from tests.limits import lowered_size_limits
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +15,9 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "2",
         "spark.ui.showConsoleProgress": "false",
+        # Keeps generated code for reuse; the tests run thousands of small, similar plans.
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.artifact.isolation.enabled": "false",
         # Far from UTC and with summer time, so that any dependence on the zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
@@ -41,23 +44,6 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@contextmanager
-def lowered_size_limits(spark):
-    """Make small tables take the paths that are meant for huge ones."""
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(skew, "ROWS_PER_TASK", 10)
-        patch.setattr(scoring, "MAX_BROADCAST_VECTORS", 3)
-        patch.setattr(scoring, "TILE_VECTORS", 12)
-        patch.setattr(factorization, "MAX_MOMENT_VALUES", 1)
-        patch.setattr(cooccurrence, "MEMBERS_PER_PART", 3)
-        patch.setattr(copurchase, "HUB_ITEMS", 12)
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-        try:
-            yield
-        finally:
-            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 @pytest.fixture(params=["small", "huge"])
 def at_any_size(request, spark):
     """Run a test once as it is and once with `lowered_size_limits`."""

@@ -8,7 +8,7 @@ import pytest
 
 from basketloom.plans import named_queries
 from tests.comparing import assert_same_rows, run_sql
-from tests.conftest import lowered_size_limits
+from tests.limits import lowered_size_limits
 
 QUERIES = named_queries()
 STATEMENTS = {

@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.operators import ranking, skew
+from basketloom.operators import matrix, ranking, skew
 from basketloom.plans import archive, customers, feed, stores
+from basketloom.sources.tables import Tables
 from tests.comparing import assert_same_rows, rows_of
-from tests.conftest import lowered_size_limits
+from tests.limits import lowered_size_limits
 
 
 def plan_of(frame: DataFrame) -> str:
@@ -46,6 +47,12 @@ def test_dense_ids_depend_only_on_the_set_of_keys(spark):
     assert rows_of(ranking.dense_ids(keys.orderBy(F.desc("key")).repartition(7), "key", "n", first_id=5)) == numbered
 
 
+def test_dense_ids_compute_their_input_once(spark, sample_dir):
+    dictionary = matrix.product_dictionary(Tables(spark, sample_dir)["receipts"])
+    dictionary.collect()
+    assert "ReusedExchange" in plan_of(dictionary)
+
+
 def test_ranks_span_value_ranges_and_share_ties(spark):
     amounts = spark.range(500).selectExpr("id", "IF(id < 200, 0, (id DIV 3) * 10000) AS amount")
     expected = amounts.selectExpr("*", "bigint(rank() OVER (ORDER BY amount DESC)) AS place")
