@@ -7,4 +7,5 @@ from pyspark import cloudpickle
 __version__ = "0.1.0"
 
 # The few NumPy routines travel with their tasks, so executors need no copy of this package.
+# Task code should import the functions that it calls by name; naming a module would ship all of it.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

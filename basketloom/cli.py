@@ -7,11 +7,10 @@ from dataclasses import fields
 from pyspark.sql import SparkSession
 
 from basketloom.jobs import chain, etl, produce, serve, train
-from basketloom.operators.least_squares import RANKING_SETTINGS, ModelSettings
+from basketloom.model import DEFAULT_RANK, RANKING_SETTINGS, ModelSettings
 from basketloom.operators.recommend import DEFAULT_K
 from basketloom.plans import named_queries
 from basketloom.session import build_session
-from basketloom.sources.factors import DEFAULT_RANK
 from basketloom.sources.requests import RequestSource
 from basketloom.sources.tables import Tables
 

@@ -4,9 +4,12 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -75,17 +78,22 @@ def materialize(frame: DataFrame) -> DataFrame:
 
     Unlike a cache, the copy survives lost executors and tells the planner its true size.
     """
-    return save_table(frame, scratch_folder(frame.sparkSession, "table"))
+    folder = scratch_folder(frame.sparkSession, "table")
+    _temporary_folders.get([]).append(folder)
+    return save_table(frame, folder)
 
 
 @contextmanager
-def materialized(frame: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, but the copy is removed when the block ends."""
-    folder = scratch_folder(frame.sparkSession, "step")
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove what this thread materialised in it. Long-running jobs need this."""
+    made: list[str] = []
+    outer = _temporary_folders.set(made)
     try:
-        yield save_table(frame, folder)
+        yield
     finally:
-        _discard_scratch(frame.sparkSession, folder)
+        _temporary_folders.reset(outer)
+        for folder in made:
+            _discard_scratch(spark, folder)
 
 
 class RollingTable:

@@ -5,13 +5,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketloom import folders
 from basketloom.jobs.etl import EtlOutput, run_pair_export
 from basketloom.jobs.parameters import require
 from basketloom.jobs.train import run_training
-from basketloom.operators.least_squares import RANKING_SETTINGS, ModelSettings
+from basketloom.model import RANKING_SETTINGS, FactorModel, ModelSettings
 from basketloom.operators.recommend import DEFAULT_K, Recommender
-from basketloom.sources import folders
-from basketloom.sources.factors import FactorModel, read_model
+from basketloom.sources.factors import read_model
 from basketloom.sources.requests import RequestSource
 from basketloom.streaming.serving import DescriptorServer
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from basketloom import schemas
+from basketloom.folders import save_table
 from basketloom.jobs.parameters import require
 from basketloom.operators import matrix, stores
 from basketloom.operators.skew import lookup
 from basketloom.sources.feed import load_feed
-from basketloom.sources.folders import save_table
 from basketloom.sources.lines import read_lines
 from basketloom.sources.pairs import read_pairs, write_pairs
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketloom.sources.folders import full_path
+from basketloom.folders import full_path
 
 
 def require(**parameters: object) -> None:

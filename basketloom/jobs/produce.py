@@ -4,10 +4,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from basketloom.folders import materialize, save_table
 from basketloom.jobs.parameters import keep_apart, require
 from basketloom.operators import quality, synthesis, transactions
 from basketloom.sources.feed import write_transactions
-from basketloom.sources.folders import materialize, save_table
 
 
 @dataclass(frozen=True)

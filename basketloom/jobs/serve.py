@@ -5,10 +5,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from basketloom.folders import materialize, save_table
 from basketloom.jobs.parameters import keep_apart, require
+from basketloom.model import DEFAULT_RANK, FactorModel
 from basketloom.operators.recommend import DEFAULT_K, Recommender, ranked_items
-from basketloom.sources.factors import DEFAULT_RANK, FactorModel, load_factors
-from basketloom.sources.folders import materialize, save_table
+from basketloom.sources.factors import load_factors
 from basketloom.sources.lines import read_lines
 from basketloom.sources.requests import RequestSource
 from basketloom.streaming.serving import RecommendationServer

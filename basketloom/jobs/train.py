@@ -10,18 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from basketloom.jobs.parameters import keep_apart, require
+from basketloom.model import DEFAULT_RANK, RANKING_SETTINGS, FactorModel, ModelSettings
 from basketloom.operators import factorization, least_squares, matrix
 from basketloom.operators.evaluation import HoldOut
-from basketloom.operators.least_squares import RANKING_SETTINGS, ModelSettings
-from basketloom.sources.factors import (
-    DEFAULT_RANK,
-    FactorModel,
-    load_factors,
-    read_factors,
-    save_model,
-    write_factors,
-    write_model,
-)
+from basketloom.sources.factors import load_factors, read_factors, save_model, write_factors, write_model
 from basketloom.sources.pairs import load_pairs
 
 

@@ -7,12 +7,12 @@ input, a stopped run leaves that version readable, and repeating a run changes n
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketloom.folders import materialize, save_table
 from basketloom.operators import matrix, merges, stores
 from basketloom.operators.skew import lookup
 from basketloom.operators.transactions import purchases
 from basketloom.schemas import TRANSACTION_KEY
 from basketloom.sources.feed import load_feed
-from basketloom.sources.folders import materialize, save_table
 from basketloom.sources.lines import quarantine
 from basketloom.sources.pairs import parse_pairs, write_pairs
 from basketloom.sources.versions import Versions

@@ -11,22 +11,34 @@ affordable depth does, the search is done exactly.
 
 import math
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom import schemas
+from basketloom.folders import materialize
 from basketloom.functions import vectors
-from basketloom.operators import scoring
+from basketloom.functions.draws import draw_below
 from basketloom.operators.arrays import as_matrix, as_vectors, flat_values, gathered
 from basketloom.operators.ranking import top_per_group
-from basketloom.sources.folders import materialize
+from basketloom.operators.scoring import (
+    COSINE,
+    LISTS,
+    MAX_BROADCAST_VECTORS,
+    Scorer,
+    score_tile,
+    top_for_few,
+    top_within_cells,
+    unit_length,
+)
 
 DEFAULT_RECALL = 0.96
 
+# With this many trial queries, the measured recall is within about 0.01 of the true one.
 _TRIAL_QUERIES = 500
 _TASTE_PIVOTS = 200
 _MAX_SHORTLIST = 1_000
@@ -34,6 +46,13 @@ _MAX_CELLS_PER_TARGET = 256
 _SCORES_PER_BLOCK = 1 << 18
 
 
+class _Index(NamedTuple):
+    """Unit-length pivots and, for each, the ids of the items that its cell is scored against."""
+
+    pivots: np.ndarray
+    shortlists: np.ndarray
+
+
 def _sample(rows: DataFrame, count: int, purpose: str) -> pa.Table:
     return rows.orderBy(F.xxhash64(F.lit(purpose), "id"), "id").limit(count).select("id", "features").toArrow()
 
@@ -56,43 +75,46 @@ def _depth_for(recall: float, offered: np.ndarray, wanted: np.ndarray) -> int |
     return int(places[needed - 1]) + 1 if needed <= len(places) else None
 
 
+def _shortlists(exact: Scorer, spark: SparkSession, sample: pa.Table, k: int, recall: float) -> _Index | None:
+    """Take the first users of a sample as pivots, and cut their rankings to the depth that the others need."""
+    cells = min(_TASTE_PIVOTS, sample.num_rows // 2)
+    if not cells or k > _MAX_SHORTLIST:
+        return None
+    pivots = unit_length(as_matrix(sample["features"][:cells]))
+    numbered = spark.createDataFrame(sample.set_column(0, "id", [range(sample.num_rows)]))
+    rankings = flat_values(exact.top(numbered, _MAX_SHORTLIST).toArrow().sort_by("id")["match_ids"])
+    of_pivots, of_trials = np.split(rankings.reshape(sample.num_rows, -1), [cells])
+
+    truth = of_trials[:, :k]
+    homes = _nearest_cells(sample.slice(cells), pivots, 1).repeat(truth.shape[1])
+    depth = _depth_for(recall, of_pivots[homes], truth.ravel())
+    return _Index(pivots, of_pivots[:, : max(k, depth)]) if depth else None
+
+
 def top_items(users: DataFrame, items: DataFrame, k: int = 10, recall: float = DEFAULT_RECALL) -> DataFrame:
     """Near-best lists by dot product. A cell's candidates are the items that its pivot scores highest.
 
     However large the catalogue, the shortlists hold at most 200 x 1,000 items. They are broadcast,
     and the users are scored without a shuffle.
     """
-    spark, users, exact = users.sparkSession, materialize(users), scoring.Scorer(items)
+    spark, users, exact = users.sparkSession, materialize(users), Scorer(items)
     sample = _sample(users.where(vectors.has_direction("features")), _TASTE_PIVOTS + _TRIAL_QUERIES, "pivot")
-    cells = min(_TASTE_PIVOTS, sample.num_rows // 2)
-    if not cells or k > _MAX_SHORTLIST:
+    index = _shortlists(exact, spark, sample, k, recall)
+    if index is None:
         return exact.top(users, k)
 
-    pivots = scoring.unit_length(as_matrix(sample["features"][:cells]))
-    numbered = spark.createDataFrame(sample.set_column(0, "id", [range(sample.num_rows)]))
-    rankings = flat_values(exact.top(numbered, _MAX_SHORTLIST).toArrow().sort_by("id")["match_ids"])
-    of_pivots, of_trials = np.split(rankings.reshape(sample.num_rows, -1), [cells])
-    truth = of_trials[:, :k]
-    trial_cells = _nearest_cells(sample.slice(cells), pivots, 1).repeat(truth.shape[1])
-    depth = _depth_for(recall, of_pivots[trial_cells], truth.ravel())
-    if depth is None:
-        return exact.top(users, k)
-
-    listed_ids, shortlists = np.unique(of_pivots[:, : max(k, depth)], return_inverse=True)
+    listed_ids, places = np.unique(index.shortlists, return_inverse=True)
     listed = items.join(spark.createDataFrame(pa.table({"id": listed_ids})), "id").toArrow().sort_by("id")
-    shared = spark.sparkContext.broadcast((listed, shortlists.reshape(cells, -1)))
+    shared = spark.sparkContext.broadcast((index.pivots, [listed.take(rows) for rows in places]))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        candidates, rows_of_cell = shared.value
+        pivots, candidates = shared.value
         for queries in gathered(batches):
             homes = _nearest_cells(queries, pivots, 1).ravel()
-            lists = [
-                scoring.score_tile(queries.filter(homes == cell), candidates.take(rows_of_cell[cell]), k)
-                for cell in np.unique(homes)
-            ]
+            lists = [score_tile(queries.filter(homes == cell), candidates[cell], k) for cell in set(homes)]
             yield from pa.concat_tables(lists).combine_chunks().to_batches()
 
-    return users.mapInArrow(score, scoring.LISTS)
+    return users.mapInArrow(score, LISTS)
 
 
 def _in_cells(rows: DataFrame, pivots: Broadcast, count: int) -> DataFrame:
@@ -109,6 +131,19 @@ def _per_cell(rows: DataFrame) -> DataFrame:
     return materialize(rows).selectExpr("id", "features", "explode(cells) AS cell")
 
 
+def _cells_needed(trials: pa.Table, targets: DataFrame, pivots: np.ndarray, k: int, recall: float) -> int | None:
+    """In how many of its nearest cells a target must stand for the trials to find their true neighbours."""
+    trials = trials.sort_by("id")
+    neighbours = (
+        top_for_few(targets.sparkSession.createDataFrame(trials), targets, k, COSINE)
+        .selectExpr("id AS trial", "explode(array_remove(match_ids, id)) AS id")
+        .join(targets, "id")
+        .toArrow()
+    )
+    homes = _nearest_cells(trials, pivots, 1).ravel()[np.searchsorted(trials["id"], neighbours["trial"])]
+    return _depth_for(recall, _nearest_cells(neighbours, pivots, _MAX_CELLS_PER_TARGET), homes)
+
+
 def top_neighbours(rows: DataFrame, k: int = 10, recall: float = DEFAULT_RECALL) -> DataFrame:
     """Near-best lists by cosine within one table of non-zero vectors. A vector may list itself.
 
@@ -119,28 +154,23 @@ def top_neighbours(rows: DataFrame, k: int = 10, recall: float = DEFAULT_RECALL)
     # Vectors that point the same way tie for everyone, so only their k lowest ids can be listed.
     keyed = rows.withColumn("direction", vectors.direction_key("features"))
     eligible = materialize(top_per_group(keyed, ["direction"], ["id"], k).drop("direction"))
-    targets = eligible.drop("rank")
-    cells = min(scoring.MAX_BROADCAST_VECTORS, 2 * math.isqrt(targets.count()))
+    targets, directions = eligible.drop("rank"), eligible.where("rank = 1")
+    count = directions.count()
+    cells = min(MAX_BROADCAST_VECTORS, 2 * math.isqrt(count))
     if cells <= k:
-        return scoring.Scorer(targets, scoring.COSINE).top(rows, k)
+        return Scorer(targets, COSINE).top(rows, k)
 
-    pivots = scoring.unit_length(as_matrix(_sample(eligible.where("rank = 1"), cells, "pivot")["features"]))
-    sample = _sample(rows, max(k, _TRIAL_QUERIES), "trial")
-    trials = sample.sort_by("id")
-    truth = (
-        scoring.top_for_few(spark.createDataFrame(trials), targets, k, scoring.COSINE)
-        .selectExpr("id AS trial", "explode(array_remove(match_ids, id)) AS id")
-        .join(targets, "id")
-        .toArrow()
-    )
-    homes = _nearest_cells(trials, pivots, 1).ravel()[np.searchsorted(trials["id"], truth["trial"])]
-    depth = _depth_for(recall, _nearest_cells(truth, pivots, _MAX_CELLS_PER_TARGET), homes)
+    # Thinning first spares every task from offering a whole sample of its own.
+    contenders = directions.where(draw_below(count, 0, "contender", "id") < 4 * cells)
+    pivots = unit_length(as_matrix(_sample(contenders, cells, "pivot")["features"]))
+    trials = _sample(rows, max(k, _TRIAL_QUERIES), "trial")
+    depth = _cells_needed(trials, targets, pivots, k, recall)
     if depth is None:
-        return scoring.Scorer(targets, scoring.COSINE).top(rows, k)
+        return Scorer(targets, COSINE).top(rows, k)
 
     # The same k vectors stand in every cell, so that even a remote one fills its lists.
-    spares, shared = sample.slice(0, k), spark.sparkContext.broadcast(pivots)
+    spares, shared = trials.slice(0, k), spark.sparkContext.broadcast(pivots)
     everywhere = spark.createDataFrame(spares).selectExpr("*", f"sequence(0L, {len(pivots) - 1}) AS cells")
     nearby = _in_cells(targets.where(~F.col("id").isin(spares["id"].to_pylist())), shared, depth)
     candidates = _per_cell(nearby.unionByName(everywhere))
-    return scoring.top_within_cells(_per_cell(_in_cells(rows, shared, 1)), candidates, k, scoring.COSINE)
+    return top_within_cells(_per_cell(_in_cells(rows, shared, 1)), candidates, k, COSINE)

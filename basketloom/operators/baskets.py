@@ -6,12 +6,12 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketloom.folders import materialize
 from basketloom.functions import descriptors
 from basketloom.operators import cooccurrence, matrix
 from basketloom.operators.ranking import dense_ids
 from basketloom.operators.skew import lookup
 from basketloom.operators.transactions import purchases
-from basketloom.sources.folders import materialize
 
 
 def product_attributes(receipts: DataFrame) -> DataFrame:

@@ -12,10 +12,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketloom.folders import materialize
 from basketloom.operators.arrays import flat_values, gathered, list_lengths, positions_within
 from basketloom.operators.sizing import fully_partitioned
 from basketloom.operators.skew import lookup
-from basketloom.sources.folders import materialize
 
 # A group with more members than this is cut into parts that different tasks multiply.
 MEMBERS_PER_PART = 2_048

@@ -12,10 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketloom.folders import materialize
 from basketloom.operators import cooccurrence
 from basketloom.operators.ranking import top_k, top_per_group
 from basketloom.operators.skew import lookup, summarise_per_key
-from basketloom.sources.folders import materialize
 
 # The few customers with the most items are hubs, if they have more items than this.
 HUB_ITEMS = 1_024

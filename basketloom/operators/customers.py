@@ -7,12 +7,12 @@ stores before anything is ordered per customer, which bounds every window by the
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketloom.folders import materialize
 from basketloom.functions import dates, descriptors
 from basketloom.operators import scoring
 from basketloom.operators.ranking import descending_rank
 from basketloom.operators.skew import lookup
 from basketloom.operators.transactions import purchases
-from basketloom.sources.folders import materialize
 
 
 def _dated(receipts: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def profiles(shoppers: DataFrame, receipts: DataFrame) -> DataFrame:
         .select("customer_id", *figures)
         .fillna(0, ["transactions", "distinct_products", "spend_cents"])
     )
-    return descending_rank(materialize(everyone), "spend_cents", "spend_rank")
+    return descending_rank(everyone, "spend_cents", "spend_rank")
 
 
 def address_history(receipts: DataFrame) -> DataFrame:

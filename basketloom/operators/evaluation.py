@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
+from basketloom.folders import materialize
 from basketloom.functions import vectors
+from basketloom.model import FactorModel, ModelSettings
 from basketloom.operators import matrix
 from basketloom.operators.factorization import PurchaseMatrix
-from basketloom.operators.least_squares import ModelSettings
 from basketloom.operators.recommend import DEFAULT_K, Recommender, ranked_items
 from basketloom.operators.skew import lookup
-from basketloom.sources.factors import FactorModel
-from basketloom.sources.folders import materialize
 
 
 def score_pairs(pairs: DataFrame, model: FactorModel, rank: int | None = None) -> DataFrame:

@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketloom import schemas
+from basketloom.folders import RollingTable, materialize
 from basketloom.functions.draws import draw_fraction
+from basketloom.model import FactorModel, ModelSettings
 from basketloom.operators.arrays import as_matrix, as_vectors, flat_values, list_lengths
-from basketloom.operators.least_squares import ModelSettings, minimisers, solve_side
+from basketloom.operators.least_squares import minimisers, solve_side
 from basketloom.operators.sizing import collect_if_small
 from basketloom.operators.skew import lookup
-from basketloom.sources.factors import FactorModel
-from basketloom.sources.folders import RollingTable, materialize
 
 # The most numbers (64 MB) that the moments of all items may take in a task or in the application.
 MAX_MOMENT_VALUES = 1 << 23

@@ -8,10 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketloom.folders import RollingTable, materialize, temporary_tables
 from basketloom.operators import matrix
 from basketloom.operators.arrays import gathered
 from basketloom.operators.skew import lookup
-from basketloom.sources.folders import RollingTable, materialize, materialized
 
 # A node with at most this many pairs to spare is fragile. The margin affects only the number of passes.
 _FRAGILE_MARGIN = 16
@@ -63,7 +63,8 @@ def dense_core(pairs: DataFrame, min_degree: int = 3) -> DataFrame:
         weak = degrees.where(f"degree < {min_degree}").drop("degree")
         if weak.isEmpty():
             return _with_degrees(pairs, degrees)
-        with materialized(weak.union(_cascades(pairs, degrees, min_degree))) as removed:
+        with temporary_tables(pairs.sparkSession):
+            removed = materialize(weak.union(_cascades(pairs, degrees, min_degree)))
             for side, (key, _) in _SIDES.items():
                 pairs = lookup(pairs, removed.where(f"side = '{side}'").select("id").toDF(key), key, "left_anti")
             pairs = stored_pairs.advance(pairs)

@@ -6,7 +6,6 @@ count. Moments add up, so a key with a third of all pairs is summed by many task
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -14,37 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketloom import schemas
+from basketloom.folders import materialize
+from basketloom.model import ModelSettings
 from basketloom.operators.arrays import as_matrix, as_vectors
 from basketloom.operators.skew import lookup, summarise_per_key
-from basketloom.sources.folders import materialize
 
 
-@dataclass(frozen=True)
-class ModelSettings:
-    """What a factor model minimises, and how it is fitted.
-
-    Every pair costs `(1 - u.v)^2 + penalty * (|u|^2 + |v|^2)` and other cells are unknown (Zhou et
-    al., 2008). A constant fits such data, so this model ranks poorly. With `implicit`, a pair's
-    squared error weighs `1 + alpha`, and every other cell costs `(u.v)^2` (Hu, Koren and Volinsky, 2008).
-    """
-
-    rank: int = 10
-    iterations: int = 10
-    penalty: float = 0.9
-    implicit: bool = False
-    alpha: float = 40.0
-    seed: int = 42
-
-    def __post_init__(self):
-        if self.rank < 1 or self.iterations < 1 or not self.penalty > 0 or not self.alpha >= 0:
-            raise ValueError("rank, iterations and penalty must be positive, and alpha not negative")
-
-
-# Settings that give useful rankings on purchase data.
-RANKING_SETTINGS = ModelSettings(penalty=0.1, implicit=True)
-
-
-def sum_moments(features: str, rank: int) -> Column:
+def _sum_moments(features: str, rank: int) -> Column:
     """The aggregate `moments` of a vector column, as the upper triangle in row order."""
     terms = [f"{features}[{i}]" for i in range(rank)] + ["1D"]
     sums = [f"sum({terms[i]} * {terms[j]})" for i, j in zip(*np.triu_indices(rank + 1))]
@@ -58,11 +33,11 @@ def _unfolded(triangles: np.ndarray, rank: int) -> np.ndarray:
     return moments
 
 
-def background(fixed: DataFrame, settings: ModelSettings) -> np.ndarray | None:
+def _background(fixed: DataFrame, settings: ModelSettings) -> np.ndarray | None:
     """The `gram` matrix sum(v v') of a whole side, by which an implicit model prices its empty cells."""
     if not settings.implicit:
         return None
-    overall = fixed.agg(sum_moments("features", settings.rank)).first().moments
+    overall = fixed.agg(_sum_moments("features", settings.rank)).first().moments
     return _unfolded(np.array([overall], dtype=float), settings.rank)[0, :-1, :-1]
 
 
@@ -79,7 +54,7 @@ def minimisers(moments: np.ndarray, settings: ModelSettings, gram: np.ndarray |
         return (np.linalg.pinv(system, hermitian=True) @ target)[:, :, 0]
 
 
-def solve_moments(moments: DataFrame, settings: ModelSettings, gram: np.ndarray | None) -> DataFrame:
+def _solve_moments(moments: DataFrame, settings: ModelSettings, gram: np.ndarray | None) -> DataFrame:
     """Turn (id, moments) into (id, features, partners), the last being the number of vectors summed."""
 
     def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,9 +73,9 @@ def solve_side(pairs: DataFrame, side: str, fixed: DataFrame, settings: ModelSet
     """
     other = "item_id" if side == "customer_id" else "customer_id"
     partners = lookup(pairs, fixed.selectExpr(f"id AS {other}", "features"), other).select(side, "features")
-    aggregate = sum_moments("features", settings.rank)
+    aggregate = _sum_moments("features", settings.rank)
     moments = summarise_per_key(partners, side, lambda rows: rows.groupBy(side).agg(aggregate), census=pairs)
-    return solve_moments(moments.withColumnRenamed(side, "id"), settings, background(fixed, settings))
+    return _solve_moments(moments.withColumnRenamed(side, "id"), settings, _background(fixed, settings))
 
 
 def fold_in(pairs: DataFrame, users: DataFrame, items: DataFrame, settings: ModelSettings) -> DataFrame:

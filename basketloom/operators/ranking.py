@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketloom.folders import materialize
 from basketloom.operators.skew import lookup
 
 _ID_BUCKETS = 4096
-_VALUES_PER_RANGE = 65_536
+_VALUES_PER_BUCKET = 65_536
 
 
 def top_per_group(
@@ -33,20 +36,32 @@ def latest_per_key(frame: DataFrame, keys: Sequence[str], version: Sequence[str]
     return top_per_group(frame, keys, [F.desc(column) for column in version], 1, "_age").drop("_age")
 
 
+def _offsets(rows: DataFrame) -> DataFrame:
+    """For every `_bucket`, the number of rows in all lower ones. Only one count per bucket is collected."""
+    sizes = rows.groupBy("_bucket").count().toArrow().sort_by("_bucket")
+    before = pc.subtract(pc.cumulative_sum(sizes["count"]), sizes["count"])
+    return rows.sparkSession.createDataFrame(pa.table({"_bucket": sizes["_bucket"], "_offset": before}))
+
+
 def dense_ids(frame: DataFrame, key: str, id_column: str, first_id: int = 0) -> DataFrame:
     """Number the rows of a table with a unique `key` consecutively from `first_id`.
 
-    The ids depend only on the set of keys. Keys are numbered within hash buckets, and only the
-    4,096 bucket sizes meet in one task to become offsets.
+    The ids depend only on the set of keys, which are numbered within 4,096 hash buckets.
     """
-    bucketed = frame.withColumn("_bucket", F.expr(f"xxhash64({key}) & {_ID_BUCKETS - 1}"))
-    offsets = (
-        bucketed.groupBy("_bucket")
-        .count()
-        .selectExpr("_bucket", "sum(count) OVER (ORDER BY _bucket) - count AS _offset")
-    )
+    bucketed = materialize(frame).withColumn("_bucket", F.expr(f"pmod(xxhash64({key}), {_ID_BUCKETS})"))
     placed = bucketed.selectExpr("*", f"row_number() OVER (PARTITION BY _bucket ORDER BY {key}) - 1 AS _place")
-    return placed.join(F.broadcast(offsets), "_bucket").selectExpr(
+    return placed.join(F.broadcast(_offsets(bucketed)), "_bucket").selectExpr(
+        "* EXCEPT (_bucket, _offset, _place)", f"{first_id} + _offset + _place AS {id_column}"
+    )
+
+
+def arrival_numbers(frame: DataFrame, id_column: str, first_id: int = 0) -> DataFrame:
+    """Number rows consecutively in the order of a scan, which must give the same partitions every time."""
+    # The low 33 bits of this id count the rows of a partition.
+    placed = frame.selectExpr(
+        "*", "spark_partition_id() AS _bucket", f"monotonically_increasing_id() % {1 << 33} AS _place"
+    )
+    return placed.join(_offsets(placed), "_bucket").selectExpr(
         "* EXCEPT (_bucket, _offset, _place)", f"{first_id} + _offset + _place AS {id_column}"
     )
 
@@ -54,15 +69,12 @@ def dense_ids(frame: DataFrame, key: str, id_column: str, first_id: int = 0) ->
 def descending_rank(frame: DataFrame, amount: str, rank_column: str) -> DataFrame:
     """Add 1 plus the number of rows with a higher `amount`, which must be a non-negative integer.
 
-    Distinct amounts are ranked within ranges of 65,536 values. Only the totals of the occupied
-    ranges meet in one task, and their number grows at most with the square root of the column's sum.
+    Distinct amounts are ranked within buckets of 65,536 values. The number of occupied buckets
+    grows at most with the square root of the column's sum.
     """
-    amounts = frame.groupBy(amount).count().selectExpr("*", f"{amount} DIV {_VALUES_PER_RANGE} AS _range")
-    above = (
-        amounts.groupBy("_range")
-        .agg(F.expr("sum(count) AS count"))
-        .selectExpr("_range", "sum(count) OVER (ORDER BY _range DESC) - count AS _above")
-    )
-    within = f"sum(count) OVER (PARTITION BY _range ORDER BY {amount} DESC) - count"
-    ranks = amounts.join(above, "_range").selectExpr(amount, f"1 + _above + {within} AS {rank_column}")
+    frame = materialize(frame)
+    bucketed = frame.withColumn("_bucket", F.expr(f"-({amount} DIV {_VALUES_PER_BUCKET})"))
+    amounts = bucketed.groupBy("_bucket", amount).count().join(_offsets(bucketed), "_bucket")
+    within = f"sum(count) OVER (PARTITION BY _bucket ORDER BY {amount} DESC) - count"
+    ranks = materialize(amounts.selectExpr(amount, f"1 + _offset + {within} AS {rank_column}"))
     return lookup(frame, ranks, amount).select(*frame.columns, rank_column)

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.functions import descriptors, ranked_lists, vectors
+from basketloom.model import FactorModel
 from basketloom.operators import approximate, matrix, scoring
 from basketloom.operators.ranking import top_k
 from basketloom.operators.skew import lookup
-from basketloom.sources.factors import FactorModel
 
 DEFAULT_K = 10
 

@@ -18,10 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketloom.folders import materialize
 from basketloom.operators.arrays import as_lists, as_matrix, flat_values, gathered, list_lengths, positions_within
 from basketloom.operators.ranking import top_per_group
 from basketloom.operators.sizing import collect_if_small, fully_partitioned
-from basketloom.sources.folders import materialize
 
 # The most vectors that are broadcast, and the most that one side of a tile holds on average.
 MAX_BROADCAST_VECTORS = 200_000

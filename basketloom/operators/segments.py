@@ -5,8 +5,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketloom.folders import materialize
 from basketloom.functions import vectors
-from basketloom.sources.folders import materialize
 
 _MAX_ITERATIONS = 100
 # Fitting stops once no centre moves by more than this share of the vectors' spread.

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketloom.folders import materialize
 from basketloom.functions import dates, descriptors
 from basketloom.operators.ranking import top_per_group
 from basketloom.operators.skew import lookup
 from basketloom.operators.transactions import purchases
-from basketloom.sources.folders import materialize
 
 NO_CATEGORY = "(none)"
 

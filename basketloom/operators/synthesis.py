@@ -5,20 +5,19 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketloom.folders import materialize
 from basketloom.functions import descriptors
 from basketloom.functions.draws import draw_below, draw_fraction
 from basketloom.operators import transactions
 from basketloom.operators.ranking import dense_ids
 from basketloom.operators.sizing import spread
 from basketloom.schemas import TRANSACTION_KEY
-from basketloom.sources.folders import materialize
 
 MAX_BASKET_SIZE = 5
 
 
 def _numbered(choices: DataFrame, key: str) -> tuple[DataFrame, int]:
-    numbered = materialize(dense_ids(choices, key, "choice"))
-    return numbered, numbered.count()
+    return materialize(dense_ids(choices, key, "choice")), choices.count()
 
 
 def _visits(shoppers: DataFrame, seed: int, per_customer: int, after: float, before: float) -> DataFrame:

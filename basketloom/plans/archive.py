@@ -5,11 +5,11 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketloom.folders import scratch_folder
 from basketloom.functions import dates
 from basketloom.operators import quality, transactions
 from basketloom.plans.shared_sql import ITEM_IDS, USABLE, instant_of
 from basketloom.schemas import TRANSACTION_KEY
-from basketloom.sources.folders import scratch_folder
 from basketloom.sources.monthly import MonthlyArchive
 from basketloom.sources.tables import Tables
 

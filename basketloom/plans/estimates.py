@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketloom.folders import save_table, scratch_folder
 from basketloom.operators import recommend, sketches
-from basketloom.sources.folders import save_table, scratch_folder
 from basketloom.sources.tables import Tables
 from basketloom.streaming.sales import FrequentProducts
 

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketloom.folders import save_table, scratch_folder
 from basketloom.jobs import etl, produce
 from basketloom.operators.sizing import spread
 from basketloom.plans.shared_sql import DESCRIPTOR, FEED, instant_of
 from basketloom.sources import feed, lines
-from basketloom.sources.folders import save_table, scratch_folder
 from basketloom.sources.tables import Tables
 
 # Flat names for the fields of a location.

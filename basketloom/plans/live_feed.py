@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketloom.folders import scratch_folder
 from basketloom.plans.shared_sql import DAY, ENTRIES, FEED, MONTH_START
 from basketloom.schemas import TRANSACTION_KEY
 from basketloom.sources.factors import weight_rows
-from basketloom.sources.folders import scratch_folder
 from basketloom.sources.tables import Tables
 from basketloom.streaming.ingest import NewPairs, TransactionIngest, UserVectorUpdates
 from basketloom.streaming.sales import StoreLeaderboard, TrendingProducts

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketloom.folders import materialize, scratch_folder
 from basketloom.jobs.produce import RunWindow
 from basketloom.operators import copurchase, graph, matrix
 from basketloom.plans.shared_sql import ENTRIES, ITEM_IDS, PAIRS
-from basketloom.sources.folders import materialize, scratch_folder
 from basketloom.sources.pairs import load_pairs
 from basketloom.sources.tables import Tables
 

@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketloom.folders import scratch_folder
 from basketloom.jobs import train
+from basketloom.model import DEFAULT_RANK, RANKING_SETTINGS
 from basketloom.operators import evaluation, factorization, matrix, segments
-from basketloom.operators.least_squares import RANKING_SETTINGS
 from basketloom.plans.shared_sql import FEED, ITEM_IDS, ITEMS, PAIRS, SCORES, USERS, dot_of
 from basketloom.sources import factors, feed
-from basketloom.sources.factors import DEFAULT_RANK
-from basketloom.sources.folders import scratch_folder
 from basketloom.sources.tables import Tables
 
 

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketloom.folders import save_table, scratch_folder
 from basketloom.operators import baskets, matrix, transactions
 from basketloom.operators.sizing import spread
 from basketloom.plans.shared_sql import DESCRIPTOR, ENTRIES, ITEM_IDS
-from basketloom.sources.folders import save_table, scratch_folder
 from basketloom.sources.tables import Tables
 
 

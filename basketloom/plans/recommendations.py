@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketloom.folders import scratch_folder
 from basketloom.jobs.serve import run_precompute
 from basketloom.operators import recommend
 from basketloom.operators.recommend import Recommender, ranked_items
 from basketloom.plans.shared_sql import CANDIDATES, DESCRIPTOR, ITEMS, PAIRS, REQUESTS, SCORES, USERS, dot_of
-from basketloom.sources.folders import scratch_folder
 from basketloom.sources.requests import parse_requests
 from basketloom.sources.tables import Tables
 

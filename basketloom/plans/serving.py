@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketloom.folders import materialize, scratch_folder
 from basketloom.jobs import chain, serve
+from basketloom.model import RANKING_SETTINGS, FactorModel
 from basketloom.operators import factorization
-from basketloom.operators.least_squares import RANKING_SETTINGS
 from basketloom.operators.recommend import Recommender, ranked_items
 from basketloom.plans.shared_sql import CANDIDATES, FEED, ITEM_IDS, REQUESTS, SCORES, USERS, instant_of
-from basketloom.sources.factors import FactorModel
-from basketloom.sources.folders import materialize, scratch_folder
 from basketloom.sources.replay import fill_inbox, replay
 from basketloom.sources.requests import RequestSource
 from basketloom.sources.tables import Tables

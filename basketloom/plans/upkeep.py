@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketloom.folders import scratch_folder
 from basketloom.jobs import upkeep
 from basketloom.operators import matrix
 from basketloom.plans.shared_sql import FEED, ITEM_IDS, MONTH_START, PAIRS, USABLE
 from basketloom.schemas import TRANSACTION_KEY
-from basketloom.sources.folders import scratch_folder
 from basketloom.sources.tables import Tables
 
 

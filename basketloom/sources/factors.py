@@ -1,32 +1,16 @@
 """Factor vectors, as text lines `(id,f1,...,fn)`."""
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketloom.model import DEFAULT_RANK, FactorModel
 from basketloom.sources.lines import INTEGER, accepted, parsed_once, quarantine, read_lines, write_lines
 
-DEFAULT_RANK = 10
-
 _NUMBER = r"[+-]?[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 # Below this size, no dot product of two vectors can overflow.
 _WEIGHT_LIMIT = "1e100"
 
 
-class FactorModel(NamedTuple):
-    """The two sides of a model, each a table of (id, features)."""
-
-    users: DataFrame
-    items: DataFrame
-
-    def stacked(self) -> DataFrame:
-        """Both sides in one table of (side, id, features)."""
-        return self.users.selectExpr("'user' AS side", "id", "features").unionByName(
-            self.items.selectExpr("'item' AS side", "id", "features")
-        )
-
-
 def parse_factors(lines: DataFrame, rank: int = DEFAULT_RANK) -> DataFrame:
     """Add `id`, `features` and `reason` to lines that should hold an id and `rank` numbers."""
     shaped = F.col("line").rlike(rf"\A\( *{INTEGER} *(?:, *{_NUMBER} *){{{rank}}}+\)\z")

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom import schemas
+from basketloom.folders import materialize
 from basketloom.functions import dates, feed_checks
-from basketloom.sources.folders import materialize
 from basketloom.sources.lines import accepted, parsed_once, quarantine, read_lines
 
 # Where each column of a receipt lies in a parsed feed record.

@@ -5,9 +5,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketloom import schemas
+from basketloom import folders, schemas
 from basketloom.functions import dates
-from basketloom.sources import folders
 
 UNDATED = "unknown"
 

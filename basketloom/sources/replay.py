@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from basketloom.sources.folders import scratch_folder
+from basketloom.folders import scratch_folder
 
 DEFAULT_BATCHES = 3
 # A batch is only spread over several files once each would hold this many rows.

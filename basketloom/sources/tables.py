@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from basketloom import schemas
+from basketloom.folders import scratch_folder
+from basketloom.model import FactorModel
 from basketloom.operators.sizing import spread
-from basketloom.sources.factors import FactorModel, vectors_of
-from basketloom.sources.folders import scratch_folder
+from basketloom.sources.factors import vectors_of
 from basketloom.sources.lines import accepted, write_lines
 from basketloom.sources.pairs import parse_pairs
 from basketloom.sources.replay import replay

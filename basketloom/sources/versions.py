@@ -10,8 +10,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketloom import folders
 from basketloom.operators.ranking import latest_per_key
-from basketloom.sources import folders
 
 _MARKER = "_COMMITTED"
 

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from basketloom.folders import temporary_tables
 from basketloom.operators.arrays import gathered
 
 
@@ -47,9 +48,23 @@ class StreamJob(ABC):
             query.stop()
         return self.result()
 
-    def _launch(self, stream: DataFrame, mode: str, store: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    def _launch(
+        self,
+        stream: DataFrame,
+        mode: str,
+        store: Callable[[DataFrame, int], None],
+        prepare: Callable[[], None] | None = None,
+    ) -> StreamingQuery:
+        """Call `store` for every batch. Its scratch tables go when it returns; those of `prepare` stay."""
+
+        def run_batch(rows: DataFrame, batch: int) -> None:
+            if prepare:
+                prepare()
+            with temporary_tables(self.spark):
+                store(rows, batch)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode(mode).foreachBatch(store).trigger(**trigger)
+        writer = stream.writeStream.outputMode(mode).foreachBatch(run_batch).trigger(**trigger)
         return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
 

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from basketloom.folders import materialize
 from basketloom.functions import dates
 from basketloom.operators import attribution, matrix
 from basketloom.operators.recommend import Recommender
 from basketloom.operators.skew import lookup
 from basketloom.operators.transactions import purchases
 from basketloom.sources.feed import parse_transactions
-from basketloom.sources.folders import materialize, materialized
 from basketloom.sources.lines import accepted
 from basketloom.sources.requests import parse_requests
 from basketloom.sources.versions import BatchLog, UpsertTable
@@ -63,10 +63,9 @@ class Conversions(StreamJob):
         """Match requests with purchases up to `hours` later, whichever of the two arrives first."""
 
         def store(batch_events: DataFrame, batch: int) -> None:
-            with materialized(batch_events) as arrivals:
-                self._events.append(_recommended(arrivals, recommender), batch)
-            with materialized(self._events_around(batch, hours)) as nearby:
-                self._outcomes.upsert(attribution.conversions(nearby, hours), batch)
+            self._events.append(_recommended(materialize(batch_events), recommender), batch)
+            nearby = materialize(self._events_around(batch, hours))
+            self._outcomes.upsert(attribution.conversions(nearby, hours), batch)
 
         return self._launch(_both_streams(request_lines, feed_lines, catalogue), "append", store)
 

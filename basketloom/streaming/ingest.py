@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketloom import schemas
+from basketloom.folders import materialize
+from basketloom.model import ModelSettings
 from basketloom.operators import least_squares, matrix
-from basketloom.operators.least_squares import ModelSettings
 from basketloom.operators.skew import lookup
 from basketloom.operators.transactions import purchases
 from basketloom.sources.feed import parse_feed, parse_transactions, without_sound_text
-from basketloom.sources.folders import materialize, materialized
 from basketloom.sources.lines import accepted, rejected
 from basketloom.sources.versions import BatchLog, UpsertTable
 from basketloom.streaming.base import StreamJob, first_sightings
@@ -33,9 +33,9 @@ class TransactionIngest(StreamJob):
         """Ingest a stream of (line_id, line). The job holds no state outside its table."""
 
         def store(batch_lines: DataFrame, batch: int) -> None:
-            with materialized(batch_lines) as parsed:
-                self._receipts.upsert(accepted(parsed), batch)
-                self.quarantine.append(rejected(parsed), batch)
+            parsed = materialize(batch_lines)
+            self._receipts.upsert(accepted(parsed), batch)
+            self.quarantine.append(rejected(parsed), batch)
 
         return self._launch(without_sound_text(parse_feed(lines)), "append", store)
 
@@ -58,9 +58,9 @@ class NewPairs(StreamJob):
 
         def store(batch_pairs: DataFrame, batch: int) -> None:
             # The batch's hashes are small enough to go to the archive, which is then scanned but not shuffled.
-            with materialized(batch_pairs) as unseen:
-                suspects = lookup(archived, unseen.select(fingerprint), "fingerprint", "left_semi")
-                self._pairs.append(unseen.join(suspects.select(pair).distinct(), pair, "left_anti"), batch)
+            unseen = materialize(batch_pairs)
+            suspects = lookup(archived, unseen.select(fingerprint), "fingerprint", "left_semi")
+            self._pairs.append(unseen.join(suspects.select(pair).distinct(), pair, "left_anti"), batch)
 
         bought = purchases(parse_transactions(lines, brief=True), "customer_id").select(pair)
         return self._launch(first_sightings(bought), "append", store)
@@ -87,8 +87,8 @@ class UserVectorUpdates(StreamJob):
         items = materialize(items)
 
         def store(changed: DataFrame, batch: int) -> None:
-            with materialized(changed.selectExpr("customer_id", "explode(item_ids) AS item_id")) as pairs:
-                self._vectors.upsert(least_squares.solve_side(pairs, "customer_id", items, settings), batch)
+            pairs = materialize(changed.selectExpr("customer_id", "explode(item_ids) AS item_id"))
+            self._vectors.upsert(least_squares.solve_side(pairs, "customer_id", items, settings), batch)
 
         entries = purchases(parse_transactions(lines, brief=True), "customer_id")
         bought = entries.join(materialize(matrix.catalogue_dictionary(catalogue)), "product")

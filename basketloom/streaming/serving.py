@@ -1,15 +1,14 @@
 """Answering a stream of recommendation requests."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from basketloom.operators.ranking import dense_ids
+from basketloom.folders import RollingTable
+from basketloom.model import FactorModel
+from basketloom.operators.ranking import arrival_numbers
 from basketloom.operators.recommend import DEFAULT_K, Recommender, ranked_items
 from basketloom.operators.skew import lookup
 from basketloom.sources import factors
-from basketloom.sources.factors import FactorModel
-from basketloom.sources.folders import RollingTable
 from basketloom.sources.lines import accepted, refuse_malformed
 from basketloom.sources.requests import parse_requests
 from basketloom.sources.versions import BatchLog, Versions
@@ -23,8 +22,7 @@ _LISTS = "request_id bigint, user_id bigint, item_ids array<bigint>, scores arra
 def _received(lines: DataFrame, batch: int) -> DataFrame:
     """A batch's parsed requests. Lines from a socket or a text file get their ids here."""
     if "request_id" not in lines.columns:
-        arrivals = lines.withColumn("arrival", F.monotonically_increasing_id())
-        lines = dense_ids(arrivals, "arrival", "request_id", batch * _IDS_PER_BATCH)
+        lines = arrival_numbers(lines, "request_id", batch * _IDS_PER_BATCH)
     return parse_requests(lines.select("request_id", "line"))
 
 
@@ -116,12 +114,14 @@ class SwappingServer(StreamJob):
         users, items = RollingTable(), RollingTable()
         version = recommender = None
 
-        def serve(batch_lines: DataFrame, batch: int) -> None:
+        def load_newest() -> None:
             nonlocal version, recommender
             if (newest := registry.latest()) != version:
                 model = registry.read(newest)
                 recommender = Recommender(FactorModel(users.advance(model.users), items.advance(model.items)), k)
                 version = newest
+
+        def serve(batch_lines: DataFrame, batch: int) -> None:
             requests = _received(batch_lines, batch).select("request_id", "user_id")
             answers = recommender.answer(requests, keep_unknown=True).selectExpr(
                 "*",
@@ -131,7 +131,7 @@ class SwappingServer(StreamJob):
             )
             self._answers.append(answers, batch)
 
-        return self._launch(lines, "append", serve)
+        return self._launch(lines, "append", serve, prepare=load_newest)
 
     def result(self) -> DataFrame:
         return self._answers.read()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from basketloom.sources.folders import materialize, materialized
+from basketloom.folders import materialize
 from basketloom.sources.lines import accepted
 from basketloom.sources.requests import parse_requests
 from basketloom.sources.versions import UpsertTable
@@ -26,9 +26,9 @@ class RequestRates(StreamJob):
         known = materialize(users.selectExpr("id AS user_id", "true AS known"))
 
         def store(changed: DataFrame, batch: int) -> None:
-            with materialized(changed) as callers:
-                found = known.join(callers, "user_id", "left_semi")
-                self._callers.upsert(callers.join(found, "user_id", "left"), batch)
+            callers = materialize(changed)
+            found = known.join(callers, "user_id", "left_semi")
+            self._callers.upsert(callers.join(found, "user_id", "left"), batch)
 
         counts = parse_requests(lines).groupBy(F.window("sent_at", width), "user_id").count()
         per_caller = counts.selectExpr("window.start AS window_start", "user_id", "count AS requests")

@@ -15,9 +15,6 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "2",
         "spark.ui.showConsoleProgress": "false",
-        # Keeps generated code for reuse; the tests run thousands of small, similar plans.
-        "spark.sql.codegen.cache.maxEntries": "5000",
-        "spark.sql.artifact.isolation.enabled": "false",
         # Far from UTC and with summer time, so that any dependence on the zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
@@ -44,6 +41,12 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def folder(request) -> str:
+    """Run a test on the sample tables and on the awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(params=["small", "huge"])
 def at_any_size(request, spark):
     """Run a test once as it is and once with `lowered_size_limits`."""

@@ -14,11 +14,6 @@ from tests.comparing import rows_of, run_sql
 from tests.made_up import frame
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
-def folder(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
 def is_near(estimate: int, truth: int) -> bool:
     return abs(estimate - truth) <= max(2, 0.05 * truth)
 

@@ -11,8 +11,8 @@ from pyspark.errors import StreamingQueryException
 
 from basketloom import cli
 from basketloom.jobs import chain, etl, produce, serve, upkeep
+from basketloom.model import RANKING_SETTINGS
 from basketloom.operators import merges, stores
-from basketloom.operators.least_squares import RANKING_SETTINGS
 from basketloom.plans import named_queries
 from basketloom.plans.shared_sql import ENTRIES, FEED, ITEM_IDS, REQUESTS
 from basketloom.sources.feed import parse_transactions

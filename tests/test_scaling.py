@@ -4,9 +4,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.operators import matrix, ranking, skew
+from basketloom.operators import ranking, skew
 from basketloom.plans import archive, customers, feed, stores
-from basketloom.sources.tables import Tables
 from tests.comparing import assert_same_rows, rows_of
 from tests.limits import lowered_size_limits
 
@@ -47,10 +46,9 @@ def test_dense_ids_depend_only_on_the_set_of_keys(spark):
     assert rows_of(ranking.dense_ids(keys.orderBy(F.desc("key")).repartition(7), "key", "n", first_id=5)) == numbered
 
 
-def test_dense_ids_compute_their_input_once(spark, sample_dir):
-    dictionary = matrix.product_dictionary(Tables(spark, sample_dir)["receipts"])
-    dictionary.collect()
-    assert "ReusedExchange" in plan_of(dictionary)
+def test_arrival_numbers_follow_the_scan(spark):
+    rows = spark.range(0, 300, 3, numPartitions=7)
+    assert rows_of(ranking.arrival_numbers(rows, "n", first_id=2**40)) == [(3 * n, 2**40 + n) for n in range(100)]
 
 
 def test_ranks_span_value_ranges_and_share_ties(spark):

@@ -7,10 +7,10 @@ from functools import reduce
 import pytest
 from pyspark.errors import PythonException
 
+from basketloom.model import FactorModel
 from basketloom.operators import scoring
 from basketloom.operators.recommend import Recommender, merge_candidates, neighbours, ranked_items, with_fallback
 from basketloom.schemas import FACTORS, PAIR
-from basketloom.sources.factors import FactorModel
 from tests.comparing import assert_same_rows, rows_of
 from tests.made_up import BIG_ID, frame
 

@@ -6,8 +6,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from basketloom import schemas
-from basketloom.sources import factors, folders, pairs
+from basketloom import folders, schemas
+from basketloom.sources import factors, pairs
 from basketloom.sources.lines import MalformedLineError, read_lines
 from basketloom.sources.monthly import MonthlyArchive
 from basketloom.sources.replay import replay
@@ -68,6 +68,18 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     assert folder.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
 
 
+def test_loops_and_batches_remove_only_their_own_finished_tables(spark):
+    def is_stored(table) -> bool:
+        return folders.exists(spark, table.inputFiles()[0])
+
+    lasting, rolling = folders.materialize(spark.range(1)), folders.RollingTable()
+    with folders.temporary_tables(spark):
+        passing = folders.materialize(lasting)
+        first = rolling.advance(passing)
+        second = rolling.advance(first)
+    assert [is_stored(table) for table in (lasting, passing, first, second)] == [True, False, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -9,11 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from basketloom.model import FactorModel
 from basketloom.operators.recommend import Recommender, ranked_items
 from basketloom.plans import live_feed, serving
 from basketloom.plans.recommendations import ATTACH_USER_VECTORS_SQL, RECOMMEND_BATCH_SQL
 from basketloom.schemas import FACTORS
-from basketloom.sources.factors import FactorModel
 from basketloom.sources.tables import TABLE_SCHEMAS, Tables
 from basketloom.sources.versions import BatchLog
 from basketloom.streaming.base import drain

@@ -9,8 +9,8 @@ import pytest
 from pyspark.ml.recommendation import ALS
 
 from basketloom.jobs import train
+from basketloom.model import RANKING_SETTINGS, ModelSettings
 from basketloom.operators import factorization, least_squares
-from basketloom.operators.least_squares import RANKING_SETTINGS, ModelSettings
 from basketloom.operators.recommend import Recommender
 from basketloom.plans import live_feed, models
 from basketloom.plans.shared_sql import FEED, ITEM_IDS, ITEMS, PAIRS, USERS
@@ -39,8 +39,8 @@ def sides_of(rows) -> tuple[list, list]:
     return [row[1:] for row in rows if row[0] == "user"], [row[1:] for row in rows if row[0] == "item"]
 
 
-def sample_rows(folder: str, select: str) -> list[tuple]:
-    return rows_of(run_sql(folder, f"WITH {PAIRS}, {USERS}, {ITEMS}, {FEED}, {ITEM_IDS} {select}"))
+def select(folder: str, statement: str) -> list[tuple]:
+    return rows_of(run_sql(folder, f"WITH {PAIRS}, {USERS}, {ITEMS}, {FEED}, {ITEM_IDS} {statement}"))
 
 
 def best_vectors(pairs, fixed: dict, settings: ModelSettings) -> dict[int, np.ndarray]:
@@ -73,19 +73,19 @@ def assert_close(found: dict, wanted: dict, tolerance: float = 1e-9) -> None:
 
 
 def dense_scores(pairs, users: dict, items: dict) -> tuple[np.ndarray, np.ndarray]:
-    """All scores, and which cells are among the pairs."""
+    """All scores, summed left to right, and which cells are among the pairs."""
     held = set(pairs)
     bought = np.array([[(user, item) in held for item in items] for user in users])
-    return np.array(list(users.values())) @ np.array(list(items.values())).T, bought
+    return sum(map(np.outer, np.transpose(list(users.values())), np.transpose(list(items.values())))), bought
 
 
 def hits_in_top_ten(scores: np.ndarray, wanted: np.ndarray) -> int:
     return np.take_along_axis(wanted, np.argsort(-scores, axis=1, kind="stable")[:, :10], axis=1).sum()
 
 
-@pytest.fixture(scope="module")
-def sample_pairs(sample_dir) -> list[tuple]:
-    return sample_rows(sample_dir, "SELECT customer_id, item_id FROM pairs")
+@pytest.fixture
+def pairs(folder) -> list[tuple]:
+    return select(folder, "SELECT customer_id, item_id FROM pairs")
 
 
 @pytest.mark.parametrize("settings", [ModelSettings(iterations=2), replace(RANKING_SETTINGS, iterations=2)])
@@ -130,60 +130,62 @@ def test_enormous_vectors_still_give_finite_solutions(spark):
     np.testing.assert_allclose(solved.first().features, [5e-100, 5e-100])
 
 
-def test_the_training_job_reaches_a_minimum(spark, sample_dir, sample_pairs):
-    users, items = map(by_id, sides_of(rows_of(models.train_factor_model_job(spark, sample_dir))))
-    assert users.keys() == {user for user, _ in sample_pairs}
-    assert_close(items, best_vectors([pair[::-1] for pair in sample_pairs], users, ModelSettings()))
+def test_the_training_job_reaches_a_minimum(spark, folder, pairs):
+    users, items = map(by_id, sides_of(rows_of(models.train_factor_model_job(spark, folder))))
+    assert users.keys() == {user for user, _ in pairs}
+    assert_close(items, best_vectors([pair[::-1] for pair in pairs], users, ModelSettings()))
 
-    left, right = np.array([(users[user], items[item]) for user, item in sample_pairs]).transpose(1, 0, 2)
+    left, right = np.array([(users[user], items[item]) for user, item in pairs]).transpose(1, 0, 2)
     scores = (left * right).sum(axis=1)
     assert scores.mean() > 0
     assert ((1 - scores) ** 2 + 0.9 * (left**2 + right**2).sum(axis=1)).mean() <= 1.01
 
 
-def test_the_implicit_model_outranks_popularity(spark, sample_dir, sample_pairs):
-    users, items = map(by_id, sides_of(rows_of(models.train_implicit_factors(spark, sample_dir))))
-    scores, bought = dense_scores(sample_pairs, users, items)
-    assert bought.sum() == len(sample_pairs)
+def test_the_implicit_model_outranks_popularity(spark, folder, pairs):
+    users, items = map(by_id, sides_of(rows_of(models.train_implicit_factors(spark, folder))))
+    scores, bought = dense_scores(pairs, users, items)
+    assert bought.sum() == len(pairs)
     assert np.mean([(row[own][:, None] > row[~own]).mean() for row, own in zip(scores, bought)]) >= 0.9
     assert hits_in_top_ten(scores, bought) > hits_in_top_ten(np.broadcast_to(bought.sum(axis=0), scores.shape), bought)
 
 
-def test_refining_matches_ten_dense_iterations(spark, sample_dir, sample_pairs):
-    expected = alternate(sample_pairs, by_id(sample_rows(sample_dir, "FROM items")), ModelSettings())
-    for found, wanted in zip(sides_of(rows_of(models.refine_factor_model(spark, sample_dir))), expected):
+def test_refining_matches_ten_dense_iterations(spark, folder, pairs):
+    expected = alternate(pairs, by_id(select(folder, "FROM items")), ModelSettings())
+    for found, wanted in zip(sides_of(rows_of(models.refine_factor_model(spark, folder))), expected):
         assert_close(from_weights(found), wanted)
 
 
 def test_only_users_without_a_vector_are_folded_in(spark, awkward_dir, at_any_size):
-    pairs = sample_rows(awkward_dir, "SELECT customer_id, item_id FROM pairs ANTI JOIN users ON id = customer_id")
-    expected = best_vectors(pairs, by_id(sample_rows(awkward_dir, "FROM items")), ModelSettings())
+    pairs = select(awkward_dir, "SELECT customer_id, item_id FROM pairs ANTI JOIN users ON id = customer_id")
+    expected = best_vectors(pairs, by_id(select(awkward_dir, "FROM items")), ModelSettings())
     assert_close(from_weights(rows_of(models.fold_in_new_users(spark, awkward_dir))), expected)
 
 
 def test_streamed_vectors_match_one_batch_solution(spark, awkward_dir):
     bought = "feed_entries JOIN item_ids USING (product) JOIN items ON id = item_id"
-    pairs = sample_rows(awkward_dir, f"SELECT DISTINCT customer_id, id FROM {bought}")
-    items = by_id(sample_rows(awkward_dir, "FROM items"))
+    pairs = select(awkward_dir, f"SELECT DISTINCT customer_id, id FROM {bought}")
+    items = by_id(select(awkward_dir, "FROM items"))
     found = rows_of(live_feed.stream_user_vector_updates(spark, awkward_dir))
     assert_close(from_weights(found), best_vectors(pairs, items, ModelSettings()))
     assert all(count == sum(owner == user for owner, _ in pairs) for user, _, _, count in found)
 
 
-def test_tuning_measures_and_saves_the_best_model_on_unseen_pairs(spark, sample_dir, sample_pairs, tmp_path):
-    trials = train.run_tuning(Tables(spark, sample_dir).pairs(), output_path=str(tmp_path)).collect()
+def test_tuning_measures_and_saves_the_best_model_on_unseen_pairs(spark, folder, sample_dir, pairs, tmp_path):
+    trials = train.run_tuning(Tables(spark, folder).pairs(), output_path=str(tmp_path)).collect()
     (chosen,) = [trial for trial in trials if trial.chosen]
     assert len(trials) == 6
-    assert chosen.recall == max(trial.recall for trial in trials) > chosen.baseline_recall
+    assert chosen.recall == max(trial.recall for trial in trials)
+    # Only the sample's customers have tastes to learn; the awkward pairs are drawn at random.
+    assert chosen.recall > chosen.baseline_recall or folder != sample_dir
     assert json.loads(*text_in(tmp_path / "settings")) == chosen.asDict()
 
     users, items = (by_id(rows_of(side)) for side in read_model(spark, f"{tmp_path}/model", chosen.rank))
-    training = [(user, item) for user, item in sample_pairs if (user - item) % 5]
+    training = [(user, item) for user, item in pairs if (user - item) % 5]
     settings = replace(RANKING_SETTINGS, rank=chosen.rank, penalty=chosen.penalty)
     assert_close(items, best_vectors([pair[::-1] for pair in training], users, settings))
 
     scores, trained = dense_scores(training, users, items)
-    _, tested = dense_scores(set(sample_pairs) - set(training), users, items)
+    _, tested = dense_scores(set(pairs) - set(training), users, items)
     assert chosen.test_pairs == tested.sum()
     assert chosen.recall == hits_in_top_ten(np.where(trained, -np.inf, scores), tested) / tested.sum()
     popularity = np.where(trained, -np.inf, trained.sum(axis=0))
