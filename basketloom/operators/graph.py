@@ -1,4 +1,4 @@
-"""The purchase matrix as a graph of customers and items. Both searches run until nothing changes."""
+"""The purchase matrix as a graph of customers and items. Both searches go on until nothing changes."""
 
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -45,6 +45,7 @@ def _doomed(min_degree: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
 def _cascades(pairs: DataFrame, degrees: DataFrame, min_degree: int) -> DataFrame:
     """(side, id) of nodes that are sure to go. Slices are kept few and full, as a cascade stops at their edges."""
     fragile = degrees.where(f"degree <= {min_degree + _FRAGILE_MARGIN}")
+    # Neither side's fragile nodes have more pairs than their degrees add up to.
     at_most = fragile.groupBy("side").sum("degree").toDF("side", "n").selectExpr("min(n)").first()[0]
     slices = _with_degrees(pairs, fragile).repartitionByRange(1 + at_most // _PAIRS_PER_SLICE, "item_id")
     return slices.mapInArrow(partial(_doomed, min_degree), "side string, id bigint")

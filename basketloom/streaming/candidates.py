@@ -37,6 +37,11 @@ def _sound_lists(lists: DataFrame, shards: int, k: int) -> DataFrame:
 def _gather(
     shards: int, k: int, _key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
+    """Add a batch's lists to one block of requests, and answer those that are now complete.
+
+    The state pairs `requests` with a bit mask of the shards `seen`. Its other three lists hold the
+    entries of open requests, each under the request that owns it.
+    """
     requests, masks, *held = state.get if state.exists else ([], [])
     seen = defaultdict(int, zip(requests, masks))
     entries = list(zip(*held))

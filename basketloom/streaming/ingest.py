@@ -57,8 +57,8 @@ class NewPairs(StreamJob):
         archived = purchases(receipts, "customer_id").select(*pair, fingerprint)
 
         def store(batch_pairs: DataFrame, batch: int) -> None:
-            # The batch's hashes are small enough to go to the archive, which is then scanned but not shuffled.
             unseen = materialize(batch_pairs)
+            # While a batch's hashes fit a broadcast, the archive is scanned but not shuffled. The text decides.
             suspects = lookup(archived, unseen.select(fingerprint), "fingerprint", "left_semi")
             self._pairs.append(unseen.join(suspects.select(pair).distinct(), pair, "left_anti"), batch)
 
