@@ -27,12 +27,12 @@ def _location_columns(party: str) -> list[str]:
 
 def _location_sql(party: str) -> str:
     place = f"$.{party}.location"
-    return f"""j ->> '{place}.zipcode' AS {party}_zipcode,
-        (j ->> '{place}.coordinates[0]')::DOUBLE AS {party}_latitude,
-        (j ->> '{place}.coordinates[1]')::DOUBLE AS {party}_longitude,
-        j ->> '{place}.city' AS {party}_city, j ->> '{place}.state' AS {party}_state,
-        (j ->> '{place}.medianHouseholdIncome')::DOUBLE AS {party}_income,
-        (j ->> '{place}.population')::BIGINT AS {party}_population"""
+    return f"""field['{place}.zipcode'] AS {party}_zipcode,
+        field['{place}.coordinates[0]']::DOUBLE AS {party}_latitude,
+        field['{place}.coordinates[1]']::DOUBLE AS {party}_longitude,
+        field['{place}.city'] AS {party}_city, field['{place}.state'] AS {party}_state,
+        field['{place}.medianHouseholdIncome']::DOUBLE AS {party}_income,
+        field['{place}.population']::BIGINT AS {party}_population"""
 
 
 def parse_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def parse_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
 PARSE_TRANSACTIONS_SQL = f"""
 WITH {FEED}
 SELECT line_id, date_time, transaction_id, customer_id,
-       j ->> '$.customer.name[0]' AS first_name, j ->> '$.customer.name[1]' AS last_name,
+       field['$.customer.name[0]'] AS first_name, field['$.customer.name[1]'] AS last_name,
        {_location_sql("customer")}, store_id, store_name, {_location_sql("store")}, products
 FROM feed
 """

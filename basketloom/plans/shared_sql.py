@@ -1,6 +1,6 @@
 """Pieces of DuckDB SQL that the statements of several queries have in common.
 
-Upper-case constants are common table expressions, named in their first word.
+Constants that begin with `name AS (` are common table expressions; the others are expressions.
 """
 
 # Parquet statistics ignore NaN, so DuckDB may skip a range test that they seem to prove.
@@ -43,50 +43,61 @@ def dot_of(left: str, right: str) -> str:
     return "(" + " + ".join(f"{left}[{dim}] * {right}[{dim}]" for dim in range(1, 11)) + ")"
 
 
-def _is_text(path: str) -> str:
-    return f"json_type(j, '{path}') = 'VARCHAR'"
-
-
-def _is_number(path: str) -> str:
-    return f"json_type(j, '{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
-
-
-def _is_integer(path: str) -> str:
-    return f"json_type(j, '{path}') IN ('BIGINT', 'UBIGINT') AND try_cast(j ->> '{path}' AS BIGINT) IS NOT NULL"
-
-
-def _is_party(path: str) -> str:
-    place = f"{path}.location"
-    return " AND ".join(
-        [
-            _is_integer(f"{path}.id"),
-            *(_is_text(f"{place}.{field}") for field in ("zipcode", "city", "state")),
-            *(_is_number(f"{place}.coordinates[{axis}]") for axis in range(2)),
-            _is_number(f"{place}.medianHouseholdIncome"),
-            f"json_array_length(j, '{place}.coordinates') = 2",
-            _is_integer(f"{place}.population"),
-        ]
-    )
-
-
-FEED = f"""checked_lines AS MATERIALIZED (
-    SELECT line_id, line, j, CASE
+_TEXT = "kind['{0}'] = 'VARCHAR'"
+_NUMBER = "kind['{0}'] IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
+_INTEGER = "kind['{0}'] IN ('BIGINT', 'UBIGINT') AND try_cast(field['{0}'] AS BIGINT) IS NOT NULL"
+_ABSENT = "kind['{0}'] IS NULL"
+
+
+def _party(path: str) -> dict[str, str]:
+    return {
+        f"{path}.id": _INTEGER,
+        f"{path}.location.zipcode": _TEXT,
+        f"{path}.location.coordinates[0]": _NUMBER,
+        f"{path}.location.coordinates[1]": _NUMBER,
+        f"{path}.location.coordinates[2]": _ABSENT,
+        f"{path}.location.city": _TEXT,
+        f"{path}.location.state": _TEXT,
+        f"{path}.location.medianHouseholdIncome": _NUMBER,
+        f"{path}.location.population": _INTEGER,
+    }
+
+
+# For each top-level field but the basket, the JSON paths inside it and what must hold for them.
+_RULES = {
+    "dateTime": {"$.dateTime": _NUMBER + " AND floor(try_cast(field['{0}'] AS DOUBLE)) BETWEEN 0 AND 99999"},
+    "customer": {
+        **_party("$.customer"),
+        "$.customer.name[0]": _TEXT,
+        "$.customer.name[1]": _TEXT,
+        "$.customer.name[2]": _ABSENT,
+    },
+    "id": {"$.id": _INTEGER},
+    "store": {**_party("$.store"), "$.store.name": _TEXT},
+}
+_PATHS = [path for rules in _RULES.values() for path in rules]
+_FAULTS = " ".join(
+    f"WHEN ({' AND '.join(test.format(path) for path, test in rules.items())}) IS NOT TRUE THEN '{name}'"
+    for name, rules in _RULES.items()
+)
+
+FEED = f"""documents_read AS MATERIALIZED (
+    SELECT line_id, line, j, map({_PATHS}, json_type(j, {_PATHS})) AS kind,
+           map({_PATHS}, json_extract_string(j, {_PATHS})) AS field
+    FROM (SELECT *, CASE WHEN json_valid(line) THEN line END AS j FROM txn_lines)),
+checked_lines AS MATERIALIZED (
+    SELECT *, CASE
         WHEN regexp_full_match(line, ' *') THEN 'blank'
         WHEN json_type(j) IS DISTINCT FROM 'OBJECT' THEN 'not_json'
-        WHEN ({_is_number("$.dateTime")} AND try_cast(j ->> '$.dateTime' AS DOUBLE) >= 0
-              AND try_cast(j ->> '$.dateTime' AS DOUBLE) < 100000) IS NOT TRUE THEN 'dateTime'
-        WHEN ({_is_party("$.customer")} AND json_array_length(j, '$.customer.name') = 2
-              AND {_is_text("$.customer.name[0]")} AND {_is_text("$.customer.name[1]")}) IS NOT TRUE THEN 'customer'
-        WHEN ({_is_integer("$.id")}) IS NOT TRUE THEN 'id'
-        WHEN ({_is_party("$.store")} AND {_is_text("$.store.name")}) IS NOT TRUE THEN 'store'
+        {_FAULTS}
         WHEN (json_type(j, '$.products') = 'ARRAY'
               AND list_has_all(['VARCHAR'], json_type(j, '$.products[*]'))) IS NOT TRUE THEN 'products'
         END AS reason
-    FROM (SELECT *, CASE WHEN json_valid(line) THEN line END AS j FROM txn_lines)),
+    FROM documents_read),
 feed AS MATERIALIZED (
-    SELECT line_id, j, (j ->> '$.dateTime')::DOUBLE AS date_time, (j ->> '$.id')::BIGINT AS transaction_id,
-           (j ->> '$.customer.id')::BIGINT AS customer_id, (j ->> '$.store.id')::BIGINT AS store_id,
-           j ->> '$.store.name' AS store_name, j ->> '$.products[*]' AS products
+    SELECT line_id, field, field['$.dateTime']::DOUBLE AS date_time, field['$.id']::BIGINT AS transaction_id,
+           field['$.customer.id']::BIGINT AS customer_id, field['$.store.id']::BIGINT AS store_id,
+           field['$.store.name'] AS store_name, j ->> '$.products[*]' AS products
     FROM checked_lines WHERE reason IS NULL),
 feed_entries AS (SELECT customer_id, date_time, unnest(products) AS product FROM feed),
 last_versions AS (

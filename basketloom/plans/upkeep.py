@@ -49,9 +49,9 @@ def upsert_shoppers(spark: SparkSession, sf_dir: str) -> DataFrame:
 UPSERT_SHOPPERS_SQL = f"""
 WITH {FEED},
 seen AS (
-    SELECT customer_id, j ->> '$.customer.name[0]' AS first_name, j ->> '$.customer.name[1]' AS last_name,
-           j ->> '$.customer.location.zipcode' AS zipcode, j ->> '$.customer.location.city' AS city,
-           j ->> '$.customer.location.state' AS state
+    SELECT customer_id, field['$.customer.name[0]'] AS first_name, field['$.customer.name[1]'] AS last_name,
+           field['$.customer.location.zipcode'] AS zipcode, field['$.customer.location.city'] AS city,
+           field['$.customer.location.state'] AS state
     FROM feed QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY date_time DESC, line_id DESC) = 1)
 SELECT seen.*, if(s.customer_id IS NULL, 'inserted', 'updated') AS origin,
        coalesce(s.customer_location.zipcode != seen.zipcode, false) AS moved
