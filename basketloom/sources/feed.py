@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from basketloom import schemas
 from basketloom.folders import materialize
-from basketloom.functions import dates, feed_checks
+from basketloom.functions import dates, feed_validation
 from basketloom.sources.lines import accepted, parsed_once, quarantine, read_lines
 
 # Where each column of a receipt lies in a parsed feed record.
@@ -42,16 +42,16 @@ def parse_feed(lines: DataFrame, brief: bool = False) -> DataFrame:
     reason = (
         F.when(F.col("usual"), F.when(~timely, "dateTime"))
         .when(F.expr("coalesce(trim(line), '') = ''"), "blank")
-        .when(~feed_checks.is_one_object("document", "line"), "not_json")
+        .when(~feed_validation.is_one_object("document", "line"), "not_json")
         .when(~timely, "dateTime")
     )
     for field in schemas.FEED_RECORD.names:
-        reason = reason.when(feed_checks.is_faulty("document", field), field)
+        reason = reason.when(feed_validation.is_faulty("document", field), field)
 
     record = f"IF(usual, from_json(line, '{layout}'), try_variant_get(document, '$[0]', '{layout}'))"
     checked = (
-        lines.withColumn("usual", feed_checks.has_usual_layout("line"))
-        .withColumn("document", F.when(~F.col("usual"), feed_checks.enclosed_document("line")))
+        lines.withColumn("usual", feed_validation.has_usual_layout("line"))
+        .withColumn("document", F.when(~F.col("usual"), feed_validation.enclosed_document("line")))
         .withColumn("record", F.expr(record))
         .select(*lines.columns, "record", reason.alias("reason"))
     )
