@@ -24,8 +24,8 @@ def text_or_empty() -> Column:
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
-    """Just (doc_id bigint, text), with the empty string for a null text."""
-    return docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
+    """Just (doc_id bigint, text), with the empty string for a null text and U+FFFD for bytes that are not UTF-8."""
+    return docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(text_or_empty()).alias("text"))
 
 
 def word_count(text: Column) -> Column:

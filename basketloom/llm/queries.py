@@ -6,13 +6,45 @@ Where plain SQL can state a result, the constant `NAME_SQL` beside the query doe
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketloom.llm import bpe, language
 from basketloom.llm.corpus import read_documents
 from basketloom.llm.exact_dedup import find_copies
 from basketloom.llm.mixing import Mix, cycling_weights
+from basketloom.llm.pretokens import tokenizer_file
+from basketloom.llm.token_counts import count_tokens
 
+RANK_FILE = "byte_bpe_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"
+TOKEN_LIMIT = 512
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
+def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's number of tokens, with digests of its ids and of the bytes that they decode to."""
+    ranks = bpe.read_ranks(tokenizer_file(RANK_FILE))
+    encoded = bpe.encode(read_documents(spark, sf_dir), ranks).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(array_join(CAST(ids AS array<string>), ' '), 256) AS ids_sha256",
+        "ids",
+    )
+    return bpe.decode(encoded, ranks).selectExpr("* EXCEPT (decoded)", "sha2(decoded, 256) AS decoded_sha256")
+
+
+def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's predicted language, by profiles learned from the two thirds that are not held out."""
+    docs = read_documents(spark, sf_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    predicted = language.identify(docs, language.learn_profiles(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's bytes and tokens, and whether it has more tokens than fit one training sequence."""
+    counts = count_tokens(read_documents(spark, sf_dir), tokenizer_file(TOKENIZER_FILE))
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
 def exact_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the largest id among the texts that equal it, A-Z lower-cased."""
     return find_copies(read_documents(spark, sf_dir), keep="largest")
