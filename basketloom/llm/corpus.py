@@ -23,9 +23,14 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def valid_text() -> Column:
+    """`text_or_empty`, with U+FFFD for any bytes that are not UTF-8."""
+    return F.make_valid_utf8(text_or_empty())
+
+
 def ids_and_texts(docs: DataFrame) -> DataFrame:
-    """Just (doc_id bigint, text), with the empty string for a null text and U+FFFD for bytes that are not UTF-8."""
-    return docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(text_or_empty()).alias("text"))
+    """Just doc_id, as bigint, and the `valid_text`."""
+    return docs.select(F.col("doc_id").cast("bigint"), valid_text().alias("text"))
 
 
 def word_count(text: Column) -> Column:

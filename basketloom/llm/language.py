@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketloom.llm.corpus import ids_and_texts, text_or_empty
+from basketloom.llm.corpus import ids_and_texts, valid_text
 from basketloom.llm.texts import Texts, run_offsets, slices, spread_ranges
 from basketloom.operators.sizing import collect_if_small
 
@@ -84,9 +84,7 @@ def _language_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def learn_profiles(labelled: DataFrame, size: int = 1000) -> Profiles:
     """The `size` most frequent n-grams of each language, in order, over all rows of (text, lang)."""
-    texts = labelled.where("lang IS NOT NULL").select(
-        F.col("lang").cast("string"), F.make_valid_utf8(text_or_empty()).alias("text")
-    )
+    texts = labelled.where("lang IS NOT NULL").select(F.col("lang").cast("string"), valid_text().alias("text"))
     counts = texts.mapInArrow(_language_counts, "lang string, gram bigint, count bigint")
     totals = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "gram"))

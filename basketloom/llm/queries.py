@@ -11,6 +11,7 @@ from basketloom.llm.corpus import read_documents
 from basketloom.llm.exact_dedup import find_copies
 from basketloom.llm.mixing import Mix, cycling_weights
 from basketloom.llm.pretokens import tokenizer_file
+from basketloom.llm.quality import QualityClassifier
 from basketloom.llm.token_counts import count_tokens
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -45,6 +46,12 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's quality score and whether it is kept, by a classifier learned from the corpus without labels."""
+    docs = read_documents(spark, sf_dir)
+    return QualityClassifier.fit(docs).classify(docs)
+
+
 def exact_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the largest id among the texts that equal it, A-Z lower-cased."""
     return find_copies(read_documents(spark, sf_dir), keep="largest")
