@@ -71,15 +71,21 @@ def dense_core(pairs: DataFrame, min_degree: int = 3) -> DataFrame:
             pairs = stored_pairs.advance(pairs)
 
 
+def lowest_connected(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to `size - 1`, the lowest node that the edges (one, other) connect it to."""
+    root = np.arange(size)
+    while (root[one] != root[other]).any():
+        np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _local_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a bounded slice of edges by stars that connect the same nodes to their lowest."""
     for edges in gathered(batches):
         nodes, (high, low) = np.unique([edges["high"].to_numpy(), edges["low"].to_numpy()], return_inverse=True)
-        root = np.arange(len(nodes))
-        while (root[high] != root[low]).any():
-            np.minimum.at(root, np.maximum(root[high], root[low]), np.minimum(root[high], root[low]))
-            while (root[root] != root).any():
-                root = root[root]
+        root = lowest_connected(len(nodes), high, low)
         leaves = np.flatnonzero(root != np.arange(len(nodes)))
         yield pa.record_batch({"high": nodes[leaves], "low": nodes[root[leaves]]})
 
