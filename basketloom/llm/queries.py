@@ -7,11 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.llm import bpe, language
-from basketloom.llm.corpus import read_documents
+from basketloom.llm.corpus import read_documents, read_embeddings
+from basketloom.llm.embedding_dedup import near_duplicate_vectors
 from basketloom.llm.exact_dedup import find_copies
+from basketloom.llm.jaccard import Similarity, similarity_classes
 from basketloom.llm.mixing import Mix, cycling_weights
 from basketloom.llm.pretokens import tokenizer_file
 from basketloom.llm.quality import QualityClassifier
+from basketloom.llm.substring_dedup import remove_repeated_passages
+from basketloom.llm.suffix_dedup import remove_repeated_bytes
 from basketloom.llm.token_counts import count_tokens
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -72,3 +76,42 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_documents(spark, sf_dir)
     report = Mix(docs, cycling_weights(docs, SOURCE_WEIGHTS)).report()
     return report.withColumn("shards", F.array_join(F.col("shards").cast("array<string>"), " "))
+
+
+def jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's class, where texts link at a Jaccard similarity of 0.75 or more on five-word shingles."""
+    return similarity_classes(read_documents(spark, sf_dir), Similarity(shingle_words=5, percent=75))
+
+
+def embedding_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector's links and class, where vectors of one label link at a cosine of 0.93 or more."""
+    return near_duplicate_vectors(read_embeddings(spark, sf_dir), threshold=0.93)
+
+
+def suffix_array_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What every document loses and keeps when each 100-byte string that also starts earlier is removed."""
+    return remove_repeated_bytes(read_documents(spark, sf_dir), length=100).selectExpr(
+        "doc_id", "n_bytes", "n_removed", "bigint(size(removed)) AS n_spans", "sha2(kept_bytes, 256) AS kept_sha256"
+    )
+
+
+def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What every document loses and keeps when each passage of 35 words that occurs twice is removed everywhere."""
+    return remove_repeated_passages(read_documents(spark, sf_dir), window=35).selectExpr(
+        "doc_id", "n_words", "n_removed", "sha2(kept_text, 256) AS kept_sha256"
+    )
+
+
+SUBSTRING_DEDUP_SQL = r"""
+WITH split AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents),
+placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
+windows AS (
+    SELECT *, CASE WHEN count(*) OVER ahead = 35 THEN string_agg(word, ' ') OVER ahead END AS passage FROM placed
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)),
+counted AS (SELECT *, count(passage) OVER (PARTITION BY passage) > 1 AS repeated FROM windows),
+judged AS (
+    SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS removed FROM counted)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM split LEFT JOIN judged USING (doc_id) GROUP BY doc_id
+"""

@@ -5,7 +5,7 @@ import unicodedata
 import numpy as np
 import pyarrow as pa
 
-from basketloom.llm.texts import GOLDEN, Texts, hash_spans, mix, owners_of
+from basketloom.llm.texts import GOLDEN, Texts, dense_codes, hash_spans, mix, owners_of, seen_before
 
 FEATURE_BITS = 16
 SIGNALS = (
@@ -46,13 +46,9 @@ def _shapes(texts: Texts) -> Texts:
     return Texts(table[points], offsets)
 
 
-def _codes(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    """Number the distinct values of each text in order of appearance."""
-    return pa.array(hashes + owners.astype(np.uint64) * GOLDEN).dictionary_encode().indices.to_numpy()
-
-
-def _seen_before(codes: np.ndarray) -> np.ndarray:
-    return np.diff(np.maximum.accumulate(codes), prepend=-1) == 0
+def _within_text(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Hashes that are equal only within one text."""
+    return hashes + owners.astype(np.uint64) * GOLDEN
 
 
 class TextAnalysis:
@@ -64,9 +60,8 @@ class TextAnalysis:
         self._owners = owners_of(self._words.offsets)
         self._n_words = np.diff(self._words.offsets)
         self._hashes = texts.ascii_lower().word_hashes(texts.words())
-        self._word_codes = _codes(self._hashes, self._owners)
         trigrams = self._hashes + mix(self._previous(self._hashes + mix(self._previous(self._hashes))))
-        self._repeats_trigram = _seen_before(_codes(trigrams, self._owners))
+        self._repeats_trigram = seen_before(_within_text(trigrams, self._owners))
 
     def _previous(self, values: np.ndarray) -> np.ndarray:
         """Each word's predecessor's value; 0 for a text's first word."""
@@ -82,7 +77,7 @@ class TextAnalysis:
         bounds = np.union1d(offsets, np.flatnonzero(data == ord("\n")) + 1)
         starts, lengths = bounds[:-1], np.diff(bounds) - (data[bounds[1:] - 1] == ord("\n"))
         owners = np.searchsorted(offsets, starts, "right") - 1
-        repeated = _seen_before(_codes(hash_spans(data, starts, lengths), owners))
+        repeated = seen_before(_within_text(hash_spans(data, starts, lengths), owners))
         return np.bincount(owners, lengths * repeated, len(self._n_words)) / np.maximum(np.diff(offsets), 1)
 
     def signals(self) -> dict[str, np.ndarray]:
@@ -92,7 +87,8 @@ class TextAnalysis:
         visible = np.diff(offsets) - count[" "]
         letters = visible - count["0"] - count["."] - count["#"]
         top_word = np.zeros(len(self._n_words), np.int64)
-        np.maximum.at(top_word, self._owners, np.bincount(self._word_codes)[self._word_codes])
+        codes = dense_codes(_within_text(self._hashes, self._owners))
+        np.maximum.at(top_word, self._owners, np.bincount(codes)[codes])
         return {
             "words": self._n_words.astype(float),
             "letter_share": letters / np.maximum(visible, 1),
@@ -101,7 +97,7 @@ class TextAnalysis:
             "symbol_share": count["#"] / np.maximum(visible, 1),
             "letterless_word_share": self._word_share(~np.logical_or.reduceat(shapes >= ord("A"), self._words.starts)),
             "decorated_word_share": self._word_share(shapes[self._words.ends - 1] == ord("#")),
-            "repeated_word_share": self._word_share(_seen_before(self._word_codes)),
+            "repeated_word_share": self._word_share(seen_before(codes)),
             "top_word_share": top_word / np.maximum(self._n_words, 1),
             "repeated_trigram_share": self._word_share(self._repeats_trigram),
             "repeated_line_share": self._repeated_line_share(),

@@ -38,6 +38,16 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def dense_codes(values: np.ndarray) -> np.ndarray:
+    """Number the distinct values in order of appearance."""
+    return pa.array(values).dictionary_encode().indices.to_numpy()
+
+
+def seen_before(values: np.ndarray) -> np.ndarray:
+    """Whether each value also occurs earlier."""
+    return np.diff(np.maximum.accumulate(dense_codes(values)), prepend=-1) == 0
+
+
 def cuts(sizes: np.ndarray, limit: int, max_count: int | None = None) -> Iterator[slice]:
     """Consecutive slices whose sizes sum to `limit` at most. A larger element gets a slice of its own."""
     offsets, start = offsets_of(sizes), 0
