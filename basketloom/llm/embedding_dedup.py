@@ -47,7 +47,8 @@ def _locate(tables: CrossPolytopeTables, batches: Iterable[pa.RecordBatch]) -> I
     for batch in batches:
         for rows in (batch.slice(start, step) for start in range(0, len(batch), step)):
             cells, axes = tables.locate(_scaled(rows["embedding"]))
-            yield rows.append_column("cells", as_vectors(cells)).append_column("axes", as_vectors(axes))
+            rows = rows.append_column("cells", as_vectors(cells))
+            yield rows.append_column("axes", as_vectors(axes.reshape(len(rows), -1)))
 
 
 def _candidates(tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
