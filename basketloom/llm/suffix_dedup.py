@@ -37,6 +37,8 @@ from basketloom.llm.string_merge import front_decode, front_encode, merge_runs,
 from basketloom.llm.texts import Texts, offsets_of, run_offsets, seen_before
 
 SUFFIXES_PER_RANGE = 100_000
+# A seed with more suffixes than this is too common to be kept within one range.
+CROWDED_ABOVE = 50_000
 # Bounds the sample of keys that the Spark driver sorts, and with it the broadcast splitters.
 _MAX_SAMPLED_KEYS = 2_000_000
 _KEYS_PER_RANGE = 64
@@ -184,7 +186,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
         raise ValueError("the length must be positive")
     blocks, sampling = Blocks(docs), Sampling(length)
     suffixes = 2 * blocks.n_bytes // (sampling.max_lead + 2)
-    sort = _Sort(sampling, Census.filter(suffixes), crowded_above=SUFFIXES_PER_RANGE)
+    sort = _Sort(sampling, Census.filter(suffixes), CROWDED_ABOVE)
     answers = materialize(sort.seeds.answer(blocks.map(sort.report_seeds, PARCELS)))
     splitters = _splitters(blocks, answers, sort, suffixes)
 
