@@ -5,11 +5,24 @@ import re
 import string
 from collections import Counter
 
+import duckdb
 import numpy as np
+import pyarrow as pa
+
+from tests.plan_watch import UNSCALABLE_OPERATORS
+
+NOT_NATIVE = (*UNSCALABLE_OPERATORS, "Python", "InPandas", "InArrow")
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
+def run_sql(folder, sql):
+    """Run DuckDB SQL over a folder's documents."""
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW documents AS SELECT * FROM '{folder}/documents.parquet'")
+        return pa.table(connection.sql(sql).arrow())
+
+
 def ascii_lower(text):
     return (text or "").translate(_LOWER)
 
