@@ -24,10 +24,11 @@ from basketloom.llm.corpus import ids_and_texts
 from basketloom.llm.perfect_hash import find_pilots, slots_of
 from basketloom.llm.pretokens import SPLIT_PATTERN, PreTokens
 from basketloom.llm.texts import Texts, cuts, slices
+from basketloom.operators.arrays import list_lengths
 
 # Within this much text, a pre-token is merged once however often it occurs.
 _SLICE_BYTES = 40 << 20
-_PRE_TOKENS_PER_OUTPUT = 1 << 18
+_TOKENS_PER_OUTPUT = 1 << 18
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -91,9 +92,10 @@ def _encode_batches(tables: Broadcast, pattern: str, batches: Iterable[pa.Record
     encoder, split = _Encoder(*tables.value), regex.compile(pattern).findall
     for batch in slices(batches, _SLICE_BYTES):
         distinct, codes, offsets = PreTokens.of(batch["text"], split)
+        pa.default_memory_pool().release_unused()
         steps = range(0, len(distinct) or 1, 1 << 16)
         ids = pa.concat_arrays([encoder.ids_of(distinct.slice(start, steps.step)) for start in steps])
-        for rows in cuts(np.diff(offsets), _PRE_TOKENS_PER_OUTPUT):
+        for rows in cuts(np.diff(offsets), _TOKENS_PER_OUTPUT):
             bounds = offsets[rows.start : rows.stop + 1]
             in_order = ids.take(codes[bounds[0] : bounds[-1]])
             per_text = pa.ListArray.from_arrays(in_order.offsets.take(bounds - bounds[0]), in_order.values)
@@ -116,7 +118,7 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PAT
 
 
 def _decode_batches(tokens: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (whole[rows] for whole in batches for rows in cuts(list_lengths(whole["ids"]), _TOKENS_PER_OUTPUT)):
         pieces = tokens.value.take(batch["ids"].flatten())
         if pieces.null_count:
             raise IndexError("an id is null or not in the vocabulary")

@@ -28,6 +28,7 @@ class PreTokens(NamedTuple):
     @classmethod
     def of(cls, texts: pa.Array, split: Callable[[str], list[str]]) -> "PreTokens":
         """Split one or more texts."""
-        per_text = [pa.array(split(text), pa.string()) for text in texts.to_pylist()]
-        coded = pa.concat_arrays(per_text).dictionary_encode()
-        return cls(coded.dictionary, coded.indices.to_numpy(), offsets_of([len(pieces) for pieces in per_text]))
+        per_text = [pa.array(split(text.as_py()), pa.string()) for text in texts]
+        coded = pa.chunked_array(per_text).dictionary_encode().chunks or [per_text[0].dictionary_encode()]
+        codes = pa.concat_arrays([chunk.indices for chunk in coded]).to_numpy()
+        return cls(coded[-1].dictionary, codes, offsets_of([len(pieces) for pieces in per_text]))
