@@ -27,13 +27,14 @@ class EtlOutput:
         return read_pairs(self._spark, self.pairs_path)
 
     def dictionary(self) -> DataFrame:
-        """The (product, product_id) table."""
-        return self._spark.read.schema(schemas.DICTIONARY).parquet(self.dictionary_path)
+        """The (product, product_id) table, with each product's `count` of basket entries."""
+        return self._spark.read.schema(f"{schemas.DICTIONARY}, count bigint").parquet(self.dictionary_path)
 
     def decoded_pairs(self) -> DataFrame:
         """The pairs as (customer_id, product, product_id)."""
-        numbered = self.pairs().withColumnRenamed("item_id", "product_id")
-        return lookup(numbered, self.dictionary(), "product_id").select("customer_id", "product", "product_id")
+        numbered, dictionary = self.pairs().withColumnRenamed("item_id", "product_id"), self.dictionary()
+        decoded = lookup(numbered, dictionary.drop("count"), "product_id", counts=dictionary)
+        return decoded.select("customer_id", "product", "product_id")
 
     def quarantine(self) -> DataFrame:
         """The malformed lines with their reasons."""
@@ -42,8 +43,8 @@ class EtlOutput:
 
 def _export(spark: SparkSession, input_path: str, output: EtlOutput, strict: bool) -> DataFrame:
     receipts = load_feed(read_lines(spark, input_path), output.quarantine_path, brief=True, strict=strict)
-    dictionary = save_table(matrix.product_dictionary(receipts), output.dictionary_path)
-    write_pairs(matrix.interactions(receipts, dictionary.withColumnRenamed("product_id", "item_id")), output.pairs_path)
+    dictionary = save_table(matrix.counted_dictionary(receipts), output.dictionary_path)
+    write_pairs(matrix.dictionary_interactions(receipts, dictionary), output.pairs_path)
     return receipts
 
 

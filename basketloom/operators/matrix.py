@@ -19,6 +19,11 @@ def product_dictionary(receipts: DataFrame) -> DataFrame:
     return dense_ids(distinct_products(receipts), "product", "product_id")
 
 
+def counted_dictionary(receipts: DataFrame) -> DataFrame:
+    """`product_dictionary` with each product's `count` of basket entries, which shows later joins their hot keys."""
+    return dense_ids(purchases(receipts).groupBy("product").count(), "product", "product_id")
+
+
 def catalogue_dictionary(catalogue: DataFrame) -> DataFrame:
     """(product, item_id) for a catalogue. Items that share a descriptor go by the lowest id."""
     described = catalogue.where("attributes IS NOT NULL").groupBy(descriptors.describe("attributes").alias("product"))
@@ -32,10 +37,13 @@ def extend_dictionary(dictionary: DataFrame, receipts: DataFrame, first_free_id:
     return saved.unionByName(dense_ids(unknown, "product", "product_id", first_free_id), allowMissingColumns=True)
 
 
-def encode_purchases(receipts: DataFrame, item_ids: DataFrame) -> DataFrame:
-    """(customer_id, item_id, purchases) for the basket entries found in a (product, item_id) table."""
+def encode_purchases(receipts: DataFrame, item_ids: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """(customer_id, item_id, purchases) for the basket entries found in a (product, item_id) table.
+
+    `counts` may give each product's `count` of entries, which spares a large table a second pass.
+    """
     bought = purchases(receipts.where("customer_id IS NOT NULL"), "customer_id")
-    encoded = lookup(bought, item_ids, "product")
+    encoded = lookup(bought, item_ids, "product", counts=counts)
     return encoded.groupBy("customer_id", "item_id").agg(F.expr("count(*) AS purchases"))
 
 
@@ -44,6 +52,12 @@ def interactions(receipts: DataFrame, item_ids: DataFrame) -> DataFrame:
     return encode_purchases(receipts, item_ids).drop("purchases")
 
 
+def dictionary_interactions(receipts: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """`interactions` under the product ids of the receipts' stored `counted_dictionary`, in one pass over them."""
+    item_ids = dictionary.selectExpr("product", "product_id AS item_id")
+    return encode_purchases(receipts, item_ids, counts=dictionary).drop("purchases")
+
+
 def unit_ratings(pairs: DataFrame) -> DataFrame:
     """Rate every distinct pair 1, and count its `copies`."""
     return pairs.groupBy("customer_id", "item_id").agg(F.expr("1D AS rating"), F.expr("count(*) AS copies"))

@@ -1,12 +1,16 @@
 """Size checks that decide how a table may be moved around."""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 # Stored bytes of JSON lines that keep a parsing task busy for about a tenth of a second.
 _SHORT_TASK_BYTES = 256 << 10
 # Spark cuts files into splits of at least 4 MB, so with less than this per core some cores idle.
 _BUSY_CORE_BYTES = 4 << 20
+# What a broadcast hash table spends on a row beside its values.
+_ROW_OVERHEAD_BYTES = 24
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -14,9 +18,40 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes; negative if broadcasts are off."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
+def _width(value: Column, kind: DataType) -> Column:
+    match kind:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case StructType():
+            content = sum((_width(value[field.name], field.dataType) for field in kind), F.lit(0))
+        case MapType():
+            content = _width(F.map_keys(value), ArrayType(kind.keyType))
+            content += _width(F.map_values(value), ArrayType(kind.valueType))
+        case ArrayType():
+            content = F.aggregate(value, F.lit(0), lambda total, element: total + _width(element, kind.elementType))
+        case _:
+            return F.lit(8)
+    return 8 + F.coalesce(content, F.lit(0))
+
+
+def measured_bytes(frame: DataFrame) -> int:
+    """The size of all rows in memory, found by a pass over them."""
+    widths = (_width(F.col(f"`{field.name}`"), field.dataType) for field in frame.schema)
+    return frame.select(F.sum(sum(widths, F.lit(_ROW_OVERHEAD_BYTES)))).first()[0] or 0
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the frame is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether the frame is within `broadcast_limit` once in memory.
+
+    Stored keys can be compressed a hundredfold, so the planner's estimate only serves to rule a frame out.
+    """
+    limit = broadcast_limit(frame.sparkSession)
+    return estimated_bytes(frame) <= limit and measured_bytes(frame.coalesce(1)) <= limit
 
 
 def collect_if_small(frame: DataFrame, max_rows: int) -> pa.Table | None:

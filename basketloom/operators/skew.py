@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.operators.sizing import fits_broadcast, fully_partitioned
+from basketloom.operators.sizing import broadcast_limit, estimated_bytes, fits_broadcast, fully_partitioned
 
 # A key with more rows than this is dealt out over several tasks.
 ROWS_PER_TASK = 250_000
@@ -13,9 +13,8 @@ ROWS_PER_TASK = 250_000
 MAX_HOT_KEYS = 10_000
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    heavy = rows.groupBy(*keys).count().where(f"count > {ROWS_PER_TASK}")
-    hottest = heavy.orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS)
+def _hot_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    hottest = counts.where(f"count > {ROWS_PER_TASK}").orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS)
     return hottest.selectExpr(*keys, f"CAST(ceil(count / {ROWS_PER_TASK}) AS int) AS _tasks")
 
 
@@ -27,20 +26,26 @@ def _salted(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
     return rows.join(hot, list(keys), "left").selectExpr("* EXCEPT (_tasks)", salt)
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner", counts: DataFrame | None = None
+) -> DataFrame:
     """Join facts to a table with one row per key; `how` is inner, left, left_semi or left_anti.
 
-    A small dimension is broadcast. Otherwise the facts' hot keys are salted and only their
-    dimension rows are copied. Adaptive execution cannot be left to do that, as it does not split
-    a join whose other side comes straight from an aggregation.
+    A dimension that is measured to be small is broadcast. Otherwise the facts' hot keys are salted and
+    only their dimension rows are copied. Adaptive execution cannot be left to do that, as it does not
+    split a join whose other side comes straight from an aggregation. Finding hot keys takes a pass over
+    the facts, unless `counts` has the keys with about the `count` of their facts.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
-    hot = F.broadcast(_hot_keys(facts, keys))
+    hot = F.broadcast(_hot_keys(facts.groupBy(*keys).count() if counts is None else counts, keys))
     copies = dimension.join(hot, keys, "left").selectExpr(
         "* EXCEPT (_tasks)", "explode(sequence(0, coalesce(_tasks, 1) - 1)) AS _salt"
     )
+    if estimated_bytes(dimension) <= broadcast_limit(facts.sparkSession):
+        # The planner would trust the estimate that has just proved wrong.
+        copies = copies.hint("merge")
     return _salted(facts, keys, hot).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -53,7 +58,8 @@ def summarise_per_key(
     stay where they are and are combined by many tasks. Hot keys are found in `census`, a cheaper
     table with as many rows per key, if there is one.
     """
-    hot = [row[key] for row in _hot_keys(rows if census is None else census, [key]).collect()]
+    counts = (rows if census is None else census).groupBy(key).count()
+    hot = [row[key] for row in _hot_keys(counts, [key]).collect()]
     if not hot:
         return summarise(fully_partitioned(rows, key))
     is_hot = F.col(key).isin(hot)

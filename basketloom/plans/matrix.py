@@ -26,8 +26,8 @@ FROM entries JOIN item_ids USING (product) WHERE customer_id IS NOT NULL GROUP B
 def archive_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The archive's distinct customer-product pairs under dense product ids, ready for training."""
     receipts = Tables(spark, sf_dir)["receipts"]
-    item_ids = materialize(matrix.product_dictionary(receipts)).withColumnRenamed("product_id", "item_id")
-    return matrix.interactions(receipts, item_ids).withColumnRenamed("item_id", "product_id")
+    dictionary = materialize(matrix.counted_dictionary(receipts))
+    return matrix.dictionary_interactions(receipts, dictionary).withColumnRenamed("item_id", "product_id")
 
 
 def dataset_summary(spark: SparkSession, sf_dir: str) -> DataFrame:

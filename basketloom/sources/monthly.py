@@ -23,7 +23,7 @@ class MonthlyArchive:
         self._path = path
 
     def write(self, receipts: DataFrame) -> None:
-        """Replace the whole archive. Receipts arrive roughly in time order, so they are not shuffled."""
+        """Replace the whole archive."""
         self._store(_with_month(receipts), "static")
 
     def reload(self, receipts: DataFrame, month: str) -> None:
@@ -43,5 +43,6 @@ class MonthlyArchive:
         return self._spark.read.schema(f"{schemas.RECEIPT}, month string").parquet(self._path)
 
     def _store(self, receipts: DataFrame, overwrite_mode: str) -> None:
-        writer = receipts.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy("month").parquet(self._path)
+        # Without the rebalance, unordered receipts would give a file for every task and month.
+        writer = receipts.hint("rebalance", "month").write.option("partitionOverwriteMode", overwrite_mode)
+        writer.mode("overwrite").partitionBy("month").parquet(self._path)
