@@ -145,10 +145,13 @@ def _places(table: DataFrame, key: str, location: str) -> DataFrame:
 
 
 def nearest_stores(shoppers: DataFrame, stores: DataFrame, receipts: DataFrame) -> DataFrame:
-    """The nearest store of every shopper with valid coordinates, and how often they shop there."""
+    """The nearest store of every shopper with valid coordinates, and how often they shop there.
+
+    There are no rows if no store has valid coordinates.
+    """
     finder = scoring.Scorer(_places(stores, "store_id", "store_location"), scoring.NEARNESS)
-    nearest = finder.top(_places(shoppers, "customer_id", "customer_location"), 1).selectExpr(
-        "id AS customer_id", "match_ids[0] AS store_id", "abs(scores[0]) AS distance_km"
+    nearest = scoring.ranked_rows(finder.top(_places(shoppers, "customer_id", "customer_location"), 1)).selectExpr(
+        "id AS customer_id", "match_id AS store_id", "abs(score) AS distance_km"
     )
     visits = receipts.groupBy("customer_id", F.expr("store_id AS visited")).count()
     return (
