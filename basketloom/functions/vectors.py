@@ -23,9 +23,9 @@ def is_zero(vector: str) -> Column:
 
 
 def direction_key(vector: str) -> Column:
-    """A key shared by non-zero vectors that point the same way, to six decimal places."""
+    """A key that non-zero vectors share only if they point the same way, up to rounding errors."""
     longest = f"greatest(array_max({vector}), -array_min({vector}))"
-    return F.expr(f"transform({vector}, x -> CAST(rint(x / {longest} * 1e6) AS int))")
+    return F.expr(f"transform({vector}, x -> CAST(rint(x / {longest} * 1e13) AS bigint))")
 
 
 def has_direction(vector: str) -> Column:

@@ -1,36 +1,37 @@
 """Approximate top-k search, in which a query meets only a small part of the targets.
 
-A sample of the query vectors serves as *pivots*. Every query belongs to the cell of the pivot that
-points most nearly its way, and is scored exactly against that cell's candidates alone. As the
-pivots follow the data, dense regions get many cells.
-
-How many candidates a cell needs depends on the data, so it is measured: the exact answers of a few
-hundred other queries show how deep the candidates must reach to meet the wanted recall. If no
-affordable depth does, the search is done exactly.
+A sample of the queries serves as *pivots*. Every query belongs to the cell of the pivot that points
+most nearly its way, and is scored exactly against that cell's candidates alone: the targets that the
+pivot scores above its *bar*. As the pivots follow the data, dense regions get many cells.
+
+A bar is the score of the pivot's `depth`-th best among a sample of targets. The depth is measured: the
+exact answers of a few hundred trial queries show how deep it must reach for the wanted recall. Pivots
+and sample grow with the root of the tables, and the work with about the power 1.5. Tables of every size
+and shape take this one path.
 """
 
 import math
 from collections.abc import Iterable, Iterator
-from typing import NamedTuple
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketloom import schemas
 from basketloom.folders import materialize
 from basketloom.functions import vectors
 from basketloom.functions.draws import draw_below
-from basketloom.operators.arrays import as_matrix, as_vectors, flat_values, gathered
+from basketloom.operators.arrays import as_lists, as_matrix, as_vectors
 from basketloom.operators.ranking import top_per_group
 from basketloom.operators.scoring import (
     COSINE,
-    LISTS,
-    MAX_BROADCAST_VECTORS,
+    DOT_PRODUCT,
+    Metric,
     Scorer,
-    score_tile,
+    in_one_cell,
     top_for_few,
     top_within_cells,
     unit_length,
@@ -40,137 +41,110 @@ DEFAULT_RECALL = 0.96
 
 # With this many trial queries, the measured recall is within about 0.01 of the true one.
 _TRIAL_QUERIES = 500
-_TASTE_PIVOTS = 200
-_MAX_SHORTLIST = 1_000
-_MAX_CELLS_PER_TARGET = 256
+_PIVOTS_PER_ROOT = 2
+_SAMPLED_TARGETS_PER_ROOT = 32
+# The most vectors that the application holds at once; the sample reaches it at a billion targets.
+_MAX_SAMPLE = 1_000_000
 _SCORES_PER_BLOCK = 1 << 18
+# Scores this close, relative to their size, are a tie.
+_TIE = 1e-12
+_IN_CELLS = f"{schemas.FACTORS}, cells array<bigint>"
 
 
-class _Index(NamedTuple):
-    """Unit-length pivots and, for each, the ids of the items that its cell is scored against."""
-
-    pivots: np.ndarray
-    shortlists: np.ndarray
-
-
-def _sample(rows: DataFrame, count: int, purpose: str) -> pa.Table:
-    return rows.orderBy(F.xxhash64(F.lit(purpose), "id"), "id").limit(count).select("id", "features").toArrow()
-
-
-def _nearest_cells(rows: pa.Table | pa.RecordBatch, pivots: np.ndarray, count: int) -> np.ndarray:
-    """For every row's `features`, the numbers of the `count` nearest unit-length pivots, nearest first."""
-    points, count = as_matrix(rows["features"]), min(count, len(pivots))
-    blocks = []
-    for block in np.array_split(points, 1 + len(points) * len(pivots) // _SCORES_PER_BLOCK):
-        cost = -block @ pivots.T
-        near = cost.argmin(axis=1, keepdims=True) if count == 1 else cost.argpartition(count - 1)[:, :count]
-        blocks.append(np.take_along_axis(near, np.take_along_axis(cost, near, axis=1).argsort(), axis=1))
-    return np.concatenate(blocks)
-
-
-def _depth_for(recall: float, offered: np.ndarray, wanted: np.ndarray) -> int | None:
-    """How far along the rows of `offered` a share `recall` of them has shown its wanted value, if ever."""
-    places = np.sort(np.nonzero(offered == wanted[:, None])[1])
-    needed = max(1, math.ceil(recall * len(wanted)))
-    return int(places[needed - 1]) + 1 if needed <= len(places) else None
-
-
-def _shortlists(exact: Scorer, spark: SparkSession, sample: pa.Table, k: int, recall: float) -> _Index | None:
-    """Take the first users of a sample as pivots, and cut their rankings to the depth that the others need."""
-    cells = min(_TASTE_PIVOTS, sample.num_rows // 2)
-    if not cells or k > _MAX_SHORTLIST:
-        return None
-    pivots = unit_length(as_matrix(sample["features"][:cells]))
-    numbered = spark.createDataFrame(sample.set_column(0, "id", [range(sample.num_rows)]))
-    rankings = flat_values(exact.top(numbered, _MAX_SHORTLIST).toArrow().sort_by("id")["match_ids"])
-    of_pivots, of_trials = np.split(rankings.reshape(sample.num_rows, -1), [cells])
-
-    truth = of_trials[:, :k]
-    homes = _nearest_cells(sample.slice(cells), pivots, 1).repeat(truth.shape[1])
-    depth = _depth_for(recall, of_pivots[homes], truth.ravel())
-    return _Index(pivots, of_pivots[:, : max(k, depth)]) if depth else None
-
-
-def top_items(users: DataFrame, items: DataFrame, k: int = 10, recall: float = DEFAULT_RECALL) -> DataFrame:
-    """Near-best lists by dot product. A cell's candidates are the items that its pivot scores highest.
-
-    However large the catalogue, the shortlists hold at most 200 x 1,000 items. They are broadcast,
-    and the users are scored without a shuffle.
-    """
-    spark, users, exact = users.sparkSession, materialize(users), Scorer(items)
-    sample = _sample(users.where(vectors.has_direction("features")), _TASTE_PIVOTS + _TRIAL_QUERIES, "pivot")
-    index = _shortlists(exact, spark, sample, k, recall)
-    if index is None:
-        return exact.top(users, k)
-
-    listed_ids, places = np.unique(index.shortlists, return_inverse=True)
-    listed = items.join(spark.createDataFrame(pa.table({"id": listed_ids})), "id").toArrow().sort_by("id")
-    shared = spark.sparkContext.broadcast((index.pivots, [listed.take(rows) for rows in places]))
-
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pivots, candidates = shared.value
-        for queries in gathered(batches):
-            homes = _nearest_cells(queries, pivots, 1).ravel()
-            lists = [score_tile(queries.filter(homes == cell), candidates[cell], k) for cell in set(homes)]
-            yield from pa.concat_tables(lists).combine_chunks().to_batches()
-
-    return users.mapInArrow(score, LISTS)
-
-
-def _in_cells(rows: DataFrame, pivots: Broadcast, count: int) -> DataFrame:
-    """Add `cells`, the `count` nearest to each row."""
-
-    def locate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("cells", as_vectors(_nearest_cells(batch, pivots.value, count)))
-
-    return rows.mapInArrow(locate, f"{schemas.FACTORS}, cells array<bigint>")
-
-
-def _per_cell(rows: DataFrame) -> DataFrame:
-    return materialize(rows).selectExpr("id", "features", "explode(cells) AS cell")
-
-
-def _cells_needed(trials: pa.Table, targets: DataFrame, pivots: np.ndarray, k: int, recall: float) -> int | None:
-    """In how many of its nearest cells a target must stand for the trials to find their true neighbours."""
-    trials = trials.sort_by("id")
-    neighbours = (
-        top_for_few(targets.sparkSession.createDataFrame(trials), targets, k, COSINE)
-        .selectExpr("id AS trial", "explode(array_remove(match_ids, id)) AS id")
-        .join(targets, "id")
-        .toArrow()
-    )
-    homes = _nearest_cells(trials, pivots, 1).ravel()[np.searchsorted(trials["id"], neighbours["trial"])]
-    return _depth_for(recall, _nearest_cells(neighbours, pivots, _MAX_CELLS_PER_TARGET), homes)
-
-
-def top_neighbours(rows: DataFrame, k: int = 10, recall: float = DEFAULT_RECALL) -> DataFrame:
-    """Near-best lists by cosine within one table of non-zero vectors. A vector may list itself.
-
-    Every vector is a candidate in its few nearest cells. With about sqrt(n) cells, the work grows
-    as n^1.5 and the shuffle as n.
-    """
-    spark, rows = rows.sparkSession, materialize(rows)
-    # Vectors that point the same way tie for everyone, so only their k lowest ids can be listed.
-    keyed = rows.withColumn("direction", vectors.direction_key("features"))
-    eligible = materialize(top_per_group(keyed, ["direction"], ["id"], k).drop("direction"))
-    targets, directions = eligible.drop("rank"), eligible.where("rank = 1")
-    count = directions.count()
-    cells = min(MAX_BROADCAST_VECTORS, 2 * math.isqrt(count))
-    if cells <= k:
-        return Scorer(targets, COSINE).top(rows, k)
-
+def _sample(rows: DataFrame, total: int, count: int, purpose: str) -> pa.Table:
+    count = min(count, _MAX_SAMPLE)
     # Thinning first spares every task from offering a whole sample of its own.
-    contenders = directions.where(draw_below(count, 0, "contender", "id") < 4 * cells)
-    pivots = unit_length(as_matrix(_sample(contenders, cells, "pivot")["features"]))
-    trials = _sample(rows, max(k, _TRIAL_QUERIES), "trial")
-    depth = _cells_needed(trials, targets, pivots, k, recall)
-    if depth is None:
-        return Scorer(targets, COSINE).top(rows, k)
-
-    # The same k vectors stand in every cell, so that even a remote one fills its lists.
-    spares, shared = trials.slice(0, k), spark.sparkContext.broadcast(pivots)
-    everywhere = spark.createDataFrame(spares).selectExpr("*", f"sequence(0L, {len(pivots) - 1}) AS cells")
-    nearby = _in_cells(targets.where(~F.col("id").isin(spares["id"].to_pylist())), shared, depth)
-    candidates = _per_cell(nearby.unionByName(everywhere))
-    return top_within_cells(_per_cell(_in_cells(rows, shared, 1)), candidates, k, COSINE)
+    contenders = rows.where(draw_below(max(total, 1), 0, purpose, "id") < 2 * count + 100)
+    return contenders.orderBy(F.xxhash64(F.lit(purpose), "id"), "id").limit(count).toArrow().sort_by("id")
+
+
+def _pivot_scores(points: np.ndarray, pivots: np.ndarray) -> Iterator[np.ndarray]:
+    return (block @ pivots.T for block in np.array_split(points, 1 + len(points) * len(pivots) // _SCORES_PER_BLOCK))
+
+
+def _homes(queries: pa.Table | pa.RecordBatch, pivots: np.ndarray) -> np.ndarray:
+    return np.concatenate([scores.argmax(axis=1) for scores in _pivot_scores(as_matrix(queries["features"]), pivots)])
+
+
+def _place_queries(pivots: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.append_column("cell", pa.array(_homes(batch, pivots.value))) for batch in batches)
+
+
+def _place_targets(index: Broadcast, metric: Metric, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pivots, bars = index.value
+    for batch in batches:
+        blocks = _pivot_scores(metric.embed(as_matrix(batch["features"])), pivots)
+        cleared = [(np.nonzero(above := scores > bars)[1], above.sum(axis=1)) for scores in blocks]
+        yield batch.append_column("cells", as_lists(*map(np.concatenate, zip(*cleared))))
+
+
+class CellSearch:
+    """The near-best `k` targets of every query, both being tables of (id, features)."""
+
+    def __init__(
+        self, queries: DataFrame, targets: DataFrame, k: int, metric: Metric = DOT_PRODUCT, recall: float = DEFAULT_RECALL
+    ):
+        self._spark, self._k, self._metric = queries.sparkSession, k, metric
+        self._all_targets = materialize(targets)
+        queries = self._all_targets if queries is targets else materialize(queries)
+        # Of targets that tie for every query, only the k lowest ids can be listed.
+        likeness = vectors.direction_key("features") if metric is COSINE else F.col("features")
+        contenders = top_per_group(self._all_targets.withColumn("likeness", likeness), ["likeness"], ["id"], k)
+        targets = materialize(contenders.select("id", "features"))
+        pointed = queries.where(vectors.has_direction("features"))
+        n_queries, n_targets = pointed.count(), targets.count()
+
+        sample = _sample(targets, n_targets, k + _SAMPLED_TARGETS_PER_ROOT * math.isqrt(n_targets), "sample")
+        sampled = self._spark.createDataFrame(sample)
+        if not n_queries or not n_targets:
+            # Any targets are the best for a query without a direction.
+            self._queries = in_one_cell(queries)
+            self._candidates = in_one_cell(sampled.orderBy("id").limit(k))
+            self._index_pairs = 0
+            return
+
+        chosen = _sample(pointed, n_queries, _PIVOTS_PER_ROOT * math.isqrt(min(n_queries, n_targets)), "pivot")
+        pivots = unit_length(np.unique(unit_length(as_matrix(chosen["features"])).round(12), axis=0))
+        trials = _sample(pointed, n_queries, _TRIAL_QUERIES, "trial")
+        place = partial(_place_queries, self._spark.sparkContext.broadcast(pivots))
+        self._queries = materialize(queries.mapInArrow(place, f"{schemas.FACTORS}, cell bigint"))
+        self._candidates = self._fill_cells(targets, sampled, pivots, self._depth(trials, sample, pivots, recall))
+        self._index_pairs = len(pivots) * (n_queries + n_targets) + len(trials) * (n_targets + len(sample))
+
+    def _depth(self, trials: pa.Table, sample: pa.Table, pivots: np.ndarray, recall: float) -> int:
+        """How many sampled targets a cell needs to hold the share `recall` of the trials' best among all targets."""
+        best = (
+            top_for_few(self._spark.createDataFrame(trials), self._all_targets, self._k, self._metric)
+            .selectExpr("id AS trial", "explode(match_ids) AS id")
+            .hint("broadcast")
+            .join(self._all_targets, "id")
+            .toArrow()
+            .sort_by("trial")
+        )
+        sampled, wanted = (self._metric.embed(as_matrix(rows["features"])) for rows in (sample, best))
+        places = []
+        for pivot, own in zip(pivots[_homes(trials, pivots)], np.split(wanted, len(trials))):
+            scores = own @ pivot
+            places.append(np.count_nonzero(sampled @ pivot > (scores + _TIE * np.abs(scores))[:, None], axis=1))
+        return self._k + int(np.quantile(places, recall, method="higher"))
+
+    def _fill_cells(self, targets: DataFrame, sampled: DataFrame, pivots: np.ndarray, depth: int) -> DataFrame:
+        """A cell gets its pivot's best sampled targets, which fills every list, and all others that beat the last."""
+        numbered = self._spark.createDataFrame(pa.table({"id": np.arange(len(pivots)), "features": as_vectors(pivots)}))
+        leaders = materialize(Scorer(sampled, self._metric).top(numbered, depth))
+        bars = leaders.selectExpr("id", "array_min(scores) AS bar").toArrow().sort_by("id")["bar"].to_numpy()
+        index = self._spark.sparkContext.broadcast((pivots, bars + _TIE * np.abs(bars)))
+        others = targets.join(F.broadcast(sampled.select("id")), "id", "left_anti")
+        placed = materialize(others.mapInArrow(partial(_place_targets, index, self._metric), _IN_CELLS))
+        leading = leaders.selectExpr("id AS cell", "explode(match_ids) AS id").join(sampled, "id")
+        return placed.selectExpr("id", "features", "explode(cells) AS cell").unionByName(leading)
+
+    def lists(self) -> DataFrame:
+        """(id, match_ids, scores) for every query, best first, with true scores."""
+        return top_within_cells(self._queries, self._candidates, self._k, self._metric)
+
+    def pairs_scored(self) -> int:
+        """How many pairs of vectors the whole search scores, building its cells included."""
+        sizes = [rows.groupBy("cell").count() for rows in (self._queries, self._candidates)]
+        in_cells = sizes[0].join(sizes[1].toDF("cell", "offered"), "cell").selectExpr("sum(count * offered)")
+        return self._index_pairs + (in_cells.first()[0] or 0)

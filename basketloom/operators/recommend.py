@@ -7,10 +7,13 @@ from basketloom.functions import descriptors, ranked_lists, vectors
 from basketloom.model import FactorModel
 from basketloom.operators import approximate, matrix, scoring
 from basketloom.operators.ranking import top_k
+from basketloom.operators.sizing import broadcast_limit, collect_if_small, estimated_bytes
 from basketloom.operators.skew import lookup
 
 DEFAULT_K = 10
 
+_STORED_BYTES_PER_CACHED_PART = 8 << 20
+
 
 def _for_users(lists: DataFrame) -> DataFrame:
     return lists.withColumnsRenamed({"id": "user_id", "match_ids": "item_ids"})
@@ -36,6 +39,20 @@ class Recommender:
         self._scorer = scoring.Scorer(model.items)
         self._k = k
 
+    def hold_ready(self) -> "Recommender":
+        """Cache the users on the executors, partitioned by id, so that no answer reads a file.
+
+        They should come from a stored table, from which a lost executor's share is read again.
+        """
+        parts = 1 + estimated_bytes(self._users) // _STORED_BYTES_PER_CACHED_PART
+        self._users = self._users.repartition(parts, "id").sortWithinPartitions("id").persist()
+        return self
+
+    def release(self) -> None:
+        """Free all that the executors hold of the model."""
+        self._users.unpersist()
+        self._scorer.release()
+
     def lists(self, audience: DataFrame | None = None, bought: DataFrame | None = None) -> DataFrame:
         """(user_id, item_ids, scores) for every user with a vector.
 
@@ -51,9 +68,17 @@ class Recommender:
     def answer(self, requests: DataFrame, keep_unknown: bool = False) -> DataFrame:
         """Add `item_ids` and `scores` to every request. A user is scored once, however often asked for.
 
-        Requests for users without a vector are dropped, or get null lists with `keep_unknown`.
+        Requests for users without a vector are dropped, or get null lists with `keep_unknown`. While
+        the distinct users are few enough for their lists to be broadcast, no request is shuffled.
         """
-        answered = lookup(requests, self.lists(requests), "user_id", "left" if keep_unknown else "inner")
+        spark, how = requests.sparkSession, "left" if keep_unknown else "inner"
+        lists_per_broadcast = max(0, broadcast_limit(spark)) // (64 + 16 * self._k)
+        audience = collect_if_small(requests.selectExpr("user_id AS id").distinct(), lists_per_broadcast)
+        if audience is None:
+            answered = lookup(requests, self.lists(requests), "user_id", how)
+        else:
+            asking = self._users.join(F.broadcast(spark.createDataFrame(audience)), "id", "left_semi")
+            answered = requests.join(F.broadcast(_for_users(self._scorer.top(asking, self._k))), "user_id", how)
         return answered.select(*requests.columns, "item_ids", "scores")
 
 
@@ -92,7 +117,7 @@ def audiences(model: FactorModel, size: int = 100) -> DataFrame:
 
 def approximate_lists(model: FactorModel, k: int = DEFAULT_K) -> DataFrame:
     """Near-best (user_id, item_ids, scores) for every user, scoring only a shortlist for each."""
-    return _for_users(approximate.top_items(model.users, model.items, k))
+    return _for_users(approximate.CellSearch(model.users, model.items, k).lists())
 
 
 def neighbours(factors: DataFrame, k: int = DEFAULT_K, exact: bool = True) -> DataFrame:
@@ -101,7 +126,7 @@ def neighbours(factors: DataFrame, k: int = DEFAULT_K, exact: bool = True) -> Da
     if exact:
         lists = scoring.Scorer(pointed, scoring.COSINE).top(pointed, k + 1)
     else:
-        lists = approximate.top_neighbours(pointed, k + 1)
+        lists = approximate.CellSearch(pointed, pointed, k + 1, scoring.COSINE).lists()
     others = f"slice(filter(arrays_zip(match_ids, scores), match -> match.match_ids != id), 1, {k})"
     return lists.selectExpr("id", f"posexplode({others}) AS (place, match)").selectExpr(
         "id", "place + 1 AS rank", "match.match_ids AS neighbour_id", "match.scores AS similarity"

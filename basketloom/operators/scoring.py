@@ -22,6 +22,7 @@ from basketloom.folders import materialize
 from basketloom.operators.arrays import as_lists, as_matrix, flat_values, gathered, list_lengths, positions_within
 from basketloom.operators.ranking import top_per_group
 from basketloom.operators.sizing import collect_if_small, fully_partitioned
+from basketloom.operators.skew import lookup
 
 # The most vectors that are broadcast, and the most that one side of a tile holds on average.
 MAX_BROADCAST_VECTORS = 200_000
@@ -148,7 +149,7 @@ def _result_schema(targets: DataFrame) -> str:
 
 
 def _exclusion_lists(excluded: DataFrame, targets: DataFrame, *keys: str) -> DataFrame:
-    known = excluded.join(targets.selectExpr("id AS match_id", *keys), "match_id")
+    known = lookup(excluded, targets.selectExpr("id AS match_id", *keys), "match_id")
     return known.groupBy("id", *keys).agg(F.expr("collect_set(match_id) AS excluded"))
 
 
@@ -173,7 +174,8 @@ def top_within_cells(
     """Every query's best targets among those with the same `cell`, for tables of any size.
 
     A crowded cell is cut into query blocks and target shards, and each block meets each shard in a
-    task of its own. Both inputs are read more than once, so they should be stored tables.
+    task of its own. Both inputs are read more than once, so they should be stored tables. With
+    `excluded` pairs, each target may stand in one cell only.
     """
     counts = queries.selectExpr("cell", "1 AS asking").unionByName(targets.selectExpr("cell", "0 AS asking"))
     grid = materialize(
@@ -207,7 +209,8 @@ def top_within_cells(
     return lists if shards == 1 else _merged(lists, k)
 
 
-def _in_one_cell(vectors: DataFrame) -> DataFrame:
+def in_one_cell(vectors: DataFrame) -> DataFrame:
+    """The vectors as a stored table in which all have the same `cell`."""
     return materialize(vectors.withColumn("cell", F.lit(0)))
 
 
@@ -221,7 +224,7 @@ class Scorer:
         targets = targets.select("id", "features", *_sections(targets))
         table = collect_if_small(targets, MAX_BROADCAST_VECTORS)
         self._metric = metric
-        self._targets = _in_one_cell(targets) if table is None else targets
+        self._targets = in_one_cell(targets) if table is None else targets
         self._shared = None if table is None else targets.sparkSession.sparkContext.broadcast(table)
 
     def top(self, queries: DataFrame, k: int, excluded: DataFrame | None = None) -> DataFrame:
@@ -231,7 +234,7 @@ class Scorer:
         queries = queries.select("id", "features")
         shared, metric = self._shared, self._metric
         if shared is None:
-            return top_within_cells(_in_one_cell(queries), self._targets, k, metric, excluded)
+            return top_within_cells(in_one_cell(queries), self._targets, k, metric, excluded)
         if excluded is not None:
             queries = queries.join(_exclusion_lists(excluded, self._targets), "id", "left")
 
@@ -241,6 +244,11 @@ class Scorer:
 
         return queries.mapInArrow(score, _result_schema(self._targets))
 
+    def release(self) -> None:
+        """Free the executors' copies of the targets. They are sent again if needed."""
+        if self._shared is not None:
+            self._shared.unpersist()
+
 
 def top_for_few(queries: DataFrame, targets: DataFrame, k: int, metric: Metric = DOT_PRODUCT) -> DataFrame:
     """Every query's `k` best targets, where the targets are the table that grows."""

@@ -3,9 +3,11 @@
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from basketloom.operators import approximate, recommend, scoring, segments
+from basketloom.operators.arrays import as_matrix, as_vectors
 from basketloom.plans import estimates, models
 from basketloom.plans.shared_sql import BASKET_CENTS, DAY, ENTRIES, FEED, USABLE
 from basketloom.schemas import FACTORS
@@ -96,12 +98,32 @@ def test_approximate_look_alikes(spark, folder):
 
 def test_searches_reach_deeper_for_vectors_without_clusters(spark):
     users, items = shapeless_vectors(1, 3000), shapeless_vectors(2, 3000)
-    lists = approximate.top_items(frame(spark, users, FACTORS), frame(spark, items, FACTORS))
+    lists = approximate.CellSearch(frame(spark, users, FACTORS), frame(spark, items, FACTORS), 10).lists()
     assert hit_rate(rows_of(scoring.ranked_rows(lists)), users, items, by_cosine=False) >= 0.9
     neighbours = recommend.neighbours(frame(spark, users, FACTORS), exact=False)
     assert hit_rate(rows_of(neighbours), users, users, by_cosine=True) >= 0.9
 
 
+@pytest.mark.parametrize("metric", [scoring.DOT_PRODUCT, scoring.COSINE], ids=["dot_product", "cosine"])
+def test_a_large_search_without_clusters_scores_few_pairs(spark, metric):
+    count = 100_000
+    queries, targets = np.random.default_rng(3).normal(size=(2, count, 10))
+    tables = [pa.table({"id": np.arange(count), "features": as_vectors(side)}) for side in (queries, targets)]
+    search = approximate.CellSearch(*map(spark.createDataFrame, tables), 10, metric)
+    assert search.pairs_scored() < 0.06 * count**2
+
+    found = search.lists().toArrow().sort_by("id")
+    assert as_matrix(found["scores"]).shape == (count, 10)
+    tenth_best = np.partition(metric.embed(queries[::250]) @ metric.embed(targets).T, -10)[:, [-10]]
+    assert np.mean(as_matrix(found["scores"])[::250] >= tenth_best - 1e-9) >= 0.9
+
+
+def test_nearly_parallel_vectors_all_stay_candidates(spark):
+    rows = [(n, [1.0, n * 1e-8]) for n in range(40)]
+    search = approximate.CellSearch(frame(spark, [(0, [0.0, 1.0])], FACTORS), frame(spark, rows, FACTORS), 3, scoring.COSINE)
+    assert search.lists().first().match_ids == [39, 38, 37]
+
+
 def test_segments_are_tight_and_numbered_by_their_lowest_user(spark, sample_dir):
     user_ids, points = map(np.array, zip(*rows_of(Tables(spark, sample_dir).user_vectors())))
     found_ids, labels, distances = map(np.array, zip(*rows_of(models.segment_users(spark, sample_dir))))

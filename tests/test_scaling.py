@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.operators import ranking, skew
-from basketloom.plans import archive, customers, feed, stores
+from basketloom.model import FactorModel
+from basketloom.operators import ranking, sizing, skew
+from basketloom.operators.recommend import Recommender
+from basketloom.plans import archive, customers, feed, matrix, stores
 from tests.comparing import assert_same_rows, rows_of
 from tests.limits import lowered_size_limits
 
@@ -39,6 +41,27 @@ def test_a_salted_lookup_spreads_hot_and_null_keys(spark, facts):
     assert {(0, 0), (0, 1), (None, 0), (None, 1)} <= set(tasks)
 
 
+@pytest.mark.parametrize("rows, filler", [(3_000_000, "''"), (2_000, "array(map('a', repeat('x', 10000)))")])
+def test_a_table_that_is_only_small_when_compressed_is_not_broadcast(spark, facts, tmp_path, rows, filler):
+    table = spark.range(rows).selectExpr("id AS key", f"{filler} AS filler")
+    table.write.option("parquet.writer.version", "v2").parquet(f"{tmp_path}/table", compression="zstd")
+    stored = spark.read.parquet(f"{tmp_path}/table")
+    assert sizing.estimated_bytes(stored) < sizing.broadcast_limit(spark) < sizing.measured_bytes(stored)
+    assert "SortMergeJoin" in plan_of(skew.lookup(facts, stored, "key"))
+    assert "SortMergeJoin" not in plan_of(skew.lookup(facts, stored.where("key < 10"), "key"))
+
+
+def test_encoding_the_archive_under_a_large_dictionary_scans_it_once(spark, sample_dir):
+    with lowered_size_limits(spark):
+        assert plan_of(matrix.archive_interactions(spark, sample_dir)).count("receipts.parquet") == 1
+
+
+def test_answering_few_users_shuffles_no_request_however_large_the_model(spark):
+    users = spark.range(10**9).selectExpr("id", "array(1D) AS features")
+    answers = Recommender(FactorModel(users, users.limit(3))).answer(spark.range(5).toDF("user_id"))
+    assert "hashpartitioning" not in plan_of(answers)
+
+
 def test_dense_ids_depend_only_on_the_set_of_keys(spark):
     keys = spark.range(20_000).selectExpr("string(id) AS key")
     numbered = rows_of(ranking.dense_ids(keys, "key", "n", first_id=5))
