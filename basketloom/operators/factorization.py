@@ -3,17 +3,20 @@
 MLlib's ALS minimises the same loss, but it keeps all buyers of an item in one task, takes only
 32-bit ids, works in single precision and cannot start from saved factors.
 
-A shop has far fewer items than customers. While the items are few, which is checked, an iteration
-is one scan with no shuffle of pairs: each task solves its customers against the broadcast items and
-returns their share of every item's moments. With more items, each half is a salted join instead.
+The pairs are cut once into *blocks* of whole customers. In an iteration, a block gets the vector of each
+of its items, solves its customers, and sends its share of each item's moments to the *solver* that owns
+the item. Solvers add up the shares, solve, and answer the blocks that wrote. A best seller thus costs
+one row of moments per block, and no pair is ever joined. A customer too large for one block is spread
+over all, and is solved from shares just like an item.
 """
 
-import threading
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,15 +24,39 @@ from basketloom import schemas
 from basketloom.folders import RollingTable, materialize
 from basketloom.functions.draws import draw_fraction
 from basketloom.model import FactorModel, ModelSettings
-from basketloom.operators.arrays import as_matrix, as_vectors, flat_values, list_lengths
-from basketloom.operators.least_squares import minimisers, solve_side
-from basketloom.operators.sizing import collect_if_small
+from basketloom.operators.arrays import as_lists, as_vectors, flat_values, list_lengths
+from basketloom.operators.least_squares import gram_matrix, minimisers, unfolded
 from basketloom.operators.skew import lookup
 
-# The most numbers (64 MB) that the moments of all items may take in a task or in the application.
-MAX_MOMENT_VALUES = 1 << 23
-
-_SHARE = "place bigint, moments array<double>"
+PAIRS_PER_BLOCK = 250_000
+MOMENT_VALUES_PER_SOLVER = 1 << 22
+
+# Below this many pairs, another block costs more in overhead than it gains in parallel work.
+_LEAST_PAIRS_PER_BLOCK = 30_000
+_ITERATIONS_PER_STORED_STATE = 5
+_SPREADER = np.uint64(0x9E3779B97F4A7C15)
+
+_BLOCK = """address int, customer_ids array<bigint>, spread array<boolean>, sizes array<int>,
+    item_ids array<bigint>, items array<int>, buyers array<int>"""
+# Mail holds the vectors, or the folded moments, of some ids of one side, and its sender's share of a gram matrix.
+_MAIL = "address int, sender int, side string, ids array<bigint>, values array<double>, gram array<double>"
+_VECTORS = f"side string, {schemas.FACTORS}"
+
+
+def _pack_block(pairs: pa.Table) -> pa.Table:
+    """`items` lists each customer's items in turn, and `buyers` each item's customers, by their places in the block."""
+    pairs = pairs.sort_by([("customer_id", "ascending"), ("item_id", "ascending")])
+    customer_ids, firsts, customers, sizes = np.unique_all(pairs["customer_id"].to_numpy())
+    item_ids, items = np.unique_inverse(pairs["item_id"].to_numpy())
+    columns = {
+        "customer_ids": customer_ids,
+        "spread": pairs["spread"].to_numpy()[firsts],
+        "sizes": sizes.astype(np.int32),
+        "item_ids": item_ids,
+        "items": items.astype(np.int32),
+        "buyers": customers[np.argsort(items, kind="stable")].astype(np.int32),
+    }
+    return pa.table({"address": pairs["address"][:1]} | {name: as_lists(v, [len(v)]) for name, v in columns.items()})
 
 
 def _moments(features: np.ndarray, members: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -38,69 +65,130 @@ def _moments(features: np.ndarray, members: np.ndarray, sizes: np.ndarray) -> It
     Groups of one size are multiplied as one stack.
     """
     extended = np.column_stack([features, np.ones(len(features))])
-    starts = np.cumsum(sizes) - sizes
-    for size in np.unique(sizes[sizes > 0]):
-        groups = np.flatnonzero(sizes == size)
-        stack = extended.take(members[starts[groups, None] + np.arange(size)], axis=0)
+    starts, by_size = np.cumsum(sizes) - sizes, np.argsort(sizes, kind="stable")
+    for groups in filter(len, np.split(by_size, np.flatnonzero(np.diff(sizes[by_size])) + 1)):
+        stack = extended.take(members[starts[groups, None] + np.arange(sizes[groups[0]])], axis=0)
         yield groups, stack.transpose(0, 2, 1) @ stack
 
 
-def _solve_customers(
-    histories: pa.RecordBatch, items: pa.Table, settings: ModelSettings
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The customers' vectors, the places of their purchases among the items, and how many each has."""
-    features, sizes = as_matrix(items["features"]), list_lengths(histories["item_ids"])
-    places = np.searchsorted(items["id"].to_numpy(), flat_values(histories["item_ids"]))
-    users, gram = np.empty((len(sizes), settings.rank)), features.T @ features
-    for customers, moments in _moments(features, places, sizes):
-        users[customers] = minimisers(moments, settings, gram)
-    return users, places, sizes
-
-
-def _as_shares(totals: np.ndarray) -> pa.RecordBatch:
-    touched = np.flatnonzero(totals[:, -1])
-    return pa.record_batch({"place": touched, "moments": as_vectors(totals[touched])})
-
-
-def _added_up(shares: Iterable[pa.RecordBatch], shape: tuple[int, int]) -> np.ndarray:
-    totals = np.zeros(shape)
-    for share in shares:
-        if len(share):
-            np.add.at(totals, share["place"].to_numpy(), as_matrix(share["moments"]))
-    return totals
-
-
-def _next_items(histories: DataFrame, shared: Broadcast, settings: ModelSettings, tasks: int) -> pa.Table:
-    """One iteration. The place after the last item collects the moments of all customers."""
-    count, width = shared.value.num_rows, settings.rank + 1
-    shape = (count + 1, width * width)
+def _folded_moments(features: np.ndarray, members: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    rows, columns = np.triu_indices(features.shape[1] + 1)
+    folded = np.empty((len(sizes), len(rows)))
+    for groups, moments in _moments(features, members, sizes):
+        folded[groups] = moments[:, rows, columns]
+    return folded
+
+
+def _post(sender: int, side: str, ids, values: np.ndarray, gram: np.ndarray, to: np.ndarray, recipients: int) -> pa.Table:
+    """One row of mail for every recipient, as all of them need the gram matrix."""
+    order, counts = np.argsort(to, kind="stable"), np.bincount(to, minlength=recipients)
+    return pa.table(
+        {
+            "address": np.arange(recipients, dtype=np.int32),
+            "sender": np.full(recipients, sender, np.int32),
+            "side": pa.repeat(side, recipients),
+            "ids": as_lists(ids[order], counts),
+            "values": as_lists(values[order].ravel(), counts * values.shape[1]),
+            "gram": as_vectors(np.tile(gram.ravel(), (recipients, 1))),
+        }
+    )
 
-    def share_of_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((count + 1, width, width))
-        for batch in batches:
-            users, places, sizes = _solve_customers(batch, shared.value, settings)
-            buyers = np.repeat(np.arange(len(users)), sizes)[np.argsort(places)]
-            buyer_counts = np.append(np.bincount(places, minlength=count), len(users))
-            for bought, moments in _moments(users, np.append(buyers, np.arange(len(users))), buyer_counts):
-                totals[bought] += moments
-        yield _as_shares(totals.reshape(shape))
 
-    shares = histories.mapInArrow(share_of_task, _SHARE)
-    if tasks * count * width * width > MAX_MOMENT_VALUES:
-        shares = shares.repartition("place").mapInArrow(lambda parts: [_as_shares(_added_up(parts, shape))], _SHARE)
-    totals = _added_up(shares.toArrow().to_batches(), shape).reshape(-1, width, width)
-    features = minimisers(totals[:-1], settings, totals[-1, :-1, :-1])
-    return pa.table({"id": shared.value["id"], "features": as_vectors(features)})
+def _as_rows(side: str, ids: np.ndarray, features: np.ndarray) -> pa.Table:
+    return pa.table({"side": pa.repeat(side, len(ids)), "id": ids, "features": as_vectors(features)})
+
+
+@dataclass(frozen=True)
+class _Steps:
+    """What blocks and solvers do with their mail."""
+
+    settings: ModelSettings
+    blocks: int
+    filled_blocks: int
+    solvers: int
+
+    def _gram(self, mail: pa.Table) -> np.ndarray:
+        return flat_values(mail["gram"]).reshape(-1, self.settings.rank, self.settings.rank).sum(axis=0)
+
+    def _vectors(self, mail: pa.Table, side: str) -> tuple[np.ndarray, np.ndarray]:
+        """The vectors of one side that a block was sent, in order of their ids, and that side's gram matrix."""
+        mail = mail.filter(pc.equal(mail["side"], side)).sort_by("sender")
+        features = flat_values(mail["values"]).reshape(-1, self.settings.rank)
+        return features[np.argsort(flat_values(mail["ids"]))], self._gram(mail)
+
+    def _to_solvers(self, block: pa.Table, side: str, ids: np.ndarray, moments: np.ndarray, gram: np.ndarray) -> pa.Table:
+        owners = (ids.view(np.uint64) * _SPREADER >> 32).view(np.int64) % self.solvers
+        return _post(block["address"][0].as_py(), side, ids, moments, gram, owners, self.solvers)
+
+    def spread_customer_shares(self, block: pa.Table, mail: pa.Table) -> pa.Table:
+        ids, spread, sizes, members = (flat_values(block[name]) for name in ("customer_ids", "spread", "sizes", "items"))
+        items, gram = self._vectors(mail, "item")
+        moments = _folded_moments(items, members[np.repeat(spread, sizes)], sizes[spread])
+        return self._to_solvers(block, "user", ids[spread], moments, gram / self.filled_blocks)
+
+    def _customers(self, block: pa.Table, mail: pa.Table) -> np.ndarray:
+        items, gram = self._vectors(mail, "item")
+        sizes = flat_values(block["sizes"])
+        users = np.empty((len(sizes), self.settings.rank))
+        for customers, moments in _moments(items, flat_values(block["items"]), sizes):
+            users[customers] = minimisers(moments, self.settings, gram)
+        users[flat_values(block["spread"])] = self._vectors(mail, "user")[0]
+        return users
+
+    def whole_customer_rows(self, block: pa.Table, mail: pa.Table) -> pa.Table:
+        whole = ~flat_values(block["spread"])
+        return _as_rows("user", flat_values(block["customer_ids"])[whole], self._customers(block, mail)[whole])
+
+    def item_shares(self, block: pa.Table, mail: pa.Table) -> pa.Table:
+        users = self._customers(block, mail)
+        moments = _folded_moments(users, flat_values(block["buyers"]), np.bincount(flat_values(block["items"])))
+        # Spread customers are in many blocks, so their part of the gram matrix comes from their solvers.
+        whole = users[~flat_values(block["spread"])]
+        gram = whole.T @ whole + self._vectors(mail, "user")[1] / self.filled_blocks
+        return self._to_solvers(block, "item", flat_values(block["item_ids"]), moments, gram)
+
+    def _solve(self, shares: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The solver's ids, their vectors, and the place of each share's id among them."""
+        ids, places = np.unique_inverse(flat_values(shares["ids"]))
+        folded = flat_values(shares["values"]).reshape(-1, math.comb(self.settings.rank + 2, 2))
+        totals, cuts = np.zeros((len(ids), folded.shape[1])), np.cumsum(list_lengths(shares["ids"]))[:-1]
+        for own, moments in zip(np.split(places, cuts), np.split(folded, cuts)):
+            totals[own] += moments
+        return ids, minimisers(unfolded(totals, self.settings.rank), self.settings, self._gram(shares)), places
+
+    def solved_rows(self, shares: pa.Table) -> pa.Table:
+        return _as_rows(shares["side"][0].as_py(), *self._solve(shares.sort_by("sender"))[:2])
+
+    def answer_blocks(self, shares: pa.Table) -> pa.Table:
+        shares = shares.sort_by("sender")
+        ids, features, places = self._solve(shares)
+        solver, side = shares["address"][0].as_py(), shares["side"][0].as_py()
+        askers = np.repeat(shares["sender"].to_numpy(), list_lengths(shares["ids"]))
+        return _post(solver, side, ids[places], features[places], features.T @ features, askers, self.blocks)
 
 
 class PurchaseMatrix:
-    """Distinct (customer_id, item_id) pairs, stored once so that several models can be fitted to them."""
+    """Distinct (customer_id, item_id) pairs, blocked once so that several models can be fitted to them."""
 
     def __init__(self, pairs: DataFrame):
         self.pairs = materialize(pairs.select("customer_id", "item_id"))
-        self._spark = pairs.sparkSession
-        self._stored_histories = None
-        self._lock = threading.Lock()
+        self._spark = spark = pairs.sparkSession
+        degrees = self.pairs.groupBy("customer_id").count()
+        total, largest = (figure or 0 for figure in degrees.selectExpr("sum(count)", "max(count)").first())
+        busy_cores = min(spark.sparkContext.defaultParallelism, total // _LEAST_PAIRS_PER_BLOCK)
+        self._n_blocks = max(1, math.ceil(total / PAIRS_PER_BLOCK), busy_cores)
+        self._any_spread = largest > PAIRS_PER_BLOCK // 2
+
+        flagged = self.pairs.withColumn("spread", F.lit(False))
+        if self._any_spread:
+            large = materialize(degrees.where(f"count > {PAIRS_PER_BLOCK // 2}"))
+            flagged = lookup(self.pairs, large, "customer_id", "left", counts=large).selectExpr(
+                "customer_id", "item_id", "count IS NOT NULL AS spread"
+            )
+        address = F.expr(f"int(pmod(xxhash64(customer_id, IF(spread, item_id, 0)), {self._n_blocks}))")
+        placed = flagged.withColumn("address", address).repartitionById(self._n_blocks, "address")
+        self._blocks = materialize(placed.groupBy("address").applyInArrow(_pack_block, _BLOCK))
+        self._filled_blocks, self._shares = self._blocks.selectExpr("count(*)", "sum(size(item_ids))").first()
 
     def fit(self, settings: ModelSettings, start: DataFrame | None = None) -> FactorModel:
         """Fit a model; every iteration solves the customers and then the items.
@@ -108,45 +196,51 @@ class PurchaseMatrix:
         `start` must hold a vector for every item of the matrix. Without it, the start is drawn from
         the seed and the item ids. Several threads may fit at once.
         """
-        item_ids = self.pairs.selectExpr("item_id AS id").distinct()
-        start = _random_vectors(item_ids, settings) if start is None else start.join(item_ids, "id")
-        table = collect_if_small(start, MAX_MOMENT_VALUES // (settings.rank + 1) ** 2)
-        if table is None:
-            return self._fit_by_joins(start, settings)
-        if not table.num_rows:
-            return FactorModel(start, start)
-        return self._fit_by_scans(table.sort_by("id"), settings)
-
-    def _histories(self) -> DataFrame:
-        # Only used once the items are known to be few, which bounds the longest history too.
-        with self._lock:
-            if self._stored_histories is None:
-                grouped = self.pairs.groupBy("customer_id").agg(F.expr("sort_array(collect_list(item_id)) AS item_ids"))
-                self._stored_histories = materialize(grouped)
-            return self._stored_histories
-
-    def _fit_by_scans(self, items: pa.Table, settings: ModelSettings) -> FactorModel:
-        histories = self._histories()
-        tasks = histories.rdd.getNumPartitions()
-        for _ in range(settings.iterations):
-            shared = self._spark.sparkContext.broadcast(items)
-            items = _next_items(histories, shared, settings, tasks)
-            shared.unpersist()
-
-        def last_customers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                users, _, _ = _solve_customers(batch, shared.value, settings)
-                yield pa.record_batch({"id": batch["customer_id"], "features": as_vectors(users)})
-
-        users = materialize(histories.mapInArrow(last_customers, schemas.FACTORS))
-        return FactorModel(users, self._spark.createDataFrame(items, schemas.FACTORS))
-
-    def _fit_by_joins(self, items: DataFrame, settings: ModelSettings) -> FactorModel:
-        stored_users, stored_items = RollingTable(), RollingTable()
-        for _ in range(settings.iterations):
-            users = stored_users.advance(solve_side(self.pairs, "customer_id", items, settings))
-            items = stored_items.advance(solve_side(self.pairs, "item_id", users, settings))
-        return FactorModel(users.drop("partners"), items.drop("partners"))
+        values = (self._shares or 0) * math.comb(settings.rank + 2, 2)
+        steps = _Steps(settings, self._n_blocks, self._filled_blocks, 1 + values // MOMENT_VALUES_PER_SOLVER)
+
+        def at_blocks(mail: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str = _MAIL) -> DataFrame:
+            sides = [rows.repartitionById(steps.blocks, "address").groupBy("address") for rows in (self._blocks, mail)]
+            return sides[0].cogroup(sides[1]).applyInArrow(lambda b, m: work(b, m) if b else pa.table({}), schema)
+
+        def at_solvers(shares: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str = _MAIL) -> DataFrame:
+            solvers = shares.repartitionById(steps.solvers, "address").groupBy("address")
+            return solvers.applyInArrow(lambda received: work(received), schema)
+
+        def with_spread_customers(mail: DataFrame) -> DataFrame:
+            if not self._any_spread:
+                return mail
+            return mail.union(at_solvers(at_blocks(mail, steps.spread_customer_shares), steps.answer_blocks))
+
+        mail, stored = self._first_mail(settings, start), RollingTable()
+        for iteration in range(1, settings.iterations):
+            mail = at_solvers(at_blocks(with_spread_customers(mail), steps.item_shares), steps.answer_blocks)
+            # Mail that is read twice must be stored, or the plan would double with every iteration.
+            read_twice = self._any_spread or iteration == settings.iterations - 1
+            if read_twice or iteration % _ITERATIONS_PER_STORED_STATE == 0:
+                mail = stored.advance(mail)
+
+        full_mail = with_spread_customers(mail)
+        vectors = at_blocks(full_mail, steps.whole_customer_rows, _VECTORS)
+        vectors = vectors.union(at_solvers(at_blocks(full_mail, steps.item_shares), steps.solved_rows, _VECTORS))
+        if self._any_spread:
+            shares = at_blocks(mail, steps.spread_customer_shares)
+            vectors = vectors.union(at_solvers(shares, steps.solved_rows, _VECTORS))
+        vectors = materialize(vectors)
+        return FactorModel(*(vectors.where(F.col("side") == side).drop("side") for side in ("user", "item")))
+
+    def _first_mail(self, settings: ModelSettings, start: DataFrame | None) -> DataFrame:
+        wanted = self._blocks.selectExpr("address", "explode(item_ids) AS id")
+
+        def with_vectors(ids: DataFrame) -> DataFrame:
+            return _random_vectors(ids, settings) if start is None else ids.join(start, "id")
+
+        gram = gram_matrix(with_vectors(wanted.select("id").distinct()), settings)
+        letters = with_vectors(wanted).selectExpr("address", "array(id) AS ids", "features AS values")
+        grams = self._blocks.select("address", F.lit(np.nan_to_num(gram).ravel()).alias("gram"))
+        mail = letters.unionByName(grams, allowMissingColumns=True)
+        # The alias keeps Spark from confusing this column with the blocks' own.
+        return mail.selectExpr("address AS address", "0 AS sender", "'item' AS side", "ids", "values", "gram")
 
 
 def _random_vectors(ids: DataFrame, settings: ModelSettings) -> DataFrame:

@@ -26,22 +26,23 @@ def _sum_moments(features: str, rank: int) -> Column:
     return F.expr(f"array({', '.join(sums)}) AS moments")
 
 
-def _unfolded(triangles: np.ndarray, rank: int) -> np.ndarray:
+def unfolded(triangles: np.ndarray, rank: int) -> np.ndarray:
+    """The full moment matrices of a stack of upper triangles."""
     rows, columns = np.triu_indices(rank + 1)
     moments = np.empty((len(triangles), rank + 1, rank + 1))
     moments[:, rows, columns] = moments[:, columns, rows] = triangles
     return moments
 
 
-def _background(fixed: DataFrame, settings: ModelSettings) -> np.ndarray | None:
-    """The `gram` matrix sum(v v') of a whole side, by which an implicit model prices its empty cells."""
+def gram_matrix(fixed: DataFrame, settings: ModelSettings) -> np.ndarray:
+    """The sum(v v') of a whole side, by which an implicit model prices its empty cells; zeros for any other model."""
     if not settings.implicit:
-        return None
+        return np.zeros((settings.rank, settings.rank))
     overall = fixed.agg(_sum_moments("features", settings.rank)).first().moments
-    return _unfolded(np.array([overall], dtype=float), settings.rank)[0, :-1, :-1]
+    return unfolded(np.array([overall], dtype=float), settings.rank)[0, :-1, :-1]
 
 
-def minimisers(moments: np.ndarray, settings: ModelSettings, gram: np.ndarray | None) -> np.ndarray:
+def minimisers(moments: np.ndarray, settings: ModelSettings, gram: np.ndarray) -> np.ndarray:
     """Solve a stack of moment matrices. An implicit model also needs the fixed side's `gram` matrix."""
     system, target, count = moments[:, :-1, :-1], moments[:, :-1, -1:], moments[:, -1:, -1:]
     if settings.implicit:
@@ -54,12 +55,12 @@ def minimisers(moments: np.ndarray, settings: ModelSettings, gram: np.ndarray |
         return (np.linalg.pinv(system, hermitian=True) @ target)[:, :, 0]
 
 
-def _solve_moments(moments: DataFrame, settings: ModelSettings, gram: np.ndarray | None) -> DataFrame:
+def _solve_moments(moments: DataFrame, settings: ModelSettings, gram: np.ndarray) -> DataFrame:
     """Turn (id, moments) into (id, features, partners), the last being the number of vectors summed."""
 
     def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            stack = _unfolded(as_matrix(batch["moments"]), settings.rank)
+            stack = unfolded(as_matrix(batch["moments"]), settings.rank)
             features = as_vectors(minimisers(stack, settings, gram))
             yield pa.record_batch({"id": batch["id"], "features": features, "partners": stack[:, -1, -1].astype(int)})
 
@@ -75,7 +76,7 @@ def solve_side(pairs: DataFrame, side: str, fixed: DataFrame, settings: ModelSet
     partners = lookup(pairs, fixed.selectExpr(f"id AS {other}", "features"), other).select(side, "features")
     aggregate = _sum_moments("features", settings.rank)
     moments = summarise_per_key(partners, side, lambda rows: rows.groupBy(side).agg(aggregate), census=pairs)
-    return _solve_moments(moments.withColumnRenamed(side, "id"), settings, _background(fixed, settings))
+    return _solve_moments(moments.withColumnRenamed(side, "id"), settings, gram_matrix(fixed, settings))
 
 
 def fold_in(pairs: DataFrame, users: DataFrame, items: DataFrame, settings: ModelSettings) -> DataFrame:
