@@ -7,6 +7,7 @@ the same hubs look alike to an item that shares no other buyer with them, so onl
 each such class can reach its top k. The result is exact.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -17,52 +18,56 @@ from basketloom.operators import cooccurrence
 from basketloom.operators.ranking import top_k, top_per_group
 from basketloom.operators.skew import lookup, summarise_per_key
 
-# The few customers with the most items are hubs, if they have more items than this.
+# A hub has more items than this, and more pairs of items than the whole matrix has entries.
+# There are thus fewer hubs than the root of that number.
 HUB_ITEMS = 1_024
-MAX_HUBS = 6
 
 
-def _hubs(pairs: DataFrame) -> list[int]:
-    heavy = pairs.groupBy("customer_id").count().where(f"count > {HUB_ITEMS}")
-    return [row.customer_id for row in heavy.orderBy(F.desc("count"), "customer_id").take(MAX_HUBS)]
+def _both_ways(cells: DataFrame, names: str) -> DataFrame:
+    return cells.selectExpr(f"stack(2, low, high, high, low) AS ({names})", "together")
 
 
-def _through_hubs(items: DataFrame, hub_count: int, k: int, class_order: Sequence[str]) -> DataFrame:
-    # One more than k, as an item may lead its own class. At most 63 x 63 x (k + 1) rows are broadcast.
-    leaders = top_per_group(items.where("hubs != 0"), ["hubs"], class_order, k + 1)
-    offered = leaders.selectExpr(
-        "item_id AS other_id", "hubs AS other_hubs", f"explode(sequence(1, {2**hub_count - 1})) AS hubs"
-    ).where("hubs & other_hubs != 0")
-    linked = items.join(F.broadcast(offered), "hubs").where("item_id != other_id")
-    return linked.selectExpr("item_id", "other_id", "0L AS together")
+def _through_hubs(items: DataFrame, k: int, class_order: Sequence[str]) -> DataFrame:
+    """For each item and each number of common hubs, links to the first k + 1 items that have as many in common with it."""
+    members = items.where("size(hubs) > 0").withColumn("class", F.xxhash64("hubs"))
+    leaders = materialize(top_per_group(members, ["class"], class_order, k + 1))
+    heads = leaders.where("rank = 1")
+    overlaps = cooccurrence.within_groups(heads.selectExpr("class", "explode(hubs) AS hub"), "hub", "class")
+    reached = _both_ways(overlaps, "own_class, class").union(heads.selectExpr("class", "class", "size(hubs)"))
 
+    def first_few(classes: DataFrame, offered: DataFrame) -> DataFrame:
+        pooled = classes.select("own_class", "class", "together").join(offered.drop("hubs"), "class")
+        return top_per_group(pooled, ["own_class", "together"], class_order, k + 1)
 
-def _contenders(pairs: DataFrame, k: int, class_order: Sequence[str]) -> DataFrame:
-    """(item_id, other_id, common_buyers, buyers, other_buyers) for all links that can be in a top k.
+    offers = first_few(first_few(reached, heads), leaders).groupBy(F.col("own_class").alias("class"))
+    linked = lookup(members, materialize(offers.agg(F.expr("collect_list(item_id) AS others"))), "class")
+    return linked.selectExpr("item_id", "explode(others) AS other_id", "0L AS together").where("item_id != other_id")
+
+
+def contenders(pairs: DataFrame, k: int, class_order: Sequence[str]) -> DataFrame:
+    """(item_id, other_id, common_buyers, buyers, other_buyers) for all links of stored pairs that can be in a top k.
 
     `class_order` must rank items as the caller does when their common buyers are equal.
     """
-    hubs = _hubs(pairs)
-    hub_place = f"array_position(array({', '.join(f'{hub}L' for hub in hubs)}), customer_id)" if hubs else "0"
-    items = materialize(
-        pairs.groupBy("item_id").agg(
-            F.expr("count(*) AS buyers"), F.expr(f"bit_or(shiftright(shiftleft(1, int({hub_place})), 1)) AS hubs")
-        )
-    )
-    counted = cooccurrence.within_groups(pairs.where(f"{hub_place} = 0"), "customer_id", "item_id")
-    links = counted.selectExpr("stack(2, low, high, high, low) AS (item_id, other_id)", "together")
+    least_items = max(HUB_ITEMS, math.isqrt(pairs.count()))
+    hubs = [hub for hub, _ in pairs.groupBy("customer_id").count().where(f"count > {least_items}").collect()]
+    is_hub = F.col("customer_id").isin(hubs)
+    own_hubs = F.sort_array(F.collect_list(F.when(is_hub, F.col("customer_id"))))
+    items = materialize(pairs.groupBy("item_id").agg(F.expr("count(*) AS buyers"), own_hubs.alias("hubs")))
+    links = _both_ways(cooccurrence.within_groups(pairs.where(~is_hub), "customer_id", "item_id"), "item_id, other_id")
     if hubs:
-        pooled = links.unionByName(_through_hubs(items, len(hubs), k, class_order))
+        pooled = links.unionByName(_through_hubs(items, k, class_order))
         links = pooled.groupBy("item_id", "other_id").agg(F.expr("max(together) AS together"))
     others = items.toDF("other_id", "other_buyers", "other_hubs")
+    common_buyers = "together + size(array_intersect(hubs, other_hubs)) AS common_buyers"
     return lookup(lookup(links, items, "item_id"), others, "other_id").selectExpr(
-        "item_id", "other_id", "together + bit_count(hubs & other_hubs) AS common_buyers", "buyers", "other_buyers"
+        "item_id", "other_id", common_buyers, "buyers", "other_buyers"
     )
 
 
 def similar_items(pairs: DataFrame, k: int = 10) -> DataFrame:
     """Each item's `k` most similar items by the Jaccard overlap of their buyers, over distinct pairs."""
-    scored = _contenders(materialize(pairs), k, class_order=["buyers", "item_id"]).selectExpr(
+    scored = contenders(materialize(pairs), k, class_order=["buyers", "item_id"]).selectExpr(
         "item_id",
         "other_id AS similar_item_id",
         "common_buyers",
@@ -79,7 +84,7 @@ def recommend(pairs: DataFrame, k: int = 10, neighbours: int = 20) -> DataFrame:
     vote weighs that number of buyers.
     """
     pairs = materialize(pairs)
-    links = _contenders(pairs, neighbours, class_order=["item_id"])
+    links = contenders(pairs, neighbours, class_order=["item_id"])
     strongest = top_per_group(links, ["item_id"], [F.desc("common_buyers"), "other_id"], neighbours)
     ballots = materialize(
         strongest.groupBy("item_id").agg(F.expr("collect_list(struct(other_id, common_buyers)) AS votes"))

@@ -98,7 +98,7 @@ def test_shared_groups_are_counted_across_parts_and_stripes(spark, at_any_size,
 @pytest.mark.parametrize("search", [copurchase.similar_items, lambda pairs, k: copurchase.recommend(pairs, k, k)])
 def test_treating_customers_as_hubs_changes_nothing(spark, monkeypatch, search):
     rng = random.Random(4)
-    hubs = {(-hub, item) for hub in range(8) for item in rng.sample(range(200), 160 if hub < 2 else 20)}
+    hubs = {(-hub, item) for hub in range(10) for item in rng.sample(range(200), 160 if hub < 2 else 30)}
     pairs = frame(spark, random_pairs(5, 60, 120, 200) | hubs, PAIR)
     expected = rows_of(search(pairs, 3))
     monkeypatch.setattr(copurchase, "HUB_ITEMS", 15)
@@ -114,3 +114,17 @@ def test_a_customer_who_bought_everything_is_not_quadratic(spark):
         (99999, 1, 1, 1, 1.0),
         (99999, 2, 2, 1, 1.0),
     ]
+
+
+def test_ten_hubs_do_not_emit_their_pairs(spark, monkeypatch):
+    items, multiplied = 30_000, []
+
+    def within_groups(memberships, *columns, count=cooccurrence.within_groups):
+        multiplied.append(memberships.groupBy(columns[0]).count().selectExpr("sum(count * count)").first()[0] or 0)
+        return count(memberships, *columns)
+
+    monkeypatch.setattr(cooccurrence, "within_groups", within_groups)
+    everything = spark.range(items).selectExpr("explode(sequence(0L, 9L)) AS customer_id", "id AS item_id")
+    links = copurchase.contenders(everything.where("xxhash64(customer_id, item_id) > 0"), 2, ["item_id"])
+    assert links.count() <= items * 10 * 3
+    assert sum(multiplied) <= 10 * 512**2
