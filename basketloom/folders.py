@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +40,27 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(location) or []]
 
 
+def sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The bytes under each folder that matches a glob pattern."""
+    filesystem, location = _locate(spark, pattern)
+    paths = [status.getPath() for status in filesystem.globStatus(location) or []]
+    return {path.toString(): filesystem.getContentSummary(path).getLength() for path in paths}
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file in place of any earlier one."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -67,6 +67,9 @@ def run_chain(
         ),
     )
     model = read_model(spark, model_path, settings.rank)
-    recommender = Recommender(FactorModel(folders.materialize(model.users), model.items), k)
+    recommender = Recommender(FactorModel(folders.materialize(model.users), model.items), k).hold_ready()
     server = DescriptorServer(spark, f"{output_path}/serving")
-    return server.catch_up(requests.open(spark), recommender, exported.dictionary())
+    try:
+        return server.catch_up(requests.open(spark), recommender, exported.dictionary())
+    finally:
+        recommender.release()

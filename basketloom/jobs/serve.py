@@ -12,6 +12,7 @@ from basketloom.operators.recommend import DEFAULT_K, Recommender, ranked_items
 from basketloom.sources.factors import load_factors
 from basketloom.sources.lines import read_lines
 from basketloom.sources.requests import RequestSource
+from basketloom.streaming.base import after_end
 from basketloom.streaming.serving import RecommendationServer
 
 _SOCKET_INTERVAL = "1 second"
@@ -48,8 +49,9 @@ def start_serving(
         return vectors
 
     interval = interval or (_SOCKET_INTERVAL if requests.is_socket else None)
-    recommender = Recommender(FactorModel(load("users", user_factors), load("items", item_factors)), k)
-    return RecommendationServer(spark, output_path, interval).start(requests.open(spark), recommender, strict, echo)
+    recommender = Recommender(FactorModel(load("users", user_factors), load("items", item_factors)), k).hold_ready()
+    query = RecommendationServer(spark, output_path, interval).start(requests.open(spark), recommender, strict, echo)
+    return after_end(query, recommender.release)
 
 
 def run_precompute(model: FactorModel, pairs: DataFrame, *, output_path: str, k: int = DEFAULT_K) -> DataFrame:

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from basketloom.folders import materialize, save_table
 from basketloom.operators import matrix, merges, stores
-from basketloom.operators.skew import lookup
 from basketloom.operators.transactions import purchases
-from basketloom.schemas import TRANSACTION_KEY
+from basketloom.schemas import RECEIPT, TRANSACTION_KEY
 from basketloom.sources.feed import load_feed
 from basketloom.sources.lines import quarantine
 from basketloom.sources.pairs import parse_pairs, write_pairs
+from basketloom.sources.parted import UpsertTable
 from basketloom.sources.versions import Versions
 
 
@@ -22,10 +22,43 @@ def _feed(lines: DataFrame, output_path: str, brief: bool) -> DataFrame:
     return load_feed(lines, f"{output_path}/quarantine/feed", brief)
 
 
-def upsert_receipts(receipts: DataFrame, feed_lines: DataFrame, output_path: str) -> DataFrame:
-    """Publish the archive with the feed's new, resent and corrected transactions merged in."""
-    merged = merges.merge_receipts(receipts, _feed(feed_lines, output_path, brief=False))
-    return Versions(receipts.sparkSession, output_path).publish(merged)
+class _Transactions:
+    """A table in which a transaction's latest rows count, bucketed by its key so that a few are found without a scan."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, buckets: int):
+        # Rows without a customer match nothing. A key of their own keeps them from all meeting in one task.
+        keys = [*TRANSACTION_KEY, "_stray"]
+        part = f"pmod(xxhash64({', '.join(keys)}), {buckets})"
+        self.table = UpsertTable(spark, f"{path}/buckets={buckets}", f"{schema}, _stray bigint", keys, part)
+
+    def _keyed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_stray", F.expr("IF(customer_id IS NULL, xxhash64(store_id, date_time), 0)"))
+
+    def load(self, rows: DataFrame) -> None:
+        self.table.replace_all(self._keyed(rows), self.table.count())
+
+    def replaced_by(self, changes: DataFrame) -> DataFrame:
+        return self.table.rows_for(self._keyed(changes))
+
+    def merge(self, changes: DataFrame) -> None:
+        self.table.upsert(self._keyed(changes), self.table.count())
+
+
+def upsert_receipts(receipts: DataFrame, feed_lines: DataFrame, output_path: str, buckets: int = 16) -> DataFrame:
+    """Merge the feed's new, resent and corrected transactions into a stored archive, and return all of it.
+
+    Only the first run reads `receipts`, to lay the archive out. After that a run reads the keys of the buckets
+    that its feed touches, and writes just the feed's rows. `origin` tells whether a row is 'kept' from
+    `receipts`, has 'updated' some of them, or was 'inserted'.
+    """
+    archive = _Transactions(receipts.sparkSession, output_path, f"{RECEIPT}, origin string", buckets)
+    if not archive.table.count():
+        archive.load(receipts.withColumn("origin", F.lit("kept")))
+    feed = _feed(feed_lines, output_path, brief=False)
+    known = archive.replaced_by(feed).where("origin != 'inserted'").selectExpr(*TRANSACTION_KEY, "'updated' AS origin")
+    changes = merges.latest_versions(feed).join(known.distinct(), TRANSACTION_KEY, "left")
+    archive.merge(changes.drop("line_id").fillna("inserted", "origin"))
+    return archive.table.read().drop("_stray")
 
 
 def upsert_shoppers(shoppers: DataFrame, feed_lines: DataFrame, output_path: str) -> DataFrame:
@@ -68,36 +101,34 @@ def merge_new_pairs(pair_lines: DataFrame, catalogue: DataFrame, feed_lines: Dat
 class StoreMonthCounts:
     """Stored transactions per store and calendar month, corrected from the feed instead of recounted.
 
-    Next to the counts, each version lists the transactions changed since the last rebuild, so that
-    one which changes again is withdrawn from where it was last counted.
+    An index holds the store and time under which each transaction is counted, so a correction is withdrawn
+    from there without reading the archive. Counts and index are published by one marker.
     """
 
     _PLACEMENT = [*TRANSACTION_KEY, "store_id", "date_time"]
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._versions = Versions(spark, path)
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
+        schema = "customer_id bigint, transaction_id bigint, store_id bigint, date_time double"
+        self._index = _Transactions(spark, path, schema, buckets)
 
     def rebuild(self, receipts: DataFrame) -> DataFrame:
         """Count the whole archive and publish the counts."""
-        return self._publish(stores.store_month_counts(receipts), receipts.select(self._PLACEMENT).limit(0))
+        counts = save_table(stores.store_month_counts(receipts), self._counts_folder(self._index.table.count()))
+        self._index.load(receipts.select(self._PLACEMENT))
+        return counts
 
-    def apply(self, receipts: DataFrame, feed_lines: DataFrame) -> DataFrame:
-        """Publish the counts after a feed. `receipts` is the archive of the last rebuild."""
-        feed = _feed(feed_lines, self._versions.path, brief=True).select("line_id", *self._PLACEMENT)
+    def apply(self, feed_lines: DataFrame) -> DataFrame:
+        """Publish the counts after a feed."""
+        feed = _feed(feed_lines, self._index.table.path, brief=True).select("line_id", *self._PLACEMENT)
         changes = materialize(merges.latest_versions(feed).drop("line_id"))
-        archived, changed = receipts.select(self._PLACEMENT), self._stored("changed")
-        untouched = lookup(archived, changed.select(TRANSACTION_KEY), TRANSACTION_KEY, "left_anti")
-        counts = merges.adjust_store_month_counts(self.read(), untouched.unionByName(changed), changes)
-        return self._publish(counts, changed.join(changes, TRANSACTION_KEY, "left_anti").unionByName(changes))
+        adjusted = merges.adjust_store_month_counts(self.read(), self._index.replaced_by(changes), changes)
+        counts = save_table(adjusted, self._counts_folder(self._index.table.count()))
+        self._index.merge(changes)
+        return counts
 
     def read(self) -> DataFrame:
         """The current (store_id, month_start, transaction_count)."""
-        return self._stored("counts")
-
-    def _stored(self, table: str) -> DataFrame:
-        return self._versions.spark.read.parquet(f"{self._versions.folder(self._versions.latest())}/{table}")
+        return self._index.table.spark.read.parquet(self._counts_folder(self._index.table.count() - 1))
 
-    def _publish(self, counts: DataFrame, changed: DataFrame) -> DataFrame:
-        with self._versions.publishing() as folder:
-            save_table(changed, f"{folder}/changed")
-            return save_table(counts, f"{folder}/counts")
+    def _counts_folder(self, commit: int) -> str:
+        return f"{self._index.table.path}/counts={commit}"

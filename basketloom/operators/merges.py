@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from basketloom.operators import stores
 from basketloom.operators.ranking import latest_per_key
-from basketloom.operators.skew import lookup
 from basketloom.schemas import TRANSACTION_KEY
 
 
@@ -14,19 +13,6 @@ def latest_versions(feed: DataFrame) -> DataFrame:
     return latest_per_key(feed, TRANSACTION_KEY, ["line_id"])
 
 
-def merge_receipts(receipts: DataFrame, feed: DataFrame) -> DataFrame:
-    """The archive with every transaction of the feed inserted, or put in place of all its old rows.
-
-    `origin` tells whether a row was 'kept', 'updated' or 'inserted'.
-    """
-    receipts = receipts.drop("origin")
-    feed_keys = feed.select(*TRANSACTION_KEY).distinct()
-    kept = lookup(receipts, feed_keys, TRANSACTION_KEY, "left_anti").withColumn("origin", F.lit("kept"))
-    replaced = lookup(receipts.select(*TRANSACTION_KEY), feed_keys, TRANSACTION_KEY, "left_semi").distinct()
-    incoming = latest_versions(feed).join(replaced.withColumn("origin", F.lit("updated")), TRANSACTION_KEY, "left")
-    return kept.unionByName(incoming.selectExpr(*receipts.columns, "coalesce(origin, 'inserted') AS origin"))
-
-
 def merge_shoppers(shoppers: DataFrame, feed: DataFrame) -> DataFrame:
     """The shoppers with name and location taken from each customer's most recent transaction.
 
@@ -53,13 +39,12 @@ def merge_pairs(old: DataFrame, new: DataFrame) -> DataFrame:
     return both.groupBy("customer_id", "item_id").agg(F.expr("every(is_new) AS is_new"))
 
 
-def adjust_store_month_counts(counts: DataFrame, counted: DataFrame, changes: DataFrame) -> DataFrame:
+def adjust_store_month_counts(counts: DataFrame, withdrawn: DataFrame, changes: DataFrame) -> DataFrame:
     """Correct stored counts for changed transactions, without counting the others again.
 
-    `counted` holds the receipts behind `counts`, and `changes` one new row for each transaction
-    that is added or replaced. Stores and months that fall to 0 disappear.
+    `changes` holds one new row for each transaction that is added or replaced, and `withdrawn` the
+    receipts that they replace. Stores and months that fall to 0 disappear.
     """
-    withdrawn = lookup(counted, changes.select(*TRANSACTION_KEY), TRANSACTION_KEY, "left_semi")
     movements = (
         counts.select("store_id", "month_start", "transaction_count")
         .unionByName(stores.store_months(changes).withColumn("transaction_count", F.lit(1)))

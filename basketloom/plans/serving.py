@@ -8,13 +8,14 @@ from basketloom.model import RANKING_SETTINGS, FactorModel
 from basketloom.operators import factorization
 from basketloom.operators.recommend import Recommender, ranked_items
 from basketloom.plans.shared_sql import CANDIDATES, FEED, ITEM_IDS, REQUESTS, SCORES, USERS, instant_of
+from basketloom.sources.registry import ModelRegistry
 from basketloom.sources.replay import fill_inbox, replay
 from basketloom.sources.requests import RequestSource
 from basketloom.sources.tables import Tables
 from basketloom.streaming.base import drain
 from basketloom.streaming.candidates import CandidateMerger, DeadlineMerger
 from basketloom.streaming.conversions import Conversions
-from basketloom.streaming.serving import ModelRegistry, SwappingServer
+from basketloom.streaming.serving import SwappingServer
 from basketloom.streaming.traffic import RequestRates, RequestSessions
 
 
@@ -149,10 +150,13 @@ FROM numbered GROUP BY user_id, session
 def stream_recommendation_conversions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each answered request was followed within 48 hours by a purchase of a recommended item."""
     tables = Tables(spark, sf_dir)
-    recommender = Recommender(FactorModel(materialize(tables.user_vectors()), tables.item_vectors()))
+    recommender = Recommender(FactorModel(materialize(tables.user_vectors()), tables.item_vectors())).hold_ready()
     job = Conversions(spark, scratch_folder(spark, "conversions"))
     requests, feed = tables.as_stream("request_lines"), tables.as_stream("txn_lines")
-    return job.catch_up(requests, feed, tables["catalogue"], recommender)
+    try:
+        return job.catch_up(requests, feed, tables["catalogue"], recommender)
+    finally:
+        recommender.release()
 
 
 STREAM_RECOMMENDATION_CONVERSIONS_SQL = f"""

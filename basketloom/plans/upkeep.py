@@ -90,7 +90,7 @@ def refresh_store_month_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables = Tables(spark, sf_dir)
     counts = upkeep.StoreMonthCounts(spark, scratch_folder(spark, "counts"))
     old = counts.rebuild(tables["receipts"]).withColumnRenamed("transaction_count", "old_count")
-    new = counts.apply(tables["receipts"], tables.feed_lines()).withColumnRenamed("transaction_count", "new_count")
+    new = counts.apply(tables.feed_lines()).withColumnRenamed("transaction_count", "new_count")
     return old.join(new, ["store_id", "month_start"], "full").fillna(0, ["old_count", "new_count"])
 
 

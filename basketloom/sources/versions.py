@@ -4,19 +4,20 @@ Each write goes to a numbered folder of its own and counts only once a marker fi
 folder has one writer at a time. Superseded folders are left in place for readers that still use them.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from basketloom import folders
-from basketloom.operators.ranking import latest_per_key
 
 _MARKER = "_COMMITTED"
 
 
-class _NumberedFolders:
+class NumberedFolders:
+    """Writes that are numbered from 0, each in a folder `label=number`."""
+
     label: str
 
     def __init__(self, spark: SparkSession, path: str):
@@ -32,11 +33,34 @@ class _NumberedFolders:
         markers = folders.matching(self.spark, f"{self.path}/{self.label}=*/{_MARKER}")
         return sorted(int(marker.removesuffix(f"/{_MARKER}").rpartition("=")[2]) for marker in markers)
 
+    def count(self) -> int:
+        """The first number that has no finished write, found without listing them all."""
+        beyond = 1
+        while self.is_committed(beyond - 1):
+            beyond *= 2
+        return bisect_left(range(beyond - 1), True, beyond // 2, key=lambda number: not self.is_committed(number))
+
+    def is_committed(self, number: int) -> bool:
+        """Whether a write has finished."""
+        return folders.exists(self.spark, f"{self.folder(number)}/{_MARKER}")
+
     def _commit(self, number: int) -> None:
         folders.touch(self.spark, f"{self.folder(number)}/{_MARKER}")
 
+    def _is_repeated(self, rows: DataFrame, number: int) -> bool:
+        """Whether an earlier attempt has finished this write. If so, the rows are computed and thrown away."""
+        if repeated := self.is_committed(number):
+            # Stateful operators upstream only save their state when the batch is consumed.
+            rows.write.format("noop").mode("overwrite").save()
+        return repeated
+
+    def _scan(self, paths: Sequence[str], schema: str) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*paths)
 
-class Versions(_NumberedFolders):
+
+class Versions(NumberedFolders):
     """Output that is replaced as a whole. Readers see the old version until the new one is complete."""
 
     label = "version"
@@ -48,11 +72,17 @@ class Versions(_NumberedFolders):
             raise FileNotFoundError(f"nothing has been published under {self.path}")
         return numbers[-1]
 
+    def tagged(self, tag: str) -> int | None:
+        """The number of the version that was published with a tag, if any."""
+        tags = ((number, folders.read_text(self.spark, f"{self.folder(number)}/_TAG")) for number in self.committed())
+        return next((number for number, found in tags if found == tag), None)
+
     @contextmanager
-    def publishing(self) -> Iterator[str]:
+    def publishing(self, tag: str | None = None) -> Iterator[str]:
         """Give the next version's folder, and commit all that was written there if nothing fails."""
         number = max(self.committed(), default=-1) + 1
         yield self.folder(number)
+        folders.write_text(self.spark, f"{self.folder(number)}/_TAG", tag or "")
         self._commit(number)
 
     def publish(self, table: DataFrame) -> DataFrame:
@@ -65,7 +95,7 @@ class Versions(_NumberedFolders):
         return self.spark.read.parquet(self.folder(self.latest()))
 
 
-class BatchLog(_NumberedFolders):
+class BatchLog(NumberedFolders):
     """The appended output of a stream, with every micro-batch stored exactly once."""
 
     label = "batch"
@@ -76,57 +106,11 @@ class BatchLog(_NumberedFolders):
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Store a micro-batch, unless an earlier attempt already did."""
-        if folders.exists(self.spark, f"{self.folder(batch)}/{_MARKER}"):
-            # Stateful operators upstream only save their state when the batch is consumed.
-            rows.write.format("noop").mode("overwrite").save()
-            return
-        rows.write.mode("overwrite").parquet(self.folder(batch))
-        self._commit(batch)
+        if not self._is_repeated(rows, batch):
+            rows.write.mode("overwrite").parquet(self.folder(batch))
+            self._commit(batch)
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
         batches = self.committed() if batches is None else batches
-        if not batches:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*map(self.folder, batches))
-
-
-class UpsertTable:
-    """A keyed table that a stream keeps current.
-
-    A micro-batch writes only its changed rows, and readers take the latest row of each key: that
-    with the highest `version` column or, without one, that of the latest batch. Every
-    `compact_every` batches the changes are folded into a snapshot, which bounds a reader's work.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        version: str = "_batch",
-        compact_every: int = 64,
-    ):
-        self._changes = BatchLog(spark, f"{path}/changes", f"{schema}, _batch bigint")
-        self._snapshots = BatchLog(spark, f"{path}/snapshots", f"{schema}, _batch bigint")
-        self._keys = keys
-        self._version = version
-        self._compact_every = compact_every
-
-    def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Insert or replace rows. Repeating a batch changes nothing."""
-        self._changes.append(rows.withColumn("_batch", F.lit(batch).cast("bigint")), batch)
-        if (batch + 1) % self._compact_every == 0:
-            self._snapshots.append(self._merged(), batch)
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._merged().drop("_batch")
-
-    def _merged(self) -> DataFrame:
-        folded = max(self._snapshots.committed(), default=-1)
-        rows = self._changes.read([batch for batch in self._changes.committed() if batch > folded])
-        if folded >= 0:
-            rows = rows.unionByName(self._snapshots.read([folded]))
-        return latest_per_key(rows, self._keys, [self._version])
+        return self._scan([self.folder(batch) for batch in batches], self.schema)

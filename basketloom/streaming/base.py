@@ -1,10 +1,14 @@
 """What all streaming jobs share."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
 
 import numpy as np
 import pyarrow as pa
+from py4j.protocol import Py4JError
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,6 +23,19 @@ def drain(query: StreamingQuery) -> None:
         query.processAllAvailable()
 
 
+def after_end(query: StreamingQuery, clean_up: Callable[[], None]) -> StreamingQuery:
+    """Call `clean_up` in the background once the query has ended, well or not, unless Spark has ended too."""
+
+    def wait() -> None:
+        with suppress(Py4JError):
+            with suppress(StreamingQueryException):
+                query.awaitTermination()
+            clean_up()
+
+    threading.Thread(target=wait, daemon=True).start()
+    return query
+
+
 class StreamJob(ABC):
     """A stream whose checkpoint and output share one folder. Started on it again, it resumes.
 
@@ -84,6 +101,6 @@ def thin_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stream.mapInArrow(thin, stream.schema)
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Every distinct row once, across all batches and restarts."""
-    return thin_repeats(stream, stream.columns).dropDuplicates()
+def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row for every distinct key, across all batches and restarts."""
+    return thin_repeats(stream, keys).dropDuplicates(list(keys))

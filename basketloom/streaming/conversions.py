@@ -1,9 +1,12 @@
 """Which recommendations were followed by a purchase.
 
 A stream-stream join would hold all events of a busy account in one task. Here both streams go into
-one stored log instead, and each batch decides again only the requests that it can affect.
+one table instead, laid out by date. A batch reads only the days that it can affect, and decides again
+only the requests of its own users on those days.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,10 +19,11 @@ from basketloom.operators.skew import lookup
 from basketloom.operators.transactions import purchases
 from basketloom.sources.feed import parse_transactions
 from basketloom.sources.lines import accepted
+from basketloom.sources.parted import PartedTable, UpsertTable, id_range_of, period_of
 from basketloom.sources.requests import parse_requests
-from basketloom.sources.versions import BatchLog, UpsertTable
 from basketloom.streaming.base import StreamJob
 
+_DAYS_PER_PART = 7
 _EVENT = "user_id bigint, at timestamp_ntz, request_id bigint, item_id bigint, rank int"
 _OUTCOME = "request_id bigint, user_id bigint, converted boolean, bought_at timestamp_ntz, item_id bigint, rank int"
 
@@ -45,12 +49,12 @@ class Conversions(StreamJob):
     """Keeps, for every answered request with a time, the first purchase of a listed item soon after it."""
 
     @property
-    def _events(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.folder}/events", _EVENT)
+    def _events(self) -> PartedTable:
+        return PartedTable(self.spark, f"{self.folder}/events", _EVENT, period_of("at", _DAYS_PER_PART))
 
     @property
     def _outcomes(self) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.folder}/outcomes", _OUTCOME, ["request_id"])
+        return UpsertTable(self.spark, f"{self.folder}/outcomes", _OUTCOME, ["request_id"], id_range_of("request_id"))
 
     def start(
         self,
@@ -63,22 +67,25 @@ class Conversions(StreamJob):
         """Match requests with purchases up to `hours` later, whichever of the two arrives first."""
 
         def store(batch_events: DataFrame, batch: int) -> None:
-            self._events.append(_recommended(materialize(batch_events), recommender), batch)
-            nearby = materialize(self._events_around(batch, hours))
+            added = materialize(_recommended(materialize(batch_events), recommender))
+            self._events.write(added, batch)
+            nearby = materialize(self._events_around(added, hours))
             self._outcomes.upsert(attribution.conversions(nearby, hours), batch)
 
         return self._launch(_both_streams(request_lines, feed_lines, catalogue), "append", store)
 
-    def _events_around(self, batch: int, hours: int) -> DataFrame:
-        """The requests that a batch adds or may convert, and all purchases that could convert those."""
-        added, reach = self._events.read([batch]), f"INTERVAL {hours} HOURS"
-        # The overall bounds let the scan skip old files. As text, Python's time zone cannot move them.
-        bounds = added.selectExpr(f"string(min(at) - {reach})", f"string(max(at) + {reach})").first()
-        recent = self._events.read().where(F.col("at").between(*(F.lit(end).cast("timestamp_ntz") for end in bounds)))
-
-        spans = added.groupBy("user_id").agg(F.expr(f"min(at) - {reach} AS since"), F.expr("max(at) AS until"))
-        in_reach = f"at BETWEEN since AND IF(request_id IS NULL, until + {reach}, until)"
-        return lookup(recent, spans, "user_id").where(in_reach).drop("since", "until")
+    def _events_around(self, added: DataFrame, hours: int) -> DataFrame:
+        """The requests that new events are or may convert, and all purchases that could convert those."""
+        reach = math.ceil(hours / 24)
+        shifts = f"explode(sequence(IF(request_id IS NULL, {-reach}, 0), {reach})) AS shift"
+        days = materialize(
+            added.selectExpr("user_id", "at", shifts)
+            .groupBy("user_id", F.expr("date_add(date(at), shift) AS day"))
+            .agg(F.expr("any(shift <= 0) AS undecided"))
+        )
+        stored = self._events.read(self._events.parts_of(days.selectExpr("day AS at")))
+        nearby = lookup(stored.selectExpr("*", "date(at) AS day"), days, ["user_id", "day"])
+        return nearby.where("undecided OR request_id IS NULL").drop("day", "undecided")
 
     def result(self) -> DataFrame:
         return self._outcomes.read()

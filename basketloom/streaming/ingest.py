@@ -8,13 +8,16 @@ from basketloom import schemas
 from basketloom.folders import materialize
 from basketloom.model import ModelSettings
 from basketloom.operators import least_squares, matrix
-from basketloom.operators.skew import lookup
+from basketloom.operators.ranking import latest_per_key
 from basketloom.operators.transactions import purchases
 from basketloom.sources.feed import parse_feed, parse_transactions, without_sound_text
 from basketloom.sources.lines import accepted, rejected
-from basketloom.sources.versions import BatchLog, UpsertTable
+from basketloom.sources.parted import UpsertTable
+from basketloom.sources.versions import BatchLog
 from basketloom.streaming.base import StreamJob, first_sightings
 
+_PAIR = "customer_id bigint, product string"
+
 
 class TransactionIngest(StreamJob):
     """Keeps a table of receipts that holds the well-formed line with the highest `line_id` of each."""
@@ -34,7 +37,7 @@ class TransactionIngest(StreamJob):
 
         def store(batch_lines: DataFrame, batch: int) -> None:
             parsed = materialize(batch_lines)
-            self._receipts.upsert(accepted(parsed), batch)
+            self._receipts.upsert(latest_per_key(accepted(parsed), schemas.TRANSACTION_KEY, ["line_id"]), batch)
             self.quarantine.append(rejected(parsed), batch)
 
         return self._launch(without_sound_text(parse_feed(lines)), "append", store)
@@ -48,22 +51,29 @@ class NewPairs(StreamJob):
 
     @property
     def _pairs(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.folder}/pairs", "customer_id bigint, product string")
+        return BatchLog(self.spark, f"{self.folder}/pairs", _PAIR)
 
     def start(self, lines: DataFrame, receipts: DataFrame) -> StreamingQuery:
-        """Watch feed lines for pairs that are in none of the static `receipts`."""
-        pair = ["customer_id", "product"]
-        fingerprint = F.xxhash64(*pair).alias("fingerprint")
-        archived = purchases(receipts, "customer_id").select(*pair, fingerprint)
+        """Watch feed lines for pairs that are in none of the static `receipts`.
 
-        def store(batch_pairs: DataFrame, batch: int) -> None:
-            unseen = materialize(batch_pairs)
-            # While a batch's hashes fit a broadcast, the archive is scanned but not shuffled. The text decides.
-            suspects = lookup(archived, unseen.select(fingerprint), "fingerprint", "left_semi")
-            self._pairs.append(unseen.join(suspects.select(pair).distinct(), pair, "left_anti"), batch)
-
-        bought = purchases(parse_transactions(lines, brief=True), "customer_id").select(pair)
-        return self._launch(first_sightings(bought), "append", store)
+        The receipts are read once, at the very first start. Their pairs join the first batch, and from
+        then on the keyed state alone knows them.
+        """
+        pair = ["customer_id", "product"]
+        archived = BatchLog(self.spark, f"{self.folder}/archived", _PAIR)
+        if not archived.is_committed(0):
+            archived.append(purchases(receipts, "customer_id").select(pair).dropna().distinct(), 0)
+
+        def store(sighted: DataFrame, batch: int) -> None:
+            unseen = sighted.where("NOT archived").select(pair)
+            if batch == 0:
+                # Here a pair of the feed may have reached the state just ahead of its copy from the archive.
+                unseen = materialize(unseen).join(archived.read(), pair, "left_anti")
+            self._pairs.append(unseen, batch)
+
+        seed = self.spark.readStream.schema(_PAIR).parquet(archived.folder(0)).selectExpr(*pair, "true AS archived")
+        bought = purchases(parse_transactions(lines, brief=True), "customer_id").selectExpr(*pair, "false AS archived")
+        return self._launch(first_sightings(bought.union(seed), pair), "append", store)
 
     def result(self) -> DataFrame:
         return self._pairs.read()

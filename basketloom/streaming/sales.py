@@ -7,15 +7,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from basketloom.folders import materialize
 from basketloom.functions import dates
 from basketloom.operators.ranking import top_per_group
 from basketloom.operators.transactions import purchases
 from basketloom.sources.feed import parse_transactions
-from basketloom.sources.versions import BatchLog, UpsertTable
+from basketloom.sources.parted import PartedTable, UpsertTable, period_of
+from basketloom.sources.versions import BatchLog
 from basketloom.streaming.base import StreamJob
 
 # A frequent-items sketch that tracks m items errs by at most this many m-ths of all entries.
 _SKETCH_ERROR = 3.5
+_DAYS_PER_PART = 28
 
 
 class StoreLeaderboard(StreamJob):
@@ -43,29 +46,48 @@ class StoreLeaderboard(StreamJob):
 class TrendingProducts(StreamJob):
     """Ranks the best-selling products over sliding windows of whole UTC days.
 
-    Units are kept per day, not per window, so an entry updates one count instead of seven.
+    Units are kept per day, not per window, so an entry updates one count instead of seven. The rankings
+    are stored, and a batch ranks again only the windows that hold one of its days.
     """
 
     @property
     def _daily_units(self) -> UpsertTable:
-        schema = "day date, product string, units bigint"
-        return UpsertTable(self.spark, f"{self.folder}/units", schema, ["day", "product"])
+        schema, part = "day date, product string, units bigint", period_of("day", _DAYS_PER_PART)
+        return UpsertTable(self.spark, f"{self.folder}/units", schema, ["day", "product"], part)
+
+    @property
+    def _rankings(self) -> PartedTable:
+        schema = "window_start date, rank int, product string, units bigint"
+        return PartedTable(self.spark, f"{self.folder}/rankings", schema, period_of("window_start", _DAYS_PER_PART))
+
+    def start(self, lines: DataFrame, days: int = 7, k: int = 10) -> StreamingQuery:
+        """Count the basket entries of feed lines, and keep the `k` best sellers of every window of `days` days."""
+
+        def store(changed: DataFrame, batch: int) -> None:
+            changed = materialize(changed)
+            self._daily_units.upsert(changed, batch)
+            self._rank_again(changed.select("day").distinct(), days, k, batch)
 
-    def start(self, lines: DataFrame) -> StreamingQuery:
-        """Count the basket entries of feed lines."""
         entries = purchases(parse_transactions(lines, brief=True), dates.utc_day("date_time").alias("day"))
-        units = entries.groupBy("day", "product").agg(F.expr("count(*) AS units"))
-        return self._launch(units, "update", self._daily_units.upsert)
-
-    def result(self, days: int = 7, k: int = 10, since: date | None = None) -> DataFrame:
-        """The `k` best sellers of every window of `days` days, or of those that start at `since` or later."""
-        windows = self._daily_units.read().selectExpr("*", f"explode(sequence(0, {days - 1})) AS age")
-        windows = windows.withColumn("window_start", F.expr("date_sub(day, age)"))
-        if since:
-            windows = windows.where(f"day >= DATE '{since}' AND window_start >= DATE '{since}'")
-        units = windows.groupBy("window_start", "product").agg(F.expr("sum(units) AS units"))
-        best = top_per_group(units, ["window_start"], [F.desc("units"), "product"], k)
-        return best.select("window_start", "rank", "product", "units")
+        return self._launch(entries.groupBy("day", "product").agg(F.expr("count(*) AS units")), "update", store)
+
+    def _rank_again(self, changed_days: DataFrame, days: int, k: int, batch: int) -> None:
+        # The calendar of usable days bounds these two tables, so they may be collected and broadcast.
+        starts = changed_days.selectExpr(f"explode(sequence(date_sub(day, {days - 1}), day)) AS window_start").distinct()
+        windows = self.spark.createDataFrame(starts.toArrow())
+        covered = windows.selectExpr("*", f"explode(sequence(window_start, date_add(window_start, {days - 1}))) AS day")
+
+        units = self._daily_units.read(self._daily_units.parts_of(covered)).join(F.broadcast(covered), "day")
+        totals = units.groupBy("window_start", "product").agg(F.expr("sum(units) AS units"))
+        best = top_per_group(totals, ["window_start"], [F.desc("units"), "product"], k)
+        parts = self._rankings.parts_of(windows)
+        others = self._rankings.read(parts).join(F.broadcast(windows), "window_start", "left_anti")
+        self._rankings.write(others.unionByName(best), batch, replacing=self._rankings.layers(parts))
+
+    def result(self, since: date | None = None) -> DataFrame:
+        """The rankings of all windows, or of those that start at `since` or later."""
+        rankings = self._rankings.read()
+        return rankings.where(F.col("window_start") >= since) if since else rankings
 
 
 class FrequentProducts(StreamJob):

@@ -1,6 +1,6 @@
 """Answering a stream of recommendation requests."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from basketloom.folders import RollingTable
@@ -8,14 +8,13 @@ from basketloom.model import FactorModel
 from basketloom.operators.ranking import arrival_numbers
 from basketloom.operators.recommend import DEFAULT_K, Recommender, ranked_items
 from basketloom.operators.skew import lookup
-from basketloom.sources import factors
 from basketloom.sources.lines import accepted, refuse_malformed
+from basketloom.sources.registry import ModelRegistry
 from basketloom.sources.requests import parse_requests
-from basketloom.sources.versions import BatchLog, Versions
-from basketloom.streaming.base import StreamJob
+from basketloom.sources.versions import BatchLog
+from basketloom.streaming.base import StreamJob, after_end
 
 _IDS_PER_BATCH = 1 << 32
-_CONSOLE_ROWS = 100
 _LISTS = "request_id bigint, user_id bigint, item_ids array<bigint>, scores array<double>"
 
 
@@ -26,6 +25,12 @@ def _received(lines: DataFrame, batch: int) -> DataFrame:
     return parse_requests(lines.select("request_id", "line"))
 
 
+def _print(answers: DataFrame) -> None:
+    """Print every answer as a line of JSON, fetching one partition at a time."""
+    for (line,) in answers.selectExpr("to_json(struct(*))").toLocalIterator():
+        print(line)
+
+
 class RecommendationServer(StreamJob):
     """Appends (request_id, user_id, item_ids, scores) once for every request that a model can answer."""
 
@@ -38,7 +43,7 @@ class RecommendationServer(StreamJob):
     ) -> StreamingQuery:
         """Serve the lines, dropping unknown users and, unless `strict` makes them fatal, malformed lines.
 
-        With `echo`, the first answers of every stored batch are also shown on the console.
+        With `echo`, all answers of every stored batch are also printed on the console.
         """
 
         def serve(batch_lines: DataFrame, batch: int) -> None:
@@ -47,7 +52,7 @@ class RecommendationServer(StreamJob):
                 refuse_malformed(requests)
             self._answers.append(recommender.answer(accepted(requests)), batch)
             if echo:
-                self._answers.read([batch]).show(_CONSOLE_ROWS, truncate=False)
+                _print(self._answers.read([batch]))
 
         return self._launch(lines, "append", serve)
 
@@ -77,27 +82,6 @@ class DescriptorServer(StreamJob):
         return self._answers.read()
 
 
-class ModelRegistry:
-    """Numbered models in factor text. One marker publishes both sides, so they are never mixed."""
-
-    def __init__(self, spark: SparkSession, path: str, rank: int = factors.DEFAULT_RANK):
-        self._versions = Versions(spark, path)
-        self._rank = rank
-
-    def publish(self, model: FactorModel) -> None:
-        """Store a model as the next version."""
-        with self._versions.publishing() as folder:
-            factors.write_model(model, folder)
-
-    def latest(self) -> int:
-        """The newest complete version."""
-        return self._versions.latest()
-
-    def read(self, version: int) -> FactorModel:
-        """One published model."""
-        return factors.read_model(self._versions.spark, self._versions.folder(version), self._rank)
-
-
 class SwappingServer(StreamJob):
     """Serves each micro-batch from the newest published model, without a restart.
 
@@ -110,16 +94,21 @@ class SwappingServer(StreamJob):
         return BatchLog(self.spark, f"{self.folder}/answers", f"{_LISTS}, status string, model_version int")
 
     def start(self, lines: DataFrame, registry: ModelRegistry, k: int = DEFAULT_K) -> StreamingQuery:
-        """Serve the lines. A model is parsed once, when a batch first finds it published."""
+        """Serve the lines. A model is parsed and cached when a batch first finds it, and the last one released."""
         users, items = RollingTable(), RollingTable()
         version = recommender = None
 
+        def release() -> None:
+            if recommender:
+                recommender.release()
+
         def load_newest() -> None:
             nonlocal version, recommender
             if (newest := registry.latest()) != version:
+                release()
                 model = registry.read(newest)
-                recommender = Recommender(FactorModel(users.advance(model.users), items.advance(model.items)), k)
-                version = newest
+                stored = FactorModel(users.advance(model.users), items.advance(model.items))
+                version, recommender = newest, Recommender(stored, k).hold_ready()
 
         def serve(batch_lines: DataFrame, batch: int) -> None:
             requests = _received(batch_lines, batch).select("request_id", "user_id")
@@ -131,7 +120,7 @@ class SwappingServer(StreamJob):
             )
             self._answers.append(answers, batch)
 
-        return self._launch(lines, "append", serve, prepare=load_newest)
+        return after_end(self._launch(lines, "append", serve, prepare=load_newest), release)
 
     def result(self) -> DataFrame:
         return self._answers.read()

@@ -1,17 +1,19 @@
 """Monitoring the request stream of (sent_at, line). Requests without a time are ignored."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketloom.folders import materialize
 from basketloom.sources.lines import accepted
+from basketloom.sources.parted import UpsertTable, period_of
 from basketloom.sources.requests import parse_requests
-from basketloom.sources.versions import UpsertTable
 from basketloom.streaming.base import StreamJob
 
 SESSION_GAP = "30 minutes"
 
+_DAYS_PER_PART = 7
+
 
 class RequestRates(StreamJob):
     """Counts requests, bad lines, unknown users and distinct servable users per time window."""
@@ -19,7 +21,8 @@ class RequestRates(StreamJob):
     @property
     def _callers(self) -> UpsertTable:
         schema = "window_start timestamp_ntz, user_id bigint, requests bigint, known boolean"
-        return UpsertTable(self.spark, f"{self.folder}/callers", schema, ["window_start", "user_id"])
+        part = period_of("window_start", _DAYS_PER_PART)
+        return UpsertTable(self.spark, f"{self.folder}/callers", schema, ["window_start", "user_id"], part)
 
     def start(self, lines: DataFrame, users: DataFrame, width: str = "5 minutes") -> StreamingQuery:
         """Count per window and user, which keeps distinct users exact. `users` has one row per known `id`."""
@@ -48,39 +51,51 @@ class RequestRates(StreamJob):
         )
 
 
+def _spans(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    return rows.groupBy(*keys).agg(
+        F.expr("min(started_at) AS started_at"), F.expr("max(ended_at) AS ended_at"), F.expr("sum(requests) AS requests")
+    )
+
+
+def _stitched(spans: DataFrame, *keys: str) -> DataFrame:
+    """Join the spans of each key that overlap or that no long pause parts."""
+    in_order = f"PARTITION BY {', '.join(keys)} ORDER BY started_at"
+    last_end = f"max(ended_at) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    marked = spans.selectExpr("*", f"started_at - {last_end} > INTERVAL {SESSION_GAP} AS paused")
+    return _spans(marked.selectExpr("*", f"count_if(paused) OVER ({in_order}) AS run"), *keys, "run").drop("run")
+
+
 class RequestSessions(StreamJob):
     """Groups each user's requests into sessions, which a pause of more than 30 minutes ends.
 
-    All of a user's requests in one 30-minute slot belong to one session, so only each slot's first
-    time, last time and count are kept. Unlike Spark's session window, that needs no watermark and
-    is combined before the shuffle. Slots are stitched into sessions when the result is read.
+    The sessions of each user and day are stored, and a batch revises only the days that it has requests
+    for. It first reduces those to one span per 30-minute slot, so even the busiest account brings 48 a day.
+    Unlike Spark's session window, that needs no watermark. Only sessions near midnight are left to be
+    joined when the result is read.
     """
 
     @property
-    def _slots(self) -> UpsertTable:
-        schema = "user_id bigint, slot timestamp_ntz, first_at timestamp_ntz, last_at timestamp_ntz, requests bigint"
-        return UpsertTable(self.spark, f"{self.folder}/slots", schema, ["user_id", "slot"])
+    def _days(self) -> UpsertTable:
+        session = "struct<started_at: timestamp_ntz, ended_at: timestamp_ntz, requests: bigint>"
+        schema, part = f"user_id bigint, day date, sessions array<{session}>", period_of("day", _DAYS_PER_PART)
+        return UpsertTable(self.spark, f"{self.folder}/sessions", schema, ["user_id", "day"], part)
 
     def start(self, lines: DataFrame) -> StreamingQuery:
-        """Follow the well-formed request lines."""
-        slots = (
-            accepted(parse_requests(lines))
-            .groupBy("user_id", F.window("sent_at", SESSION_GAP))
-            .agg(F.expr("min(sent_at) AS first_at"), F.expr("max(sent_at) AS last_at"), F.expr("count(*) AS requests"))
+        """Follow the well-formed request lines. The job holds no state outside its table."""
+
+        def store(requests: DataFrame, batch: int) -> None:
+            slots = materialize(_spans(requests, "user_id", "day", F.window("started_at", SESSION_GAP)).drop("window"))
+            earlier = self._days.rows_for(slots).selectExpr("user_id", "day", "inline(sessions)")
+            revised = _stitched(earlier.unionByName(slots), "user_id", "day").groupBy("user_id", "day")
+            sessions = F.expr("collect_list(struct(started_at, ended_at, requests)) AS sessions")
+            self._days.upsert(revised.agg(sessions), batch)
+
+        timed = accepted(parse_requests(lines.where("sent_at IS NOT NULL"))).selectExpr(
+            "user_id", "date(sent_at) AS day", "sent_at AS started_at", "sent_at AS ended_at", "1L AS requests"
         )
-        return self._launch(slots.selectExpr("* EXCEPT (window)", "window.start AS slot"), "update", self._slots.upsert)
+        return self._launch(timed, "append", store)
 
     def result(self) -> DataFrame:
-        in_order = "PARTITION BY user_id ORDER BY slot"
-        return (
-            self._slots.read()
-            .selectExpr("*", f"first_at - lag(last_at) OVER ({in_order}) > INTERVAL {SESSION_GAP} AS paused")
-            .selectExpr("*", f"count_if(paused) OVER ({in_order}) AS session")
-            .groupBy("user_id", "session")
-            .agg(
-                F.expr("min(first_at) AS started_at"),
-                F.expr("max(last_at) AS ended_at"),
-                F.expr("sum(requests) AS requests"),
-            )
-            .drop("session")
-        )
+        sessions = self._days.read().selectExpr("user_id", "inline(sessions)")
+        near_midnight = F.expr(f"date(started_at - INTERVAL {SESSION_GAP}) < date(ended_at + INTERVAL {SESSION_GAP})")
+        return sessions.where(~near_midnight).unionByName(_stitched(sessions.where(near_midnight), "user_id"))

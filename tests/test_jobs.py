@@ -15,11 +15,12 @@ from basketloom.model import RANKING_SETTINGS
 from basketloom.operators import merges, stores
 from basketloom.plans import named_queries
 from basketloom.plans.shared_sql import ENTRIES, FEED, ITEM_IDS, REQUESTS
+from basketloom.schemas import TRANSACTION_KEY
 from basketloom.sources.feed import parse_transactions
 from basketloom.sources.lines import MalformedLineError, read_lines
 from basketloom.sources.requests import RequestSource
 from basketloom.sources.tables import Tables
-from basketloom.sources.versions import Versions
+from basketloom.sources.versions import NumberedFolders, Versions
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.made_up import feed_line, lines_frame, text_in, write_tables, write_text
 
@@ -118,15 +119,36 @@ def test_generation_depends_on_the_seed_but_not_on_the_row_order(spark, awkward_
         generate([inputs[0], inputs[1].limit(0), inputs[2]], 42)
 
 
-@pytest.mark.parametrize("job, table", [(upkeep.upsert_receipts, "receipts"), (upkeep.upsert_shoppers, "shoppers")])
-def test_merging_a_feed_again_changes_no_stored_row(spark, awkward_dir, tmp_path, job, table):
+def test_merging_shoppers_again_changes_no_stored_row(spark, awkward_dir, tmp_path):
     tables = Tables(spark, awkward_dir)
-    first = job(tables[table], tables["txn_lines"], str(tmp_path))
-    second = job(Versions(spark, str(tmp_path)).read(), tables["txn_lines"], str(tmp_path))
-    assert_same_rows(second.select(tables[table].columns), first.select(tables[table].columns))
+    first = upkeep.upsert_shoppers(tables["shoppers"], tables["txn_lines"], str(tmp_path))
+    second = upkeep.upsert_shoppers(Versions(spark, str(tmp_path)).read(), tables["txn_lines"], str(tmp_path))
+    assert_same_rows(second.select(tables["shoppers"].columns), first.select(tables["shoppers"].columns))
     assert spark.read.parquet(f"{tmp_path}/quarantine/feed").count() == 10
 
 
+def test_merging_receipts_writes_only_the_feed_and_survives_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
+    tables = Tables(spark, awkward_dir)
+
+    def merge(lines):
+        return upkeep.upsert_receipts(tables["receipts"], lines, str(tmp_path), buckets=4)
+
+    first = merge(tables["txn_lines"])
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(NumberedFolders, "_commit", None)
+        merge(lines_frame(spark, [feed_line(0, 1, store=66)]))
+    second = merge(tables["txn_lines"])
+    assert_same_rows(second, first)
+    assert second.columns == [*tables["receipts"].columns, "origin"]
+    assert spark.read.parquet(f"{tmp_path}/quarantine/feed").count() == 10
+
+    corrected = merge(lines_frame(spark, [feed_line(0, 1, store=77)]))
+    (new_file,) = set(corrected.inputFiles()) ^ set(second.inputFiles())
+    assert spark.read.parquet(new_file).count() == 1
+    changed = corrected.where("customer_id = 0 AND transaction_id = 1")
+    assert rows_of(changed.select("store_id", "origin")) == [(77, "updated")]
+
+
 def test_extending_the_dictionary_keeps_every_id(spark, awkward_dir, tmp_path):
     tables = Tables(spark, awkward_dir)
     extended = QUERIES["extend_product_dictionary"](spark, awkward_dir)
@@ -160,8 +182,18 @@ def test_stored_counts_follow_repeated_corrections(spark, tmp_path):
     so_far = []
     for lines in (moved, moved, [feed_line(0, 0, store=12, day=40)]):
         so_far += lines
-        recounted = merges.merge_receipts(receipts, parse_transactions(lines_frame(spark, so_far)))
-        assert_same_rows(counts.apply(receipts, lines_frame(spark, lines)), stores.store_month_counts(recounted))
+        changes = merges.latest_versions(parse_transactions(lines_frame(spark, so_far))).drop("line_id")
+        recounted = receipts.join(changes, TRANSACTION_KEY, "left_anti").unionByName(changes)
+        assert_same_rows(counts.apply(lines_frame(spark, lines)), stores.store_month_counts(recounted))
+    assert len(list(tmp_path.glob("*/commit=3/part=*"))) == 1
+
+
+def test_the_console_gets_every_answer(spark, tmp_path, capsys):
+    vector = write_text(tmp_path / "factors", ["(7,1)"])
+    requests = RequestSource(write_text(tmp_path / "requests", ["7"] * 1000))
+    sources = {"requests": requests, "user_factors": vector, "item_factors": vector}
+    serve.start_serving(spark, **sources, output_path=f"{tmp_path}/out", rank=1, echo=True).awaitTermination()
+    assert sorted(json.loads(line)["request_id"] for line in capsys.readouterr().out.splitlines()) == list(range(1000))
 
 
 def test_the_commands_hand_over_through_files(spark, sample_dir, tmp_path, capsys):

@@ -2,29 +2,33 @@
 
 import random
 import shutil
-from datetime import date
+from collections.abc import Iterable
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from basketloom.folders import save_table
 from basketloom.model import FactorModel
 from basketloom.operators.recommend import Recommender, ranked_items
 from basketloom.plans import live_feed, serving
 from basketloom.plans.recommendations import ATTACH_USER_VECTORS_SQL, RECOMMEND_BATCH_SQL
 from basketloom.schemas import FACTORS
+from basketloom.sources.registry import ModelRegistry
 from basketloom.sources.tables import TABLE_SCHEMAS, Tables
-from basketloom.sources.versions import BatchLog
+from basketloom.sources.versions import NumberedFolders
 from basketloom.streaming.base import drain
-from basketloom.streaming.candidates import CandidateMerger, DeadlineMerger
+from basketloom.streaming.candidates import CandidateMerger, DeadlineMerger, RequestBlock
 from basketloom.streaming.conversions import Conversions
 from basketloom.streaming.ingest import NewPairs, TransactionIngest, UserVectorUpdates
 from basketloom.streaming.sales import FrequentProducts, StoreLeaderboard, TrendingProducts
-from basketloom.streaming.serving import ModelRegistry, RecommendationServer, SwappingServer
+from basketloom.streaming.serving import RecommendationServer, SwappingServer
 from basketloom.streaming.traffic import RequestRates, RequestSessions
 from tests import made_up
 from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.made_up import SPRING, SPRING_DAY
 
 
 class Mailbox:
@@ -49,8 +53,8 @@ def run_with_a_crash(spark, folder: Path, job_type, table_names: list[str], *sta
     def catch_up():
         return job_type(spark, f"{folder}/job").catch_up(*(mailbox.stream for mailbox in shuffled), *static)
 
-    def append_and_die(log, rows, batch, append=BatchLog.append):
-        append(log, rows, batch)
+    def commit_and_die(output, number, commit=NumberedFolders._commit):
+        commit(output, number)
         raise InterruptedError
 
     for mailbox, rows in shuffled.items():
@@ -59,11 +63,23 @@ def run_with_a_crash(spark, folder: Path, job_type, table_names: list[str], *sta
     for mailbox, rows in shuffled.items():
         mailbox.deliver(rows[1::2])
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
-        patch.setattr(BatchLog, "append", append_and_die)
+        patch.setattr(NumberedFolders, "_commit", commit_and_die)
         catch_up()
     return catch_up()
 
 
+def stored_block(spark, job) -> RequestBlock:
+    return RequestBlock(*spark.read.format("statestore").load(f"{job.folder}/checkpoint").first().value.groupState)
+
+
+def spoil(*groups: Iterable[Path]) -> None:
+    """Fill files with made-up bytes, so that reading any of them fails."""
+    for files in map(list, groups):
+        assert files
+        for file in files:
+            file.write_bytes(b"x" * file.stat().st_size)
+
+
 def nothing(_tables: Tables) -> list:
     return []
 
@@ -124,8 +140,57 @@ def test_a_request_is_answered_when_it_completes_and_then_released(spark, tmp_pa
         job.start(mailbox.stream, shards=2, k=2).awaitTermination()
         assert rows_of(job.result()) == expected
 
-    state = spark.read.format("statestore").load(f"{tmp_path}/job/checkpoint")
-    assert state.first().value.groupState.owners == [2, 2]
+    assert stored_block(spark, job).entries["slot"].tolist() == [2, 2]
+
+
+def test_a_complete_request_with_a_deadline_holds_no_lists_and_is_answered_once(spark, tmp_path):
+    mailbox, job = Mailbox(spark, tmp_path, "candidate_lists"), DeadlineMerger(spark, f"{tmp_path}/job")
+    lists = [(1, 0, SPRING, [20], [1.0]), (1, 1, SPRING, [30], [2.0]), (2, 0, SPRING, [10], [3.0])]
+    for _ in range(2):
+        mailbox.deliver(lists)
+        job.start(mailbox.stream, shards=2).awaitTermination()
+    assert rows_of(job.result()) == [(1, SPRING, 2, False, (30, 20)), (2, SPRING, 1, True, (10,))]
+    assert not list(tmp_path.glob("job/answers/commit=1/part=*"))
+    block = stored_block(spark, job)
+    assert block.lists["slot"].tolist() == block.entries["slot"].tolist() == [2] and block.closed[1]
+
+
+def test_a_later_batch_of_pairs_does_not_read_the_archive(spark, tmp_path):
+    receipts = made_up.frame(spark, [(1, ["A"])], "customer_id bigint, products array<string>")
+    receipts = save_table(receipts, f"{tmp_path}/receipts")
+    mailbox, job = Mailbox(spark, tmp_path, "txn_lines"), NewPairs(spark, f"{tmp_path}/job")
+    job.catch_up(mailbox.stream, receipts)
+    spoil(tmp_path.glob("receipts/*.parquet"), tmp_path.glob("job/archived/*/*.parquet"))
+    mailbox.deliver([(0, made_up.feed_line(customer=1, products="AB"))])
+    assert rows_of(job.catch_up(mailbox.stream, receipts)) == [(1, "B")]
+
+
+def test_a_later_batch_of_events_reads_neither_unrelated_days_nor_factor_files(spark, tmp_path):
+    vectors = made_up.frame(spark, [(7, [1.0])], FACTORS)
+    recommender = Recommender(FactorModel(save_table(vectors, f"{tmp_path}/users"), vectors)).hold_ready()
+    catalogue = made_up.frame(spark, [(7, {})], TABLE_SCHEMAS["catalogue"])
+    requests, feed = (Mailbox(spark, tmp_path, table) for table in ("request_lines", "txn_lines"))
+
+    def catch_up():
+        return Conversions(spark, f"{tmp_path}/job").catch_up(requests.stream, feed.stream, catalogue, recommender)
+
+    requests.deliver([(n, SPRING + timedelta(days=100 * n), "7") for n in range(3)])
+    catch_up()
+    _, between, _ = sorted(tmp_path.glob("job/events/commit=0/part=*"))
+    spoil(between.glob("*.parquet"), tmp_path.glob("users/*.parquet"))
+    feed.deliver([(n, made_up.feed_line(7, day=SPRING_DAY + 1 + 100 * n, products=["{}"])) for n in (0, 2)])
+    assert rows_of(catch_up().select("request_id", "converted")) == [(0, True), (1, False), (2, True)]
+    recommender.release()
+
+
+def test_a_late_request_joins_sessions_across_midnight_and_reads_no_other_week(spark, tmp_path):
+    mailbox, job = Mailbox(spark, tmp_path, "request_lines"), RequestSessions(spark, f"{tmp_path}/job")
+    before, after, later = (SPRING + timedelta(minutes=minutes) for minutes in (-30, 30, 100_000))
+    mailbox.deliver([(0, before, "7"), (1, after, "7"), (2, later, "7")])
+    assert job.catch_up(mailbox.stream).count() == 3
+    mailbox.deliver([(3, SPRING, "7")])
+    assert rows_of(job.catch_up(mailbox.stream)) == [(7, before, after, 3), (7, later, later, 1)]
+    assert len(list(tmp_path.glob("job/sessions/commit=1/part=*"))) == 1
 
 
 def test_frequent_products_are_found_among_more_than_the_sketch_can_hold(spark, tmp_path):
@@ -140,26 +205,42 @@ def test_frequent_products_are_found_among_more_than_the_sketch_can_hold(spark,
 def test_trends_can_be_read_for_recent_windows_alone(spark, tmp_path):
     mailbox, job = Mailbox(spark, tmp_path, "txn_lines"), TrendingProducts(spark, f"{tmp_path}/job")
     mailbox.deliver(enumerate([made_up.feed_line(day=9.5, products="AA"), made_up.feed_line(day=10, products="B")]))
-    job.catch_up(mailbox.stream)
-    recent = job.result(days=2, k=1, since=date(1970, 1, 10))
+    job.start(mailbox.stream, days=2, k=1).awaitTermination()
+    recent = job.result(since=date(1970, 1, 10))
     assert rows_of(recent) == [(date(1970, 1, 10), 1, "A", 2), (date(1970, 1, 11), 1, "B", 1)]
 
 
-def test_a_half_published_model_is_never_served(spark, tmp_path):
+def test_a_sale_ranks_only_its_own_windows_again(spark, tmp_path):
+    mailbox, job = Mailbox(spark, tmp_path, "txn_lines"), TrendingProducts(spark, f"{tmp_path}/job")
+    mailbox.deliver([(0, made_up.feed_line(day=10))])
+    earlier = job.catch_up(mailbox.stream).inputFiles()
+    spoil(tmp_path.glob("job/units/*/*/*.parquet"))
+    mailbox.deliver([(1, made_up.feed_line(day=300))])
+    rankings = job.catch_up(mailbox.stream)
+    assert rankings.count() == 14 and set(earlier) < set(rankings.inputFiles())
+
+
+def test_a_half_published_model_is_never_served_and_a_replaced_one_is_released(spark, tmp_path):
+    def cached() -> set[int]:
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
     def model(weight: float) -> FactorModel:
         return FactorModel(*(made_up.frame(spark, [(key, [weight])], FACTORS) for key in (7, 10)))
 
     mailbox, registry = Mailbox(spark, tmp_path, "request_lines"), ModelRegistry(spark, f"{tmp_path}/models", rank=1)
     server = SwappingServer(spark, f"{tmp_path}/job", interval="100 milliseconds")
     registry.publish(model(2.0))
-    query = server.start(mailbox.stream, registry)
+    others, query = cached(), server.start(mailbox.stream, registry)
     try:
         shutil.copytree(tmp_path / "models/version=0/users", tmp_path / "models/version=1/users")
         mailbox.deliver([(1, None, "7"), (2, None, "x")])
         drain(query)
+        (first_users,) = cached() - others
         registry.publish(model(3.0))
         mailbox.deliver([(3, None, "7"), (4, None, "8")])
         drain(query)
+        (second_users,) = cached() - others
+        assert second_users != first_users
     finally:
         query.stop()
     assert rows_of(server.result()) == [
