@@ -92,6 +92,30 @@ def audit_factors(parsed_lines: DataFrame, needed_ids: DataFrame) -> DataFrame:
     )
 
 
+def hits(model: FactorModel, training: DataFrame, tests: DataFrame, k: int = DEFAULT_K) -> int:
+    """How many of the distinct pairs in `tests` are in their customer's top k, not counting `training` pairs."""
+    tests = tests.selectExpr("customer_id AS user_id", "item_id")
+    return ranked_items(Recommender(model, k).lists(tests, bought=training)).join(tests, ["user_id", "item_id"]).count()
+
+
+def list_changes(old: FactorModel, new: FactorModel, k: int = DEFAULT_K) -> DataFrame:
+    """Each user's top k in two models, how many items are `kept`, and the `rank_shift` summed over both lists.
+
+    An item that a list lacks has rank k + 1 there. A list is null if its model lacks the user, and so are the figures.
+    """
+    before, after = (
+        Recommender(model, k).lists().selectExpr("user_id", f"item_ids AS {name}_item_ids")
+        for name, model in (("old", old), ("new", new))
+    )
+    old_rank, new_rank = (f"coalesce(nullif(array_position({side}_item_ids, item), 0), {k + 1})" for side in ("old", "new"))
+    shifts = f"transform(array_union(old_item_ids, new_item_ids), item -> int(abs({old_rank} - {new_rank})))"
+    return before.join(after, "user_id", "full").selectExpr(
+        "*",
+        "array_size(array_intersect(old_item_ids, new_item_ids)) AS kept",
+        f"aggregate({shifts}, 0, (total, shift) -> total + shift) AS rank_shift",
+    )
+
+
 class Trial(NamedTuple):
     """A model fitted without the held-out pairs, and the share of them that it recovers."""
 
@@ -115,19 +139,16 @@ class HoldOut:
         tests = pairs.where(held_out)
         for side in ("item_id", "customer_id"):
             tests = lookup(tests, self._training.pairs.select(side).distinct(), side, "left_semi")
-        self._tests = materialize(tests.selectExpr("customer_id AS user_id", "item_id"))
+        self._tests = materialize(tests)
         self.test_pairs = self._tests.count()
 
     def recall(self, model: FactorModel) -> float:
         """The share of tested pairs in their customer's top k, not counting training pairs."""
-        if not self.test_pairs:
-            return 0.0
-        listed = ranked_items(Recommender(model, self._k).lists(self._tests, bought=self._training.pairs))
-        return listed.join(self._tests, ["user_id", "item_id"]).count() / self.test_pairs
+        return hits(model, self._training.pairs, self._tests, self._k) / self.test_pairs if self.test_pairs else 0.0
 
     def baseline_recall(self) -> float:
         """The recall of ranking items by their buyers in training, which is a model of rank 1."""
-        everyone = self._tests.select("user_id").distinct().selectExpr("user_id AS id", "array(1D) AS features")
+        everyone = self._tests.selectExpr("customer_id AS id").distinct().selectExpr("id", "array(1D) AS features")
         buyers = matrix.buyers_per_item(self._training.pairs)
         popularity = buyers.selectExpr("item_id AS id", "array(double(buyers)) AS features")
         return self.recall(FactorModel(everyone, popularity))

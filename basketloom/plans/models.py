@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from basketloom.folders import scratch_folder
-from basketloom.jobs import train
-from basketloom.model import DEFAULT_RANK, RANKING_SETTINGS
+from basketloom.jobs import release, train
+from basketloom.model import DEFAULT_RANK, RANKING_SETTINGS, FactorModel
 from basketloom.operators import evaluation, factorization, matrix, segments
-from basketloom.plans.shared_sql import FEED, ITEM_IDS, ITEMS, PAIRS, SCORES, USERS, dot_of
+from basketloom.plans.shared_sql import FEED, ITEM_IDS, ITEMS, PAIRS, SCORES, USERS, dot_of, vectors_in
 from basketloom.sources import factors, feed
+from basketloom.sources.registry import newest_release
 from basketloom.sources.tables import Tables
 
 
@@ -149,3 +150,56 @@ def segment_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Eight taste segments of the saved user vectors, and each user's distance from their segment's mean."""
     users = Tables(spark, sf_dir).user_vectors()
     return segments.segment_vectors(users, DEFAULT_RANK).withColumnRenamed("id", "user_id")
+
+
+def compare_model_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each user's top ten moves from the saved model to the newest complete release; no rows without one."""
+    tables = Tables(spark, sf_dir)
+    saved = tables.model()
+    newest = newest_release(tables["model_releases"], tables["release_user_lines"], tables["release_item_lines"])
+    if newest is None:
+        saved = FactorModel(saved.users.limit(0), saved.items)
+    version, model = newest or (0, saved)
+    return evaluation.list_changes(saved, model).selectExpr("user_id", f"{version}L AS model_version", "* EXCEPT (user_id)")
+
+
+def _lists_sql(users: str, items: str) -> str:
+    return f"""SELECT u.id AS user_id, coalesce(
+        list(i.id ORDER BY {dot_of("u.features", "i.features")} DESC, i.id) FILTER (i.id IS NOT NULL), [])[:10] AS ids
+    FROM {users} u LEFT JOIN {items} i ON true GROUP BY 1"""
+
+
+COMPARE_MODEL_VERSIONS_SQL = f"""
+WITH {USERS}, {ITEMS}, {vectors_in("any_user", "release_user_lines")}, {vectors_in("any_item", "release_item_lines")},
+newest AS (
+    SELECT max(model_version) AS model_version FROM model_releases
+    SEMI JOIN (FROM release_user_lines SEMI JOIN any_user_lines USING (line_id)) USING (model_version)
+    SEMI JOIN (FROM release_item_lines SEMI JOIN any_item_lines USING (line_id)) USING (model_version)),
+{vectors_in("new_user", "release_user_lines SEMI JOIN newest USING (model_version)")},
+{vectors_in("new_item", "release_item_lines SEMI JOIN newest USING (model_version)")},
+paired AS (
+    SELECT user_id, o.ids AS old_item_ids, n.ids AS new_item_ids, o.ids IS NOT NULL AND n.ids IS NOT NULL AS in_both
+    FROM ({_lists_sql("users", "items")}) o FULL JOIN ({_lists_sql("new_users", "new_items")}) n USING (user_id))
+SELECT user_id, model_version, old_item_ids, new_item_ids,
+    CASE WHEN in_both THEN len(list_intersect(old_item_ids, new_item_ids))::INT END AS kept,
+    CASE WHEN in_both THEN coalesce(list_sum(list_transform(list_distinct(old_item_ids || new_item_ids), lambda item:
+        abs(coalesce(list_position(old_item_ids, item), 11) - coalesce(list_position(new_item_ids, item), 11)))), 0)::INT
+    END AS rank_shift
+FROM paired, newest WHERE model_version IS NOT NULL
+"""
+
+
+def retrain_and_publish_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run the release job, and return the retrained vectors with the backtest's figures and its decision."""
+    tables, folder = Tables(spark, sf_dir), scratch_folder(spark, "release")
+    outcome = release.run_release(
+        tables["receipts"],
+        tables.feed_lines(),
+        tables["catalogue"],
+        tables.model(),
+        output_path=f"{folder}/runs",
+        registry_path=f"{folder}/live",
+    )
+    return outcome.model.stacked().selectExpr(
+        "*", f"{outcome.saved_hits}L AS saved_hits", f"{outcome.new_hits}L AS new_hits", f"{outcome.published} AS published"
+    )

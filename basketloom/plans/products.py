@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from basketloom.folders import save_table, scratch_folder
-from basketloom.operators import baskets, matrix, transactions
+from basketloom.operators import baskets, matrix, reconciliation, transactions
 from basketloom.operators.sizing import spread
 from basketloom.plans.shared_sql import DESCRIPTOR, ENTRIES, ITEM_IDS
 from basketloom.sources.tables import Tables
@@ -91,3 +91,9 @@ SELECT array_to_string(items, ',') AS itemset, len(items)::INT AS size, count(*)
        count(*) / (SELECT n FROM total) AS support
 FROM grown WHERE len(items) > 1 GROUP BY items
 """
+
+
+def reconcile_product_descriptors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every bought product that the catalogue lacks, with the nearest item if a fifth of its length in edits will do."""
+    tables = Tables(spark, sf_dir)
+    return reconciliation.closest_items(tables["receipts"], tables["catalogue"])

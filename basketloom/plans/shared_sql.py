@@ -124,20 +124,21 @@ REQUESTS = """requests AS (
     FROM request_lines)"""
 
 
-def _vectors(side: str) -> str:
+def vectors_in(side: str, table: str) -> str:
+    """Table expressions for the well-formed `{side}_lines` of a table of factor lines, and their vectors `{side}s`."""
     shape = r"\( *[+-]?[0-9]+ *(, *[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)? *){10}\)"
     return f"""{side}_lines AS (
     SELECT * FROM (
         SELECT line_id, try_cast(fields[1] AS BIGINT) AS id,
                list_transform(fields[2:], lambda x: try_cast(x AS DOUBLE)) AS features
         FROM (SELECT line_id, string_split(line[2:-2], ',') AS fields
-              FROM {side}_factor_lines WHERE regexp_full_match(line, '{shape}')))
+              FROM {table} WHERE regexp_full_match(line, '{shape}')))
     WHERE id IS NOT NULL AND len(list_filter(features, lambda x: abs(x) < 1e100)) = 10),
 {side}s AS (SELECT id, arg_max(features, line_id) AS features FROM {side}_lines GROUP BY id)"""
 
 
-USERS = _vectors("user")
-ITEMS = _vectors("item")
+USERS = vectors_in("user", "user_factor_lines")
+ITEMS = vectors_in("item", "item_factor_lines")
 
 SCORES = f"""{USERS}, {ITEMS},
 scores AS (

@@ -13,6 +13,7 @@ from basketloom.sources.replay import replay
 from basketloom.sources.requests import parse_requests
 
 _LINES = "line_id bigint, line string"
+_RELEASE_LINES = "line_id bigint, model_version bigint, line string"
 
 TABLE_SCHEMAS = {
     "txn_lines": _LINES,
@@ -25,6 +26,9 @@ TABLE_SCHEMAS = {
     "pair_lines": _LINES,
     "user_factor_lines": _LINES,
     "item_factor_lines": _LINES,
+    "model_releases": "model_version bigint, published_at timestamp_ntz",
+    "release_user_lines": _RELEASE_LINES,
+    "release_item_lines": _RELEASE_LINES,
     "request_lines": schemas.REQUEST_LINE,
     "candidate_lists": (
         "request_id bigint, shard int, emitted_at timestamp_ntz, item_ids array<bigint>, scores array<double>"

@@ -4,7 +4,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from basketloom.operators import cooccurrence, copurchase, factorization, scoring, skew
+from basketloom.operators import cooccurrence, copurchase, factorization, reconciliation, scoring, skew
 
 
 @contextmanager
@@ -14,7 +14,9 @@ def lowered_size_limits(spark):
         patch.setattr(skew, "ROWS_PER_TASK", 10)
         patch.setattr(scoring, "MAX_BROADCAST_VECTORS", 3)
         patch.setattr(scoring, "TILE_VECTORS", 12)
-        patch.setattr(factorization, "MAX_MOMENT_VALUES", 1)
+        patch.setattr(factorization, "PAIRS_PER_BLOCK", 40)
+        patch.setattr(factorization, "MOMENT_VALUES_PER_SOLVER", 4000)
+        patch.setattr(reconciliation, "TEXTS_PER_TILE", 12)
         patch.setattr(cooccurrence, "MEMBERS_PER_PART", 3)
         patch.setattr(copurchase, "HUB_ITEMS", 12)
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -118,6 +118,11 @@ def _factor_lines(rng: random.Random, ids: list[int]) -> list[tuple]:
     return list(enumerate(lines))
 
 
+def _release_lines(rng: random.Random, ids_by_version: dict) -> list[tuple]:
+    lines = [(version, line) for version, ids in ids_by_version.items() for _, line in _factor_lines(rng, ids)]
+    return [(n, *line) for n, line in enumerate([*lines, (3, "(5,1,2")])]
+
+
 def _candidate_lists(rng: random.Random) -> list[tuple]:
     rows = []
     for request in [-1025, -1, 0, 1, 1023, 1024, BIG_ID, *range(5, 25)]:
@@ -210,4 +215,8 @@ def awkward_tables(seed: int = 5) -> dict[str, list]:
             (n, or_null(SPRING + timedelta(minutes=rng.choice(minutes))), line) for n, line in enumerate(asked)
         ],
         "candidate_lists": _candidate_lists(rng),
+        # Release 2 is the newest with both sides: 3 has no sound item line, and 9 is not listed.
+        "model_releases": [(1, SPRING), (2, None), (3, SPRING)],
+        "release_user_lines": _release_lines(rng, {1: people, 2: people[3:], 3: people, 9: people, None: people}),
+        "release_item_lines": _release_lines(rng, {1: item_ids, 2: [*item_ids[:7], 800], 9: item_ids}),
     }

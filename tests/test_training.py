@@ -8,17 +8,18 @@ import numpy as np
 import pytest
 from pyspark.ml.recommendation import ALS
 
-from basketloom.jobs import train
-from basketloom.model import RANKING_SETTINGS, ModelSettings
+from basketloom.jobs import release, train
+from basketloom.model import RANKING_SETTINGS, FactorModel, ModelSettings
 from basketloom.operators import factorization, least_squares
 from basketloom.operators.recommend import Recommender
 from basketloom.plans import live_feed, models
-from basketloom.plans.shared_sql import FEED, ITEM_IDS, ITEMS, PAIRS, USERS
+from basketloom.plans.shared_sql import ENTRIES, FEED, ITEM_IDS, ITEMS, PAIRS, USERS
 from basketloom.schemas import FACTORS, PAIR
 from basketloom.sources.factors import read_model
+from basketloom.sources.registry import ModelRegistry
 from basketloom.sources.tables import Tables
 from tests.comparing import rows_of, run_sql
-from tests.made_up import frame, text_in
+from tests.made_up import feed_line, frame, lines_frame, text_in
 
 # Two groups of 20 customers, each buying 9 of its own 10 items.
 PLANTED = [(user, item) for user in range(40) for item in range(20) if user // 20 == item // 10 and (user - item) % 10]
@@ -40,7 +41,7 @@ def sides_of(rows) -> tuple[list, list]:
 
 
 def select(folder: str, statement: str) -> list[tuple]:
-    return rows_of(run_sql(folder, f"WITH {PAIRS}, {USERS}, {ITEMS}, {FEED}, {ITEM_IDS} {statement}"))
+    return rows_of(run_sql(folder, f"WITH {PAIRS}, {USERS}, {ITEMS}, {FEED}, {ENTRIES}, {ITEM_IDS} {statement}"))
 
 
 def best_vectors(pairs, fixed: dict, settings: ModelSettings) -> dict[int, np.ndarray]:
@@ -89,7 +90,7 @@ def pairs(folder) -> list[tuple]:
 
 
 @pytest.mark.parametrize("settings", [ModelSettings(iterations=2), replace(RANKING_SETTINGS, iterations=2)])
-def test_both_strategies_match_the_dense_solver(spark, awkward_dir, at_any_size, settings):
+def test_one_block_and_many_match_the_dense_solver(spark, awkward_dir, at_any_size, settings):
     tables = Tables(spark, awkward_dir)
     model = factorization.refine(tables.pairs(), tables.item_vectors(), settings)
     users, items = alternate(rows_of(tables.pairs()), by_id(rows_of(tables.item_vectors())), settings)
@@ -114,16 +115,20 @@ def test_training_recovers_planted_groups_however_the_rows_lie(spark, monkeypatc
     for user, listed, _ in rows_of(Recommender(model).lists()):
         assert {item // 10 for item in listed} == {user // 20}
 
-    # Many files and a tight limit make the tasks' shares too large to be added up in the application.
-    monkeypatch.setattr(factorization, "MAX_MOMENT_VALUES", 200)
-    spark.conf.set("spark.sql.files.maxRecordsPerFile", "15")
-    try:
-        again = factorization.train(frame(spark, PLANTED[::-1], PAIR), settings)
-    finally:
-        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    # With blocks this small, every customer is spread over several.
+    monkeypatch.setattr(factorization, "PAIRS_PER_BLOCK", 17)
+    brief = replace(settings, iterations=2)
+    again = factorization.train(frame(spark, PLANTED[:45][::-1], PAIR), brief)
+    monkeypatch.undo()
+    model = factorization.train(frame(spark, PLANTED[:45], PAIR), brief)
     assert_close(by_id(rows_of(again.items)), by_id(rows_of(model.items)))
 
 
+def test_nothing_is_solved_in_the_application(spark, monkeypatch):
+    monkeypatch.setattr(np.linalg, "solve", None)
+    assert factorization.train(frame(spark, PLANTED, PAIR), ModelSettings(iterations=2)).items.count() == 20
+
+
 def test_enormous_vectors_still_give_finite_solutions(spark):
     items = frame(spark, [(1, [1e99, 1e99])], FACTORS)
     solved = least_squares.solve_side(frame(spark, [(5, 1)], PAIR), "customer_id", items, ModelSettings(rank=2))
@@ -190,3 +195,45 @@ def test_tuning_measures_and_saves_the_best_model_on_unseen_pairs(spark, folder,
     assert chosen.recall == hits_in_top_ten(np.where(trained, -np.inf, scores), tested) / tested.sum()
     popularity = np.where(trained, -np.inf, trained.sum(axis=0))
     assert chosen.baseline_recall == hits_in_top_ten(popularity, tested) / tested.sum()
+
+
+def test_the_release_job_counts_hits_on_purchases_that_training_never_saw(spark, folder):
+    bought = "SELECT DISTINCT customer_id, item_id FROM {} JOIN item_ids USING (product) WHERE customer_id IS NOT NULL"
+    training = select(folder, bought.format("entries"))
+    tests = set(select(folder, bought.format("feed_entries"))) - set(training)
+
+    def hits(users: dict, items: dict) -> int:
+        (scores, trained), (_, tested) = (dense_scores(pairs, users, items) for pairs in (training, tests))
+        return hits_in_top_ten(np.where(trained, -np.inf, scores), tested)
+
+    found = rows_of(models.retrain_and_publish_job(spark, folder))
+    users, items = map(by_id, sides_of(found))
+    assert users.keys() == {user for user, _ in training}
+    assert_close(items, best_vectors([pair[::-1] for pair in training], users, RANKING_SETTINGS))
+    saved_hits = hits(by_id(select(folder, "FROM users")), by_id(select(folder, "FROM items")))
+    assert {row[3:] for row in found} == {(saved_hits, hits(users, items), hits(users, items) > saved_hits)}
+
+
+def test_only_a_winning_model_is_published_and_only_once(spark, tmp_path, monkeypatch):
+    catalogue = frame(spark, [(1, {"n": "1"}), (2, {"n": "2"})], "item_id bigint, attributes map<string, string>")
+    receipts = frame(spark, [(7, ["{n=1}"]), (8, ["{n=2}"])], "customer_id bigint, products array<string>")
+    feed = lines_frame(spark, [feed_line(customer=7, products=["{n=2}"])])
+    registry = ModelRegistry(spark, f"{tmp_path}/live", rank=1)
+
+    def run(saved_item: int) -> release.Release:
+        saved = FactorModel(*(frame(spark, [(key, [1.0])], FACTORS) for key in (7, saved_item)))
+        paths = {"output_path": f"{tmp_path}/runs", "registry_path": f"{tmp_path}/live"}
+        return release.run_release(receipts, feed, catalogue, saved, **paths, settings=ModelSettings(1, 1))
+
+    assert run(saved_item=2)[1:] == (1, 1)
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(release.evaluation, "hits", None)
+        run(saved_item=1)
+    with pytest.raises(FileNotFoundError):
+        registry.latest()
+
+    winner = run(saved_item=1)
+    assert winner.published and run(saved_item=1).published
+    assert registry.latest() == 0 and rows_of(registry.read(0).stacked()) == rows_of(winner.model.stacked())
+    assert json.loads((tmp_path / "runs/version=1/backtest.json").read_text()) == {"saved_hits": 0, "new_hits": 1}
+    assert not (tmp_path / "runs/version=2").exists()
