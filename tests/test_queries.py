@@ -1,14 +1,21 @@
-"""Every named query against its SQL statement, on ordinary, awkward and empty tables."""
+"""Every named query against its SQL statement, on ordinary, awkward and empty tables, with every plan watched."""
 
 import inspect
+from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from basketloom.folders import materialize
 from basketloom.plans import named_queries
+from basketloom.sources.tables import TABLE_SCHEMAS, Tables
+from basketloom.streaming.traffic import RequestSessions
+from tests import made_up
 from tests.comparing import assert_same_rows, run_sql
 from tests.limits import lowered_size_limits
+from tests.plan_watch import only_scalable_plans
 
 QUERIES = named_queries()
 STATEMENTS = {
@@ -16,56 +23,100 @@ STATEMENTS = {
     for name, query in QUERIES.items()
     if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 }
-UNSCALABLE_OPERATORS = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
+# The tables that each helper of `Tables` reads.
+VIEWS = {
+    "feed_lines(": ["txn_lines"],
+    ".pairs()": ["pair_lines"],
+    "user_vectors()": ["user_factor_lines"],
+    "item_vectors()": ["item_factor_lines"],
+    ".model()": ["user_factor_lines", "item_factor_lines"],
+    "{side}_factor_lines": ["user_factor_lines", "item_factor_lines"],
+    ".requests()": ["request_lines"],
+    "_request_folder(": ["request_lines"],
+} | {f'"{table}"': [table] for table in TABLE_SCHEMAS}
+INPUTS = {
+    name: sorted({table for mention, tables in VIEWS.items() if mention in inspect.getsource(query) for table in tables})
+    for name, query in QUERIES.items()
+}
+ONE_INPUT_EMPTY = [(name, table) for name, tables in INPUTS.items() if len(tables) > 1 for table in tables]
 
 
-def run_selected(request, spark, folder: str) -> dict[str, Future]:
+def run_selected(request, spark, folder_for: Callable[..., str]) -> dict[tuple, Future]:
     """Run the queries of all selected tests that use a fixture. They are small, so several run at once."""
 
-    def run(name: str) -> pa.Table:
-        result = QUERIES[name](spark, folder)
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
-        return result.toArrow()
+    def run(name: str, *variation: str) -> pa.Table:
+        return QUERIES[name](spark, folder_for(*variation)).toArrow()
 
     tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
-    with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(run, name) for name in (test.callspec.params["name"] for test in tests)}
+    with only_scalable_plans(spark), ThreadPoolExecutor(6) as pool:
+        return {case: pool.submit(run, *case) for case in (tuple(test.callspec.params.values()) for test in tests)}
 
 
 @pytest.fixture(scope="module")
 def on_sample(request, spark, sample_dir):
-    return run_selected(request, spark, sample_dir)
+    return run_selected(request, spark, lambda: sample_dir)
 
 
 @pytest.fixture(scope="module")
 def on_awkward(request, spark, awkward_dir):
     with lowered_size_limits(spark):
-        return run_selected(request, spark, awkward_dir)
+        return run_selected(request, spark, lambda: awkward_dir)
 
 
 @pytest.fixture(scope="module")
 def on_empty(request, spark, empty_dir):
-    return run_selected(request, spark, empty_dir)
+    return run_selected(request, spark, lambda: empty_dir)
+
+
+@pytest.fixture(scope="module")
+def lacking(tmp_path_factory) -> dict[str, str]:
+    """For each table, a folder of the awkward tables in which that one is empty."""
+    rows = made_up.awkward_tables()
+    return {table: made_up.write_tables(tmp_path_factory.mktemp("lacking"), rows | {table: []}) for table in rows}
+
+
+@pytest.fixture(scope="module")
+def on_lacking(request, spark, lacking):
+    return run_selected(request, spark, lacking.get)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_sample_tables(on_sample, sample_dir, name):
     expected = run_sql(sample_dir, STATEMENTS[name])
     assert expected.num_rows > 0
-    assert_same_rows(on_sample[name].result(), expected)
+    assert_same_rows(on_sample[name,].result(), expected)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_awkward_tables_on_the_paths_for_huge_tables(on_awkward, awkward_dir, name):
     expected = run_sql(awkward_dir, STATEMENTS[name])
     assert expected.num_rows > 0
-    assert_same_rows(on_awkward[name].result(), expected)
+    assert_same_rows(on_awkward[name,].result(), expected)
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables(on_empty, empty_dir, name):
     if name in STATEMENTS:
-        assert_same_rows(on_empty[name].result(), run_sql(empty_dir, STATEMENTS[name]))
+        assert_same_rows(on_empty[name,].result(), run_sql(empty_dir, STATEMENTS[name]))
     else:
-        assert on_empty[name].result().num_rows == (6 if name == "tune_factor_model" else 0)
+        assert on_empty[name,].result().num_rows == (6 if name == "tune_factor_model" else 0)
+
+
+@pytest.mark.parametrize("name, table", ONE_INPUT_EMPTY)
+def test_one_input_empty(on_lacking, lacking, name, table):
+    outcome = on_lacking[name, table]
+    if name in STATEMENTS:
+        assert_same_rows(outcome.result(), run_sql(lacking[table], STATEMENTS[name]))
+    elif name == "generate_transactions_job" and table != "shoppers":
+        assert "to draw from" in str(outcome.exception())
+    else:
+        assert outcome.exception() is None
+
+
+def test_the_watch_sees_plans_inside_jobs_and_streams(spark, sample_dir, tmp_path):
+    tables = Tables(spark, sample_dir)
+    with pytest.raises(AssertionError, match="BroadcastNestedLoopJoin"), only_scalable_plans(spark):
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+    with pytest.raises(AssertionError, match="BatchEvalPython"), only_scalable_plans(spark):
+        lines = tables.as_stream("request_lines").withColumn("line", F.udf(lambda line: line, useArrow=False)("line"))
+        RequestSessions(spark, str(tmp_path)).catch_up(lines)
