@@ -27,16 +27,17 @@ from pyspark.sql import functions as F
 from basketloom.folders import materialize
 from basketloom.llm.blocks import Block, Blocks
 from basketloom.llm.census import Census, Repeats
-from basketloom.llm.corpus import one_row_per_id
+from basketloom.llm.corpus import one_row_per_id, shuffle_partitions
 from basketloom.llm.divide_skip import InvertedIndex
 from basketloom.llm.linking import map_tiles, smallest_linked
 from basketloom.llm.parcels import PARCELS
 from basketloom.llm.texts import GOLDEN, Texts, dense_codes, hash_windows, mix, offsets_of, seen_before, spread_ranges
 from basketloom.operators.skew import lookup
 
-SHINGLES_PER_PART = 500_000
+# A part holds a task's fair share of all shingles, within these bounds.
+MIN_SHINGLES_PER_PART, MAX_SHINGLES_PER_PART = 8_000, 500_000
 # A document weighs at least this many shingles, which bounds the documents of a part too.
-_LEAST_WEIGHT = 128
+_WEIGHT = "sum(greatest(n_shingles, 128))"
 
 _SURVEY = """doc_id bigint, n_shingles bigint, digest binary, typicality double,
     cells array<struct<cell: bigint, max_partner: bigint>>, text binary"""
@@ -168,7 +169,7 @@ def _search(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     return materialize(map_tiles(members.join(texts, "doc_id"), search_tile, kept))
 
 
-def _parts(representatives: DataFrame) -> DataFrame:
+def _parts(representatives: DataFrame, part_weight: int) -> DataFrame:
     """The members of each cell that can hold a link, dealt into parts of bounded weight."""
     members = representatives.selectExpr("doc_id", "n_shingles", "typicality", "inline(cells)")
     # The smaller set of a linked pair must allow for a partner of its own size.
@@ -177,7 +178,7 @@ def _parts(representatives: DataFrame) -> DataFrame:
         F.expr("count(*) AS members"),
         F.expr(f"min(n_shingles) {can_be_smaller} AS smallest"),
         F.expr(f"max_by(doc_id, struct(typicality, doc_id)) {can_be_smaller} AS pivot"),
-        F.expr(f"ceil(sum(greatest(n_shingles, {_LEAST_WEIGHT})) / {SHINGLES_PER_PART}) AS parts"),
+        F.expr(f"ceil({_WEIGHT} / {part_weight}) AS parts"),
     )
     viable = lookup(members, materialize(cells.where("members > 1")), "cell").where("smallest <= max_partner")
     return viable.selectExpr(
@@ -186,10 +187,9 @@ def _parts(representatives: DataFrame) -> DataFrame:
     ).selectExpr("*", "doc_id AS label", "false AS outside", "xxhash64(cell, part) AS tile", "true AS is_query")
 
 
-def _visits(searched: DataFrame, outsiders: DataFrame) -> DataFrame:
+def _visits(searched: DataFrame, outsiders: DataFrame, part_weight: int) -> DataFrame:
     """Tiles that bring each bounded party of a cell's outsiders together with each of its other parts."""
-    weight = f"sum(greatest(n_shingles, {_LEAST_WEIGHT}))"
-    parties = materialize(outsiders.groupBy("cell").agg(F.expr(f"ceil({weight} / {SHINGLES_PER_PART}) AS parties")))
+    parties = materialize(outsiders.groupBy("cell").agg(F.expr(f"ceil({_WEIGHT} / {part_weight}) AS parties")))
     hosts = lookup(searched, parties, "cell").selectExpr(
         "*", "part AS host", "explode(sequence(0L, parties - 1)) AS party"
     )
@@ -212,10 +212,12 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     texts = candidates.select("doc_id", "text").hint("merge")
     first = F.min(F.struct("doc_id", "n_shingles", "typicality", "cells")).alias("first")
     representatives = materialize(candidates.groupBy("digest").agg(first).select("digest", "first.*"))
-    searched = _search(_parts(representatives), texts, similarity)
+    fair_share = (representatives.selectExpr(_WEIGHT).first()[0] or 0) // shuffle_partitions(blocks.spark)
+    part_weight = min(max(fair_share, MIN_SHINGLES_PER_PART), MAX_SHINGLES_PER_PART)
+    searched = _search(_parts(representatives, part_weight), texts, similarity)
     outsiders = searched.where("outside AND parts > 1")
     if not outsiders.isEmpty():
-        searched = searched.unionByName(_search(_visits(searched, outsiders), texts, similarity))
+        searched = searched.unionByName(_search(_visits(searched, outsiders, part_weight), texts, similarity))
 
     linked = representatives.join(smallest_linked(searched.select("doc_id", "label")), "doc_id", "left")
     classes = linked.selectExpr("digest", "coalesce(component_id, doc_id) AS component_id")
