@@ -5,6 +5,7 @@ The blocks are a table on shared storage, so a retried task finds them exactly a
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -14,12 +15,14 @@ from pyspark.sql import functions as F
 
 from basketloom.folders import materialize
 from basketloom.llm.corpus import ids_and_texts, one_row_per_id, shuffle_partitions
-from basketloom.llm.parcels import compress, decompress, pack, unpack
-from basketloom.llm.texts import Texts, offsets_of, slices
+from basketloom.llm.parcels import compress, decompress
+from basketloom.llm.texts import Texts, slices
 
 BLOCK_BYTES = 4 << 20
 DOCUMENT_BITS = 16
 
+_PACKED = "n_bytes bigint, n_words bigint, doc_ids binary, offsets binary, data binary, place int"
+
 
 class Block(NamedTuple):
     """At most `2 ** DOCUMENT_BITS` documents, in order of their ids."""
@@ -30,20 +33,23 @@ class Block(NamedTuple):
 
 
 def _packed(block_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, block_bytes, 1 << DOCUMENT_BITS):
+    for place, batch in enumerate(slices(batches, block_bytes, 1 << DOCUMENT_BITS)):
         batch = batch.sort_by("doc_id")
         texts = Texts.of(batch["text"])
-        index = pack([batch["doc_id"].to_numpy(), np.diff(texts.offsets)])
-        words = len(texts.words().starts)
-        yield pa.record_batch(
-            {"n_bytes": [len(texts.data)], "n_words": [words], "index": [index], "data": [compress(texts.data)]}
-        )
+        row = {
+            "n_bytes": len(texts.data),
+            "n_words": len(texts.words().starts),
+            "doc_ids": compress(batch["doc_id"].to_numpy()),
+            "offsets": compress(texts.offsets),
+            "data": compress(texts.data),
+            "place": np.int32(place),
+        }
+        yield pa.RecordBatch.from_pylist([row])
 
 
 def _opened(rows: pa.Table | pa.RecordBatch, row: int = 0) -> Block:
-    doc_ids, lengths = unpack(rows["index"][row].as_py(), 2)
-    texts = Texts(decompress(rows["data"][row].as_py()), offsets_of(lengths))
-    return Block(rows["address"][row].as_py(), doc_ids, texts)
+    doc_ids, offsets, data = (decompress(rows[name][row].as_py()) for name in ("doc_ids", "offsets", "data"))
+    return Block(rows["address"][row].as_py(), doc_ids.view(np.int64), Texts(data, offsets.view(np.int64)))
 
 
 class Blocks:
@@ -51,13 +57,12 @@ class Blocks:
 
     def __init__(self, docs: DataFrame):
         self.spark = docs.sparkSession
-        block_bytes = BLOCK_BYTES
-        packed = one_row_per_id(ids_and_texts(docs)).mapInArrow(
-            lambda batches: _packed(block_bytes, batches), "n_bytes bigint, n_words bigint, index binary, data binary"
-        )
-        self._table = materialize(packed.withColumn("address", F.monotonically_increasing_id()))
-        totals = self._table.selectExpr("count(*)", "sum(n_bytes)", "sum(n_words)").first()
-        self.count, self.n_bytes, self.n_words = (total or 0 for total in totals)
+        packed = one_row_per_id(ids_and_texts(docs)).mapInArrow(partial(_packed, BLOCK_BYTES), _PACKED)
+        stored = materialize(packed.withColumn("packer", F.spark_partition_id()))
+        totals = stored.selectExpr("count(*)", "sum(n_bytes)", "sum(n_words)", "max(place) + 1").first()
+        self.count, self.n_bytes, self.n_words, places = (total or 0 for total in totals)
+        # Nearly consecutive addresses deal out evenly, where hashing so few rows would overload some tasks.
+        self._table = stored.selectExpr(f"packer * {places} + place AS address", "doc_ids", "offsets", "data")
 
     def map(self, work: Callable[[Block], Iterable[pa.Table]], schema: str) -> DataFrame:
         """All rows that `work` makes of each block."""
@@ -80,6 +85,6 @@ class Blocks:
         sampled = F.pmod(F.xxhash64("address"), F.lit(one_in)) == 0 if one_in > 1 else F.lit(True)
         tasks = max(1, min(shuffle_partitions(self.spark), 2 * self.count // one_in))
         blocks, mail = (
-            rows.where(sampled).repartition(tasks, "address").groupBy("address") for rows in (self._table, parcels)
+            rows.where(sampled).repartitionById(tasks, "address").groupBy("address") for rows in (self._table, parcels)
         )
         return blocks.cogroup(mail).applyInArrow(lambda block, delivered: work(_opened(block), delivered), schema)

@@ -82,15 +82,15 @@ class Census:
         offsets = run_offsets(columns[0])
         columns[1] = np.repeat(np.add.reduceat(columns[1], offsets[:-1]), np.diff(offsets))
         if self.witnessed:
-            codes = (mix(blocks.view(np.uint64)) >> 32 << DOCUMENT_BITS).view(np.int64) | columns[2]
+            codes = (mix(blocks.astype(np.uint64)) >> 32 << DOCUMENT_BITS).view(np.int64) | columns[2]
             columns[2] = np.repeat(np.minimum.reduceat(codes, offsets[:-1]), np.diff(offsets))
         repeated = np.flatnonzero(columns[1] > 1)
         return send(0, blocks[repeated], *columns.take(repeated, axis=1))
 
     def answer(self, reports: DataFrame) -> DataFrame:
         """Turn the reports of all blocks into parcels addressed to those blocks."""
-        tasks = min(shuffle_partitions(reports.sparkSession), 2 * self.buckets)
-        buckets = reports.repartition(tasks, "address").groupBy("address")
+        tasks = min(shuffle_partitions(reports.sparkSession), self.buckets)
+        buckets = reports.repartitionById(tasks, "address").groupBy("address")
         return buckets.applyInArrow(lambda parcels: self._answer_bucket(parcels), PARCELS)
 
     def open(self, answers: pa.Table) -> np.ndarray:

@@ -1,15 +1,22 @@
-"""Shuffles billions of small integer records as few rows: one compressed *parcel* per sender and address."""
+"""Shuffles billions of small integer records as few rows: one *parcel* per sender and address.
 
-import itertools
-from collections.abc import Sequence
+Only large parcels are compressed, one by one. Small ones are cut from one buffer by array code, so with
+very many addresses this costs no more than an ordinary shuffle of one row per record.
+"""
+
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 
-from basketloom.llm.texts import run_offsets
+from basketloom.llm.texts import Texts, run_offsets
+
+PARCELS = "address int, sender int, parcel binary"
 
-PARCELS = "address bigint, sender bigint, parcel binary"
+_WORTH_COMPRESSING = 2048
+_PLAIN, _COMPRESSED = b"p", b"c"
 
 
 def compress(data: np.ndarray) -> bytes:
@@ -22,36 +29,63 @@ def decompress(packed: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(packed), np.uint8)
 
 
-def pack(columns: Sequence[np.ndarray]) -> bytes:
-    """Compress integer columns of equal length. It pays if the first is sorted and the others are small."""
-    values = np.array(columns, np.int64)
-    values[0] = np.diff(values[0], prepend=0)
-    return compress(values.view(np.uint8).reshape(len(values), -1, 8).transpose(0, 2, 1))
+def wrap(pieces: Texts, shrink: Callable[[np.ndarray], bytes] = compress) -> pa.Array:
+    """One binary value for each piece of bytes."""
+    large = np.diff(pieces.offsets) >= _WORTH_COMPRESSING
+    bounds = zip(pieces.offsets[:-1][large], pieces.offsets[1:][large])
+    shrunk = [_COMPRESSED + shrink(pieces.data[start:stop]) for start, stop in bounds]
+    plain = pc.binary_join_element_wise(_PLAIN, pc.if_else(large, b"", pieces.to_arrow()), b"")
+    return pc.replace_with_mask(plain, large, pa.array(shrunk, pa.binary()))
+
+
+def unwrap(values: pa.ChunkedArray, expand: Callable[[bytes], np.ndarray] = decompress) -> Texts:
+    """The pieces that `wrap` was given."""
+    values = values.combine_chunks()
+    large, bodies = pc.starts_with(values, _COMPRESSED), pc.binary_replace_slice(values, 0, 1, b"")
+    expanded = pa.array([expand(body).tobytes() for body in bodies.filter(large).to_pylist()], pa.binary())
+    return Texts.of(pc.replace_with_mask(bodies, large, expanded))
+
+
+def wrap_records(columns: Sequence[np.ndarray], offsets: np.ndarray) -> pa.Array:
+    """One binary value for each run of records. It pays if their first column is sorted and the others are small."""
+    width = len(columns)
+
+    def shrink(data: np.ndarray) -> bytes:
+        records = data.view(np.int64).reshape(-1, width).copy()
+        records[:, 0] = np.diff(records[:, 0], prepend=0)
+        return compress(records.view(np.uint8).T)
+
+    records = np.stack(columns, axis=1, dtype=np.int64)
+    return wrap(Texts(records.ravel().view(np.uint8), 8 * width * offsets), shrink)
+
+
+def unwrap_records(values: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The `width` columns and the offsets that `wrap_records` was given."""
 
+    def expand(packed: bytes) -> np.ndarray:
+        records = decompress(packed).reshape(8 * width, -1).T.copy().view(np.int64)
+        records[:, 0] = np.cumsum(records[:, 0])
+        return records
 
-def unpack(parcel: bytes, width: int) -> np.ndarray:
-    """The `width` columns that `pack` was given."""
-    values = decompress(parcel).reshape(width, 8, -1).transpose(0, 2, 1).copy().view(np.int64)[:, :, 0]
-    values[0] = np.cumsum(values[0])
-    return values
+    data, offsets = unwrap(values, expand)
+    return data.view(np.int64).reshape(-1, width).T.copy(), offsets // (8 * width)
 
 
 def send(sender: int, addresses: np.ndarray, *columns: np.ndarray) -> pa.Table:
     """One row of `PARCELS` for each address. Its records keep their order."""
     order = np.argsort(addresses, kind="stable")
-    addresses, values = addresses[order], np.array(columns, np.int64).take(order, axis=1)
+    addresses = addresses[order].astype(np.int32)
     offsets = run_offsets(addresses)
     return pa.table(
         {
-            "address": addresses[offsets[:-1]].astype(np.int64),
-            "sender": np.full(len(offsets) - 1, sender, np.int64),
-            "parcel": pa.array([pack(values[:, a:b]) for a, b in itertools.pairwise(offsets)], pa.binary()),
+            "address": addresses[offsets[:-1]],
+            "sender": np.full(len(offsets) - 1, sender, np.int32),
+            "parcel": wrap_records([column[order] for column in columns], offsets),
         }
     )
 
 
 def receive(parcels: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sender of every record in the parcels, and the records' `width` columns."""
-    contents = [unpack(parcel, width) for parcel in parcels["parcel"].to_pylist()]
-    senders = np.repeat(parcels["sender"].to_numpy(), [content.shape[1] for content in contents])
-    return senders, np.concatenate([np.empty((width, 0), np.int64), *contents], axis=1)
+    columns, offsets = unwrap_records(parcels["parcel"], width)
+    return np.repeat(parcels["sender"].to_numpy(), np.diff(offsets)), columns

@@ -4,10 +4,16 @@ All strings of a merge are padded with zero bytes to one width. The *LCP* of a s
 the longest prefix that it shares with the string before it.
 """
 
+import itertools
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 
+from basketloom.llm.texts import Texts, offsets_of
+
+# A run of (LCP, string).
+Strings = Iterator[tuple[int, bytes]]
+
 _EXHAUSTED = (-1, b"")
 
 
@@ -18,19 +24,25 @@ def neighbour_lcps(rows: np.ndarray) -> np.ndarray:
     return differs.argmax(axis=1)
 
 
-def front_encode(rows: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The LCPs of sorted, padded rows, and the bytes of each that follow its LCP and precede its padding."""
-    lcps, places = neighbour_lcps(rows), np.arange(rows.shape[1], dtype=np.int32)
-    return lcps, rows[(places >= lcps.astype(np.int32)[:, None]) & (places < lengths.astype(np.int32)[:, None])]
+def front_encode(rows: np.ndarray, lengths: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, Texts]:
+    """The LCPs within each run of sorted, padded rows, and per run the bytes between each LCP and the padding."""
+    lcps, places = neighbour_lcps(rows).astype(np.int32), np.arange(rows.shape[1], dtype=np.int32)
+    lcps[offsets[:-1]] = 0
+    tails = rows[(places >= lcps[:, None]) & (places < lengths.astype(np.int32)[:, None])]
+    return lcps, Texts(tails, offsets_of(np.maximum(lengths - lcps, 0))[offsets])
+
+
+def front_decode(lcps: np.ndarray, lengths: np.ndarray, offsets: np.ndarray, tails: bytes, width: int) -> list[Strings]:
+    """For each run, an iterator that restores its strings one at a time."""
+    shared, bounds = lcps.tolist(), offsets_of(np.maximum(lengths - lcps, 0)).tolist()
 
+    def strings(first: int, stop: int) -> Strings:
+        string = b""
+        for row in range(first, stop):
+            string = (string[: shared[row]] + tails[bounds[row] : bounds[row + 1]]).ljust(width, b"\0")
+            yield shared[row], string
 
-def front_decode(lcps: np.ndarray, lengths: np.ndarray, tails: bytes, width: int) -> Iterator[tuple[int, bytes]]:
-    """The (LCP, padded string) of a run, one at a time."""
-    string, start = b"", 0
-    for lcp, end in zip(lcps.tolist(), np.cumsum(np.maximum(lengths - lcps, 0)).tolist()):
-        string = (string[:lcp] + tails[start:end]).ljust(width, b"\0")
-        start = end
-        yield lcp, string
+    return list(itertools.starmap(strings, itertools.pairwise(offsets.tolist())))
 
 
 def _compare(one: bytes, other: bytes, known: int) -> tuple[bool, int]:
@@ -39,8 +51,8 @@ def _compare(one: bytes, other: bytes, known: int) -> tuple[bool, int]:
     return rest < other_rest, len(one) - ((rest ^ other_rest).bit_length() + 7) // 8
 
 
-def merge_runs(runs: Sequence[Iterator[tuple[int, bytes]]]) -> Iterator[tuple[int, int]]:
-    """Merge non-empty runs of (LCP, string); yields each string's run and its LCP in the merged order.
+def merge_runs(runs: Sequence[Strings]) -> Iterator[tuple[int, int, bytes]]:
+    """Merge non-empty runs; yields the number of each string's run, its LCP in the merged order, and the string.
 
     Each node holds the loser of its match and the prefix that it shares with the winner. When the
     overall winner leaves, its successor and all losers on its path are thus measured against the same
@@ -56,7 +68,7 @@ def merge_runs(runs: Sequence[Iterator[tuple[int, bytes]]]) -> Iterator[tuple[in
 
     winner, lcp = winners[1], 0
     while lcp >= 0:
-        yield winner, lcp
+        yield winner, lcp, heads[winner]
         lcp, heads[winner] = next(runs[winner], _EXHAUSTED)
         node = (size + winner) >> 1
         while node:

@@ -11,13 +11,15 @@ The array is built by a common-prefix-aware merge sort (Bingmann, Sanders and Sc
 
 Bytes are compared, not hashes, so the result is exact. Suffixes with one seed share a range, unless there
 are too many: then each of their windows is sorted as a suffix of its own, and splitters can part them.
+With very many blocks the merge has several levels, each of which drops the suffixes that it has settled,
+so that even a passage in every block overfills no range.
 
 Odd input: a null text is empty, and a text shorter than `length` loses nothing. Of equal texts, that with
 the smallest id stays. Cuts fall between bytes, so what is kept need not be valid UTF-8. Ids follow
 `corpus.one_row_per_id`. No rows give no rows.
 """
 
-import itertools
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -26,30 +28,46 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from basketloom.folders import materialize
 from basketloom.llm.blocks import Block, Blocks
 from basketloom.llm.census import Census
-from basketloom.llm.parcels import PARCELS, compress, decompress, pack, receive, send, unpack
+from basketloom.llm.corpus import shuffle_partitions
+from basketloom.llm.parcels import PARCELS, receive, send
+from basketloom.llm.sorted_suffixes import SortedSuffixes
 from basketloom.llm.spans import SPANS, covered, runs_per_text, united
 from basketloom.llm.sparse_suffixes import Run, Sampling, as_strings, regrouped
-from basketloom.llm.string_merge import front_decode, front_encode, merge_runs, neighbour_lcps
-from basketloom.llm.texts import Texts, offsets_of, run_offsets, seen_before
+from basketloom.llm.texts import Texts, offsets_of, run_offsets
 
 SUFFIXES_PER_RANGE = 100_000
 # A seed with more suffixes than this is too common to be kept within one range.
 CROWDED_ABOVE = 50_000
-# Bounds the sample of keys that the Spark driver sorts, and with it the broadcast splitters.
-_MAX_SAMPLED_KEYS = 2_000_000
-_KEYS_PER_RANGE = 64
-_KEYS_PER_SAMPLED_BLOCK = 128
+# The most senders whose runs one merge takes, on average.
+FAN_IN = 50_000
+
+# Bounds the sample of keys that the application sorts, and with it the broadcast splitters.
+_MAX_SAMPLED_KEYS = 4_000_000
+_KEYS_PER_POSSIBLE_RANGE = 16
+_KEYS_PER_SAMPLED_RUN = 128
+_LEAST_SAMPLED_BLOCKS = 16
 _SEEDS_PER_REPORT = 1 << 20
 
-# A row is a run for one range, or else spans that its block has settled by itself.
-_RUNS = pa.schema(
-    {"range": pa.int32(), "block": pa.int64(), "parcel": pa.binary(), "tails": pa.binary(), "behind": pa.binary()}
-)
-_RUNS_DDL = "range int, block bigint, parcel binary, tails binary, behind binary"
+# A row is a run for one range or, if its range is negative, a parcel of settled spans on its way to a block.
+_RUNS = f"range int, {PARCELS}, tails binary, behind binary"
+
+
+def _run_rows(sender: int, ranges: np.ndarray, suffixes: SortedSuffixes) -> pa.Table:
+    offsets = run_offsets(ranges)
+    senders = np.full(len(offsets) - 1, sender, np.int32)
+    routing = {"range": ranges[offsets[:-1]].astype(np.int32), "address": senders, "sender": senders}
+    return pa.table(routing | suffixes.front_coded(offsets))
+
+
+def _settled_rows(parcels: pa.Table) -> pa.Table:
+    nothing = pa.nulls(len(parcels), pa.binary())
+    routed = parcels.add_column(0, "range", [~parcels["address"].to_numpy()])
+    return routed.append_column("tails", nothing).append_column("behind", nothing)
 
 
 @dataclass(frozen=True)
@@ -82,10 +100,10 @@ class _Sort:
 
     def sample_keys(self, block: Block, answers: pa.Table) -> pa.Table:
         """Evenly spaced keys of each run, with the number of suffixes that each stands for."""
-        keys, weights = [], []
+        keys, weights, random = [], [], np.random.default_rng(block.address)
         for run in self._runs(block, answers):
-            stride = 1 + len(run.suffixes) // _KEYS_PER_SAMPLED_BLOCK
-            picked = self._range_keys(run)[np.random.default_rng(block.address).integers(stride) :: stride].tolist()
+            stride = 1 + len(run.suffixes) // _KEYS_PER_SAMPLED_RUN
+            picked = self._range_keys(run)[random.integers(stride) :: stride].tolist()
             keys += picked
             weights += [stride] * len(picked)
         return pa.table({"key": pa.array(keys, pa.binary()), "weight": pa.array(weights, pa.int64())})
@@ -94,70 +112,27 @@ class _Sort:
         rows = []
         for run in self._runs(block, answers):
             copied = united(run.copies["first"], run.copies["last"] + self.sampling.length)
-            rows.append({"range": ~(block.address % (len(splitters.value) + 1)), "parcel": pack(copied)})
-
-            starts, (ahead, behind) = run.suffixes["start"], self.sampling.reach(run.suffixes)
-            doc_ids = block.doc_ids[np.searchsorted(block.texts.offsets, starts, "right") - 1]
+            rows.append(_settled_rows(send(block.address, np.full(len(copied[0]), block.address), *copied)))
             ranges = np.searchsorted(splitters.value, self._range_keys(run), "right")
-            for part in itertools.starmap(slice, itertools.pairwise(run_offsets(ranges))):
-                lcps, tails = front_encode(run.ahead[part], ahead[part])
-                rows.append(
-                    {
-                        "range": ranges[part.start],
-                        "parcel": pack([doc_ids[part], starts[part], ahead[part], behind[part], lcps]),
-                        "tails": compress(tails),
-                        "behind": compress(run.behind[part][self._filled(behind[part])]),
-                    }
-                )
-        return pa.Table.from_pylist([row | {"block": block.address} for row in rows], _RUNS)
-
-    def _filled(self, behind: np.ndarray) -> np.ndarray:
-        return np.arange(self.sampling.max_lead, dtype=np.int32) < behind.astype(np.int32)[:, None]
-
-    def merge_range(self, runs: pa.Table) -> pa.Table:
-        """Merge the runs of one range and tell the blocks which spans repeat. Settled spans pass through."""
+            rows.append(_run_rows(block.address, ranges, SortedSuffixes.of_run(run, block, self.sampling)))
+        return pa.concat_tables(rows) if rows else pa.table({})
+
+    def merge_some(self, runs: pa.Table) -> pa.Table:
+        """Merge some runs of a range into one, without the suffixes that these alone settle."""
+        if runs["tails"].null_count:
+            return runs
+        merged, lcps = SortedSuffixes.merged(runs, self.sampling)
+        spans, settled = merged.repeats(lcps)
+        rest = merged.select(~settled)
+        ranges = np.full(len(rest.starts), runs["range"][0].as_py())
+        return pa.concat_tables([_settled_rows(spans), _run_rows(runs["sender"].to_numpy().min(), ranges, rest)])
+
+    def merge_all(self, runs: pa.Table) -> pa.Table:
+        """Merge all runs of a range and tell the blocks which spans repeat."""
         if runs["tails"].null_count:
-            return pa.table({"address": runs["block"], "sender": runs["block"], "parcel": runs["parcel"]})
-        fields = [unpack(parcel, 5) for parcel in runs["parcel"].to_pylist()]
-        decoded = [
-            front_decode(lcps, ahead, decompress(tails).tobytes(), self.sampling.length)
-            for (_, _, ahead, _, lcps), tails in zip(fields, runs["tails"].to_pylist())
-        ]
-        sources, lcps = np.fromiter(itertools.chain.from_iterable(merge_runs(decoded)), np.int32).reshape(-1, 2).T
-
-        doc_ids, starts, ahead, behind, _ = np.concatenate(fields, axis=1)
-        before = np.zeros((len(starts), self.sampling.max_lead + 1), np.uint8)
-        before[:, :-1][self._filled(behind)] = np.concatenate([decompress(part) for part in runs["behind"].to_pylist()])
-        leads = self.sampling.length - ahead, behind
-        shortest, longest = self._repeated_leads(
-            np.argsort(sources, kind="stable"), lcps.copy(), before, leads, np.lexsort([starts, doc_ids])
-        )
-        blocks = np.repeat(runs["block"].to_numpy(), [run.shape[1] for run in fields])
-        found = np.flatnonzero(longest >= 0)
-        found = found[np.argsort(starts[found])]
-        spans = starts[found] - longest[found], starts[found] - shortest[found] + self.sampling.length
-        return send(0, blocks[found], *spans)
-
-    def _repeated_leads(
-        self, ranks: np.ndarray, lcps: np.ndarray, before: np.ndarray, leads: tuple, earliest_first: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The least and the greatest lead at which each suffix's window repeats an earlier one; -1 if none does.
-
-        `ranks` is the inverse suffix array and `lcps` the LCP array. The bytes `before` the suffixes are
-        sorted likewise, so that equal windows are those that share an interval in both orders.
-        """
-        backward_order = np.argsort(as_strings(before))
-        backward_ranks, backward_lcps = np.argsort(backward_order), neighbour_lcps(before[backward_order])
-        least, greatest = (bound[earliest_first] for bound in leads)
-        shortest, longest = np.full((2, len(ranks)), -1)
-        for lead in range(self.sampling.max_lead + 1):
-            members = earliest_first[(least <= lead) & (lead <= greatest)]
-            forward = np.cumsum(lcps < self.sampling.length - lead)[ranks[members]]
-            backward = np.cumsum(backward_lcps < lead)[backward_ranks[members]]
-            repeated = members[seen_before(forward << 32 | backward)]
-            shortest[repeated[longest[repeated] < 0]] = lead
-            longest[repeated] = lead
-        return shortest, longest
+            return runs.select(["address", "sender", "parcel"])
+        merged, lcps = SortedSuffixes.merged(runs, self.sampling)
+        return merged.repeats(lcps)[0]
 
 
 def _cut_spans(block: Block, parcels: pa.Table) -> pa.Table:
@@ -172,8 +147,8 @@ def _cut_spans(block: Block, parcels: pa.Table) -> pa.Table:
 
 def _splitters(blocks: Blocks, answers: DataFrame, sort: _Sort, most_suffixes: int) -> np.ndarray:
     """Keys that cut all runs into ranges of about `SUFFIXES_PER_RANGE`, from the runs of some blocks."""
-    wanted = min(_MAX_SAMPLED_KEYS, _KEYS_PER_RANGE * (1 + most_suffixes // SUFFIXES_PER_RANGE) // 4)
-    one_in = max(1, blocks.count // max(16, wanted // _KEYS_PER_SAMPLED_BLOCK))
+    wanted = min(_MAX_SAMPLED_KEYS, _KEYS_PER_POSSIBLE_RANGE * most_suffixes // SUFFIXES_PER_RANGE)
+    one_in = max(1, blocks.count // max(_LEAST_SAMPLED_BLOCKS, wanted // _KEYS_PER_SAMPLED_RUN))
     sample = blocks.deliver(answers, sort.sample_keys, "key binary, weight bigint", one_in).toArrow().sort_by("key")
     ranges = np.cumsum(sample["weight"].to_numpy() * one_in) // SUFFIXES_PER_RANGE
     keys = sample["key"].take(run_offsets(ranges)[1:-1]).to_pylist()
@@ -190,8 +165,12 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
     answers = materialize(sort.seeds.answer(blocks.map(sort.report_seeds, PARCELS)))
     splitters = _splitters(blocks, answers, sort, suffixes)
 
-    send_runs = partial(sort.send_runs, blocks.spark.sparkContext.broadcast(splitters))
-    ranges = blocks.deliver(answers, send_runs, _RUNS_DDL).repartitionById(len(splitters) + 1, "range")
-    spans = ranges.groupBy("range").applyInArrow(lambda runs: sort.merge_range(runs), PARCELS)
+    runs = blocks.deliver(answers, partial(sort.send_runs, blocks.spark.sparkContext.broadcast(splitters)), _RUNS)
+    senders = blocks.count
+    while (senders := math.ceil(senders / FAN_IN)) > 1:
+        group = F.pmod(F.xxhash64("sender", F.lit(senders)), F.lit(senders))
+        runs = runs.groupBy("range", group).applyInArrow(lambda some: sort.merge_some(some), _RUNS)
+    ranges = runs.repartitionById(min(len(splitters) + 1, 4 * shuffle_partitions(blocks.spark)), "range")
+    spans = ranges.groupBy("range").applyInArrow(lambda rows: sort.merge_all(rows), PARCELS)
     schema = f"doc_id bigint, n_bytes bigint, n_removed bigint, removed {SPANS}, kept_bytes binary"
     return blocks.deliver(spans, _cut_spans, schema)

@@ -16,7 +16,8 @@ def as_if_huge(spark, monkeypatch):
     monkeypatch.setattr(sparse_suffixes, "_SUFFIXES_PER_RUN", 200)
     monkeypatch.setattr(suffix_dedup, "SUFFIXES_PER_RANGE", 400)
     monkeypatch.setattr(suffix_dedup, "CROWDED_ABOVE", 20)
-    monkeypatch.setattr(jaccard, "SHINGLES_PER_PART", 700)
+    monkeypatch.setattr(suffix_dedup, "FAN_IN", 3)
+    monkeypatch.setattr(jaccard, "MAX_SHINGLES_PER_PART", 700)
     monkeypatch.setattr(embedding_dedup, "VECTORS_PER_PART", 12)
     monkeypatch.setattr(token_counts, "MAX_COMMON", 5)
     with lowered_size_limits(spark):

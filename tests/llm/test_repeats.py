@@ -15,6 +15,7 @@ from basketloom.llm.corpus import read_documents
 from basketloom.llm.string_merge import front_decode, front_encode, merge_runs
 from basketloom.llm.substring_dedup import difference_cover, remove_repeated_passages
 from basketloom.llm.suffix_dedup import remove_repeated_bytes
+from basketloom.llm.texts import offsets_of
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm import brute_force
 from tests.llm.made_up import corpus_with_copies, documents, prose, with_clashing_columns
@@ -26,6 +27,10 @@ def by_id(result) -> dict:
     return {key: (list(spans), kept) for key, _, _, spans, kept in rows}
 
 
+def losses(result) -> list[tuple]:
+    return rows_of(result.select("doc_id", "n_removed"))
+
+
 def tangled_texts(pieces: list[str], longest: int) -> dict:
     """Texts over so few pieces that they share stretches of every length."""
     rng = random.Random(1)
@@ -36,19 +41,19 @@ def tangled_texts(pieces: list[str], longest: int) -> dict:
 @given(st.lists(st.lists(st.text("\0ab", max_size=6).map(str.encode), min_size=1), min_size=1, max_size=9))
 def test_front_coded_runs_merge_into_sorted_order_with_true_lcps(runs):
     runs = [sorted(run, key=lambda string: string.ljust(6, b"\0")) for run in runs]
-    padded, decoders = [[string.ljust(6, b"\0") for string in run] for run in runs], []
-    for run, rows in zip(runs, padded):
-        lengths = np.array([len(string) for string in run])
-        lcps, tails = front_encode(np.array([list(row) for row in rows], np.uint8), lengths)
-        decoders.append(front_decode(lcps, lengths, tails.tobytes(), 6))
+    padded = [[string.ljust(6, b"\0") for string in run] for run in runs]
+    lengths, offsets = np.array([len(string) for run in runs for string in run]), offsets_of([len(run) for run in runs])
+    lcps, tails = front_encode(np.array([list(row) for run in padded for row in run], np.uint8), lengths, offsets)
+    sources, lcps, merged = zip(*merge_runs(front_decode(lcps, lengths, offsets, tails.data.tobytes(), 6)))
 
-    expected = sorted(itertools.chain(*padded))
-    expected_lcps = [0, *(len(os.path.commonprefix(pair)) for pair in itertools.pairwise(expected))]
-    assert [(padded[run].pop(0), lcp) for run, lcp in merge_runs(decoders)] == list(zip(expected, expected_lcps))
+    assert list(merged) == sorted(itertools.chain(*padded)) == [padded[run].pop(0) for run in sources]
+    assert list(lcps) == [0, *(len(os.path.commonprefix(pair)) for pair in itertools.pairwise(merged))]
 
 
 @pytest.mark.parametrize(
-    "texts, length", [(corpus_with_copies(3), 100), (tangled_texts(["a", "\0", "é"], 120), 10)], ids=["prose", "tangled"]
+    "texts, length",
+    [(corpus_with_copies(3), 100), (tangled_texts(["a", "\0", "é"], 120), 10)],
+    ids=["prose", "tangled"],
 )
 def test_removed_bytes_are_those_of_every_window(spark, at_any_corpus_size, texts, length):
     found = remove_repeated_bytes(with_clashing_columns(documents(spark, texts)), length)
@@ -58,7 +63,8 @@ def test_removed_bytes_are_those_of_every_window(spark, at_any_corpus_size, text
 def test_a_repeat_needs_the_full_length_within_one_document(spark):
     text = "".join(random.Random(4).choices("abcdefgh", k=100))
     texts = {1: text, 2: f"({text[:99]})", 3: text[:50], 4: text[50:], 5: f"<{text}>"}
-    assert rows_of(remove_repeated_bytes(documents(spark, texts)).where("n_removed > 0")) == [(5, 102, 100, ((1, 101),), b"<>")]
+    found = remove_repeated_bytes(documents(spark, texts))
+    assert rows_of(found.where("n_removed > 0")) == [(5, 102, 100, ((1, 101),), b"<>")]
 
 
 @pytest.mark.parametrize("period", range(1, 40))
@@ -82,23 +88,23 @@ def test_a_passage_of_just_one_window_is_found_at_every_alignment(spark):
         for key, shift in enumerate(shifts, 2 * case):
             texts[key] = " ".join([f"own{key}"] * shift + [f"{case}.{place}" for place in range(length)])
     found = remove_repeated_passages(documents(spark, texts))
-    assert [n_removed for _, n_removed in rows_of(found.select("doc_id", "n_removed"))] == [0] * 882 + [35] * 882
+    assert [n_removed for _, n_removed in losses(found)] == [0] * 882 + [35] * 882
 
 
 def test_texts_longer_than_a_block_count_in_full(spark):
     long = prose(random.Random(6), 700_000)
-    docs = documents(spark, {1: long, 2: long[-5000:].partition(" ")[2], 3: "a " * 500_000})
-    tail = docs.where("doc_id = 2").first().text
-    assert rows_of(remove_repeated_bytes(docs).select("doc_id", "n_removed")) == [(1, 0), (2, len(tail.encode())), (3, 999_998)]
+    tail = long[-5000:].partition(" ")[2]
+    docs = documents(spark, {1: long, 2: tail, 3: "a " * 500_000})
+    assert losses(remove_repeated_bytes(docs)) == [(1, 0), (2, len(tail.encode())), (3, 999_998)]
     words = len(tail.split())
-    assert rows_of(remove_repeated_passages(docs).select("doc_id", "n_removed")) == [(1, words), (2, words), (3, 500_000)]
+    assert losses(remove_repeated_passages(docs)) == [(1, words), (2, words), (3, 500_000)]
 
 
 @pytest.mark.parametrize("remove", [remove_repeated_bytes, remove_repeated_passages])
 def test_a_repeated_row_is_not_its_own_copy(spark, remove):
     text = prose(random.Random(7), 80)
-    assert rows_of(remove(documents(spark, [(1, text), (1, text), (None, text)])).select("doc_id", "n_removed")) == [(1, 0)]
-    assert rows_of(remove(documents(spark, {1: None})).select("doc_id", "n_removed")) == [(1, 0)]
+    assert losses(remove(documents(spark, [(1, text), (1, text), (None, text)]))) == [(1, 0)]
+    assert losses(remove(documents(spark, {1: None}))) == [(1, 0)]
     assert remove(documents(spark, {})).isEmpty()
 
 
