@@ -6,7 +6,7 @@ from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
-from basketloom.jobs import chain, etl, produce, serve, train
+from basketloom.jobs import chain, etl, produce, release, serve, train
 from basketloom.model import DEFAULT_RANK, RANKING_SETTINGS, ModelSettings
 from basketloom.operators.recommend import DEFAULT_K
 from basketloom.plans import named_queries
@@ -105,6 +105,21 @@ def _chain(spark: SparkSession, args: argparse.Namespace) -> None:
     answers.show(_SHOWN_ROWS, truncate=False)
 
 
+def _release(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Retrain on the archive, and publish the model to a registry if it beats the saved one on the feed."""
+    tables = Tables(spark, args.tables)
+    outcome = release.run_release(
+        tables["receipts"],
+        tables.feed_lines(),
+        tables["catalogue"],
+        tables.model(),
+        output_path=args.output,
+        registry_path=args.registry,
+        settings=_settings(ModelSettings, args),
+    )
+    print(f"saved_hits={outcome.saved_hits} new_hits={outcome.new_hits} published={outcome.published}")
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on a folder of tables."""
     result = named_queries()[args.name](spark, args.tables)
@@ -158,13 +173,15 @@ def _parser() -> argparse.ArgumentParser:
     serving = add(_serve, "users", "items", "output")
     serving.add_argument("--rank", type=int, default=DEFAULT_RANK)
     serving.add_argument("--interval", help="such as '5 seconds'; without it, stop once caught up")
-    serving.add_argument("--echo", action="store_true", help="also show answers on the console")
+    serving.add_argument("--echo", action="store_true", help="also print every answer on the console")
     _add_requests(serving)
 
     chaining = add(_chain, "input", "output")
     _add_requests(chaining)
     _add_settings(chaining, RANKING_SETTINGS)
 
+    _add_settings(add(_release, "tables", "output", "registry"), RANKING_SETTINGS)
+
     querying = add(_query, "tables")
     querying.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
     querying.add_argument("--output", metavar="FOLDER", help="a new folder for the result; without it, show some rows")

@@ -64,7 +64,8 @@ def run_release(
     if runs.tagged(tag) is None:
         with runs.publishing(tag) as folder:
             model = save_model(factorization.train(training, settings), folder, settings.rank)
-            hits = {"saved_hits": evaluation.hits(saved, training, tests), "new_hits": evaluation.hits(model, training, tests)}
+            rivals = {"saved_hits": saved, "new_hits": model}
+            hits = {figure: evaluation.hits(rival, training, tests) for figure, rival in rivals.items()}
             folders.write_text(spark, f"{folder}/backtest.json", json.dumps(hits))
 
     folder = runs.folder(runs.tagged(tag))

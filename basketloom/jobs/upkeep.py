@@ -23,7 +23,7 @@ def _feed(lines: DataFrame, output_path: str, brief: bool) -> DataFrame:
 
 
 class _Transactions:
-    """A table in which a transaction's latest rows count, bucketed by its key so that a few are found without a scan."""
+    """A table in which a transaction's latest rows count, bucketed by key so that a few are quickly found."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, buckets: int):
         # Rows without a customer match nothing. A key of their own keeps them from all meeting in one task.

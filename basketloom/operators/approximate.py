@@ -82,7 +82,12 @@ class CellSearch:
     """The near-best `k` targets of every query, both being tables of (id, features)."""
 
     def __init__(
-        self, queries: DataFrame, targets: DataFrame, k: int, metric: Metric = DOT_PRODUCT, recall: float = DEFAULT_RECALL
+        self,
+        queries: DataFrame,
+        targets: DataFrame,
+        k: int,
+        metric: Metric = DOT_PRODUCT,
+        recall: float = DEFAULT_RECALL,
     ):
         self._spark, self._k, self._metric = queries.sparkSession, k, metric
         self._all_targets = materialize(targets)

@@ -11,13 +11,13 @@ ArrowColumn = pa.Array | pa.ChunkedArray
 _GATHERED_BYTES = 16 << 20
 
 
-def gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Join a task's batches into tables of about 16 MB, so that more is combined before a shuffle."""
+def gathered(batches: Iterable[pa.RecordBatch], min_bytes: int = _GATHERED_BYTES) -> Iterator[pa.Table]:
+    """Join a task's batches into tables of about `min_bytes`, so that more is combined before a shuffle."""
     waiting, size = [], 0
     for batch in batches:
         waiting.append(batch)
         size += batch.nbytes
-        if size >= _GATHERED_BYTES:
+        if size >= min_bytes:
             yield pa.Table.from_batches(waiting)
             waiting, size = [], 0
     if waiting:

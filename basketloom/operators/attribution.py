@@ -14,11 +14,11 @@ from basketloom.operators.skew import lookup
 def _next_purchases(events: DataFrame) -> DataFrame:
     """For the (user_id, at) of every request, the user's earliest purchase from then on.
 
-    Events are ordered within one hour only. Each hour is also given the first purchase after it.
+    Events are ordered within one minute only. Each minute is also given the first purchase after it.
     """
-    hour = F.expr("(at - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL 1 HOUR AS hour")
+    minute = F.expr("(at - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL 1 MINUTE AS minute")
     moments = (
-        events.groupBy("user_id", hour, "at")
+        events.groupBy("user_id", minute, "at")
         .agg(
             F.expr("count(request_id) > 0 AS asked"),
             F.expr("min(rank) AS rank"),
@@ -26,16 +26,16 @@ def _next_purchases(events: DataFrame) -> DataFrame:
         )
         .selectExpr("* EXCEPT (rank, item_id)", "IF(rank IS NULL, NULL, struct(at, rank, item_id)) AS purchase")
     )
-    later_hours = "PARTITION BY user_id ORDER BY hour DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    later_minutes = "PARTITION BY user_id ORDER BY minute DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     carried = (
-        moments.groupBy("user_id", "hour")
+        moments.groupBy("user_id", "minute")
         .agg(F.expr("any(asked) AS asked"), F.expr("min(purchase) AS first"))
-        .selectExpr("*", f"min(first) OVER ({later_hours}) AS purchase")
+        .selectExpr("*", f"min(first) OVER ({later_minutes}) AS purchase")
         .where("asked AND purchase IS NOT NULL")
-        .selectExpr("user_id", "hour", "purchase.at", "false AS asked", "purchase")
+        .selectExpr("user_id", "minute", "purchase.at", "false AS asked", "purchase")
     )
     followed = moments.unionByName(carried).selectExpr(
-        "*", "min(purchase) OVER (PARTITION BY user_id, hour ORDER BY at DESC) AS next"
+        "*", "min(purchase) OVER (PARTITION BY user_id, minute ORDER BY at DESC) AS next"
     )
     return followed.where("asked").select("user_id", "at", "next")
 

@@ -28,7 +28,7 @@ def _both_ways(cells: DataFrame, names: str) -> DataFrame:
 
 
 def _through_hubs(items: DataFrame, k: int, class_order: Sequence[str]) -> DataFrame:
-    """For each item and each number of common hubs, links to the first k + 1 items that have as many in common with it."""
+    """For each item and each number of common hubs, links to the first k + 1 items that share that many with it."""
     members = items.where("size(hubs) > 0").withColumn("class", F.xxhash64("hubs"))
     leaders = materialize(top_per_group(members, ["class"], class_order, k + 1))
     heads = leaders.where("rank = 1")

@@ -1,7 +1,7 @@
 """Customer histories, habits and whereabouts.
 
-One account may hold a third of all receipts. Receipts are therefore reduced to days, months or
-stores before anything is ordered per customer, which bounds every window by the calendar.
+One account may hold a third of all receipts. Receipts are therefore reduced to minutes, days or
+months before anything is ordered per customer, which bounds every window by the calendar.
 """
 
 from pyspark.sql import DataFrame
@@ -65,32 +65,32 @@ def address_history(receipts: DataFrame) -> DataFrame:
 
 
 def _stays(sightings: DataFrame) -> DataFrame:
-    """Runs are found within each day. One row per day then shows which go on from the day before."""
-    in_day = "PARTITION BY customer_id, day ORDER BY date_time, zipcode"
-    by_day = "PARTITION BY customer_id ORDER BY day"
+    """Runs are found within each minute. One row per minute then shows which go on from the one before."""
+    in_minute = "PARTITION BY customer_id, minute ORDER BY date_time, zipcode"
+    by_minute = "PARTITION BY customer_id ORDER BY minute"
     ordered = (
-        sightings.groupBy("customer_id", F.expr("floor(date_time) AS day"), "date_time", "zipcode")
+        sightings.groupBy("customer_id", F.expr("floor(date_time * 24 * 60) AS minute"), "date_time", "zipcode")
         .count()
-        .selectExpr("*", f"zipcode != lag(zipcode) OVER ({in_day}) AS moved")
-        .selectExpr("*", f"count_if(moved) OVER ({in_day}) AS run")
+        .selectExpr("*", f"zipcode != lag(zipcode) OVER ({in_minute}) AS moved")
+        .selectExpr("*", f"count_if(moved) OVER ({in_minute}) AS run")
     )
     runs = materialize(
-        ordered.groupBy("customer_id", "day", "run", "zipcode").agg(
+        ordered.groupBy("customer_id", "minute", "run", "zipcode").agg(
             F.expr("min(date_time) AS valid_from"), F.expr("sum(count) AS transactions")
         )
     )
-    days = (
-        runs.groupBy("customer_id", "day")
+    minutes = (
+        runs.groupBy("customer_id", "minute")
         .agg(
             F.expr("min_by(zipcode, run) AS opening"),
             F.expr("max_by(zipcode, run) AS closing"),
             F.expr("max(run) AS moves"),
         )
-        .selectExpr("*", f"IF(opening = lag(closing) OVER ({by_day}), 0, 1) AS arrivals")
-        .selectExpr("customer_id", "day", f"sum(arrivals + moves) OVER ({by_day}) - moves AS opening_stay")
+        .selectExpr("*", f"IF(opening = lag(closing) OVER ({by_minute}), 0, 1) AS arrivals")
+        .selectExpr("customer_id", "minute", f"sum(arrivals + moves) OVER ({by_minute}) - moves AS opening_stay")
     )
     stays = (
-        runs.join(days, ["customer_id", "day"])
+        runs.join(minutes, ["customer_id", "minute"])
         .groupBy("customer_id", F.expr("CAST(opening_stay + run AS int) AS stay"), "zipcode")
         .agg(F.expr("min(valid_from) AS valid_from"), F.expr("sum(transactions) AS transactions"))
     )

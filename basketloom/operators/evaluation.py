@@ -107,7 +107,9 @@ def list_changes(old: FactorModel, new: FactorModel, k: int = DEFAULT_K) -> Data
         Recommender(model, k).lists().selectExpr("user_id", f"item_ids AS {name}_item_ids")
         for name, model in (("old", old), ("new", new))
     )
-    old_rank, new_rank = (f"coalesce(nullif(array_position({side}_item_ids, item), 0), {k + 1})" for side in ("old", "new"))
+    old_rank, new_rank = (
+        f"coalesce(nullif(array_position({name}_item_ids, item), 0), {k + 1})" for name in ("old", "new")
+    )
     shifts = f"transform(array_union(old_item_ids, new_item_ids), item -> int(abs({old_rank} - {new_rank})))"
     return before.join(after, "user_id", "full").selectExpr(
         "*",

@@ -79,7 +79,9 @@ def _folded_moments(features: np.ndarray, members: np.ndarray, sizes: np.ndarray
     return folded
 
 
-def _post(sender: int, side: str, ids, values: np.ndarray, gram: np.ndarray, to: np.ndarray, recipients: int) -> pa.Table:
+def _post(
+    sender: int, side: str, ids: np.ndarray, values: np.ndarray, gram: np.ndarray, to: np.ndarray, recipients: int
+) -> pa.Table:
     """One row of mail for every recipient, as all of them need the gram matrix."""
     order, counts = np.argsort(to, kind="stable"), np.bincount(to, minlength=recipients)
     return pa.table(
@@ -116,14 +118,16 @@ class _Steps:
         features = flat_values(mail["values"]).reshape(-1, self.settings.rank)
         return features[np.argsort(flat_values(mail["ids"]))], self._gram(mail)
 
-    def _to_solvers(self, block: pa.Table, side: str, ids: np.ndarray, moments: np.ndarray, gram: np.ndarray) -> pa.Table:
+    def _to_solvers(
+        self, block: pa.Table, side: str, ids: np.ndarray, moments: np.ndarray, gram: np.ndarray
+    ) -> pa.Table:
         owners = (ids.view(np.uint64) * _SPREADER >> 32).view(np.int64) % self.solvers
         return _post(block["address"][0].as_py(), side, ids, moments, gram, owners, self.solvers)
 
     def spread_customer_shares(self, block: pa.Table, mail: pa.Table) -> pa.Table:
-        ids, spread, sizes, members = (flat_values(block[name]) for name in ("customer_ids", "spread", "sizes", "items"))
+        ids, spread, sizes = (flat_values(block[name]) for name in ("customer_ids", "spread", "sizes"))
         items, gram = self._vectors(mail, "item")
-        moments = _folded_moments(items, members[np.repeat(spread, sizes)], sizes[spread])
+        moments = _folded_moments(items, flat_values(block["items"])[np.repeat(spread, sizes)], sizes[spread])
         return self._to_solvers(block, "user", ids[spread], moments, gram / self.filled_blocks)
 
     def _customers(self, block: pa.Table, mail: pa.Table) -> np.ndarray:
@@ -199,7 +203,7 @@ class PurchaseMatrix:
         values = (self._shares or 0) * math.comb(settings.rank + 2, 2)
         steps = _Steps(settings, self._n_blocks, self._filled_blocks, 1 + values // MOMENT_VALUES_PER_SOLVER)
 
-        def at_blocks(mail: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str = _MAIL) -> DataFrame:
+        def at_blocks(mail: DataFrame, work: Callable[..., pa.Table], schema: str = _MAIL) -> DataFrame:
             sides = [rows.repartitionById(steps.blocks, "address").groupBy("address") for rows in (self._blocks, mail)]
             return sides[0].cogroup(sides[1]).applyInArrow(lambda b, m: work(b, m) if b else pa.table({}), schema)
 

@@ -119,7 +119,9 @@ def connected_stars(edges: DataFrame) -> DataFrame:
     """
     stored = RollingTable()
     while True:
-        edges = stored.advance(edges.mapInArrow(_local_stars, "high bigint, low bigint").distinct())
+        # Sorted, a task that is run again cuts the same slices and so emits the same stars.
+        stars = edges.sortWithinPartitions("low", "high").mapInArrow(_local_stars, "high bigint, low bigint")
+        edges = stored.advance(stars.distinct())
         if _are_stars(edges):
             return edges
         edges = _small_star(stored.advance(_large_star(edges)))

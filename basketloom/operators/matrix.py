@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketloom.folders import materialize
 from basketloom.functions import descriptors
 from basketloom.operators.ranking import dense_ids
 from basketloom.operators.skew import lookup
@@ -16,12 +17,12 @@ def distinct_products(receipts: DataFrame) -> DataFrame:
 
 def product_dictionary(receipts: DataFrame) -> DataFrame:
     """(product, product_id), with dense ids from 0 that depend only on the set of products."""
-    return dense_ids(distinct_products(receipts), "product", "product_id")
+    return dense_ids(materialize(distinct_products(receipts)), "product", "product_id")
 
 
 def counted_dictionary(receipts: DataFrame) -> DataFrame:
     """`product_dictionary` with each product's `count` of basket entries, which shows later joins their hot keys."""
-    return dense_ids(purchases(receipts).groupBy("product").count(), "product", "product_id")
+    return dense_ids(materialize(purchases(receipts).groupBy("product").count()), "product", "product_id")
 
 
 def catalogue_dictionary(catalogue: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def catalogue_dictionary(catalogue: DataFrame) -> DataFrame:
 
 def extend_dictionary(dictionary: DataFrame, receipts: DataFrame, first_free_id: int) -> DataFrame:
     """Number the receipts' unknown products from `first_free_id`. Their `saved_id` is null."""
-    unknown = distinct_products(receipts).join(dictionary, "product", "left_anti")
+    unknown = materialize(distinct_products(receipts).join(dictionary, "product", "left_anti"))
     saved = dictionary.selectExpr("product", "product_id AS saved_id", "product_id")
     return saved.unionByName(dense_ids(unknown, "product", "product_id", first_free_id), allowMissingColumns=True)
 

@@ -44,11 +44,11 @@ def _offsets(rows: DataFrame) -> DataFrame:
 
 
 def dense_ids(frame: DataFrame, key: str, id_column: str, first_id: int = 0) -> DataFrame:
-    """Number the rows of a table with a unique `key` consecutively from `first_id`.
+    """Number the rows of a table with a unique `key` consecutively from `first_id`. The table is read twice.
 
     The ids depend only on the set of keys, which are numbered within 4,096 hash buckets.
     """
-    bucketed = materialize(frame).withColumn("_bucket", F.expr(f"pmod(xxhash64({key}), {_ID_BUCKETS})"))
+    bucketed = frame.withColumn("_bucket", F.expr(f"pmod(xxhash64({key}), {_ID_BUCKETS})"))
     placed = bucketed.selectExpr("*", f"row_number() OVER (PARTITION BY _bucket ORDER BY {key}) - 1 AS _place")
     return placed.join(F.broadcast(_offsets(bucketed)), "_bucket").selectExpr(
         "* EXCEPT (_bucket, _offset, _place)", f"{first_id} + _offset + _place AS {id_column}"

@@ -87,11 +87,18 @@ def closest_items(receipts: DataFrame, catalogue: DataFrame, length_per_edit: in
     blocks, shards = (max(1, math.ceil(rows.count() / TEXTS_PER_TILE)) for rows in (strangers, items))
 
     tile = ["block", "shard"]
-    left = strangers.selectExpr("*", f"pmod(hash(product), {blocks}) AS block", f"explode(sequence(0, {shards - 1})) AS shard")
-    right = items.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS block", f"pmod(hash(item_id), {shards}) AS shard")
+    left = strangers.selectExpr(
+        "*", f"pmod(hash(product), {blocks}) AS block", f"explode(sequence(0, {shards - 1})) AS shard"
+    )
+    right = items.selectExpr(
+        "*", f"explode(sequence(0, {blocks - 1})) AS block", f"pmod(hash(item_id), {shards}) AS shard"
+    )
     tiles = fully_partitioned(left, *tile).groupBy(tile).cogroup(fully_partitioned(right, *tile).groupBy(tile))
     nearest = tiles.applyInArrow(partial(_candidates, length_per_edit), _CANDIDATES).selectExpr(
         "product", "entries", f"{_NEAREST} AS best"
     )
-    overall = nearest.groupBy("product", "entries").agg(F.min("best").alias("best"))
-    return overall.selectExpr("product", "entries", "best.item_id", "nvl2(best.item_id, best.distance, NULL) AS distance")
+    return (
+        nearest.groupBy("product", "entries")
+        .agg(F.min("best").alias("best"))
+        .selectExpr("product", "entries", "best.item_id", "nvl2(best.item_id, best.distance, NULL) AS distance")
+    )

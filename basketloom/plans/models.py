@@ -160,7 +160,8 @@ def compare_model_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
     if newest is None:
         saved = FactorModel(saved.users.limit(0), saved.items)
     version, model = newest or (0, saved)
-    return evaluation.list_changes(saved, model).selectExpr("user_id", f"{version}L AS model_version", "* EXCEPT (user_id)")
+    changes = evaluation.list_changes(saved, model)
+    return changes.selectExpr("user_id", f"{version}L AS model_version", "* EXCEPT (user_id)")
 
 
 def _lists_sql(users: str, items: str) -> str:
@@ -183,8 +184,8 @@ paired AS (
 SELECT user_id, model_version, old_item_ids, new_item_ids,
     CASE WHEN in_both THEN len(list_intersect(old_item_ids, new_item_ids))::INT END AS kept,
     CASE WHEN in_both THEN coalesce(list_sum(list_transform(list_distinct(old_item_ids || new_item_ids), lambda item:
-        abs(coalesce(list_position(old_item_ids, item), 11) - coalesce(list_position(new_item_ids, item), 11)))), 0)::INT
-    END AS rank_shift
+        abs(coalesce(list_position(old_item_ids, item), 11) - coalesce(list_position(new_item_ids, item), 11))
+    )), 0)::INT END AS rank_shift
 FROM paired, newest WHERE model_version IS NOT NULL
 """
 
@@ -201,5 +202,8 @@ def retrain_and_publish_job(spark: SparkSession, sf_dir: str) -> DataFrame:
         registry_path=f"{folder}/live",
     )
     return outcome.model.stacked().selectExpr(
-        "*", f"{outcome.saved_hits}L AS saved_hits", f"{outcome.new_hits}L AS new_hits", f"{outcome.published} AS published"
+        "*",
+        f"{outcome.saved_hits}L AS saved_hits",
+        f"{outcome.new_hits}L AS new_hits",
+        f"{outcome.published} AS published",
     )

@@ -94,6 +94,6 @@ FROM grown WHERE len(items) > 1 GROUP BY items
 
 
 def reconcile_product_descriptors(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every bought product that the catalogue lacks, with the nearest item if a fifth of its length in edits will do."""
+    """Every bought product that the catalogue lacks, with the nearest item within one edit per five letters."""
     tables = Tables(spark, sf_dir)
     return reconciliation.closest_items(tables["receipts"], tables["catalogue"])

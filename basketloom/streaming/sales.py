@@ -73,8 +73,8 @@ class TrendingProducts(StreamJob):
 
     def _rank_again(self, changed_days: DataFrame, days: int, k: int, batch: int) -> None:
         # The calendar of usable days bounds these two tables, so they may be collected and broadcast.
-        starts = changed_days.selectExpr(f"explode(sequence(date_sub(day, {days - 1}), day)) AS window_start").distinct()
-        windows = self.spark.createDataFrame(starts.toArrow())
+        starts = changed_days.selectExpr(f"explode(sequence(date_sub(day, {days - 1}), day)) AS window_start")
+        windows = self.spark.createDataFrame(starts.distinct().toArrow())
         covered = windows.selectExpr("*", f"explode(sequence(window_start, date_add(window_start, {days - 1}))) AS day")
 
         units = self._daily_units.read(self._daily_units.parts_of(covered)).join(F.broadcast(covered), "day")

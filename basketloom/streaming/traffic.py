@@ -53,7 +53,9 @@ class RequestRates(StreamJob):
 
 def _spans(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.groupBy(*keys).agg(
-        F.expr("min(started_at) AS started_at"), F.expr("max(ended_at) AS ended_at"), F.expr("sum(requests) AS requests")
+        F.expr("min(started_at) AS started_at"),
+        F.expr("max(ended_at) AS ended_at"),
+        F.expr("sum(requests) AS requests"),
     )
 
 

@@ -119,8 +119,8 @@ def test_a_large_search_without_clusters_scores_few_pairs(spark, metric):
 
 
 def test_nearly_parallel_vectors_all_stay_candidates(spark):
-    rows = [(n, [1.0, n * 1e-8]) for n in range(40)]
-    search = approximate.CellSearch(frame(spark, [(0, [0.0, 1.0])], FACTORS), frame(spark, rows, FACTORS), 3, scoring.COSINE)
+    targets = frame(spark, [(n, [1.0, n * 1e-8]) for n in range(40)], FACTORS)
+    search = approximate.CellSearch(frame(spark, [(0, [0.0, 1.0])], FACTORS), targets, 3, scoring.COSINE)
     assert search.lists().first().match_ids == [39, 38, 37]
 
 

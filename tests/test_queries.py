@@ -35,7 +35,7 @@ VIEWS = {
     "_request_folder(": ["request_lines"],
 } | {f'"{table}"': [table] for table in TABLE_SCHEMAS}
 INPUTS = {
-    name: sorted({table for mention, tables in VIEWS.items() if mention in inspect.getsource(query) for table in tables})
+    name: sorted({table for text, tables in VIEWS.items() if text in inspect.getsource(query) for table in tables})
     for name, query in QUERIES.items()
 }
 ONE_INPUT_EMPTY = [(name, table) for name, tables in INPUTS.items() if len(tables) > 1 for table in tables]
