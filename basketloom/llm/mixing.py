@@ -3,7 +3,8 @@
 Each source's documents are permuted by a seeded hash and laid end to end, once per pass over the
 source. That line is cut off at the source's target and divided into blocks of equal length. A splitting
 tree deals the blocks out to the shards, and each shard shuffles what it gets. Documents are taken
-whole, so a source misses its target by at most half of its longest document.
+whole, and the last is the one that best fills the gap, so a source misses its target by little and never
+by more than half of its longest document.
 
 Odd input: a null source is a source like any other. A document without words, or of a source without
 a positive weight, is never drawn. Ids follow `corpus.one_row_per_id`. No rows give no rows.
@@ -86,6 +87,18 @@ def _permuted(sized: DataFrame, seed: int) -> DataFrame:
     return keyed.join(starts, ["source_no", "stretch"]).withColumn("offset", offset).drop("order", "stretch", "start")
 
 
+def _up_to_target(slots: DataFrame) -> DataFrame:
+    """The slots that end within their source's target and, moved up behind them, that which best fills the gap."""
+    columns = ["source_no", "doc_id", "size", "pass", "start"]
+    fits = F.expr("start + size <= target")
+    gaps = slots.where(~fits).where("start < target").selectExpr("source_no", "pass", "start AS gap_start")
+    spares = lookup(slots.where(~fits).drop("start"), materialize(gaps), ["source_no", "pass"])
+    helpful = spares.withColumnRenamed("gap_start", "start").where("size < 2 * (target - start)")
+    best = F.min_by(F.struct(*columns), F.expr("struct(abs(start + size - target), offset)"))
+    fillers = helpful.groupBy("source_no").agg(best.alias("slot")).select("slot.*")
+    return slots.where(fits).select(columns).union(fillers)
+
+
 class Mix:
     """A mix of `docs` (doc_id, text, source) by a table of (source, weight). Sizes are numbers of words."""
 
@@ -108,13 +121,9 @@ class Mix:
         """One row for each time a document is drawn: doc_id, size, pass, shard, and its `order` in the shard."""
         settings = self._settings
         quotas = self._sources.select("source_no", F.ceil(F.col("target") / settings.block_words).alias("quota"))
-        middle = F.expr("pass * source_size + offset + size / 2")
-        drawn = (
-            self._lined_up.where("size > 0")
-            .withColumn("pass", F.explode(F.lit(list(range(settings.max_passes)))))
-            .where(middle < F.col("target"))
-            .withColumn("block", F.floor(middle / settings.block_words))
-        )
+        slots = self._lined_up.where("size > 0").withColumn("pass", F.explode(F.lit(list(range(settings.max_passes)))))
+        drawn = _up_to_target(slots.withColumn("start", F.expr("pass * source_size + offset")))
+        drawn = drawn.withColumn("block", F.expr(f"start DIV {settings.block_words}"))
         return drawn.join(deal_blocks(quotas, self.shards, settings.seed).hint("merge"), ["source_no", "block"]).select(
             "doc_id", "size", "pass", "shard", F.xxhash64(F.lit(settings.seed), "doc_id", "pass").alias("order")
         )

@@ -33,7 +33,9 @@ def reshared(sizes: dict) -> dict:
 
 
 def assert_meets_targets(report: list) -> None:
-    sizes = {source: sum(row.size for row in report if row.source == source) for source in {row.source for row in report}}
+    sizes = Counter()
+    for row in report:
+        sizes[row.source] += row.size
     for source, target in reshared(sizes).items():
         own = [row for row in report if row.source == source]
         assert all(row.source_size == sizes[source] and row.target == pytest.approx(target) for row in own)
@@ -55,7 +57,8 @@ def test_a_mix_meets_its_targets_in_even_shards_and_no_python_runs(spark, at_any
     sizes = {key: len(brute_force.words(text)) for key, text, _ in rows}
     assert {row.doc_id: row.size for row in report} == sizes and mixed.columns == docs.columns
     assert_meets_targets(report)
-    assert Counter((row.doc_id, row.shard) for row in drawn) == Counter((row.doc_id, n) for row in report for n in row.shards)
+    reported = Counter((row.doc_id, shard) for row in report for shard in row.shards)
+    assert Counter((row.doc_id, row.shard) for row in drawn) == reported
     assert mix.shards == 5
     for shard in range(5):
         own = [row for row in drawn if row.shard == shard]
@@ -90,7 +93,8 @@ def test_odd_tables(spark, rows, expected):
 
 def test_draws_follow_the_hypergeometric_law(spark):
     def outcomes(trials: int, *sizes: int):
-        return spark.range(trials).select(hypergeometric(*(F.lit(n).cast("bigint") for n in sizes), F.col("id")).alias("k"))
+        outcome = hypergeometric(*(F.lit(size).cast("bigint") for size in sizes), F.col("id"))
+        return spark.range(trials).select(outcome.alias("k"))
 
     counts = dict(outcomes(20_000, 12, 7, 8).groupBy("k").count().collect())
     law = {k: math.comb(7, k) * math.comb(5, 8 - k) / math.comb(12, 8) for k in range(3, 8)}
@@ -108,4 +112,6 @@ def test_the_tree_deals_every_block_once_and_fills_shards_evenly(spark):
 
 
 def test_the_query_on_the_sample(spark, sample_dir):
-    assert_meets_targets(queries.source_mix(spark, sample_dir).collect())
+    report = queries.source_mix(spark, sample_dir)
+    assert_meets_targets(report.collect())
+    assert report.groupBy("source", "target").sum("taken").where("abs(`sum(taken)` / target - 1) > 0.05").isEmpty()
