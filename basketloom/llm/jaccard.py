@@ -1,11 +1,11 @@
-"""An exact Jaccard self-join on word shingles by T-occurrence search, giving classes of near-duplicates.
+"""An exact Jaccard self-join on word shingles by T-occurrence search, giving links or classes of near-duplicates.
 
 1. A census counts the documents of every shingle. Similar documents must share one of their rarest
    shingles, so each joins the *cell* of every such shingle. Shingles with the same witness have the
    same cell, which leaves most documents in no cell or one. Equal sets are represented once.
 2. Each cell gets an inverted index, in which DivideSkip finds the documents that reach the required
-   overlap with each member. Lists skip over documents already known to be in the member's class, so a
-   group of near copies costs about one search, not one per pair.
+   overlap with each member. For classes, the lists skip over documents already known to be in the
+   member's own, so a group of near copies costs about one search, not one per pair.
 3. A large cell is searched in parts that all hold its most typical member. Members that stay outside
    that one's class are then searched against all other parts, so no link between classes is lost.
 
@@ -17,7 +17,9 @@ give no rows.
 """
 
 from bisect import bisect_left
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -125,16 +127,18 @@ class _Tile:
     """The documents that one search holds, most typical first. Those with equal `labels` are known to be linked."""
 
     def __init__(self, rows: pa.RecordBatch, similarity: Similarity):
+        self.rows = rows = rows.sort_by([("typicality", "descending"), ("doc_id", "descending")])
+        self.queries = np.flatnonzero(rows["is_query"]).tolist()
+        self.labels = rows["label"].to_numpy().copy()
         self._similarity = similarity
         self._sizes, self._max_partner = rows["n_shingles"].to_numpy(), rows["max_partner"].to_numpy()
         owners, hashes = similarity.shingles(Texts.of(rows["text"]))
         self._tokens, self._offsets = dense_codes(hashes), offsets_of(self._sizes)
         self._index = InvertedIndex(self._tokens, owners)
         self._unsearched = np.ones(len(rows), bool)
-        self.labels = rows["label"].to_numpy().copy()
 
-    def link(self, query: int) -> None:
-        """Join the query's class with that of every similar document that has not been a query yet."""
+    def matches(self, query: int) -> Iterator[tuple[int, int]]:
+        """(document, overlap) of the similar documents that have another label and have not been a query yet."""
         sizes, labels, required = self._sizes, self.labels, self._similarity.required_overlap
         self._unsearched[query] = False
         fitting = (sizes <= self._max_partner[query]) & (sizes[query] <= self._max_partner)
@@ -150,23 +154,26 @@ class _Tile:
         needed = int(required(sizes[query], sizes[wanted].min()))
         for other, overlap in self._index.search(tokens[self._index.lengths[tokens] > 1], needed, next_wanted):
             if overlap >= required(sizes[query], sizes[other]):
-                low, high = sorted((labels[query], labels[other]))
-                labels[labels == high] = low
+                yield other, overlap
 
 
-def _search(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Search each `tile` for its `is_query` rows; updates `label`, and `outside` of the pivot's class."""
-    kept = members.drop("tile", "is_query").schema
+def _tile_classes(similarity: Similarity, columns: list[str], rows: pa.RecordBatch) -> pa.RecordBatch:
+    """The rows with the smallest `label` of their class, and whether that is `outside` the most typical member's."""
+    tile = _Tile(rows, similarity)
+    for query in tile.queries:
+        for other, _ in tile.matches(query):
+            low, high = sorted(tile.labels[[query, other]])
+            tile.labels[tile.labels == high] = low
+    found = {"label": tile.labels, "outside": tile.labels != tile.labels[0]}
+    return pa.record_batch({name: found.get(name, tile.rows[name]) for name in columns})
 
-    def search_tile(rows: pa.RecordBatch) -> pa.RecordBatch:
-        rows = rows.sort_by([("typicality", "descending"), ("doc_id", "descending")])
-        tile = _Tile(rows, similarity)
-        for query in np.flatnonzero(rows["is_query"]).tolist():
-            tile.link(query)
-        found = {"label": tile.labels, "outside": tile.labels != tile.labels[0]}
-        return pa.record_batch({name: found.get(name, rows[name]) for name in kept.names})
 
-    return materialize(map_tiles(members.join(texts, "doc_id"), search_tile, kept))
+def _tile_links(similarity: Similarity, rows: pa.RecordBatch) -> pa.RecordBatch:
+    tile = _Tile(rows, similarity)
+    found = [(query, *match) for query in tile.queries for match in tile.matches(query)]
+    queries, others, overlaps = np.array(found, np.int64).reshape(-1, 3).T
+    low, high = np.sort([tile.labels[queries], tile.labels[others]], axis=0)
+    return pa.record_batch({"doc_id": low, "other_id": high, "overlap": overlaps.copy()})
 
 
 def _parts(representatives: DataFrame, part_weight: int) -> DataFrame:
@@ -201,33 +208,59 @@ def _visits(searched: DataFrame, outsiders: DataFrame, part_weight: int) -> Data
     )
 
 
-def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Per document: doc_id, n_shingles, and as component_id the smallest id that links reach from it."""
-    blocks = Blocks(docs)
-    survey = _Survey(similarity, Census.filter(blocks.n_words, witnessed=True))
-    answers = survey.census.answer(blocks.map(survey.report, PARCELS))
-    surveyed = materialize(blocks.deliver(answers, survey.describe, _SURVEY))
-
-    candidates = surveyed.where("digest IS NOT NULL")
-    texts = candidates.select("doc_id", "text").hint("merge")
-    first = F.min(F.struct("doc_id", "n_shingles", "typicality", "cells")).alias("first")
-    representatives = materialize(candidates.groupBy("digest").agg(first).select("digest", "first.*"))
-    fair_share = (representatives.selectExpr(_WEIGHT).first()[0] or 0) // shuffle_partitions(blocks.spark)
-    part_weight = min(max(fair_share, MIN_SHINGLES_PER_PART), MAX_SHINGLES_PER_PART)
-    searched = _search(_parts(representatives, part_weight), texts, similarity)
-    outsiders = searched.where("outside AND parts > 1")
-    if not outsiders.isEmpty():
-        searched = searched.unionByName(_search(_visits(searched, outsiders, part_weight), texts, similarity))
-
-    linked = representatives.join(smallest_linked(searched.select("doc_id", "label")), "doc_id", "left")
-    classes = linked.selectExpr("digest", "coalesce(component_id, doc_id) AS component_id")
-    return lookup(surveyed.select("doc_id", "n_shingles", "digest"), classes, "digest", "left").selectExpr(
-        "doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id"
-    )
+class JaccardJoin:
+    """The self-join of a table of documents. Of those with equal sets, the smallest id represents all."""
+
+    def __init__(self, docs: DataFrame, similarity: Similarity = Similarity()):
+        blocks = Blocks(docs)
+        survey = _Survey(similarity, Census.filter(blocks.n_words, witnessed=True))
+        answers = survey.census.answer(blocks.map(survey.report, PARCELS))
+        self._similarity = similarity
+        self._surveyed = materialize(blocks.deliver(answers, survey.describe, _SURVEY))
+
+        candidates = self._surveyed.where("digest IS NOT NULL")
+        first = F.min(F.struct("doc_id", "n_shingles", "typicality", "cells")).alias("first")
+        self._texts = candidates.select("doc_id", "text").hint("merge")
+        self._representatives = materialize(candidates.groupBy("digest").agg(first).select("digest", "first.*"))
+        fair_share = (self._representatives.selectExpr(_WEIGHT).first()[0] or 0) // shuffle_partitions(blocks.spark)
+        self._part_weight = min(max(fair_share, MIN_SHINGLES_PER_PART), MAX_SHINGLES_PER_PART)
+
+    def members(self) -> DataFrame:
+        """Per document: doc_id, n_shingles and representative_id."""
+        return self._per_document(self._representatives.selectExpr("digest", "doc_id AS found"), "representative_id")
+
+    def links(self) -> DataFrame:
+        """(doc_id, other_id, overlap) for every link between representatives, the smaller id first.
+
+        A group of near copies has as many links as pairs. `classes` avoids that cost.
+        """
+        members = materialize(_parts(self._representatives, self._part_weight))
+        hosts = members.where("parts > 1").drop("tile", "is_query")
+        tiles = members.unionByName(_visits(hosts, hosts.dropDuplicates(["cell", "doc_id"]), self._part_weight))
+        search, schema = partial(_tile_links, self._similarity), "doc_id bigint, other_id bigint, overlap bigint"
+        return map_tiles(tiles.join(self._texts, "doc_id"), search, schema).distinct()
+
+    def classes(self) -> DataFrame:
+        """Per document: doc_id, n_shingles, and as component_id the smallest id that links reach from it."""
+        searched = self._local_classes(_parts(self._representatives, self._part_weight))
+        outsiders = searched.where("outside AND parts > 1")
+        if not outsiders.isEmpty():
+            searched = searched.unionByName(self._local_classes(_visits(searched, outsiders, self._part_weight)))
+        linked = self._representatives.join(smallest_linked(searched.select("doc_id", "label")), "doc_id", "left")
+        return self._per_document(linked.selectExpr("digest", "nvl(component_id, doc_id) AS found"), "component_id")
+
+    def _local_classes(self, tiles: DataFrame) -> DataFrame:
+        schema = tiles.drop("tile", "is_query").schema
+        search = partial(_tile_classes, self._similarity, schema.names)
+        return materialize(map_tiles(tiles.join(self._texts, "doc_id"), search, schema))
+
+    def _per_document(self, per_digest: DataFrame, name: str) -> DataFrame:
+        joined = lookup(self._surveyed.select("doc_id", "n_shingles", "digest"), per_digest, "digest", "left")
+        return joined.selectExpr("doc_id", "n_shingles", f"coalesce(found, doc_id) AS {name}")
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The row with the smallest id of each class, with all its columns unchanged."""
     docs = one_row_per_id(docs)
-    dropped = materialize(similarity_classes(docs, similarity).where("doc_id != component_id").select("doc_id"))
+    dropped = materialize(JaccardJoin(docs, similarity).classes().where("doc_id != component_id").select("doc_id"))
     return docs.select("doc_id", F.struct("*").alias("row")).join(dropped, "doc_id", "left_anti").select("row.*")

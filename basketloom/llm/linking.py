@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from basketloom.llm.texts import run_offsets
+from basketloom.operators.arrays import gathered
 from basketloom.operators.graph import connected_stars
 from basketloom.operators.sizing import fully_partitioned
 
 _EDGES_PER_TASK = 400_000
-_TILES_PER_OUTPUT = 256
+_OUTPUT_BYTES = 1 << 18
 
 
 def _tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -29,8 +30,8 @@ def map_tiles(rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch],
     """Apply `work` to the rows of each `tile`. Most tiles are tiny, so many share one Arrow batch each way."""
 
     def over_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for results in itertools.batched(map(work, _tiles(batches)), _TILES_PER_OUTPUT):
-            yield pa.concat_batches(results)
+        for results in gathered(filter(len, map(work, _tiles(batches))), _OUTPUT_BYTES):
+            yield from results.combine_chunks().to_batches()
 
     return fully_partitioned(rows, "tile").sortWithinPartitions("tile").mapInArrow(over_tiles, schema)
 

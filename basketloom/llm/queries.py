@@ -10,7 +10,7 @@ from basketloom.llm import bpe, language
 from basketloom.llm.corpus import read_documents, read_embeddings
 from basketloom.llm.embedding_dedup import near_duplicate_vectors
 from basketloom.llm.exact_dedup import find_copies
-from basketloom.llm.jaccard import Similarity, similarity_classes
+from basketloom.llm.jaccard import JaccardJoin, Similarity
 from basketloom.llm.mixing import Mix, cycling_weights
 from basketloom.llm.pretokens import tokenizer_file
 from basketloom.llm.quality import QualityClassifier
@@ -80,7 +80,7 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's class, where texts link at a Jaccard similarity of 0.75 or more on five-word shingles."""
-    return similarity_classes(read_documents(spark, sf_dir), Similarity(shingle_words=5, percent=75))
+    return JaccardJoin(read_documents(spark, sf_dir), Similarity(shingle_words=5, percent=75)).classes()
 
 
 def embedding_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -79,19 +79,23 @@ def components(ids, links):
     return {node: root(node) for node in ids}
 
 
-def jaccard_classes(texts, size=5, percent=75):
-    """{doc_id: (number of shingles, component)}"""
-    sets = {}
-    for doc_id, text in texts.items():
-        split = words(ascii_lower(text))
-        sets[doc_id] = {tuple(split[n : n + size]) for n in range(max(1, len(split) - size + 1)) if split}
-    links = [
+def shingle_sets(texts, size):
+    split = {doc_id: words(ascii_lower(text)) for doc_id, text in texts.items()}
+    return {key: {tuple(w[n : n + size]) for n in range(max(1, len(w) - size + 1)) if w} for key, w in split.items()}
+
+
+def jaccard_links(sets, percent=75):
+    return [
         (a, b)
         for (a, one), (b, other) in itertools.combinations(sets.items(), 2)
-        if 100 * min(len(one), len(other)) >= percent * max(len(one), len(other), 1)
-        and (100 + percent) * len(one & other) >= percent * (len(one) + len(other))
+        if not one.isdisjoint(other) and 100 * len(one & other) >= percent * len(one | other)
     ]
-    return {doc_id: (len(sets[doc_id]), root) for doc_id, root in components(sets, links).items()}
+
+
+def jaccard_classes(texts, size=5, percent=75):
+    """{doc_id: (number of shingles, component)}"""
+    sets = shingle_sets(texts, size)
+    return {key: (len(sets[key]), root) for key, root in components(sets, jaccard_links(sets, percent)).items()}
 
 
 def cosine_classes(rows, threshold):

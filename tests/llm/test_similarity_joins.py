@@ -14,7 +14,7 @@ from basketloom.llm.corpus import read_documents, read_embeddings
 from basketloom.llm.cross_polytope import hadamard
 from basketloom.llm.divide_skip import InvertedIndex
 from basketloom.llm.embedding_dedup import near_duplicate_vectors
-from basketloom.llm.jaccard import Similarity, drop_near_copies, similarity_classes
+from basketloom.llm.jaccard import JaccardJoin, Similarity, drop_near_copies
 from tests.comparing import rows_of
 from tests.llm import brute_force
 from tests.llm.made_up import corpus_with_copies, documents, edited, prose, with_clashing_columns
@@ -38,7 +38,8 @@ def test_divide_skip_and_its_merge_find_what_counting_finds(lists, needed):
     expected = sorted(item for item in Counter(doc for docs in lists for doc in docs).items() if item[1] >= needed)
     tokens = np.arange(len(lists))
     assert list(index.search(tokens, needed)) == list(index._merge_skip(tokens, needed, int)) == expected
-    assert list(index.search(tokens, needed, lambda doc: doc + doc % 2)) == [item for item in expected if item[0] % 2 == 0]
+    even = [item for item in expected if item[0] % 2 == 0]
+    assert list(index.search(tokens, needed, lambda doc: doc + doc % 2)) == even
 
 
 @pytest.mark.parametrize("similarity", [Similarity(), Similarity(shingle_words=2, percent=50)], ids=["usual", "loose"])
@@ -47,7 +48,7 @@ def test_classes_are_those_of_all_pairs(spark, at_any_corpus_size, similarity):
     original = prose(rng, 90)
     texts = corpus_with_copies(2) | {key: edited(rng, original, rng.randrange(6)) for key in range(3000, 3080)}
     texts |= {4000 + step: numbered_words(5 * step, 5 * step + 60) for step in range(40)}
-    found = similarity_classes(with_clashing_columns(documents(spark, texts)), similarity)
+    found = JaccardJoin(with_clashing_columns(documents(spark, texts)), similarity).classes()
     assert by_id(found) == brute_force.jaccard_classes(texts, similarity.shingle_words, similarity.percent)
 
 
@@ -56,12 +57,20 @@ def test_links_between_the_parts_of_a_crowded_cell_are_found(spark, as_if_huge):
     texts = {key: " ".join(rng.sample("abcdefghijklmnop", rng.randint(5, 8))) for key in range(200)}
     expected = brute_force.jaccard_classes(texts, size=1)
     assert 50 < len({root for _, root in expected.values()}) < 180
-    assert by_id(similarity_classes(documents(spark, texts), Similarity(shingle_words=1))) == expected
+    join = JaccardJoin(documents(spark, texts), Similarity(shingle_words=1))
+    assert by_id(join.classes()) == expected
+
+    sets = brute_force.shingle_sets(texts, size=1)
+    representatives = {key: min(other for other in sets if sets[other] == sets[key]) for key in sets}
+    assert by_id(join.members()) == {key: (len(sets[key]), first) for key, first in representatives.items()}
+    links = brute_force.jaccard_links({key: sets[key] for key in representatives.values()})
+    assert rows_of(join.links()) == [(one, other, len(sets[one] & sets[other])) for one, other in links]
 
 
 def test_the_threshold_is_included_and_long_texts_count_in_full(spark):
     texts = {1: numbered_words(0, 300_004), 2: numbered_words(0, 400_004), 3: numbered_words(100_001, 400_004)}
-    assert rows_of(similarity_classes(documents(spark, texts))) == [(1, 300_000, 1), (2, 400_000, 1), (3, 299_999, 3)]
+    found = JaccardJoin(documents(spark, texts)).classes()
+    assert rows_of(found) == [(1, 300_000, 1), (2, 400_000, 1), (3, 299_999, 3)]
 
 
 def test_one_row_of_each_class_stays_whatever_the_ids(spark):
@@ -92,7 +101,8 @@ def test_links_are_those_of_all_pairs(spark, at_any_corpus_size):
 def test_recall_at_the_threshold(spark, cosine, least, most):
     one, across = np.linalg.qr(np.random.default_rng(2).normal(size=(1000, 64, 2))).Q.transpose(2, 0, 1)
     points = np.concatenate([one * 1e200, cosine * one + math.sqrt(1 - cosine**2) * across])
-    found = near_duplicate_vectors(frame(spark, [(key, point, 0) for key, point in enumerate(points.tolist())], VECTORS))
+    rows = [(key, point, 0) for key, point in enumerate(points.tolist())]
+    found = near_duplicate_vectors(frame(spark, rows, VECTORS))
     assert least <= found.selectExpr("avg(n_links)").first()[0] <= most
 
 
