@@ -28,6 +28,7 @@ from basketloom.operators.arrays import list_lengths
 
 # Within this much text, a pre-token is merged once however often it occurs.
 _SLICE_BYTES = 40 << 20
+_PRE_TOKENS_PER_STEP = 1 << 16
 _TOKENS_PER_OUTPUT = 1 << 18
 
 
@@ -83,7 +84,8 @@ class _Encoder:
         slots = slots_of(self._pilots, Texts.of(pieces).hashes())
         known = pc.equal(self._slot_tokens.take(slots), pieces).to_numpy(zero_copy_only=False)
         whole = pa.ListArray.from_arrays(np.arange(known.sum() + 1), self._slot_ids[slots[known]])
-        merged = pa.array([merge_bytes(piece, self._rank_of) for piece in pieces.filter(~known).to_pylist()], whole.type)
+        misses = pieces.filter(~known).to_pylist()
+        merged = pa.array([merge_bytes(piece, self._rank_of) for piece in misses], whole.type)
         places = np.where(known, np.cumsum(known), len(whole) + np.cumsum(~known)) - 1
         return pa.concat_arrays([whole, merged]).take(places)
 
@@ -93,8 +95,8 @@ def _encode_batches(tables: Broadcast, pattern: str, batches: Iterable[pa.Record
     for batch in slices(batches, _SLICE_BYTES):
         distinct, codes, offsets = PreTokens.of(batch["text"], split)
         pa.default_memory_pool().release_unused()
-        steps = range(0, len(distinct) or 1, 1 << 16)
-        ids = pa.concat_arrays([encoder.ids_of(distinct.slice(start, steps.step)) for start in steps])
+        steps = range(0, len(distinct) or 1, _PRE_TOKENS_PER_STEP)
+        ids = pa.concat_arrays([encoder.ids_of(distinct.slice(start, _PRE_TOKENS_PER_STEP)) for start in steps])
         for rows in cuts(np.diff(offsets), _TOKENS_PER_OUTPUT):
             bounds = offsets[rows.start : rows.stop + 1]
             in_order = ids.take(codes[bounds[0] : bounds[-1]])

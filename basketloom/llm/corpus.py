@@ -62,6 +62,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def sample_of_about(docs: DataFrame, rows: int) -> DataFrame:
-    """About `rows` documents, or all if there are fewer. The ids decide, not the partitioning."""
+    """About `rows` distinct rows of (doc_id, text), or all if there are fewer, whatever the partitioning."""
     stride = max(1.0, docs.count() / rows)
-    return docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 53)) < (1 << 53) / stride)
+    return docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 53)) < (1 << 53) / stride).distinct()

@@ -1,6 +1,6 @@
 """Cross-polytope hashing of directions (Andoni, Indyk, Laarhoven, Razenshteyn and Schmidt, 2015).
 
-A hash rotates a vector, by three rounds of random signs and a fast Hadamard transform, and names the
+A hash rotates a vector, by random signs and a fast Hadamard transform three times over, and names the
 signed axis that is nearest. A table's bucket is made of several hashes. All but the last form its *cell*;
 for the last, the next nearest axes are probed too, so all probes of a vector lie in one cell.
 """
@@ -12,8 +12,8 @@ import numpy as np
 
 from basketloom.llm.texts import mix
 
-_ROUNDS = 3
-# Three rounds only resemble a random rotation in enough dimensions.
+_TRANSFORMS = 3
+# Three transforms only resemble a random rotation in enough dimensions.
 _LEAST_WIDTH = 32
 _VECTORS_PER_CELL = 256
 _TRIAL_PAIRS = 4000
@@ -48,7 +48,7 @@ class CrossPolytopeTables:
 
     @classmethod
     def design(cls, dimension: int, vectors: int, cosine: float, recall: float, probes: int, seed: int):
-        """Enough hashes to keep cells small among `vectors`, and enough tables to find a pair at `cosine` with `recall`."""
+        """Enough hashes to keep cells small among `vectors`, and tables to find a pair at `cosine` with `recall`."""
         width = max(_LEAST_WIDTH, 1 << (dimension - 1).bit_length())
         hashes = 1 + max(1, math.ceil(math.log(max(vectors, 1) / _VECTORS_PER_CELL, 2 * width)))
         miss = 1 - cls(width, hashes, 1, probes, seed)._hit_rate(cosine)
@@ -58,7 +58,8 @@ class CrossPolytopeTables:
         """A cautious estimate, from random pairs, of how often the first table finds a pair at `cosine`."""
         random = np.random.default_rng(self.seed).normal(size=(_TRIAL_PAIRS, self.width, 2))
         one, across = np.linalg.qr(random).Q.transpose(2, 0, 1)
-        (cells, axes), (other_cells, other_axes) = map(self.locate, (one, cosine * one + math.sqrt(1 - cosine**2) * across))
+        cells, axes = self.locate(one)
+        other_cells, other_axes = self.locate(cosine * one + math.sqrt(1 - cosine**2) * across)
         hits = np.count_nonzero((cells == other_cells)[:, 0] & (axes[:, 0] == other_axes[:, 0, :1]).any(axis=1))
         return max(hits - math.sqrt(hits), 1) / _TRIAL_PAIRS
 
@@ -66,7 +67,7 @@ class CrossPolytopeTables:
         """`cells[vector, table]`, and `axes[vector, table]`: its own bucket in that cell, then the others to probe."""
         columns = np.zeros((self.width, len(vectors)), np.float32)
         columns[: vectors.shape[1]] = vectors.T
-        shape = self.tables, self.hashes, _ROUNDS, self.width
+        shape = self.tables, self.hashes, _TRANSFORMS, self.width
         cells, axes = [], []
         for *leading, last in np.random.default_rng(self.seed).choice(np.float32([-1, 1]), shape):
             cell = np.zeros(len(vectors), np.uint64)

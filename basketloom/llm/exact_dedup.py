@@ -3,7 +3,7 @@
 Sampled splitters cut the normalised texts into ranges, each range is sorted (on disk if need be),
 and a row is a copy if all its bytes equal those of the row before it. No hash decides equality.
 
-Splitters pass through the Spark driver, so they are kept short: a text's first bytes, then a
+The sample behind the splitters is collected, so its keys are kept short: a text's first bytes, then a
 checksum that parts the many texts that open alike. A text with enough copies to overfill a range is
 dealt over several *lanes*, and only the first row of each lane is compared a second time.
 

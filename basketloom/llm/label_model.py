@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 JUNK, GOOD, ABSTAIN = 0, 1, 2
-# The votes of all documents reach the Spark driver as counts of at most 3 ** MAX_LABELLERS patterns.
+# The votes of all documents are collected as counts of at most 3 ** MAX_LABELLERS patterns.
 MAX_LABELLERS = 12
 
 # Votes that every labeller is credited with beforehand, by true class. They say that it beats chance,
@@ -46,7 +46,8 @@ class LabelModel:
 
     def evidence(self) -> tuple[float, np.ndarray]:
         """The log odds of a good document beforehand, and what each vote of each labeller adds to them."""
-        return float(np.log(self.good_share / (1 - self.good_share))), np.log(self.chances[:, GOOD] / self.chances[:, JUNK])
+        prior = float(np.log(self.good_share / (1 - self.good_share)))
+        return prior, np.log(self.chances[:, GOOD] / self.chances[:, JUNK])
 
     def accuracies(self) -> dict[str, float]:
         """How often each labeller is estimated to be right when it votes."""

@@ -1,8 +1,8 @@
 """A quality classifier that needs no labelled data.
 
 Overlapping heuristics vote on every document, and a label model learns from all votes how accurate
-each is. Its posteriors are the soft labels of a logistic scorer over hashed features, which is fitted
-on a sample of `sample_rows` documents and then scores every whole text.
+each is. Its posteriors are the soft labels of a logistic scorer over hashed features. The scorer is
+fitted on a sample whose size `sample_rows` bounds, and then scores every whole text.
 
 Odd input: a text that is null or has no word scores 0 and is rejected. Shortness is no fault: the fewer
 words a text has, the nearer its score stays to that of an average good one. Every row is handled on
@@ -53,7 +53,8 @@ _STEPS, _STEP_SIZE, _MOMENTUM, _PENALTY = 150, 2.0, 0.95, 1e-5
 
 def _with_signals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, _SLICE_BYTES):
-        yield pa.record_batch(dict(zip(batch.column_names, batch.columns)) | TextAnalysis(Texts.of(batch["text"])).signals())
+        signals = TextAnalysis(Texts.of(batch["text"])).signals()
+        yield pa.record_batch({"doc_id": batch["doc_id"], "text": batch["text"], **signals})
 
 
 def _signals_only(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,7 +114,7 @@ class QualityClassifier:
             label_model.posterior().alias("label"),
             F.lit(bias).alias("bias"),
         )
-        fits = examples.repartition(parts, "part").groupBy("part")
+        fits = examples.repartitionById(parts, "part").groupBy("part")
         fitted = sorted(fits.applyInArrow(_fit_weights, "rows bigint, weights array<double>").collect())
         rows, weights = zip(*fitted) if fitted else ([1], [np.zeros(_FEATURES)])
         return cls(label_model, bias, np.average(weights, axis=0, weights=rows))
@@ -136,7 +137,8 @@ class QualityClassifier:
 
     def classify(self, docs: DataFrame) -> DataFrame:
         """(doc_id, score, kept) for every row. The score is the probability that the text is good."""
-        return docs.select("doc_id", self._score(docs).alias("score")).withColumn("kept", F.col("score") >= self.threshold)
+        scored = docs.select("doc_id", self._score(docs).alias("score"))
+        return scored.withColumn("kept", F.col("score") >= self.threshold)
 
     def keep_good(self, docs: DataFrame) -> DataFrame:
         """The rows that are not rejected, with all their columns unchanged."""

@@ -41,7 +41,7 @@ def regrouped(arrays: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
 
 
 class Run(NamedTuple):
-    """Distinct suffixes in sorted order, with the bytes of their windows `ahead` of and (reversed) `behind` their starts.
+    """Distinct suffixes in sorted order, with their windows' bytes `ahead` of and, reversed, `behind` them.
 
     `copies` are those left out because an earlier suffix of the run has the very same windows.
     """
@@ -91,7 +91,8 @@ class Sampling:
             real = np.flatnonzero(picked[offsets[:-1]] >= 0)
             starts = picked[offsets[real]].astype(np.int64)
             found = np.zeros(len(real), SUFFIX)
-            found["start"], found["first"], found["last"] = origin + np.stack([starts, offsets[real], offsets[real + 1] - 1])
+            found["start"] = origin + starts
+            found["first"], found["last"] = origin + offsets[real], origin + offsets[real + 1] - 1
             found["seed"] = hash_spans(data, starts, np.full(len(starts), self.seed_bytes))
             yield found
 

@@ -1,4 +1,4 @@
-"""What the quality classifier sees of a text: a few statistics for its labellers, and hashed features for its scorer."""
+"""What the quality classifier sees of a text: statistics for its labellers and hashed features for its scorer."""
 
 import unicodedata
 

@@ -63,8 +63,10 @@ def _splitter(added: Sequence[str]) -> Callable[[str], list[str]]:
     return split
 
 
-def _frequencies(added: Sequence[str], common: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document, a row for each pre-token not in `common`, and one with a null pre-token for the tokens of the rest."""
+def _frequencies(
+    added: Sequence[str], common: Broadcast, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Per document, a row for each pre-token not in `common`, and one without a pre-token for all other tokens."""
     split = _splitter(added)
     for batch in slices(batches, _SLICE_BYTES):
         distinct, codes, offsets = PreTokens.of(batch["text"], split)
@@ -91,7 +93,9 @@ def _frequencies(added: Sequence[str], common: Broadcast, batches: Iterable[pa.R
         )
 
 
-def _piece_counts(added: Sequence[str], model: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _piece_counts(
+    added: Sequence[str], model: Broadcast, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         tokenize = model.value.tokenize
         pieces = [

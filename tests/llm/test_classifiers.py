@@ -39,7 +39,8 @@ def test_profiles_and_distances_are_those_of_plain_python(spark, monkeypatch):
     rng = random.Random(1)
     corpora = {"a": [prose(rng, 900), "Üb ÜB"], "b": [prose(rng, 200, ("tri", "ñu", "ka", "日"))]}
     corpora["twin"] = corpora["b"]
-    rows = [(text, name) for name, texts in corpora.items() for text in texts] + [("qqq", None), (None, "a"), ("1", "c")]
+    rows = [(text, name) for name, texts in corpora.items() for text in texts]
+    rows += [("qqq", None), (None, "a"), ("1", "c")]
     profiles = language.learn_profiles(with_clashing_columns(frame(spark, rows, "text string, lang string")), size=60)
     assert profiles == {name: profile(texts, 60) for name, texts in corpora.items()}
 
@@ -73,7 +74,8 @@ def test_the_label_model_recovers_planted_accuracies(spark):
 
 
 def test_quality_agrees_with_labels_that_it_never_saw(spark, sample_dir):
-    labelled = queries.quality_scores(spark, sample_dir).join(spark.read.parquet(f"{sample_dir}/labels.parquet"), "doc_id")
+    labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
+    labelled = queries.quality_scores(spark, sample_dir).join(labels, "doc_id")
     kept = dict(labelled.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
     assert kept[1] >= 0.995 and kept[0] <= 0.1
 

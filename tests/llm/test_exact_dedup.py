@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketloom.llm import exact_dedup, queries
+from basketloom.llm.__main__ import main
 from basketloom.llm.corpus import ascii_lower
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm import brute_force
@@ -26,9 +27,12 @@ def test_groups_are_those_of_plain_python_and_no_python_runs(spark, keep, choose
     docs = with_clashing_columns(documents(spark, texts))
     with only_scalable_plans(spark, brute_force.NOT_NATIVE):
         found, kept = rows_of(exact_dedup.find_copies(docs, keep=keep)), exact_dedup.drop_copies(docs, keep=keep)
-        assert rows_of(kept.select("doc_id", "text")) == sorted((choose(ids), texts[choose(ids)]) for ids in groups.values())
+        winners = sorted(map(choose, groups.values()))
+        assert rows_of(kept.select("doc_id", "text")) == [(key, texts[key]) for key in winners]
     assert kept.columns == docs.columns
-    assert found == sorted((key, choose(ids), len(ids), key == choose(ids), sha) for sha, ids in groups.items() for key in ids)
+    assert found == sorted(
+        (key, choose(ids), len(ids), key == choose(ids), digest) for digest, ids in groups.items() for key in ids
+    )
 
 
 def test_the_bytes_decide_even_if_all_checksums_collide(spark, monkeypatch):
@@ -39,7 +43,8 @@ def test_the_bytes_decide_even_if_all_checksums_collide(spark, monkeypatch):
 
 
 def test_a_crowded_text_is_sorted_by_several_tasks(spark):
-    runs = exact_dedup._sorted_runs(spark.range(5000).selectExpr("id AS doc_id", "'same' AS text"), ascii_lower, "smallest")
+    docs = spark.range(5000).selectExpr("id AS doc_id", "'same' AS text")
+    runs = exact_dedup._sorted_runs(docs, ascii_lower, "smallest")
     assert runs.select(F.spark_partition_id()).distinct().count() == 2
 
 
@@ -52,5 +57,6 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     assert exact_dedup.find_copies(documents(spark, {})).isEmpty()
 
 
-def test_the_query_matches_its_sql(spark, sample_dir):
-    assert_same_rows(queries.exact_dedup(spark, sample_dir), brute_force.run_sql(sample_dir, queries.EXACT_DEDUP_SQL))
+def test_the_query_matches_its_sql_when_run_as_a_command(spark, sample_dir, tmp_path):
+    main(["exact_dedup", "--tables", sample_dir, "--output", f"{tmp_path}/out"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), brute_force.run_sql(sample_dir, queries.EXACT_DEDUP_SQL))

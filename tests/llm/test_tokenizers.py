@@ -60,7 +60,8 @@ def test_a_whole_pre_token_wins_even_if_no_merge_leads_to_it(spark):
 
 
 def test_every_row_is_encoded_whatever_its_id(spark):
-    assert rows_of(bpe.encode(documents(spark, [(None, "a"), (1, "a"), (1, "a")]), RANKS)) == [(None, (64,))] + [(1, (64,))] * 2
+    docs = documents(spark, [(None, "a"), (1, "a"), (1, "a")])
+    assert rows_of(bpe.encode(docs, RANKS)) == [(None, (64,)), (1, (64,)), (1, (64,))]
     assert rows_of(bpe.decode(bpe.encode(documents(spark, {1: None}), RANKS), RANKS)) == [(1, b"")]
     assert bpe.decode(bpe.encode(documents(spark, {}), RANKS), RANKS).isEmpty()
 
@@ -81,7 +82,8 @@ def test_counts_are_the_librarys(spark, texts, at_any_corpus_size):
 
 
 def test_counting_takes_one_row_per_id(spark):
-    assert rows_of(count_tokens(documents(spark, [(None, "a"), (1, "a b"), (1, "a b"), (1, None)]), TOKENIZER)) == [(1, 3, 2)]
+    docs = documents(spark, [(None, "a"), (1, "a b"), (1, "a b"), (1, None)])
+    assert rows_of(count_tokens(docs, TOKENIZER)) == [(1, 3, 2)]
     assert count_tokens(documents(spark, {}), TOKENIZER).isEmpty()
     with pytest.raises(ValueError, match="byte-level"):
         count_tokens(documents(spark, {}), tokenizer_file("word_bpe_49k.json"))
