@@ -8,6 +8,8 @@ without an id go, and of rows that share an id that with the greatest text stays
 a source of its own. No rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from basketloom.llm.mixing import Mix, cycling_weights
 from basketloom.llm.pretokens import tokenizer_file
 from basketloom.llm.quality import QualityClassifier
 from basketloom.llm.queries import RANK_FILE, SOURCE_WEIGHTS
+from basketloom.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +36,7 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts linked by a Jaccard similarity of 0.75 or more on five-word shingles, keep the one with the smallest id."""
+    """Of texts linked by a Jaccard similarity of 0.75 or more on five-word shingles, keep the smallest id."""
     return drop_near_copies(docs)
 
 
@@ -63,3 +66,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES[:-1]:
         docs = materialize(stage(spark, docs, sf_dir))
     return STAGES[-1][1](spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables", required=True, metavar="FOLDER", help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, metavar="FOLDER", help="a new folder for the token ids")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.output)
