@@ -15,7 +15,7 @@ from basketloom.llm.texts import mix
 _TRANSFORMS = 3
 # Three transforms only resemble a random rotation in enough dimensions.
 _LEAST_WIDTH = 32
-_VECTORS_PER_CELL = 256
+_VECTORS_PER_CELL = 1024
 _TRIAL_PAIRS = 4000
 
 
@@ -50,6 +50,7 @@ class CrossPolytopeTables:
     def design(cls, dimension: int, vectors: int, cosine: float, recall: float, probes: int, seed: int):
         """Enough hashes to keep cells small among `vectors`, and tables to find a pair at `cosine` with `recall`."""
         width = max(_LEAST_WIDTH, 1 << (dimension - 1).bit_length())
+        probes = min(probes, width)
         hashes = 1 + max(1, math.ceil(math.log(max(vectors, 1) / _VECTORS_PER_CELL, 2 * width)))
         miss = 1 - cls(width, hashes, 1, probes, seed)._hit_rate(cosine)
         return cls(width, hashes, math.ceil(math.log(1 - recall) / math.log(miss)), probes, seed)
@@ -73,6 +74,6 @@ class CrossPolytopeTables:
             cell = np.zeros(len(vectors), np.uint64)
             for signs in leading:
                 cell = mix(cell + _nearest_axes(columns, signs, 1)[:, 0].astype(np.uint64))
-            cells.append(cell.view(np.int64))
+            cells.append(cell.astype(np.int32))
             axes.append(_nearest_axes(columns, last, self.probes).astype(np.int32))
         return np.stack(cells, axis=1), np.stack(axes, axis=1)

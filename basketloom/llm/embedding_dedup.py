@@ -1,9 +1,9 @@
 """Near-duplicate vectors by multiprobe cross-polytope hashing, each candidate pair verified in double precision.
 
-No pair ever leaves a task. Every vector carries its buckets in all tables, so a task can tell whether an
-earlier table has found a pair already, and counts each link once. It reports only the number of links
-and a local class for each vector. Equal vectors are represented once, and an overfull cell is cut into
-tiles of bounded size that together hold all its pairs.
+No pair ever leaves a task. Every vector carries its buckets in the earlier tables, so a task can tell
+whether one of them has found a pair already, and counts each link once. It reports only the number of
+links and a local class for each vector. Equal vectors are represented once, and an overfull cell is cut
+into tiles of bounded size that together hold all its pairs.
 
 Odd input: a vector that is null, empty or zero, has a null or non-finite component, or has a null label
 links with nothing. Vectors of different lengths never link. Ids follow `corpus.one_row_per_id`. No rows
@@ -86,10 +86,13 @@ def _link_tile(threshold: float, tile: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"vec_id": ids[linked], "lowest": lowest[linked], "links": links[linked]})
 
 
-def _tiles(located: DataFrame) -> DataFrame:
+def _tiles(located: DataFrame, probes: int) -> DataFrame:
     """Each vector once per table, and in an overfull cell once for each `part` that its own is `facing`."""
     placed = located.selectExpr("*", "posexplode(cells) AS (table, code)").selectExpr(
-        "* EXCEPT (scope, code)", "xxhash64(scope, table, code) AS cell"
+        "* EXCEPT (scope, code, cells, axes)",
+        "xxhash64(scope, table, code) AS cell",
+        "slice(cells, 1, table + 1) AS cells",
+        f"slice(axes, 1, (table + 1) * {probes}) AS axes",
     )
     overfull = placed.groupBy("cell").agg(F.ceil(F.count("*") / VECTORS_PER_PART).alias("parts")).where("parts > 1")
     return (
@@ -124,8 +127,8 @@ def near_duplicate_vectors(
     tables = CrossPolytopeTables.design(dimension or 1, largest_scope or 0, threshold, recall, probes, seed)
 
     plain = distinct.drop("digest")
-    schema = f"{plain.schema.toDDL()}, cells array<bigint>, axes array<int>"
-    tiles = _tiles(materialize(plain.mapInArrow(partial(_locate, tables), schema)))
+    schema = f"{plain.schema.toDDL()}, cells array<int>, axes array<int>"
+    tiles = _tiles(materialize(plain.mapInArrow(partial(_locate, tables), schema)), tables.probes)
     found = materialize(map_tiles(tiles, partial(_link_tile, threshold), "vec_id bigint, lowest bigint, links bigint"))
 
     classes = (
