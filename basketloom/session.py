@@ -14,6 +14,10 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A micro-batch or an iteration needs more generated classes than the default 100, and would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With isolation, every stream would also get a class loader and Python workers of its own.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
