@@ -41,7 +41,7 @@ MIN_SHINGLES_PER_PART, MAX_SHINGLES_PER_PART = 8_000, 500_000
 # A document weighs at least this many shingles, which bounds the documents of a part too.
 _WEIGHT = "sum(greatest(n_shingles, 128))"
 
-_SURVEY = """doc_id bigint, n_shingles bigint, digest binary, typicality double,
+_DESCRIPTION = """doc_id bigint, n_shingles bigint, digest binary, typicality double,
     cells array<struct<cell: bigint, max_partner: bigint>>, text binary"""
 
 
@@ -77,8 +77,8 @@ class Similarity:
 
 
 @dataclass(frozen=True)
-class _Survey:
-    """Finds each document's cells."""
+class _CellFinder:
+    """The two visits to each block."""
 
     similarity: Similarity
     census: Census
@@ -88,7 +88,7 @@ class _Survey:
         return [self.census.report(block.address, hashes, owners)]
 
     def describe(self, block: Block, answers: pa.Table) -> pa.Table:
-        """One row of `_SURVEY` per document. One that is in no cell has no digest and no text."""
+        """One row of `_DESCRIPTION` per document. One that is in no cell has no digest and no text."""
         owners, hashes = self.similarity.shingles(block.texts)
         sizes = np.bincount(owners, minlength=len(block.doc_ids))
         repeats = self.census.repeats(self.census.open(answers), hashes)
@@ -213,12 +213,12 @@ class JaccardJoin:
 
     def __init__(self, docs: DataFrame, similarity: Similarity = Similarity()):
         blocks = Blocks(docs)
-        survey = _Survey(similarity, Census.filter(blocks.n_words, witnessed=True))
-        answers = survey.census.answer(blocks.map(survey.report, PARCELS))
+        finder = _CellFinder(similarity, Census.filter(blocks.n_words, witnessed=True))
+        answers = finder.census.answer(blocks.map(finder.report, PARCELS))
         self._similarity = similarity
-        self._surveyed = materialize(blocks.deliver(answers, survey.describe, _SURVEY))
+        self._described = materialize(blocks.deliver(answers, finder.describe, _DESCRIPTION))
 
-        candidates = self._surveyed.where("digest IS NOT NULL")
+        candidates = self._described.where("digest IS NOT NULL")
         first = F.min(F.struct("doc_id", "n_shingles", "typicality", "cells")).alias("first")
         self._texts = candidates.select("doc_id", "text").hint("merge")
         self._representatives = materialize(candidates.groupBy("digest").agg(first).select("digest", "first.*"))
@@ -255,7 +255,7 @@ class JaccardJoin:
         return materialize(map_tiles(tiles.join(self._texts, "doc_id"), search, schema))
 
     def _per_document(self, per_digest: DataFrame, name: str) -> DataFrame:
-        joined = lookup(self._surveyed.select("doc_id", "n_shingles", "digest"), per_digest, "digest", "left")
+        joined = lookup(self._described.select("doc_id", "n_shingles", "digest"), per_digest, "digest", "left")
         return joined.selectExpr("doc_id", "n_shingles", f"coalesce(found, doc_id) AS {name}")
 
 

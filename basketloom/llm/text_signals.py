@@ -3,7 +3,6 @@
 import unicodedata
 
 import numpy as np
-import pyarrow as pa
 
 from basketloom.llm.texts import GOLDEN, Texts, dense_codes, hash_spans, mix, owners_of, seen_before
 
