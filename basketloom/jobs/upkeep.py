@@ -7,7 +7,7 @@ input, a stopped run leaves that version readable, and repeating a run changes n
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketloom.folders import materialize, save_table
+from basketloom.folders import matching, materialize, save_table
 from basketloom.operators import matrix, merges, stores
 from basketloom.operators.transactions import purchases
 from basketloom.schemas import RECEIPT, TRANSACTION_KEY
@@ -26,6 +26,8 @@ class _Transactions:
     """A table in which a transaction's latest rows count, bucketed by key so that a few are quickly found."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, buckets: int):
+        if any(not folder.endswith(f"={buckets}") for folder in matching(spark, f"{path}/buckets=*")):
+            raise ValueError(f"{path} holds a table with another number of buckets")
         # Rows without a customer match nothing. A key of their own keeps them from all meeting in one task.
         keys = [*TRANSACTION_KEY, "_stray"]
         part = f"pmod(xxhash64({', '.join(keys)}), {buckets})"

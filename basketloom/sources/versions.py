@@ -74,8 +74,11 @@ class Versions(NumberedFolders):
 
     def tagged(self, tag: str) -> int | None:
         """The number of the version that was published with a tag, if any."""
-        tags = ((number, folders.read_text(self.spark, f"{self.folder(number)}/_TAG")) for number in self.committed())
-        return next((number for number, found in tags if found == tag), None)
+        for number in self.committed():
+            file = f"{self.folder(number)}/_TAG"
+            if folders.exists(self.spark, file) and folders.read_text(self.spark, file) == tag:
+                return number
+        return None
 
     @contextmanager
     def publishing(self, tag: str | None = None) -> Iterator[str]:

@@ -186,6 +186,8 @@ def test_stored_counts_follow_repeated_corrections(spark, tmp_path):
         recounted = receipts.join(changes, TRANSACTION_KEY, "left_anti").unionByName(changes)
         assert_same_rows(counts.apply(lines_frame(spark, lines)), stores.store_month_counts(recounted))
     assert len(list(tmp_path.glob("*/commit=3/part=*"))) == 1
+    with pytest.raises(ValueError, match="another number of buckets"):
+        upkeep.StoreMonthCounts(spark, str(tmp_path), buckets=6)
 
 
 def test_the_console_gets_every_answer(spark, tmp_path, capsys):
