@@ -15,14 +15,13 @@ from heapq import heapify, heappop, heappush
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.llm.corpus import ids_and_texts
 from basketloom.llm.perfect_hash import find_pilots, slots_of
-from basketloom.llm.pretokens import SPLIT_PATTERN, PreTokens
+from basketloom.llm.pretokens import SPLIT_PATTERN, Splitter, splitter
 from basketloom.llm.texts import Texts, cuts, slices
 from basketloom.operators.arrays import list_lengths
 
@@ -90,10 +89,10 @@ class _Encoder:
         return pa.concat_arrays([whole, merged]).take(places)
 
 
-def _encode_batches(tables: Broadcast, pattern: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encoder, split = _Encoder(*tables.value), regex.compile(pattern).findall
+def _encode_batches(tables: Broadcast, split: Splitter, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    encoder = _Encoder(*tables.value)
     for batch in slices(batches, _SLICE_BYTES):
-        distinct, codes, offsets = PreTokens.of(batch["text"], split)
+        distinct, codes, offsets = split(batch["text"])
         pa.default_memory_pool().release_unused()
         steps = range(0, len(distinct) or 1, _PRE_TOKENS_PER_STEP)
         ids = pa.concat_arrays([encoder.ids_of(distinct.slice(start, _PRE_TOKENS_PER_STEP)) for start in steps])
@@ -108,15 +107,14 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PAT
     """(doc_id, ids) for every row. Each match of `pattern`, which may not capture, is encoded separately."""
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary must hold all 256 single bytes")
-    if regex.compile(pattern).groups:
-        raise ValueError("the split pattern may not have capturing groups")
+    split = splitter(pattern)
     tokens = pa.array(list(ranks), pa.binary())
     hashes = Texts.of(tokens).hashes()
     pilots = find_pilots(hashes)
     by_slot = np.argsort(slots_of(pilots, hashes))
     slot_ids = np.fromiter(ranks.values(), np.int32)[by_slot]
     tables = docs.sparkSession.sparkContext.broadcast((dict(ranks), pilots, tokens.take(by_slot), slot_ids))
-    return ids_and_texts(docs).mapInArrow(partial(_encode_batches, tables, pattern), "doc_id bigint, ids array<int>")
+    return ids_and_texts(docs).mapInArrow(partial(_encode_batches, tables, split), "doc_id bigint, ids array<int>")
 
 
 def _decode_batches(tokens: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,17 +1,28 @@
-"""Splitting texts into pre-tokens, the pieces that a byte-level tokenizer encodes one by one."""
+"""Splitting texts into pre-tokens, the pieces that a byte-level tokenizer encodes one by one.
+
+What a letter or digit is depends on the version of Unicode, and the `regex` module tends to be ahead of
+the tokenizer libraries. Characters that they do not know yet are split as they split them: as unassigned.
+"""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
+from tokenizers import Regex, normalizers
 
 from basketloom.llm.texts import offsets_of
 
 # The split pattern that the public 50k byte-level vocabularies were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_ALPHANUMERIC = r"[\p{L}\p{N}]+"
+_NEVER_ASSIGNED = "\U0010ffff"
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in `folder`, by default the one that `TOKENIZER_DIR` names."""
@@ -26,9 +37,44 @@ class PreTokens(NamedTuple):
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, split: Callable[[str], list[str]]) -> "PreTokens":
-        """Split one or more texts."""
-        per_text = [pa.array(split(text.as_py()), pa.string()) for text in texts]
+    def of(cls, per_text: Sequence[pa.Array]) -> "PreTokens":
+        """Gather the pre-tokens of one or more texts."""
         coded = pa.chunked_array(per_text).dictionary_encode().chunks or [per_text[0].dictionary_encode()]
         codes = pa.concat_arrays([chunk.indices for chunk in coded]).to_numpy()
         return cls(coded[-1].dictionary, codes, offsets_of([len(pieces) for pieces in per_text]))
+
+
+Splitter = Callable[[pa.Array], PreTokens]
+
+
+@cache
+def _too_new_characters() -> str:
+    """The letters and digits of the `regex` module that the `tokenizers` library takes for neither."""
+    alphanumeric = "".join(regex.findall(_ALPHANUMERIC, "".join(map(chr, range(ord(_NEVER_ASSIGNED))))))
+    return normalizers.Replace(Regex(_ALPHANUMERIC), "").normalize_str(alphanumeric)
+
+
+def splitter(pattern: str = SPLIT_PATTERN, added: Sequence[str] = ()) -> Splitter:
+    """A function for tasks that cuts texts around the `added` strings, and the rest into matches of `pattern`."""
+    compiled, too_new = regex.compile(pattern), _too_new_characters() + _NEVER_ASSIGNED
+    if compiled.groups:
+        raise ValueError("the split pattern may not have capturing groups")
+    any_added = regex.compile(f"({'|'.join(map(regex.escape, added))})")
+
+    def split(texts: pa.Array) -> PreTokens:
+        stand_ins = dict.fromkeys(map(ord, too_new), _NEVER_ASSIGNED)
+
+        def masked_matches(text: str) -> list[str]:
+            return [text[match.start() : match.end()] for match in compiled.finditer(text.translate(stand_ins))]
+
+        def pieces(text: str, has_too_new: bool) -> list[str]:
+            matches = masked_matches if has_too_new else compiled.findall
+            if not any(token in text for token in added):
+                return matches(text)
+            parts = enumerate(any_added.split(text))
+            return [piece for n, part in parts for piece in ([part] if n % 2 else matches(part))]
+
+        flags = pc.match_substring_regex(texts, f"[{too_new}]").to_pylist()
+        return PreTokens.of([pa.array(pieces(text.as_py(), flag), pa.string()) for text, flag in zip(texts, flags)])
+
+    return split

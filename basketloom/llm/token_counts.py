@@ -12,13 +12,12 @@ the `tokenizers` library. Ids follow `corpus.one_row_per_id`. No rows give no ro
 """
 
 import json
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +25,7 @@ from tokenizers import Tokenizer
 
 from basketloom.folders import materialize
 from basketloom.llm.corpus import ids_and_texts, one_row_per_id, sample_of_about
-from basketloom.llm.pretokens import SPLIT_PATTERN, PreTokens
+from basketloom.llm.pretokens import Splitter, splitter
 from basketloom.llm.texts import owners_of, slices
 
 MAX_COMMON = 1 << 18
@@ -51,25 +50,10 @@ def _added_tokens(tokenizer: Tokenizer) -> list[str]:
     return sorted((token["content"] for token in config["added_tokens"]), key=len, reverse=True)
 
 
-def _splitter(added: Sequence[str]) -> Callable[[str], list[str]]:
-    ordinary = regex.compile(SPLIT_PATTERN).findall
-    around_added = regex.compile(f"({'|'.join(map(regex.escape, added))})").split
-
-    def split(text: str) -> list[str]:
-        if not any(token in text for token in added):
-            return ordinary(text)
-        return [piece for n, part in enumerate(around_added(text)) for piece in ([part] if n % 2 else ordinary(part))]
-
-    return split
-
-
-def _frequencies(
-    added: Sequence[str], common: Broadcast, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _frequencies(split: Splitter, common: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per document, a row for each pre-token not in `common`, and one without a pre-token for all other tokens."""
-    split = _splitter(added)
     for batch in slices(batches, _SLICE_BYTES):
-        distinct, codes, offsets = PreTokens.of(batch["text"], split)
+        distinct, codes, offsets = split(batch["text"])
         owners = owners_of(offsets)
         matches = pc.index_in(distinct, common.value["pre_token"])
         pieces = common.value["pieces"].take(matches).fill_null(-1).to_numpy()[codes]
@@ -109,11 +93,11 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """(doc_id, n_bytes, n_tokens) by a byte-level tokenizer in the JSON format of the `tokenizers` library."""
     tokenizer = Tokenizer.from_file(tokenizer_path)
     added = _added_tokens(tokenizer)
-    context = docs.sparkSession.sparkContext
+    context, split = docs.sparkSession.sparkContext, splitter(added=added)
     count_pieces = partial(_piece_counts, added, context.broadcast(tokenizer.model))
 
     def frequencies(texts: DataFrame, common: pa.Table) -> DataFrame:
-        return texts.mapInArrow(partial(_frequencies, added, context.broadcast(common)), _FREQUENCIES)
+        return texts.mapInArrow(partial(_frequencies, split, context.broadcast(common)), _FREQUENCIES)
 
     def with_pieces(pre_tokens: DataFrame) -> DataFrame:
         return pre_tokens.select("pre_token").mapInArrow(count_pieces, "pre_token string, pieces int")

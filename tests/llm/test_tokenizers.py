@@ -4,7 +4,9 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,7 +16,7 @@ from tokenizers import Tokenizer
 from basketloom.llm import bpe, queries
 from basketloom.llm.corpus import read_documents
 from basketloom.llm.perfect_hash import find_pilots, slots_of
-from basketloom.llm.pretokens import SPLIT_PATTERN, tokenizer_file
+from basketloom.llm.pretokens import SPLIT_PATTERN, splitter, tokenizer_file
 from basketloom.llm.texts import mix
 from basketloom.llm.token_counts import count_tokens
 from tests.comparing import rows_of
@@ -24,12 +26,14 @@ from tests.made_up import frame
 RANKS = bpe.read_ranks(tokenizer_file(queries.RANK_FILE))
 LIBRARY = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=RANKS, special_tokens={})
 TOKENIZER = tokenizer_file(queries.TOKENIZER_FILE)
+ASSIGNED = regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", "".join(map(chr, range(0x110000))))
 
 
 @pytest.fixture(scope="module")
 def texts() -> dict:
     rng = random.Random(1)
     alphabets = "".join(f"{chr(point)}{rng.choice(['', ' ', 'a', '1', '  '])}" for point in range(0x800))
+    alphabets += "".join(f" the{character}'s" for character in ASSIGNED[::50])
     return corpus_with_copies(1) | {5000: prose(rng, 100_000), 5001: "ab" * 10_000, 5002: " " * 3000, 5003: alphabets}
 
 
@@ -45,6 +49,15 @@ def test_the_heap_merges_as_the_library_does(word):
     assert word.encode() in RANKS or bpe.merge_bytes(word.encode(), RANKS.get) == LIBRARY.encode_ordinary(word)
 
 
+def test_every_character_is_split_as_the_library_does():
+    texts = [f"a{character}1{character}'s" for character in ASSIGNED]
+    library = Tokenizer.from_file(TOKENIZER).pre_tokenizer.pre_tokenize_str
+    distinct, codes, _ = splitter()(pa.array(texts))
+    assert distinct.take(codes).equals(pa.array([text[slice(*span)] for text in texts for _, span in library(text)]))
+    with pytest.raises(ValueError, match="capturing"):
+        splitter("(a)|b")
+
+
 def test_ids_are_the_librarys_and_decode_to_the_text(spark, texts):
     encoded = bpe.encode(with_clashing_columns(documents(spark, texts)), RANKS)
     found = bpe.decode(encoded.selectExpr("doc_id", "ids AS copy", "1 AS decoded", "ids"), RANKS)
