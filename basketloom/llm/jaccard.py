@@ -240,6 +240,20 @@ class JaccardJoin:
         search, schema = partial(_tile_links, self._similarity), "doc_id bigint, other_id bigint, overlap bigint"
         return map_tiles(tiles.join(self._texts, "doc_id"), search, schema).distinct()
 
+    def link_counts(self) -> DataFrame:
+        """Per document: doc_id and n_links, the number of other documents that it links with directly.
+
+        This costs what `links` does. Copies are counted through their representative, never paired.
+        """
+        members = materialize(self.members().select("doc_id", "representative_id"))
+        copies = materialize(members.groupBy("representative_id").count())
+        ends = materialize(self.links()).selectExpr(
+            "stack(2, doc_id, other_id, other_id, doc_id) AS (partner_id, representative_id)"
+        )
+        reached = lookup(ends, copies, "representative_id").select("partner_id", "count")
+        totals = copies.union(reached).groupBy("representative_id").agg((F.sum("count") - 1).alias("n_links"))
+        return lookup(members, materialize(totals), "representative_id", counts=copies).select("doc_id", "n_links")
+
     def classes(self) -> DataFrame:
         """Per document: doc_id, n_shingles, and as component_id the smallest id that links reach from it."""
         searched = self._local_classes(_parts(self._representatives, self._part_weight))

@@ -67,6 +67,13 @@ def test_links_between_the_parts_of_a_crowded_cell_are_found(spark, as_if_huge):
     assert rows_of(join.links()) == [(one, other, len(sets[one] & sets[other])) for one, other in links]
 
 
+def test_link_counts_are_those_of_all_pairs(spark, at_any_corpus_size):
+    texts = corpus_with_copies(4)
+    ends = Counter(key for link in brute_force.jaccard_links(brute_force.shingle_sets(texts, 5)) for key in link)
+    found = JaccardJoin(with_clashing_columns(documents(spark, texts))).link_counts()
+    assert rows_of(found) == sorted((key, ends[key]) for key in texts)
+
+
 def test_the_threshold_is_included_and_long_texts_count_in_full(spark):
     texts = {1: numbered_words(0, 300_004), 2: numbered_words(0, 400_004), 3: numbered_words(100_001, 400_004)}
     found = JaccardJoin(documents(spark, texts)).classes()
@@ -78,6 +85,7 @@ def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     kept = drop_near_copies(docs)
     assert kept.columns == docs.columns and rows_of(kept.select("doc_id", "text")) == [(2, "B"), (4, None), (5, None)]
     assert drop_near_copies(documents(spark, {})).isEmpty()
+    assert JaccardJoin(documents(spark, {})).link_counts().isEmpty()
 
 
 def test_the_transform_is_a_hadamard_matrix():
