@@ -25,6 +25,10 @@ _LITERALS = {
 # How the type names of a variant begin, for the JSON values that each Spark type accepts.
 _VARIANT_TYPES = {"string": "'STRING'", "long": "'BIGINT'", "double": "'BIGINT', 'DECIMAL', 'DOUBLE'"}
 
+# Cuts any text, losing nothing, into braces, keys with their colon, and all that lies between those.
+_STRING = r'"(?:[^"\\]++|\\.?)*+"?+'
+_TOKEN = rf'(?s)[{{}}]|{_STRING}\s*+:|(?:[^"{{}}]++|{_STRING}(?!\s*+:))++'
+
 
 def _layout(kind: DataType, name: str = "") -> str:
     if isinstance(kind, StructType):
@@ -41,13 +45,42 @@ def has_usual_layout(line: str) -> Column:
     return F.col(line).rlike(rf"\A *{_layout(FEED_RECORD)} *\z")
 
 
+def _with_overridden_keys_renamed(line: str) -> str:
+    """The line with a unique name for each key that its object has again later. Its syntax stays as sound as it was.
+
+    The tokens are read backwards, with a stack of the keys seen so far in each open object.
+    """
+    key = "try_variant_get(try_parse_json(rtrim(':', token)), '$', 'string')"
+    outer = "slice(seen.keys, 2, size(seen.keys))"
+    return f"""aggregate(
+        reverse(regexp_extract_all({line}, r'{_TOKEN}', 0)),
+        named_struct('keys', CAST(array() AS array<array<string>>), 'text', ''),
+        (seen, token) -> named_struct(
+            'keys', CASE
+                WHEN token = '}}' THEN array_prepend(seen.keys, CAST(array() AS array<string>))
+                WHEN token = '{{' THEN {outer}
+                WHEN token LIKE '"%:' THEN array_prepend({outer}, concat(get(seen.keys, 0), array({key})))
+                ELSE seen.keys END,
+            'text', concat(
+                IF(token LIKE '"%:' AND array_contains(get(seen.keys, 0), {key}),
+                    concat('"', xxhash64({line}, seen.text), substr(token, 2)), token),
+                seen.text)),
+        seen -> seen.text)"""
+
+
 def enclosed_document(line: str) -> Column:
     """The line as the first element of a variant list that ends with the line's hash.
 
     The parser stops after one value. The hash only arrives as the second and last element if the
-    line was exactly one value.
+    line was exactly one value. The parser also refuses repeated keys, so a refused line that ends
+    like an object is tried again with all but the last of them renamed.
     """
-    return F.expr(f"try_parse_json(concat('[', {line}, ',', CAST(xxhash64({line}) AS string), ']'))")
+
+    def parsed(text: str) -> Column:
+        return F.expr(f"try_parse_json(concat('[', {text}, ',', CAST(xxhash64({line}) AS string), ']'))")
+
+    second_try = F.when(F.col(line).rlike(r"\}\s*\z"), parsed(_with_overridden_keys_renamed(line)))
+    return F.coalesce(parsed(line), second_try)
 
 
 def _value(document: str, path: str) -> str:

@@ -32,10 +32,8 @@ def parse_feed(lines: DataFrame, brief: bool = False) -> DataFrame:
 
     The reason is null for a well-formed line. Otherwise it is 'blank', 'not_json' or the name of
     the first faulty top-level field. With `brief`, the customer's name and both locations are
-    still validated but not decoded.
+    still validated but not decoded. Of a repeated key, the last counts.
     """
-    # Of a repeated key the last counts; by default the variant parser would refuse the line.
-    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     layout = (schemas.BRIEF_FEED_RECORD if brief else schemas.FEED_RECORD).simpleString()
 
     timely = F.coalesce(dates.is_usable("record.dateTime"), F.lit(False))

@@ -4,6 +4,7 @@ import copy
 import json
 import math
 import random
+import re
 from functools import reduce
 from operator import getitem
 
@@ -119,7 +120,22 @@ def with_damaged_syntax() -> list[str]:
     return lines
 
 
-@pytest.mark.parametrize("make_lines", [with_each_field_changed, with_damaged_syntax])
+def with_repeated_keys() -> list[str]:
+    line, rng = feed_line(products=["{a=b}", '"id": {', "\\"]), random.Random(2)
+    members = ['"id": 9', '"\\u0069d"\t: "x"', '"city": "}:"', '"name": []', '"x": [{"id": 1, "id": 2}]', '"": 0']
+    members += [f'"store": {json.dumps(record()["store"])}', '"location": {}']
+    places = [match.start() for match in re.finditer(r'(?<=[{ ])"\w+":', line)]
+    lines = []
+    for _ in range(400):
+        changed = line
+        for place in sorted(rng.choices(places, k=3), reverse=True):
+            changed = f"{changed[:place]}{rng.choice(members)}, {changed[place:]}"
+        damage = rng.randrange(len(changed))
+        lines += [changed, changed[:damage] + rng.choice('"{}:\\') + changed[damage + 1 :]]
+    return [*lines, '{"id": 9, ' + feed_line(products=["a product"] * 20_000)[1:]]
+
+
+@pytest.mark.parametrize("make_lines", [with_each_field_changed, with_damaged_syntax, with_repeated_keys])
 def test_verdicts_and_values_match_a_plain_parser(spark, make_lines):
     lines = make_lines()
     parsed = rows_of(feed.parse_feed(lines_frame(spark, lines)))
@@ -132,6 +148,11 @@ def test_verdicts_and_values_match_a_plain_parser(spark, make_lines):
     assert rows_of(brief) == [row[:3] for row in parsed]
 
 
+def test_parsing_leaves_the_session_as_it_was(spark):
+    assert feed.parse_transactions(lines_frame(spark, ['{"id": 9, ' + feed_line()[1:]])).count() == 1
+    assert spark.sql("""SELECT try_parse_json('{"a": 1, "a": 2}') IS NULL""").first()[0]
+
+
 def test_strict_parsing_fails_on_a_malformed_line(spark):
     assert feed.parse_transactions(lines_frame(spark, [feed_line()]), strict=True).count() == 1
     with pytest.raises(SparkRuntimeException, match=r"malformed line \(not_json\)"):
