@@ -3,8 +3,8 @@
 Each source's documents are permuted by a seeded hash and laid end to end, once per pass over the
 source. That line is cut off at the source's target and divided into blocks of equal length. A splitting
 tree deals the blocks out to the shards, and each shard shuffles what it gets. Documents are taken
-whole, and the last is the one that best fills the gap, so a source misses its target by little and never
-by more than half of its longest document.
+whole. One that would cross the target gives way to later ones that fit, and the last is the one that best
+fills the gap, so a source misses its target by little and never by more than half of its longest document.
 
 Odd input: a null source is a source like any other. A document without words, or of a source without
 a positive weight, is never drawn. Ids follow `corpus.one_row_per_id`. No rows give no rows.
@@ -23,17 +23,23 @@ from basketloom.llm.splitting_tree import deal_blocks
 from basketloom.operators.skew import lookup
 
 _BEFORE = (Window.unboundedPreceding, -1)
+_SLOT = ("source_no", "doc_id", "size", "pass", "start")
+_FITS = "(start + size <= target)"
 
 
 @dataclass(frozen=True)
 class MixSettings:
-    """`share` is the size of the mix relative to the corpus; no document is drawn over `max_passes` times."""
+    """`share` is the size of the mix relative to the corpus; no document is drawn over `max_passes` times.
+
+    A source is filled until it misses its target by the fraction `tolerance` at most, or no document helps.
+    """
 
     share: float = 1.0
     max_passes: int = 3
     block_words: int = 4096
     shard_words: int = 1 << 21
     seed: int = 0
+    tolerance: float = 0.01
 
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -87,16 +93,41 @@ def _permuted(sized: DataFrame, seed: int) -> DataFrame:
     return keyed.join(starts, ["source_no", "stretch"]).withColumn("offset", offset).drop("order", "stretch", "start")
 
 
-def _up_to_target(slots: DataFrame) -> DataFrame:
-    """The slots that end within their source's target and, moved up behind them, that which best fills the gap."""
-    columns = ["source_no", "doc_id", "size", "pass", "start"]
-    fits = F.expr("start + size <= target")
-    gaps = slots.where(~fits).where("start < target").selectExpr("source_no", "pass", "start AS gap_start")
-    spares = lookup(slots.where(~fits).drop("start"), materialize(gaps), ["source_no", "pass"])
-    helpful = spares.withColumnRenamed("gap_start", "start").where("size < 2 * (target - start)")
-    best = F.min_by(F.struct(*columns), F.expr("struct(abs(start + size - target), offset)"))
-    fillers = helpful.groupBy("source_no").agg(best.alias("slot")).select("slot.*")
-    return slots.where(fits).select(columns).union(fillers)
+def _best_fillers(spares: DataFrame, tolerance: float) -> DataFrame:
+    """Per source, the spare `slot` that ends nearest the target, and whether it takes `several` to do better."""
+    miss = F.abs(F.expr("start + size - target"))
+    left_by_all = F.expr(f"max(target - start) - sum(IF({_FITS}, size, 0))")
+    return (
+        spares.where("size < 2 * (target - start)")
+        .groupBy("source_no")
+        .agg(
+            F.min_by(F.struct(*_SLOT), F.struct(miss, "offset")).alias("slot"),
+            (F.min(miss) > F.greatest(tolerance * F.max("target"), left_by_all)).alias("several"),
+        )
+    )
+
+
+def _up_to_target(slots: DataFrame, settings: MixSettings) -> DataFrame:
+    """The slots that end within their source's target and, moved up behind them, those that fill the gap.
+
+    The *spares* are the unused slots of the last pass, each with its `start` at the gap. Where no single one
+    closes it, those that fit are laid end to end again, which leaves a narrower gap for the next turn.
+    """
+    drawn, beyond = slots.where(_FITS).select(*_SLOT), slots.where(f"NOT {_FITS}")
+    gaps = beyond.where("start < target").select("source_no", "pass", "start")
+    while True:
+        spares = lookup(beyond.drop("start"), materialize(gaps), ["source_no", "pass"])
+        fillers = materialize(_best_fillers(spares, settings.tolerance))
+        drawn = drawn.union(fillers.where("NOT several").select("slot.*"))
+        unfilled = fillers.where("several").select("source_no")
+        if unfilled.isEmpty():
+            return drawn
+        spares = materialize(lookup(spares, unfilled, "source_no", "left_semi"))
+        short = _permuted(spares.where(_FITS).withColumnRenamed("start", "gap"), settings.seed)
+        moved = materialize(short.selectExpr("* EXCEPT (gap)", "gap + offset AS start"))
+        drawn = drawn.union(moved.where(_FITS).select(*_SLOT))
+        beyond = spares.unionByName(moved).where(f"NOT {_FITS}")
+        gaps = moved.where(_FITS).groupBy("source_no", "pass").agg(F.expr("max(start + size) AS start"))
 
 
 class Mix:
@@ -122,7 +153,7 @@ class Mix:
         settings = self._settings
         quotas = self._sources.select("source_no", F.ceil(F.col("target") / settings.block_words).alias("quota"))
         slots = self._lined_up.where("size > 0").withColumn("pass", F.explode(F.lit(list(range(settings.max_passes)))))
-        drawn = _up_to_target(slots.withColumn("start", F.expr("pass * source_size + offset")))
+        drawn = _up_to_target(slots.withColumn("start", F.expr("pass * source_size + offset")), settings)
         drawn = drawn.withColumn("block", F.expr(f"start DIV {settings.block_words}"))
         return drawn.join(deal_blocks(quotas, self.shards, settings.seed).hint("merge"), ["source_no", "block"]).select(
             "doc_id", "size", "pass", "shard", F.xxhash64(F.lit(settings.seed), "doc_id", "pass").alias("order")

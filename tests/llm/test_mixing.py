@@ -66,6 +66,17 @@ def test_a_mix_meets_its_targets_in_even_shards_and_no_python_runs(spark, at_any
         assert len({row.source for row in own[:25]}) >= 3
 
 
+def test_short_documents_fill_the_gap_that_a_very_long_one_leaves(spark):
+    sizes = [60_000, 30_000, 2500, 2400, 2300] + [10] * 400
+    rows = [(1000 * source + n, "w " * size, str(source)) for source in range(6) for n, size in enumerate(sizes)]
+    docs = frame(spark, rows, SOURCED)
+    report = Mix(docs, cycling_weights(docs, (1,)), MixSettings(share=0.03, block_words=100)).report().collect()
+    for source in "012345":
+        own = [row for row in report if row.source == source]
+        assert sum(row.taken for row in own) == pytest.approx(0.03 * sum(sizes), rel=0.01)
+        assert all(row.taken in (0, row.size) for row in own)
+
+
 def test_the_seed_decides_the_mix_and_the_partitioning_does_not(spark):
     docs = spark.range(200).selectExpr("id AS doc_id", "'one two' AS text", "string(id % 4) AS source")
     weights = frame(spark, [("0", 1.0), ("1", 2.0), ("2", 0.0), ("absent", 9.0)], "source string, weight double")
@@ -114,4 +125,4 @@ def test_the_tree_deals_every_block_once_and_fills_shards_evenly(spark):
 def test_the_query_on_the_sample(spark, sample_dir):
     report = queries.source_mix(spark, sample_dir)
     assert_meets_targets(report.collect())
-    assert report.groupBy("source", "target").sum("taken").where("abs(`sum(taken)` / target - 1) > 0.05").isEmpty()
+    assert report.groupBy("source", "target").sum("taken").where("abs(`sum(taken)` / target - 1) > 0.01").isEmpty()
