@@ -2,13 +2,15 @@
 
 Overlapping heuristics vote on every document, and a label model learns from all votes how accurate
 each is. Its posteriors are the soft labels of a logistic scorer over hashed features. The scorer is
-fitted on a sample whose size `sample_rows` bounds, and then scores every whole text.
+fitted on a sample whose size `sample_rows` bounds, and then scores every whole text. A fit holds only
+features, and a bounded number of them, so its memory does not depend on how long the texts are.
 
 Odd input: a text that is null or has no word scores 0 and is rejected. Shortness is no fault: the fewer
 words a text has, the nearer its score stays to that of an average good one. Every row is handled on
 its own, whatever its id. No rows give no rows, and a scorer fitted to nothing rejects only blank texts.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -17,10 +19,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketloom.folders import materialize
 from basketloom.llm.corpus import ids_and_texts, sample_of_about, valid_text
 from basketloom.llm.label_model import Labeller, LabelModel, fit_label_model, sigmoid
 from basketloom.llm.text_signals import FEATURE_BITS, SIGNALS, TextAnalysis
-from basketloom.llm.texts import Texts, slices
+from basketloom.llm.texts import Texts, cuts, offsets_of, slices
+from basketloom.operators.arrays import list_lengths
 
 # Shares say little about a handful of words, so a text is only condemned if it has enough of them.
 _ENOUGH = "words >= 20"
@@ -48,44 +52,69 @@ _FEATURES = 1 << FEATURE_BITS
 # A feature's value is its count over the number of words plus this many.
 _DAMPING_WORDS = 20
 _ROWS_PER_FIT = 2500
+# A text has `_FEATURES` values at most, so this many leave room for 256 texts of any length.
+VALUES_PER_FIT = 1 << 24
+_VALUES_PER_STEP = 1 << 18
 _STEPS, _STEP_SIZE, _MOMENTUM, _PENALTY = 150, 2.0, 0.95, 1e-5
 
+_SIGNALS = ", ".join(f"{name} double" for name in SIGNALS)
+_EXAMPLES = f"key bigint, features array<int>, feature_values array<float>, {_SIGNALS}"
 
-def _with_signals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _signals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, _SLICE_BYTES):
+        yield pa.record_batch(TextAnalysis(Texts.of(batch["text"])).signals())
+
+
+def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's signals, and the features that occur in it with their values."""
     for batch in slices(batches, _SLICE_BYTES):
-        signals = TextAnalysis(Texts.of(batch["text"])).signals()
-        yield pa.record_batch({"doc_id": batch["doc_id"], "text": batch["text"], **signals})
+        analysis = TextAnalysis(Texts.of(batch["text"]))
+        owners, features = analysis.features()
+        cells, counts = np.unique(owners * _FEATURES + features, return_counts=True)
+        rows, features = np.divmod(cells, _FEATURES)
+        values = counts / (np.bincount(owners)[rows] + _DAMPING_WORDS)
+        offsets = offsets_of(np.bincount(rows, minlength=len(batch)))
+        yield pa.record_batch(
+            {
+                "key": batch["key"],
+                "features": pa.ListArray.from_arrays(offsets, features.astype(np.int32)),
+                "feature_values": pa.ListArray.from_arrays(offsets, values.astype(np.float32)),
+                **analysis.signals(),
+            }
+        )
 
 
-def _signals_only(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch.select(SIGNALS) for batch in _with_signals(batches))
+def _labelled_parts(sample: DataFrame, label: Column) -> DataFrame:
+    """The examples of a sample of (doc_id, text), with one partition for each `part` that a fit takes."""
+    keyed = sample.select(F.xxhash64("text", "doc_id").alias("key"), "text")
+    examples = materialize(keyed.mapInArrow(_examples, _EXAMPLES).withColumn("label", label).drop(*SIGNALS))
+    rows, values = examples.selectExpr("count(*)", "coalesce(sum(size(features)), 0)").first()
+    parts = max(1, round(rows / _ROWS_PER_FIT), math.ceil(values / VALUES_PER_FIT))
+    return examples.withColumn("part", F.pmod("key", F.lit(parts)).cast("int")).repartitionById(parts, "part")
 
 
-def _sparse_features(examples: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, feature, value) of all features that occur."""
-    parts, first_row = [], 0
-    for batch in slices(examples.to_batches(), _SLICE_BYTES):
-        owners, features = TextAnalysis(Texts.of(batch["text"])).features()
-        cells, counts = np.unique(owners * _FEATURES + features, return_counts=True)
-        rows = cells // _FEATURES
-        parts.append((first_row + rows, cells % _FEATURES, counts / (np.bincount(owners)[rows] + _DAMPING_WORDS)))
-        first_row += len(batch)
-    return tuple(np.concatenate(column) for column in zip(*parts))
+def _sparse(examples: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The label and number of features of each row that has any, and those features and their values end to end."""
+    features, values = (examples[name].combine_chunks().flatten().to_numpy() for name in ("features", "feature_values"))
+    lengths = list_lengths(examples["features"])
+    return examples["label"].to_numpy()[lengths > 0], lengths[lengths > 0], features, values
 
 
-def _fit_weights(examples: pa.Table) -> pa.Table:
+def _fit_weights(examples: pa.Table, bias: float) -> pa.Table:
     """Logistic regression on soft labels by accelerated gradient descent, with the intercept held at `bias`."""
-    examples = examples.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    rows, features, values = _sparse_features(examples)
-    labels, bias = examples["label"].to_numpy(), examples["bias"].to_numpy()
+    examples = examples.sort_by("key")
+    pieces = [_sparse(examples[rows]) for rows in cuts(list_lengths(examples["features"]), _VALUES_PER_STEP)]
     weights, velocity = np.zeros(_FEATURES), np.zeros(_FEATURES)
     for _ in range(_STEPS):
         ahead = weights + _MOMENTUM * velocity
-        errors = sigmoid(bias + np.bincount(rows, ahead[features] * values, len(labels))) - labels
-        gradient = np.bincount(features, errors[rows] * values, _FEATURES) / len(labels) + _PENALTY * ahead
+        gradient = _PENALTY * ahead
+        for labels, lengths, features, values in pieces:
+            errors = sigmoid(bias + np.add.reduceat(ahead.take(features) * values, offsets_of(lengths)[:-1])) - labels
+            gradient += np.bincount(features, np.repeat(errors / len(examples), lengths) * values, _FEATURES)
         velocity = _MOMENTUM * velocity - _STEP_SIZE * gradient
         weights += velocity
-    return pa.table({"rows": [len(labels)], "weights": [weights]})
+    return pa.table({"rows": [len(examples)], "weights": [weights]})
 
 
 @dataclass(frozen=True)
@@ -100,22 +129,14 @@ class QualityClassifier:
     @classmethod
     def fit(cls, docs: DataFrame, labellers: Sequence[Labeller] = LABELLERS, sample_rows: int = 15_000):
         """Learn from unlabelled documents. Parts of the sample are fitted side by side and their weights averaged."""
-        texts, signals = ids_and_texts(docs), ", ".join(f"{name} double" for name in SIGNALS)
-        label_model = fit_label_model(texts.mapInArrow(_signals_only, signals), labellers)
+        texts = ids_and_texts(docs)
+        label_model = fit_label_model(texts.mapInArrow(_signals, _SIGNALS), labellers)
         # Text is presumed good, even in a corpus that is mostly junk.
         bias = max(label_model.evidence()[0], 2.0)
 
-        sample = sample_of_about(texts, sample_rows).mapInArrow(_with_signals, f"doc_id bigint, text string, {signals}")
-        parts = max(1, min(sample_rows, docs.count()) // _ROWS_PER_FIT)
-        examples = sample.select(
-            F.pmod(F.hash("doc_id"), F.lit(parts)).alias("part"),
-            "doc_id",
-            "text",
-            label_model.posterior().alias("label"),
-            F.lit(bias).alias("bias"),
-        )
-        fits = examples.repartitionById(parts, "part").groupBy("part")
-        fitted = sorted(fits.applyInArrow(_fit_weights, "rows bigint, weights array<double>").collect())
+        parts = _labelled_parts(sample_of_about(texts, sample_rows), label_model.posterior()).groupBy("part")
+        fits = parts.applyInArrow(lambda examples: _fit_weights(examples, bias), "rows bigint, weights array<double>")
+        fitted = sorted(fits.collect())
         rows, weights = zip(*fitted) if fitted else ([1], [np.zeros(_FEATURES)])
         return cls(label_model, bias, np.average(weights, axis=0, weights=rows))
 

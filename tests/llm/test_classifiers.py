@@ -5,9 +5,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from basketloom.llm import language, queries
+from basketloom.llm import language, quality, queries
 from basketloom.llm.corpus import read_documents
 from basketloom.llm.label_model import Labeller, fit_label_model
 from basketloom.llm.quality import QualityClassifier
@@ -80,6 +82,37 @@ def test_quality_agrees_with_labels_that_it_never_saw(spark, sample_dir):
     assert kept[1] >= 0.995 and kept[0] <= 0.1
 
 
+def test_long_texts_under_one_id_are_dealt_into_fits_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(quality, "VALUES_PER_FIT", 20_000)
+    rng = random.Random(4)
+    sample = documents(spark, [(None, prose(rng, 1000)) for _ in range(300)])
+    parts = quality._labelled_parts(sample, F.lit(1.0)).groupBy("part").agg(F.count("*"), F.sum(F.size("features")))
+    _, rows, values = zip(*parts.collect())
+    assert sum(rows) == 300 and len(rows) > 5 and max(values) < 1.5 * quality.VALUES_PER_FIT
+
+
+def test_the_scorer_does_not_depend_on_partitions(spark, sample_dir):
+    docs = read_documents(spark, sample_dir)
+    np.testing.assert_array_equal(*(QualityClassifier.fit(rows).weights for rows in (docs, docs.repartition(5))))
+
+
+def test_a_fit_in_many_pieces_equals_one_in_a_single_piece(monkeypatch):
+    rng = np.random.default_rng(5)
+    lengths = [0, 0, *rng.integers(0, 9, 40), 0]
+    examples = pa.table(
+        {
+            "key": range(len(lengths)),
+            "label": rng.random(len(lengths)),
+            "features": [rng.choice(30, length, replace=False) for length in lengths],
+            "feature_values": [rng.random(length) / 5 for length in lengths],
+        }
+    )
+    whole = quality._fit_weights(examples, 2.0)["weights"][0].as_py()
+    monkeypatch.setattr(quality, "_VALUES_PER_STEP", 3)
+    assert np.count_nonzero(whole) == 30
+    np.testing.assert_allclose(quality._fit_weights(examples, 2.0)["weights"][0].as_py(), whole, atol=1e-9)
+
+
 def test_junk_goes_and_good_rows_stay_unchanged(spark):
     rng = random.Random(2)
     good = [(key, prose(rng, words)) for key, words in enumerate([1, 4, 300_000] + [30, 80, 400] * 30)]
