@@ -6,8 +6,8 @@
 2. Each cell gets an inverted index, in which DivideSkip finds the documents that reach the required
    overlap with each member. For classes, the lists skip over documents already known to be in the
    member's own, so a group of near copies costs about one search, not one per pair.
-3. A large cell is searched in parts that all hold its most typical member. Members that stay outside
-   that one's class are then searched against all other parts, so no link between classes is lost.
+3. A large cell is searched in parts that all hold one typical member, its *pivot*. Members that stay outside
+   the pivot's class are then searched against all other parts, so no link between classes is lost.
 
 Shingles are compared by 64-bit hashes of their words, A-Z lower-cased.
 
@@ -158,13 +158,15 @@ class _Tile:
 
 
 def _tile_classes(similarity: Similarity, columns: list[str], rows: pa.RecordBatch) -> pa.RecordBatch:
-    """The rows with the smallest `label` of their class, and whether that is `outside` the most typical member's."""
+    """The rows with the smallest `label` of their class, and whether that is `outside` the pivot's."""
     tile = _Tile(rows, similarity)
     for query in tile.queries:
         for other, _ in tile.matches(query):
             low, high = sorted(tile.labels[[query, other]])
             tile.labels[tile.labels == high] = low
-    found = {"label": tile.labels, "outside": tile.labels != tile.labels[0]}
+    # Only the pivot is in every part. A member that is too long to be the pivot may still be more typical.
+    pivot = np.flatnonzero(tile.rows["is_pivot"])[0]
+    found = {"label": tile.labels, "outside": tile.labels != tile.labels[pivot]}
     return pa.record_batch({name: found.get(name, tile.rows[name]) for name in columns})
 
 
@@ -190,6 +192,7 @@ def _parts(representatives: DataFrame, part_weight: int) -> DataFrame:
     viable = lookup(members, materialize(cells.where("members > 1")), "cell").where("smallest <= max_partner")
     return viable.selectExpr(
         "* EXCEPT (members, smallest, pivot)",
+        "doc_id = pivot AS is_pivot",
         "explode(IF(doc_id = pivot, sequence(0L, parts - 1), array(pmod(xxhash64(doc_id), parts)))) AS part",
     ).selectExpr("*", "doc_id AS label", "false AS outside", "xxhash64(cell, part) AS tile", "true AS is_query")
 

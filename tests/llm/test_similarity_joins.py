@@ -67,6 +67,25 @@ def test_links_between_the_parts_of_a_crowded_cell_are_found(spark, as_if_huge):
     assert rows_of(join.links()) == [(one, other, len(sets[one] & sets[other])) for one, other in links]
 
 
+def test_a_long_copy_that_is_more_typical_than_the_pivot_keeps_its_link(spark, as_if_huge):
+    passage, other_passage = numbered_words(0, 20), numbered_words(20, 28)
+    texts = {
+        key: f"{passage} {other_passage} {numbered_words(100 * key, 100 * key + 30)}" for key in range(1000, 1100)
+    }
+    # Each group has ids of its own, so each is dealt into parts in another way.
+    for group in range(1, 9):
+        start = 1000 * group
+        core = numbered_words(start, start + 100)
+        # The long copy links only with the bridge, which links with the pivot.
+        long_copy = f"{core} {passage} {numbered_words(start + 100, start + 121)}"
+        bridge, pivot = f"{core} {numbered_words(0, 6)}", f"{core} {other_passage}"
+        crowd = [f"{core} w{start + 200 + number}" for number in range(10)]
+        texts |= enumerate(random.Random(group).sample([long_copy, bridge, pivot, *crowd], 13), 100 * group)
+    expected = brute_force.jaccard_classes(texts, size=1)
+    assert all(root == key - key % 100 for key, (_, root) in expected.items() if key < 1000)
+    assert by_id(JaccardJoin(documents(spark, texts), Similarity(shingle_words=1)).classes()) == expected
+
+
 def test_link_counts_are_those_of_all_pairs(spark, at_any_corpus_size):
     texts = corpus_with_copies(4)
     ends = Counter(key for link in brute_force.jaccard_links(brute_force.shingle_sets(texts, 5)) for key in link)
