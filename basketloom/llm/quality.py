@@ -8,6 +8,7 @@ features, and a bounded number of them, so its memory does not depend on how lon
 Odd input: a text that is null or has no word scores 0 and is rejected. Shortness is no fault: the fewer
 words a text has, the nearer its score stays to that of an average good one. Every row is handled on
 its own, whatever its id. No rows give no rows, and a scorer fitted to nothing rejects only blank texts.
+A long run without white space counts as many words, for the heuristics and the scorer alike.
 """
 
 import math
@@ -22,12 +23,12 @@ from pyspark.sql import functions as F
 from basketloom.folders import materialize
 from basketloom.llm.corpus import ids_and_texts, sample_of_about, valid_text
 from basketloom.llm.label_model import Labeller, LabelModel, fit_label_model, sigmoid
-from basketloom.llm.text_signals import FEATURE_BITS, SIGNALS, TextAnalysis
+from basketloom.llm.text_signals import FEATURE_BITS, PIECE_CHARACTERS, SIGNALS, TextAnalysis
 from basketloom.llm.texts import Texts, cuts, offsets_of, slices
 from basketloom.operators.arrays import list_lengths
 
-# Shares say little about a handful of words, so a text is only condemned if it has enough of them.
-_ENOUGH = "words >= 20"
+# Shares say little about a short text, so one is only condemned if it has enough words or visible characters.
+_ENOUGH = f"(words >= 20 OR characters >= {20 * PIECE_CHARACTERS})"
 
 
 def _at_most(name: str, signal: str, good: float, junk: float) -> Labeller:
@@ -49,7 +50,7 @@ LABELLERS = (
 
 _SLICE_BYTES = 1 << 20
 _FEATURES = 1 << FEATURE_BITS
-# A feature's value is its count over the number of words plus this many.
+# A feature's value is its amount over the number of words plus this many.
 _DAMPING_WORDS = 20
 _ROWS_PER_FIT = 2500
 # A text has `_FEATURES` values at most, so this many leave room for 256 texts of any length.
@@ -70,10 +71,10 @@ def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's signals, and the features that occur in it with their values."""
     for batch in slices(batches, _SLICE_BYTES):
         analysis = TextAnalysis(Texts.of(batch["text"]))
-        owners, features = analysis.features()
-        cells, counts = np.unique(owners * _FEATURES + features, return_counts=True)
+        owners, features, amounts = analysis.features()
+        cells, places = np.unique(owners * _FEATURES + features, return_inverse=True)
         rows, features = np.divmod(cells, _FEATURES)
-        values = counts / (np.bincount(owners)[rows] + _DAMPING_WORDS)
+        values = np.bincount(places, amounts) / (analysis.n_words[rows] + _DAMPING_WORDS)
         offsets = offsets_of(np.bincount(rows, minlength=len(batch)))
         yield pa.record_batch(
             {
@@ -144,9 +145,9 @@ class QualityClassifier:
         bias, weights = self.bias, docs.sparkSession.sparkContext.broadcast(self.weights)
 
         def score_slice(texts: pa.Array) -> np.ndarray:
-            owners, features = TextAnalysis(Texts.of(texts)).features()
-            words = np.bincount(owners, minlength=len(texts))
-            sums = np.bincount(owners, weights.value[features].sum(axis=0), len(texts))
+            analysis = TextAnalysis(Texts.of(texts))
+            owners, features, amounts = analysis.features()
+            words, sums = analysis.n_words, np.bincount(owners, weights.value[features] * amounts, len(texts))
             return np.where(words > 0, sigmoid(bias + sums / (words + _DAMPING_WORDS)), 0.0)
 
         @F.arrow_udf("double")

@@ -4,11 +4,23 @@ import unicodedata
 
 import numpy as np
 
-from basketloom.llm.texts import GOLDEN, Texts, dense_codes, hash_spans, mix, owners_of, seen_before
+from basketloom.llm.texts import (
+    GOLDEN,
+    Texts,
+    Words,
+    dense_codes,
+    hash_spans,
+    mix,
+    offsets_of,
+    owners_of,
+    seen_before,
+    spread_ranges,
+)
 
 FEATURE_BITS = 16
 SIGNALS = (
     "words",
+    "characters",
     "letter_share",
     "capital_share",
     "digit_share",
@@ -21,6 +33,10 @@ SIGNALS = (
     "repeated_line_share",
 )
 
+# A longer run without white space counts as one word for every `PIECE_CHARACTERS`, so it weighs by its length.
+_LONGEST_WORD = 24
+PIECE_CHARACTERS = 8
+
 # The marks of ordinary prose, beside brackets, dashes and quotes.
 _PUNCTUATION = ".,;:?'\"¿¡…、。，？"
 
@@ -45,6 +61,23 @@ def _shapes(texts: Texts) -> Texts:
     return Texts(table[points], offsets)
 
 
+def _cut_long_runs(runs: Words) -> Words:
+    """The same characters, with every run that is too long for a word in pieces."""
+    lengths = runs.ends - runs.starts
+    counts = np.where(lengths > _LONGEST_WORD, -(-lengths // PIECE_CHARACTERS), 1)
+    offsets = offsets_of(counts)
+    starts = np.repeat(runs.starts, counts) + PIECE_CHARACTERS * spread_ranges(np.zeros_like(counts), counts)
+    ends = starts + PIECE_CHARACTERS
+    ends[offsets[1:] - 1] = runs.ends
+    return Words(starts, ends, offsets[runs.offsets])
+
+
+def _in_bytes(words: Words, texts: Texts) -> Words:
+    """Turn spans of characters into spans of bytes."""
+    places = np.flatnonzero(np.append(texts.data & 0xC0 != 0x80, True))
+    return Words(places[words.starts], places[words.ends], words.offsets)
+
+
 def _within_text(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """Hashes that are equal only within one text."""
     return hashes + owners.astype(np.uint64) * GOLDEN
@@ -55,10 +88,10 @@ class TextAnalysis:
 
     def __init__(self, texts: Texts):
         self._texts, self._shapes = texts, _shapes(texts)
-        self._words = self._shapes.words()
+        self._words = _cut_long_runs(self._shapes.words())
         self._owners = owners_of(self._words.offsets)
-        self._n_words = np.diff(self._words.offsets)
-        self._hashes = texts.ascii_lower().word_hashes(texts.words())
+        self.n_words = np.diff(self._words.offsets)
+        self._hashes = texts.ascii_lower().word_hashes(_in_bytes(self._words, texts))
         trigrams = self._hashes + mix(self._previous(self._hashes + mix(self._previous(self._hashes))))
         self._repeats_trigram = seen_before(_within_text(trigrams, self._owners))
 
@@ -69,7 +102,7 @@ class TextAnalysis:
         return shifted[:-1]
 
     def _word_share(self, flags: np.ndarray) -> np.ndarray:
-        return np.bincount(self._owners[flags], minlength=len(self._n_words)) / np.maximum(self._n_words, 1)
+        return np.bincount(self._owners[flags], minlength=len(self.n_words)) / np.maximum(self.n_words, 1)
 
     def _repeated_line_share(self) -> np.ndarray:
         data, offsets = self._texts
@@ -77,7 +110,7 @@ class TextAnalysis:
         starts, lengths = bounds[:-1], np.diff(bounds) - (data[bounds[1:] - 1] == ord("\n"))
         owners = np.searchsorted(offsets, starts, "right") - 1
         repeated = seen_before(_within_text(hash_spans(data, starts, lengths), owners))
-        return np.bincount(owners, lengths * repeated, len(self._n_words)) / np.maximum(np.diff(offsets), 1)
+        return np.bincount(owners, lengths * repeated, len(self.n_words)) / np.maximum(np.diff(offsets), 1)
 
     def signals(self) -> dict[str, np.ndarray]:
         """The `SIGNALS` of each text. Shares of characters leave white space out."""
@@ -85,11 +118,12 @@ class TextAnalysis:
         count = {kind: np.diff(np.searchsorted(np.flatnonzero(shapes == ord(kind)), offsets)) for kind in " A0.#"}
         visible = np.diff(offsets) - count[" "]
         letters = visible - count["0"] - count["."] - count["#"]
-        top_word = np.zeros(len(self._n_words), np.int64)
+        top_word = np.zeros(len(self.n_words), np.int64)
         codes = dense_codes(_within_text(self._hashes, self._owners))
         np.maximum.at(top_word, self._owners, np.bincount(codes)[codes])
         return {
-            "words": self._n_words.astype(float),
+            "words": self.n_words.astype(float),
+            "characters": visible.astype(float),
             "letter_share": letters / np.maximum(visible, 1),
             "capital_share": count["A"] / np.maximum(letters, 1),
             "digit_share": count["0"] / np.maximum(visible, 1),
@@ -97,16 +131,17 @@ class TextAnalysis:
             "letterless_word_share": self._word_share(~np.logical_or.reduceat(shapes >= ord("A"), self._words.starts)),
             "decorated_word_share": self._word_share(shapes[self._words.ends - 1] == ord("#")),
             "repeated_word_share": self._word_share(seen_before(codes)),
-            "top_word_share": top_word / np.maximum(self._n_words, 1),
+            "top_word_share": top_word / np.maximum(self.n_words, 1),
             "repeated_trigram_share": self._word_share(self._repeats_trigram),
             "repeated_line_share": self._repeated_line_share(),
         }
 
-    def features(self) -> tuple[np.ndarray, np.ndarray]:
-        """The text of each word, and one row per kind of feature with the word's bucket.
+    def features(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text, the bucket and the amount, in words, of every occurrence of a feature.
 
-        The kinds are the word, its shape, the outline of it and its predecessor, and whether it
-        ends three words that the text has had before.
+        A word's features are itself, its shape, the outline of it and its predecessor, and whether it
+        ends three words that the text has had before. One more occurs with every capital, and one with
+        every digit or symbol, so that what is learned from one kind of junk carries over to others.
         """
         shapes = self._shapes.data
         outline = shapes[self._words.starts].astype(np.uint64) << 8 | shapes[self._words.ends - 1]
@@ -117,5 +152,10 @@ class TextAnalysis:
             outline << 16 | self._previous(outline),
             self._repeats_trigram.astype(np.uint64),
         )
+        marked = np.flatnonzero((shapes == ord("A")) | (shapes == ord("0")) | (shapes == ord("#")))
+        owners = [self._owners] * len(kinds) + [owners_of(np.searchsorted(marked, self._shapes.offsets))]
+        amounts = np.repeat([1, 1 / PIECE_CHARACTERS], [len(kinds) * len(self._owners), len(marked)])
+        kinds += ((shapes[marked] == ord("A")).astype(np.uint64),)
         salts = mix(np.arange(1, len(kinds) + 1, dtype=np.uint64))
-        return self._owners, (mix(np.stack(kinds) + salts[:, None]) >> 64 - FEATURE_BITS).astype(np.int64)
+        buckets = [mix(kind + salt) >> 64 - FEATURE_BITS for kind, salt in zip(kinds, salts)]
+        return np.concatenate(owners), np.concatenate(buckets).astype(np.int64), amounts

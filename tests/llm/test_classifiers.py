@@ -3,6 +3,7 @@
 import random
 import zlib
 from collections import Counter
+from string import digits
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,10 @@ def nearest(text: str, profiles: dict, size: int, penalty: int) -> tuple:
     return name, pytest.approx(1 - distance / (penalty * len(own)))
 
 
+def run_of(rng: random.Random, alphabet, length: int) -> str:
+    return "".join(rng.choices(alphabet, k=length))
+
+
 def test_profiles_and_distances_are_those_of_plain_python(spark, monkeypatch):
     monkeypatch.setattr(language, "_SLICE_BYTES", 500)
     rng = random.Random(1)
@@ -131,6 +136,28 @@ def test_junk_goes_and_good_rows_stay_unchanged(spark):
     assert classifier.classify(documents(spark, odd_texts())).where("score BETWEEN 0 AND 1").count() == len(odd_texts())
 
 
+def test_long_texts_with_few_spaces_are_judged_by_all_their_characters(spark):
+    rng = random.Random(6)
+    # The junk and the text in a script without spaces are made up for the test.
+    ideographs = [chr(point) for point in range(0x4E00, 0x5000)]
+    good = [prose(rng, words) for words in [1, 4, 19] + [30, 80, 400] * 30]
+    good += ["。".join(run_of(rng, ideographs, rng.randint(15, 40)) for _ in range(200)), "Room 101"]
+    junk = [run_of(rng, alphabet, size) for alphabet in (digits, "#$%&*+=€", "a") for size in (1000, 100_000)]
+    junk += [f"{prose(rng, words)} {run_of(rng, digits, 100_000)}" for words in (10, 100)]
+    junk += [" ".join(run_of(rng, digits, 20) for _ in range(19))]
+    docs = documents(spark, dict(enumerate(good + junk)))
+    found = QualityClassifier.fit(docs).classify(docs)
+    assert rows_of(found.select("doc_id", "kept")) == [(key, key < len(good)) for key in range(len(good + junk))]
+
+
+def test_long_runs_are_rejected_by_a_scorer_that_was_not_fitted_to_them(spark, sample_dir):
+    rng = random.Random(7)
+    # This junk is made up for the test.
+    junk = {key: run_of(rng, alphabet, 100_000) for key, alphabet in enumerate([digits, "#$%&*+=€", "QWERTY"])}
+    found = QualityClassifier.fit(read_documents(spark, sample_dir)).classify(documents(spark, junk))
+    assert rows_of(found.select("doc_id", "kept")) == [(key, False) for key in junk]
+
+
 @pytest.mark.parametrize("size", [0, 1, 40])
 def test_a_clean_corpus_loses_only_blank_texts(spark, size):
     rng = random.Random(3)
