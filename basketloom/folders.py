@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
@@ -117,6 +117,14 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
             _discard_scratch(spark, folder)
 
 
+def distil(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Like `materialize` for the frame that `build` returns, but the tables made on the way to it are removed."""
+    folder = scratch_folder(spark, "table")
+    _temporary_folders.get([]).append(folder)
+    with temporary_tables(spark):
+        return save_table(build(), folder)
+
+
 class RollingTable:
     """Cuts the lineage of a loop's state, keeping only the latest copy in scratch space."""
 
