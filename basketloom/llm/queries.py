@@ -6,7 +6,8 @@ Where plain SQL can state a result, the constant `NAME_SQL` beside the query doe
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketloom.llm import bpe, language
+from basketloom.llm import bpe, language, packing, spelling
+from basketloom.llm.collocations import mine_collocations
 from basketloom.llm.corpus import read_documents, read_embeddings
 from basketloom.llm.embedding_dedup import near_duplicate_vectors
 from basketloom.llm.exact_dedup import find_copies
@@ -22,6 +23,8 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
 SOURCE_WEIGHTS = (5, 2, 1)
+WORD_TOKENIZER_FILE = "word_bpe_49k.json"
+SEQUENCE_TOKENS = 2048
 
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -115,3 +118,52 @@ SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
     sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
 FROM split LEFT JOIN judged USING (doc_id) GROUP BY doc_id
 """
+
+
+def spelling_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every word of five letters and three occurrences, with the far more frequent word that it may be a slip for."""
+    return spelling.group_variants(spelling.letter_runs(read_documents(spark, sf_dir), min_length=5))
+
+
+def collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two to five words that most exceed the count their parts would suggest."""
+    return mine_collocations(read_documents(spark, sf_dir))
+
+
+COLLOCATIONS_SQL = r"""
+WITH texts AS (
+    SELECT coalesce(lang, 'und') AS lang,
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents),
+pieces AS (
+    SELECT lang, regexp_extract_all(unnest(regexp_split_to_array(text, '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM texts),
+totals AS (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang),
+counts AS MATERIALIZED (
+    SELECT lang, phrase, count(*) AS f, string_split(phrase, ' ') AS words
+    FROM (SELECT lang, unnest(list_transform(
+                     range(1, len(words) - size + 2), lambda i: array_to_string(words[i:i + size - 1], ' '))) AS phrase
+          FROM pieces, range(1, 6) AS sizes(size))
+    GROUP BY lang, phrase HAVING count(*) >= 100),
+absorbed AS (
+    SELECT lang, array_to_string(words[i:j], ' ') AS phrase, f
+    FROM counts, range(1, 6) AS firsts(i), range(1, 6) AS lasts(j)
+    WHERE i < j AND j <= len(words) AND j - i + 1 < len(words)),
+scored AS (
+    SELECT c.lang, c.phrase, c.f AS a, head.f AS l, rest.f AS r, n,
+           (1000 * c.f::HUGEINT * n // (head.f::HUGEINT * rest.f))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM counts ANTI JOIN absorbed USING (lang, phrase, f)) c
+    JOIN totals USING (lang)
+    JOIN counts head ON head.lang = c.lang AND head.phrase = array_to_string(c.words[:k], ' ')
+    JOIN counts rest ON rest.lang = c.lang AND rest.phrase = array_to_string(c.words[k + 1:], ' ')
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored QUALIFY rank <= 2000
+"""
+
+
+def best_fit_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 2,048 tokens, with a checksum of its ids."""
+    pieces = packing.cut_documents(read_documents(spark, sf_dir), tokenizer_file(WORD_TOKENIZER_FILE), SEQUENCE_TOKENS)
+    return packing.pack(pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32"), SEQUENCE_TOKENS)

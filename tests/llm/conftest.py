@@ -2,7 +2,18 @@
 
 import pytest
 
-from basketloom.llm import blocks, census, embedding_dedup, jaccard, sparse_suffixes, suffix_dedup, token_counts
+from basketloom.llm import (
+    blocks,
+    census,
+    collocations,
+    embedding_dedup,
+    jaccard,
+    packing,
+    phrase_counts,
+    sparse_suffixes,
+    suffix_dedup,
+    token_counts,
+)
 from tests.limits import lowered_size_limits
 from tests.plan_watch import only_scalable_plans
 
@@ -20,6 +31,11 @@ def as_if_huge(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "MAX_SHINGLES_PER_PART", 700)
     monkeypatch.setattr(embedding_dedup, "VECTORS_PER_PART", 12)
     monkeypatch.setattr(token_counts, "MAX_COMMON", 5)
+    monkeypatch.setattr(phrase_counts, "BLOCK_BYTES", 3000)
+    monkeypatch.setattr(collocations, "MAX_BATCH_PHRASES", 60)
+    monkeypatch.setattr(packing, "PIECES_PER_LANE", 7)
+    monkeypatch.setattr(packing, "MAX_REMEMBERED_WORDS", 20)
+    monkeypatch.setattr(packing, "_SLICE_BYTES", 3000)
     with lowered_size_limits(spark):
         yield
 
