@@ -2,24 +2,31 @@
 
 Queries and targets are tables of (id, features). Results are (id, match_ids, scores), best first,
 with ties going to the lower id. No row is ever made for a query-target pair: tasks multiply blocks
-of vectors and emit only the winners. How the blocks meet depends on the sizes, which are checked:
+of vectors, skip the targets that are too short to win (`norm_index`), and emit only the winners.
+How the blocks meet depends on the sizes, which are checked:
 
 * Few targets are broadcast, and the queries stream past them without a shuffle (`Scorer`).
+* Of more targets, the longest are broadcast. That settles most queries, and the others are sent on
+  only to the bands of length that could still enter their lists.
 * Few queries are broadcast, and every task reports its best targets (`top_for_few`).
 * Otherwise both sides are cut into bounded tiles, whose winners are merged (`top_within_cells`).
 """
 
-from collections.abc import Callable, Iterable, Iterator
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Accumulator
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from basketloom.folders import materialize
-from basketloom.operators.arrays import as_lists, as_matrix, flat_values, gathered, list_lengths, positions_within
+from basketloom.functions.vectors import dot, is_zero
+from basketloom.operators.arrays import gathered
+from basketloom.operators.norm_index import LEAST_LENGTH, Metric, NormIndex
 from basketloom.operators.ranking import top_per_group
 from basketloom.operators.sizing import collect_if_small, fully_partitioned
 from basketloom.operators.skew import lookup
@@ -28,24 +35,11 @@ from basketloom.operators.skew import lookup
 MAX_BROADCAST_VECTORS = 200_000
 TILE_VECTORS = 50_000
 EARTH_RADIUS_KM = 6371.0
-LISTS = "id bigint, match_ids array<bigint>, scores array<double>"
+MATCHES = "match_ids array<bigint>, scores array<double>"
+LISTS = f"id bigint, {MATCHES}"
 
 _FEW_COPIES = 4
-_SCORES_PER_BLOCK = 1 << 18
-_MIN_BLOCK_ROWS = 8
-# Far above the relative error of a matrix product, whichever way the library adds it up.
-_PRODUCT_TOLERANCE = 1e-12
-
-
-class Metric(NamedTuple):
-    """How a query scores a target.
-
-    `embed` maps vectors to ones whose matrix product orders targets correctly, up to its last
-    digits. `exact` scores row against row, and settles the order among the shortlisted targets.
-    """
-
-    embed: Callable[[np.ndarray], np.ndarray]
-    exact: Callable[[np.ndarray, np.ndarray], np.ndarray]
+_BANDS_PER_DOUBLING = 4
 
 
 def _dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -86,66 +80,35 @@ COSINE = Metric(unit_length, _cosine)
 NEARNESS = Metric(_on_sphere, _negated_km)
 
 
-def _shortlist(rough: np.ndarray, slack: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The (rows, columns) of the finite scores that may be among their row's best `k`, in row order."""
-    kth = max(0, rough.shape[1] - k)
-    cutoff = np.maximum(np.partition(rough, kth, axis=1)[:, kth] - slack, np.finfo(float).min)
-    return np.divmod(np.flatnonzero(rough >= cutoff[:, None]), rough.shape[1])
-
-
-def _as_table(queries: pa.Table, lengths: np.ndarray, match_ids: np.ndarray, scores: np.ndarray) -> pa.Table:
-    lists = {"match_ids": as_lists(match_ids, lengths), "scores": as_lists(scores, lengths)}
-    return pa.table({"id": queries["id"], **lists})
-
-
-def _best_targets(queries: pa.Table, targets: pa.Table, k: int, metric: Metric) -> pa.Table:
-    if not targets.num_rows:
-        return _as_table(queries, np.zeros(queries.num_rows), np.empty(0, np.int64), np.empty(0))
-    targets = targets.sort_by("id")
-    target_ids = targets["id"].to_numpy()
-    left, right = as_matrix(queries["features"]), as_matrix(targets["features"])
-    rough_left, rough_right = metric.embed(left), np.ascontiguousarray(metric.embed(right).T)
-    slack = _PRODUCT_TOLERANCE * np.abs(rough_left).sum(axis=1) * np.abs(rough_right).max()
-
-    found = []
-    step = max(_MIN_BLOCK_ROWS, _SCORES_PER_BLOCK // len(right))
-    for block in (slice(start, start + step) for start in range(0, len(left), step)):
-        rough = rough_left[block] @ rough_right
-        # For a zero vector all targets tie, so their order by id is already the answer.
-        rough[~rough_left[block].any(axis=1)] = -np.arange(len(right))
-        if "excluded" in queries.column_names:
-            barred = queries["excluded"][block]
-            barred_rows = np.repeat(np.arange(len(rough)), list_lengths(barred))
-            rough[barred_rows, np.searchsorted(target_ids, flat_values(barred))] = -np.inf
-        row, column = _shortlist(rough, slack[block], k)
-
-        # The sort is stable, so equal scores stay in the order of their ids.
-        score = metric.exact(left[block][row], right[column])
-        shortlisted = np.bincount(row, minlength=len(rough))
-        winners = np.lexsort((-score, row))[positions_within(shortlisted) < k]
-        found.append((np.minimum(shortlisted, k), target_ids[column[winners]], score[winners]))
-    return _as_table(queries, *map(np.concatenate, zip(*found)))
-
-
-def score_tile(queries: pa.Table, targets: pa.Table, k: int, metric: Metric = DOT_PRODUCT) -> pa.Table:
-    """Within a task, the best targets of one block of queries."""
-    if not queries.num_rows:
-        return pa.table({})
-    if "section" not in targets.column_names:
-        return _best_targets(queries, targets, k, metric)
-    lists = []
-    for section in pc.unique(targets["section"]):
-        best = _best_targets(queries, targets.filter(pc.field("section") == section), k, metric)
-        lists.append(best.append_column("section", pa.repeat(section, best.num_rows)))
-    return pa.concat_tables(lists) if lists else pa.table({})
+class _Search:
+    """Within a task, a table of targets made ready for any number of blocks of queries."""
+
+    def __init__(self, targets: pa.Table, metric: Metric, tally: Accumulator | None = None):
+        sections = pc.unique(targets["section"]) if "section" in targets.column_names else [None]
+        parts = (targets if name is None else targets.filter(pc.field("section") == name) for name in sections)
+        self._indexes = [(name, NormIndex(part, metric)) for name, part in zip(sections, parts)]
+        self._tally = tally
+
+    def lists(self, queries: pa.Table, k: int, kept: Sequence[str] = ("id",)) -> pa.Table:
+        """The `kept` columns of every query with its lists. Rows that share an id are scored once."""
+        _, firsts, copies, _ = np.unique_all(queries["id"].to_numpy())
+        distinct, tables = queries.take(firsts), []
+        for section, index in self._indexes:
+            before = index.pairs_scored
+            columns = {name: queries[name] for name in kept}
+            columns |= {name: lists.take(copies) for name, lists in index.search(distinct, k).items()}
+            tables.append(pa.table(columns | ({} if section is None else {"section": pa.repeat(section, len(copies))})))
+            if self._tally:
+                self._tally.add(index.pairs_scored - before)
+        return pa.concat_tables(tables) if tables else pa.table({})
 
 
 def _sections(targets: DataFrame) -> list[str]:
     return ["section"] if "section" in targets.columns else []
 
 
-def _result_schema(targets: DataFrame) -> str:
-    return f"{LISTS}, section string" if _sections(targets) else LISTS
+def _result_schema(targets: DataFrame, lists: str = LISTS) -> str:
+    return f"{lists}, section string" if _sections(targets) else lists
 
 
 def _exclusion_lists(excluded: DataFrame, targets: DataFrame, *keys: str) -> DataFrame:
@@ -169,7 +132,12 @@ def _merged(partial_lists: DataFrame, k: int) -> DataFrame:
 
 
 def top_within_cells(
-    queries: DataFrame, targets: DataFrame, k: int, metric: Metric = DOT_PRODUCT, excluded: DataFrame | None = None
+    queries: DataFrame,
+    targets: DataFrame,
+    k: int,
+    metric: Metric = DOT_PRODUCT,
+    excluded: DataFrame | None = None,
+    tally: Accumulator | None = None,
 ) -> DataFrame:
     """Every query's best targets among those with the same `cell`, for tables of any size.
 
@@ -191,7 +159,7 @@ def top_within_cells(
     queries = fully_partitioned(queries, "id") if shards > _FEW_COPIES else queries
     targets = fully_partitioned(targets, "id") if blocks > _FEW_COPIES else targets
     left = queries.join(grid, "cell").selectExpr(
-        "cell", "id", "features", "pmod(xxhash64(id), blocks) AS block", "explode(sequence(0, shards - 1)) AS shard"
+        *queries.columns, "pmod(xxhash64(id), blocks) AS block", "explode(sequence(0, shards - 1)) AS shard"
     )
     sharded = targets.join(grid, "cell").selectExpr("*", "pmod(xxhash64(id), shards) AS shard")
     right = sharded.selectExpr(
@@ -200,12 +168,11 @@ def top_within_cells(
     if excluded is not None:
         left = left.join(_exclusion_lists(excluded, sharded, "cell", "shard"), ["id", "cell", "shard"], "left")
 
+    def score(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        return _Search(offered, metric, tally).lists(asking, k) if asking else pa.table({})
+
     tile = ["cell", "block", "shard"]
-    lists = (
-        left.groupBy(*tile)
-        .cogroup(right.groupBy(*tile))
-        .applyInArrow(lambda asking, offered: score_tile(asking, offered, k, metric), _result_schema(targets))
-    )
+    lists = left.groupBy(*tile).cogroup(right.groupBy(*tile)).applyInArrow(score, _result_schema(targets))
     return lists if shards == 1 else _merged(lists, k)
 
 
@@ -214,16 +181,62 @@ def in_one_cell(vectors: DataFrame) -> DataFrame:
     return materialize(vectors.withColumn("cell", F.lit(0)))
 
 
+def _length() -> Column:
+    return F.sqrt(dot("features", "features")) + LEAST_LENGTH
+
+
+def _band_of(length: Column) -> Column:
+    return F.floor(_BANDS_PER_DOUBLING * F.log2(length))
+
+
+class _LengthBands:
+    """More targets than may be broadcast, split into a `head` of the longest and a stored rest in bands of length."""
+
+    def __init__(self, targets: DataFrame):
+        banded = materialize(targets.withColumn("cell", _band_of(_length())))
+        # The range of a double bounds the bands to a few thousand.
+        self._bands, sizes = zip(*sorted(banded.groupBy("cell").count().collect(), key=lambda row: -(row.cell or 0)))
+        if None in self._bands:
+            raise ValueError("vectors must hold only finite numbers")
+        # The head also holds the lowest ids, which win where all scores tie.
+        lowest = banded.orderBy("id").limit(MAX_BROADCAST_VECTORS // 100)
+        room = MAX_BROADCAST_VECTORS - MAX_BROADCAST_VECTORS // 100
+        edge, taken = min((band, n) for band, n in zip(self._bands, accumulate(sizes, initial=0)) if n <= room)
+        longest = banded.where(F.col("cell") > edge).union(banded.where(F.col("cell") == edge).limit(room - taken))
+        self.head = materialize(longest.union(lowest).dropDuplicates(["id"]).drop("cell"))
+        self._rest = banded.join(F.broadcast(self.head.select("id")), "id", "left_anti")
+        self._lowest_id = self._rest.agg(F.min("id")).first()[0]
+
+    def complete(self, lists: DataFrame, k: int, excluded: DataFrame | None, tally: Accumulator | None) -> DataFrame:
+        """Turn the queries' (id, features, match_ids, scores) within the head into their lists among all targets."""
+        floor = F.get("scores", k - 1)
+        least_length = F.when(floor > 0, floor / _length() * (1 - 1e-9))
+        cells = F.filter(F.lit(np.array(self._bands)), lambda band: band >= F.coalesce("least_band", band))
+        tied = is_zero("features") & (F.get("match_ids", k - 1) < self._lowest_id)
+        bounded = lists.withColumns({"floor": floor, "least_band": _band_of(least_length)})
+        lists = materialize(bounded.withColumn("cells", F.when(tied, F.array()).otherwise(cells)))
+
+        sent = lists.select("id", "features", "floor", F.explode("cells").alias("cell"))
+        further = top_within_cells(sent, self._rest, k, DOT_PRODUCT, excluded, tally)
+        settled, unsettled = (lists.where(f"size(cells) {test}").select(further.columns) for test in ("= 0", "> 0"))
+        return settled.union(_merged(unsettled.union(further), k))
+
+
 class Scorer:
     """A table of targets, loaded once, that answers any number of query tables.
 
-    If the targets have a text column `section`, each query gets one list per section.
+    If the targets have a text column `section`, each query gets one list per section. A `tally` is told of
+    all pairs that are multiplied. `is_broadcast` tells whether every executor holds all targets.
     """
 
-    def __init__(self, targets: DataFrame, metric: Metric = DOT_PRODUCT):
+    def __init__(self, targets: DataFrame, metric: Metric = DOT_PRODUCT, tally: Accumulator | None = None):
         targets = targets.select("id", "features", *_sections(targets))
         table = collect_if_small(targets, MAX_BROADCAST_VECTORS)
-        self._metric = metric
+        self.is_broadcast = table is not None
+        self._metric, self._tally, self._bands = metric, tally, None
+        if table is None and metric is DOT_PRODUCT and not _sections(targets):
+            self._bands = _LengthBands(targets)
+            targets, table = self._bands.head, self._bands.head.toArrow()
         self._targets = in_one_cell(targets) if table is None else targets
         self._shared = None if table is None else targets.sparkSession.sparkContext.broadcast(table)
 
@@ -232,17 +245,31 @@ class Scorer:
         if k < 1:
             raise ValueError("k must be positive")
         queries = queries.select("id", "features")
-        shared, metric = self._shared, self._metric
-        if shared is None:
-            return top_within_cells(in_one_cell(queries), self._targets, k, metric, excluded)
+        if self._shared is None:
+            return top_within_cells(in_one_cell(queries), self._targets, k, self._metric, excluded, self._tally)
         if excluded is not None:
             queries = queries.join(_exclusion_lists(excluded, self._targets), "id", "left")
+        if self._bands is None:
+            return self._past_shared(queries, k, ["id"])
+        return self._bands.complete(self._past_shared(queries, k, ["id", "features"]), k, excluded, self._tally)
+
+    def annotate(self, rows: DataFrame, k: int) -> DataFrame:
+        """Replace `features` by the lists in rows that may repeat an `id`. This is a plain map, so it suits streams."""
+        if k < 1 or not self.is_broadcast:
+            raise ValueError("k must be positive, and the targets few enough to be broadcast")
+        return self._past_shared(rows, k, rows.drop("features").columns)
+
+    def _past_shared(self, queries: DataFrame, k: int, kept: Sequence[str]) -> DataFrame:
+        shared, metric, tally = self._shared, self._metric, self._tally
 
         def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            search = None
             for batch in batches:
-                yield from score_tile(pa.table(batch), shared.value, k, metric).to_batches()
+                search = search or _Search(shared.value, metric, tally)
+                yield from search.lists(pa.table(batch), k, kept).to_batches()
 
-        return queries.mapInArrow(score, _result_schema(self._targets))
+        lists = f"{StructType([queries.schema[name] for name in kept]).toNullable().toDDL()}, {MATCHES}"
+        return queries.mapInArrow(score, _result_schema(self._targets, lists))
 
     def release(self) -> None:
         """Free the executors' copies of the targets. They are sent again if needed."""
@@ -259,6 +286,6 @@ def top_for_few(queries: DataFrame, targets: DataFrame, k: int, metric: Metric =
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in gathered(batches):
-            yield from score_tile(shared.value, shard, k, metric).to_batches()
+            yield from _Search(shard, metric).lists(shared.value, k).to_batches()
 
     return _merged(targets.mapInArrow(score, _result_schema(targets)), k)

@@ -4,11 +4,16 @@ import math
 import random
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
+from basketloom.folders import materialize
 from basketloom.model import FactorModel
 from basketloom.operators import scoring
+from basketloom.operators.arrays import as_vectors
+from basketloom.operators.norm_index import NormIndex
 from basketloom.operators.recommend import Recommender, merge_candidates, neighbours, ranked_items, with_fallback
 from basketloom.schemas import FACTORS, PAIR
 from tests.comparing import assert_same_rows, rows_of
@@ -62,6 +67,48 @@ def test_exclusions_apply_before_ranking(spark, at_any_size):
     assert rows_of(scoring.ranked_rows(lists)) == brute_force(queries, targets, 5, dot, excluded)
 
 
+def of_all_lengths(seed: int, count: int) -> list[tuple]:
+    """`touchy_vectors`, scaled from nothing over sizes whose squares vanish to enormous, and some reversed."""
+    scales = random.Random(seed).choices([0, 1e-200, 1e-3, 0.5, 0.5, 1, 1, 2, -1, 1e90], k=count)
+    return [(key, [scale * x for x in vector]) for scale, (key, vector) in zip(scales, touchy_vectors(seed, count))]
+
+
+@pytest.mark.parametrize("k", [1, 10, 400, 2000])
+def test_skipping_short_targets_changes_no_list(k):
+    queries, targets = of_all_lengths(4, 60), of_all_lengths(2, 1500)
+    excluded = {key: [match for match, _ in targets[n::3]] * (n % 2) for n, (key, _) in enumerate(queries)}
+    asking, offered = (pa.table(list(map(list, zip(*rows))), ["id", "features"]) for rows in (queries, targets))
+    lists = NormIndex(offered, scoring.DOT_PRODUCT).search(asking.append_column("excluded", [[*excluded.values()]]), k)
+    found = zip(excluded, *(column.to_pylist() for column in lists.values()))
+    ranked = sorted((key, rank, *entry) for key, *listed in found for rank, entry in enumerate(zip(*listed), 1))
+    assert ranked == brute_force(queries, targets, k, dot, {(key, n) for key in excluded for n in excluded[key]})
+
+
+@pytest.mark.parametrize("broadcast", [20, 400])
+def test_bands_beyond_the_broadcast_change_no_list(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(scoring, "MAX_BROADCAST_VECTORS", broadcast)
+    queries, targets = of_all_lengths(4, 60), of_all_lengths(2, 600)
+    excluded = {(key, match) for key, _ in queries[::2] for match, _ in targets[::2]}
+    barred = frame(spark, excluded, "id bigint, match_id bigint")
+    lists = scoring.Scorer(frame(spark, targets, FACTORS)).top(frame(spark, queries, FACTORS), 3, barred)
+    assert rows_of(scoring.ranked_rows(lists)) == brute_force(queries, targets, 3, dot, excluded)
+
+
+@pytest.mark.parametrize("broadcast", [100_000, 300])
+def test_among_mostly_short_items_few_pairs_are_scored(spark, monkeypatch, broadcast):
+    def table(vectors: np.ndarray):
+        rows = pa.table({"id": range(len(vectors)), "features": as_vectors(vectors)})
+        return materialize(spark.createDataFrame(rows))
+
+    monkeypatch.setattr(scoring, "MAX_BROADCAST_VECTORS", broadcast)
+    rng, tally = np.random.default_rng(1), spark.sparkContext.accumulator(0)
+    users = rng.normal(size=(60, 10)) * (np.arange(60) % 3 > 0)[:, None]
+    items = rng.normal(size=(100_000, 10)) * rng.lognormal(0, 0.5, (100_000, 1))
+    lists = rows_of(scoring.Scorer(table(items), tally=tally).top(table(users), 10))
+    assert [ids for _, ids, _ in lists] == [tuple(np.argsort(-items @ user, kind="stable")[:10]) for user in users]
+    assert 0 < tally.value < 0.02 * len(users) * len(items)
+
+
 @pytest.mark.parametrize("vector", [[1.0], [1.0, math.nan], [1.0, None]])
 def test_unsound_vectors_are_refused(spark, model, vector):
     with pytest.raises(PythonException, match="one length and hold only finite"):
