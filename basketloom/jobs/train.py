@@ -3,12 +3,15 @@
 Each returns its vectors as read back from the files, and a rerun replaces those files.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from basketloom.folders import save_table
 from basketloom.jobs.parameters import keep_apart, require
 from basketloom.model import DEFAULT_RANK, RANKING_SETTINGS, FactorModel, ModelSettings
 from basketloom.operators import factorization, least_squares, matrix
@@ -42,6 +45,26 @@ def run_training(
     return FactorModel(read_factors(spark, users_path, settings.rank), read_factors(spark, items_path, settings.rank))
 
 
+def run_rating_training(
+    ratings: DataFrame, *, output_path: str, settings: ModelSettings = ModelSettings()
+) -> FactorModel:
+    """Factorise any table of (customer_id, item_id, rating), and save the model under `users` and `items`.
+
+    Explicit ratings are targets, so those of a repeated pair are averaged. Implicit ones are amounts of evidence,
+    so they are added up. Rows with a null, a rating that is not finite, or a negative amount go to `quarantine`.
+    """
+    require(output_path=output_path)
+    keep_apart(ratings.sparkSession, [ratings], [f"{output_path}/{name}" for name in ("users", "items", "quarantine")])
+    typed = ratings.select(F.col("customer_id").cast("bigint"), F.col("item_id").cast("bigint"), "rating")
+    rating = F.col("rating").cast("double")
+    in_range = (F.abs(rating) < math.inf) & ((rating >= 0) | F.lit(not settings.implicit))
+    sound = F.expr("customer_id IS NOT NULL AND item_id IS NOT NULL") & in_range.eqNullSafe(True)
+    save_table(typed.where(~sound), f"{output_path}/quarantine")
+    pooled = (F.sum if settings.implicit else F.avg)(rating).alias("rating")
+    model = factorization.train(typed.where(sound).groupBy("customer_id", "item_id").agg(pooled), settings)
+    return save_model(model, output_path, settings.rank)
+
+
 def run_refinement(
     pairs: DataFrame, items: DataFrame, *, output_path: str, settings: ModelSettings = ModelSettings()
 ) -> FactorModel:

@@ -25,9 +25,9 @@ class FactorModel(NamedTuple):
 class ModelSettings:
     """What a factor model minimises, and how it is fitted.
 
-    Every pair costs `(1 - u.v)^2 + penalty * (|u|^2 + |v|^2)` and other cells are unknown (Zhou et
-    al., 2008). A constant fits such data, so this model ranks poorly. With `implicit`, a pair's
-    squared error weighs `1 + alpha`, and every other cell costs `(u.v)^2` (Hu, Koren and Volinsky, 2008).
+    A pair with the rating `r` costs `(r - u.v)^2 + penalty * (|u|^2 + |v|^2)` and other cells are unknown (Zhou et
+    al., 2008). Where all ratings are 1 a constant fits, so that model ranks poorly. With `implicit`, a pair's error
+    is `(1 + alpha * r) * (1 - u.v)^2` instead, and every other cell costs `(u.v)^2` (Hu, Koren and Volinsky, 2008).
     """
 
     rank: int = DEFAULT_RANK

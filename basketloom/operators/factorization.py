@@ -4,15 +4,16 @@ MLlib's ALS minimises the same loss, but it keeps all buyers of an item in one t
 32-bit ids, works in single precision and cannot start from saved factors.
 
 The pairs are cut once into *blocks* of whole customers. In an iteration, a block gets the vector of each
-of its items, solves its customers, and sends its share of each item's moments to the *solver* that owns
-the item. Solvers add up the shares, solve, and answer the blocks that wrote. A best seller thus costs
-one row of moments per block, and no pair is ever joined. A customer too large for one block is spread
-over all, and is solved from shares just like an item.
+of its items, solves its customers, and sends its share of each item's moments up a tree of `relays` to the
+*solver* that owns the item. The solver's answer comes back the same way. Mail thus grows in proportion to the
+pairs, no pair is ever joined, and no task hears from all blocks, even about a best seller. A customer too
+large for one block is spread over all, and is solved from shares just like an item.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,175 +25,195 @@ from basketloom import schemas
 from basketloom.folders import RollingTable, materialize
 from basketloom.functions.draws import draw_fraction
 from basketloom.model import FactorModel, ModelSettings
-from basketloom.operators.arrays import as_lists, as_vectors, flat_values, list_lengths
+from basketloom.operators.arrays import as_lists, as_vectors, flat_values
 from basketloom.operators.least_squares import gram_matrix, minimisers, unfolded
+from basketloom.operators.relays import EVERYONE, MAIL, Inbox, Relays, Tree, by_address, to_everyone
 from basketloom.operators.skew import lookup
 
 PAIRS_PER_BLOCK = 250_000
-MOMENT_VALUES_PER_SOLVER = 1 << 22
 
 # Below this many pairs, another block costs more in overhead than it gains in parallel work.
 _LEAST_PAIRS_PER_BLOCK = 30_000
 _ITERATIONS_PER_STORED_STATE = 5
-_SPREADER = np.uint64(0x9E3779B97F4A7C15)
 
-_BLOCK = """address int, customer_ids array<bigint>, spread array<boolean>, sizes array<int>,
-    item_ids array<bigint>, items array<int>, buyers array<int>"""
-# Mail holds the vectors, or the folded moments, of some ids of one side, and its sender's share of a gram matrix.
-_MAIL = "address int, sender int, side string, ids array<bigint>, values array<double>, gram array<double>"
-_VECTORS = f"side string, {schemas.FACTORS}"
+_BLOCK = """address int, customer_ids array<bigint>, spread array<boolean>, sizes array<int>, item_ids array<bigint>,
+    items array<int>, item_ratings array<double>, buyers array<int>, buyer_ratings array<double>"""
 
 
 def _pack_block(pairs: pa.Table) -> pa.Table:
-    """`items` lists each customer's items in turn, and `buyers` each item's customers, by their places in the block."""
+    """`items` lists each customer's items in turn, and `buyers` each item's customers, by their places in the block.
+
+    The ratings that run parallel to each are left out if all are 1.
+    """
     pairs = pairs.sort_by([("customer_id", "ascending"), ("item_id", "ascending")])
     customer_ids, firsts, customers, sizes = np.unique_all(pairs["customer_id"].to_numpy())
     item_ids, items = np.unique_inverse(pairs["item_id"].to_numpy())
+    ratings, by_item = pairs["rating"].to_numpy(), np.argsort(items, kind="stable")
+    rated = len(ratings) * (ratings != 1).any()
     columns = {
         "customer_ids": customer_ids,
         "spread": pairs["spread"].to_numpy()[firsts],
         "sizes": sizes.astype(np.int32),
         "item_ids": item_ids,
         "items": items.astype(np.int32),
-        "buyers": customers[np.argsort(items, kind="stable")].astype(np.int32),
+        "item_ratings": ratings[:rated],
+        "buyers": customers[by_item].astype(np.int32),
+        "buyer_ratings": ratings[by_item[:rated]],
     }
     return pa.table({"address": pairs["address"][:1]} | {name: as_lists(v, [len(v)]) for name, v in columns.items()})
 
 
-def _moments(features: np.ndarray, members: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yield (groups, their moments) for groups whose members, laid end to end, are rows of `features`.
+class _Groups(NamedTuple):
+    """The partners of some customers or items, laid end to end, with their ratings unless those are all 1."""
 
-    Groups of one size are multiplied as one stack.
-    """
-    extended = np.column_stack([features, np.ones(len(features))])
-    starts, by_size = np.cumsum(sizes) - sizes, np.argsort(sizes, kind="stable")
-    for groups in filter(len, np.split(by_size, np.flatnonzero(np.diff(sizes[by_size])) + 1)):
-        stack = extended.take(members[starts[groups, None] + np.arange(sizes[groups[0]])], axis=0)
-        yield groups, stack.transpose(0, 2, 1) @ stack
-
-
-def _folded_moments(features: np.ndarray, members: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    rows, columns = np.triu_indices(features.shape[1] + 1)
-    folded = np.empty((len(sizes), len(rows)))
-    for groups, moments in _moments(features, members, sizes):
-        folded[groups] = moments[:, rows, columns]
-    return folded
-
-
-def _post(
-    sender: int, side: str, ids: np.ndarray, values: np.ndarray, gram: np.ndarray, to: np.ndarray, recipients: int
-) -> pa.Table:
-    """One row of mail for every recipient, as all of them need the gram matrix."""
-    order, counts = np.argsort(to, kind="stable"), np.bincount(to, minlength=recipients)
-    return pa.table(
-        {
-            "address": np.arange(recipients, dtype=np.int32),
-            "sender": np.full(recipients, sender, np.int32),
-            "side": pa.repeat(side, recipients),
-            "ids": as_lists(ids[order], counts),
-            "values": as_lists(values[order].ravel(), counts * values.shape[1]),
-            "gram": as_vectors(np.tile(gram.ravel(), (recipients, 1))),
-        }
-    )
+    sizes: np.ndarray
+    partners: np.ndarray
+    ratings: np.ndarray
+
+    @classmethod
+    def of_customers(cls, block: pa.Table) -> "_Groups":
+        return cls(*(flat_values(block[name]) for name in ("sizes", "items", "item_ratings")))
+
+    @classmethod
+    def of_items(cls, block: pa.Table) -> "_Groups":
+        items, buyers, ratings = (flat_values(block[name]) for name in ("items", "buyers", "buyer_ratings"))
+        return cls(np.bincount(items), buyers, ratings)
+
+    def only(self, chosen: np.ndarray) -> "_Groups":
+        kept = np.repeat(chosen, self.sizes)
+        return _Groups(self.sizes[chosen], self.partners[kept], self.ratings[kept[: len(self.ratings)]])
 
+    def moments(self, features: np.ndarray, settings: ModelSettings) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Yield (groups, their moments). Groups of one size are multiplied as one stack.
 
-def _as_rows(side: str, ids: np.ndarray, features: np.ndarray) -> pa.Table:
-    return pa.table({"side": pa.repeat(side, len(ids)), "id": ids, "features": as_vectors(features)})
+        A rating scales its pair's terms by how much more they weigh in the loss than those of a rating of 1.
+        """
+        extended = np.column_stack([features, np.ones(len(features))])
+        starts, by_size = np.cumsum(self.sizes) - self.sizes, np.argsort(self.sizes, kind="stable")
+        for groups in filter(len, np.split(by_size, np.flatnonzero(np.diff(self.sizes[by_size])) + 1)):
+            pairs = starts[groups, None] + np.arange(self.sizes[groups[0]])
+            weighted = stack = extended.take(self.partners[pairs], axis=0)
+            if len(self.ratings):
+                ratings, alpha = self.ratings[pairs], settings.alpha
+                weighted = stack * (ratings[:, :, None] if settings.implicit else 1)
+                weighted[:, :, -1] = (1 + alpha * ratings) / (1 + alpha) if settings.implicit else ratings
+            moments = stack.transpose(0, 2, 1) @ weighted
+            moments[:, -1, -1] = pairs.shape[1]
+            yield groups, moments
+
+    def folded_moments(self, features: np.ndarray, settings: ModelSettings) -> np.ndarray:
+        rows, columns = np.triu_indices(settings.rank + 1)
+        folded = np.empty((len(self.sizes), len(rows)))
+        for groups, moments in self.moments(features, settings):
+            folded[groups] = moments[:, rows, columns]
+        return folded
+
+
+def _moment_width(settings: ModelSettings) -> int:
+    return math.comb(settings.rank + 2, 2)
 
 
 @dataclass(frozen=True)
 class _Steps:
-    """What blocks and solvers do with their mail."""
+    """What blocks and solvers do with their mail. The total that goes with it is a gram matrix."""
 
     settings: ModelSettings
-    blocks: int
+    trees: dict[str, Tree]
     filled_blocks: int
-    solvers: int
 
-    def _gram(self, mail: pa.Table) -> np.ndarray:
-        return flat_values(mail["gram"]).reshape(-1, self.settings.rank, self.settings.rank).sum(axis=0)
+    def _gram(self, inbox: Inbox) -> np.ndarray:
+        shape, total = (self.settings.rank,) * 2, inbox.total()
+        return np.zeros(shape) if total is None else total.reshape(shape)
+
+    def _if_needed(self, gram: np.ndarray) -> np.ndarray | None:
+        return gram if self.settings.implicit else None
 
     def _vectors(self, mail: pa.Table, side: str) -> tuple[np.ndarray, np.ndarray]:
         """The vectors of one side that a block was sent, in order of their ids, and that side's gram matrix."""
-        mail = mail.filter(pc.equal(mail["side"], side)).sort_by("sender")
-        features = flat_values(mail["values"]).reshape(-1, self.settings.rank)
-        return features[np.argsort(flat_values(mail["ids"]))], self._gram(mail)
+        inbox = Inbox(mail.filter(pc.equal(mail["side"], side)))
+        return inbox.sums(self.settings.rank), self._gram(inbox)
 
-    def _to_solvers(
-        self, block: pa.Table, side: str, ids: np.ndarray, moments: np.ndarray, gram: np.ndarray
-    ) -> pa.Table:
-        owners = (ids.view(np.uint64) * _SPREADER >> 32).view(np.int64) % self.solvers
-        return _post(block["address"][0].as_py(), side, ids, moments, gram, owners, self.solvers)
+    def _send(self, block: pa.Table, side: str, ids: np.ndarray, moments: np.ndarray, gram: np.ndarray) -> pa.Table:
+        return self.trees[side].upward(0, block["address"][0].as_py(), ids, moments, self._if_needed(gram))
 
     def spread_customer_shares(self, block: pa.Table, mail: pa.Table) -> pa.Table:
-        ids, spread, sizes = (flat_values(block[name]) for name in ("customer_ids", "spread", "sizes"))
-        items, gram = self._vectors(mail, "item")
-        moments = _folded_moments(items, flat_values(block["items"])[np.repeat(spread, sizes)], sizes[spread])
-        return self._to_solvers(block, "user", ids[spread], moments, gram / self.filled_blocks)
-
-    def _customers(self, block: pa.Table, mail: pa.Table) -> np.ndarray:
-        items, gram = self._vectors(mail, "item")
-        sizes = flat_values(block["sizes"])
-        users = np.empty((len(sizes), self.settings.rank))
-        for customers, moments in _moments(items, flat_values(block["items"]), sizes):
+        (items, gram), spread = self._vectors(mail, "item"), flat_values(block["spread"])
+        moments = _Groups.of_customers(block).only(spread).folded_moments(items, self.settings)
+        return self._send(block, "user", flat_values(block["customer_ids"])[spread], moments, gram / self.filled_blocks)
+
+    def _customers(self, block: pa.Table, mail: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The vectors of a block's customers, and its share of their side's gram matrix."""
+        (items, gram), groups = self._vectors(mail, "item"), _Groups.of_customers(block)
+        users, spread = np.empty((len(groups.sizes), self.settings.rank)), flat_values(block["spread"])
+        for customers, moments in groups.moments(items, self.settings):
             users[customers] = minimisers(moments, self.settings, gram)
-        users[flat_values(block["spread"])] = self._vectors(mail, "user")[0]
-        return users
+        # Spread customers are in many blocks, so their part of the gram matrix comes from their solvers.
+        users[spread], spread_gram = self._vectors(mail, "user")
+        return users, users[~spread].T @ users[~spread] + spread_gram / self.filled_blocks
 
     def whole_customer_rows(self, block: pa.Table, mail: pa.Table) -> pa.Table:
-        whole = ~flat_values(block["spread"])
-        return _as_rows("user", flat_values(block["customer_ids"])[whole], self._customers(block, mail)[whole])
+        whole, (users, _) = ~flat_values(block["spread"]), self._customers(block, mail)
+        return pa.table({"id": flat_values(block["customer_ids"])[whole], "features": as_vectors(users[whole])})
 
     def item_shares(self, block: pa.Table, mail: pa.Table) -> pa.Table:
-        users = self._customers(block, mail)
-        moments = _folded_moments(users, flat_values(block["buyers"]), np.bincount(flat_values(block["items"])))
-        # Spread customers are in many blocks, so their part of the gram matrix comes from their solvers.
-        whole = users[~flat_values(block["spread"])]
-        gram = whole.T @ whole + self._vectors(mail, "user")[1] / self.filled_blocks
-        return self._to_solvers(block, "item", flat_values(block["item_ids"]), moments, gram)
-
-    def _solve(self, shares: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The solver's ids, their vectors, and the place of each share's id among them."""
-        ids, places = np.unique_inverse(flat_values(shares["ids"]))
-        folded = flat_values(shares["values"]).reshape(-1, math.comb(self.settings.rank + 2, 2))
-        totals, cuts = np.zeros((len(ids), folded.shape[1])), np.cumsum(list_lengths(shares["ids"]))[:-1]
-        for own, moments in zip(np.split(places, cuts), np.split(folded, cuts)):
-            totals[own] += moments
-        return ids, minimisers(unfolded(totals, self.settings.rank), self.settings, self._gram(shares)), places
+        users, gram = self._customers(block, mail)
+        moments = _Groups.of_items(block).folded_moments(users, self.settings)
+        return self._send(block, "item", flat_values(block["item_ids"]), moments, gram)
+
+    def _solve(self, shares: pa.Table) -> tuple[Inbox, np.ndarray]:
+        inbox = Inbox(shares)
+        moments = unfolded(inbox.sums(_moment_width(self.settings)), self.settings.rank)
+        return inbox, minimisers(moments, self.settings, self._gram(inbox))
 
     def solved_rows(self, shares: pa.Table) -> pa.Table:
-        return _as_rows(shares["side"][0].as_py(), *self._solve(shares.sort_by("sender"))[:2])
+        inbox, features = self._solve(shares)
+        return pa.table({"id": inbox.ids, "features": as_vectors(features)})
 
-    def answer_blocks(self, shares: pa.Table) -> pa.Table:
-        shares = shares.sort_by("sender")
-        ids, features, places = self._solve(shares)
-        solver, side = shares["address"][0].as_py(), shares["side"][0].as_py()
-        askers = np.repeat(shares["sender"].to_numpy(), list_lengths(shares["ids"]))
-        return _post(solver, side, ids[places], features[places], features.T @ features, askers, self.blocks)
+    def answers(self, side: str, shares: pa.Table) -> pa.Table:
+        tree, (inbox, features) = self.trees[side], self._solve(shares)
+        gram = self._if_needed(features.T @ features)
+        return tree.downward(tree.top, shares["address"][0].as_py(), inbox, features, gram)
 
 
 class PurchaseMatrix:
-    """Distinct (customer_id, item_id) pairs, blocked once so that several models can be fitted to them."""
+    """Distinct (customer_id, item_id) pairs, blocked once so that several models can be fitted to them.
+
+    A pair's `rating` must be finite, and for an implicit model not negative. Without that column it is 1.
+    """
 
     def __init__(self, pairs: DataFrame):
-        self.pairs = materialize(pairs.select("customer_id", "item_id"))
-        self._spark = spark = pairs.sparkSession
-        degrees = self.pairs.groupBy("customer_id").count()
-        total, largest = (figure or 0 for figure in degrees.selectExpr("sum(count)", "max(count)").first())
-        busy_cores = min(spark.sparkContext.defaultParallelism, total // _LEAST_PAIRS_PER_BLOCK)
+        rating = "double(rating) AS rating" if "rating" in pairs.columns else "1D AS rating"
+        rated = materialize(pairs.selectExpr("customer_id", "item_id", rating))
+        self.pairs = rated.drop("rating")
+        degrees = rated.groupBy("customer_id").count()
+        large = F.col("count") > PAIRS_PER_BLOCK // 2
+        total, n_spread = (figure or 0 for figure in degrees.select(F.sum("count"), F.count_if(large)).first())
+        busy_cores = min(pairs.sparkSession.sparkContext.defaultParallelism, total // _LEAST_PAIRS_PER_BLOCK)
         self._n_blocks = max(1, math.ceil(total / PAIRS_PER_BLOCK), busy_cores)
-        self._any_spread = largest > PAIRS_PER_BLOCK // 2
 
-        flagged = self.pairs.withColumn("spread", F.lit(False))
-        if self._any_spread:
-            large = materialize(degrees.where(f"count > {PAIRS_PER_BLOCK // 2}"))
-            flagged = lookup(self.pairs, large, "customer_id", "left", counts=large).selectExpr(
-                "customer_id", "item_id", "count IS NOT NULL AS spread"
+        flagged = rated.withColumn("spread", F.lit(False))
+        if n_spread:
+            spread = materialize(degrees.where(large))
+            flagged = lookup(rated, spread, "customer_id", "left", counts=spread).selectExpr(
+                *rated.columns, "count IS NOT NULL AS spread"
             )
         address = F.expr(f"int(pmod(xxhash64(customer_id, IF(spread, item_id, 0)), {self._n_blocks}))")
-        placed = flagged.withColumn("address", address).repartitionById(self._n_blocks, "address")
-        self._blocks = materialize(placed.groupBy("address").applyInArrow(_pack_block, _BLOCK))
-        self._filled_blocks, self._shares = self._blocks.selectExpr("count(*)", "sum(size(item_ids))").first()
+        placed = by_address(flagged.withColumn("address", address), self._n_blocks)
+        self._blocks = materialize(placed.applyInArrow(_pack_block, _BLOCK))
+
+        # For each side that is solved from shares: the ids of each block, their number, and how many are distinct.
+        self._shared_ids = {"item": self._blocks.selectExpr("address", "item_ids AS ids")}
+        entries = self._shared_ids["item"].selectExpr("posexplode(ids)")
+        figures = entries.selectExpr("count_if(pos = 0)", "count(*)", "approx_count_distinct(col)").first()
+        self._filled_blocks, self._volumes = figures[0], {"item": figures[1:]}
+        if n_spread:
+            spread_ids = "filter(customer_ids, (id, place) -> spread[place]) AS ids"
+            self._shared_ids["user"] = self._blocks.selectExpr("address", spread_ids)
+            self._volumes["user"] = min(total, n_spread * self._n_blocks), n_spread
+
+    def _at_blocks(self, mail: DataFrame, work: Callable[..., pa.Table], schema: str = MAIL) -> DataFrame:
+        blocks, delivered = (by_address(rows, self._n_blocks) for rows in (self._blocks, mail))
+        return blocks.cogroup(delivered).applyInArrow(lambda b, m: work(b, m) if b else pa.table({}), schema)
 
     def fit(self, settings: ModelSettings, start: DataFrame | None = None) -> FactorModel:
         """Fit a model; every iteration solves the customers and then the items.
@@ -200,37 +221,36 @@ class PurchaseMatrix:
         `start` must hold a vector for every item of the matrix. Without it, the start is drawn from
         the seed and the item ids. Several threads may fit at once.
         """
-        values = (self._shares or 0) * math.comb(settings.rank + 2, 2)
-        steps = _Steps(settings, self._n_blocks, self._filled_blocks, 1 + values // MOMENT_VALUES_PER_SOLVER)
+        width = _moment_width(settings)
+        trees = {side: Tree.sized(self._n_blocks, *volume, width) for side, volume in self._volumes.items()}
+        relays = {side: Relays(tree, self._shared_ids[side]) for side, tree in trees.items()}
+        steps, any_spread = _Steps(settings, trees, self._filled_blocks), "user" in trees
 
-        def at_blocks(mail: DataFrame, work: Callable[..., pa.Table], schema: str = _MAIL) -> DataFrame:
-            sides = [rows.repartitionById(steps.blocks, "address").groupBy("address") for rows in (self._blocks, mail)]
-            return sides[0].cogroup(sides[1]).applyInArrow(lambda b, m: work(b, m) if b else pa.table({}), schema)
+        def at_solvers(side: str, mail: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+            shares = self._at_blocks(mail, steps.item_shares if side == "item" else steps.spread_customer_shares)
+            return relays[side].up(shares, width).applyInArrow(lambda received: work(received), schema)
 
-        def at_solvers(shares: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str = _MAIL) -> DataFrame:
-            solvers = shares.repartitionById(steps.solvers, "address").groupBy("address")
-            return solvers.applyInArrow(lambda received: work(received), schema)
+        def answered(side: str, mail: DataFrame) -> DataFrame:
+            answers = at_solvers(side, mail, lambda shares: steps.answers(side, shares), MAIL)
+            return relays[side].down(answers, settings.rank).withColumn("side", F.lit(side))
 
         def with_spread_customers(mail: DataFrame) -> DataFrame:
-            if not self._any_spread:
-                return mail
-            return mail.union(at_solvers(at_blocks(mail, steps.spread_customer_shares), steps.answer_blocks))
+            return mail.union(answered("user", mail)) if any_spread else mail
 
         mail, stored = self._first_mail(settings, start), RollingTable()
         for iteration in range(1, settings.iterations):
-            mail = at_solvers(at_blocks(with_spread_customers(mail), steps.item_shares), steps.answer_blocks)
+            mail = answered("item", with_spread_customers(mail))
             # Mail that is read twice must be stored, or the plan would double with every iteration.
-            read_twice = self._any_spread or iteration == settings.iterations - 1
+            read_twice = any_spread or iteration == settings.iterations - 1
             if read_twice or iteration % _ITERATIONS_PER_STORED_STATE == 0:
                 mail = stored.advance(mail)
 
         full_mail = with_spread_customers(mail)
-        vectors = at_blocks(full_mail, steps.whole_customer_rows, _VECTORS)
-        vectors = vectors.union(at_solvers(at_blocks(full_mail, steps.item_shares), steps.solved_rows, _VECTORS))
-        if self._any_spread:
-            shares = at_blocks(mail, steps.spread_customer_shares)
-            vectors = vectors.union(at_solvers(shares, steps.solved_rows, _VECTORS))
-        vectors = materialize(vectors)
+        users = self._at_blocks(full_mail, steps.whole_customer_rows, schemas.FACTORS)
+        if any_spread:
+            users = users.union(at_solvers("user", mail, steps.solved_rows, schemas.FACTORS))
+        items = at_solvers("item", full_mail, steps.solved_rows, schemas.FACTORS)
+        vectors = materialize(FactorModel(users, items).stacked())
         return FactorModel(*(vectors.where(F.col("side") == side).drop("side") for side in ("user", "item")))
 
     def _first_mail(self, settings: ModelSettings, start: DataFrame | None) -> DataFrame:
@@ -239,12 +259,12 @@ class PurchaseMatrix:
         def with_vectors(ids: DataFrame) -> DataFrame:
             return _random_vectors(ids, settings) if start is None else ids.join(start, "id")
 
-        gram = gram_matrix(with_vectors(wanted.select("id").distinct()), settings)
-        letters = with_vectors(wanted).selectExpr("address", "array(id) AS ids", "features AS values")
-        grams = self._blocks.select("address", F.lit(np.nan_to_num(gram).ravel()).alias("gram"))
-        mail = letters.unionByName(grams, allowMissingColumns=True)
-        # The alias keeps Spark from confusing this column with the blocks' own.
-        return mail.selectExpr("address AS address", "0 AS sender", "'item' AS side", "ids", "values", "gram")
+        mail = with_vectors(wanted).selectExpr("address", "0 AS sender", "array(id) AS ids", "features AS values")
+        if settings.implicit:
+            gram = np.nan_to_num(gram_matrix(with_vectors(wanted.select("id").distinct()), settings))
+            total = F.lit(EVERYONE), F.lit(0), F.array(), F.lit(gram.ravel())
+            mail = mail.union(wanted.sparkSession.range(1, numPartitions=1).select(*total))
+        return to_everyone(mail, self._n_blocks).withColumn("side", F.lit("item"))
 
 
 def _random_vectors(ids: DataFrame, settings: ModelSettings) -> DataFrame:
@@ -258,7 +278,7 @@ def _random_vectors(ids: DataFrame, settings: ModelSettings) -> DataFrame:
 
 
 def train(pairs: DataFrame, settings: ModelSettings) -> FactorModel:
-    """Fit a model to distinct pairs, each rated 1, from a seeded random start."""
+    """Fit a model to distinct pairs with their `rating`, or 1 without that column, from a seeded random start."""
     return PurchaseMatrix(pairs).fit(settings)
 
 

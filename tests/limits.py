@@ -4,7 +4,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from basketloom.operators import cooccurrence, copurchase, factorization, reconciliation, scoring, skew
+from basketloom.operators import cooccurrence, copurchase, factorization, reconciliation, relays, scoring, skew
 
 
 @contextmanager
@@ -15,7 +15,8 @@ def lowered_size_limits(spark):
         patch.setattr(scoring, "MAX_BROADCAST_VECTORS", 3)
         patch.setattr(scoring, "TILE_VECTORS", 12)
         patch.setattr(factorization, "PAIRS_PER_BLOCK", 40)
-        patch.setattr(factorization, "MOMENT_VALUES_PER_SOLVER", 4000)
+        patch.setattr(relays, "VALUES_PER_NODE", 4000)
+        patch.setattr(relays, "FAN_IN", 2)
         patch.setattr(reconciliation, "TEXTS_PER_TILE", 12)
         patch.setattr(cooccurrence, "MEMBERS_PER_PART", 3)
         patch.setattr(copurchase, "HUB_ITEMS", 12)
