@@ -40,13 +40,6 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(location) or []]
 
 
-def sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
-    """The bytes under each folder that matches a glob pattern."""
-    filesystem, location = _locate(spark, pattern)
-    paths = [status.getPath() for status in filesystem.globStatus(location) or []]
-    return {path.toString(): filesystem.getContentSummary(path).getLength() for path in paths}
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file in place of any earlier one."""
     filesystem, location = _locate(spark, path)

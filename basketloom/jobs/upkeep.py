@@ -7,14 +7,14 @@ input, a stopped run leaves that version readable, and repeating a run changes n
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketloom.folders import matching, materialize, save_table
-from basketloom.operators import matrix, merges, stores
+from basketloom.folders import materialize, save_table, temporary_tables
+from basketloom.operators import matrix, merges
 from basketloom.operators.transactions import purchases
 from basketloom.schemas import RECEIPT, TRANSACTION_KEY
 from basketloom.sources.feed import load_feed
+from basketloom.sources.keyed import KeyedTable
 from basketloom.sources.lines import quarantine
 from basketloom.sources.pairs import parse_pairs, write_pairs
-from basketloom.sources.parted import UpsertTable
 from basketloom.sources.versions import Versions
 
 
@@ -22,45 +22,28 @@ def _feed(lines: DataFrame, output_path: str, brief: bool) -> DataFrame:
     return load_feed(lines, f"{output_path}/quarantine/feed", brief)
 
 
-class _Transactions:
-    """A table in which a transaction's latest rows count, bucketed by key so that a few are quickly found."""
+class ReceiptArchive:
+    """Stored receipts, into which the feed's new, resent and corrected transactions are merged.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, buckets: int):
-        if any(not folder.endswith(f"={buckets}") for folder in matching(spark, f"{path}/buckets=*")):
-            raise ValueError(f"{path} holds a table with another number of buckets")
-        # Rows without a customer match nothing. A key of their own keeps them from all meeting in one task.
-        keys = [*TRANSACTION_KEY, "_stray"]
-        part = f"pmod(xxhash64({', '.join(keys)}), {buckets})"
-        self.table = UpsertTable(spark, f"{path}/buckets={buckets}", f"{schema}, _stray bigint", keys, part)
-
-    def _keyed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_stray", F.expr("IF(customer_id IS NULL, xxhash64(store_id, date_time), 0)"))
-
-    def load(self, rows: DataFrame) -> None:
-        self.table.replace_all(self._keyed(rows), self.table.count())
-
-    def replaced_by(self, changes: DataFrame) -> DataFrame:
-        return self.table.rows_for(self._keyed(changes))
-
-    def merge(self, changes: DataFrame) -> None:
-        self.table.upsert(self._keyed(changes), self.table.count())
+    `origin` tells whether a row is 'kept' from the loaded receipts, has 'updated' some of them, or was 'inserted'.
+    The `table` can look up transactions by key, and should be compacted once its changes are many.
+    """
 
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = path
+        self.table = KeyedTable(spark, path, f"{RECEIPT}, origin string", TRANSACTION_KEY)
 
-def upsert_receipts(receipts: DataFrame, feed_lines: DataFrame, output_path: str, buckets: int = 16) -> DataFrame:
-    """Merge the feed's new, resent and corrected transactions into a stored archive, and return all of it.
+    def load(self, receipts: DataFrame) -> None:
+        """Make these receipts the whole archive."""
+        self.table.load(receipts.withColumn("origin", F.lit("kept")))
 
-    Only the first run reads `receipts`, to lay the archive out. After that a run reads the keys of the buckets
-    that its feed touches, and writes just the feed's rows. `origin` tells whether a row is 'kept' from
-    `receipts`, has 'updated' some of them, or was 'inserted'.
-    """
-    archive = _Transactions(receipts.sparkSession, output_path, f"{RECEIPT}, origin string", buckets)
-    if not archive.table.count():
-        archive.load(receipts.withColumn("origin", F.lit("kept")))
-    feed = _feed(feed_lines, output_path, brief=False)
-    known = archive.replaced_by(feed).where("origin != 'inserted'").selectExpr(*TRANSACTION_KEY, "'updated' AS origin")
-    changes = merges.latest_versions(feed).join(known.distinct(), TRANSACTION_KEY, "left")
-    archive.merge(changes.drop("line_id").fillna("inserted", "origin"))
-    return archive.table.read().drop("_stray")
+    def merge(self, feed_lines: DataFrame) -> DataFrame:
+        """Merge a feed and return the archive. Only pages near the feed's keys are read, and only its rows written."""
+        feed = _feed(feed_lines, self._path, brief=False)
+        known = self.table.rows_for(feed).where("origin != 'inserted'").select(*TRANSACTION_KEY).distinct()
+        changes = merges.latest_versions(feed).join(known.withColumn("origin", F.lit("updated")), known.columns, "left")
+        self.table.upsert(changes.drop("line_id").fillna("inserted", "origin"), self.table.next_batch())
+        return self.table.read()
 
 
 def upsert_shoppers(shoppers: DataFrame, feed_lines: DataFrame, output_path: str) -> DataFrame:
@@ -103,34 +86,57 @@ def merge_new_pairs(pair_lines: DataFrame, catalogue: DataFrame, feed_lines: Dat
 class StoreMonthCounts:
     """Stored transactions per store and calendar month, corrected from the feed instead of recounted.
 
-    An index holds the store and time under which each transaction is counted, so a correction is withdrawn
-    from there without reading the archive. Counts and index are published by one marker.
+    An index holds the store and time under which each transaction is counted, and a correction is withdrawn from
+    there by reading the few pages near its key. New counts only hold once the index has committed their feed.
     """
 
     _PLACEMENT = [*TRANSACTION_KEY, "store_id", "date_time"]
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
-        schema = "customer_id bigint, transaction_id bigint, store_id bigint, date_time double"
-        self._index = _Transactions(spark, path, schema, buckets)
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._builds = spark, Versions(spark, path)
 
     def rebuild(self, receipts: DataFrame) -> DataFrame:
         """Count the whole archive and publish the counts."""
-        counts = save_table(stores.store_month_counts(receipts), self._counts_folder(self._index.table.count()))
-        self._index.load(receipts.select(self._PLACEMENT))
-        return counts
+        with self._builds.publishing() as folder:
+            save_table(merges.placement_counts(receipts), f"{folder}/counts=0")
+            self._index(folder).load(receipts.select(self._PLACEMENT))
+        return self.read()
 
     def apply(self, feed_lines: DataFrame) -> DataFrame:
         """Publish the counts after a feed."""
-        feed = _feed(feed_lines, self._index.table.path, brief=True).select("line_id", *self._PLACEMENT)
-        changes = materialize(merges.latest_versions(feed).drop("line_id"))
-        adjusted = merges.adjust_store_month_counts(self.read(), self._index.replaced_by(changes), changes)
-        counts = save_table(adjusted, self._counts_folder(self._index.table.count()))
-        self._index.merge(changes)
-        return counts
+        index = self._index(self._folder())
+        with temporary_tables(self._spark):
+            feed = _feed(feed_lines, self._builds.path, brief=True).select("line_id", *self._PLACEMENT)
+            changes, batch = materialize(merges.latest_versions(feed).drop("line_id")), index.next_batch()
+            adjusted = merges.adjust_placement_counts(self._counts(), index.rows_for(changes), changes)
+            save_table(adjusted, f"{self._folder()}/counts={batch + 1}")
+            index.upsert(changes, batch)
+        return self.read()
+
+    def compact(self) -> None:
+        """Sort the feeds so far into the index. Until then, every further feed reads their keys."""
+        self._index(self._folder()).compact()
 
     def read(self) -> DataFrame:
-        """The current (store_id, month_start, transaction_count)."""
-        return self._index.table.spark.read.parquet(self._counts_folder(self._index.table.count() - 1))
+        """The current (store_id, month_start, transaction_count) of the transactions with a store and a usable time."""
+        return self._counts().dropna()
+
+    def per_store(self) -> DataFrame:
+        """The current (store_id, transaction_count), whatever the times."""
+        return merges.summed_counts(self._counts().dropna(subset="store_id"), "store_id")
+
+    def per_month(self) -> DataFrame:
+        """The current (month, transaction_count), whatever the stores, from 0 for January and with the years pooled."""
+        dated = self._counts().dropna(subset="month_start")
+        return merges.summed_counts(dated.withColumn("month", F.month("month_start") - 1), "month")
+
+    def _folder(self) -> str:
+        return self._builds.folder(self._builds.latest())
+
+    def _index(self, folder: str) -> KeyedTable:
+        schema = "customer_id bigint, transaction_id bigint, store_id bigint, date_time double"
+        return KeyedTable(self._spark, f"{folder}/index", schema, TRANSACTION_KEY)
 
-    def _counts_folder(self, commit: int) -> str:
-        return f"{self._index.table.path}/counts={commit}"
+    def _counts(self) -> DataFrame:
+        reader = self._spark.read.schema("store_id bigint, month_start date, transaction_count bigint")
+        return reader.parquet(f"{self._folder()}/counts={self._index(self._folder()).next_batch()}")

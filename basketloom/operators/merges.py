@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.operators import stores
+from basketloom.functions import dates
 from basketloom.operators.ranking import latest_per_key
 from basketloom.schemas import TRANSACTION_KEY
 
@@ -39,16 +39,27 @@ def merge_pairs(old: DataFrame, new: DataFrame) -> DataFrame:
     return both.groupBy("customer_id", "item_id").agg(F.expr("every(is_new) AS is_new"))
 
 
-def adjust_store_month_counts(counts: DataFrame, withdrawn: DataFrame, changes: DataFrame) -> DataFrame:
-    """Correct stored counts for changed transactions, without counting the others again.
+def summed_counts(counts: DataFrame, *keys: str) -> DataFrame:
+    """The sum of `transaction_count` for every key where it is above 0."""
+    totals = counts.groupBy(*keys).agg(F.expr("sum(transaction_count) AS transaction_count"))
+    return totals.where("transaction_count > 0")
+
+
+def _movements(receipts: DataFrame, step: int) -> DataFrame:
+    month, count = dates.month_start("date_time").alias("month_start"), F.lit(step).alias("transaction_count")
+    return receipts.select("store_id", month, count)
+
+
+def placement_counts(receipts: DataFrame) -> DataFrame:
+    """Transactions per `store_id` and `month_start`. Those without a store or a usable time count under null."""
+    return summed_counts(_movements(receipts, 1), "store_id", "month_start")
+
+
+def adjust_placement_counts(counts: DataFrame, withdrawn: DataFrame, changes: DataFrame) -> DataFrame:
+    """Correct stored `placement_counts` for changed transactions, without counting the others again.
 
     `changes` holds one new row for each transaction that is added or replaced, and `withdrawn` the
     receipts that they replace. Stores and months that fall to 0 disappear.
     """
-    movements = (
-        counts.select("store_id", "month_start", "transaction_count")
-        .unionByName(stores.store_months(changes).withColumn("transaction_count", F.lit(1)))
-        .unionByName(stores.store_months(withdrawn).withColumn("transaction_count", F.lit(-1)))
-    )
-    totals = movements.groupBy("store_id", "month_start").agg(F.expr("sum(transaction_count) AS transaction_count"))
-    return totals.where("transaction_count > 0")
+    movements = counts.unionByName(_movements(changes, 1)).unionByName(_movements(withdrawn, -1))
+    return summed_counts(movements, "store_id", "month_start")

@@ -5,16 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from basketloom.folders import scratch_folder
 from basketloom.jobs import upkeep
 from basketloom.operators import matrix
-from basketloom.plans.shared_sql import FEED, ITEM_IDS, MONTH_START, PAIRS, USABLE
+from basketloom.plans.shared_sql import FEED, ITEM_IDS, MONTH_START, PAIRS, USABLE, instant_of
 from basketloom.schemas import TRANSACTION_KEY
 from basketloom.sources.tables import Tables
 
 
 def upsert_receipts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The archive after inserting the feed's new transactions and replacing resent or corrected ones."""
-    tables = Tables(spark, sf_dir)
-    merged = upkeep.upsert_receipts(tables["receipts"], tables.feed_lines(), scratch_folder(spark, "receipts"))
-    return merged.select(*TRANSACTION_KEY, "store_id", "date_time", "products", "origin")
+    tables, archive = Tables(spark, sf_dir), upkeep.ReceiptArchive(spark, scratch_folder(spark, "receipts"))
+    archive.load(tables["receipts"])
+    return archive.merge(tables.feed_lines()).select(*TRANSACTION_KEY, "store_id", "date_time", "products", "origin")
 
 
 _MERGED = """merged AS (
@@ -101,3 +101,30 @@ SELECT store_id, {MONTH_START} AS month_start,
 FROM (SELECT store_id, date_time, true AS is_old FROM receipts UNION ALL SELECT store_id, date_time, false FROM merged)
 WHERE store_id IS NOT NULL AND {USABLE} GROUP BY ALL
 """
+
+
+def refresh_store_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The transactions per store once the feed has corrected the stored counts, without a recount."""
+    tables, counts = Tables(spark, sf_dir), upkeep.StoreMonthCounts(spark, scratch_folder(spark, "counts"))
+    counts.rebuild(tables["receipts"])
+    counts.apply(tables.feed_lines())
+    return counts.per_store()
+
+
+REFRESH_STORE_COUNTS_SQL = f"""
+WITH {FEED}, {_MERGED} SELECT store_id, count(*) AS transaction_count FROM merged WHERE store_id IS NOT NULL GROUP BY 1
+"""
+
+
+def refresh_monthly_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The transactions per month of the year once the feed has corrected the stored counts, without a recount."""
+    tables, counts = Tables(spark, sf_dir), upkeep.StoreMonthCounts(spark, scratch_folder(spark, "counts"))
+    counts.rebuild(tables["receipts"])
+    counts.apply(tables.feed_lines())
+    return counts.per_month()
+
+
+REFRESH_MONTHLY_COUNTS_SQL = f"""
+WITH {FEED}, {_MERGED}
+SELECT (month({instant_of()}) - 1)::INT AS month, count(*) AS transaction_count FROM merged WHERE {USABLE} GROUP BY 1
+"""

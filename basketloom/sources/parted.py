@@ -9,12 +9,10 @@ import json
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom import folders
-from basketloom.operators.sizing import fits_broadcast
-from basketloom.operators.skew import lookup
 from basketloom.sources.versions import NumberedFolders
 
 
@@ -23,17 +21,11 @@ def period_of(day: str, days: int) -> str:
     return f"floor(unix_date(date({day})) / {days})"
 
 
-def id_range_of(key: str) -> str:
-    """A part for every million consecutive ids, wrapping round after 256."""
-    return f"pmod(shiftright({key}, 20), 256)"
-
-
 class Layer(NamedTuple):
     """The files that one commit wrote for one part."""
 
     part: int
     commit: int
-    size: int
 
 
 class PartedTable(NumberedFolders):
@@ -69,76 +61,18 @@ class PartedTable(NumberedFolders):
             raise ValueError(f"commit {commit} does not follow the last one under {self.path}")
         folder, placed = self.folder(commit), rows.withColumn("part", F.expr(self._part or "0"))
         (placed.hint("rebalance", "part") if self._part else placed).write.parquet(folder, "overwrite", "part")
-        sizes = folders.sizes(self.spark, f"{folder}/part=*")
-        added = [Layer(int(path.rpartition("=")[2]), commit, size) for path, size in sizes.items()]
+        paths = folders.matching(self.spark, f"{folder}/part=*")
+        added = [Layer(int(path.rpartition("=")[2]), commit) for path in paths]
         replaced = set(replacing)
         kept = [layer for layer in self.layers() if layer not in replaced]
         folders.write_text(self.spark, f"{folder}/_MANIFEST", json.dumps(kept + added))
         self._commit(commit)
 
+    def merge(self, rows: DataFrame, changed_keys: DataFrame, commit: int) -> None:
+        """Rewrite the parts that a stored table of keys falls in, with `rows` in place of all that have those keys."""
+        layers = self.layers(self.parts_of(changed_keys))
+        others = self._rows_of(layers).join(changed_keys, changed_keys.columns, "left_anti")
+        self.write(others.unionByName(rows), commit, layers)
+
     def _rows_of(self, layers: Sequence[Layer]) -> DataFrame:
         return self._scan([f"{self.folder(layer.commit)}/part={layer.part}" for layer in layers], self._schema)
-
-
-class UpsertTable(PartedTable):
-    """A table in which a key's rows are those with its highest `version` or, without one, of its latest commit.
-
-    The part must follow from the key. A commit writes only its own rows, and folds a layer into them once
-    the newer ones of its part are `fold_ratio` times its size, so a row is rewritten a logarithmic number of times.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        part: str | None = None,
-        version: str = "_commit",
-        fold_ratio: float = 3,
-    ):
-        super().__init__(spark, path, f"{schema}, _commit bigint", part)
-        self._keys = list(keys)
-        self._version = version
-        self._fold_ratio = fold_ratio
-
-    def upsert(self, rows: DataFrame, commit: int) -> None:
-        """Insert or replace rows. Those of one key must have one version."""
-        rows, outgrown, newer = self._stamped(rows, commit), {}, {}
-        for layer in reversed(layers := self.layers()):
-            if layer.size * self._fold_ratio <= newer.get(layer.part, 0):
-                outgrown[layer.part] = layer.commit
-            newer[layer.part] = newer.get(layer.part, 0) + layer.size
-        folded = [layer for layer in layers if layer.commit >= outgrown.get(layer.part, commit + 1)]
-        self.write(self._newest(rows.unionByName(self._rows_of(folded))) if folded else rows, commit, folded)
-
-    def replace_all(self, rows: DataFrame, commit: int) -> None:
-        """Make these rows the whole table."""
-        self.write(self._stamped(rows, commit), commit, self.layers())
-
-    def read(self, parts: Iterable[int] | None = None) -> DataFrame:
-        """The current rows. Parts of one layer are not shuffled, nor is a large oldest layer under a few changes."""
-        layers = self.layers(parts)
-        oldest = {layer.part: layer for layer in reversed(layers)}
-        newer = [layer for layer in layers if layer != oldest[layer.part]]
-        covered = [oldest.pop(part) for part in {layer.part for layer in newer}]
-        settled, base, changes = self._rows_of(list(oldest.values())), self._rows_of(covered), self._rows_of(newer)
-        key = F.xxhash64(*self._keys)
-        changed = changes.select(key.alias("_changed"))
-        if 4 * sum(layer.size for layer in newer) < sum(layer.size for layer in covered) and fits_broadcast(changed):
-            settled = settled.union(base.join(F.broadcast(changed), key == F.col("_changed"), "left_anti"))
-            base = base.join(F.broadcast(changed), key == F.col("_changed"), "left_semi")
-        return settled.union(self._newest(base.union(changes))).drop("_commit")
-
-    def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys in a stored table, which may not be null. Only their parts are read."""
-        keys = wanted.select(self._keys).distinct()
-        stored = self._rows_of(self.layers(self.parts_of(wanted)))
-        return self._newest(lookup(stored, keys, self._keys, "left_semi")).drop("_commit")
-
-    def _stamped(self, rows: DataFrame, commit: int) -> DataFrame:
-        return rows.withColumn("_commit", F.lit(commit).cast("bigint"))
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        age = F.rank().over(Window.partitionBy(self._keys).orderBy(F.desc(self._version), F.desc("_commit")))
-        return rows.withColumn("_age", age).where("_age = 1").drop("_age")

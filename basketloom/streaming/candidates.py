@@ -1,11 +1,4 @@
-"""Gathering the lists that several upstream scorers, the *shards*, emit for each request.
-
-Input rows are (request_id, shard, emitted_at, item_ids, scores). A shard may repeat its list.
-
-Neighbouring request ids are in flight together, so a block of them shares one row of state and one call
-of array code. Once all its shards are in, a request is *closed*: its lists are released, and one bit
-remains so that lists which come again are ignored.
-"""
+"""Merging the lists of several upstream scorers, however late they arrive. `expiry` trades that for bounded state."""
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
@@ -17,67 +10,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from basketloom.functions.ranked_lists import best_entries, entries_of
-from basketloom.operators.arrays import positions_within
 from basketloom.operators.recommend import DEFAULT_K
-from basketloom.sources.parted import UpsertTable, id_range_of
+from basketloom.sources.keyed import KeyedTable
 from basketloom.sources.versions import BatchLog
-from basketloom.streaming.base import StreamJob, thin_repeats
-
-DEFAULT_SHARDS = 4
-
-_BLOCK_BITS = 12
-_SLOTS = 1 << _BLOCK_BITS
-_MICROSECOND, _EPOCH = "INTERVAL '0.000001' SECOND", "TIMESTAMP_NTZ '1970-01-01'"
-_NO_TIME = 1 << 62
-
-# A slot is a request's place in its block, and a time is in microseconds.
-_LIST = np.dtype([("slot", "i8"), ("shard", "i8"), ("time", "i8")])
-_ENTRY = np.dtype([("slot", "i8"), ("time", "i8"), ("cost", "f8"), ("item_id", "i8")])
-_STATE = "closed binary, lists binary, entries binary"
+from basketloom.streaming.base import StreamJob
+from basketloom.streaming.request_blocks import (
+    BLOCK_BITS,
+    DEFAULT_SHARDS,
+    NO_TIME,
+    SLOTS,
+    STATE,
+    RequestBlock,
+    arrivals_of,
+    clock_time,
+)
 
 _RANKED = "request_id bigint, rank int, item_id bigint, score double"
 _OPENED = "request_id bigint, opened bigint, shards_on_time int, item_ids array<bigint>"
 _TIMED = "request_id bigint, opened_at timestamp_ntz, shards_on_time int, timed_out boolean, item_ids array<bigint>"
 
 
-class RequestBlock:
-    """The state of a block: which requests are `closed`, and the `lists` and `entries` of the open ones."""
-
-    def __init__(self, closed: bytes = bytes(_SLOTS // 8), lists: bytes = b"", entries: bytes = b""):
-        self.closed = np.unpackbits(np.frombuffer(closed, np.uint8)).view(bool)
-        self.lists, self.entries = np.frombuffer(lists, _LIST), np.frombuffer(entries, _ENTRY)
-
-    def add(self, arrivals: pd.DataFrame) -> np.ndarray:
-        """Take in the lists that have not been seen before, and return their slots."""
-        lists = np.concatenate([self.lists, np.rec.fromarrays([arrivals[name] for name in _LIST.names], _LIST)])
-        first = np.unique(lists["slot"] << 32 | lists["shard"], return_index=True)[1]
-        first = first[~self.closed[lists["slot"][first]]]
-        fresh = first[first >= len(self.lists)]
-        costs, items = (arrivals[name].to_numpy()[fresh - len(self.lists)] for name in ("cost", "item_id"))
-        owners = np.repeat(lists[fresh], arrivals["length"].to_numpy()[fresh - len(self.lists)])
-        if len(owners):
-            columns = owners["slot"], owners["time"], np.concatenate(costs), np.concatenate(items)
-            self.entries = np.concatenate([self.entries, np.rec.fromarrays(columns, _ENTRY)])
-        self.lists = lists[first]
-        return lists["slot"][fresh]
-
-    def best(self, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each request's `k` best entries, in order of slot and rank, and their ranks from 1."""
-        ranked = self.entries[np.lexsort([self.entries[name] for name in ("item_id", "cost", "slot")])]
-        ranks = positions_within(np.bincount(ranked["slot"])) + 1
-        return ranked[ranks <= k], ranks[ranks <= k]
-
-    def close_complete(self, shards: int) -> None:
-        """Close the requests that have all their lists, and release those."""
-        self.closed |= np.bincount(self.lists["slot"], minlength=_SLOTS) == shards
-        self.lists, self.entries = (rows[~self.closed[rows["slot"]]] for rows in (self.lists, self.entries))
-
-    def packed(self) -> tuple[bytes, bytes, bytes]:
-        """The arguments that restore this state."""
-        return np.packbits(self.closed).tobytes(), self.lists.tobytes(), self.entries.tobytes()
-
-
 def _merge_complete(
     shards: int, k: int, key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
@@ -86,11 +38,11 @@ def _merge_complete(
         block.add(frame)
     best, ranks = block.best(k)
     block.entries = best
-    block.close_complete(shards)
+    block.close(block.heard() == shards)
     state.update(block.packed())
     done = block.closed[best["slot"]]
     if done.any():
-        ids, best = (key[0] << _BLOCK_BITS) + best["slot"][done], best[done]
+        ids, best = (key[0] << BLOCK_BITS) + best["slot"][done], best[done]
         yield pd.DataFrame({"request_id": ids, "rank": ranks[done], "item_id": best["item_id"], "score": -best["cost"]})
 
 
@@ -99,20 +51,19 @@ def _merge_on_time(
 ) -> Iterator[pd.DataFrame]:
     block = RequestBlock(*state.getOption or ())
     slots = np.unique(np.concatenate([block.add(frame) for frame in arrivals]))
-    opened = np.full(_SLOTS, _NO_TIME)
-    np.minimum.at(opened, block.lists["slot"], block.lists["time"])
-    deadline = np.minimum(opened + patience, _NO_TIME - 1)
+    opened = block.opened()
+    deadline = np.minimum(opened + patience, NO_TIME - 1)
     # A deadline can only move earlier, so a late entry is never needed again.
     block.entries = block.entries[block.entries["time"] <= deadline[block.entries["slot"]]]
-    on_time = np.bincount(block.lists["slot"][block.lists["time"] <= deadline[block.lists["slot"]]], minlength=_SLOTS)
+    on_time = np.bincount(block.lists["slot"][block.lists["time"] <= deadline[block.lists["slot"]]], minlength=SLOTS)
     best, _ = block.best(k)
-    block.close_complete(shards)
+    block.close(block.heard() == shards)
     state.update(block.packed())
     if len(slots := slots[on_time[slots] > 0]):
         best = best[np.isin(best["slot"], slots)]
         yield pd.DataFrame(
             {
-                "request_id": (key[0] << _BLOCK_BITS) + slots,
+                "request_id": (key[0] << BLOCK_BITS) + slots,
                 "opened": opened[slots],
                 "shards_on_time": on_time[slots],
                 "item_ids": np.split(best["item_id"].copy(), np.searchsorted(best["slot"], slots[1:])),
@@ -121,20 +72,8 @@ def _merge_on_time(
 
 
 def _gathered(lists: DataFrame, shards: int, k: int, merge: Callable, schema: str, mode: str) -> DataFrame:
-    if shards < 1 or k < 1:
-        raise ValueError("shards and k must be positive")
-    sound = lists.where(f"shard BETWEEN 0 AND {shards - 1}")
-    arrivals = sound.withColumn("entries", best_entries(entries_of("item_ids", "scores"), k)).selectExpr(
-        f"shiftright(request_id, {_BLOCK_BITS}) AS block",
-        f"request_id & {_SLOTS - 1} AS slot",
-        "shard",
-        f"coalesce((emitted_at - {_EPOCH}) DIV {_MICROSECOND}, {_NO_TIME}) AS time",
-        "size(entries) AS length",
-        "entries.cost",
-        "entries.item_id",
-    )
-    blocks = thin_repeats(arrivals, ["block", "slot", "shard"]).groupBy("block")
-    return blocks.applyInPandasWithState(merge, schema, _STATE, mode, GroupStateTimeout.NoTimeout)
+    blocks = arrivals_of(lists, shards, k).groupBy("block")
+    return blocks.applyInPandasWithState(merge, schema, STATE, mode, GroupStateTimeout.NoTimeout)
 
 
 class CandidateMerger(StreamJob):
@@ -160,8 +99,9 @@ class DeadlineMerger(StreamJob):
     """
 
     @property
-    def _answers(self) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.folder}/answers", _TIMED, ["request_id"], id_range_of("request_id"))
+    def table(self) -> KeyedTable:
+        """The stored answers."""
+        return KeyedTable(self.spark, f"{self.folder}/answers", _TIMED, ["request_id"])
 
     def start(
         self, lists: DataFrame, seconds: float = 5, shards: int = DEFAULT_SHARDS, k: int = DEFAULT_K
@@ -170,12 +110,12 @@ class DeadlineMerger(StreamJob):
         merge = partial(_merge_on_time, shards, k, round(seconds * 1e6))
         answers = _gathered(lists, shards, k, merge, _OPENED, "update").select(
             "request_id",
-            F.expr(f"{_EPOCH} + {_MICROSECOND} * opened AS opened_at"),
+            clock_time("opened").alias("opened_at"),
             "shards_on_time",
             F.expr(f"shards_on_time < {shards} AS timed_out"),
             "item_ids",
         )
-        return self._launch(answers, "update", self._answers.upsert)
+        return self._launch(answers, "update", self.table.upsert)
 
     def result(self) -> DataFrame:
-        return self._answers.read()
+        return self.table.read()

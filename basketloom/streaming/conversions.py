@@ -18,8 +18,9 @@ from basketloom.operators.recommend import Recommender
 from basketloom.operators.skew import lookup
 from basketloom.operators.transactions import purchases
 from basketloom.sources.feed import parse_transactions
+from basketloom.sources.keyed import KeyedTable
 from basketloom.sources.lines import accepted
-from basketloom.sources.parted import PartedTable, UpsertTable, id_range_of, period_of
+from basketloom.sources.parted import PartedTable, period_of
 from basketloom.sources.requests import parse_requests
 from basketloom.streaming.base import StreamJob
 
@@ -53,8 +54,9 @@ class Conversions(StreamJob):
         return PartedTable(self.spark, f"{self.folder}/events", _EVENT, period_of("at", _DAYS_PER_PART))
 
     @property
-    def _outcomes(self) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.folder}/outcomes", _OUTCOME, ["request_id"], id_range_of("request_id"))
+    def table(self) -> KeyedTable:
+        """The stored outcomes."""
+        return KeyedTable(self.spark, f"{self.folder}/outcomes", _OUTCOME, ["request_id"])
 
     def start(
         self,
@@ -70,7 +72,7 @@ class Conversions(StreamJob):
             added = materialize(_recommended(materialize(batch_events), recommender))
             self._events.write(added, batch)
             nearby = materialize(self._events_around(added, hours))
-            self._outcomes.upsert(attribution.conversions(nearby, hours), batch)
+            self.table.upsert(attribution.conversions(nearby, hours), batch)
 
         return self._launch(_both_streams(request_lines, feed_lines, catalogue), "append", store)
 
@@ -88,4 +90,4 @@ class Conversions(StreamJob):
         return nearby.where("undecided OR request_id IS NULL").drop("day", "undecided")
 
     def result(self) -> DataFrame:
-        return self._outcomes.read()
+        return self.table.read()

@@ -8,11 +8,10 @@ from basketloom import schemas
 from basketloom.folders import materialize
 from basketloom.model import ModelSettings
 from basketloom.operators import least_squares, matrix
-from basketloom.operators.ranking import latest_per_key
 from basketloom.operators.transactions import purchases
 from basketloom.sources.feed import parse_feed, parse_transactions, without_sound_text
+from basketloom.sources.keyed import KeyedTable
 from basketloom.sources.lines import accepted, rejected
-from basketloom.sources.parted import UpsertTable
 from basketloom.sources.versions import BatchLog
 from basketloom.streaming.base import StreamJob, first_sightings
 
@@ -23,9 +22,10 @@ class TransactionIngest(StreamJob):
     """Keeps a table of receipts that holds the well-formed line with the highest `line_id` of each."""
 
     @property
-    def _receipts(self) -> UpsertTable:
+    def table(self) -> KeyedTable:
+        """The stored receipts."""
         schema = f"line_id bigint, {schemas.RECEIPT}"
-        return UpsertTable(self.spark, f"{self.folder}/receipts", schema, schemas.TRANSACTION_KEY, version="line_id")
+        return KeyedTable(self.spark, f"{self.folder}/receipts", schema, schemas.TRANSACTION_KEY, version="line_id")
 
     @property
     def quarantine(self) -> BatchLog:
@@ -37,13 +37,13 @@ class TransactionIngest(StreamJob):
 
         def store(batch_lines: DataFrame, batch: int) -> None:
             parsed = materialize(batch_lines)
-            self._receipts.upsert(latest_per_key(accepted(parsed), schemas.TRANSACTION_KEY, ["line_id"]), batch)
+            self.table.upsert(accepted(parsed), batch)
             self.quarantine.append(rejected(parsed), batch)
 
         return self._launch(without_sound_text(parse_feed(lines)), "append", store)
 
     def result(self) -> DataFrame:
-        return self._receipts.read()
+        return self.table.read()
 
 
 class NewPairs(StreamJob):
@@ -87,8 +87,9 @@ class UserVectorUpdates(StreamJob):
     """
 
     @property
-    def _vectors(self) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.folder}/vectors", f"{schemas.FACTORS}, partners bigint", ["id"])
+    def table(self) -> KeyedTable:
+        """The stored vectors."""
+        return KeyedTable(self.spark, f"{self.folder}/vectors", f"{schemas.FACTORS}, partners bigint", ["id"])
 
     def start(
         self, lines: DataFrame, catalogue: DataFrame, items: DataFrame, settings: ModelSettings = ModelSettings()
@@ -98,7 +99,7 @@ class UserVectorUpdates(StreamJob):
 
         def store(changed: DataFrame, batch: int) -> None:
             pairs = materialize(changed.selectExpr("customer_id", "explode(item_ids) AS item_id"))
-            self._vectors.upsert(least_squares.solve_side(pairs, "customer_id", items, settings), batch)
+            self.table.upsert(least_squares.solve_side(pairs, "customer_id", items, settings), batch)
 
         entries = purchases(parse_transactions(lines, brief=True), "customer_id")
         bought = entries.join(materialize(matrix.catalogue_dictionary(catalogue)), "product")
@@ -106,4 +107,4 @@ class UserVectorUpdates(StreamJob):
         return self._launch(owned, "update", store)
 
     def result(self) -> DataFrame:
-        return self._vectors.read()
+        return self.table.read()

@@ -12,7 +12,8 @@ from basketloom.functions import dates
 from basketloom.operators.ranking import top_per_group
 from basketloom.operators.transactions import purchases
 from basketloom.sources.feed import parse_transactions
-from basketloom.sources.parted import PartedTable, UpsertTable, period_of
+from basketloom.sources.keyed import KeyedTable
+from basketloom.sources.parted import PartedTable, period_of
 from basketloom.sources.versions import BatchLog
 from basketloom.streaming.base import StreamJob
 
@@ -25,9 +26,10 @@ class StoreLeaderboard(StreamJob):
     """Keeps the transactions per store and calendar month, and marks each month's busiest stores."""
 
     @property
-    def _counts(self) -> UpsertTable:
+    def table(self) -> KeyedTable:
+        """The stored counts."""
         schema = "month_start date, store_id bigint, store_name string, transaction_count bigint"
-        return UpsertTable(self.spark, f"{self.folder}/counts", schema, ["month_start", "store_id"])
+        return KeyedTable(self.spark, f"{self.folder}/counts", schema, ["month_start", "store_id"])
 
     def start(self, lines: DataFrame) -> StreamingQuery:
         """Count feed lines; a batch stores only the counts that it changed."""
@@ -36,11 +38,11 @@ class StoreLeaderboard(StreamJob):
             .groupBy(dates.month_start("date_time").alias("month_start"), "store_id")
             .agg(F.expr("min(store_name) AS store_name"), F.expr("count(*) AS transaction_count"))
         )
-        return self._launch(counts, "update", self._counts.upsert)
+        return self._launch(counts, "update", self.table.upsert)
 
     def result(self) -> DataFrame:
         is_best = "transaction_count = max(transaction_count) OVER (PARTITION BY month_start) AS is_best"
-        return self._counts.read().selectExpr("*", is_best)
+        return self.table.read().selectExpr("*", is_best)
 
 
 class TrendingProducts(StreamJob):
@@ -51,9 +53,9 @@ class TrendingProducts(StreamJob):
     """
 
     @property
-    def _daily_units(self) -> UpsertTable:
-        schema, part = "day date, product string, units bigint", period_of("day", _DAYS_PER_PART)
-        return UpsertTable(self.spark, f"{self.folder}/units", schema, ["day", "product"], part)
+    def _daily_units(self) -> PartedTable:
+        schema = "day date, product string, units bigint"
+        return PartedTable(self.spark, f"{self.folder}/units", schema, period_of("day", _DAYS_PER_PART))
 
     @property
     def _rankings(self) -> PartedTable:
@@ -65,7 +67,7 @@ class TrendingProducts(StreamJob):
 
         def store(changed: DataFrame, batch: int) -> None:
             changed = materialize(changed)
-            self._daily_units.upsert(changed, batch)
+            self._daily_units.merge(changed, changed.select("day", "product"), batch)
             self._rank_again(changed.select("day").distinct(), days, k, batch)
 
         entries = purchases(parse_transactions(lines, brief=True), dates.utc_day("date_time").alias("day"))
@@ -80,9 +82,7 @@ class TrendingProducts(StreamJob):
         units = self._daily_units.read(self._daily_units.parts_of(covered)).join(F.broadcast(covered), "day")
         totals = units.groupBy("window_start", "product").agg(F.expr("sum(units) AS units"))
         best = top_per_group(totals, ["window_start"], [F.desc("units"), "product"], k)
-        parts = self._rankings.parts_of(windows)
-        others = self._rankings.read(parts).join(F.broadcast(windows), "window_start", "left_anti")
-        self._rankings.write(others.unionByName(best), batch, replacing=self._rankings.layers(parts))
+        self._rankings.merge(best, windows, batch)
 
     def result(self, since: date | None = None) -> DataFrame:
         """The rankings of all windows, or of those that start at `since` or later."""

@@ -5,24 +5,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketloom.folders import materialize
+from basketloom.sources.keyed import KeyedTable
 from basketloom.sources.lines import accepted
-from basketloom.sources.parted import UpsertTable, period_of
+from basketloom.sources.parted import PartedTable, period_of
 from basketloom.sources.requests import parse_requests
 from basketloom.streaming.base import StreamJob
 
 SESSION_GAP = "30 minutes"
 
-_DAYS_PER_PART = 7
+_DAYS_PER_PART = 2
 
 
 class RequestRates(StreamJob):
     """Counts requests, bad lines, unknown users and distinct servable users per time window."""
 
     @property
-    def _callers(self) -> UpsertTable:
+    def table(self) -> KeyedTable:
+        """The stored requests per window and user."""
         schema = "window_start timestamp_ntz, user_id bigint, requests bigint, known boolean"
-        part = period_of("window_start", _DAYS_PER_PART)
-        return UpsertTable(self.spark, f"{self.folder}/callers", schema, ["window_start", "user_id"], part)
+        return KeyedTable(self.spark, f"{self.folder}/callers", schema, ["window_start", "user_id"])
 
     def start(self, lines: DataFrame, users: DataFrame, width: str = "5 minutes") -> StreamingQuery:
         """Count per window and user, which keeps distinct users exact. `users` has one row per known `id`."""
@@ -31,7 +32,7 @@ class RequestRates(StreamJob):
         def store(changed: DataFrame, batch: int) -> None:
             callers = materialize(changed)
             found = known.join(callers, "user_id", "left_semi")
-            self._callers.upsert(callers.join(found, "user_id", "left"), batch)
+            self.table.upsert(callers.join(found, "user_id", "left"), batch)
 
         counts = parse_requests(lines).groupBy(F.window("sent_at", width), "user_id").count()
         per_caller = counts.selectExpr("window.start AS window_start", "user_id", "count AS requests")
@@ -39,7 +40,7 @@ class RequestRates(StreamJob):
 
     def result(self) -> DataFrame:
         return (
-            self._callers.read()
+            self.table.read()
             .groupBy("window_start")
             .agg(
                 F.expr("sum(requests) AS requests"),
@@ -77,20 +78,22 @@ class RequestSessions(StreamJob):
     """
 
     @property
-    def _days(self) -> UpsertTable:
+    def _days(self) -> PartedTable:
         session = "struct<started_at: timestamp_ntz, ended_at: timestamp_ntz, requests: bigint>"
         schema, part = f"user_id bigint, day date, sessions array<{session}>", period_of("day", _DAYS_PER_PART)
-        return UpsertTable(self.spark, f"{self.folder}/sessions", schema, ["user_id", "day"], part)
+        return PartedTable(self.spark, f"{self.folder}/sessions", schema, part)
 
     def start(self, lines: DataFrame) -> StreamingQuery:
         """Follow the well-formed request lines. The job holds no state outside its table."""
 
         def store(requests: DataFrame, batch: int) -> None:
             slots = materialize(_spans(requests, "user_id", "day", F.window("started_at", SESSION_GAP)).drop("window"))
-            earlier = self._days.rows_for(slots).selectExpr("user_id", "day", "inline(sessions)")
+            keys = slots.select("user_id", "day")
+            stored = self._days.read(self._days.parts_of(keys)).join(keys, keys.columns, "left_semi")
+            earlier = stored.selectExpr("user_id", "day", "inline(sessions)")
             revised = _stitched(earlier.unionByName(slots), "user_id", "day").groupBy("user_id", "day")
             sessions = F.expr("collect_list(struct(started_at, ended_at, requests)) AS sessions")
-            self._days.upsert(revised.agg(sessions), batch)
+            self._days.merge(revised.agg(sessions), keys, batch)
 
         timed = accepted(parse_requests(lines.where("sent_at IS NOT NULL"))).selectExpr(
             "user_id", "date(sent_at) AS day", "sent_at AS started_at", "sent_at AS ended_at", "1L AS requests"

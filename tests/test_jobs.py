@@ -128,21 +128,18 @@ def test_merging_shoppers_again_changes_no_stored_row(spark, awkward_dir, tmp_pa
 
 
 def test_merging_receipts_writes_only_the_feed_and_survives_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
-    tables = Tables(spark, awkward_dir)
-
-    def merge(lines):
-        return upkeep.upsert_receipts(tables["receipts"], lines, str(tmp_path), buckets=4)
-
-    first = merge(tables["txn_lines"])
+    tables, archive = Tables(spark, awkward_dir), upkeep.ReceiptArchive(spark, str(tmp_path))
+    archive.load(tables["receipts"])
+    first = archive.merge(tables["txn_lines"])
     with monkeypatch.context() as patch, pytest.raises(TypeError):
         patch.setattr(NumberedFolders, "_commit", None)
-        merge(lines_frame(spark, [feed_line(0, 1, store=66)]))
-    second = merge(tables["txn_lines"])
+        archive.merge(lines_frame(spark, [feed_line(0, 1, store=66)]))
+    second = archive.merge(tables["txn_lines"])
     assert_same_rows(second, first)
     assert second.columns == [*tables["receipts"].columns, "origin"]
     assert spark.read.parquet(f"{tmp_path}/quarantine/feed").count() == 10
 
-    corrected = merge(lines_frame(spark, [feed_line(0, 1, store=77)]))
+    corrected = archive.merge(lines_frame(spark, [feed_line(0, 1, store=77)]))
     (new_file,) = set(corrected.inputFiles()) ^ set(second.inputFiles())
     assert spark.read.parquet(new_file).count() == 1
     changed = corrected.where("customer_id = 0 AND transaction_id = 1")
@@ -185,9 +182,8 @@ def test_stored_counts_follow_repeated_corrections(spark, tmp_path):
         changes = merges.latest_versions(parse_transactions(lines_frame(spark, so_far))).drop("line_id")
         recounted = receipts.join(changes, TRANSACTION_KEY, "left_anti").unionByName(changes)
         assert_same_rows(counts.apply(lines_frame(spark, lines)), stores.store_month_counts(recounted))
-    assert len(list(tmp_path.glob("*/commit=3/part=*"))) == 1
-    with pytest.raises(ValueError, match="another number of buckets"):
-        upkeep.StoreMonthCounts(spark, str(tmp_path), buckets=6)
+    assert spark.read.parquet(f"{tmp_path}/version=0/index/changes/batch=2").count() == 1
+    assert_same_rows(counts.rebuild(receipts), stores.store_month_counts(receipts))
 
 
 def test_the_console_gets_every_answer(spark, tmp_path, capsys):

@@ -9,7 +9,6 @@ from basketloom import folders, schemas
 from basketloom.sources import factors, pairs
 from basketloom.sources.lines import MalformedLineError, read_lines
 from basketloom.sources.monthly import MonthlyArchive
-from basketloom.sources.parted import UpsertTable
 from basketloom.sources.replay import replay
 from basketloom.sources.requests import RequestSource, parse_requests
 from basketloom.sources.tables import Tables
@@ -98,33 +97,6 @@ def test_a_failed_publication_leaves_the_earlier_version(spark, tmp_path):
     assert rows_of(versions.read()) == [(1,)]
 
 
-@pytest.mark.parametrize("version, latest", [("_commit", "last"), ("revision", "highest")])
-def test_upserts_survive_retries_and_compaction(spark, tmp_path, version, latest):
-    schema = "key int, revision int, rank string"
-    table = UpsertTable(spark, str(tmp_path), schema, ["key"], version=version, fold_ratio=0.5)
-    assert table.read().isEmpty()
-    batches = [[(1, 1, "first"), (2, 1, "only")], [(1, 9, "highest")], [(1, 2, "last")]]
-    for batch in (0, 1, 1, 2):
-        table.upsert(frame(spark, batches[batch], schema), batch)
-    assert rows_of(table.read().select("key", "rank")) == [(1, latest), (2, "only")]
-    assert [layer.commit for layer in table.layers()] == [2]
-
-
-def test_small_upserts_neither_rewrite_nor_shuffle_a_large_table(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), "key bigint, value bigint", ["key"], part="key % 2")
-    table.upsert(spark.range(20_000).selectExpr("id AS key", "xxhash64(id) AS value"), 0)
-    for batch in range(1, 9):
-        table.upsert(frame(spark, [(7, batch)], "key bigint, value bigint"), batch)
-    assert [layer.commit for layer in table.layers([0])] == [0]
-    assert table.layers([1])[0].commit == 0 and len(table.layers([1])) <= 5
-
-    current = table.read()
-    assert current.count() == 20_000 and rows_of(current.where("key = 7")) == [(7, 8)]
-    assert "BroadcastHashJoin" in current._jdf.queryExecution().executedPlan().toString()
-    with pytest.raises(ValueError, match="does not follow"):
-        table.upsert(current, 11)
-
-
 def test_reloading_a_month_touches_no_other(spark, awkward_dir, tmp_path):
     def files() -> set[Path]:
         return set(tmp_path.glob("month=*/part-*"))
