@@ -1,6 +1,7 @@
 """Serving jobs: ranked items for a stream of user ids, or for everyone ahead of time."""
 
 import logging
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,8 +11,10 @@ from basketloom.jobs.parameters import keep_apart, require
 from basketloom.model import DEFAULT_RANK, FactorModel
 from basketloom.operators.recommend import DEFAULT_K, Recommender, ranked_items
 from basketloom.sources.factors import load_factors
-from basketloom.sources.lines import read_lines
-from basketloom.sources.requests import RequestSource
+from basketloom.sources.lines import accepted, read_lines
+from basketloom.sources.requests import RequestSource, parse_requests
+from basketloom.sources.sinks import Sink
+from basketloom.streaming.answers import Impressions, ServingModel
 from basketloom.streaming.base import after_end
 from basketloom.streaming.serving import RecommendationServer
 
@@ -19,6 +22,31 @@ _SOCKET_INTERVAL = "1 second"
 _log = logging.getLogger(__name__)
 
 
+def _load_model(
+    spark: SparkSession, user_factors: str | DataFrame, item_factors: str | DataFrame, output_path: str, rank: int
+) -> FactorModel:
+    require(user_factors=user_factors, item_factors=item_factors, output_path=output_path)
+
+    def load(side: str, source: str | DataFrame) -> DataFrame:
+        lines = read_lines(spark, source) if isinstance(source, str) else source
+        vectors = materialize(load_factors(lines, f"{output_path}/quarantine/{side}", rank))
+        if vectors.isEmpty():
+            _log.warning("the factors of the %s hold no vector of rank %d, so nothing can be recommended", side, rank)
+        return vectors
+
+    return FactorModel(load("users", user_factors), load("items", item_factors))
+
+
+def _answer_stream(model: FactorModel, requests: RequestSource, output_path: str, k: int, strict: bool) -> DataFrame:
+    parsed = accepted(parse_requests(requests.open(model.users.sparkSession)), strict)
+    return ServingModel(model, f"{output_path}/model", k).answers(parsed)
+
+
+def _pace(requests: RequestSource, interval: str | None) -> str | None:
+    require(requests=requests)
+    return interval or (_SOCKET_INTERVAL if requests.is_socket else None)
+
+
 def start_serving(
     spark: SparkSession,
     *,
@@ -26,6 +54,7 @@ def start_serving(
     user_factors: str | DataFrame,
     item_factors: str | DataFrame,
     output_path: str,
+    sink: Sink | None = None,
     k: int = DEFAULT_K,
     rank: int = DEFAULT_RANK,
     interval: str | None = None,
@@ -38,22 +67,47 @@ def start_serving(
     quarantined under the output path. Malformed requests and unknown users get no answer, and in
     strict mode a malformed request stops the job. Started again with the same output path, the job
     goes on where it stopped. Without an `interval`, it ends once it has caught up with a folder.
-    """
-    require(requests=requests, user_factors=user_factors, item_factors=item_factors, output_path=output_path)
-
-    def load(side: str, source: str | DataFrame) -> DataFrame:
-        lines = read_lines(spark, source) if isinstance(source, str) else source
-        vectors = materialize(load_factors(lines, f"{output_path}/quarantine/{side}", rank))
-        if vectors.isEmpty():
-            _log.warning("the factors of the %s hold no vector of rank %d, so nothing can be recommended", side, rank)
-        return vectors
 
-    interval = interval or (_SOCKET_INTERVAL if requests.is_socket else None)
-    recommender = Recommender(FactorModel(load("users", user_factors), load("items", item_factors)), k).hold_ready()
+    With a `sink`, the answers of a `ServingModel` go there, and a batch touches only the users who ask. Without
+    one they are stored for `read_answers`, and printed too with `echo`; each batch then passes over the cached
+    users, which is cheaper where a good share of them ask at once.
+    """
+    if sink and echo:
+        raise ValueError("with a sink there is no echo; choose the console as the sink")
+    interval, model = _pace(requests, interval), _load_model(spark, user_factors, item_factors, output_path, rank)
+    if sink:
+        return sink.start(_answer_stream(model, requests, output_path, k, strict), f"{output_path}/delivery", interval)
+    recommender = Recommender(model, k).hold_ready()
     query = RecommendationServer(spark, output_path, interval).start(requests.open(spark), recommender, strict, echo)
     return after_end(query, recommender.release)
 
 
+def start_counted_serving(
+    spark: SparkSession,
+    *,
+    requests: RequestSource,
+    user_factors: str | DataFrame,
+    item_factors: str | DataFrame,
+    output_path: str,
+    sink: Sink,
+    k: int = DEFAULT_K,
+    rank: int = DEFAULT_RANK,
+    interval: str | None = None,
+) -> list[StreamingQuery]:
+    """Like `start_serving` with a sink, and beside it keep the counts for `read_impressions` of the same answers.
+
+    The requests must have a `sent_at`. The two queries resume independently.
+    """
+    interval, model = _pace(requests, interval), _load_model(spark, user_factors, item_factors, output_path, rank)
+    answers = _answer_stream(model, requests, output_path, k, strict=False)
+    with ExitStack() as unless_both_start:
+        counting = Impressions(spark, f"{output_path}/impressions", interval).start(answers)
+        unless_both_start.callback(counting.stop)
+        delivery = sink.start(answers, f"{output_path}/delivery", interval)
+        unless_both_start.pop_all()
+    return [delivery, counting]
+
+
 def run_precompute(model: FactorModel, pairs: DataFrame, *, output_path: str, k: int = DEFAULT_K) -> DataFrame:
     """Store every user's `k` best unbought items as (user_id, rank, item_id, score), replacing the earlier table."""
     require(output_path=output_path)
@@ -64,3 +118,8 @@ def run_precompute(model: FactorModel, pairs: DataFrame, *, output_path: str, k:
 def read_answers(spark: SparkSession, output_path: str) -> DataFrame:
     """All (request_id, user_id, item_ids, scores) that the serving job has stored so far."""
     return RecommendationServer(spark, output_path).result()
+
+
+def read_impressions(spark: SparkSession, output_path: str) -> DataFrame:
+    """The (day, item_id, impressions, users, top_score) that counted serving has stored so far."""
+    return Impressions(spark, f"{output_path}/impressions").result()

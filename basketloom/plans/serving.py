@@ -1,21 +1,33 @@
 """Queries that replay the requests or the candidate lists as a stream, and return the final result."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketloom.folders import materialize, scratch_folder
 from basketloom.jobs import chain, serve
-from basketloom.model import RANKING_SETTINGS, FactorModel
-from basketloom.operators import factorization
+from basketloom.model import FactorModel
 from basketloom.operators.recommend import Recommender, ranked_items
-from basketloom.plans.shared_sql import CANDIDATES, FEED, ITEM_IDS, REQUESTS, SCORES, USERS, instant_of
-from basketloom.sources.registry import ModelRegistry
-from basketloom.sources.replay import fill_inbox, replay
+from basketloom.plans.shared_sql import (
+    CANDIDATES,
+    FEED,
+    ITEM_IDS,
+    ITEMS,
+    REQUESTS,
+    SCORES,
+    USERS,
+    dot_of,
+    instant_of,
+    lists_of,
+    vectors_in,
+)
+from basketloom.sources.replay import fill_inbox, instalments, replay
 from basketloom.sources.requests import RequestSource
+from basketloom.sources.sinks import Sink
 from basketloom.sources.tables import Tables
-from basketloom.streaming.base import drain
 from basketloom.streaming.candidates import CandidateMerger, DeadlineMerger
 from basketloom.streaming.conversions import Conversions
-from basketloom.streaming.serving import SwappingServer
+from basketloom.streaming.expiry import ExpiringMerger
+from basketloom.streaming.serving import ReleaseSchedule, ScheduledServer
 from basketloom.streaming.traffic import RequestRates, RequestSessions
 
 
@@ -53,30 +65,86 @@ def transactions_to_recommendations(spark: SparkSession, sf_dir: str) -> DataFra
     )
 
 
-def stream_model_swap(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Serve all requests while the model is retrained and swapped; each gets one row that names its model.
+def stream_answers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Answer all requests by one streaming plan into Spark's file sink, and return the lists that it holds."""
+    tables, folder = Tables(spark, sf_dir), scratch_folder(spark, "serving")
+    serve.start_serving(
+        spark,
+        requests=_request_folder(tables),
+        user_factors=tables["user_factor_lines"],
+        item_factors=tables["item_factor_lines"],
+        output_path=folder,
+        sink=Sink("parquet", f"{folder}/answers"),
+    ).awaitTermination()
+    columns = "request_id bigint, sent_at timestamp_ntz, user_id bigint, item_ids array<bigint>, scores array<double>"
+    return spark.read.schema(columns).parquet(f"{folder}/answers")
 
-    The saved model, version 0, answers the earlier half of the requests during the retraining. The
-    later half arrives once version 1 is published, and the same running stream answers it from that.
-    """
-    tables, inbox = Tables(spark, sf_dir), scratch_folder(spark, "inbox")
-    registry = ModelRegistry(spark, scratch_folder(spark, "models"))
-    registry.publish(tables.model())
-    requests = tables["request_lines"]
-    halfway = requests.selectExpr("coalesce(percentile_approx(request_id, 0.5), 0)").first()[0]
-    requests.where(requests.request_id <= halfway).write.mode("append").parquet(inbox)
-
-    server = SwappingServer(spark, scratch_folder(spark, "serving"), interval="100 milliseconds")
-    query = server.start(RequestSource(inbox, "parquet").open(spark), registry)
-    try:
-        retrained = factorization.train(tables.pairs(), RANKING_SETTINGS)
-        drain(query)
-        registry.publish(retrained)
-        requests.where(requests.request_id > halfway).write.mode("append").parquet(inbox)
-        drain(query)
-    finally:
-        query.stop()
-    return server.result()
+
+STREAM_ANSWERS_SQL = f"""
+WITH {REQUESTS}, {USERS}, {ITEMS}
+SELECT request_id, sent_at, user_id, item_ids, scores FROM requests JOIN ({lists_of("users", "items")}) USING (user_id)
+"""
+
+
+def stream_served_impressions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Deliver all answers to files, and count from their stream how often and to how many each item is shown daily."""
+    tables, folder = Tables(spark, sf_dir), scratch_folder(spark, "serving")
+    queries = serve.start_counted_serving(
+        spark,
+        requests=_request_folder(tables),
+        user_factors=tables["user_factor_lines"],
+        item_factors=tables["item_factor_lines"],
+        output_path=folder,
+        sink=Sink("parquet", f"{folder}/answers"),
+    )
+    for query in queries:
+        query.awaitTermination()
+    return serve.read_impressions(spark, folder)
+
+
+STREAM_SERVED_IMPRESSIONS_SQL = f"""
+WITH {REQUESTS}, {SCORES}
+SELECT sent_at::DATE AS day, item_id, count(*) AS impressions, count(DISTINCT user_id) AS users, max(score) AS top_score
+FROM requests JOIN top_ten USING (user_id) WHERE sent_at IS NOT NULL GROUP BY ALL
+"""
+
+
+def stream_model_swap(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Answer every request once, from the complete release that was live when it was sent or else the saved model."""
+    tables = Tables(spark, sf_dir)
+    schedule = ReleaseSchedule(
+        tables.model(), lambda: (tables["model_releases"], tables["release_user_lines"], tables["release_item_lines"])
+    )
+    server = ScheduledServer(spark, scratch_folder(spark, "serving"))
+    return server.catch_up(tables.as_stream("request_lines"), schedule)
+
+
+def _all_vectors_of(side: str) -> str:
+    return f"""{vectors_in(f"any_{side}", f"release_{side}_lines")},
+all_{side}s AS (
+    SELECT model_version, id, arg_max(features, line_id) AS features
+    FROM release_{side}_lines JOIN any_{side}_lines USING (line_id) SEMI JOIN model_releases USING (model_version)
+    GROUP BY ALL UNION ALL SELECT NULL, id, features FROM {side}s)"""
+
+
+STREAM_MODEL_SWAP_SQL = f"""
+WITH {REQUESTS}, {USERS}, {ITEMS}, {_all_vectors_of("user")}, {_all_vectors_of("item")},
+complete AS (FROM model_releases SEMI JOIN all_users USING (model_version) SEMI JOIN all_items USING (model_version)),
+routed AS (
+    SELECT request_id, user_id, first(model_version ORDER BY published_at DESC, model_version DESC) AS serving
+    FROM requests LEFT JOIN complete ON published_at <= sent_at GROUP BY ALL),
+lists AS (
+    SELECT model_version, id, list(item ORDER BY score DESC, item) FILTER (item IS NOT NULL) AS item_ids,
+           list(score ORDER BY score DESC) FILTER (item IS NOT NULL) AS scores
+    FROM (SELECT u.model_version, u.id, i.id AS item, {dot_of("u.features", "i.features")} AS score
+          FROM all_users u LEFT JOIN all_items i ON u.model_version IS NOT DISTINCT FROM i.model_version)
+    GROUP BY ALL)
+SELECT request_id, user_id, if(id IS NULL, NULL, coalesce(item_ids[:10], [])) AS item_ids,
+       if(id IS NULL, NULL, coalesce(scores[:10], [])) AS scores,
+       CASE WHEN user_id IS NULL THEN 'malformed' WHEN id IS NULL THEN 'unknown_user' ELSE 'ok' END AS status,
+       serving AS model_version
+FROM routed LEFT JOIN lists ON id = user_id AND serving IS NOT DISTINCT FROM model_version
+"""
 
 
 def stream_merge_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -114,6 +182,40 @@ FROM on_time LEFT JOIN answers USING (request_id) GROUP BY ALL
 """
 
 
+def stream_expire_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every request as 'complete', or as 'expired' with the scorers that were still missing after ten minutes.
+
+    The lists are replayed in order of time, those without one beside their request's first. Incomplete requests
+    of the last eleven minutes are still waiting when the input ends, and have no row.
+    """
+    job = ExpiringMerger(spark, scratch_folder(spark, "expiry"))
+    emitted = "coalesce(emitted_at, min(emitted_at) OVER (PARTITION BY request_id))"
+    order = F.expr(f"({emitted} - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL '1' SECOND")
+    for lists in instalments(Tables(spark, sf_dir)["candidate_lists"], order):
+        job.catch_up(lists)
+    return job.result()
+
+
+STREAM_EXPIRE_REQUESTS_SQL = f"""
+WITH {CANDIDATES},
+counted AS (
+    SELECT request_id, shard, min(emitted_at) OVER (PARTITION BY request_id) AS opened_at,
+           max(emitted_at) OVER () AS latest
+    FROM sent_lists WHERE shard BETWEEN 0 AND 3 QUALIFY (emitted_at > opened_at + INTERVAL 10 MINUTE) IS NOT TRUE),
+outcomes AS (
+    SELECT request_id, opened_at, list(shard) AS heard FROM counted GROUP BY request_id, opened_at, latest
+    HAVING count(*) = 4 OR epoch_ms(opened_at + INTERVAL 11 MINUTE) < epoch_ms(latest)),
+answers AS (
+    SELECT request_id, list(item_id ORDER BY score DESC, item_id)[:10] AS item_ids,
+           list(score ORDER BY score DESC)[:10] AS scores
+    FROM candidates JOIN counted USING (request_id, shard) GROUP BY ALL)
+SELECT request_id, if(len(heard) = 4, 'complete', 'expired') AS status, opened_at,
+       list_filter([0, 1, 2, 3], lambda shard: NOT list_contains(heard, shard)) AS missing_shards,
+       coalesce(item_ids, []) AS item_ids, coalesce(scores, []) AS scores
+FROM outcomes LEFT JOIN answers USING (request_id)
+"""
+
+
 def stream_request_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load, bad input and users unknown to the model, per five minutes of the request stream."""
     tables = Tables(spark, sf_dir)

@@ -137,6 +137,15 @@ def vectors_in(side: str, table: str) -> str:
 {side}s AS (SELECT id, arg_max(features, line_id) AS features FROM {side}_lines GROUP BY id)"""
 
 
+def lists_of(users: str, items: str) -> str:
+    """A statement for every user's ten best (user_id, item_ids, scores), given two tables of vectors."""
+    return f"""SELECT user_id,
+        coalesce(list(item ORDER BY score DESC, item) FILTER (item IS NOT NULL), [])[:10] AS item_ids,
+        coalesce(list(score ORDER BY score DESC) FILTER (item IS NOT NULL), [])[:10] AS scores
+    FROM (SELECT u.id AS user_id, i.id AS item, {dot_of("u.features", "i.features")} AS score
+          FROM {users} u LEFT JOIN {items} i ON true) GROUP BY 1"""
+
+
 USERS = vectors_in("user", "user_factor_lines")
 ITEMS = vectors_in("item", "item_factor_lines")
 

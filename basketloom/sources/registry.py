@@ -31,13 +31,22 @@ class ModelRegistry:
         return factors.read_model(self._versions.spark, self._versions.folder(version), self._rank)
 
 
+def release_model(
+    user_lines: DataFrame, item_lines: DataFrame, version: int, rank: int = DEFAULT_RANK
+) -> FactorModel | None:
+    """The model in the lines of one `model_version`, if it is complete: if they hold a vector on both sides."""
+    sides = [lines.where(F.col("model_version") == version) for lines in (user_lines, item_lines)]
+    if any(accepted(factors.parse_factors(lines, rank)).isEmpty() for lines in sides):
+        return None
+    return FactorModel(*(factors.vectors_of(lines, rank) for lines in sides))
+
+
 def newest_release(
     releases: DataFrame, user_lines: DataFrame, item_lines: DataFrame, rank: int = DEFAULT_RANK
 ) -> tuple[int, FactorModel] | None:
-    """The highest listed `model_version` whose lines hold a vector on both sides, with its model, if there is one."""
+    """The highest listed `model_version` that is complete, with its model, if there is one."""
     listed = releases.select("model_version").dropna().orderBy(F.desc("model_version"))
     for (version,) in listed.toLocalIterator():
-        sides = [lines.where(F.col("model_version") == version) for lines in (user_lines, item_lines)]
-        if not any(accepted(factors.parse_factors(lines, rank)).isEmpty() for lines in sides):
-            return version, FactorModel(*(factors.vectors_of(lines, rank) for lines in sides))
+        if model := release_model(user_lines, item_lines, version, rank):
+            return version, model
     return None

@@ -1,11 +1,13 @@
 """Replays a stored table as a stream, for backfills and for rehearsing a streaming job."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from basketloom.folders import scratch_folder
+from basketloom.folders import materialize, scratch_folder
 
 DEFAULT_BATCHES = 3
 # A batch is only spread over several files once each would hold this many rows.
@@ -36,3 +38,17 @@ def replay(table: DataFrame, batches: int = DEFAULT_BATCHES) -> DataFrame:
     inbox = fill_inbox(table, batches)
     reader = table.sparkSession.readStream.schema(table.schema)
     return reader.option("maxFilesPerTrigger", inbox.files_per_batch).parquet(inbox.path)
+
+
+def instalments(table: DataFrame, order: Column, batches: int = DEFAULT_BATCHES) -> Iterator[DataFrame]:
+    """Replay a table in numeric `order`, nulls first, for a job whose watermark would drop rows that come too late.
+
+    The same stream is yielded each time that a further slice has been delivered to it, and should be caught up with.
+    """
+    spark, ordered = table.sparkSession, materialize(table.withColumn("_order", order))
+    path = scratch_folder(spark, "inbox")
+    cuts = set(ordered.approxQuantile("_order", [step / batches for step in range(1, batches)], 0.01))
+    slice_number = sum(((F.col("_order") > cut).eqNullSafe(True).cast("int") for cut in cuts), F.lit(0))
+    for number in range(len(cuts) + 1):
+        ordered.where(slice_number == number).drop("_order").write.parquet(path, "append")
+        yield spark.readStream.schema(table.schema).parquet(path)

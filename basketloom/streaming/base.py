@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from basketloom.folders import temporary_tables
 from basketloom.operators.arrays import gathered
+from basketloom.sources.sinks import triggered
 
 
 def drain(query: StreamingQuery) -> None:
@@ -80,8 +81,7 @@ class StreamJob(ABC):
             with temporary_tables(self.spark):
                 store(rows, batch)
 
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode(mode).foreachBatch(run_batch).trigger(**trigger)
+        writer = triggered(stream, self.interval).outputMode(mode).foreachBatch(run_batch)
         return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
 

@@ -1,15 +1,19 @@
 """Answering a stream of recommendation requests."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from basketloom.folders import RollingTable
-from basketloom.model import FactorModel
+from basketloom.folders import RollingTable, materialize
+from basketloom.model import DEFAULT_RANK, FactorModel
 from basketloom.operators.ranking import arrival_numbers
 from basketloom.operators.recommend import DEFAULT_K, Recommender, ranked_items
 from basketloom.operators.skew import lookup
 from basketloom.sources.lines import accepted, refuse_malformed
-from basketloom.sources.registry import ModelRegistry
+from basketloom.sources.registry import ModelRegistry, release_model
 from basketloom.sources.requests import parse_requests
 from basketloom.sources.versions import BatchLog
 from basketloom.streaming.base import StreamJob, after_end
@@ -25,6 +29,11 @@ def _received(lines: DataFrame, batch: int) -> DataFrame:
     return parse_requests(lines.select("request_id", "line"))
 
 
+def _with_status(recommender: Recommender, requests: DataFrame) -> DataFrame:
+    status = "CASE WHEN user_id IS NULL THEN 'malformed' WHEN item_ids IS NULL THEN 'unknown_user' ELSE 'ok' END"
+    return recommender.answer(requests, keep_unknown=True).withColumn("status", F.expr(status))
+
+
 def _print(answers: DataFrame) -> None:
     """Print every answer as a line of JSON, fetching one partition at a time."""
     for (line,) in answers.selectExpr("to_json(struct(*))").toLocalIterator():
@@ -112,15 +121,80 @@ class SwappingServer(StreamJob):
 
         def serve(batch_lines: DataFrame, batch: int) -> None:
             requests = _received(batch_lines, batch).select("request_id", "user_id")
-            answers = recommender.answer(requests, keep_unknown=True).selectExpr(
-                "*",
-                "CASE WHEN user_id IS NULL THEN 'malformed' WHEN item_ids IS NULL THEN 'unknown_user' "
-                "ELSE 'ok' END AS status",
-                f"{version} AS model_version",
-            )
-            self._answers.append(answers, batch)
+            self._answers.append(_with_status(recommender, requests).withColumn("model_version", F.lit(version)), batch)
 
         return after_end(self._launch(lines, "append", serve, prepare=load_newest), release)
 
     def result(self) -> DataFrame:
         return self._answers.read()
+
+
+class ReleaseSchedule:
+    """Which model serves a request: the complete release last published by its `sent_at`, or else the saved model.
+
+    `read_releases` must give the present tables of (model_version, published_at), of user lines and of item lines.
+    """
+
+    def __init__(
+        self,
+        saved: FactorModel,
+        read_releases: Callable[[], tuple[DataFrame, DataFrame, DataFrame]],
+        k: int = DEFAULT_K,
+        rank: int = DEFAULT_RANK,
+    ):
+        self._read_releases, self._k, self._rank = read_releases, k, rank
+        self._starts: list[tuple[str, int]] = []
+        self._incomplete_in: dict[int, set[str]] = {}
+        self.recommenders: dict[int | None, Recommender] = {None: self._load(saved)}
+
+    def _load(self, model: FactorModel) -> Recommender:
+        return Recommender(FactorModel(*map(materialize, model)), self._k)
+
+    def refresh(self) -> None:
+        """Validate and load what has been published since. An incomplete release is tried again if its files change."""
+        listed, *sides = self._read_releases()
+        in_order = listed.dropna().orderBy("published_at", "model_version")
+        published = in_order.selectExpr("string(published_at)", "model_version").collect()
+        files = {file for lines in sides for file in lines.inputFiles()}
+        for _, version in published:
+            if version not in self.recommenders and self._incomplete_in.get(version) != files:
+                if model := release_model(*sides, version, self._rank):
+                    self.recommenders[version] = self._load(model)
+                else:
+                    self._incomplete_in[version] = files
+        self._starts = [(start, version) for start, version in published if version in self.recommenders]
+
+    def version_at(self, time: str) -> Column:
+        """The version that serves at a column of times; null for the saved model."""
+        started = [F.when(F.col(time) >= F.lit(start).cast("timestamp_ntz"), version) for start, version in self._starts]
+        return F.coalesce(*reversed(started), F.lit(None)).cast("bigint")
+
+
+class ScheduledServer(StreamJob):
+    """Answers every request from the model that was live when it was sent, however late it arrives.
+
+    Rows are those of `SwappingServer`, with a null `model_version` for the saved model. As they depend on the
+    request alone, neither the order of arrival nor a restart changes them.
+    """
+
+    @property
+    def _answers(self) -> BatchLog:
+        return BatchLog(self.spark, f"{self.folder}/answers", f"{_LISTS}, status string, model_version bigint")
+
+    def start(self, lines: DataFrame, schedule: ReleaseSchedule) -> StreamingQuery:
+        """Serve (request_id, sent_at, line), looking for new releases ahead of every batch."""
+
+        def serve(batch_lines: DataFrame, batch: int) -> None:
+            version = schedule.version_at("sent_at").alias("model_version")
+            requests = materialize(parse_requests(batch_lines).select("request_id", "user_id", version))
+            needed = [row.model_version for row in requests.select("model_version").distinct().collect()] or [None]
+            answers = [
+                _with_status(schedule.recommenders[serving], requests.where(requests.model_version.eqNullSafe(serving)))
+                for serving in needed
+            ]
+            self._answers.append(reduce(DataFrame.union, answers), batch)
+
+        return self._launch(lines, "append", serve, prepare=schedule.refresh)
+
+    def result(self) -> DataFrame:
+        return self._answers.read()

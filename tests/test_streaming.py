@@ -2,11 +2,9 @@
 
 import random
 import shutil
-from collections.abc import Iterable
 from datetime import date, timedelta
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -14,35 +12,24 @@ from basketloom.folders import save_table
 from basketloom.model import FactorModel
 from basketloom.operators.recommend import Recommender, ranked_items
 from basketloom.plans import live_feed, serving
-from basketloom.plans.recommendations import ATTACH_USER_VECTORS_SQL, RECOMMEND_BATCH_SQL
 from basketloom.schemas import FACTORS
 from basketloom.sources.registry import ModelRegistry
 from basketloom.sources.tables import TABLE_SCHEMAS, Tables
 from basketloom.sources.versions import NumberedFolders
 from basketloom.streaming.base import drain
-from basketloom.streaming.candidates import CandidateMerger, DeadlineMerger, RequestBlock
+from basketloom.streaming.candidates import CandidateMerger, DeadlineMerger
 from basketloom.streaming.conversions import Conversions
 from basketloom.streaming.ingest import NewPairs, TransactionIngest, UserVectorUpdates
+from basketloom.streaming.request_blocks import RequestBlock
 from basketloom.streaming.sales import FrequentProducts, StoreLeaderboard, TrendingProducts
-from basketloom.streaming.serving import RecommendationServer, SwappingServer
+from basketloom.streaming.serving import RecommendationServer, ReleaseSchedule, ScheduledServer, SwappingServer
 from basketloom.streaming.traffic import RequestRates, RequestSessions
 from tests import made_up
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.made_up import SPRING, SPRING_DAY
+from tests.mailbox import Mailbox, spoil
 
-
-class Mailbox:
-    """A folder that a test drops rows of one table into, and a stream reads."""
-
-    def __init__(self, spark, parent: Path, table: str):
-        self._folder, self._schema = parent / table, TABLE_SCHEMAS[table]
-        self._folder.mkdir()
-        self.stream = spark.readStream.schema(self._schema).parquet(str(self._folder))
-
-    def deliver(self, rows) -> None:
-        number = len(list(self._folder.iterdir()))
-        pq.write_table(made_up.table(list(rows), self._schema), self._folder / "_unfinished")
-        (self._folder / "_unfinished").rename(self._folder / f"{number}.parquet")
+RELEASE_TABLES = ("model_releases", "release_user_lines", "release_item_lines")
 
 
 def run_with_a_crash(spark, folder: Path, job_type, table_names: list[str], *static):
@@ -72,18 +59,14 @@ def stored_block(spark, job) -> RequestBlock:
     return RequestBlock(*spark.read.format("statestore").load(f"{job.folder}/checkpoint").first().value.groupState)
 
 
-def spoil(*groups: Iterable[Path]) -> None:
-    """Fill files with made-up bytes, so that reading any of them fails."""
-    for files in map(list, groups):
-        assert files
-        for file in files:
-            file.write_bytes(b"x" * file.stat().st_size)
-
-
 def nothing(_tables: Tables) -> list:
     return []
 
 
+def scheduled(tables: Tables) -> list:
+    return [ReleaseSchedule(tables.model(), lambda: tuple(tables[name] for name in RELEASE_TABLES))]
+
+
 @pytest.mark.parametrize(
     "job_type, streams, static, statement",
     [
@@ -100,8 +83,9 @@ def nothing(_tables: Tables) -> list:
             lambda tables: [tables["catalogue"], Recommender(tables.model())],
             serving.STREAM_RECOMMENDATION_CONVERSIONS_SQL,
         ),
+        (ScheduledServer, ["request_lines"], scheduled, serving.STREAM_MODEL_SWAP_SQL),
     ],
-    ids=["merge", "deadline", "leaderboard", "trending", "new_pairs", "sessions", "rates", "conversions"],
+    ids=["merge", "deadline", "leaderboard", "trending", "new_pairs", "sessions", "rates", "conversions", "releases"],
 )
 def test_a_crash_neither_loses_nor_doubles_rows(spark, awkward_dir, tmp_path, job_type, streams, static, statement):
     result = run_with_a_crash(spark, tmp_path, job_type, streams, *static(Tables(spark, awkward_dir)))
@@ -150,7 +134,7 @@ def test_a_complete_request_with_a_deadline_holds_no_lists_and_is_answered_once(
         mailbox.deliver(lists)
         job.start(mailbox.stream, shards=2).awaitTermination()
     assert rows_of(job.result()) == [(1, SPRING, 2, False, (30, 20)), (2, SPRING, 1, True, (10,))]
-    assert not list(tmp_path.glob("job/answers/commit=1/part=*"))
+    assert spark.read.parquet(f"{tmp_path}/job/answers/changes/batch=1").isEmpty()
     block = stored_block(spark, job)
     assert block.lists["slot"].tolist() == block.entries["slot"].tolist() == [2] and block.closed[1]
 
@@ -251,14 +235,29 @@ def test_a_half_published_model_is_never_served_and_a_replaced_one_is_released(s
     ]
 
 
-def test_a_model_swap_answers_every_request_once(spark, sample_dir):
-    answers = serving.stream_model_swap(spark, sample_dir)
-    asked = f"SELECT request_id, user_id FROM ({ATTACH_USER_VECTORS_SQL})"
-    assert_same_rows(answers.select("request_id", "user_id"), run_sql(sample_dir, asked))
-    spans = answers.where("status = 'ok'").groupBy("model_version").max("request_id")
-    (_, last_of_saved_model), (newest, _) = rows_of(spans)
-    assert newest == 1
+def test_a_running_stream_takes_up_a_release_once_it_is_complete(spark, tmp_path):
+    def read_releases():
+        return tuple(spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{tmp_path}/{name}") for name in RELEASE_TABLES)
 
-    saved = answers.where("status = 'ok' AND model_version = 0").drop("status", "model_version")
-    expected = f"SELECT * EXCLUDE sent_at FROM ({RECOMMEND_BATCH_SQL}) WHERE request_id <= {last_of_saved_model}"
-    assert_same_rows(saved, run_sql(sample_dir, expected))
+    requests, releases, users, items = (Mailbox(spark, tmp_path, name) for name in ("request_lines", *RELEASE_TABLES))
+    saved = FactorModel(*(made_up.frame(spark, [(key, [2.0])], FACTORS) for key in (7, 10)))
+    server = ScheduledServer(spark, f"{tmp_path}/job", interval="100 milliseconds")
+    query = server.start(requests.stream, ReleaseSchedule(saved, read_releases, rank=1))
+    try:
+        releases.deliver([(4, SPRING), (5, SPRING)])
+        users.deliver([(0, 4, "(7,1)"), (1, 5, "(7,3)")])
+        items.deliver([(0, 5, "(20,")])
+        requests.deliver([(1, SPRING, "7")])
+        drain(query)
+        items.deliver([(1, 4, "(30,1)"), (2, 5, "(20,3)")])
+        requests.deliver([(2, SPRING, "7"), (3, SPRING - timedelta.resolution, "7"), (4, SPRING, "x"), (5, None, "8")])
+        drain(query)
+    finally:
+        query.stop()
+    assert rows_of(server.result()) == [
+        (1, 7, (10,), (4.0,), "ok", None),
+        (2, 7, (20,), (9.0,), "ok", 5),
+        (3, 7, (10,), (4.0,), "ok", None),
+        (4, None, None, None, "malformed", 5),
+        (5, 8, None, None, "unknown_user", None),
+    ]
