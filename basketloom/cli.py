@@ -3,15 +3,19 @@
 import argparse
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from datetime import date
 
 from pyspark.sql import SparkSession
 
-from basketloom.jobs import chain, etl, produce, release, serve, train
+from basketloom.jobs import chain, etl, outlook, produce, release, serve, train
 from basketloom.model import DEFAULT_RANK, RANKING_SETTINGS, ModelSettings
+from basketloom.operators.churn import ChurnSettings
+from basketloom.operators.forecast import ForecastSettings
 from basketloom.operators.recommend import DEFAULT_K
 from basketloom.plans import named_queries
 from basketloom.session import build_session
 from basketloom.sources.requests import RequestSource
+from basketloom.sources.sinks import Sink
 from basketloom.sources.tables import Tables
 
 _SHOWN_ROWS = 100
@@ -76,6 +80,12 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     )
 
 
+def _rate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Factorise a Parquet table of customer_id, item_id and rating into user and item factor text."""
+    ratings = spark.read.parquet(args.input)
+    train.run_rating_training(ratings, output_path=args.output, settings=_settings(ModelSettings, args))
+
+
 def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer a stream of user ids from saved factors."""
     serve.start_serving(
@@ -84,6 +94,7 @@ def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
         user_factors=args.users,
         item_factors=args.items,
         output_path=args.output,
+        sink=args.sink,
         k=args.k,
         rank=args.rank,
         interval=args.interval,
@@ -120,6 +131,18 @@ def _release(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"saved_hits={outcome.saved_hits} new_hits={outcome.new_hits} published={outcome.published}")
 
 
+def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Forecast each store's daily transactions from some origins, and show the backtest of all but the last."""
+    receipts, settings = Tables(spark, args.tables)["receipts"], _settings(ForecastSettings, args)
+    outlook.run_forecast(receipts, origins=args.origins, output_path=args.output, settings=settings).backtest.show()
+
+
+def _churn(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Estimate each buyer's risk of churn at some origins, and show the backtest of those whose outcome is known."""
+    receipts, settings = Tables(spark, args.tables)["receipts"], _settings(ChurnSettings, args)
+    outlook.run_churn(receipts, origins=args.origins, output_path=args.output, settings=settings).backtest.show()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on a folder of tables."""
     result = named_queries()[args.name](spark, args.tables)
@@ -170,10 +193,13 @@ def _parser() -> argparse.ArgumentParser:
     training.add_argument("--single-file", action="store_true", help="write each side as one file")
     _add_settings(training, ModelSettings())
 
+    _add_settings(add(_rate, "input", "output"), ModelSettings())
+
     serving = add(_serve, "users", "items", "output")
     serving.add_argument("--rank", type=int, default=DEFAULT_RANK)
     serving.add_argument("--interval", help="such as '5 seconds'; without it, stop once caught up")
     serving.add_argument("--echo", action="store_true", help="also print every answer on the console")
+    serving.add_argument("--sink", type=Sink.parse, metavar="FORMAT[:TARGET]", help="such as console or json:FOLDER")
     _add_requests(serving)
 
     chaining = add(_chain, "input", "output")
@@ -182,6 +208,11 @@ def _parser() -> argparse.ArgumentParser:
 
     _add_settings(add(_release, "tables", "output", "registry"), RANKING_SETTINGS)
 
+    for run, defaults in ((_forecast, ForecastSettings()), (_churn, ChurnSettings())):
+        predicting = add(run, "tables", "output")
+        predicting.add_argument("--origins", required=True, nargs="+", type=date.fromisoformat, metavar="YYYY-MM-DD")
+        _add_settings(predicting, defaults)
+
     querying = add(_query, "tables")
     querying.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
     querying.add_argument("--output", metavar="FOLDER", help="a new folder for the result; without it, show some rows")

@@ -1,12 +1,15 @@
 """Queries that load, check, fit and measure factor models."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from basketloom.folders import scratch_folder
+from basketloom.folders import materialize, scratch_folder
 from basketloom.jobs import release, train
-from basketloom.model import DEFAULT_RANK, RANKING_SETTINGS, FactorModel
+from basketloom.model import DEFAULT_RANK, RANKING_SETTINGS, FactorModel, ModelSettings
 from basketloom.operators import evaluation, factorization, matrix, segments
-from basketloom.plans.shared_sql import FEED, ITEM_IDS, ITEMS, PAIRS, SCORES, USERS, dot_of, vectors_in
+from basketloom.operators.recommend import Recommender, ranked_items
+from basketloom.plans.shared_sql import FEED, ITEM_IDS, ITEMS, PAIRS, SCORES, USERS, dot_of, lists_of, vectors_in
+from basketloom.schemas import FACTORS
 from basketloom.sources import factors, feed
 from basketloom.sources.registry import newest_release
 from basketloom.sources.tables import Tables
@@ -72,6 +75,23 @@ def train_implicit_factors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return factors.save_model(model, scratch_folder(spark, "model")).stacked()
 
 
+def train_on_ratings_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rate each pair by how often it was bought, and fit one model with the ratings as targets and one as weights."""
+    tables, folder = Tables(spark, sf_dir), scratch_folder(spark, "models")
+    bought = matrix.encode_purchases(tables["receipts"], matrix.catalogue_dictionary(tables["catalogue"]))
+    ratings = materialize(bought.withColumnRenamed("purchases", "rating"))
+    explicit, implicit = (
+        train.run_rating_training(ratings, output_path=f"{folder}/{feedback}", settings=settings)
+        .stacked()
+        .withColumn("feedback", F.lit(feedback))
+        for feedback, settings in (("explicit", ModelSettings()), ("implicit", RANKING_SETTINGS))
+    )
+    sides = ratings.selectExpr("stack(2, 'user', customer_id, 'item', item_id) AS (side, id)", "rating")
+    sums = sides.groupBy("side", "id").agg(F.expr("sum(rating) AS rating_sum"))
+    vectors = explicit.union(implicit).join(sums, ["side", "id"])
+    return vectors.select("feedback", "side", "id", "rating_sum", "features")
+
+
 def refine_factor_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Retrain from the saved item vectors instead of a random start, and return every saved weight."""
     tables = Tables(spark, sf_dir)
@@ -164,23 +184,21 @@ def compare_model_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return changes.selectExpr("user_id", f"{version}L AS model_version", "* EXCEPT (user_id)")
 
 
-def _lists_sql(users: str, items: str) -> str:
-    return f"""SELECT u.id AS user_id, coalesce(
-        list(i.id ORDER BY {dot_of("u.features", "i.features")} DESC, i.id) FILTER (i.id IS NOT NULL), [])[:10] AS ids
-    FROM {users} u LEFT JOIN {items} i ON true GROUP BY 1"""
-
-
-COMPARE_MODEL_VERSIONS_SQL = f"""
-WITH {USERS}, {ITEMS}, {vectors_in("any_user", "release_user_lines")}, {vectors_in("any_item", "release_item_lines")},
+_NEWEST = f"""{vectors_in("any_user", "release_user_lines")}, {vectors_in("any_item", "release_item_lines")},
 newest AS (
     SELECT max(model_version) AS model_version FROM model_releases
     SEMI JOIN (FROM release_user_lines SEMI JOIN any_user_lines USING (line_id)) USING (model_version)
     SEMI JOIN (FROM release_item_lines SEMI JOIN any_item_lines USING (line_id)) USING (model_version)),
 {vectors_in("new_user", "release_user_lines SEMI JOIN newest USING (model_version)")},
 {vectors_in("new_item", "release_item_lines SEMI JOIN newest USING (model_version)")},
+new_lists AS ({lists_of("new_users", "new_items")})"""
+
+COMPARE_MODEL_VERSIONS_SQL = f"""
+WITH {USERS}, {ITEMS}, {_NEWEST},
 paired AS (
-    SELECT user_id, o.ids AS old_item_ids, n.ids AS new_item_ids, o.ids IS NOT NULL AND n.ids IS NOT NULL AS in_both
-    FROM ({_lists_sql("users", "items")}) o FULL JOIN ({_lists_sql("new_users", "new_items")}) n USING (user_id))
+    SELECT user_id, o.item_ids AS old_item_ids, n.item_ids AS new_item_ids,
+           o.item_ids IS NOT NULL AND n.item_ids IS NOT NULL AS in_both
+    FROM ({lists_of("users", "items")}) o FULL JOIN new_lists n USING (user_id))
 SELECT user_id, model_version, old_item_ids, new_item_ids,
     CASE WHEN in_both THEN len(list_intersect(old_item_ids, new_item_ids))::INT END AS kept,
     CASE WHEN in_both THEN coalesce(list_sum(list_transform(list_distinct(old_item_ids || new_item_ids), lambda item:
@@ -190,6 +208,23 @@ FROM paired, newest WHERE model_version IS NOT NULL
 """
 
 
+def recommend_from_newest_release(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every user's exact ten best items in the newest complete release, where users and items both grow."""
+    tables = Tables(spark, sf_dir)
+    newest = newest_release(tables["model_releases"], tables["release_user_lines"], tables["release_item_lines"])
+    nothing = spark.createDataFrame([], FACTORS)
+    version, model = newest or (0, FactorModel(nothing, nothing))
+    return ranked_items(Recommender(model).lists()).selectExpr(f"{version}L AS model_version", "*")
+
+
+RECOMMEND_FROM_NEWEST_RELEASE_SQL = f"""
+WITH {_NEWEST}
+SELECT model_version, user_id, generate_subscripts(scores, 1)::INT AS rank, unnest(item_ids) AS item_id,
+       unnest(scores) AS score
+FROM new_lists, newest
+"""
+
+
 def retrain_and_publish_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the release job, and return the retrained vectors with the backtest's figures and its decision."""
     tables, folder = Tables(spark, sf_dir), scratch_folder(spark, "release")
