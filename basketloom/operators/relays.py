@@ -10,7 +10,6 @@ recipients need may travel as a row without ids. It is summed on the same levels
 """
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -37,7 +36,8 @@ class Inbox:
         self._sizes = list_lengths(mail["ids"])
         self.senders = np.repeat(mail["sender"].to_numpy(), self._sizes)
         self.ids, self.places = np.unique_inverse(flat_values(mail["ids"]))
-        self._values, self._totals = (flat_values(mail["values"].filter(m)) for m in (self._sizes > 0, self._sizes == 0))
+        self._values = flat_values(mail["values"].filter(self._sizes > 0))
+        self._totals = flat_values(mail["values"].filter(self._sizes == 0))
 
     def sums(self, width: int) -> np.ndarray:
         """The sum of the rows of `width` values that came for each of the `ids`."""
@@ -69,7 +69,7 @@ def _mail(
 
 @dataclass(frozen=True)
 class Tree:
-    """Who writes to whom. `ranges` gives the nodes per group on each level, and a node's address counts through them."""
+    """Who writes to whom. `ranges` gives the nodes per group on each level; addresses count group by group."""
 
     blocks: int
     fan_in: int
@@ -129,7 +129,7 @@ def to_everyone(mail: DataFrame, nodes: int) -> DataFrame:
 
 
 class Relays:
-    """Carries mail between blocks and solvers. Blocks must always write about the ids in their row of (address, ids)."""
+    """Carries mail between blocks and solvers. A block always writes about the ids in its row of (address, ids)."""
 
     def __init__(self, tree: Tree, block_ids: DataFrame):
         self.tree = tree

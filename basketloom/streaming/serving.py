@@ -166,7 +166,7 @@ class ReleaseSchedule:
 
     def version_at(self, time: str) -> Column:
         """The version that serves at a column of times; null for the saved model."""
-        started = [F.when(F.col(time) >= F.lit(start).cast("timestamp_ntz"), version) for start, version in self._starts]
+        started = [F.when(F.expr(f"{time} >= TIMESTAMP_NTZ '{start}'"), version) for start, version in self._starts]
         return F.coalesce(*reversed(started), F.lit(None)).cast("bigint")
 
 
