@@ -7,7 +7,8 @@ The pairs are cut once into *blocks* of whole customers. In an iteration, a bloc
 of its items, solves its customers, and sends its share of each item's moments up a tree of `relays` to the
 *solver* that owns the item. The solver's answer comes back the same way. Mail thus grows in proportion to the
 pairs, no pair is ever joined, and no task hears from all blocks, even about a best seller. A customer too
-large for one block is spread over all, and is solved from shares just like an item.
+large for one block is spread over all, and is solved from shares just like an item. Where a few blocks
+would share one solver, each does its work itself, which saves every second stage.
 """
 
 import math
@@ -34,7 +35,8 @@ PAIRS_PER_BLOCK = 250_000
 
 # Below this many pairs, another block costs more in overhead than it gains in parallel work.
 _LEAST_PAIRS_PER_BLOCK = 30_000
-_ITERATIONS_PER_STORED_STATE = 5
+_FEW_BLOCKS = 8
+_STAGES_PER_STORED_STATE = 10
 
 _BLOCK = """address int, customer_ids array<bigint>, spread array<boolean>, sizes array<int>, item_ids array<bigint>,
     items array<int>, item_ratings array<double>, buyers array<int>, buyer_ratings array<double>"""
@@ -133,6 +135,13 @@ class _Steps:
         inbox = Inbox(mail.filter(pc.equal(mail["side"], side)))
         return inbox.sums(self.settings.rank), self._gram(inbox)
 
+    def _items(self, block: pa.Table, mail: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """`_vectors` for the items, which the block solves itself if it was sent all shares instead."""
+        if mail["side"][0].as_py() != "shares":
+            return self._vectors(mail, "item")
+        inbox, features = self._solve(mail)
+        return features[np.searchsorted(inbox.ids, flat_values(block["item_ids"]))], features.T @ features
+
     def _send(self, block: pa.Table, side: str, ids: np.ndarray, moments: np.ndarray, gram: np.ndarray) -> pa.Table:
         return self.trees[side].upward(0, block["address"][0].as_py(), ids, moments, self._if_needed(gram))
 
@@ -143,7 +152,7 @@ class _Steps:
 
     def _customers(self, block: pa.Table, mail: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The vectors of a block's customers, and its share of their side's gram matrix."""
-        (items, gram), groups = self._vectors(mail, "item"), _Groups.of_customers(block)
+        (items, gram), groups = self._items(block, mail), _Groups.of_customers(block)
         users, spread = np.empty((len(groups.sizes), self.settings.rank)), flat_values(block["spread"])
         for customers, moments in groups.moments(items, self.settings):
             users[customers] = minimisers(moments, self.settings, gram)
@@ -237,12 +246,18 @@ class PurchaseMatrix:
         def with_spread_customers(mail: DataFrame) -> DataFrame:
             return mail.union(answered("user", mail)) if any_spread else mail
 
+        def shared_out(mail: DataFrame) -> DataFrame:
+            everyone = f"explode(sequence(0, {self._n_blocks - 1})) AS address"
+            return self._at_blocks(mail, steps.item_shares).selectExpr(everyone, "* EXCEPT (address)", "'shares' side")
+
+        unaided = self._n_blocks <= _FEW_BLOCKS and trees["item"].ranges == (1, 1) and not any_spread
+        period = max(1, _STAGES_PER_STORED_STATE // (1 if unaided else 2 * trees["item"].top))
         mail, stored = self._first_mail(settings, start), RollingTable()
         for iteration in range(1, settings.iterations):
-            mail = answered("item", with_spread_customers(mail))
+            mail = shared_out(mail) if unaided else answered("item", with_spread_customers(mail))
             # Mail that is read twice must be stored, or the plan would double with every iteration.
             read_twice = any_spread or iteration == settings.iterations - 1
-            if read_twice or iteration % _ITERATIONS_PER_STORED_STATE == 0:
+            if read_twice or iteration % period == 0:
                 mail = stored.advance(mail)
 
         full_mail = with_spread_customers(mail)
