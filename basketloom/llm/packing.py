@@ -25,10 +25,12 @@ from basketloom.llm.bin_plan import BinPlan, plan_bins
 from basketloom.llm.corpus import ids_and_texts
 from basketloom.llm.texts import Texts, cuts, offsets_of, slices
 from basketloom.operators.arrays import as_lists, flat_values, list_lengths, positions_within
+from basketloom.operators.sizing import estimated_bytes
 
 PIECES_PER_LANE = 250_000
 MAX_REMEMBERED_WORDS = 1 << 20
 
+_STORED_BYTES_PER_TASK = 128 << 20
 _SLICE_BYTES = 4 << 20
 _CHARACTERS_PER_CALL = 4096
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
@@ -53,7 +55,10 @@ class _Encoder:
         return as_lists(np.asarray(ids, "<u4"), counts)
 
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        # The remembered words are the more, so they are looked up among the given ones and not the other way round.
+        matches = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[matches.drop_null().to_numpy()] = np.flatnonzero(matches.is_valid())
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         ids = pa.concat_arrays([self._ids, self._encode(new.to_pylist())])
@@ -105,8 +110,11 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, en
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    definition = docs.sparkSession.sparkContext.broadcast(tokenizer.to_str())
-    return ids_and_texts(docs).mapInArrow(partial(_cut, definition, capacity, end_id, MAX_REMEMBERED_WORDS), _PIECES)
+    context = docs.sparkSession.sparkContext
+    cut = partial(_cut, context.broadcast(tokenizer.to_str()), capacity, end_id, MAX_REMEMBERED_WORDS)
+    # The more text a task sees, the more of its words it has met before, so small splits are joined.
+    waves = min(1 + estimated_bytes(docs) // (_STORED_BYTES_PER_TASK * context.defaultParallelism), 10_000)
+    return ids_and_texts(docs).coalesce(waves * context.defaultParallelism).mapInArrow(cut, _PIECES)
 
 
 def _numbered(pieces: DataFrame, counts: dict[int, int], capacity: int) -> DataFrame:
