@@ -22,11 +22,12 @@ from tokenizers import Tokenizer
 
 from basketloom.folders import materialize
 from basketloom.llm.bin_plan import BinPlan, plan_bins
-from basketloom.llm.corpus import ids_and_texts
+from basketloom.llm.corpus import ids_and_texts, shuffle_partitions
 from basketloom.llm.texts import Texts, cuts, offsets_of, slices
 from basketloom.operators.arrays import as_lists, flat_values, list_lengths, positions_within
 from basketloom.operators.sizing import estimated_bytes
 
+# A lane holds a task's fair share of all pieces, up to this many.
 PIECES_PER_LANE = 250_000
 MAX_REMEMBERED_WORDS = 1 << 20
 
@@ -120,7 +121,8 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, en
 def _numbered(pieces: DataFrame, counts: dict[int, int], capacity: int) -> DataFrame:
     """Number stored (length, draw, row) from 0 in order of length. A frequent length is split into lanes."""
     totals = [counts.get(length, 0) for length in range(capacity + 1)]
-    lanes, shorter = 1 + np.array(totals) // PIECES_PER_LANE, np.array([0, *accumulate(totals)])
+    lane_size = min(PIECES_PER_LANE, 1 + sum(totals) // shuffle_partitions(pieces.sparkSession))
+    lanes, shorter = 1 + np.array(totals) // lane_size, np.array([0, *accumulate(totals)])
     laned = pieces.withColumn("lane", F.pmod("draw", F.lit(lanes)[F.col("length")]))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
     firsts = laned.groupBy("length", "lane").count().withColumn("first", F.lit(shorter)[F.col("length")] + earlier)
