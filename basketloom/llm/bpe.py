@@ -4,7 +4,8 @@ A pre-token is first looked up whole in a minimal perfect hash of the vocabulary
 merged from its single bytes, which form a linked list while a heap yields the best-ranked pair.
 
 Odd input: a null text or id list counts as empty. Every row is handled on its own, whatever its id.
-Special strings are ordinary text. No rows give no rows.
+Special strings are ordinary text. No rows give no rows. Texts of any length are encoded in full; a task
+needs some 30 times its longest text in memory, and some 110 times its longest pre-token.
 """
 
 import base64

@@ -9,6 +9,7 @@ dealt over several *lanes*, and only the first row of each lane is compared a se
 
 Odd input: a null text counts as empty. Every row counts, also with a repeated or null id, and exactly
 one row of each group is kept; a null id wins only if the group has no other. No rows give no rows.
+Texts of any length are compared in full; the sort spills, so a task holds only a few at once.
 """
 
 from collections.abc import Callable

@@ -6,6 +6,7 @@ A document gets the language in whose profile its own n-grams are least out of p
 Odd input: a text that is null or has no letter is `und` with score 0, as is every text if nothing was
 learned. Rows without a language teach nothing. Equally frequent n-grams rank in code point order, and
 of equally near languages the first wins. Every row is handled on its own. No rows give no rows.
+Texts of any length are read in full, so a task's memory is in proportion to its longest.
 """
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -23,7 +24,6 @@ from basketloom.llm.texts import Texts, run_offsets, slices, spread_ranges
 from basketloom.operators.sizing import collect_if_small
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 1000
 
 # Every letter's code point fits 18 bits, so an n-gram and the number of its text share one 64-bit key.
 _LETTER_BITS = 18
@@ -82,15 +82,18 @@ def _language_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.record_batch({"lang": languages.dictionary.take(groups), "gram": grams, "count": counts})
 
 
-def learn_profiles(labelled: DataFrame, size: int = 1000) -> Profiles:
-    """The `size` most frequent n-grams of each language, in order, over all rows of (text, lang)."""
+def learn_profiles(labelled: DataFrame, size: int = 1000, max_languages: int = 1000) -> Profiles:
+    """The `size` most frequent n-grams of each language, in order, over all rows of (text, lang).
+
+    The profiles are broadcast, so more entries than those of `max_languages` full ones are refused, never cut.
+    """
     texts = labelled.where("lang IS NOT NULL").select(F.col("lang").cast("string"), valid_text().alias("text"))
     counts = texts.mapInArrow(_language_counts, "lang string, gram bigint, count bigint")
     totals = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "gram"))
-    best = collect_if_small(totals.withColumn("rank", rank).where(F.col("rank") <= size), MAX_LANGUAGES * size)
+    best = collect_if_small(totals.withColumn("rank", rank).where(F.col("rank") <= size), max_languages * size)
     if best is None:
-        raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
+        raise ValueError(f"there are more than {max_languages} languages; raise max_languages")
     profiles: dict[str, list[str]] = {}
     for row in best.sort_by("rank").to_pylist():
         profiles.setdefault(row["lang"], []).append(_spell(row["gram"]))

@@ -12,6 +12,7 @@ Windows are compared by a 64-bit hash within buckets that an independent hash ch
 Odd input: a null text has no words, and a text shorter than the window loses none. All occurrences of a
 passage go, the first too, also within one document. Ids follow `corpus.one_row_per_id`, so a repeated
 row is not its own copy. No rows give no rows.
+Texts of any length count in full, so a task's memory is in proportion to its longest.
 """
 
 import math

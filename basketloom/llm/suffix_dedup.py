@@ -17,6 +17,7 @@ so that even a passage in every block overfills no range.
 Odd input: a null text is empty, and a text shorter than `length` loses nothing. Of equal texts, that with
 the smallest id stays. Cuts fall between bytes, so what is kept need not be valid UTF-8. Ids follow
 `corpus.one_row_per_id`. No rows give no rows.
+Texts of any length count in full, so a task's memory is in proportion to its longest.
 """
 
 import math

@@ -9,6 +9,7 @@ others are shuffled. The sample only decides which way a pre-token takes, never
 
 Odd input: a null text counts as empty. The string of an added token counts as that one token, as in
 the `tokenizers` library. Ids follow `corpus.one_row_per_id`. No rows give no rows.
+Texts of any length count in full, so a task's memory is in proportion to its longest.
 """
 
 import json
