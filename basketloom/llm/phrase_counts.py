@@ -9,6 +9,7 @@ import string
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from basketloom.folders import materialize
 from basketloom.llm.corpus import valid_text
 from basketloom.llm.parcels import compress, decompress
 from basketloom.llm.texts import GOLDEN, Texts, dense_codes, mix, offsets_of, owners_of, seen_before, slices
-from basketloom.operators.arrays import as_lists, list_lengths
+from basketloom.operators.arrays import list_lengths
 
 BLOCK_BYTES = 3 << 20
 PIECE_ENDS = ".,;:!?\n\v\f\r"
@@ -29,9 +30,10 @@ PIECE_ENDS = ".,;:!?\n\v\f\r"
 _NORMAL_BYTES = bytes.maketrans(
     (string.ascii_uppercase + PIECE_ENDS).encode(), (string.ascii_lowercase + "\n" * len(PIECE_ENDS)).encode()
 )
-# A block lists its distinct pairs of language and word. `codes` spells its text by their places, with gaps.
-_BLOCK = "langs array<string>, words array<string>, counts array<bigint>, codes binary"
+# A block's distinct pairs of language and word are its *entries*. `codes` spells its text by their places, with gaps.
+_BLOCK = "langs array<string>, totals array<bigint>, entry_langs binary, entry_words binary, codes binary"
 _COUNTS = "lang string, phrase string, f bigint, lead bigint"
+_COUNT_NAMES = ["lang", "phrase", "f", "lead"]
 _GAP = -1
 
 
@@ -44,21 +46,41 @@ def _coded(block_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
         visible = np.frombuffer(normal.translate(None, b" \t\n"), np.uint8)
         words = Texts(visible, offsets_of(spans.ends - spans.starts)).to_arrow()
         documents = owners_of(spans.offsets)
-        languages = batch["lang"].dictionary_encode().indices.to_numpy().astype(np.int64)
-        codes = dense_codes(languages[documents] * len(words) + words.dictionary_encode().indices.to_numpy())
+        langs = batch["lang"].dictionary_encode()
+        word_langs = langs.indices.to_numpy().astype(np.int64)[documents]
+        codes = dense_codes(word_langs * len(words) + words.dictionary_encode().indices.to_numpy())
         firsts = np.flatnonzero(~seen_before(codes))
         piece_starts = np.union1d(spans.offsets, np.searchsorted(spans.starts, np.flatnonzero(texts.data == ord("\n"))))
-        entries = {
-            "langs": batch["lang"].take(documents[firsts]),
-            "words": words.take(firsts).cast(pa.string()),
-            "counts": np.bincount(codes),
+        spaced = pc.binary_join_element_wise(words.take(firsts), b"", b" ")
+        block = {
+            "langs": langs.dictionary.to_pylist(),
+            "totals": np.bincount(word_langs, minlength=len(langs.dictionary)),
+            "entry_langs": compress(word_langs[firsts].astype(np.int32)),
+            "entry_words": compress(Texts.of(spaced).data),
+            "codes": compress(np.insert(codes, piece_starts, _GAP)),
         }
-        columns = {name: as_lists(values, [len(firsts)]) for name, values in entries.items()}
-        yield pa.record_batch(columns | {"codes": [compress(np.insert(codes, piece_starts, _GAP))]})
+        yield pa.RecordBatch.from_pylist([block])
 
 
-def _word_keys(langs: pa.Array, words: pa.Array) -> np.ndarray:
-    return mix(Texts.of(words).hashes() + Texts.of(langs).hashes() * GOLDEN)
+class _Entries(NamedTuple):
+    """Words, each with its language."""
+
+    langs: pa.DictionaryArray
+    words: pa.Array
+
+    def keys(self) -> np.ndarray:
+        lang_keys = Texts.of(self.langs.dictionary).hashes() * GOLDEN
+        return mix(Texts.of(self.words).hashes() + lang_keys[self.langs.indices.to_numpy()])
+
+
+def _opened(blocks: Iterable[pa.RecordBatch]) -> Iterator[tuple[_Entries, np.ndarray]]:
+    """The entries and the codes of each block."""
+    for batch in blocks:
+        for langs, _, *packed in zip(*batch.columns):
+            entry_langs, spaced, codes = (decompress(part.as_buffer()) for part in packed)
+            words = pc.split_pattern(spaced.tobytes(), " ").values[:-1].cast(pa.string())
+            langs = pa.DictionaryArray.from_arrays(entry_langs.view(np.int32), langs.values)
+            yield _Entries(langs, words), codes.view(np.int32)
 
 
 class _KeyTable:
@@ -85,7 +107,8 @@ def _probes(batch: pa.Table, max_words: int) -> tuple[dict, dict]:
     split = pc.split_pattern(batch["phrase"].combine_chunks(), " ")
     sizes, leads = list_lengths(split), batch["lead"].to_numpy()
     offsets = offsets_of(sizes)
-    words = _word_keys(batch["lang"].combine_chunks().take(owners_of(offsets)), split.flatten())
+    langs = batch["lang"].combine_chunks().dictionary_encode()
+    words = _Entries(langs.take(owners_of(offsets)), split.flatten()).keys()
     keys, phrases, endings = np.zeros(len(sizes), np.uint64), {}, {}
     for size in range(1, max_words + 1):
         keys = words[offsets[1:] - np.minimum(size, sizes)] + keys * GOLDEN
@@ -103,11 +126,12 @@ def _relatives(
     Matches grow backwards from their last word, so each step looks only at what the one before has left.
     """
     places = defaultdict(list)
-    is_last = np.append(phrases[1].find(word_keys) | endings[1].find(word_keys), 0) > 0
-    starts = np.flatnonzero(is_last[codes])
-    keys = word_keys[codes[starts]]
+    leads, open_ended = phrases[1].find(word_keys), endings[1].find(word_keys) > 0
+    starts = np.flatnonzero(np.append(open_ended | (leads > 0), False)[codes])
+    keys, leads, open_ended = (of_entries[codes[starts]] for of_entries in (word_keys, leads, open_ended))
     for size in phrases:
-        leads, open_ended = phrases[size].find(keys), endings[size].find(keys) > 0
+        if size > 1:
+            leads, open_ended = phrases[size].find(keys), endings[size].find(keys) > 0
         whole, leads = starts[leads > 0], leads[leads > 0]
         starts, keys = starts[open_ended], keys[open_ended]
         places[size + 1].append((whole, leads))
@@ -123,10 +147,9 @@ def _relatives(
         yield size, starts, leads[firsts]
 
 
-def _tally(
-    langs: pa.Array, words: pa.Array, codes: np.ndarray, size: int, starts: np.ndarray, leads: np.ndarray
-) -> pa.RecordBatch:
+def _tally(entries: _Entries, codes: np.ndarray, size: int, starts: np.ndarray, leads: np.ndarray) -> pa.RecordBatch:
     """Count the distinct phrases of `size` words at `starts`, but for those that begin or end in a gap."""
+    langs, words = entries
     sound = (codes[starts] != _GAP) & (codes[starts + size - 1] != _GAP)
     starts, leads = starts[sound], leads[sound]
     kinds = codes[starts]
@@ -135,16 +158,20 @@ def _tally(
     firsts = np.flatnonzero(~seen_before(kinds))
     starts, counts = starts[firsts], np.bincount(kinds)
     spelt = pc.binary_join_element_wise(*(words.take(codes[starts + step]) for step in range(size)), " ")
-    return pa.record_batch({"lang": langs.take(codes[starts]), "phrase": spelt, "f": counts, "lead": leads[firsts]})
+    return pa.record_batch([langs.take(codes[starts]).dictionary_decode(), spelt, counts, leads[firsts]], _COUNT_NAMES)
 
 
 def _count_around(probes: Broadcast, blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     tables = [{size: _KeyTable(*arrays) for size, arrays in kind.items()} for kind in probes.value]
-    for batch in blocks:
-        for langs, words, packed in zip(*batch.columns):
-            langs, words, codes = langs.values, words.values, decompress(packed.as_py()).view(np.int32)
-            for places in _relatives(_word_keys(langs, words), codes, *tables):
-                yield _tally(langs, words, codes, *places)
+    for entries, codes in _opened(blocks):
+        for places in _relatives(entries.keys(), codes, *tables):
+            yield _tally(entries, codes, *places)
+
+
+def _count_words(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for (langs, words), codes in _opened(blocks):
+        counts = np.bincount(codes[codes != _GAP])
+        yield pa.record_batch([langs.dictionary_decode(), words, counts, np.zeros_like(counts)], _COUNT_NAMES)
 
 
 def _frequent(counts: DataFrame, min_count: int) -> DataFrame:
@@ -162,13 +189,12 @@ class CodedCorpus:
 
     def totals(self) -> DataFrame:
         """(lang, n): the number of all word occurrences."""
-        entries = self._blocks.selectExpr("inline(arrays_zip(langs, counts)) AS (lang, f)")
+        entries = self._blocks.selectExpr("inline(arrays_zip(langs, totals)) AS (lang, f)")
         return materialize(entries.groupBy("lang").agg(F.expr("sum(f) AS n")))
 
     def words(self, min_count: int) -> DataFrame:
         """(lang, phrase, f, lead) for the single words that occur `min_count` times. Their `lead` is 0."""
-        entries = self._blocks.selectExpr("inline(arrays_zip(langs, words, counts)) AS (lang, phrase, f)", "0L AS lead")
-        return _frequent(entries, min_count)
+        return _frequent(self._blocks.mapInArrow(_count_words, _COUNTS), min_count)
 
     def around(self, batch: pa.Table, max_words: int, min_count: int) -> DataFrame:
         """(lang, phrase, f, lead) for the relatives of a batch of (lang, phrase, lead) that occur `min_count` times.
@@ -177,7 +203,6 @@ class CodedCorpus:
         of several words with one more in front, and their endings of several words. None exceeds `max_words`.
         """
         probes = self._blocks.sparkSession.sparkContext.broadcast(_probes(batch, max_words))
-        blocks = self._blocks.select("langs", "words", "codes")
-        counts = _frequent(blocks.mapInArrow(partial(_count_around, probes), _COUNTS), min_count)
+        counts = _frequent(self._blocks.mapInArrow(partial(_count_around, probes), _COUNTS), min_count)
         probes.destroy()
         return counts
