@@ -14,17 +14,17 @@ MAX_LABELLERS = 12
 
 # Votes that every labeller is credited with beforehand, by true class. They say that it beats chance,
 # which tells the classes apart, and that it seldom condemns good text, which protects a clean corpus.
-_PRIOR_VOTES = np.array([[4.0, 2.0, 4.0], [0.01, 6.0, 4.0]])
+_PRIOR_VOTES = np.array([[4.0, 2.0], [0.01, 6.0]])
 _MAX_ITERATIONS = 200
 _TOLERANCE = 1e-7
 
 
 class Labeller(NamedTuple):
-    """Two SQL conditions; a row that meets neither gets no vote."""
+    """Two SQL conditions; a row that meets neither gets no vote, which speaks for neither class."""
 
     name: str
     junk: str
-    good: str = "false"
+    good: str = "true"
 
     def vote(self) -> Column:
         """`JUNK`, `GOOD` or `ABSTAIN`."""
@@ -38,7 +38,7 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LabelModel:
-    """`chances[labeller, true class, vote]` is how likely that labeller votes so on a document of that class."""
+    """`chances[labeller, true class, vote]` is the share of that vote in all that it casts on that class."""
 
     labellers: Sequence[Labeller]
     good_share: float
@@ -47,11 +47,11 @@ class LabelModel:
     def evidence(self) -> tuple[float, np.ndarray]:
         """The log odds of a good document beforehand, and what each vote of each labeller adds to them."""
         prior = float(np.log(self.good_share / (1 - self.good_share)))
-        return prior, np.log(self.chances[:, GOOD] / self.chances[:, JUNK])
+        return prior, np.insert(np.log(self.chances[:, GOOD] / self.chances[:, JUNK]), ABSTAIN, 0, axis=1)
 
     def accuracies(self) -> dict[str, float]:
         """How often each labeller is estimated to be right when it votes."""
-        joint = self.chances[:, :, :ABSTAIN] * np.array([[1 - self.good_share], [self.good_share]])
+        joint = self.chances * np.array([[1 - self.good_share], [self.good_share]])
         return {labeller.name: float(votes.trace() / votes.sum()) for labeller, votes in zip(self.labellers, joint)}
 
     def posterior(self) -> Column:
@@ -73,7 +73,7 @@ def fit_label_model(signals: DataFrame, labellers: Sequence[Labeller]) -> LabelM
     good = 1.0 - (patterns == JUNK).any(axis=1)
     for _ in range(_MAX_ITERATIONS):
         documents = np.stack([1 - good, good], axis=1) * counts[:, None]
-        seen = np.einsum("pc,plv->lcv", documents, votes) + _PRIOR_VOTES
+        seen = np.einsum("pc,plv->lcv", documents, votes[:, :, :ABSTAIN]) + _PRIOR_VOTES
         good_share = (documents[:, GOOD].sum() + 1) / (counts.sum() + 2)
         model = LabelModel(labellers, good_share, seen / seen.sum(axis=2, keepdims=True))
         prior, per_vote = model.evidence()

@@ -4,11 +4,13 @@ Overlapping heuristics vote on every document, and a label model learns from all
 each is. Its posteriors are the soft labels of a logistic scorer over hashed features. The scorer is
 fitted on a sample whose size `sample_rows` bounds, and then scores every whole text. A fit holds only
 features, and a bounded number of them, so its memory does not depend on how long the texts are.
+The scorer knows nothing of junk too rare to be in the sample, so no text scores above its own posterior.
 
-Odd input: a text that is null or has no word scores 0 and is rejected. Shortness is no fault: the fewer
-words a text has, the nearer its score stays to that of an average good one. Every row is handled on
+Odd input: a text that is null or has no word scores 0 and is rejected. Shortness is no fault: the shorter
+a text, the plainer its faults must be, and a labeller that cannot tell abstains. Every row is handled on
 its own, whatever its id. No rows give no rows, and a scorer fitted to nothing rejects only blank texts.
-A long run without white space counts as many words, for the heuristics and the scorer alike.
+A long run without white space counts as many words, for the heuristics and the scorer alike. Texts of
+any length are judged in full; a task needs some 40 times its longest in memory.
 """
 
 import math
@@ -23,29 +25,33 @@ from pyspark.sql import functions as F
 from basketloom.folders import materialize
 from basketloom.llm.corpus import ids_and_texts, sample_of_about, valid_text
 from basketloom.llm.label_model import Labeller, LabelModel, fit_label_model, sigmoid
-from basketloom.llm.text_signals import FEATURE_BITS, PIECE_CHARACTERS, SIGNALS, TextAnalysis
+from basketloom.llm.text_signals import FEATURE_BITS, SIGNALS, TextAnalysis
 from basketloom.llm.texts import Texts, cuts, offsets_of, slices
 from basketloom.operators.arrays import list_lengths
 
-# Shares say little about a short text, so one is only condemned if it has enough words or visible characters.
-_ENOUGH = f"(words >= 20 OR characters >= {20 * PIECE_CHARACTERS})"
+# A share says little about a few units, so a text is condemned only if it stays junk beside this many sound ones.
+_BENEFIT_OF_DOUBT = {"characters": 24, "letters": 24, "words": 10}
 
 
-def _at_most(name: str, signal: str, good: float, junk: float) -> Labeller:
-    return Labeller(name, junk=f"{_ENOUGH} AND {signal} > {junk}", good=f"NOT {_ENOUGH} OR {signal} <= {good}")
+def _at_most(name: str, share: str, units: str, good: float, junk: float) -> Labeller:
+    """A labeller that abstains unless the text has enough units for its vote to survive a few more."""
+    faulty, doubt = f"({share}) * {units}", _BENEFIT_OF_DOUBT[units]
+    return Labeller(name, f"{faulty} > {junk} * ({units} + {doubt})", f"{faulty} + 1 <= {good} * ({units} + 1)")
 
 
 LABELLERS = (
-    _at_most("few letters", "1 - letter_share", good=0.08, junk=0.12),
-    _at_most("shouting", "capital_share", good=0.2, junk=0.5),
-    _at_most("digits", "digit_share", good=0.1, junk=0.2),
-    _at_most("symbols", "symbol_share", good=0.03, junk=0.06),
-    _at_most("letterless words", "letterless_word_share", good=0.1, junk=0.2),
-    _at_most("decorated words", "decorated_word_share", good=0.1, junk=0.2),
-    _at_most("small vocabulary", "repeated_word_share - log10(words + 1) / 10", good=0.3, junk=0.45),
-    _at_most("one word dominates", "top_word_share", good=0.15, junk=0.25),
-    _at_most("repeated phrases", "repeated_trigram_share", good=0.25, junk=0.4),
-    _at_most("repeated lines", "repeated_line_share", good=0.2, junk=0.4),
+    _at_most("few letters", "1 - letter_share", "characters", good=0.08, junk=0.12),
+    _at_most("shouting", "capital_share", "letters", good=0.2, junk=0.4),
+    _at_most("digits", "digit_share", "characters", good=0.1, junk=0.3),
+    _at_most("symbols", "symbol_share", "characters", good=0.03, junk=0.06),
+    _at_most("few vowels", "consonant_share", "letters", good=0.75, junk=0.85),
+    _at_most("vowelless words", "vowelless_word_share", "words", good=0.25, junk=0.5),
+    _at_most("letterless words", "letterless_word_share", "words", good=0.1, junk=0.2),
+    _at_most("decorated words", "decorated_word_share", "words", good=0.1, junk=0.2),
+    _at_most("small vocabulary", "repeated_word_share - log10(words + 1) / 10", "words", good=0.3, junk=0.45),
+    _at_most("one word dominates", "top_word_share", "words", good=0.15, junk=0.25),
+    _at_most("repeated phrases", "repeated_trigram_share", "words", good=0.25, junk=0.4),
+    _at_most("repeated lines", "repeated_line_share", "characters", good=0.2, junk=0.4),
 )
 
 _SLICE_BYTES = 1 << 20
@@ -67,14 +73,19 @@ def _signals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(TextAnalysis(Texts.of(batch["text"])).signals())
 
 
+def _summed(cells: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    cells, places = np.unique_inverse(cells)
+    return cells, np.bincount(places, amounts)
+
+
 def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's signals, and the features that occur in it with their values."""
     for batch in slices(batches, _SLICE_BYTES):
         analysis = TextAnalysis(Texts.of(batch["text"]))
-        owners, features, amounts = analysis.features()
-        cells, places = np.unique(owners * _FEATURES + features, return_inverse=True)
+        kinds = (_summed(owners * _FEATURES + features, amounts) for owners, features, amounts in analysis.features())
+        cells, amounts = _summed(*map(np.concatenate, zip(*kinds)))
         rows, features = np.divmod(cells, _FEATURES)
-        values = np.bincount(places, amounts) / (analysis.n_words[rows] + _DAMPING_WORDS)
+        values = amounts / (analysis.n_words[rows] + _DAMPING_WORDS)
         offsets = offsets_of(np.bincount(rows, minlength=len(batch)))
         yield pa.record_batch(
             {
@@ -141,27 +152,31 @@ class QualityClassifier:
         rows, weights = zip(*fitted) if fitted else ([1], [np.zeros(_FEATURES)])
         return cls(label_model, bias, np.average(weights, axis=0, weights=rows))
 
-    def _score(self, docs: DataFrame) -> Column:
-        bias, weights = self.bias, docs.sparkSession.sparkContext.broadcast(self.weights)
+    def _scored(self, docs: DataFrame, carried: Column) -> DataFrame:
+        """For every document, what is `carried` as `row`, and its `score`."""
+        weights = docs.sparkSession.sparkContext.broadcast(self.weights)
 
-        def score_slice(texts: pa.Array) -> np.ndarray:
+        def measure(texts: pa.Array) -> pa.RecordBatch:
             analysis = TextAnalysis(Texts.of(texts))
-            owners, features, amounts = analysis.features()
-            words, sums = analysis.n_words, np.bincount(owners, weights.value[features] * amounts, len(texts))
-            return np.where(words > 0, sigmoid(bias + sums / (words + _DAMPING_WORDS)), 0.0)
+            kinds = analysis.features()
+            total = sum(np.bincount(rows, weights.value[cells] * amounts, len(texts)) for rows, cells, amounts in kinds)
+            return pa.record_batch({"learned": total / (analysis.n_words + _DAMPING_WORDS), **analysis.signals()})
 
-        @F.arrow_udf("double")
-        def quality_score(texts: pa.Array) -> pa.Array:
+        @F.arrow_udf(f"learned double, {_SIGNALS}")
+        def measures(texts: pa.Array) -> pa.Array:
             pieces = slices([pa.record_batch({"text": texts})], _SLICE_BYTES)
-            return pa.array(np.concatenate([[], *(score_slice(piece["text"]) for piece in pieces)]))
+            return pa.concat_batches([measure(piece["text"]) for piece in pieces]).to_struct_array()
 
-        return quality_score(valid_text())
+        measured = docs.select(carried.alias("row"), measures(valid_text()).alias("found")).select("row", "found.*")
+        learned = 1 / (1 + F.exp(-self.bias - F.col("learned")))
+        score = F.when(F.col("words") > 0, F.least(learned, self.label_model.posterior())).otherwise(0.0)
+        return measured.select("row", score.alias("score"))
 
     def classify(self, docs: DataFrame) -> DataFrame:
         """(doc_id, score, kept) for every row. The score is the probability that the text is good."""
-        scored = docs.select("doc_id", self._score(docs).alias("score"))
+        scored = self._scored(docs, F.col("doc_id")).toDF("doc_id", "score")
         return scored.withColumn("kept", F.col("score") >= self.threshold)
 
     def keep_good(self, docs: DataFrame) -> DataFrame:
         """The rows that are not rejected, with all their columns unchanged."""
-        return docs.where(self._score(docs) >= self.threshold)
+        return self._scored(docs, F.struct("*")).where(F.col("score") >= self.threshold).select("row.*")

@@ -1,6 +1,7 @@
 """What the quality classifier sees of a text: statistics for its labellers and hashed features for its scorer."""
 
 import unicodedata
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -21,10 +22,13 @@ FEATURE_BITS = 16
 SIGNALS = (
     "words",
     "characters",
+    "letters",
     "letter_share",
     "capital_share",
     "digit_share",
     "symbol_share",
+    "consonant_share",
+    "vowelless_word_share",
     "letterless_word_share",
     "decorated_word_share",
     "repeated_word_share",
@@ -39,6 +43,7 @@ PIECE_CHARACTERS = 8
 
 # The marks of ordinary prose, beside brackets, dashes and quotes.
 _PUNCTUATION = ".,;:?'\"¿¡…、。，？"
+_CONSONANTS = "bcdfghjklmnpqrstvwxz"
 
 
 def _shape(character: str) -> str:
@@ -53,12 +58,14 @@ def _shape(character: str) -> str:
     return "." if character in _PUNCTUATION or category in ("Ps", "Pe", "Pd", "Pi", "Pf", "Zs") else "#"
 
 
-def _shapes(texts: Texts) -> Texts:
+def _shapes(texts: Texts) -> tuple[Texts, np.ndarray]:
+    """The shape of every character, and whether it is one of the `_CONSONANTS` in either case."""
     points, offsets = texts.code_points()
     table = np.zeros(int(points.max(initial=0)) + 1, np.uint8)
     for point in np.flatnonzero(np.bincount(points)).tolist():
         table[point] = ord(_shape(chr(point)))
-    return Texts(table[points], offsets)
+    is_consonant = np.isin(np.arange(len(table)), list((_CONSONANTS + _CONSONANTS.upper()).encode()))
+    return Texts(table[points], offsets), is_consonant[points]
 
 
 def _cut_long_runs(runs: Words) -> Words:
@@ -83,17 +90,26 @@ def _within_text(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
     return hashes + owners.astype(np.uint64) * GOLDEN
 
 
+def _buckets(features: np.ndarray) -> np.ndarray:
+    return (mix(features) >> 64 - FEATURE_BITS).view(np.int64)
+
+
 class TextAnalysis:
     """The words of a batch of texts, with their shapes and repetitions."""
 
     def __init__(self, texts: Texts):
-        self._texts, self._shapes = texts, _shapes(texts)
+        self._texts, (self._shapes, self._consonants) = texts, _shapes(texts)
         self._words = _cut_long_runs(self._shapes.words())
         self._owners = owners_of(self._words.offsets)
         self.n_words = np.diff(self._words.offsets)
         self._hashes = texts.ascii_lower().word_hashes(_in_bytes(self._words, texts))
         trigrams = self._hashes + mix(self._previous(self._hashes + mix(self._previous(self._hashes))))
         self._repeats_trigram = seen_before(_within_text(trigrams, self._owners))
+        self._count = {kind: self._characters(self._shapes.data == ord(kind)) for kind in " A0.#"}
+
+    def _characters(self, flags: np.ndarray) -> np.ndarray:
+        """How many characters of each text are flagged."""
+        return np.array([np.count_nonzero(own) for own in np.split(flags, self._shapes.offsets[1:-1])])
 
     def _previous(self, values: np.ndarray) -> np.ndarray:
         """Each word's predecessor's value; 0 for a text's first word."""
@@ -114,8 +130,11 @@ class TextAnalysis:
 
     def signals(self) -> dict[str, np.ndarray]:
         """The `SIGNALS` of each text. Shares of characters leave white space out."""
-        shapes, offsets = self._shapes
-        count = {kind: np.diff(np.searchsorted(np.flatnonzero(shapes == ord(kind)), offsets)) for kind in " A0.#"}
+        (shapes, offsets), count = self._shapes, self._count
+        has_letter, has_vowel = (
+            np.logical_or.reduceat(flags, self._words.starts)
+            for flags in (shapes >= ord("A"), (shapes >= ord("A")) & ~self._consonants)
+        )
         visible = np.diff(offsets) - count[" "]
         letters = visible - count["0"] - count["."] - count["#"]
         top_word = np.zeros(len(self.n_words), np.int64)
@@ -124,11 +143,14 @@ class TextAnalysis:
         return {
             "words": self.n_words.astype(float),
             "characters": visible.astype(float),
+            "letters": letters.astype(float),
             "letter_share": letters / np.maximum(visible, 1),
             "capital_share": count["A"] / np.maximum(letters, 1),
             "digit_share": count["0"] / np.maximum(visible, 1),
             "symbol_share": count["#"] / np.maximum(visible, 1),
-            "letterless_word_share": self._word_share(~np.logical_or.reduceat(shapes >= ord("A"), self._words.starts)),
+            "consonant_share": self._characters(self._consonants) / np.maximum(letters, 1),
+            "vowelless_word_share": self._word_share(has_letter & ~has_vowel),
+            "letterless_word_share": self._word_share(~has_letter),
             "decorated_word_share": self._word_share(shapes[self._words.ends - 1] == ord("#")),
             "repeated_word_share": self._word_share(seen_before(codes)),
             "top_word_share": top_word / np.maximum(self.n_words, 1),
@@ -136,8 +158,8 @@ class TextAnalysis:
             "repeated_line_share": self._repeated_line_share(),
         }
 
-    def features(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The text, the bucket and the amount, in words, of every occurrence of a feature.
+    def features(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For one kind of feature at a time, the text, the bucket and the amount, in words, of its occurrences.
 
         A word's features are itself, its shape, the outline of it and its predecessor, and whether it
         ends three words that the text has had before. One more occurs with every capital, and one with
@@ -152,10 +174,9 @@ class TextAnalysis:
             outline << 16 | self._previous(outline),
             self._repeats_trigram.astype(np.uint64),
         )
-        marked = np.flatnonzero((shapes == ord("A")) | (shapes == ord("0")) | (shapes == ord("#")))
-        owners = [self._owners] * len(kinds) + [owners_of(np.searchsorted(marked, self._shapes.offsets))]
-        amounts = np.repeat([1, 1 / PIECE_CHARACTERS], [len(kinds) * len(self._owners), len(marked)])
-        kinds += ((shapes[marked] == ord("A")).astype(np.uint64),)
-        salts = mix(np.arange(1, len(kinds) + 1, dtype=np.uint64))
-        buckets = [mix(kind + salt) >> 64 - FEATURE_BITS for kind, salt in zip(kinds, salts)]
-        return np.concatenate(owners), np.concatenate(buckets).astype(np.int64), amounts
+        *word_salts, mark_salt = mix(np.arange(1, len(kinds) + 2, dtype=np.uint64))
+        for kind, salt in zip(kinds, word_salts):
+            yield self._owners, _buckets(kind + salt), np.ones(len(kind))
+        for value, marks in enumerate([self._count["0"] + self._count["#"], self._count["A"]]):
+            owners = np.flatnonzero(marks)
+            yield owners, _buckets(np.full(len(owners), value, np.uint64) + mark_salt), marks[owners] / PIECE_CHARACTERS

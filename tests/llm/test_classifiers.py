@@ -1,5 +1,7 @@
 """Language and quality: against plain Python, and by accuracy on documents that taught them nothing."""
 
+import base64
+import json
 import random
 import zlib
 from collections import Counter
@@ -150,10 +152,14 @@ def test_long_texts_with_few_spaces_are_judged_by_all_their_characters(spark):
     assert rows_of(found.select("doc_id", "kept")) == [(key, key < len(good)) for key in range(len(good + junk))]
 
 
-def test_long_runs_are_rejected_by_a_scorer_that_was_not_fitted_to_them(spark, sample_dir):
+def test_plain_junk_is_rejected_by_a_scorer_that_was_not_fitted_to_it(spark, sample_dir):
     rng = random.Random(7)
     # This junk is made up for the test.
     junk = {key: run_of(rng, alphabet, 100_000) for key, alphabet in enumerate([digits, "#$%&*+=€", "QWERTY"])}
+    kinds = ["$$$ ### !!! @@@ %%% ^^^", "1 22 333 4444 55555 666666", base64.b64encode(rng.randbytes(75_000)).decode()]
+    kinds += [" ".join(run_of(rng, marks, rng.randint(2, 9)) for _ in range(400)) for marks in (".,;:?-", "bdgklmrst")]
+    kinds += ["\n".join(json.dumps({"id": n, "name": prose(rng, 1), "ok": True, "at": [n, 7]}) for n in range(100))]
+    junk |= enumerate(kinds, len(junk))
     found = QualityClassifier.fit(read_documents(spark, sample_dir)).classify(documents(spark, junk))
     assert rows_of(found.select("doc_id", "kept")) == [(key, False) for key in junk]
 
