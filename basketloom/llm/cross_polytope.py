@@ -14,9 +14,11 @@ from basketloom.llm.texts import mix
 
 _TRANSFORMS = 3
 # Three transforms only resemble a random rotation in enough dimensions.
-_LEAST_WIDTH = 32
+LEAST_WIDTH = 32
+# Longer vectors are folded to this width under random signs, which nearly keeps their angles.
+MOST_WIDTH = 1024
 _VECTORS_PER_CELL = 1024
-_TRIAL_PAIRS = 4000
+_TRIAL_PAIRS, _PAIRS_PER_STEP = 4000, 250
 
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
@@ -38,7 +40,7 @@ def _nearest_axes(columns: np.ndarray, signs: np.ndarray, count: int) -> np.ndar
 
 @dataclass(frozen=True)
 class CrossPolytopeTables:
-    """`tables` tables of `hashes` hashes each, for vectors of `width` components at most."""
+    """`tables` tables of `hashes` hashes each, for vectors that are padded or folded to `width`, a power of two."""
 
     width: int
     hashes: int
@@ -47,27 +49,30 @@ class CrossPolytopeTables:
     seed: int
 
     @classmethod
-    def design(cls, dimension: int, vectors: int, cosine: float, recall: float, probes: int, seed: int):
+    def design(cls, width: int, vectors: int, cosine: float, recall: float, probes: int, seed: int):
         """Enough hashes to keep cells small among `vectors`, and tables to find a pair at `cosine` with `recall`."""
-        width = max(_LEAST_WIDTH, 1 << (dimension - 1).bit_length())
-        probes = min(probes, width)
         hashes = 1 + max(1, math.ceil(math.log(max(vectors, 1) / _VECTORS_PER_CELL, 2 * width)))
         miss = 1 - cls(width, hashes, 1, probes, seed)._hit_rate(cosine)
         return cls(width, hashes, math.ceil(math.log(1 - recall) / math.log(miss)), probes, seed)
 
     def _hit_rate(self, cosine: float) -> float:
         """A cautious estimate, from random pairs, of how often the first table finds a pair at `cosine`."""
-        random = np.random.default_rng(self.seed).normal(size=(_TRIAL_PAIRS, self.width, 2))
-        one, across = np.linalg.qr(random).Q.transpose(2, 0, 1)
-        cells, axes = self.locate(one)
-        other_cells, other_axes = self.locate(cosine * one + math.sqrt(1 - cosine**2) * across)
-        hits = np.count_nonzero((cells == other_cells)[:, 0] & (axes[:, 0] == other_axes[:, 0, :1]).any(axis=1))
+        random, hits = np.random.default_rng(self.seed), 0
+        for _ in range(_TRIAL_PAIRS // _PAIRS_PER_STEP):
+            one, across = np.linalg.qr(random.normal(size=(_PAIRS_PER_STEP, self.width, 2))).Q.transpose(2, 0, 1)
+            cells, axes = self.locate(one)
+            other_cells, other_axes = self.locate(cosine * one + math.sqrt(1 - cosine**2) * across)
+            hits += np.count_nonzero((cells == other_cells)[:, 0] & (axes[:, 0] == other_axes[:, 0, :1]).any(axis=1))
         return max(hits - math.sqrt(hits), 1) / _TRIAL_PAIRS
 
     def locate(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """`cells[vector, table]`, and `axes[vector, table]`: its own bucket in that cell, then the others to probe."""
-        columns = np.zeros((self.width, len(vectors)), np.float32)
+        folds = math.ceil(vectors.shape[1] / self.width)
+        columns = np.zeros((folds * self.width, len(vectors)), np.float32)
         columns[: vectors.shape[1]] = vectors.T
+        if folds > 1:
+            columns *= np.random.default_rng([self.seed, 1]).choice(np.float32([-1, 1]), (len(columns), 1))
+            columns = columns.reshape(folds, self.width, -1).sum(axis=0)
         shape = self.tables, self.hashes, _TRANSFORMS, self.width
         cells, axes = [], []
         for *leading, last in np.random.default_rng(self.seed).choice(np.float32([-1, 1]), shape):

@@ -6,12 +6,12 @@ links and a local class for each vector. Equal vectors are represented once, and
 into tiles of bounded size that together hold all its pairs.
 
 Odd input: a vector that is null, empty or zero, has a null or non-finite component, or has a null label
-links with nothing. Vectors of different lengths never link. Ids follow `corpus.one_row_per_id`. No rows
-give no rows.
+links with nothing. Vectors of different lengths never link, and each may be of any length without
+burdening the others. Ids follow `corpus.one_row_per_id`. No rows give no rows.
 """
 
-from collections.abc import Iterable, Iterator
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from basketloom.folders import materialize
 from basketloom.llm.corpus import one_row_per_id
-from basketloom.llm.cross_polytope import CrossPolytopeTables
+from basketloom.llm.cross_polytope import LEAST_WIDTH, MOST_WIDTH, CrossPolytopeTables
 from basketloom.llm.linking import map_tiles, smallest_linked
-from basketloom.llm.texts import spread_ranges
+from basketloom.llm.texts import cuts, spread_ranges
 from basketloom.operators.arrays import as_vectors
 from basketloom.operators.graph import lowest_connected
 from basketloom.operators.skew import lookup
@@ -43,14 +43,25 @@ def _scaled(vectors: pa.ListArray) -> np.ndarray:
 
 
 def _locate(tables: CrossPolytopeTables, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    step = 1 + _COMPONENTS_PER_STEP // tables.width
     for batch in batches:
-        for rows in (batch.slice(start, step) for start in range(0, len(batch), step)):
+        sizes = np.maximum(np.diff(batch["embedding"].offsets), tables.width)
+        for rows in (batch[step] for step in cuts(sizes, _COMPONENTS_PER_STEP)):
             cells, axes = tables.locate(_scaled(rows["embedding"]))
             rows = rows.append_column("cells", as_vectors(cells))
             yield rows.append_column("axes", as_vectors(axes.reshape(len(rows), -1)))
 
 
+def _located(distinct: DataFrame, design: Callable[[int, int], CrossPolytopeTables]) -> DataFrame:
+    """Add `cells` and `axes`, from tables made for each width that some two vectors of one scope have."""
+    power = F.pow(2, F.ceil(F.log2(F.size("embedding"))))
+    width = F.least(F.greatest(power, F.lit(LEAST_WIDTH)), F.lit(MOST_WIDTH)).cast("int")
+    scopes = distinct.groupBy("scope", width.alias("width")).count().where("count > 1")
+    largest_scopes = scopes.groupBy("width").max("count").collect() or [(LEAST_WIDTH, 0)]
+    schema = f"{distinct.schema.toDDL()}, cells array<int>, axes array<int>"
+    parts = (distinct.where(width == w).mapInArrow(partial(_locate, design(w, n)), schema) for w, n in largest_scopes)
+    return materialize(reduce(DataFrame.union, parts))
+
+
 def _candidates(tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The pairs that this tile answers for: the smaller id probes the other's bucket here and in no earlier table."""
     table, ids, parts = tile["table"][0].as_py(), tile["vec_id"].to_numpy(), tile["part"].to_numpy()
@@ -122,13 +133,9 @@ def near_duplicate_vectors(
         .groupBy("digest", "embedding", F.xxhash64("label", F.size("embedding")).alias("scope"))
         .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
     )
-    scopes = distinct.groupBy("scope", F.size("embedding").alias("dimension")).count()
-    dimension, largest_scope = scopes.selectExpr("max(dimension)", "max(count)").first()
-    tables = CrossPolytopeTables.design(dimension or 1, largest_scope or 0, threshold, recall, probes, seed)
-
-    plain = distinct.drop("digest")
-    schema = f"{plain.schema.toDDL()}, cells array<int>, axes array<int>"
-    tiles = _tiles(materialize(plain.mapInArrow(partial(_locate, tables), schema)), tables.probes)
+    probes = min(probes, LEAST_WIDTH)
+    design = partial(CrossPolytopeTables.design, cosine=threshold, recall=recall, probes=probes, seed=seed)
+    tiles = _tiles(_located(distinct.drop("digest"), design), probes)
     found = materialize(map_tiles(tiles, partial(_link_tile, threshold), "vec_id bigint, lowest bigint, links bigint"))
 
     classes = (
