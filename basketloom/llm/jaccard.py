@@ -5,7 +5,8 @@
    same cell, which leaves most documents in no cell or one. Equal sets are represented once.
 2. Each cell gets an inverted index, in which DivideSkip finds the documents that reach the required
    overlap with each member. For classes, the lists skip over documents already known to be in the
-   member's own, so a group of near copies costs about one search, not one per pair.
+   member's own, so a group of near copies costs about one search, not one per pair. They also skip those that
+   a bitmap of the shingles proves too different (Sandes, Teodoro and Melo, 2020), as filled-in forms mostly are.
 3. A large cell is searched in parts that all hold one typical member, its *pivot*. Members that stay outside
    the pivot's class are then searched against all other parts, so no link between classes is lost.
 
@@ -13,13 +14,13 @@ Shingles are compared by 64-bit hashes of their words, A-Z lower-cased.
 
 Odd input: a text with fewer words than a shingle has the whole sequence as its one shingle. A text that
 is null or has no words has none and links with nothing. Ids follow `corpus.one_row_per_id`. No rows
-give no rows.
+give no rows. Texts of any length count in full; a task needs some 30 times its longest in memory.
 """
 
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -133,26 +134,41 @@ class _Tile:
         self._similarity = similarity
         self._sizes, self._max_partner = rows["n_shingles"].to_numpy(), rows["max_partner"].to_numpy()
         owners, hashes = similarity.shingles(Texts.of(rows["text"]))
-        self._tokens, self._offsets = dense_codes(hashes), offsets_of(self._sizes)
-        self._index = InvertedIndex(self._tokens, owners)
+        self._owners, self._hashes, self._offsets = owners, hashes, offsets_of(self._sizes)
         self._unsearched = np.ones(len(rows), bool)
+        bits = max(6, int(self._sizes.mean()).bit_length() + 1)
+        marks = np.zeros((len(rows), 1 << bits), bool)
+        marks[owners, (hashes >> 64 - bits).view(np.int64)] = True
+        self._bitmaps = np.packbits(marks, axis=1).view(np.uint64)
+
+    @cached_property
+    def _tokens_and_index(self) -> tuple[np.ndarray, InvertedIndex]:
+        tokens = dense_codes(self._hashes)
+        return tokens, InvertedIndex(tokens, self._owners)
+
+    def _within_reach(self, query: int, others: np.ndarray) -> np.ndarray:
+        """The others that may link. Each bit in which two bitmaps differ stands for a shingle that only one has."""
+        unshared = np.bitwise_count(self._bitmaps[others] ^ self._bitmaps[query]).sum(axis=1, dtype=np.int64)
+        percent = self._similarity.percent
+        return others[unshared * (100 + percent) <= (self._sizes[others] + self._sizes[query]) * (100 - percent)]
 
     def matches(self, query: int) -> Iterator[tuple[int, int]]:
         """(document, overlap) of the similar documents that have another label and have not been a query yet."""
         sizes, labels, required = self._sizes, self.labels, self._similarity.required_overlap
         self._unsearched[query] = False
         fitting = (sizes <= self._max_partner[query]) & (sizes[query] <= self._max_partner)
-        wanted = np.flatnonzero(self._unsearched & fitting & (labels != labels[query])).tolist()
-        if not wanted:
+        others = np.flatnonzero(self._unsearched & fitting & (labels != labels[query]))
+        if not len(others) or not (wanted := self._within_reach(query, others).tolist()):
             return
 
         def next_wanted(document: int) -> int | None:
             later = (wanted[place] for place in range(bisect_left(wanted, document), len(wanted)))
             return next((other for other in later if labels[other] != labels[query]), None)
 
-        tokens = self._tokens[self._offsets[query] : self._offsets[query + 1]]
+        all_tokens, index = self._tokens_and_index
+        tokens = all_tokens[self._offsets[query] : self._offsets[query + 1]]
         needed = int(required(sizes[query], sizes[wanted].min()))
-        for other, overlap in self._index.search(tokens[self._index.lengths[tokens] > 1], needed, next_wanted):
+        for other, overlap in index.search(tokens[index.lengths[tokens] > 1], needed, next_wanted):
             if overlap >= required(sizes[query], sizes[other]):
                 yield other, overlap
 

@@ -5,11 +5,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from basketloom.llm import queries
+from basketloom.llm import jaccard, queries
 from basketloom.llm.corpus import read_documents, read_embeddings
 from basketloom.llm.cross_polytope import hadamard
 from basketloom.llm.divide_skip import InvertedIndex
@@ -86,6 +87,24 @@ def test_a_long_copy_that_is_more_typical_than_the_pivot_keeps_its_link(spark, a
     assert by_id(JaccardJoin(documents(spark, texts), Similarity(shingle_words=1)).classes()) == expected
 
 
+def test_forms_that_share_many_phrases_are_seldom_searched(monkeypatch):
+    rng, searches = random.Random(5), []
+    starts = [[40 * slot + 10 * rng.randrange(4) for slot in range(20)] for _ in range(500)]
+    texts = [" ".join(numbered_words(start, start + 10) for start in form) for form in starts]
+    texts += [f"{text} end" for text in texts[:3]]
+    sizes, ids = [len(text.split()) - 4 for text in texts], list(range(len(texts)))
+    constants = {name: [value] * len(ids) for name, value in dict(typicality=1, max_partner=999, is_query=True).items()}
+    tile = pa.record_batch({"doc_id": ids, "label": ids, "n_shingles": sizes, "text": texts} | constants)
+
+    def counted(index, *arguments, search=InvertedIndex.search):
+        searches.append(arguments)
+        return search(index, *arguments)
+
+    monkeypatch.setattr(InvertedIndex, "search", counted)
+    links = jaccard._tile_links(Similarity(), tile)
+    assert rows_of(pa.table(links)) == [(key, 500 + key, 196) for key in range(3)] and len(searches) < 25
+
+
 def test_link_counts_are_those_of_all_pairs(spark, at_any_corpus_size):
     texts = corpus_with_copies(4)
     ends = Counter(key for link in brute_force.jaccard_links(brute_force.shingle_sets(texts, 5)) for key in link)
@@ -133,6 +152,14 @@ def test_recall_at_the_threshold(spark, cosine, least, most):
     assert least <= found.selectExpr("avg(n_links)").first()[0] <= most
 
 
+def test_very_long_vectors_link_and_leave_the_others_alone(spark):
+    rng = np.random.default_rng(3)
+    long, noise = rng.normal(size=(2, 100_000))
+    points = [long, long + 0.3 * noise, noise, rng.normal(size=3000), np.ones(64), np.ones(64) + 0.1 * noise[:64]]
+    rows = [(key, point.tolist(), 0) for key, point in enumerate(points)]
+    assert by_id(near_duplicate_vectors(frame(spark, rows, VECTORS))) == brute_force.cosine_classes(rows, 0.93)
+
+
 def test_vectors_count_once_per_id(spark):
     rows = [(None, [1.0], 0), (1, [1.0], 0), (1, [1.0], 0), (2, [3.0], 0)]
     assert rows_of(near_duplicate_vectors(frame(spark, rows, VECTORS))) == [(1, 1, 1, True), (2, 1, 1, False)]
