@@ -16,6 +16,7 @@ from basketloom.sources.requests import RequestSource, parse_requests
 from basketloom.sources.sinks import Sink
 from basketloom.streaming.answers import Impressions, ServingModel
 from basketloom.streaming.base import after_end
+from basketloom.streaming.lookup import DEFAULT_COPIES
 from basketloom.streaming.serving import RecommendationServer
 
 _SOCKET_INTERVAL = "1 second"
@@ -37,9 +38,8 @@ def _load_model(
     return FactorModel(load("users", user_factors), load("items", item_factors))
 
 
-def _answer_stream(model: FactorModel, requests: RequestSource, output_path: str, k: int, strict: bool) -> DataFrame:
-    parsed = accepted(parse_requests(requests.open(model.users.sparkSession)), strict)
-    return ServingModel(model, f"{output_path}/model", k).answers(parsed)
+def _valid_requests(spark: SparkSession, requests: RequestSource, strict: bool = False) -> DataFrame:
+    return accepted(parse_requests(requests.open(spark)), strict)
 
 
 def _pace(requests: RequestSource, interval: str | None) -> str | None:
@@ -60,6 +60,7 @@ def start_serving(
     interval: str | None = None,
     strict: bool = False,
     echo: bool = False,
+    copies: int = DEFAULT_COPIES,
 ) -> StreamingQuery:
     """Load and validate the factors once, then append the `k` best items for every request.
 
@@ -68,15 +69,18 @@ def start_serving(
     strict mode a malformed request stops the job. Started again with the same output path, the job
     goes on where it stopped. Without an `interval`, it ends once it has caught up with a folder.
 
-    With a `sink`, the answers of a `ServingModel` go there, and a batch touches only the users who ask. Without
-    one they are stored for `read_answers`, and printed too with `echo`; each batch then passes over the cached
-    users, which is cheaper where a good share of them ask at once.
+    With a `sink`, the answers of a `ServingModel` go there, and a batch touches only the users who ask; the
+    busiest is shared by as many tasks as there are `copies`. Without a sink, the answers are stored for
+    `read_answers`, and printed too with `echo`; each batch then passes over the cached users, which is cheaper
+    where a good share of them ask at once.
     """
     if sink and echo:
         raise ValueError("with a sink there is no echo; choose the console as the sink")
     interval, model = _pace(requests, interval), _load_model(spark, user_factors, item_factors, output_path, rank)
     if sink:
-        return sink.start(_answer_stream(model, requests, output_path, k, strict), f"{output_path}/delivery", interval)
+        serving = ServingModel(model, f"{output_path}/model", k, copies)
+        answers = serving.answers(_valid_requests(spark, requests, strict))
+        return sink.start(answers, f"{output_path}/delivery", interval)
     recommender = Recommender(model, k).hold_ready()
     query = RecommendationServer(spark, output_path, interval).start(requests.open(spark), recommender, strict, echo)
     return after_end(query, recommender.release)
@@ -93,13 +97,14 @@ def start_counted_serving(
     k: int = DEFAULT_K,
     rank: int = DEFAULT_RANK,
     interval: str | None = None,
+    copies: int = DEFAULT_COPIES,
 ) -> list[StreamingQuery]:
     """Like `start_serving` with a sink, and beside it keep the counts for `read_impressions` of the same answers.
 
     The requests must have a `sent_at`. The two queries resume independently.
     """
     interval, model = _pace(requests, interval), _load_model(spark, user_factors, item_factors, output_path, rank)
-    answers = _answer_stream(model, requests, output_path, k, strict=False)
+    answers = ServingModel(model, f"{output_path}/model", k, copies).answers(_valid_requests(spark, requests))
     with ExitStack() as unless_both_start:
         counting = Impressions(spark, f"{output_path}/impressions", interval).start(answers)
         unless_both_start.callback(counting.stop)

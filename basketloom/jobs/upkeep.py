@@ -1,7 +1,7 @@
 """Jobs that keep stored tables current with the feed.
 
-Each publishes a new version under its output path. It may therefore read the current version as its
-input, a stopped run leaves that version readable, and repeating a run changes nothing.
+Each publishes a new version or a batch of changes under its output path. It may therefore read the current
+table as its input, a stopped run leaves that table readable, and repeating a run changes nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -33,14 +33,14 @@ class PartedTable(NumberedFolders):
 
     label = "commit"
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, part: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: str, part: str):
         super().__init__(spark, path)
         self._schema = schema
         self._part = part
 
     def parts_of(self, rows: DataFrame) -> list[int]:
         """The parts that some rows belong to. A part expression must have few enough values to be listed."""
-        return [part for (part,) in rows.selectExpr(self._part).distinct().collect()] if self._part else [0]
+        return [part for (part,) in rows.selectExpr(self._part).distinct().collect()]
 
     def layers(self, parts: Iterable[int] | None = None) -> list[Layer]:
         """The current layers of some parts, or of all, oldest first."""
@@ -59,8 +59,8 @@ class PartedTable(NumberedFolders):
             return
         if commit != self.count():
             raise ValueError(f"commit {commit} does not follow the last one under {self.path}")
-        folder, placed = self.folder(commit), rows.withColumn("part", F.expr(self._part or "0"))
-        (placed.hint("rebalance", "part") if self._part else placed).write.parquet(folder, "overwrite", "part")
+        folder, placed = self.folder(commit), rows.withColumn("part", F.expr(self._part))
+        placed.hint("rebalance", "part").write.parquet(folder, "overwrite", "part")
         paths = folders.matching(self.spark, f"{folder}/part=*")
         added = [Layer(int(path.rpartition("=")[2]), commit) for path in paths]
         replaced = set(replacing)

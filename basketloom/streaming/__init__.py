@@ -2,4 +2,5 @@
 
 No job drops a row for being late, so its result does not depend on arrival order, batch boundaries
 or restarts. The price is that keyed state is never evicted; each job keeps as little as it can.
+The one exception is `expiry`, which gives up on very late rows in order to forget.
 """
