@@ -5,7 +5,8 @@ rows of `docs` with every column unchanged, whatever the columns are called.
 
 Odd input: null and blank texts go at the first stage, and repeated rows at the second. At the third, rows
 without an id go, and of rows that share an id that with the greatest text stays. A null source is mixed as
-a source of its own. No rows give no rows.
+a source of its own. No rows give no rows. Every stage takes very long texts whole, and a task needs some 40
+times its longest in memory.
 """
 
 import argparse
@@ -13,7 +14,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketloom.folders import materialize
+from basketloom.folders import RollingTable, temporary_tables
 from basketloom.llm import bpe
 from basketloom.llm.corpus import read_documents
 from basketloom.llm.exact_dedup import drop_copies
@@ -61,10 +62,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents`. Each reads its predecessor's result back from Parquet."""
-    docs = read_documents(spark, sf_dir)
+    """Apply all stages to the table `documents`. Each reads its predecessor's result back from Parquet.
+
+    Once a stage is stored, its scratch tables and the result of the one before are removed.
+    """
+    docs, kept = read_documents(spark, sf_dir), RollingTable()
     for _, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with temporary_tables(spark):
+            docs = kept.advance(stage(spark, docs, sf_dir))
     return STAGES[-1][1](spark, docs, sf_dir)
 
 

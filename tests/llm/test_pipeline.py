@@ -42,3 +42,10 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
 def test_no_documents_give_no_rows(spark, tmp_path):
     frame(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_text_of_ten_megabytes_passes_all_stages_whole(spark, tmp_path):
+    text = prose(random.Random(2), 1_500_000, [start + vowel for start in ("k", "l", "st", "v") for vowel in "aeioué"])
+    frame(spark, [(1, text, None, "a", None)], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
+    decoded = bpe.decode(corpus_pipeline.run(spark, str(tmp_path)), bpe.read_ranks(tokenizer_file(queries.RANK_FILE)))
+    assert len(text) > 10_000_000 and rows_of(decoded.drop("n_tokens")) == [(1, text.encode())]
