@@ -8,6 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
 
 
@@ -110,6 +111,17 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
             _discard_scratch(spark, folder)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees a query's shuffle files as it ends, instead of at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def distil(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Like `materialize` for the frame that `build` returns, but the tables made on the way to it are removed."""
     folder = scratch_folder(spark, "table")
