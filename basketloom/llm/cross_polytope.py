@@ -3,6 +3,8 @@
 A hash rotates a vector, by random signs and a fast Hadamard transform three times over, and names the
 signed axis that is nearest. A table's bucket is made of several hashes. All but the last form its *cell*;
 for the last, the next nearest axes are probed too, so all probes of a vector lie in one cell.
+
+A *sketch* holds the signs of further rotations. Its bits differ in proportion to the angle (Charikar, 2002).
 """
 
 import math
@@ -17,6 +19,7 @@ _TRANSFORMS = 3
 LEAST_WIDTH = 32
 # Longer vectors are folded to this width under random signs, which nearly keeps their angles.
 MOST_WIDTH = 1024
+SKETCH_BITS = 128
 _VECTORS_PER_CELL = 1024
 _TRIAL_PAIRS, _PAIRS_PER_STEP = 4000, 250
 
@@ -30,12 +33,30 @@ def hadamard(columns: np.ndarray) -> np.ndarray:
     return columns.reshape(width, -1)
 
 
-def _nearest_axes(columns: np.ndarray, signs: np.ndarray, count: int) -> np.ndarray:
+def _rotated(columns: np.ndarray, signs: np.ndarray) -> np.ndarray:
     for flips in signs:
         columns = hadamard(columns * flips[:, None])
-    rotated = columns.T
-    axes = np.argsort(-np.abs(rotated), axis=1)[:, :count] if count > 1 else np.abs(rotated).argmax(axis=1)[:, None]
-    return 2 * axes + (np.take_along_axis(rotated, axes, axis=1) < 0)
+    return columns.T
+
+
+def _nearest_axes(rotated: np.ndarray, count: int) -> np.ndarray:
+    """The nearest signed axes in order. Ties go to the first, so that every machine names the same."""
+    sizes, rows, axes = np.abs(rotated, order="C"), np.arange(len(rotated)), []
+    for _ in range(count):
+        axis = sizes.argmax(axis=1)
+        sizes[rows, axis] = -1
+        axes.append(2 * axis + (rotated[rows, axis] < 0))
+    return np.stack(axes, axis=1)
+
+
+def sketch_distance(cosine: float, miss: float) -> int:
+    """The number of differing bits that the sketches of a pair at `cosine` exceed with probability `miss` at most."""
+    flip, tail = max(math.acos(cosine) / math.pi, 1 / SKETCH_BITS), 0.0
+    for bits in range(SKETCH_BITS, 0, -1):
+        tail += math.comb(SKETCH_BITS, bits) * flip**bits * (1 - flip) ** (SKETCH_BITS - bits)
+        if tail > miss:
+            return bits
+    return 0
 
 
 @dataclass(frozen=True)
@@ -65,20 +86,29 @@ class CrossPolytopeTables:
             hits += np.count_nonzero((cells == other_cells)[:, 0] & (axes[:, 0] == other_axes[:, 0, :1]).any(axis=1))
         return max(hits - math.sqrt(hits), 1) / _TRIAL_PAIRS
 
-    def locate(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """`cells[vector, table]`, and `axes[vector, table]`: its own bucket in that cell, then the others to probe."""
+    def _columns(self, vectors: np.ndarray) -> np.ndarray:
         folds = math.ceil(vectors.shape[1] / self.width)
         columns = np.zeros((folds * self.width, len(vectors)), np.float32)
         columns[: vectors.shape[1]] = vectors.T
         if folds > 1:
             columns *= np.random.default_rng([self.seed, 1]).choice(np.float32([-1, 1]), (len(columns), 1))
             columns = columns.reshape(folds, self.width, -1).sum(axis=0)
-        shape = self.tables, self.hashes, _TRANSFORMS, self.width
+        return columns
+
+    def locate(self, vectors: np.ndarray, tables: slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
+        """`cells[vector, table]`, and `axes[vector, table]`: its own bucket in that cell, then the others to probe."""
+        columns, shape = self._columns(vectors), (self.tables, self.hashes, _TRANSFORMS, self.width)
         cells, axes = [], []
-        for *leading, last in np.random.default_rng(self.seed).choice(np.float32([-1, 1]), shape):
+        for *leading, last in np.random.default_rng(self.seed).choice(np.float32([-1, 1]), shape)[tables]:
             cell = np.zeros(len(vectors), np.uint64)
             for signs in leading:
-                cell = mix(cell + _nearest_axes(columns, signs, 1)[:, 0].astype(np.uint64))
+                cell = mix(cell + _nearest_axes(_rotated(columns, signs), 1)[:, 0].astype(np.uint64))
             cells.append(cell.astype(np.int32))
-            axes.append(_nearest_axes(columns, last, self.probes).astype(np.int32))
+            axes.append(_nearest_axes(_rotated(columns, last), self.probes).astype(np.int16))
         return np.stack(cells, axis=1), np.stack(axes, axis=1)
+
+    def sketch(self, vectors: np.ndarray) -> np.ndarray:
+        """The bytes of each vector's sketch."""
+        columns, shape = self._columns(vectors), (math.ceil(SKETCH_BITS / self.width), _TRANSFORMS, self.width)
+        rotations = np.random.default_rng([self.seed, 2]).choice(np.float32([-1, 1]), shape)
+        return np.packbits(np.hstack([_rotated(columns, signs)[:, :SKETCH_BITS] < 0 for signs in rotations]), axis=1)

@@ -1,16 +1,21 @@
 """Near-duplicate vectors by multiprobe cross-polytope hashing, each candidate pair verified in double precision.
 
-No pair ever leaves a task. Every vector carries its buckets in the earlier tables, so a task can tell
-whether one of them has found a pair already, and counts each link once. It reports only the number of
-links and a local class for each vector. Equal vectors are represented once, and an overfull cell is cut
-into tiles of bounded size that together hold all its pairs.
+1. Equal vectors are represented once. Only their ids, buckets and sketches go to the cells of the hash tables.
+2. A *candidate* is a pair whose smaller id probes the other's bucket, and whose sketches are close. Each cell
+   reports the *groups* that its candidates connect. A group that several tables report counts once.
+3. Vectors are fetched for these groups alone. They bring their buckets in all tables, so a pair is verified only
+   for the first table that finds it, and each link counts once.
+
+No pair ever leaves a task, and an overfull cell is cut into tiles of bounded size that together hold all its
+pairs. Both searches run in *waves* that free their files, so the disk needed does not grow with the tables.
 
 Odd input: a vector that is null, empty or zero, has a null or non-finite component, or has a null label
 links with nothing. Vectors of different lengths never link, and each may be of any length without
 burdening the others. Ids follow `corpus.one_row_per_id`. No rows give no rows.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+import math
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -18,18 +23,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.folders import materialize
+from basketloom.folders import distil, materialize, short_lived_shuffles
 from basketloom.llm.corpus import one_row_per_id
-from basketloom.llm.cross_polytope import LEAST_WIDTH, MOST_WIDTH, CrossPolytopeTables
+from basketloom.llm.cross_polytope import LEAST_WIDTH, MOST_WIDTH, CrossPolytopeTables, sketch_distance
 from basketloom.llm.linking import map_tiles, smallest_linked
-from basketloom.llm.texts import cuts, spread_ranges
-from basketloom.operators.arrays import as_vectors
+from basketloom.llm.texts import Texts, cuts, mix, spread_ranges
+from basketloom.operators.arrays import as_vectors, flat_values, list_lengths
 from basketloom.operators.graph import lowest_connected
 from basketloom.operators.skew import lookup
 
 VECTORS_PER_PART = 1024
+TABLES_PER_WAVE = 6
+# A wave fetches half as many vectors as there are, or this many if that is more.
+LEAST_FETCHES_PER_WAVE = 250_000
+# The share of the allowed misses that goes to the sketches. The tables get the rest.
+_SKETCH_MISSES = 0.1
+# Groups up to this size are verified many at a time.
+_SMALL_GROUP = 32
 _COMPONENTS_PER_STEP = 1 << 18
 
+_MEMBERS = "vec_id bigint, group bigint, members int, part bigint, facing bigint, table int"
 _USABLE = """label IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> coalesce(abs(x) < double('inf'), false))"""
 
@@ -42,46 +55,98 @@ def _scaled(vectors: pa.ListArray) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
-def _locate(tables: CrossPolytopeTables, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _as_binary(matrix: np.ndarray) -> pa.Array:
+    data = np.ascontiguousarray(matrix).view(np.uint8).ravel()
+    return Texts(data, matrix[0].nbytes * np.arange(len(matrix) + 1)).to_arrow()
+
+
+def _from_binary(column: pa.Array, dtype: type) -> np.ndarray:
+    return Texts.of(column).data.view(dtype).reshape(len(column), -1)
+
+
+def _steps(
+    designs: list[CrossPolytopeTables], batches: Iterable[pa.RecordBatch]
+) -> Iterator[tuple[CrossPolytopeTables, pa.RecordBatch]]:
+    """Bounded slices of rows with the tables for their width. Rows of any other width are left out."""
     for batch in batches:
-        sizes = np.maximum(np.diff(batch["embedding"].offsets), tables.width)
-        for rows in (batch[step] for step in cuts(sizes, _COMPONENTS_PER_STEP)):
-            cells, axes = tables.locate(_scaled(rows["embedding"]))
-            rows = rows.append_column("cells", as_vectors(cells))
-            yield rows.append_column("axes", as_vectors(axes.reshape(len(rows), -1)))
+        for design in designs:
+            if rows := batch.filter(batch["width"].to_numpy() == design.width):
+                sizes = np.maximum(list_lengths(rows["embedding"]), design.width)
+                yield from ((design, rows[step]) for step in cuts(sizes, _COMPONENTS_PER_STEP))
 
 
-def _located(distinct: DataFrame, design: Callable[[int, int], CrossPolytopeTables]) -> DataFrame:
-    """Add `cells` and `axes`, from tables made for each width that some two vectors of one scope have."""
-    power = F.pow(2, F.ceil(F.log2(F.size("embedding"))))
-    width = F.least(F.greatest(power, F.lit(LEAST_WIDTH)), F.lit(MOST_WIDTH)).cast("int")
-    scopes = distinct.groupBy("scope", width.alias("width")).count().where("count > 1")
-    largest_scopes = scopes.groupBy("width").max("count").collect() or [(LEAST_WIDTH, 0)]
-    schema = f"{distinct.schema.toDDL()}, cells array<int>, axes array<int>"
-    parts = (distinct.where(width == w).mapInArrow(partial(_locate, design(w, n)), schema) for w, n in largest_scopes)
-    return materialize(reduce(DataFrame.union, parts))
-
-
-def _candidates(tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that this tile answers for: the smaller id probes the other's bucket here and in no earlier table."""
-    table, ids, parts = tile["table"][0].as_py(), tile["vec_id"].to_numpy(), tile["part"].to_numpy()
-    cells = tile["cells"].flatten().to_numpy().reshape(len(tile), -1)
-    axes = tile["axes"].flatten().to_numpy().reshape(*cells.shape, -1)
-    by_bucket = np.argsort(axes[:, table, 0])
-    first, last = (np.searchsorted(axes[by_bucket, table, 0], axes[:, table], side) for side in ("left", "right"))
-    one = np.repeat(np.arange(len(tile)), (last - first).sum(axis=1))
-    other = by_bucket[spread_ranges(first.ravel(), (last - first).ravel())]
-    due = (ids[one] < ids[other]) & (tile["facing"].to_numpy()[one] == parts[other])
-    for earlier in range(table):
-        one, other = one[due], other[due]
-        probed = (axes[one, earlier] == axes[other, earlier, :1]).any(axis=1)
-        due = ~probed | (cells[one, earlier] != cells[other, earlier])
+def _sketched(
+    designs: list[CrossPolytopeTables], wave: slice, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for design, rows in _steps([design for design in designs if design.tables > wave.start], batches):
+        vectors = _scaled(rows["embedding"])
+        cells, axes = design.locate(vectors, wave)
+        codes = {"cells": as_vectors(cells), "axes": _as_binary(axes), "sketch": _as_binary(design.sketch(vectors))}
+        yield pa.record_batch({"vec_id": rows["vec_id"], "scope": rows["scope"]} | codes)
+
+
+def _located(designs: list[CrossPolytopeTables], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for design, rows in _steps(designs, batches):
+        _, firsts, places, _ = np.unique_all(rows["vec_id"].to_numpy())
+        cells, axes = design.locate(_scaled(rows["embedding"].take(firsts)))
+        yield rows.append_column("cells", _as_binary(cells[places])).append_column("axes", _as_binary(axes[places]))
+
+
+def _tiles(placed: DataFrame) -> DataFrame:
+    """Each row of a `cell` once, and in an overfull cell once for each `part` that its own is `facing`."""
+    overfull = placed.groupBy("cell").agg(F.ceil(F.count("*") / VECTORS_PER_PART).alias("parts")).where("parts > 1")
+    return (
+        lookup(placed, materialize(overfull), "cell", "left")
+        .withColumn("parts", F.coalesce("parts", F.lit(1)))
+        .selectExpr("*", "pmod(xxhash64(vec_id), parts) AS part", "explode(sequence(0L, parts - 1)) AS facing")
+        .selectExpr("* EXCEPT (cell, parts)", "xxhash64(cell, least(part, facing), greatest(part, facing)) AS tile")
+    )
+
+
+def _probed(tile: pa.RecordBatch, rows: np.ndarray, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of `rows` in facing parts where the smaller id's `buckets` include the other's first."""
+    ids, parts, facing = (tile[name].to_numpy() for name in ("vec_id", "part", "facing"))
+    by_bucket = np.argsort(buckets[:, 0])
+    first, last = (np.searchsorted(buckets[by_bucket, 0], buckets, side) for side in ("left", "right"))
+    one = np.repeat(rows, (last - first).sum(axis=1))
+    other = rows[by_bucket][spread_ranges(first.ravel(), (last - first).ravel())]
+    due = (ids[one] < ids[other]) & (facing[one] == parts[other])
     return one[due], other[due]
 
 
+def _group_tile(max_distance: int, tile: pa.RecordBatch) -> pa.RecordBatch:
+    """`_MEMBERS` of the groups in one tile of a cell. A group is named by a hash of its members and their parts."""
+    one, other = _probed(tile, np.arange(len(tile)), _from_binary(tile["axes"], np.int16))
+    words = _from_binary(tile["sketch"], np.uint64).T
+    close = sum(np.bitwise_count(word[one] ^ word[other]) for word in words) <= max_distance
+    if not close.any():
+        return pa.record_batch({})
+    roots = lowest_connected(len(tile), one[close], other[close])
+    ids, parts, facing = (tile[name].to_numpy().view(np.uint64) for name in ("vec_id", "part", "facing"))
+    names, sizes = np.zeros(len(tile), np.uint64), np.bincount(roots).astype(np.int32)[roots]
+    np.add.at(names, roots, mix(mix(mix(~ids) + parts + 1) + facing))
+    found = {"vec_id": tile["vec_id"], "group": names.view(np.int64)[roots], "members": sizes}
+    return pa.record_batch(found | {name: tile[name] for name in ("part", "facing", "table")}).filter(sizes > 1)
+
+
+def _first_found(tile: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each table that reported groups of this tile, the pairs in them that it finds and no earlier table does."""
+    cells, groups = _from_binary(tile["cells"], np.int32), np.unique_inverse(tile["group"].to_numpy())[1]
+    axes = _from_binary(tile["axes"], np.int16).reshape(*cells.shape, -1)
+    tables, owners = flat_values(tile["tables"]), np.repeat(np.arange(len(tile)), list_lengths(tile["tables"]))
+    for table in np.unique(tables):
+        rows = owners[tables == table]
+        one, other = _probed(tile, rows, groups[rows, None] * 2 * MOST_WIDTH + axes[rows, table])
+        for earlier in range(table):
+            probed = (axes[one, earlier] == axes[other, earlier, :1]).any(axis=1)
+            due = ~probed | (cells[one, earlier] != cells[other, earlier])
+            one, other = one[due], other[due]
+        yield one, other
+
+
 def _link_tile(threshold: float, tile: pa.RecordBatch) -> pa.RecordBatch:
     tile = tile.sort_by("vec_id")
-    one, other = _candidates(tile)
+    one, other = map(np.concatenate, zip(*_first_found(tile)))
     vectors = _scaled(tile["embedding"])
     squares, dots = np.vecdot(vectors, vectors), np.empty(len(one))
     step = 1 + _COMPONENTS_PER_STEP // vectors.shape[1]
@@ -97,20 +162,71 @@ def _link_tile(threshold: float, tile: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"vec_id": ids[linked], "lowest": lowest[linked], "links": links[linked]})
 
 
-def _tiles(located: DataFrame, probes: int) -> DataFrame:
-    """Each vector once per table, and in an overfull cell once for each `part` that its own is `facing`."""
-    placed = located.selectExpr("*", "posexplode(cells) AS (table, code)").selectExpr(
-        "* EXCEPT (scope, code, cells, axes)",
-        "xxhash64(scope, table, code) AS cell",
-        "slice(cells, 1, table + 1) AS cells",
-        f"slice(axes, 1, (table + 1) * {probes}) AS axes",
-    )
-    overfull = placed.groupBy("cell").agg(F.ceil(F.count("*") / VECTORS_PER_PART).alias("parts")).where("parts > 1")
+class VectorSearch:
+    """One search among stored rows of (vec_id, scope, width, embedding, copies). Only those of one scope can link."""
+
+    def __init__(self, distinct: DataFrame, threshold: float, recall: float, probes: int, seed: int):
+        self._spark, self._distinct = distinct.sparkSession, distinct
+        self._threshold, self._probes = threshold, min(probes, LEAST_WIDTH)
+        sketch_misses = (1 - recall) * _SKETCH_MISSES
+        self._max_distance = sketch_distance(threshold, sketch_misses)
+        scopes = distinct.groupBy("scope", "width").count().where("count > 1")
+        sizes = scopes.groupBy("width").agg(F.max("count"), F.sum("count")).collect() or [(LEAST_WIDTH, 0, 0)]
+        self._fetches_per_wave = max(sum(total for *_, total in sizes) // 2, LEAST_FETCHES_PER_WAVE)
+        self._designs = [
+            CrossPolytopeTables.design(width, largest, threshold, recall + sketch_misses, self._probes, seed)
+            for width, largest, _ in sizes
+        ]
+
+    def _screen(self, first_table: int) -> DataFrame:
+        """The members of the groups that one wave of tables reports."""
+        sketch = partial(_sketched, self._designs, slice(first_table, first_table + TABLES_PER_WAVE))
+        schema = "vec_id bigint, scope bigint, cells array<int>, axes binary, sketch binary"
+        coded = materialize(self._distinct.select("vec_id", "scope", "width", "embedding").mapInArrow(sketch, schema))
+        placed = coded.selectExpr("*", "posexplode(cells) AS (place, code)").selectExpr(
+            "vec_id",
+            "sketch",
+            f"substr(axes, 1 + place * {2 * self._probes}, {2 * self._probes}) AS axes",
+            f"{first_table} + place AS table",
+            "xxhash64(scope, place, code) AS cell",
+        )
+        return map_tiles(_tiles(placed), partial(_group_tile, self._max_distance), _MEMBERS)
+
+    def groups(self) -> DataFrame:
+        """A row for each vector to fetch: (vec_id, group, members, part, facing) and the `tables` that ask for it."""
+        waves = range(0, max(design.tables for design in self._designs), TABLES_PER_WAVE)
+        reported = reduce(DataFrame.union, (distil(self._spark, partial(self._screen, first)) for first in waves))
+        members = reported.groupBy("vec_id", "group", "members", "part", "facing")
+        return members.agg(F.collect_set("table").alias("tables"))
+
+    def _verify(self, groups: DataFrame, fetches: int) -> DataFrame:
+        shared_tile = f"xxhash64(size(embedding), pmod(xxhash64(group), {1 + fetches // VECTORS_PER_PART}))"
+        fetched = groups.join(self._distinct.select("vec_id", "width", "embedding", "copies"), "vec_id").selectExpr(
+            "* EXCEPT (members)", f"IF(members > {_SMALL_GROUP}, group, {shared_tile}) AS tile"
+        )
+        schema = f"{fetched.schema.toDDL()}, cells binary, axes binary"
+        tiles = fetched.mapInArrow(partial(_located, self._designs), schema)
+        return map_tiles(tiles, partial(_link_tile, self._threshold), "vec_id bigint, lowest bigint, links bigint")
+
+    def classes(self) -> DataFrame:
+        """The rows with `links`, the copies of other vectors that they link with, and `component_id`; null for none."""
+        groups = distil(self._spark, self.groups)
+        fetches = groups.count()
+        waves = max(1, math.ceil(fetches / self._fetches_per_wave))
+        shares = (groups.where(F.pmod("group", waves) == wave) for wave in range(waves))
+        found = reduce(DataFrame.union, (materialize(self._verify(share, fetches // waves)) for share in shares))
+        links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
+        lowest = smallest_linked(found.select("vec_id", "lowest"))
+        return self._distinct.join(links, "vec_id", "left").join(lowest, "vec_id", "left")
+
+
+def _distinct(vectors: DataFrame) -> DataFrame:
+    power = F.pow(2, F.ceil(F.log2(F.size("embedding"))))
     return (
-        lookup(placed, materialize(overfull), "cell", "left")
-        .withColumn("parts", F.coalesce("parts", F.lit(1)))
-        .selectExpr("*", "pmod(xxhash64(vec_id), parts) AS part", "explode(sequence(0L, parts - 1)) AS facing")
-        .selectExpr("* EXCEPT (cell, parts)", "xxhash64(cell, least(part, facing), greatest(part, facing)) AS tile")
+        vectors.where("digest IS NOT NULL")
+        .groupBy("digest", "embedding", F.xxhash64("label", F.size("embedding")).alias("scope"))
+        .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
+        .withColumn("width", F.least(F.greatest(power, F.lit(LEAST_WIDTH)), F.lit(MOST_WIDTH)).cast("int"))
     )
 
 
@@ -128,21 +244,15 @@ def near_duplicate_vectors(
     vectors = vectors.select(F.col("vec_id").cast("bigint"), "embedding", "label")
     digest = f"IF({_USABLE}, struct(xxhash64(label, embedding), xxhash64(1, label, embedding)), NULL)"
     vectors = one_row_per_id(vectors, "vec_id", "embedding").withColumn("digest", F.expr(digest))
-    distinct = materialize(
-        vectors.where("digest IS NOT NULL")
-        .groupBy("digest", "embedding", F.xxhash64("label", F.size("embedding")).alias("scope"))
-        .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
-    )
-    probes = min(probes, LEAST_WIDTH)
-    design = partial(CrossPolytopeTables.design, cosine=threshold, recall=recall, probes=probes, seed=seed)
-    tiles = _tiles(_located(distinct.drop("digest"), design), probes)
-    found = materialize(map_tiles(tiles, partial(_link_tile, threshold), "vec_id bigint, lowest bigint, links bigint"))
-
-    classes = (
-        distinct.join(found.groupBy("vec_id").agg(F.sum("links").alias("links")), "vec_id", "left")
-        .join(smallest_linked(found.select("vec_id", "lowest")), "vec_id", "left")
-        .selectExpr("digest", "copies - 1 + coalesce(links, 0) AS n_links", "coalesce(component_id, vec_id) AS lowest")
-    )
+
+    def per_digest() -> DataFrame:
+        search = VectorSearch(materialize(_distinct(vectors)), threshold, recall, probes, seed)
+        return search.classes().selectExpr(
+            "digest", "copies - 1 + coalesce(links, 0) AS n_links", "coalesce(component_id, vec_id) AS lowest"
+        ).where("n_links > 0")
+
+    with short_lived_shuffles(vectors.sparkSession):
+        classes = distil(vectors.sparkSession, per_digest)
     return lookup(vectors.select("vec_id", "digest"), classes, "digest", "left").selectExpr(
         "vec_id",
         "coalesce(n_links, 0) AS n_links",

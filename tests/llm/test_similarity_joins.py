@@ -10,11 +10,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from basketloom.llm import jaccard, queries
+from basketloom.llm import embedding_dedup, jaccard, queries
 from basketloom.llm.corpus import read_documents, read_embeddings
-from basketloom.llm.cross_polytope import hadamard
+from basketloom.llm.cross_polytope import SKETCH_BITS, CrossPolytopeTables, hadamard, sketch_distance
 from basketloom.llm.divide_skip import InvertedIndex
-from basketloom.llm.embedding_dedup import near_duplicate_vectors
+from basketloom.llm.embedding_dedup import VectorSearch, near_duplicate_vectors
 from basketloom.llm.jaccard import JaccardJoin, Similarity, drop_near_copies
 from tests.comparing import rows_of
 from tests.llm import brute_force
@@ -152,6 +152,31 @@ def test_recall_at_the_threshold(spark, cosine, least, most):
     assert least <= found.selectExpr("avg(n_links)").first()[0] <= most
 
 
+@pytest.mark.parametrize("width", [32, 64, 256])
+def test_sketches_pass_pairs_at_the_threshold_and_stop_unrelated_ones(width):
+    one, across = np.linalg.qr(np.random.default_rng(4).normal(size=(5000, width, 2))).Q.transpose(2, 0, 1)
+    sketch, limit = CrossPolytopeTables(width, 2, 1, 6, 0).sketch, sketch_distance(0.93, 0.01)
+    near, far = (np.bitwise_count(sketch(one) ^ sketch(other)).sum(axis=1) for other in (one + 0.395 * across, across))
+    assert (near > limit).mean() <= 0.01 and limit < far.min() and abs(far.mean() - SKETCH_BITS / 2) < 1
+
+
+def test_a_vector_is_fetched_once_for_its_pair_and_not_at_all_without_one(spark):
+    points = np.random.default_rng(5).normal(size=(3000, 64))
+    points[:200] = points[200:400] + 0.2 * points[:200]
+    rows = [(key, 0, 64, point, 1) for key, point in enumerate(points.tolist())]
+    distinct = frame(spark, rows, "vec_id bigint, scope bigint, width int, embedding array<double>, copies bigint")
+    fetched = [key for (key,) in rows_of(VectorSearch(distinct, 0.93, 0.999, 6, 0).groups().select("vec_id"))]
+    assert set(fetched) >= set(range(400)) and len(fetched) < 480
+
+
+def test_links_count_once_when_vectors_are_fetched_in_several_waves(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "LEAST_FETCHES_PER_WAVE", 150)
+    rng = np.random.default_rng(6)
+    points = np.repeat(rng.normal(size=(8, 64)), 6, axis=0) + 0.25 * rng.normal(size=(48, 64))
+    rows = [(key, point, 0) for key, point in enumerate(points.tolist())]
+    assert by_id(near_duplicate_vectors(frame(spark, rows, VECTORS))) == brute_force.cosine_classes(rows, 0.93)
+
+
 def test_very_long_vectors_link_and_leave_the_others_alone(spark):
     rng = np.random.default_rng(3)
     long, noise = rng.normal(size=(2, 100_000))
