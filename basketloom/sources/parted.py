@@ -53,6 +53,10 @@ class PartedTable(NumberedFolders):
         """The rows of some parts, or of all."""
         return self._rows_of(self.layers(parts))
 
+    def added_by(self, commit: int) -> DataFrame:
+        """The rows that one commit wrote, unless a later one has replaced them."""
+        return self._rows_of([layer for layer in self.layers() if layer.commit == commit])
+
     def write(self, rows: DataFrame, commit: int, replacing: Sequence[Layer] = ()) -> None:
         """Add rows, which take the place of the layers in `replacing`."""
         if self._is_repeated(rows, commit):

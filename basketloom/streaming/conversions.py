@@ -69,9 +69,8 @@ class Conversions(StreamJob):
         """Match requests with purchases up to `hours` later, whichever of the two arrives first."""
 
         def store(batch_events: DataFrame, batch: int) -> None:
-            added = materialize(_recommended(materialize(batch_events), recommender))
-            self._events.write(added, batch)
-            nearby = materialize(self._events_around(added, hours))
+            self._events.write(_recommended(materialize(batch_events), recommender), batch)
+            nearby = materialize(self._events_around(self._events.added_by(batch), hours))
             self.table.upsert(attribution.conversions(nearby, hours), batch)
 
         return self._launch(_both_streams(request_lines, feed_lines, catalogue), "append", store)
