@@ -26,11 +26,13 @@ _TRIAL_PAIRS, _PAIRS_PER_STEP = 4000, 250
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
     """The unscaled Walsh-Hadamard transform of each column, whose length must be a power of two."""
-    width = len(columns)
-    for level in range(width.bit_length() - 1):
-        halves = columns.reshape(1 << level, 2, -1)
-        columns = np.stack([halves[:, 0] + halves[:, 1], halves[:, 0] - halves[:, 1]], axis=1)
-    return columns.reshape(width, -1)
+    buffers = np.empty((2, *columns.shape), columns.dtype)
+    for level in range(len(columns).bit_length() - 1):
+        halves, columns = columns.reshape(1 << level, 2, -1), buffers[level % 2]
+        sums, differences = columns.reshape(halves.shape).swapaxes(0, 1)
+        np.add(halves[:, 0], halves[:, 1], out=sums)
+        np.subtract(halves[:, 0], halves[:, 1], out=differences)
+    return columns
 
 
 def _rotated(columns: np.ndarray, signs: np.ndarray) -> np.ndarray:
@@ -61,10 +63,14 @@ def sketch_distance(cosine: float, miss: float) -> int:
 
 @dataclass(frozen=True)
 class CrossPolytopeTables:
-    """`tables` tables of `hashes` hashes each, for vectors that are padded or folded to `width`, a power of two."""
+    """`tables` tables for vectors that are padded or folded to `width`, a power of two.
+
+    A cell has a hash for each of the `spans`, which chooses among that many axes. One with fewer axes parts fewer
+    near vectors, so the last has no more than it needs.
+    """
 
     width: int
-    hashes: int
+    spans: tuple[int, ...]
     tables: int
     probes: int
     seed: int
@@ -72,9 +78,11 @@ class CrossPolytopeTables:
     @classmethod
     def design(cls, width: int, vectors: int, cosine: float, recall: float, probes: int, seed: int):
         """Enough hashes to keep cells small among `vectors`, and tables to find a pair at `cosine` with `recall`."""
-        hashes = 1 + max(1, math.ceil(math.log(max(vectors, 1) / _VECTORS_PER_CELL, 2 * width)))
-        miss = 1 - cls(width, hashes, 1, probes, seed)._hit_rate(cosine)
-        return cls(width, hashes, math.ceil(math.log(1 - recall) / math.log(miss)), probes, seed)
+        spans = (width,)
+        while (crowding := vectors / _VECTORS_PER_CELL / math.prod(2 * span for span in spans)) > 1:
+            spans += (min(width, math.ceil(crowding / 2)),)
+        miss = 1 - cls(width, spans, 1, probes, seed)._hit_rate(cosine)
+        return cls(width, spans, math.ceil(math.log(1 - recall) / math.log(miss)), probes, seed)
 
     def _hit_rate(self, cosine: float) -> float:
         """A cautious estimate, from random pairs, of how often the first table finds a pair at `cosine`."""
@@ -97,12 +105,12 @@ class CrossPolytopeTables:
 
     def locate(self, vectors: np.ndarray, tables: slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
         """`cells[vector, table]`, and `axes[vector, table]`: its own bucket in that cell, then the others to probe."""
-        columns, shape = self._columns(vectors), (self.tables, self.hashes, _TRANSFORMS, self.width)
+        columns, shape = self._columns(vectors), (self.tables, len(self.spans) + 1, _TRANSFORMS, self.width)
         cells, axes = [], []
         for *leading, last in np.random.default_rng(self.seed).choice(np.float32([-1, 1]), shape)[tables]:
             cell = np.zeros(len(vectors), np.uint64)
-            for signs in leading:
-                cell = mix(cell + _nearest_axes(_rotated(columns, signs), 1)[:, 0].astype(np.uint64))
+            for signs, span in zip(leading, self.spans):
+                cell = mix(cell + _nearest_axes(_rotated(columns, signs)[:, :span], 1)[:, 0].astype(np.uint64))
             cells.append(cell.astype(np.int32))
             axes.append(_nearest_axes(_rotated(columns, last), self.probes).astype(np.int16))
         return np.stack(cells, axis=1), np.stack(axes, axis=1)

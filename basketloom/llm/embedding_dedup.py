@@ -27,9 +27,10 @@ from basketloom.folders import distil, materialize, short_lived_shuffles
 from basketloom.llm.corpus import one_row_per_id
 from basketloom.llm.cross_polytope import LEAST_WIDTH, MOST_WIDTH, CrossPolytopeTables, sketch_distance
 from basketloom.llm.linking import map_tiles, smallest_linked
-from basketloom.llm.texts import Texts, cuts, mix, spread_ranges
-from basketloom.operators.arrays import as_vectors, flat_values, list_lengths
+from basketloom.llm.texts import Texts, cuts, dense_codes, mix, run_offsets, spread_ranges
+from basketloom.operators.arrays import as_vectors, flat_values, gathered, list_lengths
 from basketloom.operators.graph import lowest_connected
+from basketloom.operators.sizing import fully_partitioned
 from basketloom.operators.skew import lookup
 
 VECTORS_PER_PART = 1024
@@ -40,11 +41,14 @@ LEAST_FETCHES_PER_WAVE = 250_000
 _SKETCH_MISSES = 0.1
 # Groups up to this size are verified many at a time.
 _SMALL_GROUP = 32
-_COMPONENTS_PER_STEP = 1 << 18
+_COMPONENTS_PER_STEP = 1 << 16
+_OUTPUT_BYTES = 1 << 18
 
 _MEMBERS = "vec_id bigint, group bigint, members int, part bigint, facing bigint, table int"
-_USABLE = """label IS NOT NULL AND exists(embedding, x -> x != 0)
-    AND forall(embedding, x -> coalesce(abs(x) < double('inf'), false))"""
+_PEAK = "greatest(array_max(embedding), -array_min(embedding))"
+# A null component makes `array_contains` null.
+_USABLE = f"""label IS NOT NULL AND NOT array_contains(embedding, float('nan'))
+    AND {_PEAK} > 0 AND {_PEAK} < double('inf')"""
 
 
 def _scaled(vectors: pa.ListArray) -> np.ndarray:
@@ -103,9 +107,21 @@ def _tiles(placed: DataFrame) -> DataFrame:
     )
 
 
-def _probed(tile: pa.RecordBatch, rows: np.ndarray, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of `rows` in facing parts where the smaller id's `buckets` include the other's first."""
-    ids, parts, facing = (tile[name].to_numpy() for name in ("vec_id", "part", "facing"))
+def _runs_of_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows that are sorted by `tile`, as one large tile or as many whole ones as fill a part."""
+    unfinished = []
+    for batch in batches:
+        rows = pa.concat_batches([*unfinished, batch])
+        starts = run_offsets(rows["tile"].to_numpy())[:-1]
+        yield from (rows[starts[run.start] : starts[run.stop]] for run in cuts(np.diff(starts), VECTORS_PER_PART))
+        unfinished = [rows[starts[-1] :]]
+    yield from unfinished
+
+
+def _probed(tile: pa.RecordBatch, rows: np.ndarray, key: str, axes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of `rows` with one `key` and in facing parts where the smaller id's `axes` hold the other's first."""
+    ids, parts, facing, keys = (tile[name].to_numpy() for name in ("vec_id", "part", "facing", key))
+    buckets = dense_codes(keys[rows]).astype(np.int64)[:, None] * 2 * MOST_WIDTH + axes
     by_bucket = np.argsort(buckets[:, 0])
     first, last = (np.searchsorted(buckets[by_bucket, 0], buckets, side) for side in ("left", "right"))
     one = np.repeat(rows, (last - first).sum(axis=1))
@@ -115,12 +131,10 @@ def _probed(tile: pa.RecordBatch, rows: np.ndarray, buckets: np.ndarray) -> tupl
 
 
 def _group_tile(max_distance: int, tile: pa.RecordBatch) -> pa.RecordBatch:
-    """`_MEMBERS` of the groups in one tile of a cell. A group is named by a hash of its members and their parts."""
-    one, other = _probed(tile, np.arange(len(tile)), _from_binary(tile["axes"], np.int16))
+    """`_MEMBERS` of the groups in some whole tiles. A group is named by a hash of its members and their parts."""
+    one, other = _probed(tile, np.arange(len(tile)), "tile", _from_binary(tile["axes"], np.int16))
     words = _from_binary(tile["sketch"], np.uint64).T
     close = sum(np.bitwise_count(word[one] ^ word[other]) for word in words) <= max_distance
-    if not close.any():
-        return pa.record_batch({})
     roots = lowest_connected(len(tile), one[close], other[close])
     ids, parts, facing = (tile[name].to_numpy().view(np.uint64) for name in ("vec_id", "part", "facing"))
     names, sizes = np.zeros(len(tile), np.uint64), np.bincount(roots).astype(np.int32)[roots]
@@ -129,14 +143,20 @@ def _group_tile(max_distance: int, tile: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch(found | {name: tile[name] for name in ("part", "facing", "table")}).filter(sizes > 1)
 
 
+def _grouped(max_distance: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    found = filter(len, (_group_tile(max_distance, tiles) for tiles in _runs_of_tiles(batches)))
+    for members in gathered(found, _OUTPUT_BYTES):
+        yield from members.combine_chunks().to_batches()
+
+
 def _first_found(tile: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each table that reported groups of this tile, the pairs in them that it finds and no earlier table does."""
-    cells, groups = _from_binary(tile["cells"], np.int32), np.unique_inverse(tile["group"].to_numpy())[1]
+    cells = _from_binary(tile["cells"], np.int32)
     axes = _from_binary(tile["axes"], np.int16).reshape(*cells.shape, -1)
     tables, owners = flat_values(tile["tables"]), np.repeat(np.arange(len(tile)), list_lengths(tile["tables"]))
     for table in np.unique(tables):
         rows = owners[tables == table]
-        one, other = _probed(tile, rows, groups[rows, None] * 2 * MOST_WIDTH + axes[rows, table])
+        one, other = _probed(tile, rows, "group", axes[rows, table])
         for earlier in range(table):
             probed = (axes[one, earlier] == axes[other, earlier, :1]).any(axis=1)
             due = ~probed | (cells[one, earlier] != cells[other, earlier])
@@ -190,7 +210,8 @@ class VectorSearch:
             f"{first_table} + place AS table",
             "xxhash64(scope, place, code) AS cell",
         )
-        return map_tiles(_tiles(placed), partial(_group_tile, self._max_distance), _MEMBERS)
+        tiles = fully_partitioned(_tiles(placed), "tile").sortWithinPartitions("tile")
+        return tiles.mapInArrow(partial(_grouped, self._max_distance), _MEMBERS)
 
     def groups(self) -> DataFrame:
         """A row for each vector to fetch: (vec_id, group, members, part, facing) and the `tables` that ask for it."""

@@ -136,6 +136,7 @@ def test_links_are_those_of_all_pairs(spark, at_any_corpus_size):
     centres = rng.normal(size=(30, 48))[np.minimum(rng.integers(0, 45, 300), 29)]
     points = (centres + rng.normal(size=(300, 48)) * rng.choice([0, 0.05, 0.27], (300, 1))).tolist()
     odd = [None, [], [0.0] * 48, [1.0, None], [1.0, math.nan], [1.0, math.inf], [1.0, 2.0], [1.0, 2.0, 0.0]] * 2
+    odd += [[-math.inf, 1.0], [-1.0, 0.0], [-0.0, 0.0], [None]] * 2
     rows = [(key - 5, vector, [0, 0, 0, 1, None][key % 5]) for key, vector in enumerate(points)]
     rows += [(1000 + key, vector, 0) for key, vector in enumerate(odd)]
     found = near_duplicate_vectors(with_clashing_columns(frame(spark, rows, VECTORS), "label"), recall=0.999_999)
@@ -155,11 +156,20 @@ def test_recall_at_the_threshold(spark, cosine, least, most):
 @pytest.mark.parametrize("width", [32, 64, 256])
 def test_sketches_pass_pairs_at_the_threshold_and_stop_unrelated_ones(width):
     one, across = np.linalg.qr(np.random.default_rng(4).normal(size=(5000, width, 2))).Q.transpose(2, 0, 1)
-    sketch, limit = CrossPolytopeTables(width, 2, 1, 6, 0).sketch, sketch_distance(0.93, 0.01)
+    sketch, limit = CrossPolytopeTables(width, (width,), 1, 6, 0).sketch, sketch_distance(0.93, 0.01)
     near, far = (np.bitwise_count(sketch(one) ^ sketch(other)).sum(axis=1) for other in (one + 0.395 * across, across))
     assert (near > limit).mean() <= 0.01 and limit < far.min() and abs(far.mean() - SKETCH_BITS / 2) < 1
 
 
+@pytest.mark.parametrize("vectors, most_tables", [(400_000, 16), (10**8, 40)])
+def test_tables_for_large_scopes_are_few_and_keep_their_recall(vectors, most_tables):
+    one, across = np.linalg.qr(np.random.default_rng(7).normal(size=(2000, 64, 2))).Q.transpose(2, 0, 1)
+    design = CrossPolytopeTables.design(64, vectors, cosine=0.93, recall=0.999, probes=6, seed=0)
+    (cells, axes), (other_cells, other_axes) = design.locate(one), design.locate(one + 0.395 * across)
+    found = (cells == other_cells) & (axes == other_axes[:, :, :1]).any(axis=2)
+    assert design.tables <= most_tables and found.any(axis=1).mean() >= 0.995
+
+
 def test_a_vector_is_fetched_once_for_its_pair_and_not_at_all_without_one(spark):
     points = np.random.default_rng(5).normal(size=(3000, 64))
     points[:200] = points[200:400] + 0.2 * points[:200]
