@@ -26,23 +26,32 @@ MAIL = "address int, sender int, ids array<bigint>, values array<double>"
 EVERYONE = -1
 
 _SPREADER = np.uint64(0x9E3779B97F4A7C15)
+_VALUES_PER_STEP = 1 << 16
 
 
 class Inbox:
-    """The mail of one node, in order of its senders, so that sums do not depend on who was first."""
+    """The mail of one node, in order of its senders, so that sums do not depend on who was first.
+
+    The values are most of the mail, so they stay where they arrived and are added up a few rows at a time.
+    """
 
     def __init__(self, mail: pa.Table):
-        mail = mail.sort_by("sender")
-        self._sizes = list_lengths(mail["ids"])
-        self.senders = np.repeat(mail["sender"].to_numpy(), self._sizes)
-        self.ids, self.places = np.unique_inverse(flat_values(mail["ids"]))
-        self._values = flat_values(mail["values"].filter(self._sizes > 0))
-        self._totals = flat_values(mail["values"].filter(self._sizes == 0))
+        mail, senders = mail.combine_chunks(), mail["sender"].to_numpy()
+        self._order, self._values = np.argsort(senders, kind="stable"), mail["values"]
+        self._sizes = list_lengths(mail["ids"])[self._order]
+        self.senders = np.repeat(senders[self._order], self._sizes)
+        self.ids, self.places = np.unique_inverse(flat_values(mail["ids"].take(self._order)))
+        self._totals = flat_values(self._values.take(self._order[self._sizes == 0]))
 
     def sums(self, width: int) -> np.ndarray:
         """The sum of the rows of `width` values that came for each of the `ids`."""
-        cells = (self.places[:, None] * width + np.arange(width)).ravel()
-        return np.bincount(cells, self._values).astype(float, copy=False).reshape(len(self.ids), width)
+        sums, rows, sizes = np.zeros(len(self.ids) * width), self._order[self._sizes > 0], self._sizes[self._sizes > 0]
+        starts = np.cumsum(sizes) - sizes
+        cuts = np.flatnonzero(np.diff(starts * width // _VALUES_PER_STEP)) + 1
+        for step, places in zip(np.split(rows, cuts), np.split(self.places, starts[cuts])):
+            cells = (places[:, None] * width + np.arange(width)).ravel()
+            np.add.at(sums, cells, flat_values(self._values.take(step)))
+        return sums.reshape(len(self.ids), width)
 
     def total(self) -> np.ndarray | None:
         """The sum of the shares of the total, if any came."""

@@ -1,9 +1,11 @@
 """Training on ratings against a dense weighted solver, and the mail that training sends."""
 
 import random
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from basketloom import cli
@@ -11,6 +13,7 @@ from basketloom.folders import materialize
 from basketloom.jobs import train
 from basketloom.model import RANKING_SETTINGS, ModelSettings
 from basketloom.operators import factorization, relays
+from basketloom.operators.arrays import as_vectors
 from basketloom.operators.factorization import PurchaseMatrix
 from basketloom.plans import models
 from basketloom.plans.shared_sql import ENTRIES, ITEM_IDS
@@ -111,6 +114,24 @@ def test_mail_grows_with_the_pairs_and_no_node_hears_from_every_block(spark, mon
     assert rows_of_16_blocks <= 2.1 * rows_of_8_blocks and most_senders <= 2 * relays.FAN_IN
 
 
+@pytest.mark.parametrize("senders, items", [(64, 1000), (640, 100)])
+def test_a_node_sums_its_mail_in_order_of_the_senders_without_copying_it(senders, items):
+    rng = np.random.default_rng(1)
+    shares, arrival = rng.normal(size=(senders, items * 66)), rng.permutation(senders)
+    ids = as_vectors(np.tile(np.arange(items), (senders, 1)))
+    mail = pa.table({"sender": arrival, "ids": ids, "values": as_vectors(shares[arrival])})
+    arrow_bytes = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        inbox = relays.Inbox(mail)
+        sums = inbox.sums(66)
+        needed = tracemalloc.get_traced_memory()[1] + pa.total_allocated_bytes() - arrow_bytes
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_array_equal(sums.ravel(), sum(shares))
+    assert needed < mail.nbytes / 4
+
+
 @pytest.mark.parametrize("items_per_block, items", [(1000, 1000), (200_000, 10**9)])
 def test_a_tree_over_a_hundred_billion_pairs_stays_narrow(items_per_block, items):
     tree = relays.Tree.sized(400_000, 400_000 * items_per_block, items, width=66)
