@@ -16,7 +16,7 @@ from basketloom.sources.requests import RequestSource, parse_requests
 from basketloom.sources.sinks import Sink
 from basketloom.streaming.answers import Impressions, ServingModel
 from basketloom.streaming.base import after_end
-from basketloom.streaming.lookup import DEFAULT_COPIES
+from basketloom.streaming.lookup import DEFAULT_COPIES, few_pages_at_a_time
 from basketloom.streaming.serving import RecommendationServer
 
 _SOCKET_INTERVAL = "1 second"
@@ -80,7 +80,8 @@ def start_serving(
     if sink:
         serving = ServingModel(model, f"{output_path}/model", k, copies)
         answers = serving.answers(_valid_requests(spark, requests, strict))
-        return sink.start(answers, f"{output_path}/delivery", interval)
+        with few_pages_at_a_time(spark):
+            return sink.start(answers, f"{output_path}/delivery", interval)
     recommender = Recommender(model, k).hold_ready()
     query = RecommendationServer(spark, output_path, interval).start(requests.open(spark), recommender, strict, echo)
     return after_end(query, recommender.release)
@@ -105,7 +106,7 @@ def start_counted_serving(
     """
     interval, model = _pace(requests, interval), _load_model(spark, user_factors, item_factors, output_path, rank)
     answers = ServingModel(model, f"{output_path}/model", k, copies).answers(_valid_requests(spark, requests))
-    with ExitStack() as unless_both_start:
+    with few_pages_at_a_time(spark), ExitStack() as unless_both_start:
         counting = Impressions(spark, f"{output_path}/impressions", interval).start(answers)
         unless_both_start.callback(counting.stop)
         delivery = sink.start(answers, f"{output_path}/delivery", interval)

@@ -48,6 +48,7 @@ class ServingModel:
 
         The result can be filtered, joined to tables, deduplicated and aggregated, but Spark allows no second
         `applyInPandasWithState` in its plan. A `tally` is told of all users that are fetched from the state.
+        Start it within `lookup.few_pages_at_a_time`, or a worker may hold a page for each row of a full Arrow batch.
         """
         known = self._users.join(requests, tally)
         if self._scorer.is_broadcast:

@@ -5,22 +5,34 @@ stream, which only its first batch reads. They become the initial state, in *pag
 batch fetches just the pages of its own keys from the state store. Each page is held several times and rows are
 dealt over the copies, so a key that a third of all rows ask for is served by several tasks.
 
+Spark cuts the Arrow batches to and from Python by their rows alone, although each row may bring a whole page along.
+A worker's memory is therefore bounded by `few_pages_at_a_time`, and by letting every page return at least one row.
+
 Rows travel as JSON, which keeps null integers and nested values whole where pandas would not.
 """
 
+import pickle
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from tempfile import SpooledTemporaryFile
+from typing import IO
 
+import numpy as np
 import pandas as pd
 from pyspark import Accumulator
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 ROWS_PER_PAGE = 256
 DEFAULT_COPIES = 4
+ROWS_PER_ARROW_BATCH = 500
 
+_ARROW_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+# Beyond this size, the rows that wait for their page do so on the worker's disk.
+_WAITING_BYTES = 1 << 20
 _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -28,21 +40,50 @@ _EXACT_TIMES = {
 }
 
 
+@contextmanager
+def few_pages_at_a_time(spark: SparkSession) -> Iterator[None]:
+    """Streams that are started within the block keep to `ROWS_PER_ARROW_BATCH` for as long as they run."""
+    before = int(spark.conf.get(_ARROW_BATCH_ROWS))
+    spark.conf.set(_ARROW_BATCH_ROWS, before if 0 < before < ROWS_PER_ARROW_BATCH else ROWS_PER_ARROW_BATCH)
+    try:
+        yield
+    finally:
+        spark.conf.set(_ARROW_BATCH_ROWS, before)
+
+
+def _store_page(
+    chunks: Iterable[list[np.ndarray]], state: GroupState, waiting: IO[bytes]
+) -> Iterator[list[np.ndarray]]:
+    """Pick a page out from among the first rows that ask for it, and return all chunks again by way of `waiting`."""
+    page_ids, page_rows, count = [], [], 0
+    for ids, rows, stored in chunks:
+        page_ids += ids[stored].tolist()
+        page_rows += rows[stored].tolist()
+        pickle.dump([ids, rows, stored], waiting)
+        count += 1
+    state.update((page_ids, page_rows))
+    waiting.seek(0)
+    return (pickle.load(waiting) for _ in range(count))
+
+
 def _look_up(
     tally: Accumulator | None, _key: tuple, frames: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    if not state.exists:
-        # The page and the first rows that ask for it come mixed.
-        frames = list(frames)
-        page = pd.concat([frame[frame["stored"]] for frame in frames])
-        state.update((page["id"].tolist(), page["row"].tolist()))
-    ids, rows = map(pd.Index, state.get)
-    if tally:
-        tally.add(len(ids))
-    for frame in frames:
-        places = ids.get_indexer(frame["id"])
-        if (found := (places >= 0) & ~frame["stored"].to_numpy()).any():
-            yield pd.DataFrame({"asking": frame["row"].to_numpy()[found], "found": rows[places[found]]})
+    chunks, answered = ([frame[name].to_numpy() for name in ("id", "row", "stored")] for frame in frames), False
+    with SpooledTemporaryFile(_WAITING_BYTES) as waiting:
+        if not state.exists:
+            chunks = _store_page(chunks, state, waiting)
+        page_ids, page_rows = map(pd.Index, state.get)
+        if tally:
+            tally.add(len(page_ids))
+        for ids, rows, stored in chunks:
+            places = page_ids.get_indexer(ids)
+            if (found := (places >= 0) & ~stored).any():
+                answered = True
+                yield pd.DataFrame({"asking": rows[found], "found": page_rows[places[found]]})
+    if not answered:
+        # Pages only leave the worker along with a full batch of rows, so without this one they would pile up.
+        yield pd.DataFrame({"asking": [None], "found": [None]})
 
 
 @dataclass(frozen=True)
@@ -63,7 +104,10 @@ class StateTable:
         return cls(path, table.schema.toNullable().toDDL(), key, 1 + rows // ROWS_PER_PAGE, copies)
 
     def join(self, stream: DataFrame, tally: Accumulator | None = None) -> DataFrame:
-        """The inner join of a stream with the table on `key`. A `tally` is told of all rows fetched from the state."""
+        """The inner join of a stream with the table on `key`, to be started within `few_pages_at_a_time`.
+
+        A `tally` is told of all rows fetched from the state.
+        """
         table = stream.sparkSession.readStream.schema(self.schema).parquet(self.path)
         held = self._paged(table, True).withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(self.copies - 1))))
         # The input partition parts even rows that are exact copies.
@@ -75,7 +119,7 @@ class StateTable:
             "ids array<bigint>, rows array<string>",
             "append",
             GroupStateTimeout.NoTimeout,
-        )
+        ).where("asking IS NOT NULL")
         return pairs.select(
             F.from_json("asking", stream.schema, _EXACT_TIMES).alias("asking"),
             F.from_json("found", table.drop(self.key).schema, _EXACT_TIMES).alias("found"),

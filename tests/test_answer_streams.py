@@ -1,7 +1,9 @@
 """The stream of answers: its keyed lookup, its sinks, and the counts that are built on it."""
 
+import tracemalloc
 from datetime import timedelta
 
+import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -104,6 +106,61 @@ def test_a_busy_user_is_served_by_several_tasks_and_all_columns_pass_through(spa
     assert spark.table("served").select("task").distinct().count() > 1
 
 
+class NewState:
+    exists = False
+
+    def update(self, value: tuple) -> None:
+        self.get = value
+
+
+def test_a_page_that_nobody_asks_for_counts_towards_a_full_batch():
+    page, state = pd.DataFrame({"id": [3], "row": ["vector"], "stored": True}), NewState()
+    (returned,) = lookup._look_up(None, (), [page], state)
+    assert returned.to_numpy().tolist() == [[None, None]] and state.get == ([3], ["vector"])
+
+
+def test_a_flood_of_requests_ahead_of_their_page_is_not_held_in_memory():
+    def frames():
+        for _ in range(200):
+            yield pd.DataFrame({"id": 3, "row": [f"{n:0200}" for n in range(500)], "stored": False})
+        yield pd.DataFrame({"id": [3], "row": ["vector"], "stored": True})
+
+    tracemalloc.start()
+    try:
+        answered = sum((rows["found"] == "vector").sum() for rows in lookup._look_up(None, (), frames(), NewState()))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert answered == 100_000 and peak < 5 << 20
+
+
+@pytest.mark.parametrize("start", [serve.start_serving, serve.start_counted_serving])
+def test_serving_hands_workers_small_batches_and_leaves_the_session_alone(spark, tmp_path, mailbox, monkeypatch, start):
+    oversized, setting = spark.sparkContext.accumulator(0), "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+    def watched(tally, key, frames, state, look_up=lookup._look_up):
+        frames = list(frames)
+        oversized.add(sum(len(rows) > 500 for rows in frames))
+        return look_up(tally, key, frames, state)
+
+    monkeypatch.setattr(lookup, "_look_up", watched)
+    mailbox.deliver((n, SPRING, "7") for n in range(4000))
+    vector, before = write_text(tmp_path / "factors", ["(7,3)"]), spark.conf.get(setting)
+    started = start(
+        spark,
+        requests=RequestSource(f"{tmp_path}/request_lines", "parquet"),
+        user_factors=vector,
+        item_factors=vector,
+        output_path=f"{tmp_path}/job",
+        sink=Sink("parquet", f"{tmp_path}/answers"),
+        rank=1,
+    )
+    for query in started if isinstance(started, list) else [started]:
+        query.awaitTermination()
+    assert spark.read.parquet(f"{tmp_path}/answers").count() == 4000
+    assert oversized.value == 0 and spark.conf.get(setting) == before
+
+
 def test_the_console_sink_shows_every_answer(spark, tmp_path):
     vector, requests = write_text(tmp_path / "factors", ["(7,3)"]), write_text(tmp_path / "requests", ["7", "x"] * 500)
     console, shown = getattr(getattr(spark._jvm.scala, "Console$"), "MODULE$"), tmp_path / "console.txt"
