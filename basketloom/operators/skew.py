@@ -1,16 +1,26 @@
 """Joins and partitioning that hold up when one key, such as the walk-in account, owns most rows."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.operators.sizing import broadcast_limit, estimated_bytes, fits_broadcast, fully_partitioned
+from basketloom.operators.sizing import (
+    broadcast_limit,
+    estimated_bytes,
+    fits_broadcast,
+    fully_partitioned,
+    measured_bytes,
+)
 
 # A key with more rows than this is dealt out over several tasks.
 ROWS_PER_TASK = 250_000
 # Bounds the broadcast list of hot keys. A key beyond it holds under a 10,000th of the rows.
 MAX_HOT_KEYS = 10_000
+# The most that one task of a join with known counts gets of either side, on average.
+FACTS_PER_JOIN_TASK = 1_000_000
+DIMENSION_BYTES_PER_JOIN_TASK = 32 << 20
 
 
 def _hot_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -26,6 +36,11 @@ def _salted(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
     return rows.join(hot, list(keys), "left").selectExpr("* EXCEPT (_tasks)", salt)
 
 
+def _join_tasks(dimension: DataFrame, counts: DataFrame) -> int:
+    facts = counts.agg(F.sum("count")).first()[0] or 0
+    return math.ceil(max(facts / FACTS_PER_JOIN_TASK, measured_bytes(dimension) / DIMENSION_BYTES_PER_JOIN_TASK))
+
+
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner", counts: DataFrame | None = None
 ) -> DataFrame:
@@ -35,6 +50,9 @@ def lookup(
     only their dimension rows are copied. Adaptive execution cannot be left to do that, as it does not
     split a join whose other side comes straight from an aggregation. Finding hot keys takes a pass over
     the facts, unless `counts` has the keys with about the `count` of their facts.
+
+    With `counts`, the number of tasks also follows the size of both sides. Each task then holds only a bounded share
+    of the dimension, and its facts stream past that instead of being sorted.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension):
@@ -43,10 +61,17 @@ def lookup(
     copies = dimension.join(hot, keys, "left").selectExpr(
         "* EXCEPT (_tasks)", "explode(sequence(0, coalesce(_tasks, 1) - 1)) AS _salt"
     )
-    if estimated_bytes(dimension) <= broadcast_limit(facts.sparkSession):
+    salted, salted_keys = _salted(facts, keys, hot), [*keys, "_salt"]
+    if counts is not None:
+        if (tasks := _join_tasks(dimension, counts)) > 1:
+            # Adaptive execution would go by compressed bytes, which say little where long keys repeat.
+            tasks = max(tasks, int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+            salted, copies = (side.repartition(tasks, *salted_keys) for side in (salted, copies))
+        copies = copies.hint("shuffle_hash")
+    elif estimated_bytes(dimension) <= broadcast_limit(facts.sparkSession):
         # The planner would trust the estimate that has just proved wrong.
         copies = copies.hint("merge")
-    return _salted(facts, keys, hot).join(copies, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(copies, salted_keys, how).drop("_salt")
 
 
 def summarise_per_key(

@@ -56,6 +56,22 @@ def test_encoding_the_archive_under_a_large_dictionary_scans_it_once(spark, samp
         assert plan_of(matrix.archive_interactions(spark, sample_dir)).count("receipts.parquet") == 1
 
 
+def test_encoding_the_archive_under_a_large_dictionary_sorts_no_basket_entries(spark, sample_dir):
+    with lowered_size_limits(spark):
+        assert "SortMergeJoin" not in plan_of(matrix.archive_interactions(spark, sample_dir))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("limit, value", [("FACTS_PER_JOIN_TASK", 100), ("DIMENSION_BYTES_PER_JOIN_TASK", 2000)])
+def test_a_counted_lookup_takes_as_many_tasks_as_its_larger_side_needs(spark, facts, monkeypatch, how, limit, value):
+    monkeypatch.setattr(skew, limit, value)
+    dimension = spark.range(600).selectExpr("id AS key", "-id AS value")
+    with lowered_size_limits(spark):
+        joined = skew.lookup(facts, dimension, "key", how, counts=facts.groupBy("key").count())
+        assert_same_rows(joined, facts.join(dimension, "key", how))
+        assert len(set(rows_of(joined.select(F.spark_partition_id())))) == 12
+
+
 def test_answering_few_users_shuffles_no_request_however_large_the_model(spark):
     users = spark.range(10**9).selectExpr("id", "array(1D) AS features")
     answers = Recommender(FactorModel(users, users.limit(3))).answer(spark.range(5).toDF("user_id"))
