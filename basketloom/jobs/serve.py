Answer each request once in stream_served_impressions

Symptom: Counted serving spent most of its CPU on doing the same work twice: the delivery query and the counting query each loaded all users into state, looked every request up and scored it.
Evidence: For 200,000 requests in three batches, six lookup-and-scoring stages took about two thirds of all task time, and the users' pages were shuffled twice, 31 MB each time.
Fix: With a Parquet sink, the counting query now follows the stream of answers as it is delivered (Sink.follow), so there is one lookup and one state store. Such a job must keep its sink folder. Other sinks, and counts that began with their own lookup, run as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1030 -> 668 s, shuffle 1.00 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.45 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 69 -> 68 MB; at 6 GB of input CPU 2768 -> 1435 s, shuffle 6.12 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 2.82 -> 2.65 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 147 -> 84 MB; with hot keys, at 1 GB of input CPU 961 -> 577 s, shuffle 0.98 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.44 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 69 -> 68 MB.

@@ -6,7 +6,7 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from basketloom.folders import materialize, save_table
+from basketloom.folders import exists, materialize, save_table
 from basketloom.jobs.parameters import keep_apart, require
 from basketloom.model import DEFAULT_RANK, FactorModel
 from basketloom.operators.recommend import DEFAULT_K, Recommender, ranked_items
@@ -15,11 +15,12 @@ from basketloom.sources.lines import accepted, read_lines
 from basketloom.sources.requests import RequestSource, parse_requests
 from basketloom.sources.sinks import Sink
 from basketloom.streaming.answers import Impressions, ServingModel
-from basketloom.streaming.base import after_end
+from basketloom.streaming.base import after_end, stop_behind
 from basketloom.streaming.lookup import DEFAULT_COPIES, few_pages_at_a_time
 from basketloom.streaming.serving import RecommendationServer
 
 _SOCKET_INTERVAL = "1 second"
+_FOLLOWING_INTERVAL = "1 second"
 _log = logging.getLogger(__name__)
 
 
@@ -102,15 +103,27 @@ def start_counted_serving(
 ) -> list[StreamingQuery]:
     """Like `start_serving` with a sink, and beside it keep the counts for `read_impressions` of the same answers.
 
-    The requests must have a `sent_at`. The two queries resume independently.
+    The requests must have a `sent_at`. Each of the two queries resumes from a checkpoint of its own.
+
+    With a Parquet sink every request is answered once, and the counts follow the answers as they are delivered.
+    The job must then keep that sink, and its files must stay until they are counted. No other sink gives the
+    answers back, so there the counting query looks up and scores the requests for itself.
     """
     interval, model = _pace(requests, interval), _load_model(spark, user_factors, item_factors, output_path, rank)
     answers = ServingModel(model, f"{output_path}/model", k, copies).answers(_valid_requests(spark, requests))
+    folder = f"{output_path}/impressions"
+    # Counts that began with a lookup of their own can only resume with it.
+    follows = sink.can_be_followed and not exists(spark, f"{folder}/checkpoint/state")
     with few_pages_at_a_time(spark), ExitStack() as unless_both_start:
-        counting = Impressions(spark, f"{output_path}/impressions", interval).start(answers)
-        unless_both_start.callback(counting.stop)
         delivery = sink.start(answers, f"{output_path}/delivery", interval)
+        unless_both_start.callback(delivery.stop)
+        if follows:
+            counting = Impressions(spark, folder, interval or _FOLLOWING_INTERVAL).start(sink.follow(answers))
+        else:
+            counting = Impressions(spark, folder, interval).start(answers)
         unless_both_start.pop_all()
+    if follows and not interval:
+        stop_behind(delivery, counting)
     return [delivery, counting]
 
 

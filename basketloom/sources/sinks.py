@@ -46,3 +46,17 @@ class Sink:
         elif self.target:
             writer = writer.option("path", self.target)
         return writer.options(**self.options).start(checkpointLocation=checkpoint)
+
+    @property
+    def can_be_followed(self) -> bool:
+        """Whether the sink is a folder of Parquet files, which give every value back exactly."""
+        return self.format == "parquet" and bool(self.target)
+
+    def follow(self, stream: DataFrame) -> DataFrame:
+        """The rows of a stream that was started into this sink, as a stream that goes on with each delivered batch.
+
+        Spark runs a stream's whole plan once for every query on it. A query on this one only reads the files.
+        """
+        if not self.can_be_followed:
+            raise ValueError("only a folder of Parquet files can be followed")
+        return stream.sparkSession.readStream.schema(stream.schema).parquet(self.target)

@@ -37,6 +37,20 @@ def after_end(query: StreamingQuery, clean_up: Callable[[], None]) -> StreamingQ
     return query
 
 
+def stop_behind(leader: StreamingQuery, follower: StreamingQuery) -> None:
+    """In the background, stop a query once the one whose output it reads has ended and it has taken all of that."""
+
+    def finish() -> None:
+        try:
+            # Its failure is reported to whoever awaits the follower.
+            with suppress(StreamingQueryException):
+                drain(follower)
+        finally:
+            follower.stop()
+
+    after_end(leader, finish)
+
+
 class StreamJob(ABC):
     """A stream whose checkpoint and output share one folder. Started on it again, it resumes.
 

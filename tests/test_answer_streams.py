@@ -1,5 +1,6 @@
 """The stream of answers: its keyed lookup, its sinks, and the counts that are built on it."""
 
+import shutil
 import tracemalloc
 from datetime import timedelta
 
@@ -20,6 +21,7 @@ from basketloom.sources.sinks import Sink
 from basketloom.sources.tables import Tables
 from basketloom.streaming import lookup
 from basketloom.streaming.answers import ServingModel
+from basketloom.streaming.base import drain
 from tests import made_up
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.made_up import BIG_ID, SPRING, frame, write_text
@@ -65,6 +67,53 @@ def test_answers_and_counts_survive_a_stop_just_before_the_checkpoint(spark, awk
     assert_same_rows(counted, run_sql(awkward_dir, STREAM_SERVED_IMPRESSIONS_SQL))
 
 
+def counted_serving(spark, tables: Tables, tmp_path, sink: Sink, interval: str | None = None) -> list:
+    return serve.start_counted_serving(
+        spark,
+        requests=RequestSource(f"{tmp_path}/request_lines", "parquet"),
+        user_factors=tables["user_factor_lines"],
+        item_factors=tables["item_factor_lines"],
+        output_path=f"{tmp_path}/job",
+        sink=sink,
+        interval=interval,
+    )
+
+
+def test_counts_keep_up_with_delivered_answers_without_a_second_lookup(spark, awkward_dir, tmp_path, mailbox):
+    rows, sink = made_up.awkward_tables()["request_lines"], Sink("parquet", f"{tmp_path}/answers")
+    delivery, counting = counted_serving(spark, Tables(spark, awkward_dir), tmp_path, sink, "100 milliseconds")
+    try:
+        for half in (rows[::2], rows[1::2]):
+            mailbox.deliver(half)
+            drain(delivery)
+            drain(counting)
+        counted = serve.read_impressions(spark, f"{tmp_path}/job")
+        assert_same_rows(counted, run_sql(awkward_dir, STREAM_SERVED_IMPRESSIONS_SQL))
+        assert delivery.lastProgress.stateOperators and not counting.lastProgress.stateOperators
+    finally:
+        delivery.stop()
+        counting.stop()
+
+
+def test_counts_that_began_beside_another_sink_resume_beside_parquet(spark, awkward_dir, tmp_path, mailbox):
+    rows = made_up.awkward_tables()["request_lines"]
+    for half, sink in ((rows[::2], Sink("noop")), (rows[1::2], Sink("parquet", f"{tmp_path}/answers"))):
+        mailbox.deliver(half)
+        for query in counted_serving(spark, Tables(spark, awkward_dir), tmp_path, sink):
+            query.awaitTermination()
+    counted = serve.read_impressions(spark, f"{tmp_path}/job")
+    assert_same_rows(counted, run_sql(awkward_dir, STREAM_SERVED_IMPRESSIONS_SQL))
+
+
+def test_a_follower_never_sees_the_files_of_an_unfinished_batch(spark, tmp_path, mailbox):
+    sink, rows = Sink("parquet", f"{tmp_path}/delivered"), [(1, None, "7"), (1, None, "7"), (2, SPRING, "")]
+    mailbox.deliver(rows)
+    sink.start(mailbox.stream, f"{tmp_path}/first").awaitTermination()
+    shutil.copy(tmp_path / "request_lines/0.parquet", tmp_path / "delivered/part-unfinished.parquet")
+    Sink("memory", "followed").start(sink.follow(mailbox.stream), f"{tmp_path}/second").awaitTermination()
+    assert rows_of(spark.table("followed")) == rows
+
+
 def test_ten_requests_touch_as_many_vectors_among_a_hundred_times_the_users(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(lookup, "ROWS_PER_PAGE", 50)
 
