Sort one key per letter instead of three in op2 language_id

Symptom: Learning profiles and identifying languages spent over four fifths of their CPU in Python.
Evidence: A profile put nearly 90% of that in counting n-grams, which built, filtered and sorted separate 64-bit keys for the 1-, 2- and 3-gram at every letter.
Fix: Sort one three-letter window per position, and sum all three kinds of n-gram from the distinct windows. Counts, tie order, predictions and scores are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 281 -> 182 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 1815 -> 911 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 28 -> 12 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 176 -> 122 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -27,6 +27,7 @@ UNDETERMINED = "und"
 
 # Every letter's code point fits 18 bits, so an n-gram and the number of its text share one 64-bit key.
 _LETTER_BITS = 18
+_LETTER_MASK = (1 << _LETTER_BITS) - 1
 _GRAM_BITS = 3 * _LETTER_BITS
 _GRAM_MASK = (1 << _GRAM_BITS) - 1
 _SLICE_ROWS = 1 << (63 - _GRAM_BITS)
@@ -34,10 +35,12 @@ _SLICE_BYTES = 1 << 19
 _PAD = ord("_")
 
 Profiles = Mapping[str, Sequence[str]]
+# Keys in ascending order, and the count of each.
+_Counted = tuple[np.ndarray, np.ndarray]
 
 
 def _spell(key: int) -> str:
-    letters = (key >> shift & (1 << _LETTER_BITS) - 1 for shift in (2 * _LETTER_BITS, _LETTER_BITS, 0))
+    letters = (key >> shift & _LETTER_MASK for shift in (2 * _LETTER_BITS, _LETTER_BITS, 0))
     return "".join(chr(letter) for letter in letters if letter)
 
 
@@ -55,23 +58,56 @@ def _padded_letters(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(folded[points], np.append(offsets, offsets[-1]), _PAD), np.diff(offsets) + 1
 
 
-def _count_grams(texts: Texts, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(group, n-gram, count), ordered by the first two, where text `i` belongs to `groups[i]`."""
+def _summed(keys: np.ndarray, counts: np.ndarray) -> _Counted:
+    starts = run_offsets(keys)[:-1]
+    return keys[starts], np.add.reduceat(counts, starts)
+
+
+def _merged(parts: Iterable[_Counted]) -> _Counted:
+    keys, counts = map(np.concatenate, zip(*parts))
+    order = np.argsort(keys, kind="stable")
+    return keys[order], counts[order]
+
+
+def _count_windows(texts: Texts, groups: np.ndarray) -> _Counted:
+    """How often each group has each window of three letters or pads."""
     letters, lengths = _padded_letters(texts)
     owners = np.repeat(groups.astype(np.int16), lengths)
-    keys = counts = np.empty(0, np.int64)
+    counted = None
     for start in range(0, len(owners), 2 * _SLICE_BYTES):
-        owner = owners[start : start + 2 * _SLICE_BYTES].astype(np.int64)
-        first, second, third = (letters[start + n : start + n + len(owner)].astype(np.int64) for n in range(3))
-        one = owner << _GRAM_BITS | first << 2 * _LETTER_BITS
-        two = one | second << _LETTER_BITS
-        in_word, next_in_word = first != _PAD, second != _PAD
-        grams = np.concatenate([one[in_word], two[in_word | next_in_word], (two | third)[next_in_word]])
-        more_keys, more_counts = np.unique(grams, return_counts=True)
-        if start:
-            more_keys, slots = np.unique(np.concatenate([keys, more_keys]), return_inverse=True)
-            more_counts = np.bincount(slots, np.concatenate([counts, more_counts])).astype(np.int64)
-        keys, counts = more_keys, more_counts
+        windows = owners[start : start + 2 * _SLICE_BYTES].astype(np.int64)
+        for place in range(start, start + 3):
+            windows <<= _LETTER_BITS
+            windows |= letters[place : place + len(windows)]
+        windows.sort()
+        runs = run_offsets(windows)
+        more = windows[runs[:-1]], np.diff(runs)
+        counted = _summed(*_merged([counted, more])) if counted else more
+    return counted
+
+
+def _grams_of(keys: np.ndarray, counts: np.ndarray) -> Iterator[_Counted]:
+    """The 3-, 2- and 1-grams that counted windows begin with. Windows with the same beginning are neighbours."""
+
+    def is_letter(grams: np.ndarray, place: int) -> np.ndarray:
+        return grams >> _LETTER_BITS * (2 - place) & _LETTER_MASK != _PAD
+
+    kept = is_letter(keys, 1)
+    yield keys[kept], counts[kept]
+    keys, counts = _summed(keys & ~_LETTER_MASK, counts)
+    kept = is_letter(keys, 0) | is_letter(keys, 1)
+    yield keys[kept], counts[kept]
+    keys, counts = _summed(keys & ~(_LETTER_MASK << _LETTER_BITS), counts)
+    kept = is_letter(keys, 0)
+    yield keys[kept], counts[kept]
+
+
+def _count_grams(texts: Texts, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(group, n-gram, count), ordered by the first two, where text `i` belongs to `groups[i]`.
+
+    Only one window per letter is sorted. The n-grams are summed from the distinct windows, which are far fewer.
+    """
+    keys, counts = _merged(_grams_of(*_count_windows(texts, groups)))
     return keys >> _GRAM_BITS, keys & _GRAM_MASK, counts
 
 

@@ -3,6 +3,7 @@
 import base64
 import json
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 from string import digits
@@ -16,6 +17,7 @@ from basketloom.llm import language, quality, queries
 from basketloom.llm.corpus import read_documents
 from basketloom.llm.label_model import Labeller, fit_label_model
 from basketloom.llm.quality import QualityClassifier
+from basketloom.llm.texts import Texts
 from tests.comparing import rows_of
 from tests.llm.made_up import documents, odd_texts, prose, with_clashing_columns
 from tests.made_up import frame
@@ -58,6 +60,27 @@ def test_profiles_and_distances_are_those_of_plain_python(spark, monkeypatch):
     assert rows_of(found) == [(key, *nearest(texts[key] or "", profiles, 25, 60)) for key in sorted(texts)]
 
 
+@pytest.mark.parametrize("slice_bytes", [1, 7, 1 << 19])
+def test_grams_are_ranked_alike_wherever_long_and_odd_texts_are_cut(monkeypatch, slice_bytes):
+    monkeypatch.setattr(language, "_SLICE_BYTES", slice_bytes)
+    texts = [text or "" for text in odd_texts().values()] + [prose(random.Random(2), 60), "a_b __", "\U00020000a", "a"]
+    for batch in (texts, [""], ["1 2", ""]):
+        owners, grams, _ = language._document_profiles(Texts.of(pa.array(batch)), 10_000)
+        found = [[language._spell(gram) for gram in grams[owners == n].tolist()] for n in range(len(batch))]
+        assert found == [profile([text], 10_000) for text in batch]
+
+
+def test_counting_grams_holds_one_key_per_letter():
+    texts = Texts.of(pa.array([prose(random.Random(3), 50_000)]))
+    tracemalloc.start()
+    try:
+        language._count_grams(texts, np.zeros(1, int))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 30 * len(texts.data)
+
+
 def test_without_profiles_every_row_is_undetermined(spark):
     profiles = language.learn_profiles(frame(spark, [], "text string, lang string"))
     found = language.identify(documents(spark, [(None, "a"), (1, "b"), (1, "b")]), profiles)
