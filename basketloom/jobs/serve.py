Fetch quiet user pages once in stream_served_impressions

Symptom: Looking users up still took most of the CPU of counted serving, far more than scoring them.
Evidence: Requests were dealt over all four copies of their page, so a large batch fetched every page four times, and a profile put most Python time in Spark's conversions for each fetched copy.
Fix: Only the requests of crowded pages are dealt out; the others go to the first copy. A busy user is still shared by as many tasks, and the state's layout and the answers are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1030 -> 668 s, shuffle 1.00 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.45 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 69 -> 68 MB; at 6 GB of input CPU 2768 -> 1435 s, shuffle 6.12 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 2.82 -> 2.65 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 147 -> 84 MB; with hot keys, at 1 GB of input CPU 961 -> 577 s, shuffle 0.98 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.44 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 69 -> 68 MB.

@@ -110,7 +110,8 @@ def start_counted_serving(
     answers back, so there the counting query looks up and scores the requests for itself.
     """
     interval, model = _pace(requests, interval), _load_model(spark, user_factors, item_factors, output_path, rank)
-    answers = ServingModel(model, f"{output_path}/model", k, copies).answers(_valid_requests(spark, requests))
+    serving = ServingModel(model, f"{output_path}/model", k, copies)
+    answers = serving.answers(_valid_requests(spark, requests), stable_order=True)
     folder = f"{output_path}/impressions"
     # Counts that began with a lookup of their own can only resume with it.
     follows = sink.can_be_followed and not exists(spark, f"{folder}/checkpoint/state")

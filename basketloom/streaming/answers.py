@@ -43,14 +43,15 @@ class ServingModel:
             raise ValueError(f"{folder} belongs to streams that serve another model or k")
         self._users = StateTable(**json.loads(folders.read_text(spark, f"{versions.folder(0)}/_LAYOUT")))
 
-    def answers(self, requests: DataFrame, tally: Accumulator | None = None) -> DataFrame:
+    def answers(self, requests: DataFrame, tally: Accumulator | None = None, stable_order: bool = False) -> DataFrame:
         """Add `item_ids` and `scores` to a stream with a `user_id`, leaving out the users who have no vector.
 
         The result can be filtered, joined to tables, deduplicated and aggregated, but Spark allows no second
         `applyInPandasWithState` in its plan. A `tally` is told of all users that are fetched from the state.
         Start it within `lookup.few_pages_at_a_time`, or a worker may hold a page for each row of a full Arrow batch.
+        Requests that come from their source without a shuffle have a `stable_order`, which makes the lookup cheaper.
         """
-        known = self._users.join(requests, tally)
+        known = self._users.join(requests, tally, stable_order)
         if self._scorer.is_broadcast:
             carried = known.select(F.struct(*requests.columns).alias("request"), F.expr("user_id AS id"), "features")
             known = self._scorer.annotate(carried, self._k).select("request.*", "match_ids", "scores")

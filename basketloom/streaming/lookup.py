@@ -3,7 +3,8 @@
 A stream-static join passes over the whole table in every batch. Here the table's files are a second input of the
 stream, which only its first batch reads. They become the initial state, in *pages* of some rows each, and a later
 batch fetches just the pages of its own keys from the state store. Each page is held several times and rows are
-dealt over the copies, so a key that a third of all rows ask for is served by several tasks.
+dealt over the copies, so a key that a third of all rows ask for is served by several tasks. Every copy that is asked
+for costs a trip to Python, so where the order of the rows is stable, only those of crowded pages are dealt out.
 
 Spark cuts the Arrow batches to and from Python by their rows alone, although each row may bring a whole page along.
 A worker's memory is therefore bounded by `few_pages_at_a_time`, and by letting every page return at least one row.
@@ -21,11 +22,14 @@ from typing import IO
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from basketloom.operators.arrays import gathered
+
 ROWS_PER_PAGE = 256
 DEFAULT_COPIES = 4
 ROWS_PER_ARROW_BATCH = 500
@@ -33,6 +37,8 @@ ROWS_PER_ARROW_BATCH = 500
 _ARROW_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 # Beyond this size, the rows that wait for their page do so on the worker's disk.
 _WAITING_BYTES = 1 << 20
+# Whether a page is crowded is judged within stretches of rows of this size.
+_STRETCH_BYTES = 2 << 20
 _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -51,6 +57,14 @@ def few_pages_at_a_time(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_ARROW_BATCH_ROWS, before)
 
 
+def _quiet_pages_to_first_copy(share: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Leave only those rows dealt out whose page has more than a `share` of their stretch."""
+    for rows in gathered(batches, _STRETCH_BYTES):
+        _, _, pages, counts = np.unique_all(rows["page"].to_numpy())
+        copy = np.where(counts[pages] > share * len(rows), rows["copy"].to_numpy(), 0)
+        yield from rows.set_column(rows.column_names.index("copy"), "copy", [copy]).to_batches()
+
+
 def _store_page(
     chunks: Iterable[list[np.ndarray]], state: GroupState, waiting: IO[bytes]
 ) -> Iterator[list[np.ndarray]]:
@@ -103,16 +117,15 @@ class StateTable:
         rows = table.sparkSession.read.schema(table.schema).parquet(path).count()
         return cls(path, table.schema.toNullable().toDDL(), key, 1 + rows // ROWS_PER_PAGE, copies)
 
-    def join(self, stream: DataFrame, tally: Accumulator | None = None) -> DataFrame:
+    def join(self, stream: DataFrame, tally: Accumulator | None = None, stable_order: bool = False) -> DataFrame:
         """The inner join of a stream with the table on `key`, to be started within `few_pages_at_a_time`.
 
-        A `tally` is told of all rows fetched from the state.
+        A `tally` is told of all rows fetched from the state. Fewer are fetched with `stable_order`, which promises
+        that a repeated task gets its rows in the same order: true of a stream from files, but not after a shuffle.
         """
         table = stream.sparkSession.readStream.schema(self.schema).parquet(self.path)
         held = self._paged(table, True).withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(self.copies - 1))))
-        # The input partition parts even rows that are exact copies.
-        copy = F.pmod(F.hash("row", F.spark_partition_id()), F.lit(self.copies))
-        pages = self._paged(stream, False).withColumn("copy", copy).union(held).groupBy("page", "copy")
+        pages = self._dealt(stream, stable_order).union(held).groupBy("page", "copy")
         pairs = pages.applyInPandasWithState(
             partial(_look_up, tally),
             "asking string, found string",
@@ -125,6 +138,16 @@ class StateTable:
             F.from_json("found", table.drop(self.key).schema, _EXACT_TIMES).alias("found"),
         ).select("asking.*", "found.*")
 
+    def _dealt(self, stream: DataFrame, stable_order: bool) -> DataFrame:
+        # The input partition parts even rows that are exact copies.
+        copy = F.pmod(F.hash("row", F.spark_partition_id()), F.lit(self.copies))
+        dealt = self._paged(stream, False).withColumn("copy", copy)
+        # A quiet page adds at most 1 / copies to a task's fair load. Of fewer pages than lanes, most are crowded.
+        lanes = int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions")) * self.copies
+        if stable_order and self.copies > 1 and self.pages > lanes:
+            return dealt.mapInArrow(partial(_quiet_pages_to_first_copy, 1 / lanes), dealt.schema)
+        return dealt
+
     def _paged(self, rows: DataFrame, stored: bool) -> DataFrame:
         key = F.col(self.key).cast("bigint")
         return rows.where(key.isNotNull()).select(

@@ -155,6 +155,39 @@ def test_a_busy_user_is_served_by_several_tasks_and_all_columns_pass_through(spa
     assert spark.table("served").select("task").distinct().count() > 1
 
 
+def test_counted_serving_fetches_a_quiet_page_once_and_shares_a_busy_user(spark, tmp_path, mailbox, monkeypatch):
+    asked, busy = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def watched(tally, key, frames, state, look_up=lookup._look_up):
+        rows = pd.concat(frames)
+        asking = set(rows["id"][~rows["stored"]])
+        asked.add(int(bool(asking)))
+        busy.add(int(3 in asking))
+        return look_up(tally, key, [rows], state)
+
+    monkeypatch.setattr(lookup, "_look_up", watched)
+    monkeypatch.setattr(lookup, "ROWS_PER_PAGE", 10)
+    users, pages = 500, 51
+    served = [(n, SPRING, str(n % users)) for n in range(2000)] + [(BIG_ID + n, SPRING, "3") for n in range(1000)]
+    served += [served[0], (-1, None, "7"), (None, SPRING, "+08")]
+    mailbox.deliver([*served, (-2, SPRING, None), (-3, SPRING, ""), (-4, SPRING, str(users))])
+    for query in serve.start_counted_serving(
+        spark,
+        requests=RequestSource(f"{tmp_path}/request_lines", "parquet"),
+        user_factors=write_text(tmp_path / "users", [f"({user},{user})" for user in range(users)]),
+        item_factors=write_text(tmp_path / "items", ["(10,2)"]),
+        output_path=f"{tmp_path}/job",
+        sink=Sink("parquet", f"{tmp_path}/answers"),
+        rank=1,
+    ):
+        query.awaitTermination()
+
+    answers = spark.read.parquet(f"{tmp_path}/answers").select("request_id", "sent_at", "user_id", "item_ids", "scores")
+    expected = [(request, sent_at, int(line), [10], [2.0 * int(line)]) for request, sent_at, line in served]
+    assert_same_rows(answers, spark.createDataFrame(expected, answers.schema))
+    assert busy.value == lookup.DEFAULT_COPIES and asked.value < pages + lookup.DEFAULT_COPIES
+
+
 class NewState:
     exists = False
 
